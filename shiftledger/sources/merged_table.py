@@ -1,0 +1,61 @@
+"""A partitioned Parquet table that is kept current by merging changes into it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftledger.sources import files
+from shiftledger.sources.job_run import JobRun
+from shiftledger.sources.scratch import materialize
+
+
+class MergedTable:
+    """An output of which each merge rewrites only the partitions that it touches.
+
+    The merged partitions are staged in full before they replace the old ones. A merge that was
+    stopped is therefore either repeated from untouched data or completed from its staged copy,
+    and never counts a change twice. The partition column must have few distinct values.
+    """
+
+    def __init__(self, run: JobRun, name: str, schema: str, partition: str) -> None:
+        self._run = run
+        self._name = name
+        self._schema = schema
+        self._partition = partition
+        self._staging = f"{name}_staging"
+        self._staged_marker = run.path(f"{self._staging}/_staged.json")
+        self._published_marker = run.path(f"{self._staging}/_published.json")
+
+    def read(self) -> DataFrame:
+        """The current rows, after completing a merge that was stopped while it published."""
+        self._publish()
+        return self._run.read(self._name, self._schema)
+
+    def merge(
+        self, change_id: int | str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Merge changes unless the last merge had the same id; return the touched partitions.
+
+        `combine` gets the changes together with the current rows of their partitions.
+        """
+        spark = self._run.spark
+        if files.read_marker(spark, self._staged_marker) != change_id:
+            changes = materialize(changes)
+            touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
+            current = self.read().where(F.col(self._partition).isin(touched))
+            merged = combine(current.unionByName(changes)).to(current.schema)
+            self._run.rewrite(self._staging, merged)
+            files.write_marker(spark, self._staged_marker, change_id)
+        self._publish()
+        return self._run.read(self._staging, self._schema)
+
+    def _publish(self) -> None:
+        spark = self._run.spark
+        staged_id = files.read_marker(spark, self._staged_marker)
+        if staged_id is not None and files.read_marker(spark, self._published_marker) != staged_id:
+            staged = self._run.read(self._staging, self._schema).hint("rebalance", self._partition)
+            self._run.rewrite_partitions(self._name, staged, self._partition)
+            files.write_marker(spark, self._published_marker, staged_id)
