@@ -1,0 +1,110 @@
+"""New assignments and status changes together: a cancellation frees days for later requests."""
+
+from __future__ import annotations
+
+import sys
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shiftledger.functions.codes import is_live
+from shiftledger.operators.gate import succeeded
+from shiftledger.operators.sequences import latest_before
+
+# The sweep travels with its tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_PERIOD = ["employee_id", "start_date", "end_date"]
+
+
+def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `request_id` of each screened new assignment and status change that causes no overlap.
+
+    Between two releases of an employee's days, only the first request for a period can succeed, so
+    the others never reach the sweep. It streams over the rest in call order.
+    """
+    changes = changes.where(succeeded()).select(
+        *_PERIOD,
+        "request_id",
+        "assignment_id",
+        is_live("old_status_id").alias("was_live"),
+        is_live().alias("wants_live"),
+    )
+    releases = changes.where("NOT wants_live").selectExpr(
+        "employee_id", "request_id", "request_id AS last_release"
+    )
+    wanted = new.where(succeeded()).select(*_PERIOD, "request_id")
+    firsts = (
+        latest_before(wanted, releases, ["employee_id"], "request_id")
+        .groupBy(*_PERIOD, "last_release")
+        .agg(F.min("request_id").alias("request_id"))
+        .drop("last_release")
+    )
+    involved = wanted.select("employee_id").union(changes.select("employee_id")).distinct()
+    held = stored.where(is_live()).groupBy(*_PERIOD).count().join(involved, "employee_id", "left_semi")
+    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (changes, firsts, held))
+    return (
+        events.selectExpr(
+            "employee_id",
+            "request_id",
+            "unix_date(start_date) AS first_day",
+            "unix_date(end_date) AS last_day",
+            "count",
+            "assignment_id",
+            "was_live",
+            "wants_live",
+        )
+        .repartition("employee_id")
+        .sortWithinPartitions("employee_id", F.asc_nulls_first("request_id"))
+        .mapInArrow(_sweep, "request_id bigint")
+    )
+
+
+class _Schedule:
+    """One employee's live periods, and the assignments whose status the feed has changed."""
+
+    def __init__(self) -> None:
+        self.live: Counter[tuple[int, int]] = Counter()
+        self._is_live: dict[int, bool] = {}
+
+    def claim(self, period: tuple[int, int]) -> bool:
+        start, end = period
+        if any(since <= end and start <= until for since, until in reversed(self.live)):
+            return False
+        self.live[period] += 1
+        return True
+
+    def change(self, assignment: int, period: tuple[int, int], was_live: bool, wants_live: bool) -> bool:
+        live_now = self._is_live.get(assignment, was_live)
+        if live_now:
+            self.live[period] -= 1
+            if self.live[period] <= 0:
+                del self.live[period]
+        if wants_live and not self.claim(period):
+            if live_now:
+                self.live[period] += 1
+            return False
+        self._is_live[assignment] = wants_live
+        return True
+
+
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current, schedule = None, _Schedule()
+    for batch in batches:
+        granted = []
+        for employee, request, start, end, copies, assignment, *status in zip(*batch.to_pydict().values()):
+            if employee != current:
+                current, schedule = employee, _Schedule()
+            if request is None:
+                schedule.live[start, end] = copies
+            elif assignment is None:
+                if schedule.claim((start, end)):
+                    granted.append(request)
+            elif schedule.change(assignment, (start, end), *status):
+                granted.append(request)
+        yield pa.record_batch([pa.array(granted, pa.int64())], ["request_id"])
