@@ -6,6 +6,7 @@ from shiftledger.plans.audit.history import (
     audit_field_changes,
     order_version_history,
     orders_as_of,
+    recent_changes,
     recent_order_changes,
 )
 from shiftledger.plans.audit.integrity import audit_chain_check, audit_snapshot_diff
@@ -19,6 +20,7 @@ from shiftledger.plans.billing.invoices import (
     recent_invoices,
     recompute_invoice_totals,
     reconcile_invoices,
+    reconcile_latest_invoice,
 )
 from shiftledger.plans.billing.invoicing import (
     close_billing_cycle,
@@ -43,7 +45,7 @@ from shiftledger.plans.insights.estimates import (
 from shiftledger.plans.insights.forecast import forecast_weekly_hours
 from shiftledger.plans.insights.predictions import predict_hourly_rate, predict_order_cancellation
 from shiftledger.plans.operations.controls import control_runbook, table_counts
-from shiftledger.plans.operations.loading import load_database
+from shiftledger.plans.operations.loading import export_database, load_database
 from shiftledger.plans.operations.publishing import publish_role_extracts, report_pack
 from shiftledger.plans.operations.views import sql_client_overview
 from shiftledger.plans.orders.amendments import amend_orders
@@ -53,6 +55,7 @@ from shiftledger.plans.orders.reports import (
     fillable_orders,
     order_coverage_gaps,
     order_fill_rate,
+    orders_without_live_assignments,
     recently_modified_orders,
     top_fill_rate,
     unstaffed_orders,
@@ -75,6 +78,7 @@ from shiftledger.plans.quality.checks import (
     check_foreign_keys,
     check_request_columns,
     check_rules,
+    check_stored_columns,
     check_unique_keys,
 )
 from shiftledger.plans.staffing.admission import admit_assignments, staffing_cycle
@@ -118,6 +122,7 @@ from shiftledger.streaming.summaries import (
 
 _ALL = (
     recent_order_changes,
+    recent_changes,
     orders_as_of,
     order_version_history,
     audit_field_changes,
@@ -129,6 +134,7 @@ _ALL = (
     recent_invoices,
     latest_invoice_detail,
     reconcile_invoices,
+    reconcile_latest_invoice,
     recompute_invoice_totals,
     generate_invoices,
     fortnight_billing_run,
@@ -150,6 +156,7 @@ _ALL = (
     table_counts,
     control_runbook,
     load_database,
+    export_database,
     report_pack,
     publish_role_extracts,
     sql_client_overview,
@@ -160,6 +167,7 @@ _ALL = (
     top_fill_rate,
     fillable_orders,
     unstaffed_orders,
+    orders_without_live_assignments,
     recently_modified_orders,
     order_coverage_gaps,
     preview_status_refresh,
@@ -174,6 +182,7 @@ _ALL = (
     onboard_employees,
     upsert_persons,
     check_rules,
+    check_stored_columns,
     check_request_columns,
     check_foreign_keys,
     check_unique_keys,

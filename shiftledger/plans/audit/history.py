@@ -50,6 +50,11 @@ def recent_order_changes(
     return top(entries.select(*shown), [F.desc("change_log_id")], limit)
 
 
+def recent_changes(spark: SparkSession, source: Source, limit: int | None = 10) -> DataFrame:
+    """The latest audit entries about any table, without their images."""
+    return recent_order_changes(spark, source, schema=None, table=None, images=False, limit=limit)
+
+
 def orders_as_of(
     spark: SparkSession,
     source: Source,

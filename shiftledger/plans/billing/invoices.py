@@ -37,11 +37,17 @@ def latest_invoice_detail(
     )
 
 
-def reconcile_invoices(spark: SparkSession, source: Source, latest_only: bool = False) -> DataFrame:
-    """Each invoice's stored total against the sum of its lines, or just the latest invoice's."""
+def reconcile_invoices(spark: SparkSession, source: Source) -> DataFrame:
+    """Each invoice's stored total against the sum of its lines."""
     db = Database.open(spark, source)
-    invoices, lines = _one_invoice(db) if latest_only else (db["invoice"], db["invoice_line"])
-    return reconcile(invoices, lines).drop("line_count")
+    return reconcile(db["invoice"], db["invoice_line"]).drop("line_count")
+
+
+def reconcile_latest_invoice(
+    spark: SparkSession, source: Source, invoice_id: int | None = None
+) -> DataFrame:
+    """The stored total of the latest invoice, or of the named one, against the sum of its lines."""
+    return reconcile(*_one_invoice(Database.open(spark, source), invoice_id)).drop("line_count")
 
 
 def reconcile(invoices: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Turning an export into a database in which every check and foreign key holds."""
+"""Loading an export so that every check and foreign key holds, and writing one again."""
 
 from __future__ import annotations
 
@@ -38,6 +38,25 @@ def load_database(spark: SparkSession, source: Source, output: Output = None) ->
     return reduce(DataFrame.unionByName, (_tally(name, rows) for name, rows in written.items()))
 
 
+def export_database(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Write all tables to a folder that stands alone, each sorted for its most common lookups.
+
+    The output of a job refers to the folders of the states before it; after an export those can be
+    retired. Returns the number of rows written for each stored table.
+    """
+    run = JobRun.start(spark, "export_database", source, output)
+    specs = [spec for spec in TABLES.values() if spec.name in run.db]
+    written = run.write_all(
+        {f"{s.name}.parquet": run.db[s.name].orderBy(*s.sort_by, s.key) for s in specs}
+    )
+    counts = (
+        written[f"{s.name}.parquet"].selectExpr(f"'{s.name}' AS table_name", "count(*) AS row_count")
+        for s in specs
+        if s in STORED_TABLES
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
 def _parents_first() -> Iterator[tuple[str, ...]]:
     """The stored tables in groups, each of which refers only to earlier groups."""
     parents = {

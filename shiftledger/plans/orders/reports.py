@@ -75,6 +75,11 @@ def unstaffed_orders(
     return top(listed, ["start_date", "order_id"], limit)
 
 
+def orders_without_live_assignments(spark: SparkSession, source: Source) -> DataFrame:
+    """The orders that nobody is planned for or working on, even if somebody once was."""
+    return unstaffed_orders(spark, source, live_only=True)
+
+
 def recently_modified_orders(
     spark: SparkSession, source: Source, limit: int | None = 10
 ) -> DataFrame:

@@ -33,6 +33,14 @@ def check_rules(spark: SparkSession, source: Source, tables: Sequence[str] = _ST
     )
 
 
+def check_stored_columns(
+    spark: SparkSession, source: Source, tables: Sequence[str] = _STORED
+) -> DataFrame:
+    """For each rule on a single stored column, such as a length limit, how many rows break it."""
+    db = Database.open(spark, source)
+    return _union(_column_report(db[name], TABLES[name]) for name in tables)
+
+
 def check_request_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Each argument of a raw request that is missing, too long or too large for its column."""
     targets = [field for kind in REQUEST_KINDS for field in kind.targets]
@@ -80,6 +88,18 @@ def check_unique_keys(
     return _union(found)
 
 
+def _column_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    rules = [*constraints.required_rules(spec.fields), *constraints.size_rules(spec.fields)]
+    counts = ", ".join(
+        f"struct('{rule.subject}', '{rule.failure}', count_if({rule.broken}))" for rule in rules
+    )
+    return rows.selectExpr("count(*) AS rows_checked", f"array({counts}) AS counts").selectExpr(
+        f"'{spec.name}' AS table_name",
+        "inline(counts) AS (column_name, rule, rows_failing)",
+        "rows_checked",
+    )
+
+
 def _required_arguments(kind: RequestKind) -> list[Rule]:
     """Rules for the arguments that a kind needs, each applying only to requests of that kind."""
     key = kind.table.key
