@@ -1,5 +1,6 @@
 """Dates, timestamps and periods. A period includes both of its ends."""
 
+from calendar import monthrange
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -27,6 +28,12 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{utc.isoformat(' ', 'seconds')}'")
 
 
+def days_of_month(month: str) -> tuple[date, date]:
+    """The first and last day of a month given as yyyy-MM."""
+    first = date.fromisoformat(f"{month}-01")
+    return first, first.replace(day=monthrange(first.year, first.month)[1])
+
+
 def days_before(day: date, days: int) -> tuple[date, date]:
     """The period of that many days which ends on the eve of `day`."""
     return day - timedelta(days=days), day - timedelta(days=1)

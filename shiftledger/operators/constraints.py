@@ -114,7 +114,7 @@ def resolve_references(
         if field.references in CODE_LISTS:
             unknown = f"{name} < 1 OR {name} > {len(CODE_LISTS[field.references])}"
         else:
-            rows = db.attach(rows, field.references, **{f"_stored_{name}": name})
-            unknown = f"{name} IS NOT NULL AND _stored_{name} IS NULL"
+            rows = db.mark_stored(rows, field.references, f"_stored_{name}")
+            unknown = f"{name} IS NOT NULL AND NOT _stored_{name}"
         rules.append(Rule(UNKNOWN, name, unknown))
     return rows, rules

@@ -148,14 +148,14 @@ def screen_bills(db: Database, bills: DataFrame) -> DataFrame:
     term_fits = f"due_days >= 0 AND due_days <= datediff(DATE '{date.max}', issue_date)"
     verdict = requests.first_verdict(
         (verdicts.MISSING_VALUE, " OR ".join(f"{name} IS NULL" for name in work.CLIENT_PERIOD)),
-        (verdicts.UNKNOWN_REFERENCE, "stored_client IS NULL"),
+        (verdicts.UNKNOWN_REFERENCE, "NOT has_client"),
         (verdicts.BAD_VALUE, "period_start > period_end OR due_date IS NULL"),
     )
     return (
-        db.attach(dated, "client_company", stored_client="client_company_id")
+        db.mark_stored(dated, "client_company", "has_client")
         .withColumn("due_date", F.expr(f"IF({term_fits}, date_add(issue_date, due_days), NULL)"))
         .withColumn("verdict", verdict)
-        .drop("stored_client", "requested_issue_date")
+        .drop("has_client", "requested_issue_date")
     )
 
 

@@ -88,7 +88,9 @@ def decide_feed(run: JobRun) -> Decisions:
         delete_requests=lambda: _judge_deletions(final, staffing.deletions),
         bills=lambda: invoicing.screen_bills(final, requests.pending(final, kinds.BILL_CLIENT)),
     )
-    (drafts,) = _steps(run, invoice_lines=lambda: _draft_lines(final, bills, staffing.bookings))
+    (drafts,) = _steps(
+        run, invoice_lines=lambda: _draft_lines(final, bills, registrations, staffing.bookings)
+    )
     (headers,) = _steps(run, invoices=lambda: invoicing.decide_invoices(final, bills, drafts))
     invoices = invoicing.Invoicing(headers, drafts)
     return Decisions(final, registrations, staffing, amendments, delete_requests, invoices)
@@ -229,22 +231,39 @@ def _judge_deletions(history: FeedHistory, deletions: DataFrame) -> DataFrame:
     return marked.withColumn("verdict", verdict).drop("found", "deletes")
 
 
-def _draft_lines(history: FeedHistory, bills: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Each bill's lines from the stored hours and those booked before it, at the rates of its turn."""
+def _draft_lines(
+    history: FeedHistory, bills: DataFrame, registrations: Registrations, bookings: DataFrame
+) -> DataFrame:
+    """Each bill's lines from the hours that count at its turn, at the rates of its turn."""
+    new_orders = requests.inserted_rows(registrations.orders, tables.JOB_ORDER)
+    db = history.stored.with_rows(tables.JOB_ORDER.name, new_orders)
     billable = bills.where(succeeded()).select("request_id", *work.CLIENT_PERIOD)
-    stored = work.hours_per_period(history, billable).join(billable, work.CLIENT_PERIOD)
-    booked = (
-        bookings.where(succeeded())
-        .join(history["job_order"].select("order_id", "client_company_id"), "order_id")
-        .withColumn("worked_hours", weighted_hours())
-        .selectExpr("request_id AS booked_by", "client_company_id", "order_id", "work_date", "worked_hours")
-    )
-    earlier = join_days_to_periods(
-        booked, billable, ["client_company_id"], "work_date", "period_start", "period_end"
-    ).where("booked_by < request_id")
+    from_the_start = work.hours_per_period(db, billable).join(billable, work.CLIENT_PERIOD)
+    later = _hours_added_by_feed(db, registrations.timesheets, bookings)
+    in_time = join_days_to_periods(
+        later, billable, ["client_company_id"], "work_date", "period_start", "period_end"
+    ).where("counts_from < request_id")
     worked = (
-        stored.unionByName(earlier, allowMissingColumns=True)
+        from_the_start.unionByName(in_time, allowMissingColumns=True)
         .groupBy("request_id", "order_id")
         .agg(F.sum("worked_hours").alias("worked_hours"))
     )
     return invoicing.draft_lines(history, materialize(worked))
+
+
+def _hours_added_by_feed(db: Database, timesheets: DataFrame, bookings: DataFrame) -> DataFrame:
+    """New bookings, and stored orphans that start to count when their timesheet's id is issued."""
+    opened = timesheets.where(succeeded()).select("timesheet_id", "request_id")
+    orphans = db["timesheet_line"].where(f"timesheet_id > {db.highest_id('timesheet')}")
+    return (
+        bookings.where(succeeded())
+        .unionByName(orphans.join(opened, "timesheet_id"), allowMissingColumns=True)
+        .join(db["job_order"].select("order_id", "client_company_id"), "order_id")
+        .select(
+            "client_company_id",
+            "order_id",
+            "work_date",
+            weighted_hours().alias("worked_hours"),
+            F.col("request_id").alias("counts_from"),
+        )
+    )

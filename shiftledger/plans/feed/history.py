@@ -26,7 +26,7 @@ class FeedHistory(Database):
 
     def __init__(self, stored: Database) -> None:
         super().__init__(stored.spark, stored.folders)
-        self._stored = stored
+        self.stored = stored
         self._inserts: dict[str, DataFrame] = {}
         self._amendments: DataFrame | None = None
         self._deletions: DataFrame | None = None
@@ -65,9 +65,13 @@ class FeedHistory(Database):
             *rows.columns, *(f"IF({absent}, NULL, {value}) AS {name}" for name, value in values.items())
         )
 
+    def mark_stored(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
+        """Add `flag`: whether the row of `table` that each request refers to exists at its turn."""
+        return self._mark_by_join(rows, table, flag)
+
     def _lifetimes(self, table: str, columns: list[str]) -> DataFrame:
         never = F.lit(None).cast("bigint")
-        rows = self._stored[table].selectExpr(*columns).withColumn("_created_by", never)
+        rows = self.stored[table].selectExpr(*columns).withColumn("_created_by", never)
         if table in self._inserts:
             rows = rows.union(self._inserts[table].selectExpr(*columns, "request_id"))
         if table != JOB_ORDER.name or self._deletions is None:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import HOURS_TOTAL, total_or_zero
+from shiftledger.functions.amounts import HOURS_TOTAL, or_zero, total_or_zero
 from shiftledger.functions.codes import is_known
 from shiftledger.model.tables import TIMESHEET_LINE
 from shiftledger.sources import Database, Source
@@ -17,49 +17,66 @@ LEVEL_WEEKS = 8
 # One past year can't tell a season from growth or chance, so its pattern is only half believed.
 SEASON_WEIGHT = 0.5
 MAX_SEASON_RATIO = 2.0
+# As running orders end, a role's share of the hours drifts back to its usual one. This much of the
+# difference is left after each week.
+SHARE_PERSISTENCE = 0.7
+
+# The weeks that each figure sums, counted from 0 at the first forecast week.
+_SPANS = {
+    "last_week": "week = -1",
+    "recent": f"week >= -{LEVEL_WEEKS} AND week < 0",
+    "last_year": f"week >= -{WEEKS_PER_YEAR} AND week < 0",
+    "recent_a_year_ago": f"week >= -{WEEKS_PER_YEAR + LEVEL_WEEKS} AND week < -{WEEKS_PER_YEAR}",
+    "ahead_a_year_ago": f"week = ahead - {WEEKS_PER_YEAR}",
+}
 
 
 def forecast_weekly_hours(
     spark: SparkSession, source: Source, first_week: date = date(2025, 9, 1), weeks: int = 8
 ) -> DataFrame:
-    """Forecast each job role's hours for the weeks from a Monday on, beside the hours booked so far.
+    """Forecast each job role's hours for the weeks from a Monday on, beside those booked so far.
 
-    A forecast is the role's recent weekly level, scaled by how the hours of all roles moved over
-    the same weeks a year before. Only work before `first_week` informs it.
+    The total over all roles is much steadier than any one role. It is forecast from its recent
+    level and last year's season, then split among the roles. Only earlier work informs it.
     """
     if first_week.weekday() != 0 or not 1 <= weeks <= WEEKS_PER_YEAR:
         raise ValueError("A forecast starts on a Monday and covers 1 to 52 weeks.")
-    history = _weekly_hours(Database.open(spark, source), first_week, weeks)
-    year_ago = -WEEKS_PER_YEAR
     figures = (
-        history.withColumn("ahead", F.expr(f"explode(sequence(0, {weeks - 1}))"))
+        _weekly_hours(Database.open(spark, source), first_week, weeks)
+        .withColumn("ahead", F.expr(f"explode(sequence(0, {weeks - 1}))"))
         .groupBy("job_role_id", "ahead")
         .agg(
             F.min("week").alias("first_seen"),
             _hours_in("week = ahead").alias("actual_hours"),
-            _hours_in(f"week >= {-LEVEL_WEEKS} AND week < 0").alias("recent"),
-            _hours_in(f"week >= {year_ago - LEVEL_WEEKS} AND week < {year_ago}").alias("recent_then"),
-            _hours_in(f"week = {year_ago} + ahead").alias("ahead_then"),
+            *(_hours_in(span).cast("double").alias(name) for name, span in _SPANS.items()),
         )
         .where("first_seen < 0")
     )
     all_roles = Window.partitionBy("ahead")
-    weeks_known = -F.min("first_seen").over(all_roles)
-    level = F.col("recent").cast("double") / F.least(weeks_known, F.lit(LEVEL_WEEKS))
-    ratio = F.try_divide(
-        F.sum("ahead_then").over(all_roles).cast("double") * LEVEL_WEEKS,
-        F.sum("recent_then").over(all_roles),
-    )
-    has_season = (weeks_known >= WEEKS_PER_YEAR + LEVEL_WEEKS) & ratio.isNotNull()
-    season = F.when(has_season, F.least(ratio, F.lit(MAX_SEASON_RATIO))).otherwise(1.0)
     return figures.select(
         "job_role_id",
         F.expr(f"date_add(DATE '{first_week}', 7 * ahead) AS week_start"),
         "actual_hours",
-        (level * (1 + SEASON_WEIGHT * (season - 1))).alias("forecast_hours"),
+        F.round(_expected_total(all_roles) * _expected_share(all_roles), 2).alias("forecast_hours"),
     )
 
 
+def _expected_total(all_roles: WindowSpec) -> Column:
+    weeks_known = -F.min("first_seen").over(all_roles)
+    level = F.sum("recent").over(all_roles) / F.least(weeks_known, F.lit(LEVEL_WEEKS))
+    level_then = F.sum("recent_a_year_ago").over(all_roles) / LEVEL_WEEKS
+    ratio = F.sum("ahead_a_year_ago").over(all_roles) / level_then
+    has_season = (weeks_known >= WEEKS_PER_YEAR + LEVEL_WEEKS) & (level_then > 0)
+    season = F.when(has_season, F.least(ratio, F.lit(MAX_SEASON_RATIO))).otherwise(1.0)
+    return level * (1 + SEASON_WEIGHT * (season - 1))
+
+
+def _expected_share(all_roles: WindowSpec) -> Column:
+    usual = or_zero(F.try_divide("last_year", F.sum("last_year").over(all_roles)))
+    latest = F.coalesce(F.try_divide("last_week", F.sum("last_week").over(all_roles)), usual)
+    return usual + (latest - usual) * F.pow(SHARE_PERSISTENCE, F.col("ahead") + 1)
+
+
 def _weekly_hours(db: Database, first_week: date, weeks: int) -> DataFrame:
     """Valid hours per role and `week`, which counts from 0 at the first forecast week."""
     lines = db.lines_worked(date.min, first_week + timedelta(days=7 * weeks - 1))

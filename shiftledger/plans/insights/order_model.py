@@ -6,20 +6,38 @@ effects are tables instead, fitted by aggregation and applied by joins.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.sources import JobRun, materialize
 
-# SQL for the expected label given the linear `score`, and for its variance, in each family.
-_MEAN = {"gaussian": "score", "binomial": "1 / (1 + exp(-score))"}
-_VARIANCE = {"gaussian": "1", "binomial": "expected * (1 - expected)"}
-_RIDGE = 1e-3
+
+@dataclass(frozen=True)
+class Family:
+    """A kind of regression: its linear score, and SQL for the label's mean and variance."""
+
+    estimator: type[Estimator]
+    model: type[Model]
+    score: Callable[[], Column]
+    mean: str
+    variance: str
+
+
+LINEAR = Family(LinearRegression, LinearRegressionModel, lambda: F.col("prediction"), "score", "1")
+LOGISTIC = Family(
+    LogisticRegression,
+    LogisticRegressionModel,
+    score=lambda: vector_to_array(F.col("rawPrediction"))[1],
+    mean="1 / (1 + exp(-score))",
+    variance="expected * (1 - expected)",
+)
 
 
 @dataclass(frozen=True)
@@ -30,7 +48,7 @@ class ModelSpec:
     group with little evidence stays near the common estimate, and an unseen one gets exactly that.
     """
 
-    family: str
+    family: Family
     label: str
     features: tuple[str, ...]
     group_priors: Mapping[str, float]
@@ -49,23 +67,25 @@ class OrderModel:
         spec = self._spec
         labelled = self._with_features(rows).withColumn("label", F.expr(f"double({spec.label})"))
         examples = materialize(labelled.select("features", "label", *spec.group_priors))
-        if examples.isEmpty():
+        count = examples.count()
+        if count == 0:
             raise ValueError("There are no earlier orders to learn from.")
-        regression = GeneralizedLinearRegression(
-            family=spec.family, linkPredictionCol="score", regParam=_RIDGE, tol=1e-4
-        ).fit(examples)
+        # The penalty weighs as much as one example, so it matters only with little history.
+        regression = spec.family.estimator(regParam=1 / count).fit(examples)
         regression.write().overwrite().save(self._regression_path)
 
-        scored = regression.transform(examples)
+        scored = regression.transform(examples).withColumn("score", spec.family.score())
         for group, prior in spec.group_priors.items():
-            step = F.expr(f"sum(label - expected) / (sum({_VARIANCE[spec.family]}) + {prior})")
+            step = F.expr(f"sum(label - expected) / (sum({spec.family.variance}) + {prior})")
             effects = self._with_expected(scored).groupBy(group).agg(step.alias("effect"))
-            scored = _add_effects(scored, self._run.rewrite(f"model/effects/{group}", effects), group)
+            saved = self._run.rewrite(f"model/effects/{group}", effects)
+            scored = _add_effects(scored, saved, group)
 
     def load_and_predict(self, rows: DataFrame) -> DataFrame:
         """Add `expected`, the saved model's estimate of each row's label."""
-        regression = GeneralizedLinearRegressionModel.load(self._regression_path)
-        scored = regression.transform(self._with_features(rows))
+        family = self._spec.family
+        regression = family.model.load(self._regression_path)
+        scored = regression.transform(self._with_features(rows)).withColumn("score", family.score())
         for group in self._spec.group_priors:
             effects = self._run.spark.read.parquet(self._run.path(f"model/effects/{group}"))
             scored = _add_effects(scored, effects, group)
@@ -76,7 +96,7 @@ class OrderModel:
         return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
     def _with_expected(self, scored: DataFrame) -> DataFrame:
-        return scored.withColumn("expected", F.expr(_MEAN[self._spec.family]))
+        return scored.withColumn("expected", F.expr(self._spec.family.mean))
 
 
 def _add_effects(scored: DataFrame, effects: DataFrame, group: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.codes import is_known
 from shiftledger.model.codes import JobRole, OrderStatus
-from shiftledger.plans.insights.order_model import ModelSpec, OrderModel
+from shiftledger.plans.insights.order_model import LINEAR, LOGISTIC, ModelSpec, OrderModel
 from shiftledger.sources import JobRun, Output, Source
 
 _ROLES = tuple(f"job_role_id = {role}" for role in JobRole)
@@ -28,7 +28,7 @@ def predict_hourly_rate(
     run = JobRun.start(spark, "predict_hourly_rate", source, output, cutoff=cutoff)
     years = _clamp(f"datediff(start_date, DATE '{cutoff}') / 365", -10, 2)
     spec = ModelSpec(
-        family="gaussian",
+        family=LINEAR,
         label="ln(hourly_rate_huf)",
         features=(*_ROLES, _log_headcount(), years),
         group_priors={"city": 1.0, "client_company_id": 1.0},
@@ -53,7 +53,7 @@ def predict_order_cancellation(
     was_cancelled = f"order_status_id = {OrderStatus.CANCELLED}"
     notice_days = _clamp("datediff(start_date, date(created_at))", 0, 120)
     spec = ModelSpec(
-        family="binomial",
+        family=LOGISTIC,
         label=was_cancelled,
         features=(*_ROLES, _log_headcount(), notice_days),
         group_priors={"client_company_id": 4.0},

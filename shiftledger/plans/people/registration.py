@@ -90,8 +90,8 @@ def decide_new_persons(db: Database) -> DataFrame:
 def decide_person_updates(db: Database) -> DataFrame:
     """Judge the pending requests that name a person."""
     wanted = requests.pending(db, SAVE_PERSON).where("person_id IS NOT NULL")
-    known = db.attach(judge(db, wanted, PERSON, partial=True), PERSON.name, stored="person_id")
-    verdict = requests.first_verdict((verdicts.NOT_FOUND, "stored IS NULL"), otherwise=None)
+    known = db.mark_stored(judge(db, wanted, PERSON, partial=True), PERSON.name, "stored")
+    verdict = requests.first_verdict((verdicts.NOT_FOUND, "NOT stored"), otherwise=None)
     return known.withColumn("verdict", verdict).drop("stored")
 
 

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.codes import is_known
-from shiftledger.model.codes import CODE_LISTS
 from shiftledger.model.requests import REQUEST_KINDS, Mode, RequestKind
 from shiftledger.model.spec import Field, TableSpec
 from shiftledger.model.tables import STORED_TABLES, TABLES, WRITE_REQUEST
@@ -18,6 +16,7 @@ from shiftledger.operators import constraints
 from shiftledger.operators.constraints import Rule
 from shiftledger.operators.skew import join_summary
 from shiftledger.sources import Database, Source
+from shiftledger.sources.concurrency import map_concurrently
 
 _STORED = tuple(spec.name for spec in STORED_TABLES)
 
@@ -55,16 +54,8 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Each reference that names no stored row or known code. Null references pass."""
     db = Database.open(spark, source)
-    return _union(
-        _orphans(db, db[name], field).selectExpr(
-            f"'{name}' AS table_name",
-            f"'{field.name}' AS column_name",
-            f"{TABLES[name].key} AS row_id",
-            f"bigint({field.name}) AS missing_id",
-        )
-        for name in tables
-        for field in TABLES[name].foreign_keys
-    )
+    referring = [name for name in tables if TABLES[name].foreign_keys] or tables
+    return _union(map_concurrently(spark, partial(_orphans, db), referring).values())
 
 
 def check_unique_keys(
@@ -114,11 +105,16 @@ def _required_arguments(kind: RequestKind) -> list[Rule]:
     return [replace(rule, broken=f"{applies} AND {rule.broken}") for rule in rules]
 
 
-def _orphans(db: Database, rows: DataFrame, field: Field) -> DataFrame:
-    if field.references in CODE_LISTS:
-        return rows.where(~is_known(field.references))
-    parents = db[field.references].select(field.name)
-    return rows.where(f"{field.name} IS NOT NULL").join(parents, field.name, "left_anti")
+def _orphans(db: Database, name: str) -> DataFrame:
+    spec = TABLES[name]
+    rows, rules = constraints.resolve_references(db, db[name], spec)
+    values = "".join(f"IF(subject = '{rule.subject}', {rule.subject}, NULL), " for rule in rules)
+    return constraints.violations(rows, rules).selectExpr(
+        f"'{name}' AS table_name",
+        "subject AS column_name",
+        f"{spec.key} AS row_id",
+        f"bigint(coalesce({values}NULL)) AS missing_id",
+    )
 
 
 def _repeated_ids(rows: DataFrame, spec: TableSpec) -> DataFrame:

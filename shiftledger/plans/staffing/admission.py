@@ -66,13 +66,13 @@ def staffing_cycle(
 def screen_assignments(db: Database, wanted: DataFrame) -> DataFrame:
     """Add the verdict that each request gets unless it overlaps another assignment."""
     known = db.attach(wanted, "job_order", order_start="start_date", order_end="end_date")
-    known = db.attach(known, "employee", stored_employee="employee_id")
+    known = db.mark_stored(known, "employee", "has_employee")
     verdict = requests.first_verdict(
         (verdicts.UNKNOWN_ORDER, "order_start IS NULL"),
         (verdicts.OUTSIDE_ORDER, "start_date < order_start OR end_date > order_end"),
         (verdicts.MISSING_VALUE, "employee_id IS NULL OR start_date IS NULL OR end_date IS NULL"),
         (verdicts.BAD_VALUE, "start_date > end_date"),
-        (verdicts.UNKNOWN_REFERENCE, "stored_employee IS NULL"),
+        (verdicts.UNKNOWN_REFERENCE, "NOT has_employee"),
     )
     return known.select(*wanted.columns, verdict.alias("verdict"))
 

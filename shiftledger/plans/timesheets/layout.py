@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import HOURS_TOTAL, total
-from shiftledger.functions.dates import year_month
+from shiftledger.functions.dates import days_of_month, year_month
 from shiftledger.model.tables import TIMESHEET_LINE
 from shiftledger.sources import JobRun, Output, Source
 from shiftledger.sources.database import MONTH_PARTITION
@@ -24,12 +24,13 @@ def store_lines_by_month(
     name = TIMESHEET_LINE.name
     lines = run.db[name].select("*", year_month("work_date"))
     # A range sort spreads a large month over many tasks and keeps each file in timesheet order.
-    file_order = [MONTH_PARTITION, *TIMESHEET_LINE.sort_by, TIMESHEET_LINE.key]
-    if months:
-        chosen = lines.where(F.col(MONTH_PARTITION).isin(*months))
-        stored = run.rewrite_partitions(name, chosen.orderBy(*file_order), MONTH_PARTITION)
-    else:
-        stored = run.rewrite(name, lines.orderBy(*file_order), MONTH_PARTITION)
+    file_order = [*TIMESHEET_LINE.sort_by, TIMESHEET_LINE.key]
+    if not months:
+        run.rewrite(name, lines.orderBy(MONTH_PARTITION, *file_order), MONTH_PARTITION)
+    for month in months:
+        of_month = run.db.lines_worked(*days_of_month(month))
+        run.rewrite(f"{name}/{MONTH_PARTITION}={month}", of_month.orderBy(*file_order))
+    stored = run.read(name, lines.schema)
     run.relocate({name: [run.path(name)]})
     run.commit()
     return stored.groupBy(MONTH_PARTITION).agg(

@@ -11,8 +11,9 @@ from shiftledger.sources import Database
 
 def with_header(db: Database, lines: DataFrame, *columns: str) -> DataFrame:
     """The lines whose timesheet is stored, with the named columns of that timesheet."""
-    headers = db["timesheet"].select("timesheet_id", *columns)
-    return lines.join(headers, "timesheet_id", "inner" if columns else "left_semi")
+    if columns:
+        return lines.join(db["timesheet"].select("timesheet_id", *columns), "timesheet_id")
+    return db.mark_stored(lines, "timesheet", "has_header").where("has_header").drop("has_header")
 
 
 def counted(db: Database, lines: DataFrame, *header_columns: str) -> DataFrame:

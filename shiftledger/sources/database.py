@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 from copy import copy
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -24,11 +25,28 @@ MANIFEST = "_tables.json"
 MONTH_PARTITION = "year_month"
 QUARANTINE_REASON = "broken_rules"
 
+# Up to this many gaps in a table's ids are broadcast, at about 16 bytes each.
+MAX_BROADCAST_GAPS = 2_000_000
+
 
 class SchemaMismatch(ValueError):
     """A table's files don't have its declared columns and types."""
 
 
+@dataclass(frozen=True)
+class KeyRange:
+    """The extent of a table's primary keys. An empty table ranges from 1 to 0."""
+
+    lowest: int
+    highest: int
+    count: int
+
+    @property
+    def gaps(self) -> int:
+        """How many ids within the range name no row."""
+        return self.highest - self.lowest + 1 - self.count
+
+
 class Database:
     """One unchanging state of the tables. `db["job_order"]` is a table as a DataFrame.
 
@@ -40,6 +58,7 @@ class Database:
         self.spark = spark
         self.folders = {name: list(paths) for name, paths in folders.items()}
         self._frames: dict[str, DataFrame] = {}
+        self._key_ranges: dict[str, KeyRange] = {}
         self._extra_rows: dict[str, list[DataFrame]] = {}
 
     @classmethod
@@ -51,6 +70,11 @@ class Database:
         export = {name: [f"{root}/{name}.parquet"] for name in TABLES if name not in CODE_LISTS}
         return cls(spark, files.read_marker(spark, f"{root}/{MANIFEST}") or export)
 
+    @property
+    def paths(self) -> list[str]:
+        """The files and folders of all tables."""
+        return [path for paths in self.folders.values() for path in paths]
+
     def __contains__(self, name: str) -> bool:
         if name not in self.folders:
             return name in CODE_LISTS
@@ -87,10 +111,27 @@ class Database:
         wanted = (f"{column} AS {name}" for name, column in columns.items())
         return rows.join(self[table].selectExpr(key, *wanted), key, "left")
 
+    def mark_stored(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
+        """Add `flag`: whether the row of `table` that each row refers to exists; never null.
+
+        Ids are issued in sequence, so a table is usually its range of ids less a few gaps. Then the
+        rows aren't shuffled at all, however large or skewed they are. Otherwise this is a join.
+        """
+        key, ids = TABLES[table].key, self._key_range(table)
+        in_range = f"{key} IS NOT NULL AND {key} >= {ids.lowest} AND {key} <= {ids.highest}"
+        if ids.gaps == 0:
+            return rows.withColumn(flag, F.expr(in_range))
+        if not 0 < ids.gaps <= min(ids.count, MAX_BROADCAST_GAPS):
+            return self._mark_by_join(rows, table, flag)
+        unused = self.spark.range(ids.lowest, ids.highest).selectExpr(f"id AS {key}", f"1 AS {flag}")
+        gaps = F.broadcast(unused.join(self[table], key, "left_anti"))
+        return rows.join(gaps, key, "left").withColumn(flag, F.expr(f"{in_range} AND {flag} IS NULL"))
+
     def with_rows(self, name: str, rows: DataFrame) -> Database:
         """This database as it would be with more rows in a table. Nothing is written."""
         extended = copy(self)
-        extended._frames = {other: frame for other, frame in self._frames.items() if other != name}
+        extended._frames = {n: frame for n, frame in self._frames.items() if n != name}
+        extended._key_ranges = {n: ids for n, ids in self._key_ranges.items() if n != name}
         extended._extra_rows = {**self._extra_rows, name: [*self._extra_rows.get(name, ()), rows]}
         return extended
 
@@ -100,7 +141,7 @@ class Database:
 
     def highest_id(self, name: str) -> int:
         """The highest primary key of a table; 0 without rows."""
-        return self.or_empty(name).selectExpr(f"coalesce(max({TABLES[name].key}), 0)").first()[0]
+        return self._key_range(name).highest if name in self else 0
 
     def require_declared_schema(self, name: str) -> None:
         """Raise `SchemaMismatch` unless a table's files have exactly the declared columns."""
@@ -118,6 +159,17 @@ class Database:
                     f"has undeclared {sorted(found - declared)}"
                 )
 
+    def _key_range(self, name: str) -> KeyRange:
+        if name not in self._key_ranges:
+            key = TABLES[name].key
+            extent = f"coalesce(min({key}), 1)", f"coalesce(max({key}), 0)", "count(*)"
+            self._key_ranges[name] = KeyRange(*self[name].selectExpr(*extent).first())
+        return self._key_ranges[name]
+
+    def _mark_by_join(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
+        attached = self.attach(rows, table, **{flag: TABLES[table].key})
+        return attached.withColumn(flag, F.isnotnull(flag))
+
     def _parts(self, spec: TableSpec) -> list[DataFrame]:
         reader = self.spark.read.schema(spec.ddl)
         stored = [reader.parquet(path) for path in self.folders[spec.name]]

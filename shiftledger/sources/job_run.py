@@ -65,14 +65,14 @@ class JobRun:
         db = Database.open(spark, source)
         owner = {"job": job, "parameters": {name: str(value) for name, value in parameters.items()}}
         if output is not None:
-            paths = [path for table in db.folders.values() for path in table]
-            owner["source_bytes"] = {path: files.size(spark, path) for path in paths}
-        return cls(db, _claim(spark, output, owner))
+            owner["source_bytes"] = {path: files.size(spark, path) for path in db.paths}
+        return cls(db, _claim(db, output, owner))
 
     @classmethod
     def standing(cls, spark: SparkSession, job: str, source: Source, output: Output) -> JobRun:
         """Begin a run of a job that keeps one output folder current as its source changes."""
-        return cls(Database.open(spark, source), _claim(spark, output, {"job": job}))
+        db = Database.open(spark, source)
+        return cls(db, _claim(db, output, {"job": job}))
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
@@ -151,10 +151,13 @@ def _in_file_order(table: str, rows: DataFrame) -> DataFrame:
     return ordered.sortWithinPartitions(*spec.sort_by) if spec.sort_by else ordered
 
 
-def _claim(spark: SparkSession, output: Output, owner: Mapping[str, object]) -> str:
+def _claim(db: Database, output: Output, owner: Mapping[str, object]) -> str:
     """Mark a folder as this run's, so that no job ever writes over files that aren't its own."""
+    spark = db.spark
     chosen = new_folder(spark, owner["job"]) if output is None else os.fspath(output)
     folder = files.absolute(spark, chosen)
+    if any(path.startswith(f"{folder}/") for path in db.paths):
+        raise OutputInUse(f"{folder} holds tables that this run reads; choose another folder.")
     marker = f"{folder}/{OWNER_MARKER}"
     if files.read_marker(spark, marker) != owner:
         if files.size(spark, folder) > 0:

@@ -42,8 +42,10 @@ def _decimals(text):
 
 # Each column's usual values, and the bad ones that turn up now and then.
 _VALUES = {
+    "order_status_id": ([1, 1, 1, 2, 2, 3, 4], [0, 9]),
+    "employee_status_id": ([1, 2, 2, 2, 3, 4], [0, 9]),
     "job_role_id": (range(1, 7), [0, 7]),
-    "headcount_requested": ([1, 1, 2, 3, 7, 160, 10000], [0, -3, 10001, -(2**31)]),
+    "headcount_requested": ([1, 1, 1, 2, 2, 3, 7, 160, 10000], [0, -3, 10001, -(2**31)]),
     "hours": (_decimals("8 8 7.33 0.01 24"), _decimals("0 -8 -7.33 24.01 999.99")),
     "hourly_rate_huf": (_decimals("2000 1999.99 0 0.05 3333.33"), _decimals("-1 9999999999.99")),
     "quantity": (_decimals("8 9.16 0.5 16"), _decimals("0 -2.5 9999999999.99")),
@@ -71,7 +73,7 @@ _TOO_LARGE = {
 }
 _OPTIONAL = {
     "amend_order": ("status_id", "headcount_requested", "end_date", "hourly_rate_huf", "notes"),
-    "save_person": ("person_id", "email", "phone", "consent_to_contact"),
+    "save_person": ("person_id", "given_name", "email", "phone", "consent_to_contact"),
     "book_hours": ("order_id", "assignment_id"),
     "bill_client": ("issue_date", "due_days"),
     "submit_timesheet": ("submit",),
@@ -88,6 +90,8 @@ def messy_tables(seed, requests=900):
     }
     for order in tables["job_order"][:-3]:
         order["start_date"], order["end_date"] = draw.order_period(order["order_id"])
+    for line in tables["invoice_line"][::30]:
+        line["invoice_id"] = SIZES["invoice_id"]
     images = {}
     for entry in tables["change_log"]:
         entry |= draw.log_entry(tables["job_order"], images)

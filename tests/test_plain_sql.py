@@ -35,9 +35,10 @@ def results(request, spark, scattered_session, samples, messy, tmp_path_factory)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_equals_its_sql(results, name):
+def test_job_equals_its_sql(results, messy, name):
     folder, futures = results
     columns, rows = futures[name].result()
     expected_columns, expected_rows = run_sql(folder, SQL[name])
+    assert expected_rows or folder != messy
     assert columns == expected_columns
     assert Counter(map(tuple, rows)) == Counter(expected_rows)
