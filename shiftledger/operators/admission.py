@@ -37,14 +37,15 @@ def flag_blocked_claims(
 
     Claims are decided by ascending `order`, a unique bigint. A key holds its `taken` periods from
     the outset, and gains that of each claim which isn't blocked and satisfies `can_hold`. A claim
-    with a null key or date overlaps nothing. `claims` is read twice.
+    with a null key or date overlaps nothing. `claims` is read several times.
     """
     period = [key, "start_date", "end_date", "_role"]
     role = F.lit(_CLAIMING) if can_hold is None else F.when(can_hold, _CLAIMING).otherwise(_ASKING)
     claims = claims.withColumn("_role", role)
     periods = claims.dropna(subset=period).groupBy(*period).agg(F.min(order).alias("_first"))
     if taken is not None:
-        longest = taken.groupBy(key, "start_date").agg(F.max("end_date").alias("end_date"))
+        contested = join_summary(taken, claims.select(key).distinct(), [key], "left_semi")
+        longest = contested.groupBy(key, "start_date").agg(F.max("end_date").alias("end_date"))
         periods = periods.unionByName(longest.selectExpr("*", f"{_TAKEN} AS _role", "0L AS _first"))
 
     queue = periods.repartition(key).sortWithinPartitions(key, "_role", "_first", "start_date")

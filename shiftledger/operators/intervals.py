@@ -82,10 +82,9 @@ def join_days_to_periods(
     cells = placed.groupBy(*cell_keys).agg(
         F.expr(f"least(ceil(count(*) / {TILE_ROWS}), {MAX_TILES})").alias("_tiles")
     )
-    tiled_days = join_summary(placed, cells.where("_tiles > 1"), cell_keys).select(
-        *placed.columns,
-        F.pmod(F.xxhash64(*days.columns), F.expr("coalesce(_tiles, 1)")).alias("_tile"),
-    )
+    tile = f"IF(_tiles IS NULL, 0, pmod(xxhash64({', '.join(days.columns)}), _tiles)) AS _tile"
+    crowded = cells.where("_tiles > 1")
+    tiled_days = join_summary(placed, crowded, cell_keys).selectExpr(*placed.columns, tile)
     tiled_periods = (
         periods.join(cells, list(keys))
         .where(f"_cell BETWEEN {cell(start)} AND {cell(end)}")

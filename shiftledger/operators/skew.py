@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 GROUP_LIMIT_SETTING = "spark.shiftledger.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 MAX_LISTED_GROUPS = 1000
+# Enough to estimate the size of a group at the limit to within about 5%.
+ROWS_SEEN_AT_LIMIT = 400
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -18,13 +20,16 @@ def group_limit(spark: SparkSession) -> int:
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate that holds for every group above the limit, or None if there is no such group.
+    """A predicate for the groups above the limit, or None if there is no such group.
 
-    It may hold for smaller groups too; with too many hot groups to list, it holds for all.
+    Sizes are estimated, since they only decide how the work is divided and never its result. With
+    too many hot groups to list, the predicate holds for all groups.
     """
+    limit = group_limit(rows.sparkSession)
+    fraction = min(1.0, ROWS_SEEN_AT_LIMIT / limit)
     group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(group)).count()
-    hot = sizes.where(f"count > {group_limit(rows.sparkSession)}").take(MAX_LISTED_GROUPS + 1)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(group)).count()
+    hot = sizes.where(f"count > {limit * fraction}").take(MAX_LISTED_GROUPS + 1)
     if not hot:
         return None
     if len(hot) > MAX_LISTED_GROUPS:

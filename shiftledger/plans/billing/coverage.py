@@ -24,7 +24,7 @@ def invoices_against_timesheets(spark: SparkSession, source: Source) -> DataFram
         .join(invoices, work.CLIENT_PERIOD)
         .selectExpr("invoice_id", "order_id", "round(worked_hours, 2) AS worked")
     )
-    billed = _order_lines(db).selectExpr("invoice_id", "order_id", "quantity AS billed")
+    billed = _billed_orders(db).selectExpr("invoice_id", "order_id", "quantity AS billed")
     return (
         worked.unionByName(billed, allowMissingColumns=True)
         .groupBy("invoice_id", "order_id")
@@ -41,7 +41,7 @@ def unbilled_work(spark: SparkSession, source: Source) -> DataFrame:
     """Per order and month, the hours on days that no invoice for that order covers, and their value."""
     db = Database.open(spark, source)
     days = work.tally(counted(db, db["timesheet_line"].where("order_id IS NOT NULL")), "work_date")
-    billed = _order_lines(db).selectExpr(
+    billed = _billed_orders(db).selectExpr(
         "order_id", "start_date AS work_date", "end_date AS billed_until"
     )
     return (
@@ -59,12 +59,7 @@ def unbilled_work(spark: SparkSession, source: Source) -> DataFrame:
 
 def double_billed_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair of invoices that bill the same order for periods that share a day."""
-    billed = materialize(
-        _order_lines(Database.open(spark, source))
-        .where("start_date <= end_date")
-        .groupBy("order_id", "invoice_id", "start_date", "end_date")
-        .agg(total("quantity", _QUANTITY_TOTAL).alias("quantity"))
-    )
+    billed = materialize(_billed_orders(Database.open(spark, source)).where("start_date <= end_date"))
     return overlapping_pairs(billed, ["order_id"], "invoice_id").selectExpr(
         "order_id",
         "invoice_id_1",
@@ -76,9 +71,15 @@ def double_billed_orders(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _order_lines(db: Database) -> DataFrame:
-    """The lines of stored invoices that bill an order, with the invoice's period."""
+def _billed_orders(db: Database) -> DataFrame:
+    """The `quantity` per stored invoice and order that it bills, with the invoice's period."""
     periods = db["invoice"].selectExpr(
         "invoice_id", "period_start AS start_date", "period_end AS end_date"
     )
-    return db["invoice_line"].where("order_id IS NOT NULL").join(periods, "invoice_id")
+    return (
+        db["invoice_line"]
+        .where("order_id IS NOT NULL")
+        .groupBy("invoice_id", "order_id")
+        .agg(total("quantity", _QUANTITY_TOTAL).alias("quantity"))
+        .join(periods, "invoice_id")
+    )

@@ -12,7 +12,7 @@ from shiftledger.operators.auditing import entries_about
 from shiftledger.operators.numbering import top
 from shiftledger.operators.timeline import daily_as_of
 from shiftledger.plans.billing import work
-from shiftledger.plans.timesheets.lines import counted
+from shiftledger.plans.timesheets.lines import counted, with_header
 from shiftledger.sources import Database, Source
 
 
@@ -54,15 +54,29 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Hours, revenue and distinct workers by client, site and role, with subtotals and a total."""
     db = Database.open(spark, source)
     levels = ["client_company_id", "client_site_id", "job_role_id"]
-    level = "CASE grouping_id() WHEN 0 THEN 'role' WHEN 1 THEN 'site' WHEN 3 THEN 'client' ELSE 'total' END"
-    return (
-        work.tally(counted(db, db["timesheet_line"], "employee_id"), "employee_id")
-        .join(work.order_terms(db, "client_site_id", "job_role_id"), "order_id")
-        .groupBy(*levels, "employee_id")
+    orders = work.order_terms(db, "client_site_id", "job_role_id")
+    lines = counted(db, db["timesheet_line"])
+    amounts = (
+        work.tally(lines)
+        .join(orders, "order_id")
+        .groupBy(*levels)
         .agg(work.total_hours().alias("hours"), work.total_net().alias("net"))
+    )
+    workers = (
+        with_header(db, lines.select("timesheet_id", "order_id").distinct(), "employee_id")
+        .select("order_id", "employee_id")
+        .distinct()
+        .join(orders, "order_id")
+    )
+    level = F.expr(
+        "CASE grouping_id() WHEN 0 THEN 'role' WHEN 1 THEN 'site' WHEN 3 THEN 'client' "
+        "ELSE 'total' END"
+    )
+    return (
+        amounts.unionByName(workers, allowMissingColumns=True)
         .rollup(*levels)
         .agg(
-            F.expr(level).alias("level"),
+            level.alias("level"),
             total("hours", WEIGHTED_TOTAL).alias("billable_hours"),
             total("net", MONEY_TOTAL).alias("net_huf"),
             F.count_distinct("employee_id").alias("workers"),

@@ -11,12 +11,12 @@ from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL, total
 from shiftledger.functions.dates import timestamp_literal, year_month
 from shiftledger.plans.billing import work
 from shiftledger.sources import JobRun, Output, Source, materialize
-from shiftledger.sources.merged_table import MergedTable
+from shiftledger.sources.live_table import LiveTable, Partitioning
 
 _KEY = ["client_company_id", "year_month"]
 _SCHEMA = (
-    f"client_company_id bigint, line_count bigint, hours {WEIGHTED_TOTAL}, net {MONEY_TOTAL}, "
-    "booked_until timestamp_ntz, last_line_id bigint, year_month string"
+    f"client_company_id bigint, year_month string, line_count bigint, hours {WEIGHTED_TOTAL}, "
+    f"net {MONEY_TOTAL}, booked_until timestamp_ntz, last_line_id bigint"
 )
 
 
@@ -48,7 +48,8 @@ class BillingSummary:
 
     def __init__(self, run: JobRun) -> None:
         self._db = run.db
-        self._table = MergedTable(run, "summary", _SCHEMA, partition="year_month")
+        by_month = Partitioning("month", F.col("year_month"), sort_by=("client_company_id",))
+        self._table = LiveTable(run, "summary", _SCHEMA, by_month)
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -63,12 +64,12 @@ class BillingSummary:
             )
         booked_until, last_id = _marks(lines, "created_at", "timesheet_line_id")
         additions = materialize(self._summarize(lines))
-        report = materialize(_compare(self.read(), additions))
+        report = _compare(self.read(), additions)
         marks = {
             "booked_until": F.lit(booked_until).cast("timestamp_ntz"),
             "last_line_id": F.lit(last_id).cast("bigint"),
         }
-        self._table.merge(f"{seen_id}..{last_id}", additions.withColumns(marks), _add_up)
+        self._table.merge(f"after {seen_until} and {seen_id}", additions.withColumns(marks), _add_up)
         return report
 
     def _summarize(self, lines: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def apply_request_feed(spark: SparkSession, source: Source, output: Output = Non
         requests.insertion(registered.clients, tables.CLIENT_COMPANY)
         | requests.insertion(registered.employees, tables.EMPLOYEE)
         | requests.insertion(registered.timesheets, tables.TIMESHEET)
-        | requests.insertion(decisions.staffing.bookings, tables.TIMESHEET_LINE)
+        | requests.insertion(decisions.bookings, tables.TIMESHEET_LINE)
         | decisions.invoices.changes(db)
         | _order_changes(db, decisions)
         | Changes(
@@ -67,7 +67,7 @@ def _outcomes(db: Database, decisions: Decisions) -> DataFrame:
         (decisions.delete_requests, "order_id"),
         (staffing.assignments, "assignment_id"),
         (staffing.status_changes, "assignment_id"),
-        (staffing.bookings, "timesheet_line_id"),
+        (decisions.bookings, "timesheet_line_id"),
         (decisions.invoices.decided, "invoice_id"),
         (unknown.withColumn("verdict", F.lit(verdicts.UNKNOWN_KIND)), "NULL"),
     )

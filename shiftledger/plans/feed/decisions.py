@@ -1,39 +1,26 @@
 """Deciding every request of a mixed feed, kind by kind rather than call by call.
 
-Most kinds depend only on others that can be decided before them. Two dependencies are circular: a
-deletion fails if an earlier assignment or booking succeeded, which in turn fails after a deletion;
-and a status change may name an assignment whose id depends on earlier status changes. Those are
-settled by repeating a pass until it confirms its own assumptions. As a request depends only on
-earlier ones, each pass gets a longer beginning of the feed right, and the result is exact.
+Each kind is decided after those that it depends on, by the same code as in its own job.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import weighted_hours
-from shiftledger.model import requests as kinds
-from shiftledger.model import tables, verdicts
-from shiftledger.operators.gate import succeeded
-from shiftledger.operators.intervals import join_days_to_periods
-from shiftledger.operators.mutations import count_references
+from shiftledger.model import tables
+from shiftledger.model.requests import AMEND_ORDER, BILL_CLIENT
 from shiftledger.plans import requests
-from shiftledger.plans.billing import invoicing, work
-from shiftledger.plans.feed.assignments import granted_requests
+from shiftledger.plans.billing.invoicing import Invoicing, decide_invoices, screen_bills
+from shiftledger.plans.feed.billing import draft_lines_in_turn
 from shiftledger.plans.feed.history import FeedHistory
+from shiftledger.plans.feed.staffing import Staffing, decide_staffing, judge_deletions
 from shiftledger.plans.orders.amendments import decide_amendments
 from shiftledger.plans.orders.intake import decide_new_orders
 from shiftledger.plans.people import registration
-from shiftledger.plans.staffing.admission import screen_assignments, settle_assignments
-from shiftledger.plans.staffing.status_changes import screen_status_changes
 from shiftledger.plans.timesheets.booking import decide_bookings, decide_timesheets
-from shiftledger.sources import JobRun, materialize
-from shiftledger.sources.concurrency import map_concurrently
+from shiftledger.sources import JobRun
 
 
 @dataclass(frozen=True)
@@ -48,16 +35,6 @@ class Registrations:
     timesheets: DataFrame
 
 
-@dataclass(frozen=True)
-class Staffing:
-    """The decided requests that depend on each other, and the deletions that succeed."""
-
-    assignments: DataFrame
-    status_changes: DataFrame
-    bookings: DataFrame
-    deletions: DataFrame
-
-
 @dataclass(frozen=True)
 class Decisions:
     """All decided requests, and the history that they make."""
@@ -67,47 +44,39 @@ class Decisions:
     staffing: Staffing
     amendments: DataFrame
     delete_requests: DataFrame
-    invoices: invoicing.Invoicing
+    bookings: DataFrame
+    invoices: Invoicing
 
 
 def decide_feed(run: JobRun) -> Decisions:
     """Decide the pending requests. Each step is written to `steps`, and a rerun builds on those."""
-    history, registrations = _decide_registrations(run)
-    amend = requests.pending(run.db, kinds.AMEND_ORDER)
-    # Amendments after a deletion are void, but no request can see them either.
-    (valid,) = _steps(run, valid_amendments=lambda: decide_amendments(history, amend))
-    staffing = _decide_staffing(run, history.with_amendments(valid))
-    final = (
-        history.with_amendments(valid)
-        .with_deletions(staffing.deletions)
-        .with_inserts(tables.JOB_ASSIGNMENT, staffing.assignments)
-    )
-    amendments, delete_requests, bills = _steps(
-        run,
+    history, new = _decide_registrations(run)
+    amend = requests.pending(run.db, AMEND_ORDER)
+    # This includes amendments after a deletion. They are void, but no request can see them either.
+    valid = run.step("steps/valid_amendments", lambda: decide_amendments(history, amend))
+    amended = history.with_amendments(valid)
+    staffing = decide_staffing(run, amended)
+    staffed = amended.with_inserts(tables.JOB_ASSIGNMENT, staffing.assignments)
+    final = staffed.with_deletions(staffing.deletions)
+    amendments, deletes, bookings, bills = run.steps(
+        "steps",
         amendments=lambda: decide_amendments(final, amend),
-        delete_requests=lambda: _judge_deletions(final, staffing.deletions),
-        bills=lambda: invoicing.screen_bills(final, requests.pending(final, kinds.BILL_CLIENT)),
+        deletes=lambda: judge_deletions(final, staffing.deletions),
+        bookings=lambda: decide_bookings(final),
+        bills=lambda: screen_bills(final, requests.pending(run.db, BILL_CLIENT)),
     )
-    (drafts,) = _steps(
-        run, invoice_lines=lambda: _draft_lines(final, bills, registrations, staffing.bookings)
+    drafts = run.step(
+        "steps/invoice_lines",
+        lambda: draft_lines_in_turn(final, bills, new.orders, new.timesheets, bookings),
     )
-    (headers,) = _steps(run, invoices=lambda: invoicing.decide_invoices(final, bills, drafts))
-    invoices = invoicing.Invoicing(headers, drafts)
-    return Decisions(final, registrations, staffing, amendments, delete_requests, invoices)
-
-
-def _steps(run: JobRun, prefix: str = "", **builders: Callable[[], DataFrame]) -> list[DataFrame]:
-    """Build and write independent steps side by side."""
-
-    def step(name: str) -> DataFrame:
-        return run.step(f"steps/{prefix}{name}", builders[name])
-
-    return list(map_concurrently(run.spark, step, builders).values())
+    headers = run.step("steps/invoices", lambda: decide_invoices(run.db, bills, drafts))
+    invoices = Invoicing(headers, drafts)
+    return Decisions(final, new, staffing, amendments, deletes, bookings, invoices)
 
 
 def _decide_registrations(run: JobRun) -> tuple[FeedHistory, Registrations]:
-    clients, persons = _steps(
-        run,
+    clients, persons = run.steps(
+        "steps",
         clients=lambda: registration.decide_clients(run.db),
         new_persons=lambda: registration.decide_new_persons(run.db),
     )
@@ -116,154 +85,13 @@ def _decide_registrations(run: JobRun) -> tuple[FeedHistory, Registrations]:
         .with_inserts(tables.CLIENT_COMPANY, clients)
         .with_inserts(tables.PERSON, persons)
     )
-    updates, employees, orders = _steps(
-        run,
+    updates, employees, orders = run.steps(
+        "steps",
         person_updates=lambda: registration.decide_person_updates(registered),
         employees=lambda: registration.decide_employees(registered),
         orders=lambda: decide_new_orders(registered),
     )
-    hired = registered.with_inserts(tables.EMPLOYEE, employees).with_inserts(tables.JOB_ORDER, orders)
-    (timesheets,) = _steps(run, timesheets=lambda: decide_timesheets(hired))
-    decided = Registrations(clients, persons, updates, employees, orders, timesheets)
-    return hired.with_inserts(tables.TIMESHEET, timesheets), decided
-
-
-def _decide_staffing(run: JobRun, history: FeedHistory) -> Staffing:
-    set_status = requests.pending(run.db, kinds.SET_STATUS)
-    candidates, changes = _steps(
-        run,
-        deletion_candidates=lambda: _deletion_candidates(history),
-        screened_status_changes=lambda: screen_status_changes(history, set_status),
-    )
-    assumed = candidates, changes
-    for number in count(1):
-        staffing, implied = _staffing_pass(run, f"pass_{number}/", history, candidates, *assumed)
-        if all(_same_rows(*pair) for pair in zip(assumed, implied)):
-            break
-        assumed = implied
-    return staffing
-
-
-def _staffing_pass(
-    run: JobRun,
-    prefix: str,
-    history: FeedHistory,
-    candidates: DataFrame,
-    deletions: DataFrame,
-    changes: DataFrame,
-) -> tuple[Staffing, list[DataFrame]]:
-    """Decide under assumed deletions and status changes; also give the ones that this implies."""
-    history = history.with_deletions(deletions)
-    assign = requests.pending(run.db, kinds.ASSIGN)
-    (screened,) = _steps(run, prefix, screened=lambda: screen_assignments(history, assign))
-    stored = run.db[tables.JOB_ASSIGNMENT.name]
-    (granted,) = _steps(run, prefix, granted=lambda: granted_requests(stored, screened, changes))
-    settled = settle_assignments(_flag_blocked(screened, granted))
-    (assignments,) = _steps(
-        run, prefix, assignments=lambda: requests.assign_ids(history, settled, tables.JOB_ASSIGNMENT)
-    )
-    staffed = history.with_inserts(tables.JOB_ASSIGNMENT, assignments)
-    bookings, implied_changes = _steps(
-        run,
-        prefix,
-        bookings=lambda: decide_bookings(staffed),
-        changes=lambda: screen_status_changes(staffed, requests.pending(run.db, kinds.SET_STATUS)),
-    )
-    (implied_deletions,) = _steps(
-        run, prefix, deletions=lambda: _unreferenced(candidates, assignments, bookings)
-    )
-    verdict = requests.first_verdict(
-        (verdicts.OVERLAP, "blocked"), (verdicts.APPLIED, f"verdict = '{verdicts.ACCEPTED}'"), otherwise=None
-    )
-    status_changes = _flag_blocked(changes, granted).withColumn("verdict", verdict).drop("blocked")
-    staffing = Staffing(assignments, status_changes, bookings, deletions)
-    return staffing, [implied_deletions, implied_changes]
-
-
-def _flag_blocked(screened: DataFrame, granted: DataFrame) -> DataFrame:
-    marked = screened.join(granted.withColumn("granted", F.lit(True)), "request_id", "left")
-    return marked.withColumn("blocked", succeeded() & F.isnull("granted")).drop("granted")
-
-
-def _same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two sets of distinct rows are equal."""
-    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").isEmpty()
-
-
-def _delete_requests(history: FeedHistory) -> DataFrame:
-    wanted = requests.pending(history, kinds.DELETE_ORDER)
-    return history.attach(wanted, tables.JOB_ORDER.name, found="order_id")
-
-
-def _deletion_candidates(history: FeedHistory) -> DataFrame:
-    """The first request to delete each existing order that no stored row refers to.
-
-    References never go away, so if that request is blocked, all later ones are too.
-    """
-    return (
-        _delete_requests(history)
-        .where("found IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.min("request_id").alias("request_id"))
-        .join(count_references(history, tables.JOB_ORDER), "order_id", "left_anti")
-    )
-
-
-def _unreferenced(candidates: DataFrame, assignments: DataFrame, bookings: DataFrame) -> DataFrame:
-    """The candidates that come before every accepted assignment and booking on their order."""
-    first_uses = (
-        assignments.unionByName(bookings, allowMissingColumns=True)
-        .where(succeeded())
-        .groupBy("order_id")
-        .agg(F.min("request_id").alias("first_use"))
-    )
-    timed = candidates.join(first_uses, "order_id", "left")
-    return timed.where("first_use IS NULL OR first_use > request_id").drop("first_use")
-
-
-def _judge_deletions(history: FeedHistory, deletions: DataFrame) -> DataFrame:
-    verdict = requests.first_verdict(
-        (verdicts.NOT_FOUND, "found IS NULL"), (verdicts.DELETED, "deletes"), otherwise=verdicts.BLOCKED
-    )
-    marked = _delete_requests(history).join(
-        deletions.selectExpr("request_id", "true AS deletes"), "request_id", "left"
-    )
-    return marked.withColumn("verdict", verdict).drop("found", "deletes")
-
-
-def _draft_lines(
-    history: FeedHistory, bills: DataFrame, registrations: Registrations, bookings: DataFrame
-) -> DataFrame:
-    """Each bill's lines from the hours that count at its turn, at the rates of its turn."""
-    new_orders = requests.inserted_rows(registrations.orders, tables.JOB_ORDER)
-    db = history.stored.with_rows(tables.JOB_ORDER.name, new_orders)
-    billable = bills.where(succeeded()).select("request_id", *work.CLIENT_PERIOD)
-    from_the_start = work.hours_per_period(db, billable).join(billable, work.CLIENT_PERIOD)
-    later = _hours_added_by_feed(db, registrations.timesheets, bookings)
-    in_time = join_days_to_periods(
-        later, billable, ["client_company_id"], "work_date", "period_start", "period_end"
-    ).where("counts_from < request_id")
-    worked = (
-        from_the_start.unionByName(in_time, allowMissingColumns=True)
-        .groupBy("request_id", "order_id")
-        .agg(F.sum("worked_hours").alias("worked_hours"))
-    )
-    return invoicing.draft_lines(history, materialize(worked))
-
-
-def _hours_added_by_feed(db: Database, timesheets: DataFrame, bookings: DataFrame) -> DataFrame:
-    """New bookings, and stored orphans that start to count when their timesheet's id is issued."""
-    opened = timesheets.where(succeeded()).select("timesheet_id", "request_id")
-    orphans = db["timesheet_line"].where(f"timesheet_id > {db.highest_id('timesheet')}")
-    return (
-        bookings.where(succeeded())
-        .unionByName(orphans.join(opened, "timesheet_id"), allowMissingColumns=True)
-        .join(db["job_order"].select("order_id", "client_company_id"), "order_id")
-        .select(
-            "client_company_id",
-            "order_id",
-            "work_date",
-            weighted_hours().alias("worked_hours"),
-            F.col("request_id").alias("counts_from"),
-        )
-    )
+    hired = registered.with_inserts(tables.EMPLOYEE, employees)
+    timesheets = run.step("steps/timesheets", lambda: decide_timesheets(hired))
+    history = hired.with_inserts(tables.JOB_ORDER, orders).with_inserts(tables.TIMESHEET, timesheets)
+    return history, Registrations(clients, persons, updates, employees, orders, timesheets)

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from copy import copy
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shiftledger.model.spec import TableSpec
 from shiftledger.model.tables import JOB_ORDER, TABLES
@@ -67,15 +66,23 @@ class FeedHistory(Database):
 
     def mark_stored(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
         """Add `flag`: whether the row of `table` that each request refers to exists at its turn."""
-        return self._mark_by_join(rows, table, flag)
+        key = TABLES[table].key
+        marked, exists = self.stored.mark_stored(rows, table, flag), flag
+        if table in self._inserts:
+            created = self._inserts[table].selectExpr(key, "request_id AS _created_by")
+            marked, exists = marked.join(created, key, "left"), f"{flag} OR _created_by < request_id"
+        in_time = f"({exists}) IS TRUE AND (_deleted_by < request_id) IS NOT TRUE AS {flag}"
+        return self._with_deleted_by(marked, table).selectExpr(*rows.columns, in_time)
 
     def _lifetimes(self, table: str, columns: list[str]) -> DataFrame:
-        never = F.lit(None).cast("bigint")
-        rows = self.stored[table].selectExpr(*columns).withColumn("_created_by", never)
+        rows = self.stored[table].selectExpr(*columns, "bigint(NULL) AS _created_by")
         if table in self._inserts:
             rows = rows.union(self._inserts[table].selectExpr(*columns, "request_id"))
+        return self._with_deleted_by(rows, table)
+
+    def _with_deleted_by(self, rows: DataFrame, table: str) -> DataFrame:
         if table != JOB_ORDER.name or self._deletions is None:
-            return rows.withColumn("_deleted_by", never)
+            return rows.selectExpr("*", "bigint(NULL) AS _deleted_by")
         deletions = self._deletions.selectExpr("order_id", "request_id AS _deleted_by")
         return rows.join(deletions, "order_id", "left")
 

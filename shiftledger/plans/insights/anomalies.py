@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import HOURS_TOTAL, total
+from shiftledger.functions.amounts import HOURS_TOTAL
 from shiftledger.functions.codes import is_known
 from shiftledger.model.codes import PayType
 from shiftledger.operators.numbering import number_rows
@@ -15,9 +15,16 @@ _LINE_TRAITS = {
     "premium_pay": f"pay_type_id != {PayType.NORMAL}",
     "weekend_pay_on_weekday": f"pay_type_id = {PayType.WEEKEND} AND weekday(work_date) < 5",
     "reversals": "hours <= 0",
-    "outside_period": "work_date < period_start OR work_date > period_end",
 }
-_TRAITS = ("total_hours", "longest_day", "lines_in_a_day", "booking_delay", *_LINE_TRAITS)
+# Aggregates over a timesheet's days.
+_DAY_TRAITS = {
+    "total_hours": f"CAST(sum(hours) AS {HOURS_TOTAL})",
+    "longest_day": "max(hours)",
+    "lines_in_a_day": "max(lines)",
+    "booking_delay": "max(datediff(date(booked_at), work_date))",
+    "outside_period": "count_if(work_date < period_start OR work_date > period_end)",
+}
+_TRAITS = (*_DAY_TRAITS, *_LINE_TRAITS)
 
 # Traits are measured in whole units up to this value, which bounds the size of the model.
 _HIGHEST_VALUE = 400
@@ -52,24 +59,27 @@ def score_unusual_timesheets(spark: SparkSession, source: Source, output: Output
 
 def _describe_timesheets(db: Database) -> DataFrame:
     """Each timesheet's traits, and as `peer_group` the role of its newest order, or 0."""
-    lines = with_header(db, db["timesheet_line"], "employee_id", "period_start", "period_end")
-    latest = [F.max(name).alias(name) for name in ("order_id", "assignment_id", "booking_delay")]
     days = (
-        lines.withColumn("booking_delay", F.expr("datediff(date(created_at), work_date)"))
-        .groupBy("timesheet_id", "employee_id", "work_date")
+        db["timesheet_line"]
+        .groupBy("timesheet_id", "work_date")
         .agg(
             F.sum("hours").alias("hours"),
             F.count("*").alias("lines"),
+            F.max("created_at").alias("booked_at"),
+            F.max("order_id").alias("order_id"),
+            F.max("assignment_id").alias("assignment_id"),
             *(F.expr(f"count_if({test}) AS {name}") for name, test in _LINE_TRAITS.items()),
-            *latest,
         )
     )
-    sheets = days.groupBy("timesheet_id", "employee_id").agg(
-        total("hours", HOURS_TOTAL).alias("total_hours"),
-        F.max("hours").alias("longest_day"),
-        F.max("lines").alias("lines_in_a_day"),
-        *(F.sum(name).alias(name) for name in _LINE_TRAITS),
-        *latest,
+    sheets = (
+        with_header(db, days, "employee_id", "period_start", "period_end")
+        .groupBy("timesheet_id", "employee_id")
+        .agg(
+            *(F.expr(sql).alias(name) for name, sql in _DAY_TRAITS.items()),
+            *(F.sum(name).alias(name) for name in _LINE_TRAITS),
+            F.max("order_id").alias("order_id"),
+            F.max("assignment_id").alias("assignment_id"),
+        )
     )
     linked = db.attach(sheets, "job_assignment", assigned_to="order_id").withColumn(
         "order_id", F.coalesce("order_id", "assigned_to")

@@ -21,10 +21,10 @@ def approx_workers_per_client(spark: SparkSession, source: Source) -> DataFrame:
     A theta sketch keeps the smallest hashes of the ids, so neither repeats nor row order move it.
     """
     db = Database.open(spark, source)
+    month = month_start("work_date").alias("month")
+    sheets = db["timesheet_line"].groupBy("timesheet_id", "order_id", month).count()
     monthly = (
-        with_header(db, db["timesheet_line"], "employee_id")
-        .groupBy("order_id", month_start("work_date").alias("month"), "employee_id")
-        .count()
+        with_header(db, sheets, "employee_id")
         .join(db["job_order"].select("order_id", "client_company_id"), "order_id")
         .groupBy("client_company_id", "month")
         .agg(

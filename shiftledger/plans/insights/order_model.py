@@ -72,13 +72,14 @@ class OrderModel:
             raise ValueError("There are no earlier orders to learn from.")
         # The penalty weighs as much as one example, so it matters only with little history.
         regression = spec.family.estimator(regParam=1 / count).fit(examples)
-        regression.write().overwrite().save(self._regression_path)
+        if not self._run.is_written("model/regression/data"):
+            regression.write().overwrite().save(self._regression_path)
 
         scored = regression.transform(examples).withColumn("score", spec.family.score())
         for group, prior in spec.group_priors.items():
             step = F.expr(f"sum(label - expected) / (sum({spec.family.variance}) + {prior})")
             effects = self._with_expected(scored).groupBy(group).agg(step.alias("effect"))
-            saved = self._run.rewrite(f"model/effects/{group}", effects)
+            saved = self._run.write(f"model/effects/{group}", effects)
             scored = _add_effects(scored, saved, group)
 
     def load_and_predict(self, rows: DataFrame) -> DataFrame:

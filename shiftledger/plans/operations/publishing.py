@@ -20,6 +20,7 @@ from shiftledger.plans.timesheets.controls import unlinked_timesheet_lines
 from shiftledger.plans.timesheets.payroll import top_employees_by_hours
 from shiftledger.sources import JobRun, Output, Source
 from shiftledger.sources.concurrency import map_concurrently
+from shiftledger.sources.live_table import LiveTable
 
 STANDARD_REPORTS = (
     orders.top_fill_rate,
@@ -75,12 +76,13 @@ def report_pack(
 
 
 def publish_role_extracts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Write each audience's datasets to `<audience>/<dataset>`, in place of any earlier ones.
+    """Publish each audience's datasets as live tables `<audience>/<dataset>`, replacing earlier ones.
 
     Returns the row count and control total of each. Access is granted on the audiences' folders.
     """
     run = JobRun.standing(spark, "publish_role_extracts", source, output)
-    return reduce(DataFrame.unionByName, map_concurrently(spark, partial(_publish, run), EXTRACTS).values())
+    summaries = map_concurrently(spark, partial(_publish, run), EXTRACTS)
+    return reduce(DataFrame.unionByName, summaries.values())
 
 
 def _publish(run: JobRun, extract: Extract) -> DataFrame:
@@ -88,7 +90,9 @@ def _publish(run: JobRun, extract: Extract) -> DataFrame:
     name = extract.dataset
     rows = views[name](run.spark, run.db) if name in views else run.db[name]
     control_total = f"sum({extract.control_column})" if extract.control_column else "NULL"
-    return run.rewrite(f"{extract.audience}/{name}", rows).selectExpr(
+    published = LiveTable(run, f"{extract.audience}/{name}", rows.schema)
+    published.replace(rows)
+    return published.read().selectExpr(
         f"'{extract.audience}' AS audience",
         f"'{name}' AS dataset",
         "count(*) AS row_count",

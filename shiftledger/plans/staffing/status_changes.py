@@ -11,6 +11,7 @@ from shiftledger.operators.constraints import judge
 from shiftledger.operators.gate import GateMode, enforce, succeeded
 from shiftledger.operators.intervals import flag_overlaps_within
 from shiftledger.operators.mutations import update_rows
+from shiftledger.operators.skew import join_summary
 from shiftledger.plans import requests
 from shiftledger.sources import Changes, Database, JobRun, Output, Source, materialize
 
@@ -63,8 +64,9 @@ def _decide(assignments: DataFrame, screened: DataFrame) -> DataFrame:
         F.max("request_id").alias("request_id"),
         F.max_by("assignment_status_id", "request_id").alias("wanted_status_id"),
     )
+    employees = valid.select("employee_id").distinct()
     then_live = (
-        assignments.join(valid.select("employee_id").distinct(), "employee_id", "left_semi")
+        join_summary(assignments, employees, ["employee_id"], "left_semi")
         .join(last, "assignment_id", "left")
         .where(is_live("coalesce(wanted_status_id, assignment_status_id)"))
         .select("request_id", "employee_id", "start_date", "end_date")

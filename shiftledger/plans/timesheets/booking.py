@@ -46,9 +46,15 @@ def book_timesheet_lines(spark: SparkSession, source: Source, output: Output = N
 
 def decide_bookings(db: Database) -> DataFrame:
     """Judge the pending bookings and give the accepted ones ids."""
-    wanted = db.attach(requests.pending(db, BOOK_HOURS), "job_assignment", assigned_to="order_id")
-    linked = wanted.withColumn("order_id", F.coalesce("order_id", "assigned_to")).drop("assigned_to")
-    return requests.assign_ids(db, judge(db, linked, TIMESHEET_LINE), TIMESHEET_LINE)
+    judged = judge_bookings(db, requests.pending(db, BOOK_HOURS))
+    return requests.assign_ids(db, judged, TIMESHEET_LINE)
+
+
+def judge_bookings(db: Database, wanted: DataFrame) -> DataFrame:
+    """Fill in missing orders from the named assignments, and add each booking's verdict."""
+    known = db.attach(wanted, "job_assignment", assigned_to="order_id")
+    linked = known.withColumn("order_id", F.coalesce("order_id", "assigned_to"))
+    return judge(db, linked.drop("assigned_to"), TIMESHEET_LINE)
 
 
 def stage_bookings(run: JobRun) -> DataFrame:

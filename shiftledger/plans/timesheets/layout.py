@@ -10,6 +10,7 @@ from shiftledger.functions.dates import days_of_month, year_month
 from shiftledger.model.tables import TIMESHEET_LINE
 from shiftledger.sources import JobRun, Output, Source
 from shiftledger.sources.database import MONTH_PARTITION
+from shiftledger.sources.live_table import LiveTable, Partitioning
 
 
 def store_lines_by_month(
@@ -21,22 +22,24 @@ def store_lines_by_month(
     Given `months` (yyyy-MM), only those are written again and the others stay untouched.
     """
     run = JobRun.standing(spark, "store_lines_by_month", source, output)
-    name = TIMESHEET_LINE.name
-    lines = run.db[name].select("*", year_month("work_date"))
-    # A range sort spreads a large month over many tasks and keeps each file in timesheet order.
-    file_order = [*TIMESHEET_LINE.sort_by, TIMESHEET_LINE.key]
-    if not months:
-        run.rewrite(name, lines.orderBy(MONTH_PARTITION, *file_order), MONTH_PARTITION)
-    for month in months:
-        of_month = run.db.lines_worked(*days_of_month(month))
-        run.rewrite(f"{name}/{MONTH_PARTITION}={month}", of_month.orderBy(*file_order))
-    stored = run.read(name, lines.schema)
-    run.relocate({name: [run.path(name)]})
+    spec, month = TIMESHEET_LINE, year_month("work_date")
+    by_month = Partitioning(MONTH_PARTITION, month, sort_by=(*spec.sort_by, spec.key))
+    stored = LiveTable(run, spec.name, spec.ddl, by_month)
+    if months:
+        days = [day for name in months for day in days_of_month(name)]
+        stored.replace(run.db.lines_worked(min(days), max(days)).where(month.isin(*months)), months)
+    else:
+        stored.replace(run.db[spec.name])
+    run.relocate({spec.name: stored.folders})
     run.commit()
-    return stored.groupBy(MONTH_PARTITION).agg(
-        F.count("*").alias("line_count"),
-        total("hours", HOURS_TOTAL).alias("total_hours"),
-        F.count_distinct("timesheet_id").alias("timesheet_count"),
-        F.min("timesheet_line_id").alias("first_line_id"),
-        F.max("timesheet_line_id").alias("last_line_id"),
+    return (
+        stored.read()
+        .groupBy(month)
+        .agg(
+            F.count("*").alias("line_count"),
+            total("hours", HOURS_TOTAL).alias("total_hours"),
+            F.count_distinct("timesheet_id").alias("timesheet_count"),
+            F.min("timesheet_line_id").alias("first_line_id"),
+            F.max("timesheet_line_id").alias("last_line_id"),
+        )
     )

@@ -16,11 +16,11 @@ def with_header(db: Database, lines: DataFrame, *columns: str) -> DataFrame:
     return db.mark_stored(lines, "timesheet", "has_header").where("has_header").drop("has_header")
 
 
-def counted(db: Database, lines: DataFrame, *header_columns: str) -> DataFrame:
+def counted(db: Database, lines: DataFrame) -> DataFrame:
     """The lines that count for pay and billing, with their `weighted_hours`.
 
     A line counts if its timesheet is stored and its pay type known. Neither approval nor the range
     of its hours matters, so that a reversal offsets the booking that it corrects.
     """
-    known = with_header(db, lines.where(is_known("pay_type")), *header_columns)
+    known = with_header(db, lines.where(is_known("pay_type")))
     return known.withColumn("weighted_hours", weighted_hours())

@@ -1,4 +1,8 @@
-"""Hours per employee."""
+"""Hours per employee.
+
+Lines are summed per timesheet before they meet their headers. A timesheet's lines lie together, so
+most of that happens before any shuffle.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import HOURS_TOTAL, WEIGHTED_TOTAL, total
+from shiftledger.functions.amounts import HOURS_TOTAL, WEIGHTED_TOTAL, total, weighted_hours
+from shiftledger.functions.codes import is_known
 from shiftledger.functions.dates import days_before, month_start, year_month
-from shiftledger.model.codes import PayType
+from shiftledger.model.codes import PAY_MULTIPLIERS, PayType
 from shiftledger.model.context import RUN_DATE
 from shiftledger.operators.numbering import top
 from shiftledger.plans.staffing.roster import named_employees
-from shiftledger.plans.timesheets.lines import counted
+from shiftledger.plans.timesheets.lines import with_header
 from shiftledger.sources import Database, Source
 
+_HOURS_COLUMNS = {pay: f"{pay.name.lower()}_hours" for pay in PayType}
+
 
 def top_employees_by_hours(
     spark: SparkSession,
@@ -26,8 +33,14 @@ def top_employees_by_hours(
 ) -> DataFrame:
     """The employees with the most weighted hours in the days before the run date."""
     db = Database.open(spark, source)
-    hours = (
-        counted(db, db.lines_worked(*days_before(run_date, days)), "employee_id")
+    sheets = (
+        db.lines_worked(*days_before(run_date, days))
+        .where(is_known("pay_type"))
+        .groupBy("timesheet_id")
+        .agg(F.sum("hours").alias("hours"), F.sum(weighted_hours()).alias("weighted_hours"))
+    )
+    employees = (
+        with_header(db, sheets, "employee_id")
         .groupBy("employee_id")
         .agg(
             total("hours", HOURS_TOTAL).alias("raw_hours"),
@@ -36,27 +49,36 @@ def top_employees_by_hours(
         .join(named_employees(db), "employee_id")
         .select("employee_id", "employee_number", "full_name", "raw_hours", "weighted_hours")
     )
-    return top(hours, [F.desc("weighted_hours"), "employee_id"], limit)
+    return top(employees, [F.desc("weighted_hours"), "employee_id"], limit)
 
 
 def payroll_hours_monthly(spark: SparkSession, source: Source) -> DataFrame:
     """The payroll sheet: monthly hours by pay type, and those still unsubmitted or unapproved."""
     db = Database.open(spark, source)
-    lines = counted(db, db["timesheet_line"], "employee_id", "submitted_at", "approved_at")
-    measures = {
-        # One bit per day of the month counts distinct days without a second shuffle.
-        "days_worked": F.expr("bit_count(bit_or(shiftleft(1L, day(work_date))))"),
-        **{f"{pay.name.lower()}_hours": _hours_where(f"pay_type_id = {pay}") for pay in PayType},
-        "weighted_hours": total("weighted_hours", WEIGHTED_TOTAL),
-        "unsubmitted_hours": _hours_where("submitted_at IS NULL"),
-        "unapproved_hours": _hours_where("submitted_at IS NOT NULL AND approved_at IS NULL"),
-    }
+    sheets = (
+        db["timesheet_line"]
+        .where(is_known("pay_type"))
+        .groupBy("timesheet_id", month_start("work_date").alias("month"))
+        .agg(
+            # With one bit per day of the month, distinct days can be combined like any sum.
+            F.expr("bit_or(shiftleft(1L, day(work_date))) AS days"),
+            F.sum("hours").alias("hours"),
+            *(_hours_where(f"pay_type_id = {pay}", name) for pay, name in _HOURS_COLUMNS.items()),
+        )
+    )
+    weighted = " + ".join(f"{_HOURS_COLUMNS[pay]} * {by}" for pay, by in PAY_MULTIPLIERS.items())
     return (
-        lines.groupBy("employee_id", month_start("work_date").alias("month"))
-        .agg(*(value.alias(name) for name, value in measures.items()))
-        .select("employee_id", year_month("month"), *measures)
+        with_header(db, sheets, "employee_id", "submitted_at", "approved_at")
+        .groupBy("employee_id", year_month("month"))
+        .agg(
+            F.expr("bit_count(bit_or(days)) AS days_worked"),
+            *(total(name, HOURS_TOTAL).alias(name) for name in _HOURS_COLUMNS.values()),
+            total(F.expr(weighted), WEIGHTED_TOTAL).alias("weighted_hours"),
+            _hours_where("submitted_at IS NULL", "unsubmitted_hours"),
+            _hours_where("submitted_at IS NOT NULL AND approved_at IS NULL", "unapproved_hours"),
+        )
     )
 
 
-def _hours_where(condition: str) -> Column:
-    return total(F.expr(f"IF({condition}, hours, 0.00)"), HOURS_TOTAL)
+def _hours_where(condition: str, name: str) -> Column:
+    return total(F.expr(f"IF({condition}, hours, 0.00)"), HOURS_TOTAL).alias(name)

@@ -2,6 +2,7 @@
 
 from shiftledger.sources.database import Database, Source
 from shiftledger.sources.job_run import Changes, JobRun, Output
+from shiftledger.sources.live_table import read_current
 from shiftledger.sources.scratch import materialize
 
-__all__ = ["Changes", "Database", "JobRun", "Output", "Source", "materialize"]
+__all__ = ["Changes", "Database", "JobRun", "Output", "Source", "materialize", "read_current"]

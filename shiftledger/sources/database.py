@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 from collections.abc import Mapping, Sequence
 from copy import copy
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
@@ -18,6 +17,7 @@ from shiftledger.model.codes import CODE_LISTS
 from shiftledger.model.spec import TableSpec
 from shiftledger.model.tables import TABLES, TIMESHEET_LINE
 from shiftledger.sources import files
+from shiftledger.sources.key_range import KeyRange
 
 MANIFEST = "_tables.json"
 
@@ -25,28 +25,11 @@ MANIFEST = "_tables.json"
 MONTH_PARTITION = "year_month"
 QUARANTINE_REASON = "broken_rules"
 
-# Up to this many gaps in a table's ids are broadcast, at about 16 bytes each.
-MAX_BROADCAST_GAPS = 2_000_000
-
 
 class SchemaMismatch(ValueError):
     """A table's files don't have its declared columns and types."""
 
 
-@dataclass(frozen=True)
-class KeyRange:
-    """The extent of a table's primary keys. An empty table ranges from 1 to 0."""
-
-    lowest: int
-    highest: int
-    count: int
-
-    @property
-    def gaps(self) -> int:
-        """How many ids within the range name no row."""
-        return self.highest - self.lowest + 1 - self.count
-
-
 class Database:
     """One unchanging state of the tables. `db["job_order"]` is a table as a DataFrame.
 
@@ -57,9 +40,9 @@ class Database:
     def __init__(self, spark: SparkSession, folders: Mapping[str, Sequence[str]]) -> None:
         self.spark = spark
         self.folders = {name: list(paths) for name, paths in folders.items()}
+        self._extra_rows: dict[str, list[DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
         self._key_ranges: dict[str, KeyRange] = {}
-        self._extra_rows: dict[str, list[DataFrame]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Database:
@@ -82,25 +65,32 @@ class Database:
         return not paths or any(files.exists(self.spark, path) for path in paths)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in CODE_LISTS:
+            return _code_list(self.spark, TABLES[name])
         if name not in self._frames:
-            spec = TABLES[name]
-            if name in CODE_LISTS:
-                self._frames[name] = _code_list(self.spark, spec)
-            else:
-                self._frames[name] = self._combine(spec, self._parts(spec))
+            self._frames[name] = self._read(TABLES[name], self.folders[name])
         return self._frames[name]
 
+    def or_empty(self, name: str) -> DataFrame:
+        """A table that a job may be the first to write to."""
+        return self[name] if name in self else self._read(TABLES[name], [])
+
     def lines_worked(self, first_day: date, last_day: date) -> DataFrame:
-        """The timesheet lines of a period. Folders stored by month are read only for its months."""
-        months = first_day.isoformat()[:7], last_day.isoformat()[:7]
-        parts = [
-            part.where(F.col(MONTH_PARTITION).between(*months))
-            if MONTH_PARTITION in part.columns
-            else part
-            for part in self._parts(TIMESHEET_LINE)
-        ]
+        """The timesheet lines of a period. Folders of other months aren't even listed."""
+
+        def may_hold_period(path: str) -> bool:
+            _, by_month, month = path.rpartition(f"/{MONTH_PARTITION}=")
+            if not by_month or "/" in month:
+                return True
+            return first_day.isoformat()[:7] <= month <= last_day.isoformat()[:7]
+
+        paths = list(filter(may_hold_period, self.folders[TIMESHEET_LINE.name]))
         in_period = f"work_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
-        return self._combine(TIMESHEET_LINE, parts).where(in_period)
+        return self._read(TIMESHEET_LINE, paths).where(in_period)
+
+    def highest_id(self, name: str) -> int:
+        """The highest primary key of a table; 0 without rows."""
+        return self._key_range(name).highest if name in self else 0
 
     def attach(self, rows: DataFrame, table: str, /, **columns: str) -> DataFrame:
         """Add columns from the row of `table` that each row refers to; null where there is none.
@@ -112,37 +102,18 @@ class Database:
         return rows.join(self[table].selectExpr(key, *wanted), key, "left")
 
     def mark_stored(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
-        """Add `flag`: whether the row of `table` that each row refers to exists; never null.
-
-        Ids are issued in sequence, so a table is usually its range of ids less a few gaps. Then the
-        rows aren't shuffled at all, however large or skewed they are. Otherwise this is a join.
-        """
-        key, ids = TABLES[table].key, self._key_range(table)
-        in_range = f"{key} IS NOT NULL AND {key} >= {ids.lowest} AND {key} <= {ids.highest}"
-        if ids.gaps == 0:
-            return rows.withColumn(flag, F.expr(in_range))
-        if not 0 < ids.gaps <= min(ids.count, MAX_BROADCAST_GAPS):
-            return self._mark_by_join(rows, table, flag)
-        unused = self.spark.range(ids.lowest, ids.highest).selectExpr(f"id AS {key}", f"1 AS {flag}")
-        gaps = F.broadcast(unused.join(self[table], key, "left_anti"))
-        return rows.join(gaps, key, "left").withColumn(flag, F.expr(f"{in_range} AND {flag} IS NULL"))
+        """Add `flag`: whether the row of `table` that each row refers to exists; never null."""
+        ids = self._key_range(table)
+        return ids.mark(rows, flag) if ids.is_dense else self._mark_by_join(rows, table, flag)
 
     def with_rows(self, name: str, rows: DataFrame) -> Database:
         """This database as it would be with more rows in a table. Nothing is written."""
         extended = copy(self)
+        extended._extra_rows = {**self._extra_rows, name: [*self._extra_rows.get(name, ()), rows]}
         extended._frames = {n: frame for n, frame in self._frames.items() if n != name}
         extended._key_ranges = {n: ids for n, ids in self._key_ranges.items() if n != name}
-        extended._extra_rows = {**self._extra_rows, name: [*self._extra_rows.get(name, ()), rows]}
         return extended
 
-    def or_empty(self, name: str) -> DataFrame:
-        """A table that a job may be the first to write to."""
-        return self[name] if name in self else self._combine(TABLES[name], [])
-
-    def highest_id(self, name: str) -> int:
-        """The highest primary key of a table; 0 without rows."""
-        return self._key_range(name).highest if name in self else 0
-
     def require_declared_schema(self, name: str) -> None:
         """Raise `SchemaMismatch` unless a table's files have exactly the declared columns."""
         spec = TABLES[name]
@@ -161,29 +132,27 @@ class Database:
 
     def _key_range(self, name: str) -> KeyRange:
         if name not in self._key_ranges:
-            key = TABLES[name].key
-            extent = f"coalesce(min({key}), 1)", f"coalesce(max({key}), 0)", "count(*)"
-            self._key_ranges[name] = KeyRange(*self[name].selectExpr(*extent).first())
+            self._key_ranges[name] = KeyRange.of(self[name], TABLES[name].key)
         return self._key_ranges[name]
 
     def _mark_by_join(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
         attached = self.attach(rows, table, **{flag: TABLES[table].key})
         return attached.withColumn(flag, F.isnotnull(flag))
 
-    def _parts(self, spec: TableSpec) -> list[DataFrame]:
-        reader = self.spark.read.schema(spec.ddl)
-        stored = [reader.parquet(path) for path in self.folders[spec.name]]
-        return [*stored, *self._extra_rows.get(spec.name, ())]
-
-    def _combine(self, spec: TableSpec, parts: Sequence[DataFrame]) -> DataFrame:
+    def _read(self, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
         columns = [*spec.columns, *(f"{sql} AS {name}" for name, sql in spec.computed.items())]
-        parts = parts or [no_rows(self.spark, spec.ddl)]
+        parts = [read_folders(self.spark, paths, spec.ddl), *self._extra_rows.get(spec.name, ())]
         return reduce(DataFrame.unionByName, (part.selectExpr(*columns) for part in parts))
 
 
 Source = str | os.PathLike | Database
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: str | StructType) -> DataFrame:
+    """The Parquet rows in any number of files and folders, under a declared schema."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
@@ -192,7 +161,7 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
 def _code_list(spark: SparkSession, spec: TableSpec) -> DataFrame:
     defaults = {column.name: column.default for column in spec.fields}
     rows = [
-        defaults | dict(zip(spec.columns, (code_id, *entry)))
+        defaults | dict(zip(spec.columns, (code_id, *entry), strict=False))
         for code_id, entry in enumerate(CODE_LISTS[spec.name], start=1)
     ]
     return spark.createDataFrame(pa.Table.from_pylist(rows), spec.ddl)

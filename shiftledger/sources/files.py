@@ -1,4 +1,4 @@
-"""Small marker files, through the same Hadoop file systems that Spark reads and writes."""
+"""Paths and small marker files, through the same Hadoop file systems that Spark reads and writes."""
 
 from __future__ import annotations
 
@@ -34,6 +34,12 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Write a value as a JSON file."""
     file_system, location = _locate(spark, path)

@@ -89,22 +89,14 @@ class JobRun:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write an output unless an earlier attempt completed it; return the written rows."""
-        if not self.is_written(name):
-            return self.rewrite(name, rows, partition_by)
-        return self.read(name, rows.schema)
-
-    def rewrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write an output in place of this job's earlier version of it; return the written rows."""
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
-        return self.read(name, rows.schema)
+        """Write an output unless an earlier attempt completed it; return the written rows.
 
-    def rewrite_partitions(self, name: str, rows: DataFrame, partition_by: str) -> DataFrame:
-        """Rewrite just the partitions of an output that the rows fall into; return all of it."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
-        return self.read(name, rows.schema)
+        All that this can overwrite is the unfinished output of the very run that it resumes.
+        """
+        if not self.is_written(name):
+            writer = rows.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def write_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several outputs side by side; return the written rows of each."""
@@ -114,20 +106,29 @@ class JobRun:
         """Like `write`, for rows that take work to plan: a completed step isn't even built."""
         if self.is_written(name):
             return self.spark.read.parquet(self.path(name))
-        return self.rewrite(name, build())
+        return self.write(name, build())
+
+    def steps(self, folder: str, /, **builders: Callable[[], DataFrame]) -> list[DataFrame]:
+        """Take independent steps side by side, as outputs within a folder; return their rows."""
+
+        def take(name: str) -> DataFrame:
+            return self.step(f"{folder}/{name}", builders[name])
+
+        return list(map_concurrently(self.spark, take, builders).values())
 
-    def stage(self, changes: Changes, prefix: str = "") -> None:
+    def stage(self, changes: Changes) -> None:
         """Write changes and let `db` show them, without publishing them to other readers.
 
-        Appending costs only the new rows: they become one more folder of their table.
+        Appending costs only the new rows: they become one more folder of their table. A run can
+        replace each table once and append to it once.
         """
-        outputs = {prefix + name: rows for name, rows in changes.reports.items()}
+        outputs = dict(changes.reports)
         folders = {}
         for table, rows in changes.replaced.items():
-            outputs[prefix + table] = _in_file_order(table, rows)
-            folders[table] = [self.path(prefix + table)]
+            outputs[table] = _in_file_order(table, rows)
+            folders[table] = [self.path(table)]
         for table, rows in changes.appended.items():
-            name = f"{prefix}{table}_appended"
+            name = f"{table}_appended"
             outputs[name] = _in_file_order(table, rows)
             stored = self.db.folders[table] if table in self.db else []
             folders[table] = [*folders.get(table, stored), self.path(name)]
@@ -138,10 +139,10 @@ class JobRun:
         """From now on, read these tables from these folders."""
         self.db = Database(self.spark, {**self.db.folders, **folders})
 
-    def commit(self, changes: Changes | None = None, prefix: str = "") -> None:
+    def commit(self, changes: Changes | None = None) -> None:
         """Write the last changes, if any, and publish the output folder as a database."""
         if changes is not None:
-            self.stage(changes, prefix)
+            self.stage(changes)
         files.write_marker(self.spark, self.path(MANIFEST), self.db.folders)
 
 

@@ -17,8 +17,8 @@ from shiftledger.plans import requests
 from shiftledger.plans.orders import amendments
 from shiftledger.plans.staffing.admission import decide_assignments
 from shiftledger.sources import Database, JobRun, Output, Source, materialize
-from shiftledger.sources.merged_table import MergedTable
-from shiftledger.streaming.batches import BatchLog, bucket_of, consume, first_deliveries, read_stream
+from shiftledger.sources.live_table import LiveTable
+from shiftledger.streaming.batches import BatchLog, by_id, consume, first_deliveries, read_stream
 
 # The name under which a quarantined booking reports each rule, or each family of rules.
 _VIOLATIONS = {
@@ -97,7 +97,8 @@ def stream_order_audit(
     audit = BatchLog(run, "audit", _AUDIT_SCHEMA)
     carried = ["order_id", *amendments.AMENDABLE]
     state_schema = ", ".join(f"{name} {JOB_ORDER[name].type}" for name in carried)
-    state = MergedTable(run, "amended_orders", f"{state_schema}, batch bigint, bucket int", "bucket")
+    buckets = by_id(F.col("order_id"), sort_by=("order_id",))
+    state = LiveTable(run, "amended_orders", f"{state_schema}, batch bigint", buckets)
 
     def log_amendments(wanted: DataFrame, batch: int) -> DataFrame:
         decided = materialize(amendments.decide_amendments(run.db, wanted))
@@ -107,9 +108,7 @@ def stream_order_audit(
             lambda: amendments.amendment_steps(_current_orders(run.db, state, carried), decided),
         )
         audit.append(batch, requests.order_log_entries(steps))
-        latest = amendments.final_values(steps).select(
-            *carried, F.lit(batch).alias("batch"), bucket_of(F.col("order_id")).alias("bucket")
-        )
+        latest = amendments.final_values(steps).select(*carried, F.lit(batch).alias("batch"))
         state.merge(batch, latest, _newest_per_order)
         return decided
 
@@ -133,7 +132,7 @@ def _follow_feed(
     consume(run, requests.of_kind(feed, kind), handle)
 
 
-def _current_orders(db: Database, state: MergedTable, carried: list[str]) -> DataFrame:
+def _current_orders(db: Database, state: LiveTable, carried: list[str]) -> DataFrame:
     return update_rows(db[JOB_ORDER.name], JOB_ORDER, state.read().select(*carried)).table
 
 

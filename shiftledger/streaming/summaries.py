@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL
+from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL, or_zero
 from shiftledger.functions.codes import is_live
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.model.codes import OrderStatus
@@ -15,25 +15,24 @@ from shiftledger.operators.skew import join_summary
 from shiftledger.plans.audit.history import latest_entries
 from shiftledger.plans.billing.revenue import client_months, sum_by_client_month
 from shiftledger.sources import JobRun, Output, Source
-from shiftledger.sources.merged_table import MergedTable
-from shiftledger.streaming.batches import bucket_of, consume, read_stream
+from shiftledger.sources.live_table import LiveTable, Partitioning
+from shiftledger.streaming.batches import by_id, consume, read_stream
 
 _BILLABLE_SCHEMA = (
-    f"client_company string, billable_hours {WEIGHTED_TOTAL}, net_huf {MONEY_TOTAL}, "
-    "year_month string"
+    "client_company string, year_month string, "
+    f"billable_hours {WEIGHTED_TOTAL}, net_huf {MONEY_TOTAL}"
 )
 _REPLICA_SCHEMA = (
     "key_value string, entries bigint, last_change_id bigint, is_deleted boolean, "
-    + "".join(f"{field.name} {field.type}, " for field in ORDER_IMAGE.fields)
-    + "bucket int"
+    + ", ".join(f"{field.name} {field.type}" for field in ORDER_IMAGE.fields)
 )
 _EARLIEST_SCHEMA = (
     "order_id bigint, headcount_requested int, assignment_id bigint, created_at timestamp_ntz, "
-    "rank bigint, assigned_count bigint, bucket int"
+    "rank bigint, assigned_count bigint"
 )
 _FILLED_SCHEMA = (
     "order_id bigint, headcount_requested int, assigned_count bigint, "
-    "filling_assignment_id bigint, filled_at timestamp_ntz, bucket int"
+    "filling_assignment_id bigint, filled_at timestamp_ntz"
 )
 
 
@@ -42,16 +41,18 @@ def stream_billable_hours(
 ) -> DataFrame:
     """Keep the monthly billing report in `billable_hours` current as timesheet lines arrive.
 
-    A batch rewrites only the months in which its lines were worked.
+    A batch writes only the months in which its lines were worked.
     """
     run = JobRun.standing(spark, "stream_billable_hours", source, output)
-    report = MergedTable(run, "billable_hours", _BILLABLE_SCHEMA, "year_month")
+    by_month = Partitioning("month", F.col("year_month"), sort_by=("client_company",))
+    report = LiveTable(run, "billable_hours", _BILLABLE_SCHEMA, by_month)
 
     def add_lines(lines: DataFrame, batch: int) -> None:
         report.merge(batch, client_months(run.db, lines), sum_by_client_month)
 
-    consume(run, read_stream(run.db, "timesheet_line", files_per_batch), add_lines)
-    return report.read().select("client_company", "year_month", "billable_hours", "net_huf")
+    needed = ["timesheet_id", "order_id", "work_date", "hours", "pay_type_id"]
+    consume(run, read_stream(run.db, "timesheet_line", files_per_batch).select(*needed), add_lines)
+    return report.read()
 
 
 def stream_order_replica(
@@ -62,8 +63,8 @@ def stream_order_replica(
     A deleted order stays as a marked row, so that an older entry arriving late can't revive it.
     """
     run = JobRun.standing(spark, "stream_order_replica", source, output)
-    replica = MergedTable(run, "replica", _REPLICA_SCHEMA, "bucket")
-    key = F.coalesce(ORDER_IMAGE.key_of("key_value"), F.lit(0))
+    order_id = or_zero(ORDER_IMAGE.key_of("key_value"))
+    replica = LiveTable(run, "replica", _REPLICA_SCHEMA, by_id(order_id, sort_by=("key_value",)))
 
     def apply_entries(entries: DataFrame, batch: int) -> None:
         changes = ORDER_IMAGE.parse(latest_entries(entries), "new_data", "image").selectExpr(
@@ -73,7 +74,7 @@ def stream_order_replica(
             "new_data IS NULL AS is_deleted",
             "image.*",
         )
-        replica.merge(batch, changes.withColumn("bucket", bucket_of(key)), _latest_per_key)
+        replica.merge(batch, changes, _latest_per_key)
 
     log = read_stream(run.db, "change_log", files_per_batch)
     consume(run, entries_about(log, ORDER_IMAGE), apply_entries)
@@ -98,11 +99,13 @@ def stream_filled_orders(
     arrival can push one of them out, but can never bring a forgotten one back in.
     """
     run = JobRun.standing(spark, "stream_filled_orders", source, output)
-    earliest = MergedTable(run, "earliest_assignments", _EARLIEST_SCHEMA, "bucket")
+    buckets = by_id(F.col("order_id"), sort_by=("order_id",))
+    earliest = LiveTable(run, "earliest_assignments", _EARLIEST_SCHEMA, buckets)
+    filled = LiveTable(run, "filled_orders", _FILLED_SCHEMA, buckets)
     open_orders = (
         run.db["job_order"]
         .where(f"order_status_id = {OrderStatus.OPEN} AND headcount_requested >= 1")
-        .select("order_id", "headcount_requested", bucket_of(F.col("order_id")).alias("bucket"))
+        .select("order_id", "headcount_requested")
     )
 
     def add_assignments(assignments: DataFrame, batch: int) -> None:
@@ -111,14 +114,13 @@ def stream_filled_orders(
             "order_id", "assignment_id", "created_at", "1L AS rank", "1L AS assigned_count"
         )
         touched = earliest.merge(batch, arrivals.join(open_orders, "order_id"), _keep_earliest)
-        filled = touched.where("rank = headcount_requested").drop("rank").withColumnsRenamed(
-            {"assignment_id": "filling_assignment_id", "created_at": "filled_at"}
-        )
-        run.rewrite_partitions("filled_orders", filled.hint("rebalance", "bucket"), "bucket")
+        filling = earliest.read(touched).where("rank = headcount_requested")
+        renamed = {"assignment_id": "filling_assignment_id", "created_at": "filled_at"}
+        filled.replace(filling.withColumnsRenamed(renamed), touched)
 
     live = read_stream(run.db, "job_assignment", files_per_batch).where(is_live())
     consume(run, live, add_assignments)
-    return run.read("filled_orders", _FILLED_SCHEMA).drop("bucket")
+    return filled.read()
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
@@ -128,6 +130,8 @@ def _latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 def _keep_earliest(rows: DataFrame) -> DataFrame:
-    counts = rows.where("rank = 1").groupBy("order_id").agg(F.sum("assigned_count").alias("assigned_count"))
-    ranked = rank_within(rows.drop("rank", "assigned_count"), ["order_id"], ["created_at", "assignment_id"])
+    totals = F.sum("assigned_count").alias("assigned_count")
+    counts = rows.where("rank = 1").groupBy("order_id").agg(totals)
+    unranked = rows.drop("rank", "assigned_count")
+    ranked = rank_within(unranked, ["order_id"], ["created_at", "assignment_id"])
     return join_summary(ranked.where("rank <= headcount_requested"), counts, ["order_id"])

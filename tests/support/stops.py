@@ -6,17 +6,24 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shiftledger.sources import files
+
 
 @contextmanager
-def stopped_before(output_name):
-    """Expect the enclosed job to fail, because its write of the named output does."""
-    write = DataFrameWriter.parquet
-
-    def failing_write(writer, path, *args, **kwargs):
-        if path.endswith(f"/{output_name}"):
-            raise OSError("stopped by the test")
-        write(writer, path, *args, **kwargs)
-
-    with patch.object(DataFrameWriter, "parquet", failing_write):
-        with pytest.raises(Exception, match="stopped by the test"):
-            yield
+def stopped_before(name):
+    """Expect the enclosed job to fail, because its write of the named output or marker does."""
+
+    def failing(write):
+        def attempt(owner, path, *args, **kwargs):
+            if path.endswith(f"/{name}"):
+                raise OSError("stopped by the test")
+            write(owner, path, *args, **kwargs)
+
+        return attempt
+
+    with (
+        patch.object(DataFrameWriter, "parquet", failing(DataFrameWriter.parquet)),
+        patch.object(files, "write_marker", failing(files.write_marker)),
+        pytest.raises(Exception, match="stopped by the test"),
+    ):
+        yield

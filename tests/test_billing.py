@@ -15,6 +15,7 @@ from shiftledger.plans.billing.invoicing import (
     fortnight_billing_run,
 )
 from shiftledger.plans.billing.summary import merge_late_hours
+from shiftledger.sources import read_current
 from tests.support.exports import add_file, read_rows
 from tests.support.frames import added_rows, bag, by_key
 from tests.support.messy import messy_tables
@@ -83,21 +84,20 @@ def test_recomputed_totals_are_off_only_where_they_overflow(spark, messy, output
     assert recompute_invoice_totals(spark, output).isEmpty()
 
 
-@pytest.mark.parametrize("stop", ["summary_staging", "summary"])
-def test_late_hours_are_merged_once_and_touch_only_their_month(spark, export, output, stop):
+def test_late_hours_are_merged_once_and_touch_only_their_month(spark, export, output):
     def line(number, month, booked):
         worked = {"work_date": date(2025, month, 1), "created_at": datetime(2025, booked, 2)}
         return {"timesheet_line_id": number, "order_id": 1, "hours": number, **worked}
 
     source = export(job_order=[{}], timesheet=[{}], timesheet_line=[line(1, 5, 11), line(2, 5, 5), line(4, 6, 6)])
     assert bag(merge_late_hours(spark, source, output)) == {(1, "2025-05", "updated", 1, 2, 3, 2, 3): 1}
-    files_of_may = set(output.glob("summary/year_month=2025-05/*"))
+    files_of_may = set(output.glob("summary/*/month=2025-05/*"))
 
     add_file(source, "timesheet_line", [line(8, 6, 11)])
-    with stopped_before(stop):
+    with stopped_before("summary/version_3/_current.json"):
         merge_late_hours(spark, source, output)
     merge_late_hours(spark, source, output)
     assert merge_late_hours(spark, source, output).isEmpty()
-    summary = read_rows(output / "summary")
-    assert sorted((row["year_month"], row["hours"]) for row in summary) == [("2025-05", 3), ("2025-06", 12)]
-    assert set(output.glob("summary/year_month=2025-05/*")) == files_of_may
+    summary = bag(read_current(spark, output / "summary"), "year_month", "hours")
+    assert summary == {("2025-05", 3): 1, ("2025-06", 12): 1}
+    assert files_of_may and set(output.glob("summary/*/month=2025-05/*")) == files_of_may

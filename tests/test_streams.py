@@ -26,9 +26,9 @@ def deliveries(name, rows):
         ("stream_validate_bookings", "write_request", "outcomes/batch=1"),
         ("stream_admit_assignments", "write_request", "outcomes/batch=1"),
         ("stream_order_audit", "write_request", "outcomes/batch=1"),
-        ("stream_billable_hours", "timesheet_line", "billable_hours"),
-        ("stream_order_replica", "change_log", "replica_staging"),
-        ("stream_filled_orders", "job_assignment", "filled_orders"),
+        ("stream_billable_hours", "timesheet_line", "billable_hours/version_2"),
+        ("stream_order_replica", "change_log", "replica/version_2"),
+        ("stream_filled_orders", "job_assignment", "filled_orders/version_2"),
     ],
 )
 def test_batches_and_stops_change_nothing(spark, export, output, job, followed, stop):

@@ -40,21 +40,23 @@ def test_without_the_listed_copies_no_booking_repeats(spark, messy, export):
 def test_lines_stored_by_month_read_back_unchanged_and_by_period(spark, messy, output):
     store_lines_by_month(spark, messy, output)
     assert table(spark, output, "timesheet_line") == table(spark, messy, "timesheet_line")
-    for file in output.glob("timesheet_line/*/*.parquet"):
+    files = list(output.glob("timesheet_line/version_1/*/*.parquet"))
+    assert files
+    for file in files:
         lines = read_rows(file)
         assert {f"year_month={line['work_date']:%Y-%m}" for line in lines} == {file.parent.name}
         assert lines == sorted(lines, key=lambda line: line["timesheet_id"])
 
     # Deliberately corrupted, so that a report on November fails if it touches October.
-    (output / "timesheet_line/year_month=2025-10/damaged.parquet").write_text("no Parquet")
+    (output / "timesheet_line/version_1/year_month=2025-10/bad.parquet").write_text("no Parquet")
     assert bag(top_employees_by_hours(spark, output)) == bag(top_employees_by_hours(spark, messy))
 
 
 def test_rewriting_a_month_leaves_the_others_untouched(spark, export, output):
     may, june, july = ({"work_date": date(2025, month, 1)} for month in (5, 6, 7))
     store_lines_by_month(spark, export(timesheet_line=[may, june, july]), output)
-    files_of_may = set(output.glob("timesheet_line/year_month=2025-05/*"))
+    files_of_may = set(output.glob("timesheet_line/*/year_month=2025-05/*"))
     corrected = export(timesheet_line=[may, may, june, june])
     summary = store_lines_by_month(spark, corrected, output, months=["2025-06", "2025-07"])
     assert set(bag(summary, "year_month", "line_count")) == {("2025-05", 1), ("2025-06", 2)}
-    assert set(output.glob("timesheet_line/year_month=2025-05/*")) == files_of_may
+    assert files_of_may and set(output.glob("timesheet_line/*/year_month=2025-05/*")) == files_of_may
