@@ -18,7 +18,7 @@ def mask_email(email: str) -> Column:
 
 
 def mask_partial(text: str, prefix: int = 2, padding: str = PADDING, suffix: int = 2) -> Column:
-    """Both ends of a text around fixed padding, or the padding alone if they would reveal it all."""
+    """Both ends of a text around fixed padding; the padding alone if they would reveal it all."""
     ends = F.concat(F.left(text, F.lit(prefix)), F.lit(padding), F.right(text, F.lit(suffix)))
     return F.when(F.length(text) <= prefix + suffix, padding).otherwise(ends)
 

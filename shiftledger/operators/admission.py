@@ -92,7 +92,7 @@ class _Calendar:
         if self._taken.overlap(start, end):
             return None
         if role == _ASKING:
-            blockers = (turn for turn, since, until in self._grants if since <= end and start <= until)
+            blockers = (turn for turn, since, to in self._grants if since <= end and start <= to)
             return next(blockers, _ALWAYS)
         if self._granted.overlap(start, end):
             return None

@@ -107,7 +107,7 @@ def judge(db: Database, rows: DataFrame, spec: TableSpec, partial: bool = False)
 def resolve_references(
     db: Database, rows: DataFrame, spec: TableSpec
 ) -> tuple[DataFrame, list[Rule]]:
-    """A rule for each foreign key among the rows' columns, and the rows with what those rules need."""
+    """The rows with a flag for each of their references, and the rules that read those flags."""
     rules = []
     for field in (field for field in spec.foreign_keys if field.name in rows.columns):
         name = field.name

@@ -9,5 +9,6 @@ def named_findings(rows: DataFrame, tests: Mapping[str, str]) -> DataFrame:
     """One row per row and SQL test that is true for it, with the test's name as `finding`."""
     any_test = " OR ".join(f"({test})" for test in tests.values()) or "false"
     names = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in tests.items())
-    found = rows.where(any_test).selectExpr("*", f"explode(CAST(array({names}) AS array<string>)) AS finding")
+    finding = f"explode(CAST(array({names}) AS array<string>)) AS finding"
+    found = rows.where(any_test).selectExpr("*", finding)
     return found.where("finding IS NOT NULL")

@@ -27,7 +27,10 @@ from shiftledger.sources.database import no_rows
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PERIOD = ["first_day", "last_day"]
-_AS_DAY_NUMBERS = ["bigint(unix_date(start_date)) first_day", "bigint(unix_date(end_date)) last_day"]
+_AS_DAY_NUMBERS = [
+    "bigint(unix_date(start_date)) AS first_day",
+    "bigint(unix_date(end_date)) AS last_day",
+]
 _ALLOCATION = (*_PERIOD, "first_rank", "size", "wanted_first_day", "wanted_last_day", "first_seat")
 
 
@@ -41,7 +44,7 @@ def match_periods(offers: DataFrame, owner: str, demands: DataFrame, demand: str
     remains, so there are no more passes than one owner has useful periods.
     """
     offers = offers.selectExpr(f"{owner} AS owner", *_AS_DAY_NUMBERS)
-    demands = demands.selectExpr(f"{demand} AS demand", *_AS_DAY_NUMBERS, "bigint(vacancies) vacancies")
+    demands = demands.selectExpr(f"{demand} AS demand", *_AS_DAY_NUMBERS, "vacancies")
     matches = [no_rows(offers.sparkSession, "owner bigint, demand bigint")]
     while True:
         demands = materialize(demands.where("vacancies > 0"))
@@ -61,11 +64,10 @@ def _useful(offers: DataFrame, demands: DataFrame) -> DataFrame:
 
     This is an as-of join looking ahead, which counting the days backwards turns into a usual one.
     """
-    starts = demands.selectExpr("-first_day AS day", "first_day AS next_start", "last_day AS next_end")
-    ahead = as_of(
-        offers.selectExpr("*", "-first_day AS day"), starts, [], "day", next_start=F.min, next_end=F.min
-    )
-    return ahead.where("next_end <= last_day").selectExpr("owner", "next_start AS first_day", "last_day")
+    starts = demands.selectExpr("-first_day AS day", "first_day AS begins", "last_day AS ends")
+    asking = offers.selectExpr("*", "-first_day AS day")
+    ahead = as_of(asking, starts, [], "day", begins=F.min, ends=F.min)
+    return ahead.where("ends <= last_day").selectExpr("owner", "begins AS first_day", "last_day")
 
 
 def _longest(offers: DataFrame) -> DataFrame:
@@ -128,7 +130,8 @@ def _allocate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             while seat < size and index < len(pools):
                 pool = pools[index]
                 taken = min(size - seat, pool.size - pool.used)
-                rows.append((pool.first_day, pool.last_day, pool.used, taken, first_day, last_day, seat))
+                offered = pool.first_day, pool.last_day, pool.used
+                rows.append((*offered, taken, first_day, last_day, seat))
                 seat += taken
                 pool.used += taken
                 if pool.used == pool.size:

@@ -16,7 +16,9 @@ from shiftledger.operators.numbering import number_rows
 from shiftledger.sources import Database, materialize
 
 
-def apply_defaults(rows: DataFrame, spec: TableSpec, context: RunContext | None = None) -> DataFrame:
+def apply_defaults(
+    rows: DataFrame, spec: TableSpec, context: RunContext | None = None
+) -> DataFrame:
     """Shape rows for a table: its columns in its types, with omitted and computed ones filled in.
 
     An explicit null is not an omission. `context` is needed only if a time or actor is omitted.
@@ -126,7 +128,9 @@ def _default(field: Field, context: RunContext | None) -> Column:
     if isinstance(field.default, Stamp):
         if context is None:
             raise ValueError(f"{field.name} is omitted, so a run context must supply it.")
-        return timestamp_literal(context.now) if field.default is Stamp.NOW else F.lit(context.actor)
+        if field.default is Stamp.NOW:
+            return timestamp_literal(context.now)
+        return F.lit(context.actor)
     if field.default is None and not field.nullable:
         raise ValueError(f"{field.name} is required and has no default.")
     return F.lit(field.default)

@@ -23,7 +23,7 @@ def sample_per_group(
     luck = [seeded_draw(identity, seed, "sample"), F.col(identity)]
     candidates = F.count("*").alias("candidates")
     if not keys:
-        return rows.orderBy(*luck).limit(size).withColumn("candidates", F.lit(rows.count()).cast("bigint"))
+        return rows.orderBy(*luck).limit(size).selectExpr("*", f"{rows.count()}L AS candidates")
     if size == 1:
         winner = F.min_by(F.struct(*rows.columns), F.struct(*luck)).alias("winner")
         return rows.groupBy(*keys).agg(winner, candidates).select("winner.*", "candidates")

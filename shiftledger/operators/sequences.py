@@ -117,8 +117,7 @@ def latest_before(rows: DataFrame, events: DataFrame, keys: Sequence[str], order
     Null values are skipped. `order` must be unique within a key across both inputs.
     """
     values = [name for name in events.columns if name not in (*keys, order)]
-    both = rows.withColumn("_asked", F.lit(True)).unionByName(
-        events.withColumnsRenamed({name: f"_event_{name}" for name in values}), allowMissingColumns=True
-    )
+    renamed = events.withColumnsRenamed({name: f"_event_{name}" for name in values})
+    both = rows.withColumn("_asked", F.lit(True)).unionByName(renamed, allowMissingColumns=True)
     filled = scan_groups(both, keys, order, **{name: Nearest(f"_event_{name}") for name in values})
     return filled.where("_asked").select(*rows.columns, *values)

@@ -86,7 +86,8 @@ def audit_field_changes(spark: SparkSession, source: Source) -> DataFrame:
     updates = order_entries(Database.open(spark, source)).where(
         "action_type = 'UPDATE' AND old_data != new_data"
     )
-    parsed = ORDER_IMAGE.parse(ORDER_IMAGE.parse(updates, "old_data", "before"), "new_data", "after")
+    parsed = ORDER_IMAGE.parse(updates, "old_data", "before")
+    parsed = ORDER_IMAGE.parse(parsed, "new_data", "after")
     differences = ", ".join(
         f"IF(before.{name} <=> after.{name}, NULL, "
         f"struct('{json_name(name)}', string(before.{name}), string(after.{name})))"

@@ -20,13 +20,13 @@ _CHAIN_FAULTS = {
     "no_insert": "previous IS NULL AND action_type != 'INSERT'",
     "broken_chain": "previous IS NOT NULL AND NOT old_data <=> previous.new_data",
     "time_reversed": "change_at < previous.change_at",
-    "bad_image": "old_data IS NOT NULL AND before IS NULL OR new_data IS NOT NULL AND after IS NULL",
+    "bad_image": "isnull(old_data) != isnull(before) OR isnull(new_data) != isnull(after)",
     "no_change": "action_type = 'UPDATE' AND old_data = new_data",
 }
 
 
 def audit_chain_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Each entry that doesn't follow on from the one before it, is damaged, or records no change."""
+    """Each entry that doesn't follow on from the one before, is damaged, or records no change."""
     entries = order_entries(Database.open(spark, source))
     linked = scan_groups(
         entries, ["key_value"], "change_log_id", previous=Nearest("struct(new_data, change_at)")

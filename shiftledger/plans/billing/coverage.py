@@ -38,7 +38,7 @@ def invoices_against_timesheets(spark: SparkSession, source: Source) -> DataFram
 
 
 def unbilled_work(spark: SparkSession, source: Source) -> DataFrame:
-    """Per order and month, the hours on days that no invoice for that order covers, and their value."""
+    """Per order and month, the hours that no invoice for that order covers, and their value."""
     db = Database.open(spark, source)
     days = work.tally(counted(db, db["timesheet_line"].where("order_id IS NOT NULL")), "work_date")
     billed = _billed_orders(db).selectExpr(
@@ -59,7 +59,8 @@ def unbilled_work(spark: SparkSession, source: Source) -> DataFrame:
 
 def double_billed_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Each pair of invoices that bill the same order for periods that share a day."""
-    billed = materialize(_billed_orders(Database.open(spark, source)).where("start_date <= end_date"))
+    db = Database.open(spark, source)
+    billed = materialize(_billed_orders(db).where("start_date <= end_date"))
     return overlapping_pairs(billed, ["order_id"], "invoice_id").selectExpr(
         "order_id",
         "invoice_id_1",

@@ -52,18 +52,22 @@ def reconcile_latest_invoice(
 
 def reconcile(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Per invoice: the stored total, the sum and number of its lines, and the difference."""
-    sums = lines.groupBy("invoice_id").agg(F.sum("line_net_huf").alias("net"), F.count("*").alias("n"))
+    sums = lines.groupBy("invoice_id").agg(
+        F.sum("line_net_huf").alias("net"), F.count("*").alias("lines")
+    )
     return invoices.join(sums, "invoice_id", "left").selectExpr(
         "invoice_id",
         "invoice_number",
         "total_net_huf AS stored_total",
         "coalesce(net, 0) AS calculated_total",
         "total_net_huf - coalesce(net, 0) AS diff",
-        "coalesce(n, 0) AS line_count",
+        "coalesce(lines, 0) AS line_count",
     )
 
 
-def recompute_invoice_totals(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def recompute_invoice_totals(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Set each invoice's total to the sum of its lines; one row per repaired invoice.
 
     A sum too large for the column leaves its invoice as it is, and is reported in `overflowing`.

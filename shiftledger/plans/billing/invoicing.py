@@ -47,13 +47,15 @@ class Invoicing:
 
     def accepted_lines(self, *header_columns: str) -> DataFrame:
         """The lines of the accepted requests, with their invoice's id and the named columns."""
-        headers = self.decided.where(succeeded()).select("request_id", "invoice_id", *header_columns)
+        accepted = self.decided.where(succeeded())
+        headers = accepted.select("request_id", "invoice_id", *header_columns)
         return self.drafts.join(headers, "request_id")
 
     def changes(self, db: Database) -> Changes:
         """Append the accepted headers and their lines."""
         lines = insert_rows(db, INVOICE_LINE, self.accepted_lines(), ["invoice_id", "order_id"])
-        return requests.insertion(self.decided, INVOICE) | Changes(appended={INVOICE_LINE.name: lines})
+        headers = requests.inserted_rows(self.decided, INVOICE)
+        return Changes(appended={INVOICE.name: headers, INVOICE_LINE.name: lines})
 
 
 def generate_invoices(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -90,7 +92,8 @@ def fortnight_billing_run(
     run.commit()
     header = ["client_company_id", "invoice_number", "due_date"]
     line = ["order_id", "description", "quantity", "unit_price_huf", "line_net_huf"]
-    return invoicing.accepted_lines(*header, "total_net_huf").select(*header, *line, "total_net_huf")
+    lines = invoicing.accepted_lines(*header, "total_net_huf")
+    return lines.select(*header, *line, "total_net_huf")
 
 
 def close_billing_cycle(
@@ -201,12 +204,8 @@ def decide_invoices(db: Database, bills: DataFrame, drafts: DataFrame) -> DataFr
         bills.join(totals, "request_id", "left")
         .withColumns({name: or_zero(name) for name in sums})
         .withColumn("broken_rules", broken)
-        .withColumns(
-            {
-                "verdict": requests.first_verdict((verdicts.BAD_VALUE, "broken_rules != ''"), otherwise=None),
-                "total_net_huf": F.col("total_net_huf").try_cast(INVOICE["total_net_huf"].type),
-            }
-        )
+        .withColumn("verdict", requests.overruled((verdicts.BAD_VALUE, "broken_rules != ''")))
+        .withColumn("total_net_huf", F.col("total_net_huf").try_cast(INVOICE["total_net_huf"].type))
         .drop("broken_line_rules")
     )
     last_serial = db.or_empty(INVOICE.name).agg(highest_serial("invoice_number")).first()[0]

@@ -45,9 +45,12 @@ def sum_by_client_month(parts: DataFrame) -> DataFrame:
     )
 
 
-def latest_billable_months(spark: SparkSession, source: Source, limit: int | None = 10) -> DataFrame:
+def latest_billable_months(
+    spark: SparkSession, source: Source, limit: int | None = 10
+) -> DataFrame:
     """The newest rows of the monthly billing report."""
-    return top(billable_hours_monthly(spark, source), [F.desc("year_month"), "client_company"], limit)
+    report = billable_hours_monthly(spark, source)
+    return top(report, [F.desc("year_month"), "client_company"], limit)
 
 
 def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,7 +89,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def billing_rounding_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """Per client and month, why report and invoices differ: one rounds per line, the other per order."""
+    """Per client and month, revenue rounded per line, as reported, and per order, as invoiced."""
     db = Database.open(spark, source)
     invoiced = F.expr("IF(hours > 0, round(round(hours, 2) * hourly_rate_huf, 2), NULL)")
     return (
@@ -121,7 +124,9 @@ def reprice_at_logged_rate(spark: SparkSession, source: Source) -> DataFrame:
             work.total_net("coalesce(logged.rate, hourly_rate_huf)").alias("logged_net_huf"),
         )
         .where("repriced_lines > 0")
-        .select("order_id", year_month("month"), "repriced_lines", "current_net_huf", "logged_net_huf")
+        .select(
+            "order_id", year_month("month"), "repriced_lines", "current_net_huf", "logged_net_huf"
+        )
     )
 
 

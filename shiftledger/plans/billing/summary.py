@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL, total
+from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL
 from shiftledger.functions.dates import timestamp_literal, year_month
 from shiftledger.plans.billing import work
 from shiftledger.sources import JobRun, Output, Source, materialize
@@ -69,7 +69,7 @@ class BillingSummary:
             "booked_until": F.lit(booked_until).cast("timestamp_ntz"),
             "last_line_id": F.lit(last_id).cast("bigint"),
         }
-        self._table.merge(f"after {seen_until} and {seen_id}", additions.withColumns(marks), _add_up)
+        self._table.merge(additions.withColumns(marks), _add_up)
         return report
 
     def _summarize(self, lines: DataFrame) -> DataFrame:

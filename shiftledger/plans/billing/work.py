@@ -70,8 +70,7 @@ def hours_per_period(db: Database, periods: DataFrame) -> DataFrame:
         "IF(day.work_date >= period_start AND day.work_date <= period_end, "
         "CAST(hours + day.hours AS decimal(18,4)), hours))"
     )
-    return (
-        join_days_to_periods(months, spans, ["client_company_id"], "month", "first_month", "period_end")
-        .groupBy(*CLIENT_PERIOD, "order_id")
-        .agg(F.sum(hours_in_period).alias("worked_hours"))
-    )
+    client = ["client_company_id"]
+    pairs = join_days_to_periods(months, spans, client, "month", "first_month", "period_end")
+    worked_hours = F.sum(hours_in_period).alias("worked_hours")
+    return pairs.groupBy(*CLIENT_PERIOD, "order_id").agg(worked_hours)

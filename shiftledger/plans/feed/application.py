@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from shiftledger.model import tables, verdicts
 from shiftledger.model.requests import ENVELOPE, REQUEST_KINDS
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.mutations import update_rows
+from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
 from shiftledger.plans.feed.decisions import Decisions, decide_feed
 from shiftledger.plans.orders.amendments import amendment_steps, final_values
@@ -71,9 +70,9 @@ def _outcomes(db: Database, decisions: Decisions) -> DataFrame:
         (decisions.invoices.decided, "invoice_id"),
         (unknown.withColumn("verdict", F.lit(verdicts.UNKNOWN_KIND)), "NULL"),
     )
-    outcomes = reduce(
-        DataFrame.unionByName,
-        (rows.selectExpr("request_id", "kind", "verdict", f"{key} AS row_id") for rows, key in affected_rows),
+    outcomes = union_all(
+        rows.selectExpr("request_id", "kind", "verdict", f"{key} AS row_id")
+        for rows, key in affected_rows
     )
     return outcomes.withColumns(
         {"row_id": F.when(succeeded(), F.col("row_id")), "error_code": error_code()}

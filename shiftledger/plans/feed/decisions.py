@@ -93,5 +93,6 @@ def _decide_registrations(run: JobRun) -> tuple[FeedHistory, Registrations]:
     )
     hired = registered.with_inserts(tables.EMPLOYEE, employees)
     timesheets = run.step("steps/timesheets", lambda: decide_timesheets(hired))
-    history = hired.with_inserts(tables.JOB_ORDER, orders).with_inserts(tables.TIMESHEET, timesheets)
+    ordered = hired.with_inserts(tables.JOB_ORDER, orders)
+    history = ordered.with_inserts(tables.TIMESHEET, timesheets)
     return history, Registrations(clients, persons, updates, employees, orders, timesheets)

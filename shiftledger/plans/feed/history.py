@@ -60,9 +60,8 @@ class FeedHistory(Database):
                 requests = latest_before(rows, self._amended(amendable), [key], "request_id")
                 values |= {name: f"coalesce(_amended_{name}, {name})" for name in amendable}
         absent = "_created_by > request_id OR _deleted_by < request_id"
-        return requests.join(parents, key, "left").selectExpr(
-            *rows.columns, *(f"IF({absent}, NULL, {value}) AS {name}" for name, value in values.items())
-        )
+        visible = (f"IF({absent}, NULL, {value}) AS {name}" for name, value in values.items())
+        return requests.join(parents, key, "left").selectExpr(*rows.columns, *visible)
 
     def mark_stored(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
         """Add `flag`: whether the row of `table` that each request refers to exists at its turn."""
@@ -70,7 +69,8 @@ class FeedHistory(Database):
         marked, exists = self.stored.mark_stored(rows, table, flag), flag
         if table in self._inserts:
             created = self._inserts[table].selectExpr(key, "request_id AS _created_by")
-            marked, exists = marked.join(created, key, "left"), f"{flag} OR _created_by < request_id"
+            marked = marked.join(created, key, "left")
+            exists += " OR _created_by < request_id"
         in_time = f"({exists}) IS TRUE AND (_deleted_by < request_id) IS NOT TRUE AS {flag}"
         return self._with_deleted_by(marked, table).selectExpr(*rows.columns, in_time)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import sys
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,11 +14,13 @@ from pyspark.sql import functions as F
 from shiftledger.functions.codes import is_live
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.sequences import latest_before
+from shiftledger.operators.unions import union_all
 
 # The sweep travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _PERIOD = ["employee_id", "start_date", "end_date"]
+_Period = tuple[int, int]
 
 
 def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
@@ -46,8 +47,8 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
         .drop("last_release")
     )
     involved = wanted.select("employee_id").union(changes.select("employee_id")).distinct()
-    held = stored.where(is_live()).groupBy(*_PERIOD).count().join(involved, "employee_id", "left_semi")
-    events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), (changes, firsts, held))
+    held = stored.where(is_live()).groupBy(*_PERIOD).count()
+    events = union_all([changes, firsts, held.join(involved, "employee_id", "left_semi")])
     return (
         events.selectExpr(
             "employee_id",
@@ -69,17 +70,17 @@ class _Schedule:
     """One employee's live periods, and the assignments whose status the feed has changed."""
 
     def __init__(self) -> None:
-        self.live: Counter[tuple[int, int]] = Counter()
+        self.live: Counter[_Period] = Counter()
         self._is_live: dict[int, bool] = {}
 
-    def claim(self, period: tuple[int, int]) -> bool:
+    def claim(self, period: _Period) -> bool:
         start, end = period
         if any(since <= end and start <= until for since, until in reversed(self.live)):
             return False
         self.live[period] += 1
         return True
 
-    def change(self, assignment: int, period: tuple[int, int], was_live: bool, wants_live: bool) -> bool:
+    def change(self, assignment: int, period: _Period, was_live: bool, wants_live: bool) -> bool:
         live_now = self._is_live.get(assignment, was_live)
         if live_now:
             self.live[period] -= 1
@@ -97,7 +98,8 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, schedule = None, _Schedule()
     for batch in batches:
         granted = []
-        for employee, request, start, end, copies, assignment, *status in zip(*batch.to_pydict().values()):
+        for event in zip(*batch.to_pydict().values()):
+            employee, request, start, end, copies, assignment, *status = event
             if employee != current:
                 current, schedule = employee, _Schedule()
             if request is None:

@@ -2,8 +2,8 @@
 
 A deletion fails if an earlier assignment to its order succeeded, while an assignment fails after a
 deletion. A status change may name a new assignment, whose id depends on earlier status changes.
-Both circles are settled by repeating a pass until it confirms its own inputs. A request depends only
-on earlier ones, so each pass gets a longer beginning of the feed right, and the result is exact.
+Both circles are settled by repeating a pass until it confirms its own inputs. A request depends
+only on earlier ones, so each pass gets a longer beginning of the feed right; the result is exact.
 """
 
 from __future__ import annotations
@@ -84,10 +84,8 @@ def _settle(
         f"{folder}/assignments", lambda: requests.assign_ids(run.db, settled, JOB_ASSIGNMENT)
     )
     deletions = run.step(f"{folder}/deletions", lambda: _unused(history, candidates, assignments))
-    verdict = requests.first_verdict(
-        (verdicts.OVERLAP, "blocked"),
-        (verdicts.APPLIED, f"verdict = '{verdicts.ACCEPTED}'"),
-        otherwise=None,
+    verdict = requests.overruled(
+        (verdicts.OVERLAP, "blocked"), (verdicts.APPLIED, f"verdict = '{verdicts.ACCEPTED}'")
     )
     decided = _flag_blocked(changes, granted).withColumn("verdict", verdict).drop("blocked")
     return Staffing(assignments, decided, deletions)

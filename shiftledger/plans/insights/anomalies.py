@@ -30,7 +30,9 @@ _TRAITS = (*_DAY_TRAITS, *_LINE_TRAITS)
 _HIGHEST_VALUE = 400
 
 
-def score_unusual_timesheets(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def score_unusual_timesheets(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Rank all timesheets with lines by how unusual they are among those of the same job role.
 
     The model, saved in `model`, is the share of timesheets that reach each value of each trait.
@@ -50,7 +52,7 @@ def score_unusual_timesheets(spark: SparkSession, source: Source, output: Output
         .groupBy(*shown)
         .agg(
             F.sum("surprise").cast("double").alias("score"),
-            F.expr("max(struct(surprise, trait)) FILTER (WHERE surprise > 0)")["trait"].alias("main_reason"),
+            F.expr("max(IF(surprise > 0, struct(surprise, trait), NULL)).trait AS main_reason"),
         )
     )
     ranked = number_rows(scored, [F.desc("score"), "timesheet_id"], "review_rank")

@@ -64,7 +64,9 @@ def predict_order_cancellation(
     )
 
 
-def _predict_later_orders(run: JobRun, spec: ModelSpec, orders: DataFrame, cutoff: date) -> DataFrame:
+def _predict_later_orders(
+    run: JobRun, spec: ModelSpec, orders: DataFrame, cutoff: date
+) -> DataFrame:
     if orders.isEmpty():
         return orders.selectExpr("*", "double(NULL) AS expected")
     model = OrderModel(run, spec)

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +12,14 @@ from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.model.codes import OrderStatus
 from shiftledger.model.context import ACTOR, RUN_TIME, RunContext
 from shiftledger.operators.intervals import flag_overlaps_within
+from shiftledger.operators.unions import counts_side_by_side, union_all
 from shiftledger.plans.audit.history import order_entries
 from shiftledger.plans.billing.invoices import reconcile_invoices
 from shiftledger.plans.orders.reports import fully_staffed
 from shiftledger.plans.orders.status_refresh import stage_refresh
 from shiftledger.plans.timesheets.controls import unlinked_timesheet_lines
 from shiftledger.plans.timesheets.lines import with_header
-from shiftledger.sources import Database, JobRun, Output, Source
+from shiftledger.sources import Database, JobRun, Output, Source, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -40,12 +39,16 @@ _CONTROLLED_TABLES = (
     "job_assignment",
     "job_order",
 )
-_IS_OPEN = f"order_status_id = {OrderStatus.OPEN}"
+
+
+class RefreshIncomplete(RuntimeError):
+    """The written data shows a moved order without a log entry, or one that should have moved."""
 
 
 def table_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The health check: one row with the row counts of the six main tables."""
-    return _row_counts(Database.open(spark, source), _MAIN_TABLES)
+    db = Database.open(spark, source)
+    return counts_side_by_side({column: db[table] for column, table in _MAIN_TABLES.items()})
 
 
 def control_runbook(
@@ -55,56 +58,53 @@ def control_runbook(
     run_time: datetime = RUN_TIME,
     actor: str = ACTOR,
 ) -> DataFrame:
-    """Run the controls in order, refresh order statuses, and verify that on the written data.
+    """Run the controls in order, then refresh order statuses and verify that before publishing.
 
     Returns the rows examined and found by each control; those found go to `findings/<control>`.
     """
     context = RunContext(run_time, actor)
     run = JobRun.start(spark, "control_runbook", source, output, context=context)
-    db = run.db
-    counts = run.write("row_counts", _row_counts(db, {name: name for name in _CONTROLLED_TABLES}))
-    logger.info("Rows to control: %s", counts.first().asDict())
+    inputs = counts_side_by_side({name: run.db[name] for name in _CONTROLLED_TABLES})
+    logger.info("Rows to control: %s", run.write("row_counts", inputs).first().asDict())
+    results = _inspect(run).unionByName(_refresh_and_verify(run, context))
+    run.commit()
+    return results
 
-    live = db["job_assignment"].where(is_live())
-    double_booked = flag_overlaps_within(live, ["employee_id"], "clash").where("clash").drop("clash")
-    wrong_totals = reconcile_invoices(spark, db).where("diff != 0")
+
+def _inspect(run: JobRun) -> DataFrame:
+    db = run.db
     lines = with_header(db, db["timesheet_line"])
-    results = [
-        _control(run, "unlinked_lines", lines, unlinked_timesheet_lines(spark, db)),
-        _control(run, "invoice_totals", db["invoice"], wrong_totals),
-        _control(run, "overlaps", live, double_booked),
-        _control(run, "fillable_before", db["job_order"].where(_IS_OPEN), fully_staffed(db)),
-    ]
-
-    moved = stage_refresh(run, context)
-    written = run.db
-    results += [
-        _control(run, "refresh_audited", moved, _audited(written, moved, db.highest_id("change_log"))),
-        _control(run, "fillable_after", written["job_order"].where(_IS_OPEN), fully_staffed(written)),
-    ]
-    run.commit()
-    return reduce(DataFrame.unionByName, results)
+    wrong_totals = reconcile_invoices(db.spark, db).where("diff != 0")
+    live = db["job_assignment"].where(is_live())
+    flagged = flag_overlaps_within(live, ["employee_id"], "clash")
+    return union_all(
+        [
+            _control(run, "unlinked_lines", lines, unlinked_timesheet_lines(db.spark, db)),
+            _control(run, "invoice_totals", db["invoice"], wrong_totals),
+            _control(run, "overlaps", live, flagged.where("clash").drop("clash")),
+            _fillable_control(run, "fillable_before"),
+        ]
+    )
 
 
-def _row_counts(db: Database, tables: Mapping[str, str]) -> DataFrame:
-    return _count_each({column: db[table] for column, table in tables.items()})
+def _refresh_and_verify(run: JobRun, context: RunContext) -> DataFrame:
+    last_entry = run.db.highest_id("change_log")
+    moved = stage_refresh(run, context).withColumn("key_value", ORDER_IMAGE.key_value("order_id"))
+    logged = order_entries(run.db).where(f"change_log_id > {last_entry} AND action_type = 'UPDATE'")
+    audited = _control(run, "refresh_audited", moved, moved.join(logged, "key_value", "left_semi"))
+    results = materialize(audited.unionByName(_fillable_control(run, "fillable_after")))
+    failed = results.where("found != IF(control = 'refresh_audited', examined, 0)").first()
+    if failed is not None:
+        raise RefreshIncomplete(f"{failed.control} found {failed.found} of {failed.examined} rows.")
+    return results
 
 
-def _count_each(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with the number of rows of each frame, in a column of the frame's name."""
-    counts = (rows.selectExpr(f"'{name}' AS name", "count(*) AS n") for name, rows in frames.items())
-    return reduce(DataFrame.unionByName, counts).selectExpr(
-        *(f"sum(IF(name = '{name}', n, 0)) AS {name}" for name in frames)
-    )
+def _fillable_control(run: JobRun, name: str) -> DataFrame:
+    open_orders = run.db["job_order"].where(f"order_status_id = {OrderStatus.OPEN}")
+    return _control(run, name, open_orders, fully_staffed(run.db))
 
 
 def _control(run: JobRun, name: str, examined: DataFrame, found: DataFrame) -> DataFrame:
-    counts = _count_each({"examined": examined, "found": run.write(f"findings/{name}", found)})
+    written = run.write(f"findings/{name}", found)
+    counts = counts_side_by_side({"examined": examined, "found": written})
     return counts.selectExpr(f"'{name}' AS control", "*")
-
-
-def _audited(db: Database, orders: DataFrame, after_id: int) -> DataFrame:
-    """The orders that have an UPDATE entry later than the given one."""
-    updates = order_entries(db).where(f"change_log_id > {after_id} AND action_type = 'UPDATE'")
-    keyed = orders.withColumn("key_value", ORDER_IMAGE.key_value("order_id"))
-    return keyed.join(updates, "key_value", "left_semi")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shiftledger.model.codes import CODE_LISTS
 from shiftledger.model.tables import STORED_TABLES, TABLES
 from shiftledger.operators.constraints import broken_rules, range_rules, resolve_references
+from shiftledger.operators.unions import row_counts, union_all
 from shiftledger.plans.operations.views import register_views
 from shiftledger.sources import Database, JobRun, Output, Source, files
 from shiftledger.sources.concurrency import map_concurrently
@@ -35,7 +36,7 @@ def load_database(spark: SparkSession, source: Source, output: Output = None) ->
         run.relocate({name: _loaded_folders(run, name) for name in names})
     run.commit()
     register_views(spark, run.db)
-    return reduce(DataFrame.unionByName, (_tally(name, rows) for name, rows in written.items()))
+    return union_all(_tally(name, rows) for name, rows in written.items())
 
 
 def export_database(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -45,16 +46,13 @@ def export_database(spark: SparkSession, source: Source, output: Output = None)
     retired. Returns the number of rows written for each stored table.
     """
     run = JobRun.start(spark, "export_database", source, output)
-    specs = [spec for spec in TABLES.values() if spec.name in run.db]
-    written = run.write_all(
-        {f"{s.name}.parquet": run.db[s.name].orderBy(*s.sort_by, s.key) for s in specs}
-    )
-    counts = (
-        written[f"{s.name}.parquet"].selectExpr(f"'{s.name}' AS table_name", "count(*) AS row_count")
-        for s in specs
-        if s in STORED_TABLES
-    )
-    return reduce(DataFrame.unionByName, counts)
+
+    def export(name: str) -> DataFrame:
+        spec = TABLES[name]
+        return run.write(f"{name}.parquet", run.db[name].orderBy(*spec.sort_by, spec.key))
+
+    written = map_concurrently(spark, export, [name for name in TABLES if name in run.db])
+    return row_counts({spec.name: written[spec.name] for spec in STORED_TABLES}, "table_name")
 
 
 def _parents_first() -> Iterator[tuple[str, ...]]:

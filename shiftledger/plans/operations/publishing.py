@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.model.context import RUN_DATE
+from shiftledger.operators.unions import row_counts, union_all
 from shiftledger.plans.audit.history import recent_order_changes
 from shiftledger.plans.billing import invoices, revenue
 from shiftledger.plans.operations.views import REPORT_VIEWS
@@ -69,20 +70,17 @@ def report_pack(
     builders = {report.__name__: partial(report, spark, run.db) for report in STANDARD_REPORTS}
     builders["top_employees_by_hours"] = partial(top_employees_by_hours, spark, run.db, run_date)
     written = map_concurrently(spark, lambda name: run.step(name, builders[name]), builders)
-    counts = (
-        rows.selectExpr(f"'{name}' AS report", "count(*) AS row_count") for name, rows in written.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+    return row_counts(written, "report")
 
 
 def publish_role_extracts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Publish each audience's datasets as live tables `<audience>/<dataset>`, replacing earlier ones.
+    """Publish each audience's datasets as live tables `<audience>/<dataset>`, replacing the last.
 
     Returns the row count and control total of each. Access is granted on the audiences' folders.
     """
     run = JobRun.standing(spark, "publish_role_extracts", source, output)
     summaries = map_concurrently(spark, partial(_publish, run), EXTRACTS)
-    return reduce(DataFrame.unionByName, summaries.values())
+    return union_all(summaries.values())
 
 
 def _publish(run: JobRun, extract: Extract) -> DataFrame:

@@ -40,8 +40,9 @@ def amend_orders(spark: SparkSession, source: Source, output: Output = None) ->
 def decide_amendments(db: Database, amendments: DataFrame) -> DataFrame:
     """Judge each amendment alone. That suffices, since no amendment can move an order's start."""
     dated = db.attach(amendments, JOB_ORDER.name, start_date="start_date")
-    verdict = requests.first_verdict((verdicts.NOT_FOUND, "start_date IS NULL"), otherwise=None)
-    return judge(db, dated, JOB_ORDER, partial=True).withColumn("verdict", verdict).drop("start_date")
+    judged = judge(db, dated, JOB_ORDER, partial=True)
+    verdict = requests.overruled((verdicts.NOT_FOUND, "start_date IS NULL"))
+    return judged.withColumn("verdict", verdict).drop("start_date")
 
 
 def amendment_steps(orders: DataFrame, decided: DataFrame) -> DataFrame:

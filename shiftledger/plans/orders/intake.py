@@ -34,7 +34,7 @@ def create_orders(spark: SparkSession, source: Source, output: Output = None) ->
 
 
 def decide_new_orders(db: Database) -> DataFrame:
-    """Judge the pending requests. Serials continue after the highest stored, so none can collide."""
+    """Judge the pending requests. Serials continue after the highest stored, so none collide."""
     judged = judge(db, requests.pending(db, CREATE_ORDER), JOB_ORDER)
     last_serial = db[JOB_ORDER.name].agg(highest_serial("order_number")).first()[0]
     number = document_number(ORDER_PREFIX, "requested_at", F.col("accepted_rank") + last_serial)

@@ -11,7 +11,13 @@ from shiftledger.model.codes import OrderStatus
 from shiftledger.operators.numbering import first_rows, top
 from shiftledger.sources import Database, Source
 
-FILL_COLUMNS = ("order_id", "order_number", "client_company", "headcount_requested", "assigned_count")
+FILL_COLUMNS = (
+    "order_id",
+    "order_number",
+    "client_company",
+    "headcount_requested",
+    "assigned_count",
+)
 
 
 def with_client_name(db: Database, orders: DataFrame) -> DataFrame:
@@ -62,7 +68,8 @@ def unstaffed_orders(
     """
     db = Database.open(spark, source)
     assignments = db["job_assignment"].where(is_live()) if live_only else db["job_assignment"]
-    orders = db["job_order"].join(assignments.select("order_id").distinct(), "order_id", "left_anti")
+    staffed = assignments.select("order_id").distinct()
+    orders = db["job_order"].join(staffed, "order_id", "left_anti")
     listed = with_client_name(db, orders).selectExpr(
         "order_id",
         "order_number",

@@ -87,7 +87,8 @@ def stage_refresh(
 ) -> DataFrame:
     """Stage the refreshed order table and its log entries; return the moved orders."""
     db = run.db
-    moved = run.write("moved_orders", fully_staffed(db, from_status).select("order_id", "order_number"))
+    candidates = fully_staffed(db, from_status).select("order_id", "order_number")
+    moved = run.write("moved_orders", candidates)
     new_status = moved.selectExpr("order_id", f"{to_status} AS order_status_id")
     update = update_rows(db[JOB_ORDER.name], JOB_ORDER, new_status, context)
     entries = describe_changes(update.touched, ORDER_IMAGE)

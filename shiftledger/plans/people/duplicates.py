@@ -13,7 +13,7 @@ MIN_PHONE_DIGITS = 7
 
 
 def duplicate_person_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Cluster persons through chains of shared email, phone or government id; one row per person."""
+    """Cluster persons through chains of shared email, phone or government id; one row each."""
     db = Database.open(spark, source)
     members = components_by_shared_value(_identifiers(db), "person_id", "identifier")
     others = members.groupBy(F.col("component").alias("cluster_id")).count()
@@ -28,7 +28,7 @@ def duplicate_person_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _identifiers(db: Database) -> DataFrame:
-    """Each stored person's identifiers in comparable form. Placeholders such as "-" are left out."""
+    """Each stored person's identifiers in comparable form, without placeholders such as 0000."""
     email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
     digits = F.regexp_replace("phone", "[^0-9]", "")
     contacts = F.array(

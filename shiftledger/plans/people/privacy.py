@@ -51,7 +51,7 @@ def recent_persons_masked(
 
 
 def mask_person_contacts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Write a copy of the person table with masked contacts to `masked_person`, for report readers."""
+    """Write the person table with masked contacts to `masked_person`, for report readers."""
     run = JobRun.start(spark, "mask_person_contacts", source, output)
     return run.write("masked_person", masked(run.db["person"])).select(*_CONTACT_CARD)
 
@@ -64,10 +64,11 @@ def hash_identifiers(spark: SparkSession, source: Source, output: Output = None)
     run = JobRun.start(spark, "hash_identifiers", source, output)
     feed = run.write("hashed_requests", hide_identifiers(run.db["write_request"]))
     hashes = feed.select("request_id", "identifier_hash").dropna().distinct()
-    employees = run.db["employee"].selectExpr("government_id_hash AS identifier_hash", "true AS human")
+    employees = run.db["employee"].selectExpr("government_id_hash", "true")
     clients = run.db["client_company"].selectExpr("tax_number_hash", "false")
     holders = (
         employees.union(clients)
+        .toDF("identifier_hash", "human")
         .dropna()
         .groupBy("identifier_hash")
         .agg(F.expr("count_if(human) AS employees"), F.expr("count_if(NOT human) AS clients"))
@@ -128,7 +129,7 @@ def anonymize_expired_persons(
     now = timestamp_literal(run_time)
     employed = run.db["employee"].selectExpr("person_id", "true AS employed").distinct()
     expired = F.col("data_retention_until") < now.cast("date")
-    action = F.when(expired & F.col("employed"), "anonymized").when(expired, "deleted").otherwise("kept")
+    action = F.when(expired, F.expr("IF(employed, 'anonymized', 'deleted')")).otherwise("kept")
     blanks = {
         "given_name": ANONYMOUS_NAME,
         "family_name": ANONYMOUS_NAME,
@@ -139,7 +140,8 @@ def anonymize_expired_persons(
     }
     is_kept, is_anonymized = F.expr("action = 'kept'"), F.expr("action = 'anonymized'")
     after = {
-        name: F.when(is_kept, F.col(name)).when(is_anonymized, blank) for name, blank in blanks.items()
+        name: F.when(is_kept, F.col(name)).when(is_anonymized, blank)
+        for name, blank in blanks.items()
     }
     persons = (
         run.db[PERSON.name]

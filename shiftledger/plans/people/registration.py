@@ -35,7 +35,8 @@ def register_clients(spark: SparkSession, source: Source, output: Output = None)
 def decide_clients(db: Database) -> DataFrame:
     """Judge the pending registrations and give the accepted ones ids."""
     wanted = requests.pending(db, REGISTER_CLIENT)
-    judged = judge(db, wanted.withColumnRenamed("identifier_hash", "tax_number_hash"), CLIENT_COMPANY)
+    hashed = wanted.withColumnRenamed("identifier_hash", "tax_number_hash")
+    judged = judge(db, hashed, CLIENT_COMPANY)
     unique = requests.reject_duplicates(db, judged, CLIENT_COMPANY)
     return requests.assign_ids(db, unique, CLIENT_COMPANY)
 
@@ -56,8 +57,9 @@ def onboard_employees(spark: SparkSession, source: Source, output: Output = None
 
 def decide_employees(db: Database) -> DataFrame:
     """Judge the pending onboardings and give the accepted ones ids."""
-    wanted = requests.pending(db, ONBOARD).withColumnRenamed("identifier_hash", "government_id_hash")
-    judged = judge(db, wanted, EMPLOYEE).withColumns(
+    wanted = requests.pending(db, ONBOARD)
+    hashed = wanted.withColumnRenamed("identifier_hash", "government_id_hash")
+    judged = judge(db, hashed, EMPLOYEE).withColumns(
         {
             "employee_number": employee_number("person_id"),
             "employee_status_id": F.lit(EmployeeStatus.ACTIVE),
@@ -91,7 +93,7 @@ def decide_person_updates(db: Database) -> DataFrame:
     """Judge the pending requests that name a person."""
     wanted = requests.pending(db, SAVE_PERSON).where("person_id IS NOT NULL")
     known = db.mark_stored(judge(db, wanted, PERSON, partial=True), PERSON.name, "stored")
-    verdict = requests.first_verdict((verdicts.NOT_FOUND, "NOT stored"), otherwise=None)
+    verdict = requests.overruled((verdicts.NOT_FOUND, "NOT stored"))
     return known.withColumn("verdict", verdict).drop("stored")
 
 

@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.model.requests import REQUEST_KINDS, Mode, RequestKind
-from shiftledger.model.spec import Field, TableSpec
+from shiftledger.model.spec import TableSpec
 from shiftledger.model.tables import STORED_TABLES, TABLES, WRITE_REQUEST
 from shiftledger.operators import constraints
 from shiftledger.operators.constraints import Rule
 from shiftledger.operators.skew import join_summary
+from shiftledger.operators.unions import union_all
 from shiftledger.sources import Database, Source
 from shiftledger.sources.concurrency import map_concurrently
 
 _STORED = tuple(spec.name for spec in STORED_TABLES)
+_CHECKED = tuple(spec.name for spec in STORED_TABLES if spec.checks)
+_REFERRING = tuple(spec.name for spec in STORED_TABLES if spec.foreign_keys)
 
 
-def check_rules(spark: SparkSession, source: Source, tables: Sequence[str] = _STORED) -> DataFrame:
+def check_rules(spark: SparkSession, source: Source, tables: Sequence[str] = _CHECKED) -> DataFrame:
     """Each stored row that breaks a range or date-order rule, once per rule."""
     db = Database.open(spark, source)
-    return _union(
+    return union_all(
         constraints.violations(db[name], constraints.range_rules(TABLES[name].checks)).selectExpr(
             f"'{name}' AS table_name", "subject AS rule", f"bigint({TABLES[name].key}) AS row_id"
         )
@@ -37,7 +40,7 @@ def check_stored_columns(
 ) -> DataFrame:
     """For each rule on a single stored column, such as a length limit, how many rows break it."""
     db = Database.open(spark, source)
-    return _union(_column_report(db[name], TABLES[name]) for name in tables)
+    return union_all(_column_report(db[name], TABLES[name]) for name in tables)
 
 
 def check_request_columns(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,16 +49,16 @@ def check_request_columns(spark: SparkSession, source: Source) -> DataFrame:
     required = [rule for kind in REQUEST_KINDS for rule in _required_arguments(kind)]
     feed = Database.open(spark, source)[WRITE_REQUEST.name]
     found = constraints.violations(feed, [*required, *constraints.size_rules(targets)])
-    return found.selectExpr("request_id", "kind", "subject AS column_name", "failure AS rule").distinct()
+    named = found.selectExpr("request_id", "kind", "subject AS column_name", "failure AS rule")
+    return named.distinct()
 
 
 def check_foreign_keys(
-    spark: SparkSession, source: Source, tables: Sequence[str] = _STORED
+    spark: SparkSession, source: Source, tables: Sequence[str] = _REFERRING
 ) -> DataFrame:
     """Each reference that names no stored row or known code. Null references pass."""
     db = Database.open(spark, source)
-    referring = [name for name in tables if TABLES[name].foreign_keys] or tables
-    return _union(map_concurrently(spark, partial(_orphans, db), referring).values())
+    return union_all(map_concurrently(spark, partial(_orphans, db), tables).values())
 
 
 def check_unique_keys(
@@ -75,8 +78,8 @@ def check_unique_keys(
     ]
     found = [_repeated_ids(db[spec.name], spec) for spec in specs]
     if business_keys:
-        found.append(_shared_values(_union(business_keys)))
-    return _union(found)
+        found.append(_shared_values(union_all(business_keys)))
+    return union_all(found)
 
 
 def _column_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -150,7 +153,3 @@ def _shared_values(keys: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return join_summary(keys, shared, group, "inner").drop("value").distinct()
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -6,6 +6,8 @@ by one in `request_id` order, and derives everything that it writes from those d
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,14 @@ def pending(db: Database, kind: RequestKind) -> DataFrame:
     return undecided(db, of_kind(db["write_request"], kind))
 
 
-def first_verdict(*cases: tuple[str, str], otherwise: str | None = verdicts.ACCEPTED) -> Column:
-    """The verdict of the first (verdict, SQL condition) that holds; None keeps the current one."""
-    branches = " ".join(f"WHEN {condition} THEN '{verdict}'" for verdict, condition in cases)
-    return F.expr(f"CASE {branches} ELSE {'verdict' if otherwise is None else repr(otherwise)} END")
+def first_verdict(*cases: tuple[str, str], otherwise: str = verdicts.ACCEPTED) -> Column:
+    """The verdict of the first pair of verdict and SQL condition whose condition holds."""
+    return F.coalesce(_matching_verdict(cases), F.lit(otherwise))
+
+
+def overruled(*cases: tuple[str, str]) -> Column:
+    """Like `first_verdict`, but a row that meets no condition keeps its current `verdict`."""
+    return F.coalesce(_matching_verdict(cases), "verdict")
 
 
 def reject_duplicates(db: Database, judged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -66,9 +72,10 @@ def reject_duplicates(db: Database, judged: DataFrame, spec: TableSpec) -> DataF
     firsts = judged.where(succeeded()).groupBy(*unique_columns).agg(F.min("request_id").alias("id"))
     for key in spec.unique:
         firsts = firsts.join(db[spec.name].select(*key).distinct(), list(key), "left_anti")
-    marked = judged.join(firsts.selectExpr("id AS request_id", "true AS first"), "request_id", "left")
-    verdict = F.when(succeeded() & F.isnull("first"), verdicts.DUPLICATE).otherwise(F.col("verdict"))
-    return marked.withColumn("verdict", verdict).drop("first")
+    winners = firsts.selectExpr("id AS request_id", "true AS is_first")
+    repeats = f"verdict = '{verdicts.ACCEPTED}' AND is_first IS NULL"
+    marked = judged.join(winners, "request_id", "left")
+    return marked.withColumn("verdict", overruled((verdicts.DUPLICATE, repeats))).drop("is_first")
 
 
 def assign_ids(db: Database, decided: DataFrame, spec: TableSpec) -> DataFrame:
@@ -127,3 +134,8 @@ def receipts(decided: DataFrame, **results: Column | str) -> DataFrame:
         for name, value in results.items()
     )
     return decided.select("request_id", "verdict", *shown)
+
+
+def _matching_verdict(cases: Iterable[tuple[str, str]]) -> Column:
+    branches = " ".join(f"WHEN {condition} THEN '{verdict}'" for verdict, condition in cases)
+    return F.expr(f"CASE {branches} END")

@@ -80,7 +80,7 @@ def screen_assignments(db: Database, wanted: DataFrame) -> DataFrame:
 def settle_assignments(flagged: DataFrame) -> DataFrame:
     """Turn the `blocked` flag of screened requests into their final verdict and error code."""
     overlaps = f"blocked AND verdict NOT IN {_ORDER_VERDICTS}"
-    verdict = requests.first_verdict((verdicts.OVERLAP, overlaps), otherwise=None)
+    verdict = requests.overruled((verdicts.OVERLAP, overlaps))
     status = F.when(succeeded(), AssignmentStatus.PLANNED)
     decided = flagged.withColumn("verdict", verdict).drop("blocked")
     return decided.withColumns({"error_code": error_code(), "assignment_status_id": status})

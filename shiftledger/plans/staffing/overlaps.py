@@ -30,7 +30,8 @@ def overlapping_assignments(
         db["job_assignment"]
         .where(is_live())
         .join(db["job_order"].select("order_id", "order_number"), "order_id")
-        .select(*_PERIOD, "assignment_id", code_of("assignment_status").alias("status"), "order_number")
+        .withColumn("status", code_of("assignment_status"))
+        .select(*_PERIOD, "assignment_id", "status", "order_number")
     )
     sides = [
         column
@@ -52,7 +53,9 @@ def overlapping_assignments(
     return first_rows(pairs, order, limit)
 
 
-def assignment_overlap_guard(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def assignment_overlap_guard(
+    spark: SparkSession, source: Source, output: Output = None
+) -> DataFrame:
     """Judge each upload of assignments as one insert, which any double booking rolls back whole.
 
     Uploads are judged alone against the stored table. The clashing requests go to `clashes`.
@@ -84,7 +87,8 @@ def resolve_overlaps(spark: SparkSession, source: Source, output: Output = None)
     live = assignments.where(is_live()).select(*_PERIOD, "assignment_id")
     flagged = materialize(flag_blocked_claims(live, "employee_id", "assignment_id"))
     cancelled, kept = flagged.where("blocked"), flagged.where("NOT blocked")
-    status = cancelled.selectExpr("assignment_id", f"{AssignmentStatus.CANCEL} AS assignment_status_id")
+    cancel = F.lit(AssignmentStatus.CANCEL).alias("assignment_status_id")
+    status = cancelled.select("assignment_id", cancel)
     cleaned = update_rows(assignments, JOB_ASSIGNMENT, status).table
     run.commit(Changes(replaced={JOB_ASSIGNMENT.name: cleaned}))
     return (

@@ -59,7 +59,8 @@ def _propose(db: Database, today: date) -> DataFrame:
     busy = db["job_assignment"].where(is_live()).where(f"end_date >= DATE '{today}'")
     free = free_periods(employed, busy, "employee_id")
     pairs = match_periods(free, "employee_id", vacant, "order_id")
-    return pairs.join(upcoming, "order_id").select("employee_id", "order_id", "start_date", "end_date")
+    dated = pairs.join(upcoming, "order_id")
+    return dated.select("employee_id", "order_id", "start_date", "end_date")
 
 
 def _as_requests(db: Database, proposals: DataFrame, context: RunContext) -> DataFrame:

@@ -110,7 +110,7 @@ def employee_utilization_monthly(
     )
     assigned = db["job_assignment"].where(is_live_or_ended()).where("start_date <= end_date")
     idle = free_periods(employed, assigned, "employee_id")
-    stretches = employed.selectExpr("*", "false AS idle").union(idle.selectExpr("*", "true AS idle"))
+    stretches = employed.selectExpr("*", "false AS idle").union(idle.selectExpr("*", "true"))
     months = "explode(sequence(trunc(start_date, 'month'), end_date, INTERVAL 1 MONTH)) AS month"
     days = "datediff(least(end_date, last_day(month)), greatest(start_date, month)) + 1"
     return (

@@ -45,7 +45,7 @@ def set_assignment_status(
 
 
 def screen_status_changes(db: Database, wanted: DataFrame) -> DataFrame:
-    """Judge each request's arguments, and add the named assignment's employee, period and status."""
+    """Judge each request's arguments, and add its assignment's employee, period and status."""
     known = db.attach(
         judge(db, wanted, JOB_ASSIGNMENT),
         JOB_ASSIGNMENT.name,

@@ -1,7 +1,5 @@
 """Opening timesheets and booking hours on them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from shiftledger.model.requests import BOOK_HOURS, SUBMIT_TIMESHEET
 from shiftledger.model.tables import TIMESHEET, TIMESHEET_LINE
 from shiftledger.operators.constraints import judge
 from shiftledger.operators.gate import GateMode, enforce, succeeded
+from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
 from shiftledger.sources import Database, JobRun, Output, Source, materialize
 
@@ -65,7 +64,7 @@ def stage_bookings(run: JobRun) -> DataFrame:
 
 
 def gate_booking_batches(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Gate each upload of hours in both ways: aborting it over one bad row, or quarantining that row.
+    """Gate each upload of hours both ways: aborting it over a bad row, or quarantining that row.
 
     The rows go to `<mode>/accepted` and `<mode>/rejected`. Returns counts per upload and mode.
     """
@@ -79,9 +78,7 @@ def gate_booking_batches(spark: SparkSession, source: Source, output: Output = N
             for name, condition in (("accepted", succeeded()), ("rejected", ~succeeded()))
         }
     )
-    both = reduce(
-        DataFrame.unionByName, (rows.withColumn("mode", F.lit(mode)) for mode, rows in gated.items())
-    )
+    both = union_all(rows.withColumn("mode", F.lit(mode)) for mode, rows in gated.items())
     return both.groupBy("batch_id", "mode").agg(
         F.expr("count_if(broken_rules != '')").alias("bad_rows"),
         F.count_if(succeeded()).alias("accepted_rows"),

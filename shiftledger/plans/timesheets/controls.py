@@ -93,5 +93,7 @@ def duplicate_bookings(spark: SparkSession, source: Source) -> DataFrame:
     return (
         join_summary(lines, repeated, content, "inner")
         .where("timesheet_line_id != original_line_id")
-        .select("timesheet_line_id", "original_line_id", "employee_id", "work_date", "hours", "copies")
+        .select(
+            "timesheet_line_id", "original_line_id", "employee_id", "work_date", "hours", "copies"
+        )
     )

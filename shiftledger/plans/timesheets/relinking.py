@@ -35,7 +35,7 @@ def _find_links(db: Database) -> DataFrame:
     searched = _search_by_day(db, unlinked.where("assignment_id IS NULL"))
     return named.unionByName(searched).selectExpr(
         "timesheet_line_id",
-        "CASE candidates WHEN 0 THEN 'unmatched' WHEN 1 THEN 'linked' ELSE 'ambiguous' END AS outcome",
+        "IF(candidates = 1, 'linked', IF(candidates = 0, 'unmatched', 'ambiguous')) AS outcome",
         "candidates",
         "IF(candidates = 1, found_order, order_id) AS order_id",
         "IF(candidates = 1, found_assignment, assignment_id) AS assignment_id",

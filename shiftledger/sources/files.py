@@ -1,4 +1,4 @@
-"""Paths and small marker files, through the same Hadoop file systems that Spark reads and writes."""
+"""Paths and small marker files, on the same Hadoop file systems that Spark reads and writes."""
 
 from __future__ import annotations
 

@@ -43,7 +43,10 @@ def stream_validate_bookings(
     """Sort arriving bookings into `accepted` and `quarantined`; returns all verdicts so far."""
     run = JobRun.standing(spark, "stream_validate_bookings", source, output)
     outcomes = BatchLog(run, "outcomes", "request_id bigint, verdict string, violations string")
-    names = (f"IF(contains(broken_rules, '{rule}'), '{name}', NULL)" for rule, name in _VIOLATIONS.items())
+    names = (
+        f"IF(contains(broken_rules, '{rule}'), '{name}', NULL)"
+        for rule, name in _VIOLATIONS.items()
+    )
     labels = {
         "violations": F.expr(f"concat_ws(',', {', '.join(names)})"),
         "verdict": F.when(succeeded(), verdicts.ACCEPTED).otherwise("quarantined"),
@@ -66,7 +69,7 @@ def stream_validate_bookings(
 def stream_admit_assignments(
     spark: SparkSession, source: Source, output: Output = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Sort arriving assignment requests into `accepted` and `rejected`; returns all verdicts so far.
+    """Sort arriving assignments into `accepted` and `rejected`; returns all verdicts so far.
 
     The assignments accepted in earlier batches count like stored ones, also after a restart.
     """
@@ -109,7 +112,7 @@ def stream_order_audit(
         )
         audit.append(batch, requests.order_log_entries(steps))
         latest = amendments.final_values(steps).select(*carried, F.lit(batch).alias("batch"))
-        state.merge(batch, latest, _newest_per_order)
+        state.merge(latest, _newest_per_order, batch)
         return decided
 
     _follow_feed(run, AMEND_ORDER, log_amendments, outcomes, files_per_batch)
@@ -126,7 +129,8 @@ def _follow_feed(
     """Decide each request of a kind once, however often and however late it is delivered again."""
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        outcomes.append(batch, decide(first_deliveries(arrivals, outcomes.read(before=batch)), batch))
+        new = first_deliveries(arrivals, outcomes.read(before=batch))
+        outcomes.append(batch, decide(new, batch))
 
     feed = read_stream(run.db, "write_request", files_per_batch)
     consume(run, requests.of_kind(feed, kind), handle)

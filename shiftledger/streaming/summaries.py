@@ -48,7 +48,7 @@ def stream_billable_hours(
     report = LiveTable(run, "billable_hours", _BILLABLE_SCHEMA, by_month)
 
     def add_lines(lines: DataFrame, batch: int) -> None:
-        report.merge(batch, client_months(run.db, lines), sum_by_client_month)
+        report.merge(client_months(run.db, lines), sum_by_client_month, batch)
 
     needed = ["timesheet_id", "order_id", "work_date", "hours", "pay_type_id"]
     consume(run, read_stream(run.db, "timesheet_line", files_per_batch).select(*needed), add_lines)
@@ -74,7 +74,7 @@ def stream_order_replica(
             "new_data IS NULL AS is_deleted",
             "image.*",
         )
-        replica.merge(batch, changes, _latest_per_key)
+        replica.merge(changes, _latest_per_key, batch)
 
     log = read_stream(run.db, "change_log", files_per_batch)
     consume(run, entries_about(log, ORDER_IMAGE), apply_entries)
@@ -113,7 +113,7 @@ def stream_filled_orders(
         arrivals = assignments.selectExpr(
             "order_id", "assignment_id", "created_at", "1L AS rank", "1L AS assigned_count"
         )
-        touched = earliest.merge(batch, arrivals.join(open_orders, "order_id"), _keep_earliest)
+        touched = earliest.merge(arrivals.join(open_orders, "order_id"), _keep_earliest, batch)
         filling = earliest.read(touched).where("rank = headcount_requested")
         renamed = {"assignment_id": "filling_assignment_id", "created_at": "filled_at"}
         filled.replace(filling.withColumnsRenamed(renamed), touched)
@@ -125,7 +125,8 @@ def stream_filled_orders(
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*rows.drop("key_value", "entries").columns), "last_change_id")
-    merged = rows.groupBy("key_value").agg(F.sum("entries").alias("entries"), latest.alias("latest"))
+    entries = F.sum("entries").alias("entries")
+    merged = rows.groupBy("key_value").agg(entries, latest.alias("latest"))
     return merged.select("key_value", "entries", "latest.*")
 
 

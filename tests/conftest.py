@@ -29,7 +29,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def scattered_session(spark):
-    """Makes sessions that treat small data as a cluster treats large: split, and never broadcast."""
+    """Makes sessions that treat small data like large: split up, and never broadcast."""
 
     def make():
         session = spark.newSession()

@@ -28,7 +28,7 @@ SIZES = {
     "invoice_line_id": 90,
     "change_log_id": 260,
 }
-REQUEST_SHARES = {"assign": 5, "set_status": 4, "book_hours": 3, "amend_order": 3, "delete_order": 2}
+KIND_WEIGHTS = {"assign": 5, "set_status": 4, "book_hours": 3, "amend_order": 3, "delete_order": 2}
 IDENTIFIERS = ["", "Győr-1", " 8123 ", "x" * 99 + "😀", "y" * 150, *map(str, range(20))]
 
 _NAMES = ["Éva", " Éva ", "éva", "😀" * 80, "", "Kft", "KFT  ", "O'Neil", *"ABCDEFGHIJKL"]
@@ -117,7 +117,8 @@ class _Draw(random.Random):
     def value(self, name, sql_type, row, reach):
         """A value for a column. References go up to `reach` times the size of their table."""
         if name in SIZES:
-            usual, bad = [1 if self.rarely(1 / 3) else self.randint(1, int(SIZES[name] * reach))], [2**40]
+            key = 1 if self.rarely(1 / 3) else self.randint(1, int(SIZES[name] * reach))
+            usual, bad = [key], [2**40]
         elif name in _VALUES:
             usual, bad = _VALUES[name]
         elif name in _PERIOD_STARTS:
@@ -159,14 +160,15 @@ class _Draw(random.Random):
             fields["HourlyRateHuf"] = self.choice(_VALUES["hourly_rate_huf"][0])
         fields["HourlyRateHuf"] = float(fields["HourlyRateHuf"])
         if self.rarely(0.15):
-            unreadable = self.choice(["OrderStatusId", "HeadcountRequested", "EndDate", "HourlyRateHuf"])
+            typed = ["OrderStatusId", "HeadcountRequested", "EndDate", "HourlyRateHuf"]
+            unreadable = self.choice(typed)
             fields[unreadable] = self.choice(["soon", 10**12, [1], {"a": 1}, None])
         text = json.dumps(fields, default=str, ensure_ascii=self.rarely(0.5)).replace("/", "\\/")
         damaged = [None, None, text[:60], text + "}", text + text, f"[{text}]", "", "null", "{}"]
         return self.choice([*damaged, "{'OrderId': 1}"]) if self.rarely(0.2) else text
 
     def request(self, number):
-        shares = [REQUEST_SHARES.get(kind.name, 1) for kind in REQUEST_KINDS]
+        shares = [KIND_WEIGHTS.get(kind.name, 1) for kind in REQUEST_KINDS]
         (kind,) = self.choices(REQUEST_KINDS, shares)
         row = {
             "request_id": 2**33 + 3 * number,

@@ -49,11 +49,12 @@ def check_order_values(values):
 
 
 class OneByOne:
-    """Tables as dictionaries by key. Each method named after a kind returns the affected row's id."""
+    """Tables as dictionaries by key. Each method named after a kind returns the affected id."""
 
     def __init__(self, tables):
         self.tables = {
-            name: {row[TABLES[name].key]: row for row in deepcopy(rows)} for name, rows in tables.items()
+            name: {row[TABLES[name].key]: row for row in deepcopy(rows)}
+            for name, rows in tables.items()
         }
         self.last_ids = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.order_changes = []
@@ -74,7 +75,8 @@ class OneByOne:
         spec = TABLES[table]
         key = self.last_ids[table] = self.last_ids[table] + 1
         values |= dict.fromkeys(["created_at", "modified_at"], request["requested_at"])
-        self.tables[table][key] = {name: values.get(name) for name in spec.columns} | {spec.key: key}
+        values[spec.key] = key
+        self.tables[table][key] = {name: values.get(name) for name in spec.columns}
         return key
 
     def find(self, table, key, verdict="unknown_reference"):
@@ -87,14 +89,15 @@ class OneByOne:
     def check_free(self, wanted):
         for other in self.tables["job_assignment"].values():
             if other is not wanted and other["employee_id"] == wanted["employee_id"]:
-                refuse_if(other["assignment_status_id"] in LIVE and overlap(other, wanted), "overlap")
+                is_live = other["assignment_status_id"] in LIVE
+                refuse_if(is_live and overlap(other, wanted), "overlap")
 
     def register_client(self, request):
         name = needs(request, "company_name")["company_name"]
         refuse_if(len(name) > 200, "bad_value")
         refuse_if(self.holds("client_company", "name", name), "duplicate")
-        tax = digest(request["raw_identifier"])
-        return self.insert("client_company", request, name=name, tax_number_hash=tax, is_active=True)
+        values = {"name": name, "tax_number_hash": digest(request["raw_identifier"])}
+        return self.insert("client_company", request, is_active=True, **values)
 
     def save_person(self, request):
         values = given(request, *CONTACT_LIMITS, "consent_to_contact")
@@ -102,11 +105,13 @@ class OneByOne:
             needs(request, "given_name", "family_name")
         else:
             self.find("person", request["person_id"], "not_found")
-        refuse_if(any(len(values.get(name, "")) > n for name, n in CONTACT_LIMITS.items()), "bad_value")
+        for name, limit in CONTACT_LIMITS.items():
+            refuse_if(len(values.get(name, "")) > limit, "bad_value")
         if request["person_id"] is None:
             defaults = {"is_demo_data": True, "consent_to_contact": False}
             return self.insert("person", request, **defaults | values)
-        self.tables["person"][request["person_id"]].update(values, modified_at=request["requested_at"])
+        person = self.tables["person"][request["person_id"]]
+        person.update(values, modified_at=request["requested_at"])
         return request["person_id"]
 
     def onboard(self, request):
@@ -119,7 +124,8 @@ class OneByOne:
         return self.insert("employee", request, employee_status_id=2, **values)
 
     def create_order(self, request):
-        values = needs(request, *TABLES["job_order"].columns[2:5], *TABLES["job_order"].columns[6:10])
+        values = needs(request, "client_company_id", "client_site_id", "job_role_id")
+        values |= needs(request, "headcount_requested", "start_date", "end_date", "hourly_rate_huf")
         values |= given(request, "notes")
         check_order_values(values)
         self.find("client_company", values["client_company_id"])
@@ -181,7 +187,8 @@ class OneByOne:
         refuse_if(values["pay_type_id"] not in CODES, "unknown_reference")
         self.find("timesheet", values["timesheet_id"])
         if "assignment_id" in values:
-            values.setdefault("order_id", self.find("job_assignment", values["assignment_id"])["order_id"])
+            assignment = self.find("job_assignment", values["assignment_id"])
+            values.setdefault("order_id", assignment["order_id"])
         if "order_id" in values:
             self.find("job_order", values["order_id"])
         return self.insert("timesheet_line", request, **values)
@@ -190,7 +197,8 @@ class OneByOne:
         """The lines of a client's invoice for a period, with their net amounts."""
         hours = Counter()
         for line in self.tables["timesheet_line"].values():
-            if line["timesheet_id"] in self.tables["timesheet"] and start <= line["work_date"] <= end:
+            has_header = line["timesheet_id"] in self.tables["timesheet"]
+            if has_header and start <= line["work_date"] <= end:
                 hours[line["order_id"]] += line["hours"] * MULTIPLIERS.get(line["pay_type_id"], 0)
         lines = [
             {
@@ -203,7 +211,8 @@ class OneByOne:
             for key, order in sorted(self.tables["job_order"].items())
             if order["client_company_id"] == client and hours[key] > 0
         ]
-        refuse_if(any(not line["quantity"] or line["unit_price_huf"] < 0 for line in lines), "bad_value")
+        for line in lines:
+            refuse_if(line["quantity"] == 0 or line["unit_price_huf"] < 0, "bad_value")
         refuse_if(sum(line["line_net_huf"] for line in lines) >= 10**12, "bad_value")
         return lines
 

@@ -28,10 +28,11 @@ def test_the_fortnightly_run_bills_or_rejects_every_client(any_session, messy, o
     for client in model.tables["client_company"]:
         with suppress(Refused):
             invoices[client] = model.invoice_lines(client, date(2025, 11, 17), date(2025, 11, 30))
-    lines = fortnight_billing_run(any_session, messy, output).orderBy("client_company_id", "order_id")
+    billed = fortnight_billing_run(any_session, messy, output)
+    lines = billed.orderBy("client_company_id", "order_id")
 
     headers = added_rows(any_session, messy, output, "invoice")
-    assert [(row["client_company_id"], row["total_net_huf"], row["due_date"]) for row in headers] == [
+    assert [(h["client_company_id"], h["total_net_huf"], h["due_date"]) for h in headers] == [
         (client, sum(line["line_net_huf"] for line in own), date(2025, 12, 16))
         for client, own in invoices.items()
     ]
@@ -41,7 +42,8 @@ def test_the_fortnightly_run_bills_or_rejects_every_client(any_session, messy, o
         for line in invoices[header["client_company_id"]]
     ]
     numbers = {row["invoice_number"] for row in headers}
-    assert len(numbers - {row["invoice_number"] for row in model.tables["invoice"].values()}) == len(headers)
+    stored_numbers = {row["invoice_number"] for row in model.tables["invoice"].values()}
+    assert len(numbers - stored_numbers) == len(headers)
     assert all(re.fullmatch("INV-20251201-[0-9A-F]{6,}", number) for number in numbers)
     rejected = {row["client_company_id"] for row in read_rows(output / "rejected_clients")}
     assert rejected == model.tables["client_company"].keys() - invoices.keys()
@@ -49,13 +51,14 @@ def test_the_fortnightly_run_bills_or_rejects_every_client(any_session, messy, o
 
 def test_a_rejected_client_gets_the_rule_that_its_invoice_breaks(spark, export, output):
     rates = [1, -1, Decimal("9999999999.99"), -1]
-    bookings = [(1, "0.01", 2), (1, "-0.01", 1), (2, "8", 1), (3, "999", 1), (4, "8", 1), (4, "-8", 1)]
+    bookings = [(1, "0.01", 2), (1, "-0.01", 1), (2, 8, 1), (3, 999, 1), (4, 8, 1), (4, -8, 1)]
     source = export(
         client_company=[{}] * 4,
-        job_order=[{"client_company_id": n, "hourly_rate_huf": rate} for n, rate in enumerate(rates, 1)],
+        job_order=[{"client_company_id": n, "hourly_rate_huf": r} for n, r in enumerate(rates, 1)],
         timesheet=[{}],
         timesheet_line=[
-            {"order_id": order, "hours": Decimal(hours), "pay_type_id": pay} for order, hours, pay in bookings
+            {"order_id": order, "hours": Decimal(hours), "pay_type_id": pay}
+            for order, hours, pay in bookings
         ],
     )
     assert fortnight_billing_run(spark, source, output, issue_date=date(2025, 1, 2)).isEmpty()
@@ -79,7 +82,8 @@ def test_a_cycle_whose_written_lines_do_not_add_up_is_not_published(spark, messy
 def test_recomputed_totals_are_off_only_where_they_overflow(spark, messy, output):
     assert not recompute_invoice_totals(spark, messy, output).isEmpty()
     overflowing = {row["invoice_id"] for row in read_rows(output / "overflowing")}
-    assert overflowing and by_key(reconcile_invoices(spark, output).where("diff != 0")).keys() == overflowing
+    still_off = by_key(reconcile_invoices(spark, output).where("diff != 0"))
+    assert overflowing and still_off.keys() == overflowing
     assert "line_net_huf" in read_rows(output / "invoice_line")[0]
     assert recompute_invoice_totals(spark, output).isEmpty()
 
@@ -89,8 +93,10 @@ def test_late_hours_are_merged_once_and_touch_only_their_month(spark, export, ou
         worked = {"work_date": date(2025, month, 1), "created_at": datetime(2025, booked, 2)}
         return {"timesheet_line_id": number, "order_id": 1, "hours": number, **worked}
 
-    source = export(job_order=[{}], timesheet=[{}], timesheet_line=[line(1, 5, 11), line(2, 5, 5), line(4, 6, 6)])
-    assert bag(merge_late_hours(spark, source, output)) == {(1, "2025-05", "updated", 1, 2, 3, 2, 3): 1}
+    lines = [line(1, 5, 11), line(2, 5, 5), line(4, 6, 6)]
+    source = export(job_order=[{}], timesheet=[{}], timesheet_line=lines)
+    (merged,) = merge_late_hours(spark, source, output).collect()
+    assert merged == (1, "2025-05", "updated", 1, 2, 3, 2, 3)
     files_of_may = set(output.glob("summary/*/month=2025-05/*"))
 
     add_file(source, "timesheet_line", [line(8, 6, 11)])

@@ -24,8 +24,10 @@ def comparable(rows):
 
 
 def expected_image(order):
+    if order is None:
+        return None
     names = [name for name in ORDER_IMAGE.columns if name != "order_number"]
-    return order and {json_name(name): str(order[name]) for name in names if order[name] is not None}
+    return {json_name(name): str(order[name]) for name in names if order[name] is not None}
 
 
 def logged_image(text):
@@ -42,14 +44,14 @@ def assert_equals_one_by_one(spark, tables, source, output, result):
     assert {row.request_id: (row.verdict, row.row_id) for row in result.collect()} == expected
     for spec in STORED_TABLES:
         if spec is not CHANGE_LOG:
-            assert comparable(table(spark, output, spec.name)) == comparable(model.tables[spec.name])
-    assert [
-        (row["change_at"], row["change_by"], logged_image(row["old_data"]), logged_image(row["new_data"]))
-        for row in added_rows(spark, source, output, "change_log")
-    ] == [
-        (call["requested_at"], call["requested_by"], expected_image(before), expected_image(after))
-        for call, before, after in model.order_changes
-    ]
+            written = table(spark, output, spec.name)
+            assert comparable(written) == comparable(model.tables[spec.name])
+    entries = added_rows(spark, source, output, "change_log")
+    for entry, (call, before, after) in zip(entries, model.order_changes, strict=True):
+        assert entry["change_at"] == call["requested_at"]
+        assert entry["change_by"] == call["requested_by"]
+        assert logged_image(entry["old_data"]) == expected_image(before)
+        assert logged_image(entry["new_data"]) == expected_image(after)
     failed = sorted(number for number, (_, row_id) in expected.items() if row_id is None)
     assert sorted(row["request_id"] for row in read_rows(output / "rejected")) == failed
     return expected
@@ -60,7 +62,8 @@ def test_messy_feed_with_a_stop(scattered_session, export, output):
     source = export(**tables)
     with stopped_before("steps/invoices"):
         apply_request_feed(spark, source, output)
-    assert_equals_one_by_one(spark, tables, source, output, apply_request_feed(spark, source, output))
+    result = apply_request_feed(spark, source, output)
+    assert_equals_one_by_one(spark, tables, source, output, result)
 
 
 def test_chain_through_deletions_and_new_ids(spark, export, output):

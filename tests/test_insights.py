@@ -30,12 +30,14 @@ def test_repeats_and_row_order_do_not_move_a_large_estimate(spark, scattered_ses
     workers = range(1, 40_001)
     lines = [{"timesheet_id": worker, "order_id": 1} for worker in workers]
     tables = {"job_order": [{}], "timesheet": [{"employee_id": worker} for worker in workers]}
-    once, repeated = (
-        bag(estimates.approx_workers_per_client(session, export(**tables, timesheet_line=rows)), "approx_workers")
-        for session, rows in ((spark, lines), (scattered_session(), lines[::-3] + lines))
-    )
-    ((estimate,),) = once
-    assert once == repeated and estimate == pytest.approx(len(workers), rel=0.05)
+
+    def estimate(session, rows):
+        result = estimates.approx_workers_per_client(session, export(**tables, timesheet_line=rows))
+        return [row.approx_workers for row in result.collect()]
+
+    once = estimate(spark, lines)
+    assert once == pytest.approx([len(workers)] * 2, rel=0.05)
+    assert once == estimate(scattered_session(), lines[::-3] + lines)
 
 
 def test_delay_quantiles_are_within_two_per_mille(scattered_session, samples):
@@ -66,7 +68,8 @@ def test_busy_orders_stand_out_among_more_than_the_sketch_can_hold(spark, export
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_rates_beat_the_average_of_the_role(spark, samples, scale):
-    orders = [o for o in read_rows(samples / scale / "job_order.parquet") if o["hourly_rate_huf"] > 0]
+    stored = read_rows(samples / scale / "job_order.parquet")
+    orders = [order for order in stored if order["hourly_rate_huf"] > 0]
     known, held_out = defaultdict(list), []
     for order in orders:
         if order["start_date"] < date(2025, 9, 1):
@@ -74,10 +77,13 @@ def test_rates_beat_the_average_of_the_role(spark, samples, scale):
         else:
             held_out.append(order)
     usual = {role: mean(rates) for role, rates in known.items()}
-    baseline = mean(abs(o["hourly_rate_huf"] - usual.get(o["job_role_id"], usual[1])) for o in held_out)
+    baseline = mean(
+        abs(o["hourly_rate_huf"] - usual.get(o["job_role_id"], usual[1])) for o in held_out
+    )
     predicted = predict_hourly_rate(spark, samples / scale).collect()
     assert len(predicted) == len(held_out)
-    assert mean(abs(float(actual) - guess) for _, actual, guess in predicted) <= 0.6 * float(baseline)
+    error = mean(abs(float(actual) - guess) for _, actual, guess in predicted)
+    assert error <= 0.6 * float(baseline)
 
 
 @pytest.mark.parametrize(("scale", "least_auc"), [("sf0.01", 0.6), ("sf0.1", 0.7)])
@@ -94,14 +100,12 @@ def test_cancelled_orders_score_higher(spark, samples, scale, least_auc):
     ("predict", "label"),
     [(predict_hourly_rate, "hourly_rate_huf"), (predict_order_cancellation, "order_status_id")],
 )
-def test_predictions_ignore_their_own_labels_and_cope_with_the_unseen(spark, samples, export, predict, label):
+def test_an_unseen_order_is_predicted_without_its_label(spark, samples, export, predict, label):
     history = read_rows(samples / "sf0.001/job_order.parquet")
     strange = {"order_id": -1, "job_role_id": 99, "client_company_id": -1, "client_site_id": -1}
     strange |= {"headcount_requested": -5, "start_date": date.max}
-    one, other = (
-        {row[0]: row[2] for row in predict(spark, export(job_order=[*history, strange | {label: value}])).collect()}
-        for value in (1, 4)
-    )
+    sources = (export(job_order=[*history, strange | {label: value}]) for value in (1, 4))
+    one, other = ({row[0]: row[2] for row in predict(spark, s).collect()} for s in sources)
     assert one == other and 0 < one[-1] < 10_000
 
 
@@ -132,7 +136,8 @@ def test_the_forecast_beats_the_weekly_average(spark, samples):
 
 
 def test_a_forecast_sees_nothing_of_its_own_weeks(spark, export):
-    lines = [(1, date(2025, 8, 31), 10), (1, date(2025, 9, 1), 3), (1, date(2025, 9, 2), 25), (2, date(2025, 9, 1), 8)]
+    sunday, monday = date(2025, 8, 31), date(2025, 9, 1)
+    lines = [(1, sunday, 10), (1, monday, 3), (1, monday, 25), (2, monday, 8)]
     source = export(
         job_order=[{"job_role_id": 1}, {"job_role_id": 2}],
         timesheet_line=[dict(zip(("order_id", "work_date", "hours"), line)) for line in lines],
@@ -152,7 +157,8 @@ def test_planted_faults_head_the_review_list(spark, export):
         10: ("reversals", {"hours": -8}),
     }
     lines = [
-        {"timesheet_id": sheet, "work_date": day, "hours": 6 + sheet % 3, "pay_type_id": 1 + sheet % 2}
+        {"timesheet_id": sheet, "work_date": day}
+        | {"hours": 6 + sheet % 3, "pay_type_id": 1 + sheet % 2}
         | (faults[sheet][1] if sheet in faults and day == week[0] else {})
         for sheet in range(1, 301)
         for day in week

@@ -48,7 +48,7 @@ def test_each_request_is_appended_or_rejected_once(spark, messy, output, job, ta
     ("job", "stop"),
     [("staffing_cycle", "change_log_appended"), ("close_billing_cycle", "invoice_line_appended")],
 )
-def test_a_stopped_job_publishes_nothing_and_a_rerun_completes_it(spark, messy, tmp_path, job, stop):
+def test_a_stop_publishes_nothing_and_a_rerun_completes(spark, messy, tmp_path, job, stop):
     smooth, resumed = tmp_path / "smooth", tmp_path / "resumed"
     expected = bag(JOBS[job](spark, messy, smooth))
     with stopped_before(stop):

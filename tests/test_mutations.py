@@ -47,7 +47,7 @@ def test_all_constraints_are_declared():
 
 def test_defaults_fill_omitted_columns_but_not_explicit_nulls(spark):
     assert badges(spark, (1, "a")).collect() == [(1, "a", 0, None, "desk", MORNING.now)]
-    explicit = spark.createDataFrame([(1, "a", None)], "badge_id int, label string, issued_by string")
+    explicit = badges(spark, (1, "a")).selectExpr("badge_id", "label", "NULL AS issued_by")
     assert apply_defaults(explicit, BADGE, MORNING).first().issued_by is None
     with pytest.raises(ValueError, match="label"):
         apply_defaults(explicit.drop("label"), BADGE, MORNING)
@@ -60,7 +60,7 @@ def test_judge_names_every_broken_rule(spark, export):
         ("ab ", Decimal(100), 1): ("bad_value", "too_long:label,overflow:deposit"),
         ("", Decimal(0), 2): ("unknown_reference", "unknown:person_id"),
     }
-    rows = spark.createDataFrame(list(cases), "label string, deposit decimal(9,2), person_id bigint")
+    rows = spark.createDataFrame(list(cases), "label string, deposit decimal(9,2), person_id long")
     judged = judge(Database.open(spark, export(person=[{}])), rows, BADGE)
     assert {row[:3]: row[3:] for row in judged.collect()} == cases
 

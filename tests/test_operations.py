@@ -1,4 +1,4 @@
-"""Loading, checking, publishing and exporting a whole database, from Python and the command line."""
+"""Loading, checking, publishing and exporting a whole database, also from the command line."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -60,7 +60,8 @@ def test_an_export_stands_alone_and_remembers_decided_requests(spark, messy, tmp
 def test_the_sql_overlap_test_is_false_on_null(spark, messy):
     register_views(spark, messy)
     day = "DATE '2025-03-10'"
-    calls = [f"periods_overlap({day} - 5, {day}, {start}, {day} + 5)" for start in (day, f"{day} + 1", "NULL")]
+    starts = day, f"{day} + 1", "NULL"
+    calls = [f"periods_overlap({day} - 5, {day}, {start}, {day} + 5)" for start in starts]
     assert spark.sql(f"SELECT {', '.join(calls)}").first() == (True, False, False)
 
 
@@ -78,7 +79,7 @@ def test_a_resumed_report_pack_equals_the_single_reports(spark, messy, output):
 def test_extracts_hold_no_contacts_and_replace_earlier_ones(spark, messy, export, output):
     publish_role_extracts(spark, messy, output)
     assert {path.parent.name for path in output.glob("*/*/")} == {"readonly", "payroll", "finance"}
-    columns = {name for folder in output.glob("*/*/") for name in pq.read_table(folder).column_names}
+    columns = {name for file in output.rglob("*.parquet") for name in pq.read_schema(file).names}
     assert not [name for name in columns if name in ("email", "phone") or name.endswith("hash")]
     republished = publish_role_extracts(spark, export(invoice=[{}]), output)
     assert bag(republished.where("row_count > 0"), "dataset", "row_count") == {("invoice", 1): 1}
@@ -87,7 +88,8 @@ def test_extracts_hold_no_contacts_and_replace_earlier_ones(spark, messy, export
 def test_the_runbook_writes_its_findings_and_the_refreshed_orders(spark, messy, output):
     for control, _, found in control_runbook(spark, messy, output).collect():
         assert len(read_rows(output / "findings" / control)) == found
-    assert read_rows(output / "row_counts")[0]["job_order"] == len(table(spark, output, "job_order"))
+    (counts,) = read_rows(output / "row_counts")
+    assert counts["job_order"] == len(table(spark, output, "job_order"))
     assert JOBS["fillable_orders"](spark, output).isEmpty()
 
 

@@ -149,9 +149,8 @@ def test_claims_are_decided_one_by_one(spark, seed, keys):
 
 
 def test_a_chain_longer_than_an_arrow_batch_alternates(spark):
-    chain = spark.range(25_000).selectExpr(
-        "id", "1 AS key", "date_from_unix_date(id) start_date", "date_from_unix_date(id + 1) end_date"
-    )
+    days = "date_from_unix_date(id) AS start_date", "date_from_unix_date(id + 1) AS end_date"
+    chain = spark.range(25_000).selectExpr("id", "1 AS key", *days)
     flagged = flag_blocked_claims(chain, "key", "id")
     assert flagged.where("blocked = (id % 2 = 1)").count() == 25_000
 
@@ -164,8 +163,8 @@ def test_matching_is_valid_maximal_and_repeatable(spark, scattered_session):
     demands += [{"id": 1000 + n, "key": 2, **crowd} for n in range(25)]
 
     def match(session, step):
-        wanted = session.createDataFrame(demands[::step], PERIODS).withColumnRenamed("key", "vacancies")
-        return bag(match_periods(session.createDataFrame(offers[::step], PERIODS), "key", wanted, "id"))
+        free, wanted = (session.createDataFrame(r[::step], PERIODS) for r in (offers, demands))
+        return bag(match_periods(free, "key", wanted.withColumnRenamed("key", "vacancies"), "id"))
 
     pairs = match(spark, 1)
     fitting = {

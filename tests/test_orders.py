@@ -1,6 +1,7 @@
 """What the jobs on orders write, and that the audit trail keeps up with them."""
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -26,7 +27,8 @@ def audited(spark, messy, tmp_path_factory):
     """The messy database with a trail that ends in the current state of every order."""
     folder = tmp_path_factory.mktemp("audited")
     missing = audit_snapshot_diff(spark, messy, folder, actor="auditor").count()
-    assert [row["change_by"] for row in added_rows(spark, messy, folder, "change_log")] == ["auditor"] * missing
+    entries = added_rows(spark, messy, folder, "change_log")
+    assert [entry["change_by"] for entry in entries] == ["auditor"] * missing
     return folder
 
 
@@ -39,8 +41,8 @@ def test_new_orders_get_ids_in_call_order_and_unused_numbers(spark, audited, out
 
     numbers = {order["order_number"].upper() for order in tables["job_order"]}
     for order in added_rows(spark, audited, output, "job_order"):
-        prefix, day, serial = order["order_number"].split("-")
-        assert (prefix, day, serial) == ("ORD", f"{order['created_at']:%Y%m%d}", f"{int(serial, 16):06X}")
+        pattern = f"ORD-{order['created_at']:%Y%m%d}-[0-9A-F]{{6}}"
+        assert re.fullmatch(pattern, order["order_number"])
         assert order["order_number"] not in numbers and order["modified_at"] == order["created_at"]
         numbers.add(order["order_number"])
     assert audit_snapshot_diff(spark, output).isEmpty()
@@ -50,7 +52,8 @@ def test_amendments_form_an_unbroken_trail(spark, audited, output):
     amended = by_key(amend_orders(spark, audited, output))
     counts = {key: row.pop("amendments") for key, row in amended.items()}
     before = table(spark, audited, "job_order")
-    assert table(spark, output, "job_order") == {k: row | amended.get(k, {}) for k, row in before.items()}
+    expected = {key: row | amended.get(key, {}) for key, row in before.items()}
+    assert table(spark, output, "job_order") == expected
 
     entries = added_rows(spark, audited, output, "change_log")
     assert len(entries) == sum(counts.values()) > len(counts)
@@ -63,7 +66,8 @@ def test_amendments_form_an_unbroken_trail(spark, audited, output):
 
 
 def test_deleted_orders_leave_the_table_and_the_replayed_trail(spark, audited, output):
-    deleted = by_key(delete_orders(spark, audited, output).where("verdict = 'deleted'").select("order_id"))
+    receipts = delete_orders(spark, audited, output).collect()
+    deleted = [row.order_id for row in receipts if row.verdict == "deleted"]
     before, after = table(spark, audited, "job_order"), table(spark, output, "job_order")
     assert deleted and after == {key: row for key, row in before.items() if key not in deleted}
     entries = added_rows(spark, audited, output, "change_log")

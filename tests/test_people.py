@@ -41,7 +41,8 @@ def test_the_hashed_feed_keeps_all_but_the_identifiers(spark, messy, output):
 def test_a_synthetic_identity_depends_only_on_id_and_seed(spark, export, messy):
     crowd = by_key(privacy.pseudonymize_persons(spark, export(person=[{}] * 1000)))
     for key, row in crowd.items():
-        assert row["email"] == f"{row['given_name']}.{row['family_name']}{key}@example.invalid".lower()
+        mailbox = f"{row['given_name']}.{row['family_name']}{key}".lower()
+        assert row["email"] == f"{mailbox}@example.invalid"
         assert re.fullmatch(r"\+36\d{9}", row["phone"])
         assert row["is_demo_data"] and not row["consent_to_contact"]
         assert row["data_retention_until"] == date(2026, 12, 1)
@@ -58,4 +59,5 @@ def test_retention_leaves_every_employee_their_person(spark, messy, output):
     before, after = table(spark, messy, "person"), table(spark, output, "person")
     assert after == {key: before[key] | row for key, row in remaining.items()}
     gone = before.keys() - after.keys()
-    assert gone and gone.isdisjoint(row["person_id"] for row in table(spark, messy, "employee").values())
+    employed = {row["person_id"] for row in table(spark, messy, "employee").values()}
+    assert gone and gone.isdisjoint(employed)

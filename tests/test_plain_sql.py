@@ -13,7 +13,7 @@ SQL = plain_sql()
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
 def results(request, spark, scattered_session, samples, messy, tmp_path_factory):
-    """A database and the future result of each selected job. Running them together saves minutes."""
+    """A database and the future result of each selected job. Running them together saves time."""
     folder, new_session = {
         "sample": (samples / "sf0.001", spark.newSession),
         "messy": (messy, scattered_session),

@@ -43,7 +43,8 @@ def test_in_strict_mode_one_overlap_cancels_all_changes(spark, messy, output):
 
 def test_in_strict_mode_other_rejects_cancel_nothing(spark, export):
     calls = [{"kind": "set_status", "assignment_id": key, "status_id": 2} for key in (1, 9)]
-    result = set_assignment_status(spark, export(job_assignment=[{}], write_request=calls), strict=True)
+    source = export(job_assignment=[{}], write_request=calls)
+    result = set_assignment_status(spark, source, strict=True)
     assert set(bag(result)) == {(1, "applied", 1, 2), (2, "unknown_reference", None, None)}
 
 
@@ -69,27 +70,31 @@ def test_proposals_fit_are_complete_and_pass_admission(spark, samples, messy, ou
     live = [row for row in assignments if row["assignment_status_id"] in (1, 2)]
     staffed = Counter(row["order_id"] for row in (*live, *proposed.values()))
     employees, orders = table(spark, source, "employee"), table(spark, source, "job_order")
+    vacancies = {key: order["headcount_requested"] - staffed[key] for key, order in orders.items()}
 
     def fits(employee, order):
         return (
             (order["order_status_id"], employee["employee_status_id"]) == (1, 2)
             and max(date(2025, 12, 1), employee["start_date"]) <= order["start_date"]
             and order["start_date"] <= order["end_date"] <= (employee["end_date"] or date.max)
-            and not any(a["employee_id"] == employee["employee_id"] and overlap(a, order) for a in live)
+            and not any(
+                a["employee_id"] == employee["employee_id"] and overlap(a, order) for a in live
+            )
         )
 
     assert proposed
     for key, employee in employees.items():
         if key in proposed:
             order = orders[proposed[key]["order_id"]]
-            assert fits(employee, order) and staffed[order["order_id"]] <= order["headcount_requested"]
+            assert fits(employee, order) and vacancies[order["order_id"]] >= 0
         else:
-            vacant = (o for o in orders.values() if staffed[o["order_id"]] < o["headcount_requested"])
+            vacant = (orders[number] for number, left in vacancies.items() if left > 0)
             assert not any(fits(employee, order) for order in vacant)
 
     folders = Database.open(spark, output).folders
     only_proposals = Database(spark, folders | {"write_request": folders["write_request"][-1:]})
-    assert bag(admit_assignments(spark, only_proposals), "verdict") == {("accepted",): len(proposed)}
+    verdicts = bag(admit_assignments(spark, only_proposals), "verdict")
+    assert verdicts == {("accepted",): len(proposed)}
 
 
 def test_spot_checks_favour_no_assignment(spark, samples):

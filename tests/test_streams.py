@@ -55,7 +55,8 @@ def test_admission_writes_the_assignments_of_the_batch_job(spark, messy, tmp_pat
 def test_validation_writes_good_and_bad_bookings_apart(spark, messy, output):
     verdicts = bag(JOBS["stream_validate_bookings"](spark, messy, output), "request_id", "verdict")
     sides = ("accepted", "quarantined")
-    assert verdicts == Counter((row["request_id"], s) for s in sides for row in read_rows(output / s))
+    written = ((row["request_id"], side) for side in sides for row in read_rows(output / side))
+    assert verdicts == Counter(written)
 
 
 def test_a_stream_follows_the_rows_that_jobs_append(spark, messy, tmp_path, output):

@@ -17,7 +17,8 @@ def test_the_gate_writes_what_it_counts(spark, messy, output):
     for mode in ("abort", "quarantine"):
         for side in ("accepted", "rejected"):
             written = Counter(row["batch_id"] for row in read_rows(output / mode / side))
-            assert written == Counter({b.batch_id: b[f"{side}_rows"] for b in batches if b.mode == mode})
+            counted = {row.batch_id: row[f"{side}_rows"] for row in batches if row.mode == mode}
+            assert written == Counter(counted)
     for row in read_rows(output / "abort" / "rejected"):
         assert (row["verdict"] == "rolled_back") == (row["broken_rules"] == "")
 
@@ -59,4 +60,5 @@ def test_rewriting_a_month_leaves_the_others_untouched(spark, export, output):
     corrected = export(timesheet_line=[may, may, june, june])
     summary = store_lines_by_month(spark, corrected, output, months=["2025-06", "2025-07"])
     assert set(bag(summary, "year_month", "line_count")) == {("2025-05", 1), ("2025-06", 2)}
-    assert files_of_may and set(output.glob("timesheet_line/*/year_month=2025-05/*")) == files_of_may
+    assert files_of_may
+    assert set(output.glob("timesheet_line/*/year_month=2025-05/*")) == files_of_may

@@ -31,7 +31,8 @@ def agency(tmp_path_factory):
         "person": [{"email": "ada@example.invalid", "phone": "+36123456789"}, {}, {}, {}],
         "employee": [{"person_id": number} for number in (1, 2, 3, 4)],
         "job_order": rows(
-            "client_company_id order_status_id headcount_requested start_date end_date hourly_rate_huf",
+            "client_company_id order_status_id headcount_requested start_date end_date "
+            "hourly_rate_huf",
             (1, 1, 2, "02-01", "03-31", 2000),
             (1, 1, 3, "02-01", "03-31", Decimal("1999.99")),
             (2, 1, 1, "02-01", "03-31", 3000),
@@ -84,11 +85,19 @@ def agency(tmp_path_factory):
     ("job", "columns", "expected"),
     [
         ("active_assignments", "assignment_id", ["1", "3", "6"]),
-        ("order_fill_rate", "order_id fill_rate", ["1 100.00", "2 33.33", "3 0.00", "4 0.00", "5 200.00"]),
+        (
+            "order_fill_rate",
+            "order_id fill_rate",
+            ["1 100.00", "2 33.33", "3 0.00", "4 0.00", "5 200.00"],
+        ),
         (
             "billable_hours_monthly",
             "client_company year_month billable_hours net_huf",
-            ["Alfa 2025-02 8.00000 16000.00", "Alfa 2025-03 38.32500 76649.74", "None 2025-03 6.00000 None"],
+            [
+                "Alfa 2025-02 8.00000 16000.00",
+                "Alfa 2025-03 38.32500 76649.74",
+                "None 2025-03 6.00000 None",
+            ],
         ),
         ("billing_rounding_gap", "year_month gap_huf", ["2025-02 0.00", "2025-03 10.00"]),
         ("unstaffed_orders", "order_id", ["4"]),
