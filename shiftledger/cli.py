@@ -6,6 +6,7 @@ Each job's options are the parameters of its function.
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, BooleanOptionalAction, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -61,6 +62,8 @@ def build_parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show the first rows of its result or save all of them."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("shiftledger").setLevel(logging.INFO)
     name, destination = options.pop("job"), options.pop("save")
     result = JOBS[name](build_session(f"shiftledger {name}"), **options)
     if destination is None:

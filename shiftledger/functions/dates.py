@@ -22,6 +22,11 @@ def year_month(day: str) -> Column:
     return F.date_format(day, "yyyy-MM").alias("year_month")
 
 
+def day_bits(day: str) -> Column:
+    """Aggregate: a bit for each day of the month that occurs. Such sets combine with `bit_or`."""
+    return F.expr(f"bit_or(shiftleft(1L, day({day})))")
+
+
 def timestamp_literal(moment: datetime) -> Column:
     """A UTC time in whole seconds, whatever the time zone of the machine or the session."""
     utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())

@@ -22,19 +22,35 @@ def group_limit(spark: SparkSession) -> int:
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the groups above the limit, or None if there is no such group.
 
-    Sizes are estimated, since they only decide how the work is divided and never its result. With
-    too many hot groups to list, the predicate holds for all groups.
+    With too many hot groups to list, the predicate holds for all groups.
     """
-    limit = group_limit(rows.sparkSession)
-    fraction = min(1.0, ROWS_SEEN_AT_LIMIT / limit)
-    group = f"xxhash64({', '.join(keys)})"
-    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.expr(group)).count()
-    hot = sizes.where(f"count > {limit * fraction}").take(MAX_LISTED_GROUPS + 1)
-    if not hot:
-        return None
-    if len(hot) > MAX_LISTED_GROUPS:
+    hashes = _largest_groups(rows, keys)
+    if len(hashes) == MAX_LISTED_GROUPS:
         return F.lit(True)
-    return F.expr(f"{group} IN ({', '.join(f'{row[0]}L' for row in hot)})")
+    return _is_among(keys, hashes) if hashes else None
+
+
+class SaltedKey:
+    """Joins on a foreign key of a large table, with its hot values spread over all partitions.
+
+    Only the other side's rows for those values are copied. Beyond the listed values, which are the
+    hottest, adaptive execution splits what is still skewed.
+    """
+
+    def __init__(self, table: DataFrame, key: str, identity: str) -> None:
+        self._key = key
+        self._identity = identity
+        self._hashes = _largest_groups(table, [key])
+
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of rows from that table to `other`."""
+        if not self._hashes:
+            return rows.join(other, self._key, how)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(_is_among([self._key], self._hashes), partitions).otherwise(1)
+        salted = rows.withColumn("_salt", F.pmod(F.hash(self._identity), salts))
+        copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [self._key, "_salt"], how).drop("_salt")
 
 
 def join_summary(
@@ -51,3 +67,19 @@ def join_summary(
     condition = F.expr(" AND ".join([same_hash, *same_key]))
     lookup = summary.withColumnsRenamed(dict(zip(keys, renamed)))
     return rows.join(lookup, condition, how).drop(*renamed)
+
+
+def _largest_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The key hashes of the largest groups above the limit.
+
+    Sizes are estimated, since they only decide how work is divided and never its result.
+    """
+    limit = group_limit(rows.sparkSession)
+    fraction = min(1.0, ROWS_SEEN_AT_LIMIT / limit)
+    sizes = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
+    hot = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count"))
+    return [key_hash for key_hash, _ in hot.take(MAX_LISTED_GROUPS)]
+
+
+def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})")

@@ -1,15 +1,17 @@
 """Whether the work on file was billed, billed in full, and billed only once."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import total, total_or_zero
-from shiftledger.functions.dates import year_month
-from shiftledger.operators.intervals import overlapping_pairs
-from shiftledger.operators.timeline import daily_as_of
+from shiftledger.functions.dates import month_start, year_month
+from shiftledger.operators.intervals import free_periods, overlapping_pairs
+from shiftledger.operators.skew import SaltedKey
 from shiftledger.plans.billing import work
 from shiftledger.plans.timesheets.lines import counted
-from shiftledger.sources import Database, Source, materialize
+from shiftledger.sources import Database, Source, materialize, scratch_table
 
 _QUANTITY_TOTAL = "decimal(22,2)"
 
@@ -40,15 +42,17 @@ def invoices_against_timesheets(spark: SparkSession, source: Source) -> DataFram
 def unbilled_work(spark: SparkSession, source: Source) -> DataFrame:
     """Per order and month, the hours that no invoice for that order covers, and their value."""
     db = Database.open(spark, source)
-    days = work.tally(counted(db, db["timesheet_line"].where("order_id IS NOT NULL")), "work_date")
-    billed = _billed_orders(db).selectExpr(
-        "order_id", "start_date AS work_date", "end_date AS billed_until"
+    uncovered = scratch_table(_uncovered_periods(db))
+    lines = db["timesheet_line"].where("order_id IS NOT NULL")
+    unbilled = (
+        SaltedKey(lines, "order_id", "timesheet_line_id")
+        .join(counted(db, lines), uncovered)
+        .where("work_date >= start_date AND work_date <= end_date")
     )
     return (
-        daily_as_of(days, billed, ["order_id"], "work_date", billed_until=F.max)
-        .where("billed_until IS NULL OR billed_until < work_date")
+        work.tally(unbilled, month_start("work_date").alias("month"))
         .join(work.order_terms(db), "order_id")
-        .groupBy("order_id", year_month("work_date"), "client_company_id")
+        .groupBy("order_id", year_month("month"), "client_company_id")
         .agg(
             F.sum("line_count").alias("line_count"),
             work.total_hours().alias("weighted_hours"),
@@ -72,6 +76,14 @@ def double_billed_orders(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _uncovered_periods(db: Database) -> DataFrame:
+    """The stretches of time before, between and after each order's invoices; usually just two."""
+    all_time = db["job_order"].selectExpr(
+        "order_id", f"DATE '{date.min}' AS start_date", f"DATE '{date.max}' AS end_date"
+    )
+    return free_periods(all_time, _billed_orders(db).where("start_date <= end_date"), "order_id")
+
+
 def _billed_orders(db: Database) -> DataFrame:
     """The `quantity` per stored invoice and order that it bills, with the invoice's period."""
     periods = db["invoice"].selectExpr(

@@ -10,10 +10,11 @@ from shiftledger.functions.dates import month_start, year_month
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.operators.auditing import entries_about
 from shiftledger.operators.numbering import top
+from shiftledger.operators.skew import join_summary
 from shiftledger.operators.timeline import daily_as_of
 from shiftledger.plans.billing import work
 from shiftledger.plans.timesheets.lines import counted, with_header
-from shiftledger.sources import Database, Source
+from shiftledger.sources import Database, Source, materialize, scratch_table
 
 
 def billable_hours_monthly(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,33 +60,32 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
     levels = ["client_company_id", "client_site_id", "job_role_id"]
     orders = work.order_terms(db, "client_site_id", "job_role_id")
     lines = counted(db, db["timesheet_line"])
+    level = F.expr(
+        "CASE grouping_id() WHEN 0 THEN 'role' WHEN 1 THEN 'site' WHEN 3 THEN 'client' "
+        "ELSE 'total' END"
+    )
     amounts = (
         work.tally(lines)
         .join(orders, "order_id")
         .groupBy(*levels)
         .agg(work.total_hours().alias("hours"), work.total_net().alias("net"))
+        .rollup(*levels)
+        .agg(
+            level.alias("level"),
+            total("hours", WEIGHTED_TOTAL).alias("billable_hours"),
+            total("net", MONEY_TOTAL).alias("net_huf"),
+        )
     )
     workers = (
         with_header(db, lines.select("timesheet_id", "order_id").distinct(), "employee_id")
         .select("order_id", "employee_id")
         .distinct()
         .join(orders, "order_id")
-    )
-    level = F.expr(
-        "CASE grouping_id() WHEN 0 THEN 'role' WHEN 1 THEN 'site' WHEN 3 THEN 'client' "
-        "ELSE 'total' END"
-    )
-    return (
-        amounts.unionByName(workers, allowMissingColumns=True)
         .rollup(*levels)
-        .agg(
-            level.alias("level"),
-            total("hours", WEIGHTED_TOTAL).alias("billable_hours"),
-            total("net", MONEY_TOTAL).alias("net_huf"),
-            F.count_distinct("employee_id").alias("workers"),
-        )
-        .select("level", *levels, "billable_hours", "net_huf", "workers")
+        .agg(F.count_distinct("employee_id").alias("workers"))
     )
+    both = join_summary(amounts, workers, levels, "inner")
+    return both.select("level", *levels, "billable_hours", "net_huf", "workers")
 
 
 def billing_rounding_gap(spark: SparkSession, source: Source) -> DataFrame:
@@ -113,10 +113,21 @@ def reprice_at_logged_rate(spark: SparkSession, source: Source) -> DataFrame:
     the end of its work day. Where the trail shows none, the two are the same.
     """
     db = Database.open(spark, source)
-    days = work.tally(counted(db, db["timesheet_line"].where("order_id IS NOT NULL")), "work_date")
+    rates = materialize(_logged_rates(db))
+    extremes = rates.groupBy("order_id").agg(
+        F.min("logged.rate").alias("lowest"), F.max("logged.rate").alias("highest")
+    )
+    changed_orders = scratch_table(
+        db["job_order"]
+        .join(extremes, "order_id")
+        .where("lowest != hourly_rate_huf OR highest != hourly_rate_huf")
+        .select("order_id", "hourly_rate_huf")
+    )
+    days = work.tally(counted(db, db["timesheet_line"]), "work_date")
+    at_stake = days.join(changed_orders, "order_id", "left_semi")
     return (
-        daily_as_of(days, _logged_rates(db), ["order_id"], "work_date", logged=F.max)
-        .join(work.order_terms(db), "order_id")
+        daily_as_of(at_stake, rates, ["order_id"], "work_date", logged=F.max)
+        .join(changed_orders, "order_id")
         .groupBy("order_id", month_start("work_date").alias("month"))
         .agg(
             F.expr("sum(IF(logged.rate != hourly_rate_huf, line_count, 0)) AS repriced_lines"),

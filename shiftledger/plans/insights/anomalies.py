@@ -10,21 +10,18 @@ from shiftledger.operators.numbering import number_rows
 from shiftledger.plans.timesheets.lines import with_header
 from shiftledger.sources import Database, JobRun, Output, Source, materialize
 
-# Tests on single lines. A timesheet's trait of the same name counts the lines that meet the test.
+# Aggregates over a timesheet's lines. For each, a high value is the suspicious one.
 _LINE_TRAITS = {
-    "premium_pay": f"pay_type_id != {PayType.NORMAL}",
-    "weekend_pay_on_weekday": f"pay_type_id = {PayType.WEEKEND} AND weekday(work_date) < 5",
-    "reversals": "hours <= 0",
-}
-# Aggregates over a timesheet's days.
-_DAY_TRAITS = {
     "total_hours": f"CAST(sum(hours) AS {HOURS_TOTAL})",
-    "longest_day": "max(hours)",
-    "lines_in_a_day": "max(lines)",
-    "booking_delay": "max(datediff(date(booked_at), work_date))",
-    "outside_period": "count_if(work_date < period_start OR work_date > period_end)",
+    "longest_shift": "max(hours)",
+    "booking_delay": "max(datediff(date(created_at), work_date))",
+    "premium_pay": f"count_if(pay_type_id != {PayType.NORMAL})",
+    "weekend_pay_midweek": f"count_if(pay_type_id = {PayType.WEEKEND} AND weekday(work_date) < 5)",
+    "reversals": "count_if(hours <= 0)",
+    # One bit per day tells any 64 consecutive days apart, and a timesheet spans 14.
+    "repeated_days": "count(*) - bit_count(bit_or(shiftleft(1L, pmod(unix_date(work_date), 64))))",
 }
-_TRAITS = (*_DAY_TRAITS, *_LINE_TRAITS)
+_TRAITS = (*_LINE_TRAITS, "days_outside_period")
 
 # Traits are measured in whole units up to this value, which bounds the size of the model.
 _HIGHEST_VALUE = 400
@@ -41,18 +38,17 @@ def score_unusual_timesheets(
     """
     run = JobRun.start(spark, "score_unusual_timesheets", source, output)
     sheets = materialize(_describe_timesheets(run.db))
-    pairs = ", ".join(f"'{name}', bigint({name})" for name in _TRAITS)
-    traits = sheets.selectExpr("*", f"stack({len(_TRAITS)}, {pairs}) AS (trait, value)").withColumn(
-        "value", F.expr(f"least(greatest(value, 0), {_HIGHEST_VALUE})")
-    )
+    values = (f"least(greatest(bigint({name}), 0), {_HIGHEST_VALUE})" for name in _TRAITS)
+    traits = sheets.selectExpr("*", f"posexplode(array({', '.join(values)})) AS (trait, value)")
     model = run.write("model", _learn_surprise(traits))
-    shown = ["timesheet_id", "employee_id", "total_hours", "longest_day", "booking_delay"]
+    # The second term is too small to do anything but break ties.
+    strongest = F.expr("max_by(trait, surprise + trait / 1e6) FILTER (WHERE surprise > 0)")
     scored = (
         traits.join(F.broadcast(model), ["peer_group", "trait", "value"])
-        .groupBy(*shown)
+        .groupBy("timesheet_id", "employee_id", "total_hours", "longest_shift", "booking_delay")
         .agg(
             F.sum("surprise").cast("double").alias("score"),
-            F.expr("max(IF(surprise > 0, struct(surprise, trait), NULL)).trait AS main_reason"),
+            F.get(F.lit(list(_TRAITS)), strongest).alias("main_reason"),
         )
     )
     ranked = number_rows(scored, [F.desc("score"), "timesheet_id"], "review_rank")
@@ -61,28 +57,20 @@ def score_unusual_timesheets(
 
 def _describe_timesheets(db: Database) -> DataFrame:
     """Each timesheet's traits, and as `peer_group` the role of its newest order, or 0."""
-    days = (
+    sums = (
         db["timesheet_line"]
-        .groupBy("timesheet_id", "work_date")
-        .agg(
-            F.sum("hours").alias("hours"),
-            F.count("*").alias("lines"),
-            F.max("created_at").alias("booked_at"),
-            F.max("order_id").alias("order_id"),
-            F.max("assignment_id").alias("assignment_id"),
-            *(F.expr(f"count_if({test}) AS {name}") for name, test in _LINE_TRAITS.items()),
-        )
-    )
-    sheets = (
-        with_header(db, days, "employee_id", "period_start", "period_end")
-        .groupBy("timesheet_id", "employee_id")
+        .groupBy("timesheet_id")
         .agg(
-            *(F.expr(sql).alias(name) for name, sql in _DAY_TRAITS.items()),
-            *(F.sum(name).alias(name) for name in _LINE_TRAITS),
+            *(F.expr(sql).alias(name) for name, sql in _LINE_TRAITS.items()),
+            F.min("work_date").alias("first_day"),
+            F.max("work_date").alias("last_day"),
             F.max("order_id").alias("order_id"),
             F.max("assignment_id").alias("assignment_id"),
         )
     )
+    outside = F.expr("greatest(datediff(period_start, first_day), datediff(last_day, period_end))")
+    headed = with_header(db, sums, "employee_id", "period_start", "period_end")
+    sheets = headed.withColumn("days_outside_period", outside)
     linked = db.attach(sheets, "job_assignment", assigned_to="order_id").withColumn(
         "order_id", F.coalesce("order_id", "assigned_to")
     )

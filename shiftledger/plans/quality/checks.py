@@ -76,7 +76,7 @@ def check_unique_keys(
     business_keys = [
         _key_values(db[spec.name], spec, key, exact) for spec in specs for key in spec.unique
     ]
-    found = [_repeated_ids(db[spec.name], spec) for spec in specs]
+    found = list(map_concurrently(spark, partial(_repeated_ids, db), tables).values())
     if business_keys:
         found.append(_shared_values(union_all(business_keys)))
     return union_all(found)
@@ -120,9 +120,17 @@ def _orphans(db: Database, name: str) -> DataFrame:
     )
 
 
-def _repeated_ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def _repeated_ids(db: Database, name: str) -> DataFrame:
+    """The primary keys that occur more than once.
+
+    Usually there are none. Bit sets over blocks of 64 ids prove that with a 64th of the shuffle.
+    """
+    spec, rows = TABLES[name], db[name]
+    extra = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({spec.key} & 63))))")
+    blocks = rows.groupBy(F.shiftright(spec.key, 6)).agg(extra.alias("extra"))
+    suspect = rows.limit(0) if blocks.where("extra > 0").isEmpty() else rows
     return (
-        rows.groupBy(spec.key)
+        suspect.groupBy(spec.key)
         .count()
         .where("count > 1")
         .selectExpr(

@@ -6,20 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import HOURS_TOTAL, total
+from shiftledger.functions.dates import day_bits, month_start
+from shiftledger.model.tables import TABLES
 from shiftledger.operators.findings import named_findings
 from shiftledger.operators.numbering import first_rows
-from shiftledger.operators.skew import join_summary
+from shiftledger.operators.skew import SaltedKey, join_summary
 from shiftledger.plans.timesheets.lines import with_header
-from shiftledger.sources import Database, Source
+from shiftledger.sources import Database, Source, materialize, scratch_table
 
 IS_UNLINKED = "order_id IS NULL OR assignment_id IS NULL"
 
+_PARENT_COLUMNS = {
+    "job_order": ["start_date AS order_start", "end_date AS order_end"],
+    "timesheet": ["period_start", "period_end", "employee_id"],
+    "job_assignment": [
+        "start_date AS assigned_start",
+        "end_date AS assigned_end",
+        "order_id AS assigned_order",
+        "employee_id AS assigned_employee",
+    ],
+}
 _CONTRADICTIONS = {
-    "outside_timesheet": "work_date NOT BETWEEN sheet_start AND sheet_end",
+    "outside_timesheet": "work_date NOT BETWEEN period_start AND period_end",
     "outside_order": "work_date NOT BETWEEN order_start AND order_end",
     "outside_assignment": "work_date NOT BETWEEN assigned_start AND assigned_end",
     "other_order": "order_id != assigned_order",
-    "other_employee": "sheet_employee != assigned_employee",
+    "other_employee": "employee_id != assigned_employee",
 }
 
 
@@ -43,24 +55,11 @@ def unlinked_timesheet_lines(
 def check_line_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Each way in which a booking contradicts its stored timesheet, order or assignment."""
     db = Database.open(spark, source)
-    lines = db.attach(
-        db["timesheet_line"], "job_order", order_start="start_date", order_end="end_date"
-    )
-    lines = db.attach(
-        lines,
-        "timesheet",
-        sheet_start="period_start",
-        sheet_end="period_end",
-        sheet_employee="employee_id",
-    )
-    lines = db.attach(
-        lines,
-        "job_assignment",
-        assigned_start="start_date",
-        assigned_end="end_date",
-        assigned_order="order_id",
-        assigned_employee="employee_id",
-    )
+    lines = stored = db["timesheet_line"]
+    for table, columns in _PARENT_COLUMNS.items():
+        key = TABLES[table].key
+        parents = db[table].selectExpr(key, *columns)
+        lines = SaltedKey(stored, key, "timesheet_line_id").join(lines, parents, "left")
     return named_findings(lines, _CONTRADICTIONS).select("timesheet_line_id", "finding")
 
 
@@ -68,7 +67,7 @@ def daily_hours_over_cap(spark: SparkSession, source: Source, cap: int = 24) ->
     """The days on which an employee's bookings add up to more than the cap on a single line."""
     db = Database.open(spark, source)
     return (
-        with_header(db, db["timesheet_line"], "employee_id")
+        _suspect_lines(db, also=f"hours > {cap}")
         .groupBy("employee_id", "work_date")
         .agg(
             total("hours", HOURS_TOTAL).alias("total_hours"),
@@ -84,7 +83,7 @@ def duplicate_bookings(spark: SparkSession, source: Source) -> DataFrame:
     """The bookings that repeat an earlier one's employee, day, hours, pay type and order."""
     db = Database.open(spark, source)
     content = ["employee_id", "work_date", "hours", "pay_type_id", "order_id"]
-    lines = with_header(db, db["timesheet_line"], "employee_id")
+    lines = materialize(_suspect_lines(db).select("timesheet_line_id", *content))
     repeated = (
         lines.groupBy(*content)
         .agg(F.min("timesheet_line_id").alias("original_line_id"), F.count("*").alias("copies"))
@@ -97,3 +96,29 @@ def duplicate_bookings(spark: SparkSession, source: Source) -> DataFrame:
             "timesheet_line_id", "original_line_id", "employee_id", "work_date", "hours", "copies"
         )
     )
+
+
+def _suspect_lines(db: Database, also: str = "false") -> DataFrame:
+    """All lines, with their `employee_id`, of the months in which an employee books a day twice.
+
+    Months with a line that meets the SQL test `also` are included too. A month has a repeated day
+    exactly if it has more lines than days, which sums per timesheet can tell. Only the lines of
+    such months then have to be brought together by employee.
+    """
+    lines = db["timesheet_line"]
+    month = month_start("work_date")
+    sums = lines.groupBy("timesheet_id", month.alias("month")).agg(
+        day_bits("work_date").alias("days"),
+        F.count("*").alias("lines"),
+        F.bool_or(F.expr(also)).alias("flagged"),
+    )
+    sheets = materialize(with_header(db, sums, "employee_id"))
+    months = (
+        sheets.groupBy("employee_id", "month")
+        .agg(F.expr("any(flagged) OR sum(lines) > bit_count(bit_or(days)) AS suspect"))
+        .where("suspect")
+    )
+    suspects = join_summary(sheets, months, ["employee_id", "month"], "left_semi")
+    wanted = scratch_table(suspects.select("timesheet_id", "month", "employee_id"))
+    owned = SaltedKey(lines, "timesheet_id", "timesheet_line_id").join(lines, wanted)
+    return owned.where("work_date >= month AND work_date <= last_day(month)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import HOURS_TOTAL, WEIGHTED_TOTAL, total, weighted_hours
 from shiftledger.functions.codes import is_known
-from shiftledger.functions.dates import days_before, month_start, year_month
+from shiftledger.functions.dates import day_bits, days_before, month_start, year_month
 from shiftledger.model.codes import PAY_MULTIPLIERS, PayType
 from shiftledger.model.context import RUN_DATE
 from shiftledger.operators.numbering import top
@@ -60,8 +60,7 @@ def payroll_hours_monthly(spark: SparkSession, source: Source) -> DataFrame:
         .where(is_known("pay_type"))
         .groupBy("timesheet_id", month_start("work_date").alias("month"))
         .agg(
-            # With one bit per day of the month, distinct days can be combined like any sum.
-            F.expr("bit_or(shiftleft(1L, day(work_date))) AS days"),
+            day_bits("work_date").alias("days"),
             F.sum("hours").alias("hours"),
             *(_hours_where(f"pay_type_id = {pay}", name) for pay, name in _HOURS_COLUMNS.items()),
         )

@@ -3,6 +3,15 @@
 from shiftledger.sources.database import Database, Source
 from shiftledger.sources.job_run import Changes, JobRun, Output
 from shiftledger.sources.live_table import read_current
-from shiftledger.sources.scratch import materialize
+from shiftledger.sources.scratch import materialize, scratch_table
 
-__all__ = ["Changes", "Database", "JobRun", "Output", "Source", "materialize", "read_current"]
+__all__ = [
+    "Changes",
+    "Database",
+    "JobRun",
+    "Output",
+    "Source",
+    "materialize",
+    "read_current",
+    "scratch_table",
+]

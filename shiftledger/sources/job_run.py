@@ -7,6 +7,7 @@ the changes, and after a stop the same call carries on with the outputs that are
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -20,6 +21,8 @@ from shiftledger.sources.concurrency import map_concurrently
 from shiftledger.sources.database import MANIFEST, Database, Source, no_rows
 from shiftledger.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 OWNER_MARKER = "_run.json"
 
 Output = str | os.PathLike | None
@@ -94,6 +97,7 @@ class JobRun:
         All that this can overwrite is the unfinished output of the very run that it resumes.
         """
         if not self.is_written(name):
+            logger.info("Writing %s", self.path(name))
             writer = rows.write.option("partitionOverwriteMode", "static")
             writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
@@ -144,6 +148,7 @@ class JobRun:
         if changes is not None:
             self.stage(changes)
         files.write_marker(self.spark, self.path(MANIFEST), self.db.folders)
+        logger.info("Published the database in %s", self.folder)
 
 
 def _in_file_order(table: str, rows: DataFrame) -> DataFrame:
@@ -164,4 +169,5 @@ def _claim(db: Database, output: Output, owner: Mapping[str, object]) -> str:
         if files.size(spark, folder) > 0:
             raise OutputInUse(f"{folder} holds other data or another run; choose an empty folder.")
         files.write_marker(spark, marker, owner)
+    logger.info("Running %s in %s", owner["job"], folder)
     return folder

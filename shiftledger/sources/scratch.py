@@ -29,3 +29,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, which outlives the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, for rows that will be joined to a much larger table.
+
+    Spark then knows their true size. If that is below its broadcast threshold, the large table is
+    never shuffled.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "scratch")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -152,8 +152,8 @@ def test_planted_faults_head_the_review_list(spark, export):
     week = [date(2025, 3, 3) + timedelta(day) for day in range(5)]
     faults = {
         7: ("booking_delay", {"created_at": datetime(2025, 9, 1)}),
-        8: ("weekend_pay_on_weekday", {"pay_type_id": 3}),
-        9: ("longest_day", {"hours": 15}),
+        8: ("weekend_pay_midweek", {"pay_type_id": 3}),
+        9: ("longest_shift", {"hours": 15}),
         10: ("reversals", {"hours": -8}),
     }
     lines = [
