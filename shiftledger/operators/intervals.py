@@ -12,12 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftledger.operators.skew import join_summary
+from shiftledger.operators.skew import join_summary, shuffle_partitions
 from shiftledger.operators.timeline import as_of
+from shiftledger.sources import materialize
 
 CELL_DAYS = 32
-TILE_ROWS = 1024
+TILE_ROWS = 512
 MAX_TILES = 4096
+MAX_BROADCAST_CELLS = 100_000
 
 
 def flag_overlaps_with(
@@ -69,29 +71,19 @@ def join_days_to_periods(
 ) -> DataFrame:
     """Pair each row of `days` with the periods of its key that include its day.
 
-    The join key includes a stretch of the calendar, and a crowded stretch is salted into tiles.
-    A period is copied only to stretches that hold days, so an end far in the future costs nothing.
+    The join key includes a cell of the calendar, and a crowded cell is salted into tiles.
+    A period is copied only to cells that hold days, so an end far in the future costs nothing.
     The inputs must share no column but the keys. `days` is read twice.
     """
-
-    def cell(column: str) -> str:
-        return f"unix_date({column}) div {CELL_DAYS}"
-
     cell_keys = [*keys, "_cell"]
-    placed = days.withColumn("_cell", F.expr(cell(day)))
-    cells = placed.groupBy(*cell_keys).agg(
-        F.expr(f"least(ceil(count(*) / {TILE_ROWS}), {MAX_TILES})").alias("_tiles")
+    placed = days.withColumn("_cell", F.expr(_cell_of(day)))
+    tiles = F.expr(f"least(ceil(count(*) / {TILE_ROWS}), {MAX_TILES})").alias("_tiles")
+    cells = materialize(placed.groupBy(*cell_keys).agg(tiles))
+    spread = periods.join(cells, list(keys)).where(
+        f"_cell >= {_cell_of(start)} AND _cell <= {_cell_of(end)}"
     )
-    tile = f"IF(_tiles IS NULL, 0, pmod(xxhash64({', '.join(days.columns)}), _tiles)) AS _tile"
-    crowded = cells.where("_tiles > 1")
-    tiled_days = join_summary(placed, crowded, cell_keys).selectExpr(*placed.columns, tile)
-    tiled_periods = (
-        periods.join(cells, list(keys))
-        .where(f"_cell BETWEEN {cell(start)} AND {cell(end)}")
-        .selectExpr(*periods.columns, "_cell", "explode(sequence(0L, _tiles - 1)) AS _tile")
-    )
-    pairs = tiled_days.join(tiled_periods, [*cell_keys, "_tile"])
-    return pairs.where(f"{day} >= {start} AND {day} <= {end}").drop("_cell", "_tile")
+    pairs = _join_cells(placed, spread, cells.where("_tiles > 1"), cell_keys)
+    return pairs.where(f"{day} >= {start} AND {day} <= {end}").drop("_cell", "_tiles", "_tile")
 
 
 def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -149,5 +141,25 @@ def free_periods(spans: DataFrame, busy: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _cell_of(day: str) -> str:
+    return f"unix_date({day}) div {CELL_DAYS}"
+
+
+def _join_cells(
+    days: DataFrame, periods: DataFrame, crowded: DataFrame, cell_keys: list[str]
+) -> DataFrame:
+    """Join by cell. A crowded cell's days are dealt out to tiles that each get all its periods."""
+    count = crowded.count()
+    if count == 0:
+        return days.join(periods, cell_keys)
+    lookup = F.broadcast(crowded) if count <= MAX_BROADCAST_CELLS else crowded
+    own_tile = f"IF(_tiles IS NULL, 0, pmod(xxhash64({', '.join(days.columns)}), _tiles))"
+    dealt = join_summary(days, lookup, cell_keys).selectExpr(*days.columns, f"{own_tile} AS _tile")
+    copied = periods.selectExpr("*", "explode(sequence(0L, _tiles - 1)) AS _tile")
+    # Few rows can yield very many pairs, so their partitions must not be merged by size.
+    tile, partitions = [*cell_keys, "_tile"], shuffle_partitions(days.sparkSession)
+    return dealt.repartition(partitions, *tile).join(copied.repartition(partitions, *tile), tile)
+
+
 def _suffixed(rows: DataFrame, keys: Sequence[str], suffix: str) -> DataFrame:
     return rows.toDF(*(name if name in keys else name + suffix for name in rows.columns))

@@ -12,6 +12,8 @@ DEFAULT_GROUP_LIMIT = 100_000
 MAX_LISTED_GROUPS = 1000
 # Enough to estimate the size of a group at the limit to within about 5%.
 ROWS_SEEN_AT_LIMIT = 400
+# Salts are hashed to partitions, so it takes several per partition to load them evenly.
+SALTS_PER_PARTITION = 4
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -19,6 +21,11 @@ def group_limit(spark: SparkSession) -> int:
     return max(2, int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the groups above the limit, or None if there is no such group.
 
@@ -42,15 +49,18 @@ class SaltedKey:
         self._identity = identity
         self._hashes = _largest_groups(table, [key])
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+    def join(
+        self, rows: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
         """An inner or left join of rows from that table to `other`."""
+        keys = [self._key, *also_on]
         if not self._hashes:
-            return rows.join(other, self._key, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(_is_among([self._key], self._hashes), partitions).otherwise(1)
+            return rows.join(other, keys, how)
+        spread = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        salts = F.when(_is_among([self._key], self._hashes), spread).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(self._identity), salts))
         copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [self._key, "_salt"], how).drop("_salt")
+        return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_summary(

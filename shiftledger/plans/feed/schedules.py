@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.codes import is_live
 from shiftledger.operators.gate import succeeded
+from shiftledger.operators.intervals import flag_overlaps_with, flag_overlaps_within
 from shiftledger.operators.sequences import latest_before
+from shiftledger.operators.skew import hot_groups, join_summary
 from shiftledger.operators.unions import union_all
+from shiftledger.sources import materialize
 
 # The sweep travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_EMPLOYEE = ["employee_id"]
 _PERIOD = ["employee_id", "start_date", "end_date"]
 _Period = tuple[int, int]
 
@@ -26,8 +30,8 @@ _Period = tuple[int, int]
 def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
     """The `request_id` of each screened new assignment and status change that causes no overlap.
 
-    Between two releases of an employee's days, only the first request for a period can succeed, so
-    the others never reach the sweep. It streams over the rest in call order.
+    A sweep streams over each employee's events in call order. Events are stored live periods, which
+    have no request; new assignments, which have no id yet; and status changes.
     """
     changes = changes.where(succeeded()).select(
         *_PERIOD,
@@ -36,20 +40,14 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
         is_live("old_status_id").alias("was_live"),
         is_live().alias("wants_live"),
     )
-    releases = changes.where("NOT wants_live").selectExpr(
-        "employee_id", "request_id", "request_id AS last_release"
-    )
-    wanted = new.where(succeeded()).select(*_PERIOD, "request_id")
-    firsts = (
-        latest_before(wanted, releases, ["employee_id"], "request_id")
-        .groupBy(*_PERIOD, "last_release")
-        .agg(F.min("request_id").alias("request_id"))
-        .drop("last_release")
-    )
-    involved = wanted.select("employee_id").union(changes.select("employee_id")).distinct()
-    held = stored.where(is_live()).groupBy(*_PERIOD).count()
-    events = union_all([changes, firsts, held.join(involved, "employee_id", "left_semi")])
-    return (
+    releases = changes.where("NOT wants_live")
+    asked = materialize(union_all([changes, _first_claims(new.where(succeeded()), releases)]))
+    employees = asked.select(_EMPLOYEE).distinct()
+    live = join_summary(stored.where(is_live()), employees, _EMPLOYEE, "left_semi")
+    events = union_all([asked, live.groupBy(*_PERIOD).count()])
+    if hot_groups(asked, _EMPLOYEE) is not None:
+        events = _without_foregone(events, live.join(releases, "assignment_id", "left_anti"))
+    claims = (
         events.selectExpr(
             "employee_id",
             "request_id",
@@ -64,6 +62,35 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
         .sortWithinPartitions("employee_id", F.asc_nulls_first("request_id"))
         .mapInArrow(_sweep, "request_id bigint")
     )
+    return claims.union(releases.select("request_id"))
+
+
+def _first_claims(new: DataFrame, releases: DataFrame) -> DataFrame:
+    """Between two releases of an employee's days, only a period's first request can succeed."""
+    turns = releases.selectExpr("employee_id", "request_id", "request_id AS last_release")
+    return (
+        latest_before(new.select(*_PERIOD, "request_id"), turns, _EMPLOYEE, "request_id")
+        .groupBy(*_PERIOD, "last_release")
+        .agg(F.min("request_id").alias("request_id"))
+        .selectExpr(*_PERIOD, "request_id", "true AS wants_live")
+    )
+
+
+def _without_foregone(events: DataFrame, permanent: DataFrame) -> DataFrame:
+    """Settle in parallel all that doesn't depend on order, to spare a hot employee's task.
+
+    A claim fails at any turn if it overlaps another assignment that stays live throughout. An event
+    that overlaps none of the remaining claims can't affect them.
+    """
+    crowded = flag_overlaps_within(permanent, _EMPLOYEE, "crowded")
+    claims = materialize(
+        flag_overlaps_with(events.where("wants_live"), permanent, _EMPLOYEE, "blocked")
+        .join(crowded.select("assignment_id", "crowded"), "assignment_id", "left")
+        .where("NOT coalesce(crowded, blocked)")
+    )
+    others = events.where("wants_live IS NOT TRUE")
+    relevant = flag_overlaps_with(others, claims, _EMPLOYEE, "matters").where("matters")
+    return union_all([claims, relevant])
 
 
 class _Schedule:
@@ -74,24 +101,31 @@ class _Schedule:
         self._is_live: dict[int, bool] = {}
 
     def claim(self, period: _Period) -> bool:
+        """Add a live period unless it overlaps one."""
         start, end = period
         if any(since <= end and start <= until for since, until in reversed(self.live)):
             return False
         self.live[period] += 1
         return True
 
-    def change(self, assignment: int, period: _Period, was_live: bool, wants_live: bool) -> bool:
-        live_now = self._is_live.get(assignment, was_live)
-        if live_now:
+    def release(self, assignment: int, period: _Period, was_live: bool) -> bool:
+        """End an assignment; return whether it had been live."""
+        live_until_now = self._is_live.get(assignment, was_live)
+        self._is_live[assignment] = False
+        if live_until_now:
             self.live[period] -= 1
             if self.live[period] <= 0:
                 del self.live[period]
-        if wants_live and not self.claim(period):
-            if live_now:
-                self.live[period] += 1
-            return False
-        self._is_live[assignment] = wants_live
-        return True
+        return live_until_now
+
+    def activate(self, assignment: int, period: _Period, was_live: bool) -> bool:
+        """Make an assignment live unless it overlaps another, in which case it stays as it is."""
+        live_until_now = self.release(assignment, period, was_live)
+        granted = self.claim(period)
+        if live_until_now and not granted:
+            self.live[period] += 1
+        self._is_live[assignment] = granted or live_until_now
+        return granted
 
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +133,16 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         granted = []
         for event in zip(*batch.to_pydict().values()):
-            employee, request, start, end, copies, assignment, *status = event
+            employee, request, start, end, copies, assignment, was_live, wants_live = event
             if employee != current:
                 current, schedule = employee, _Schedule()
             if request is None:
                 schedule.live[start, end] = copies
+            elif not wants_live:
+                schedule.release(assignment, (start, end), was_live)
             elif assignment is None:
                 if schedule.claim((start, end)):
                     granted.append(request)
-            elif schedule.change(assignment, (start, end), *status):
+            elif schedule.activate(assignment, (start, end), was_live):
                 granted.append(request)
         yield pa.record_batch([pa.array(granted, pa.int64())], ["request_id"])

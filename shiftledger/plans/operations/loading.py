@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.model.codes import CODE_LISTS
-from shiftledger.model.tables import STORED_TABLES, TABLES
+from shiftledger.model.tables import STORED_TABLES, TABLES, WRITE_REQUEST
 from shiftledger.operators.constraints import broken_rules, range_rules, resolve_references
 from shiftledger.operators.unions import row_counts, union_all
 from shiftledger.plans.operations.views import register_views
+from shiftledger.plans.requests import undecided
 from shiftledger.sources import Database, JobRun, Output, Source, files
 from shiftledger.sources.concurrency import map_concurrently
 from shiftledger.sources.database import QUARANTINE_REASON
@@ -43,13 +44,15 @@ def export_database(spark: SparkSession, source: Source, output: Output = None)
     """Write all tables to a folder that stands alone, each sorted for its most common lookups.
 
     The output of a job refers to the folders of the states before it; after an export those can be
-    retired. Returns the number of rows written for each stored table.
+    retired. Decided requests stay behind with their personal data. Returns the number of rows
+    written for each stored table.
     """
     run = JobRun.start(spark, "export_database", source, output)
 
     def export(name: str) -> DataFrame:
         spec = TABLES[name]
-        return run.write(f"{name}.parquet", run.db[name].orderBy(*spec.sort_by, spec.key))
+        rows = undecided(run.db, run.db[name]) if spec is WRITE_REQUEST else run.db[name]
+        return run.write(f"{name}.parquet", rows.orderBy(*spec.sort_by, spec.key))
 
     written = map_concurrently(spark, export, [name for name in TABLES if name in run.db])
     return row_counts({spec.name: written[spec.name] for spec in STORED_TABLES}, "table_name")

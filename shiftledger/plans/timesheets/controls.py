@@ -105,9 +105,8 @@ def _suspect_lines(db: Database, also: str = "false") -> DataFrame:
     exactly if it has more lines than days, which sums per timesheet can tell. Only the lines of
     such months then have to be brought together by employee.
     """
-    lines = db["timesheet_line"]
-    month = month_start("work_date")
-    sums = lines.groupBy("timesheet_id", month.alias("month")).agg(
+    lines = db["timesheet_line"].withColumn("month", month_start("work_date"))
+    sums = lines.groupBy("timesheet_id", "month").agg(
         day_bits("work_date").alias("days"),
         F.count("*").alias("lines"),
         F.bool_or(F.expr(also)).alias("flagged"),
@@ -120,5 +119,5 @@ def _suspect_lines(db: Database, also: str = "false") -> DataFrame:
     )
     suspects = join_summary(sheets, months, ["employee_id", "month"], "left_semi")
     wanted = scratch_table(suspects.select("timesheet_id", "month", "employee_id"))
-    owned = SaltedKey(lines, "timesheet_id", "timesheet_line_id").join(lines, wanted)
-    return owned.where("work_date >= month AND work_date <= last_day(month)")
+    by_timesheet = SaltedKey(lines, "timesheet_id", "timesheet_line_id")
+    return by_timesheet.join(lines, wanted, also_on=["month"])

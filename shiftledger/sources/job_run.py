@@ -25,6 +25,12 @@ logger = logging.getLogger(__name__)
 
 OWNER_MARKER = "_run.json"
 
+# Resuming relies on a `_SUCCESS` file in each finished output, whatever the cluster's defaults.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 Output = str | os.PathLike | None
 
 
@@ -98,7 +104,7 @@ class JobRun:
         """
         if not self.is_written(name):
             logger.info("Writing %s", self.path(name))
-            writer = rows.write.option("partitionOverwriteMode", "static")
+            writer = rows.write.options(**_WRITE_OPTIONS)
             writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 

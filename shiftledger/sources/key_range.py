@@ -27,7 +27,7 @@ class KeyRange:
     @classmethod
     def of(cls, table: DataFrame, key: str) -> KeyRange:
         """Measure the range with one scan of the key column."""
-        extent = f"coalesce(min({key}), 1)", f"coalesce(max({key}), 0)", "count(*)"
+        extent = f"coalesce(min({key}), 1)", f"coalesce(max({key}), 0)", f"count({key})"
         return cls(table.select(key), *table.selectExpr(*extent).first())
 
     @property

@@ -18,7 +18,7 @@ from shiftledger.plans.orders import amendments
 from shiftledger.plans.staffing.admission import decide_assignments
 from shiftledger.sources import Database, JobRun, Output, Source, materialize
 from shiftledger.sources.live_table import LiveTable
-from shiftledger.streaming.batches import BatchLog, by_id, consume, first_deliveries, read_stream
+from shiftledger.streaming.batches import BatchLog, by_id, consume, read_stream
 
 # The name under which a quarantined booking reports each rule, or each family of rules.
 _VIOLATIONS = {
@@ -129,8 +129,11 @@ def _follow_feed(
     """Decide each request of a kind once, however often and however late it is delivered again."""
 
     def handle(arrivals: DataFrame, batch: int) -> None:
-        new = first_deliveries(arrivals, outcomes.read(before=batch))
-        outcomes.append(batch, decide(new, batch))
+        # Ids mostly ascend, so the batch's range of ids skips most files of earlier outcomes.
+        lowest, highest = arrivals.agg(F.min("request_id"), F.max("request_id")).first()
+        seen = outcomes.read(before=batch).where(F.col("request_id").between(lowest, highest))
+        new = requests.undecided(run.db, arrivals).join(seen, "request_id", "left_anti")
+        outcomes.append(batch, decide(materialize(new), batch))
 
     feed = read_stream(run.db, "write_request", files_per_batch)
     consume(run, requests.of_kind(feed, kind), handle)

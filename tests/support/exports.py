@@ -40,12 +40,13 @@ def complete(table, rows):
 
 
 def add_file(folder, table, rows):
-    """Add one more file to a table of an export."""
+    """Add one more file to a table of an export, and return its path."""
     schema = pa.schema([(f.name, _type_of(f)[0]) for f in TABLES[table].fields])
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     path = parts / f"part-{len(list(parts.iterdir()))}.parquet"
     pq.write_table(pa.Table.from_pylist(complete(table, rows), schema), path)
+    return path
 
 
 def write_export(folder, tables):

@@ -7,12 +7,12 @@ import pytest
 from shiftledger import cli
 from shiftledger.catalog import JOBS, plain_sql
 from shiftledger.model.tables import STORED_TABLES
-from shiftledger.plans.operations.controls import control_runbook
+from shiftledger.plans.operations.controls import RefreshIncomplete, control_runbook
 from shiftledger.plans.operations.loading import export_database, load_database
 from shiftledger.plans.operations.publishing import publish_role_extracts, report_pack
 from shiftledger.plans.operations.views import register_views
 from shiftledger.plans.quality import checks
-from shiftledger.sources import Database
+from shiftledger.sources import Database, read_current
 from shiftledger.sources.database import SchemaMismatch
 from tests.support.exports import read_rows, run_sql
 from tests.support.frames import bag, by_key, table
@@ -54,7 +54,11 @@ def test_an_export_stands_alone_and_remembers_decided_requests(spark, messy, tmp
     assert all(str(output) in path for (path,) in Database.open(spark, output).folders.values())
     for spec in STORED_TABLES:
         assert table(spark, output, spec.name) == table(spark, tmp_path / "ordered", spec.name)
-    assert JOBS["create_orders"](spark, output).isEmpty()
+    kinds = {request["kind"] for request in read_rows(output / "write_request.parquet")}
+    assert "assign" in kinds and "create_order" not in kinds
+    redelivered = Database.open(spark, messy)["write_request"]
+    exported = Database.open(spark, output).with_rows("write_request", redelivered)
+    assert JOBS["create_orders"](spark, exported).isEmpty()
 
 
 def test_the_sql_overlap_test_is_false_on_null(spark, messy):
@@ -83,6 +87,7 @@ def test_extracts_hold_no_contacts_and_replace_earlier_ones(spark, messy, export
     assert not [name for name in columns if name in ("email", "phone") or name.endswith("hash")]
     republished = publish_role_extracts(spark, export(invoice=[{}]), output)
     assert bag(republished.where("row_count > 0"), "dataset", "row_count") == {("invoice", 1): 1}
+    assert read_current(spark, output / "finance/invoice").count() == 1
 
 
 def test_the_runbook_writes_its_findings_and_the_refreshed_orders(spark, messy, output):
@@ -93,6 +98,29 @@ def test_the_runbook_writes_its_findings_and_the_refreshed_orders(spark, messy,
     assert JOBS["fillable_orders"](spark, output).isEmpty()
 
 
+def test_the_runbook_publishes_no_refresh_that_lacks_log_entries(spark, messy, output):
+    with stopped_before("affected"):
+        control_runbook(spark, messy, output)
+    for file in output.glob("change_log_appended/*.parquet"):
+        file.unlink()
+    with pytest.raises(RefreshIncomplete, match="refresh_audited"):
+        control_runbook(spark, messy, output)
+    assert "job_order" not in Database.open(spark, output)
+
+
+@pytest.mark.parametrize(
+    "ids", [[], [5], [-1, 0, 1, 2], [1, 2, 4, 6], [1, 2, 2**40], [-(2**63), 2**63 - 1]]
+)
+def test_orphans_are_found_however_ids_are_spread(spark, export, ids):
+    references = [-(2**63), *range(-2, 8), 2**40, 2**63 - 1]
+    source = export(
+        employee=[{"employee_id": key} for key in ids],
+        timesheet=[{"employee_id": key} for key in references],
+    )
+    orphans = checks.check_foreign_keys(spark, source, ["timesheet"])
+    assert by_key(orphans.select("missing_id")).keys() == set(references) - set(ids)
+
+
 def test_exact_comparison_tells_case_and_spaces_apart(spark, export):
     source = export(client_company=[{"name": name} for name in ("Fő", "FŐ ", " Fő", "Fő")])
     for exact, colliding in ((False, {1, 2, 4}), (True, {1, 4})):

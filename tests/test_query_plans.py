@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from shiftledger.catalog import JOBS
-from shiftledger.operators.skew import join_summary
+from shiftledger.operators.skew import SaltedKey, join_summary, shuffle_partitions
 
 REPORTS = [name for name, job in JOBS.items() if "output" not in inspect.signature(job).parameters]
 
@@ -32,6 +32,20 @@ def test_a_period_report_filters_and_prunes_in_the_scan(spark, samples, plan_of)
     assert "created_at" not in plan
 
 
+def test_references_of_the_largest_table_are_checked_without_a_shuffle(spark, export, plan_of):
+    source = export(timesheet=[{}], job_order=[{}], job_assignment=[{}], timesheet_line=[{}])
+    assert "Exchange" not in plan_of(JOBS["check_foreign_keys"](spark, source, ["timesheet_line"]))
+
+
+def test_salting_spreads_a_hot_key_over_all_partitions(scattered_session):
+    spark = scattered_session()
+    rows = spark.range(900).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = SaltedKey(rows, "key", "id").join(rows, spark.range(900).toDF("key"))
+    placed = joined.selectExpr("key", "spark_partition_id()").collect()
+    assert len(placed) == 900
+    assert len({partition for key, partition in placed if key == 0}) == shuffle_partitions(spark)
+
+
 def test_a_hot_key_is_split_when_rows_rejoin_their_aggregate(scattered_session, plan_of):
     spark = scattered_session()
     spark.conf.set("spark.sql.shuffle.partitions", 32)

@@ -1,5 +1,6 @@
 """Streams equal their batch results across batches, restarts and a stop within a batch."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -39,7 +40,8 @@ def test_batches_and_stops_change_nothing(spark, export, output, job, followed,
     add_file(source, followed, second)
     with stopped_before(stop):
         JOBS[job](spark, source, output)
-    add_file(source, followed, third)
+    # Restored from an archive, with its original timestamp.
+    os.utime(add_file(source, followed, third), (1e9, 1e9))
     result = JOBS[job](spark, source, output, files_per_batch=1)
     assert bag(result) == Counter(run_sql(source, plain_sql()[job])[1])
 
@@ -52,6 +54,11 @@ def test_admission_writes_the_assignments_of_the_batch_job(spark, messy, tmp_pat
     assert len(accepted) + len(read_rows(output / "rejected")) == verdicts.count()
 
 
+def test_a_stream_skips_what_a_batch_job_has_decided(spark, messy, output):
+    JOBS["amend_orders"](spark, messy, output)
+    assert JOBS["stream_order_audit"](spark, output).isEmpty()
+
+
 def test_validation_writes_good_and_bad_bookings_apart(spark, messy, output):
     verdicts = bag(JOBS["stream_validate_bookings"](spark, messy, output), "request_id", "verdict")
     sides = ("accepted", "quarantined")
