@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.operators.skew import join_summary
-from shiftledger.sources import materialize
+from shiftledger.sources import scratch_table
 
 _BOTH_WAYS = "stack(2, high, low, low, high) AS (node, neighbour)"
 
@@ -21,9 +21,9 @@ def components_by_shared_value(marks: DataFrame, node: str, value: str) -> DataF
     """
     shared = marks.groupBy(value).agg(F.min(node).alias("low"), F.max(node).alias("top"))
     linked = join_summary(marks, shared.where("low < top"), [value], "inner")
-    edges = materialize(linked.selectExpr(f"{node} AS high", "low").where("high > low").distinct())
+    edges = scratch_table(linked.selectExpr(f"{node} AS high", "low").where("high > low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = scratch_table(_small_star(_large_star(edges)))
     return edges.toDF(node, "component")
 
 

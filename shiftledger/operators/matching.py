@@ -11,7 +11,6 @@ import sys
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shiftledger.operators.sequences import TotalBefore, latest_before, scan_groups
 from shiftledger.operators.timeline import as_of
-from shiftledger.sources import materialize
+from shiftledger.operators.unions import union_all
+from shiftledger.sources import materialize, scratch_table
 from shiftledger.sources.database import no_rows
 
 # The allocation travels with its task, so executors don't need this package installed.
@@ -47,10 +47,10 @@ def match_periods(offers: DataFrame, owner: str, demands: DataFrame, demand: str
     demands = demands.selectExpr(f"{demand} AS demand", *_AS_DAY_NUMBERS, "vacancies")
     matches = [no_rows(offers.sparkSession, "owner bigint, demand bigint")]
     while True:
-        demands = materialize(demands.where("vacancies > 0"))
-        offers = materialize(_useful(offers, demands))
+        demands = scratch_table(demands.where("vacancies > 0"))
+        offers = scratch_table(_useful(offers, demands))
         if offers.isEmpty():
-            return reduce(DataFrame.unionByName, matches).toDF(owner, demand)
+            return union_all(matches).toDF(owner, demand)
         pairs = materialize(_match_once(_longest(offers), demands))
         matches.append(pairs)
         offers = offers.join(pairs, "owner", "left_anti")
@@ -76,7 +76,12 @@ def _longest(offers: DataFrame) -> DataFrame:
 
 
 def _match_once(offers: DataFrame, demands: DataFrame) -> DataFrame:
-    """Match one offer per owner. Ranges take even positions and their members odd ones."""
+    """Match one offer per owner.
+
+    Within a period, offers have consecutive ranks and vacancies consecutive seats. An allocation
+    maps a range of ranks to a range of seats, and a demand owns a range of seats. Two as-of joins
+    follow those ranges; positions are doubled so that a range sorts just before its first member.
+    """
     counts = (
         offers.selectExpr(*_PERIOD, "false AS is_demand", "1L AS size")
         .unionByName(demands.selectExpr(*_PERIOD, "true AS is_demand", "vacancies AS size"))

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The larger jobs have more stages than the default cache has room for.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,10 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like `materialize`, but as Parquet, for rows that will be joined to a much larger table.
+    """Like `materialize`, but as Parquet, so that Spark knows the rows' true size.
 
-    Spark then knows their true size. If that is below its broadcast threshold, the large table is
-    never shuffled.
+    A checkpoint inherits the estimate of its plan, which every join multiplies. That keeps small
+    rows from being broadcast to a large table, and in a loop it grows until planning stalls.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")

@@ -190,6 +190,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert bag(components_by_shared_value(rows, "node", "value")) == Counter(expected)
 
 
+def test_components_of_a_chain_that_needs_many_passes(spark):
+    marks = spark.range(2**17).selectExpr("id div 2 AS node", "(id + 1) div 2 AS value")
+    members = components_by_shared_value(marks, "node", "value")
+    assert members.groupBy("component").count().collect() == [(0, 2**16 - 1)]
+
+
 @pytest.mark.parametrize(("keys", "size"), [(["key"], 1), (["key"], 3), ([], 7)])
 def test_samples_ignore_row_order(any_session, keys, size):
     periods = random_periods(13, 300, keys=60)
