@@ -121,45 +121,7 @@ from shiftledger.streaming.summaries import (
 )
 
 _ALL = (
-    recent_order_changes,
-    recent_changes,
-    orders_as_of,
-    order_version_history,
-    audit_field_changes,
-    audit_chain_check,
-    audit_snapshot_diff,
-    invoices_against_timesheets,
-    unbilled_work,
-    double_billed_orders,
-    recent_invoices,
-    latest_invoice_detail,
-    reconcile_invoices,
-    reconcile_latest_invoice,
-    recompute_invoice_totals,
-    generate_invoices,
-    fortnight_billing_run,
-    close_billing_cycle,
-    billable_hours_monthly,
-    latest_billable_months,
-    revenue_rollup,
-    billing_rounding_gap,
-    reprice_at_logged_rate,
-    merge_late_hours,
-    apply_request_feed,
-    score_unusual_timesheets,
-    approx_workers_per_client,
-    approx_booking_delay,
-    approx_busiest_orders,
-    forecast_weekly_hours,
-    predict_hourly_rate,
-    predict_order_cancellation,
-    table_counts,
-    control_runbook,
-    load_database,
-    export_database,
-    report_pack,
-    publish_role_extracts,
-    sql_client_overview,
+    # Orders and how well they are filled
     amend_orders,
     delete_orders,
     create_orders,
@@ -172,20 +134,7 @@ _ALL = (
     order_coverage_gaps,
     preview_status_refresh,
     apply_status_refresh,
-    duplicate_person_clusters,
-    recent_persons_masked,
-    mask_person_contacts,
-    hash_identifiers,
-    pseudonymize_persons,
-    anonymize_expired_persons,
-    register_clients,
-    onboard_employees,
-    upsert_persons,
-    check_rules,
-    check_stored_columns,
-    check_request_columns,
-    check_foreign_keys,
-    check_unique_keys,
+    # Assignments and the rule against double booking
     admit_assignments,
     staffing_cycle,
     overlapping_assignments,
@@ -197,6 +146,7 @@ _ALL = (
     sample_assignment_per_employee,
     employee_utilization_monthly,
     set_assignment_status,
+    # Booking, checking and summing hours
     submit_timesheets,
     book_timesheet_lines,
     gate_booking_batches,
@@ -208,6 +158,67 @@ _ALL = (
     top_employees_by_hours,
     payroll_hours_monthly,
     relink_timesheet_lines,
+    # Revenue, invoicing and invoice controls
+    invoices_against_timesheets,
+    unbilled_work,
+    double_billed_orders,
+    recent_invoices,
+    latest_invoice_detail,
+    reconcile_invoices,
+    reconcile_latest_invoice,
+    recompute_invoice_totals,
+    generate_invoices,
+    fortnight_billing_run,
+    close_billing_cycle,
+    billable_hours_monthly,
+    latest_billable_months,
+    revenue_rollup,
+    billing_rounding_gap,
+    reprice_at_logged_rate,
+    merge_late_hours,
+    # The audit trail of orders
+    recent_order_changes,
+    recent_changes,
+    orders_as_of,
+    order_version_history,
+    audit_field_changes,
+    audit_chain_check,
+    audit_snapshot_diff,
+    # Registrations and personal data
+    duplicate_person_clusters,
+    recent_persons_masked,
+    mask_person_contacts,
+    hash_identifiers,
+    pseudonymize_persons,
+    anonymize_expired_persons,
+    register_clients,
+    onboard_employees,
+    upsert_persons,
+    # Constraint checks
+    check_rules,
+    check_stored_columns,
+    check_request_columns,
+    check_foreign_keys,
+    check_unique_keys,
+    # Requests of all kinds in call order
+    apply_request_feed,
+    # Loading, controlling and publishing the database
+    table_counts,
+    control_runbook,
+    load_database,
+    export_database,
+    report_pack,
+    publish_role_extracts,
+    sql_client_overview,
+    # Estimates and learned models
+    score_unusual_timesheets,
+    approx_workers_per_client,
+    approx_booking_delay,
+    approx_busiest_orders,
+    forecast_weekly_hours,
+    predict_hourly_rate,
+    predict_order_cancellation,
+    # Streams
     stream_validate_bookings,
     stream_admit_assignments,
     stream_order_audit,

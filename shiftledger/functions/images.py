@@ -81,10 +81,7 @@ class ImageFormat:
         """
         fields = [self.table[name] for name in columns or self.columns]
         members = ", ".join(f"{json_name(column.name)}: string" for column in fields)
-        typed = ", ".join(
-            f"try_cast(_json.objects[0].{json_name(column.name)} AS {column.type}) AS {column.name}"
-            for column in fields
-        )
+        typed = ", ".join(_typed(column, "_json.objects[0]") for column in fields)
         # The parser stops after one value. Inside a wrapper, trailing text becomes an error.
         wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
         schema = f"objects array<struct<{members}>>, closed boolean, malformed string"
@@ -100,4 +97,13 @@ class ImageFormat:
         return parsed.withColumn(image, value).drop("_json")
 
 
+def _typed(column: Field, texts: str) -> str:
+    """SQL for a field in its own type, from a struct of texts."""
+    text = f"{texts}.{json_name(column.name)}"
+    if column.type == "date":
+        # A cast alone would read a bare year or month as its first day.
+        text = f"IF(length({text}) = length('yyyy-MM-dd'), {text}, NULL)"
+    return f"try_cast({text} AS {column.type}) AS {column.name}"
+
+
 ORDER_IMAGE = ImageFormat(JOB_ORDER, logged_name="Order")

@@ -21,7 +21,8 @@ def components_by_shared_value(marks: DataFrame, node: str, value: str) -> DataF
     """
     shared = marks.groupBy(value).agg(F.min(node).alias("low"), F.max(node).alias("top"))
     linked = join_summary(marks, shared.where("low < top"), [value], "inner")
-    edges = scratch_table(linked.selectExpr(f"{node} AS high", "low").where("high > low").distinct())
+    spokes = linked.selectExpr(f"{node} AS high", "low").where("high > low")
+    edges = scratch_table(spokes.distinct())
     while not _is_star_forest(edges):
         edges = scratch_table(_small_star(_large_star(edges)))
     return edges.toDF(node, "component")

@@ -37,6 +37,7 @@ def top(rows: DataFrame, order_by: Sequence[Column | str], limit: int | None) ->
     """The first rows in an order without ties, after a column `position`; all rows for None."""
     if limit is None:
         return number_rows(rows, order_by).select("position", *rows.columns)
+    # The window sees no more than `limit` rows.
     position = F.row_number().over(Window.orderBy(*order_by)).alias("position")
     return rows.orderBy(*order_by).limit(limit).select(position, *rows.columns)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from shiftledger.plans.orders.intake import creation_entries
 from shiftledger.plans.people.registration import merge_persons
 from shiftledger.plans.staffing.admission import error_code
 from shiftledger.sources import Changes, Database, JobRun, Output, Source, materialize
+from shiftledger.sources.concurrency import map_concurrently
 
 
 def apply_request_feed(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -26,28 +30,24 @@ def apply_request_feed(spark: SparkSession, source: Source, output: Output = Non
     A request sees the effects of all earlier ones and none of the later ones: it can use an order
     created before it, and is billed at the rate of its turn. Returns each request's verdict, with
     the id of the row that it created, changed or deleted.
+
+    Two things differ from the jobs for single kinds. Every status change is judged at its own turn,
+    so none is superseded. And an assignment with a bad argument is rejected for that argument even
+    if it also overlaps.
     """
     run = JobRun.start(spark, "apply_request_feed", source, output)
     db = run.db
     decisions = decide_feed(run)
-    registered = decisions.registrations
+    parts = map_concurrently(
+        spark,
+        lambda effects: effects(db, decisions),
+        [_registration_changes, _order_changes, _work_changes],
+    )
     outcomes = run.write("outcomes", _outcomes(db, decisions))
     arguments = requests.hide_identifiers(db["write_request"]).drop("kind")
     rejected = outcomes.where(~succeeded()).join(arguments, "request_id").distinct()
-    persons = merge_persons(db["person"], registered.new_persons, registered.person_updates)
-    run.commit(
-        requests.insertion(registered.clients, tables.CLIENT_COMPANY)
-        | requests.insertion(registered.employees, tables.EMPLOYEE)
-        | requests.insertion(registered.timesheets, tables.TIMESHEET)
-        | requests.insertion(decisions.bookings, tables.TIMESHEET_LINE)
-        | decisions.invoices.changes(db)
-        | _order_changes(db, decisions)
-        | Changes(
-            replaced={"person": persons, "job_assignment": _final_assignments(decisions)},
-            appended={tables.REQUEST_OUTCOME.name: outcomes},
-            reports={"rejected": rejected},
-        )
-    )
+    record = Changes(appended={"request_outcome": outcomes}, reports={"rejected": rejected})
+    run.commit(reduce(or_, parts.values(), record))
     return outcomes
 
 
@@ -79,6 +79,18 @@ def _outcomes(db: Database, decisions: Decisions) -> DataFrame:
     )
 
 
+def _registration_changes(db: Database, decisions: Decisions) -> Changes:
+    """The person table after the feed, and the new clients, employees and timesheets."""
+    new = decisions.registrations
+    persons = merge_persons(db[tables.PERSON.name], new.new_persons, new.person_updates)
+    return (
+        Changes(replaced={tables.PERSON.name: persons})
+        | requests.insertion(new.clients, tables.CLIENT_COMPANY)
+        | requests.insertion(new.employees, tables.EMPLOYEE)
+        | requests.insertion(new.timesheets, tables.TIMESHEET)
+    )
+
+
 def _order_changes(db: Database, decisions: Decisions) -> Changes:
     """The order table after the feed, and one log entry per successful request about an order."""
     orders = decisions.history[tables.JOB_ORDER.name]
@@ -93,11 +105,17 @@ def _order_changes(db: Database, decisions: Decisions) -> Changes:
     return Changes(replaced={tables.JOB_ORDER.name: remaining}) | requests.audit_trail(db, entries)
 
 
-def _final_assignments(decisions: Decisions) -> DataFrame:
+def _work_changes(db: Database, decisions: Decisions) -> Changes:
+    """The assignment table after the feed, and the new bookings and invoices."""
     statuses = (
         decisions.staffing.status_changes.where(succeeded())
         .groupBy("assignment_id")
         .agg(F.max_by("assignment_status_id", "request_id").alias("assignment_status_id"))
     )
     spec = tables.JOB_ASSIGNMENT
-    return update_rows(decisions.history[spec.name], spec, statuses).table
+    assignments = update_rows(decisions.history[spec.name], spec, statuses).table
+    return (
+        Changes(replaced={spec.name: assignments})
+        | requests.insertion(decisions.bookings, tables.TIMESHEET_LINE)
+        | decisions.invoices.changes(db)
+    )

@@ -13,7 +13,8 @@ coverage AS (
 ),
 runs AS (
     SELECT *,
-           day - (row_number() OVER (PARTITION BY order_id, assigned_count ORDER BY day))::INTEGER AS run
+           day - (row_number() OVER (PARTITION BY order_id, assigned_count ORDER BY day))::INTEGER
+               AS run
     FROM coverage
     WHERE assigned_count < headcount_requested
 )

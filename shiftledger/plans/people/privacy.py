@@ -93,27 +93,27 @@ def pseudonymize_persons(
     """Give every person a synthetic identity, for a demo or test copy of the database.
 
     An identity depends only on the person's id and the seed, so it reveals nothing of the real one.
+    The copy has no request feed, as that holds real names and identifiers.
     """
     pools = tuple(given_names), tuple(family_names)
     run = JobRun.start(
         spark, "pseudonymize_persons", source, output, run_date=run_date, seed=seed, pools=pools
     )
-    mailbox = F.lower(F.expr("replace(concat(given_name, '.', family_name, person_id), ' ', '')"))
+    given, family = ([name.lower().replace(" ", "") for name in pool] for pool in pools)
+    mailbox = _draw_from(given, seed, "given"), _draw_from(family, seed, "family"), "person_id"
     subscriber = F.pmod(seeded_draw("person_id", seed, "phone"), 10**9)
-    synthetic = (
-        run.db[PERSON.name]
-        .withColumns(
-            {
-                "given_name": _draw_from(given_names, seed, "given_name"),
-                "family_name": _draw_from(family_names, seed, "family_name"),
-                "phone": F.format_string(f"{PHONE_PREFIX}%09d", subscriber),
-                "is_demo_data": F.lit(True),
-                "consent_to_contact": F.lit(False),
-                "data_retention_until": F.lit(run_date + timedelta(SYNTHETIC_RETENTION_DAYS)),
-            }
-        )
-        .withColumn("email", F.concat(mailbox, F.lit(f"@{EMAIL_DOMAIN}")))
+    synthetic = run.db[PERSON.name].withColumns(
+        {
+            "given_name": _draw_from(given_names, seed, "given"),
+            "family_name": _draw_from(family_names, seed, "family"),
+            "email": F.format_string(f"%s.%s%d@{EMAIL_DOMAIN}", *mailbox),
+            "phone": F.format_string(f"{PHONE_PREFIX}%09d", subscriber),
+            "is_demo_data": F.lit(True),
+            "consent_to_contact": F.lit(False),
+            "data_retention_until": F.lit(run_date + timedelta(SYNTHETIC_RETENTION_DAYS)),
+        }
     )
+    run.relocate({"write_request": []})
     run.commit(Changes(replaced={PERSON.name: synthetic}))
     return run.db[PERSON.name].drop("created_at", "modified_at")
 

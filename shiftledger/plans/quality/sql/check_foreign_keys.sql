@@ -1,33 +1,41 @@
 WITH used AS (
-    SELECT 'employee' AS table_name, column_name, employee_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'employee' AS table_name, column_name, employee_id AS row_id,
+           id::BIGINT AS missing_id
     FROM employee
     UNPIVOT (id FOR column_name IN (person_id, employee_status_id))
     UNION ALL
-    SELECT 'client_site' AS table_name, column_name, client_site_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'client_site' AS table_name, column_name, client_site_id AS row_id,
+           id::BIGINT AS missing_id
     FROM client_site
     UNPIVOT (id FOR column_name IN (client_company_id))
     UNION ALL
-    SELECT 'job_order' AS table_name, column_name, order_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'job_order' AS table_name, column_name, order_id AS row_id,
+           id::BIGINT AS missing_id
     FROM job_order
     UNPIVOT (id FOR column_name IN (client_company_id, client_site_id, job_role_id, order_status_id))
     UNION ALL
-    SELECT 'job_assignment' AS table_name, column_name, assignment_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'job_assignment' AS table_name, column_name, assignment_id AS row_id,
+           id::BIGINT AS missing_id
     FROM job_assignment
     UNPIVOT (id FOR column_name IN (order_id, employee_id, assignment_status_id))
     UNION ALL
-    SELECT 'timesheet' AS table_name, column_name, timesheet_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'timesheet' AS table_name, column_name, timesheet_id AS row_id,
+           id::BIGINT AS missing_id
     FROM timesheet
     UNPIVOT (id FOR column_name IN (employee_id))
     UNION ALL
-    SELECT 'timesheet_line' AS table_name, column_name, timesheet_line_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'timesheet_line' AS table_name, column_name, timesheet_line_id AS row_id,
+           id::BIGINT AS missing_id
     FROM timesheet_line
     UNPIVOT (id FOR column_name IN (timesheet_id, pay_type_id, order_id, assignment_id))
     UNION ALL
-    SELECT 'invoice' AS table_name, column_name, invoice_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'invoice' AS table_name, column_name, invoice_id AS row_id,
+           id::BIGINT AS missing_id
     FROM invoice
     UNPIVOT (id FOR column_name IN (client_company_id))
     UNION ALL
-    SELECT 'invoice_line' AS table_name, column_name, invoice_line_id AS row_id, id::BIGINT AS missing_id
+    SELECT 'invoice_line' AS table_name, column_name, invoice_line_id AS row_id,
+           id::BIGINT AS missing_id
     FROM invoice_line
     UNPIVOT (id FOR column_name IN (invoice_id, order_id))
 ),

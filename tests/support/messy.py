@@ -162,7 +162,7 @@ class _Draw(random.Random):
         if self.rarely(0.15):
             typed = ["OrderStatusId", "HeadcountRequested", "EndDate", "HourlyRateHuf"]
             unreadable = self.choice(typed)
-            fields[unreadable] = self.choice(["soon", 10**12, [1], {"a": 1}, None])
+            fields[unreadable] = self.choice(["2025-12", 10**12, [1], {"a": 1}, None])
         text = json.dumps(fields, default=str, ensure_ascii=self.rarely(0.5)).replace("/", "\\/")
         damaged = [None, None, text[:60], text + "}", text + text, f"[{text}]", "", "null", "{}"]
         return self.choice([*damaged, "{'OrderId': 1}"]) if self.rarely(0.2) else text
