@@ -49,9 +49,19 @@ def sum_by_client_month(parts: DataFrame) -> DataFrame:
 def latest_billable_months(
     spark: SparkSession, source: Source, limit: int | None = 10
 ) -> DataFrame:
-    """The newest rows of the monthly billing report."""
-    report = billable_hours_monthly(spark, source)
-    return top(report, [F.desc("year_month"), "client_company"], limit)
+    """The newest rows of the monthly billing report.
+
+    Earlier months are summed only if the newest one has too few rows.
+    """
+    db = Database.open(spark, source)
+    order = [F.desc("year_month"), "client_company"]
+    (last_day,) = db["timesheet_line"].agg(F.max("work_date")).first()
+    if limit is not None and last_day is not None:
+        lines = db.lines_worked(last_day.replace(day=1), last_day)
+        newest = materialize(top(sum_by_client_month(client_months(db, lines)), order, limit))
+        if newest.count() == limit:
+            return newest
+    return top(billable_hours_monthly(spark, db), order, limit)
 
 
 def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:

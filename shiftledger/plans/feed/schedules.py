@@ -45,7 +45,7 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
     employees = asked.select(_EMPLOYEE).distinct()
     live = join_summary(stored.where(is_live()), employees, _EMPLOYEE, "left_semi")
     events = union_all([asked, live.groupBy(*_PERIOD).count()])
-    if hot_groups(asked, _EMPLOYEE) is not None:
+    if hot_groups(union_all([asked, stored.where(is_live())]), _EMPLOYEE) is not None:
         events = _without_foregone(events, live.join(releases, "assignment_id", "left_anti"))
     claims = (
         events.selectExpr(

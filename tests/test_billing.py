@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shiftledger.plans.billing.invoices import recompute_invoice_totals, reconcile_invoices
 from shiftledger.plans.billing.invoicing import (
@@ -14,6 +15,7 @@ from shiftledger.plans.billing.invoicing import (
     close_billing_cycle,
     fortnight_billing_run,
 )
+from shiftledger.plans.billing.revenue import billable_hours_monthly, latest_billable_months
 from shiftledger.plans.billing.summary import merge_late_hours
 from shiftledger.sources import read_current
 from tests.support.exports import add_file, read_rows
@@ -88,6 +90,13 @@ def test_recomputed_totals_are_off_only_where_they_overflow(spark, messy, output
     assert recompute_invoice_totals(spark, output).isEmpty()
 
 
+@pytest.mark.parametrize("limit", [2, 15, None])
+def test_the_latest_months_are_the_head_of_the_whole_report(spark, messy, limit):
+    report = billable_hours_monthly(spark, messy).orderBy(F.desc("year_month"), "client_company")
+    expected = [(position, *row) for position, row in enumerate(report.collect(), start=1)]
+    assert sorted(latest_billable_months(spark, messy, limit).collect()) == expected[:limit]
+
+
 def test_late_hours_are_merged_once_and_touch_only_their_month(spark, export, output):
     def line(number, month, booked):
         worked = {"work_date": date(2025, month, 1), "created_at": datetime(2025, booked, 2)}

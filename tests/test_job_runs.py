@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from shiftledger.catalog import JOBS
+from shiftledger.catalog import JOBS, plain_sql
 from shiftledger.model.tables import STORED_TABLES
 from shiftledger.sources import Database
 from shiftledger.sources.job_run import OutputInUse
@@ -92,3 +92,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf.get.return_value = "hdfs:///shared"
     assert shared_folder(cluster) == "hdfs:///shared"
+
+
+@pytest.mark.parametrize("job", sorted(JOBS.keys() - plain_sql().keys()))
+def test_jobs_without_sql_cope_with_an_empty_database(spark, export, job):
+    result = JOBS[job](spark, export())
+    counted = {"report_pack": "row_count", "check_stored_columns": "rows_checked"}
+    assert (result.where(f"{counted[job]} > 0") if job in counted else result).isEmpty()

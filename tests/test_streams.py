@@ -6,6 +6,10 @@ from collections import Counter
 import pytest
 
 from shiftledger.catalog import JOBS, plain_sql
+from shiftledger.functions.images import ORDER_IMAGE
+from shiftledger.operators.auditing import describe_changes
+from shiftledger.sources import Database
+from shiftledger.streaming.batches import read_stream
 from tests.support.exports import add_file, read_rows, run_sql
 from tests.support.frames import added_rows, bag
 from tests.support.messy import messy_tables
@@ -59,6 +63,17 @@ def test_a_stream_skips_what_a_batch_job_has_decided(spark, messy, output):
     assert JOBS["stream_order_audit"](spark, output).isEmpty()
 
 
+def test_any_stream_of_images_can_be_audited_without_state(spark, messy, tmp_path, output):
+    def entries(orders):
+        images = orders.select(ORDER_IMAGE.of_row().alias("after"))
+        return describe_changes(images, ORDER_IMAGE)
+
+    db = Database.open(spark, messy)
+    writer = entries(read_stream(db, "job_order")).writeStream.trigger(availableNow=True)
+    writer.start(str(output), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert bag(spark.read.parquet(str(output))) == bag(entries(db["job_order"]))
+
+
 def test_validation_writes_good_and_bad_bookings_apart(spark, messy, output):
     verdicts = bag(JOBS["stream_validate_bookings"](spark, messy, output), "request_id", "verdict")
     sides = ("accepted", "quarantined")
