@@ -21,8 +21,15 @@ def components_by_shared_value(marks: DataFrame, node: str, value: str) -> DataF
     """
     shared = marks.groupBy(value).agg(F.min(node).alias("low"), F.max(node).alias("top"))
     linked = join_summary(marks, shared.where("low < top"), [value], "inner")
-    spokes = linked.selectExpr(f"{node} AS high", "low").where("high > low")
-    edges = scratch_table(spokes.distinct())
+    return connected_components(linked.selectExpr(f"{node} AS high", "low"), node)
+
+
+def connected_components(links: DataFrame, node: str) -> DataFrame:
+    """Group the nodes that a chain of links connects, each from a node `high` to a node `low`.
+
+    Gives `node` and `component`, the lowest node of its group, for all nodes but those lowest ones.
+    """
+    edges = scratch_table(links.where("high > low").select("high", "low").distinct())
     while not _is_star_forest(edges):
         edges = scratch_table(_small_star(_large_star(edges)))
     return edges.toDF(node, "component")

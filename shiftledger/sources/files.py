@@ -40,16 +40,21 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def write_marker(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a value as a JSON file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(content, indent=2).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, content: Any) -> None:
+    """Write a value as a JSON file."""
+    write_bytes(spark, path, json.dumps(content, indent=2).encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> Any:
     """The value in a JSON file; None if it is missing, or empty because its writer stopped."""
     file_system, location = _locate(spark, path)
