@@ -1,0 +1,156 @@
+"""Benchmark items indexed by blocks of their SimHash, and the search of text windows against them."""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator
+from math import ceil
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from shiftledger.llm.batches import offsets_of, ranges
+from shiftledger.llm.simhash import ALL_BITS, deal_bits, window_fingerprints
+from shiftledger.llm.words import extended, split_words
+
+# The windows searched at once hold about this many shingles.
+_SHINGLES_AT_ONCE = 1 << 16
+_SIEVE_SLOTS_PER_SHINGLE = 16
+_ASCII_MARKS_TO_SPACE = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
+_OTHER_MARKS = r"[^\x00-\x7F\p{L}\p{N}\p{M}]"
+
+
+class Match(NamedTuple):
+    """A window of a text, counted in words, that is similar to an item."""
+
+    row: int
+    item: int
+    first_word: int
+    n_words: int
+    distance: int
+    similarity: float
+
+
+class BenchmarkIndex:
+    """Finds the windows of texts that have an item's length and nearly its shingles.
+
+    A shingle weighs less the more items hold it, so that stock phrases prove little. The bits of a
+    fingerprint are dealt to `radius // 2 + 1` blocks, of which one must differ in at most one bit if
+    all differ in at most `radius`. An item is listed under each such value of each block.
+    """
+
+    def __init__(
+        self, items: pa.StringArray, shingle_words: int, radius: int, min_similarity: float
+    ) -> None:
+        self._shingle_words = shingle_words
+        self._radius = radius
+        self._min_similarity = min_similarity
+        self._blocks = np.array(deal_bits(ALL_BITS, radius // 2 + 1), np.uint64)
+
+        shingles, offsets = _shingle_hashes(items, shingle_words)
+        lengths = np.maximum(np.diff(offsets) - shingle_words + 1, 0)
+        self._shingles = [shingles[first : first + n] for first, n in zip(offsets, lengths)]
+        once_per_item = np.concatenate([shingles[:0], *map(np.unique, self._shingles)])
+        self._known, n_holders = np.unique(once_per_item, return_counts=True)
+        self._known_weights = _weight(np.count_nonzero(lengths) / n_holders)
+        self._top_weight = _weight(np.count_nonzero(lengths))
+        self._sieve = np.zeros(1 << (_SIEVE_SLOTS_PER_SHINGLE * len(self._known)).bit_length(), bool)
+        self._sieve[self._sieve_slots(self._known)] = True
+
+        weights, _ = self._weigh(shingles)
+        self._total_weights = [weights[first : first + n].sum() for first, n in zip(offsets, lengths)]
+        self._fingerprints = np.zeros(len(items), np.uint64)
+        self._tables = {}
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            members = np.flatnonzero(lengths == length)
+            prints = window_fingerprints(shingles, weights, offsets[members], length)
+            self._fingerprints[members] = prints
+            self._tables[length] = [_block_table(members, prints, mask) for mask in self._blocks]
+
+    def search(self, texts: pa.StringArray) -> Iterator[Match]:
+        """Every window that is within the radius of an item and reaches the similarity."""
+        shingles, offsets = _shingle_hashes(texts, self._shingle_words)
+        weights, known_at = self._weigh(shingles)
+        for length in self._tables:
+            n_words = length + self._shingle_words - 1
+            starts = self._possible_starts(known_at, length)
+            starts = starts[starts + n_words <= offsets[np.searchsorted(offsets, starts, "right")]]
+            at_once = _SHINGLES_AT_ONCE // max(length, 32) + 1
+            for some in (starts[i : i + at_once] for i in range(0, len(starts), at_once)):
+                prints = window_fingerprints(shingles, weights, some, length)
+                for window, item, distance in self._within_radius(prints, length):
+                    span = slice(some[window], some[window] + length)
+                    similarity = self._similarity(shingles[span], weights[span], item)
+                    if similarity >= self._min_similarity:
+                        row = int(np.searchsorted(offsets, span.start, "right")) - 1
+                        first_word = int(span.start - offsets[row])
+                        yield Match(row, item, first_word, n_words, distance, similarity)
+
+    def _sieve_slots(self, shingles: np.ndarray) -> np.ndarray:
+        return shingles.view(np.int64) & (len(self._sieve) - 1)
+
+    def _weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each shingle's weight, which is the highest if no item has it, and where the others are."""
+        at = np.flatnonzero(self._sieve.take(self._sieve_slots(shingles)))
+        places = np.searchsorted(self._known, shingles[at], "right") - 1
+        is_known = self._known[places] == shingles[at]
+        weights = np.full(len(shingles), self._top_weight)
+        weights[at[is_known]] = self._known_weights[places[is_known]]
+        return weights, at[is_known]
+
+    def _possible_starts(self, known_at: np.ndarray, length: int) -> np.ndarray:
+        """Skip only windows that must fail: none is more similar than its share of known shingles."""
+        needed = max(ceil(self._min_similarity * length - 1e-9), 1)
+        lasts = known_at[needed - 1 :]
+        firsts = known_at[: len(lasts)]
+        earliest = np.maximum(lasts - length, np.append(-1, firsts)[:-1]) + 1
+        return ranges(earliest, np.maximum(firsts - earliest + 1, 0))
+
+    def _within_radius(self, prints: np.ndarray, length: int) -> set[tuple[int, int, int]]:
+        """Each fingerprint's index with the items of that length near it, and their distance."""
+        found = set()
+        for mask, (values, members) in zip(self._blocks, self._tables[length]):
+            firsts = np.searchsorted(values, prints & mask)
+            counts = np.searchsorted(values, prints & mask, "right") - firsts
+            windows = np.repeat(np.arange(len(prints)), counts)
+            items = members[ranges(firsts, counts)]
+            distances = np.bitwise_count(prints[windows] ^ self._fingerprints[items])
+            near = distances <= self._radius
+            found.update(zip(*(column[near].tolist() for column in (windows, items, distances))))
+        return found
+
+    def _similarity(self, shingles: np.ndarray, weights: np.ndarray, item: int) -> float:
+        """The weighted Jaccard similarity of two multisets of shingles."""
+        weight_of = dict(zip(shingles.tolist(), weights.tolist()))
+        in_both = Counter(shingles.tolist()) & Counter(self._shingles[item].tolist())
+        shared = sum(weight_of[shingle] * count for shingle, count in in_both.items())
+        return shared / int(weights.sum() + self._total_weights[item] - shared)
+
+
+def _weight(rarity: np.ndarray | int) -> np.ndarray:
+    """Inverse item frequency in quarter bits. Whole numbers keep all sums exact."""
+    return np.rint(4 * np.log2(1 + rarity)).astype(np.int16)
+
+
+def _block_table(
+    members: np.ndarray, prints: np.ndarray, mask: np.uint64
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted values within one bit of each fingerprint's block, and whose they are."""
+    flips = np.array([0, *deal_bits(int(mask), int(mask).bit_count())], np.uint64)
+    values = ((prints & mask)[:, None] ^ flips).ravel()
+    order = np.argsort(values, kind="stable")
+    return values[order], members[order // len(flips)].astype(np.int32)
+
+
+def _shingle_hashes(texts: pa.StringArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the shingle at each word of all texts in a row, and where each text begins."""
+    lowered = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_MARKS, " ")
+    _, bounds, content = lowered.buffers()
+    spaced = pa.py_buffer(content.to_pybytes().translate(_ASCII_MARKS_TO_SPACE))
+    words = split_words(pa.Array.from_buffers(lowered.type, len(lowered), [None, bounds, spaced]))
+    shingles = hashes = words.vocabulary.take(words.codes)
+    for skip in range(1, shingle_words):
+        shingles = extended(shingles[:-1], hashes[skip:])
+    return shingles, offsets_of(words.lengths)
