@@ -152,11 +152,12 @@ class _Model:
         if self._step in _RECOUNT_STEPS:
             self._recount()
         units, bases = np.empty_like(self._totals), np.zeros_like(self._totals)
+        # Doubles divide faster than integers, round alike on all machines, and leave ample slack.
         for order in (2, 1):
             total = self._totals[order]
-            np.floor_divide(width, total + (total >> 5) + self._doubts[order], out=units[order])
+            units[order] = width / (total + (total >> 5) + self._doubts[order])
             width = np.subtract(width, units[order] * total, out=bases[order])
-        np.floor_divide(width, self._n_triples, out=units[0])
+        units[0] = width * (1 / (self._n_triples + 1))
         return units, bases
 
     def cells(self, code: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
@@ -191,7 +192,7 @@ class _Model:
 
     def _advance(self, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Find the symbols in their contexts: the counts before each, and its own."""
-        counts = self._runs.take(self._starts + row)
+        counts = self._runs.take(self._starts + row, mode="wrap")
         firsts = counts & _LOW_WORD
         counts >>= 32
         below = firsts - self._starts
@@ -212,13 +213,13 @@ class _Model:
         triples.sort()
         n = self._n_triples = self._totals[0] = len(triples)
         changes = np.append(1 << 62, triples[1:] ^ triples[:-1])
-        self._symbols = np.empty(3 * n, np.int32)
-        self._runs = np.zeros(4 * n + self._n_symbols, np.int64)
+        self._symbols = np.empty(3 * n, np.min_scalar_type(self._n_symbols))
+        self._runs = np.zeros(3 * n + self._n_symbols, np.int64)
         for order in range(3):
             shift = (2 - order) * _SYMBOL_BITS
             symbols = self._symbols[order * n : (order + 1) * n]
-            symbols[:] = triples >> shift
-            symbols &= (1 << _SYMBOL_BITS) - 1
+            np.right_shift(triples, shift, out=symbols, casting="unsafe")
+            symbols &= min((1 << _SYMBOL_BITS) - 1, np.iinfo(symbols.dtype).max)
             firsts = np.flatnonzero(changes >= 1 << shift)
             opens_context = changes.take(firsts) >= 1 << shift + _SYMBOL_BITS
             slots = np.maximum.accumulate(firsts * opens_context) + symbols.take(firsts)

@@ -21,6 +21,9 @@ from shiftledger.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_bloc
 from shiftledger.llm.tokenizing import TextEncoder, encoder_for
 from shiftledger.sources import files
 
+# The larger a batch, the smaller the share of its words that are distinct.
+BATCH_TEXT_BYTES = 20 << 20
+
 _SEGMENT = (
     "offset bigint, n_ids bigint,"
     " doc_ids array<bigint>, lengths array<bigint>, blocks array<binary>"
@@ -49,7 +52,7 @@ def write_token_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         offset = 0
-        tokenized = _tokenize(by_text_size(batches), encoder_for(definition.value), end_id)
+        tokenized = _tokenize(batches, encoder_for(definition.value), end_id)
         for doc_ids, lengths, ids in _segments(tokenized, block_ids):
             pieces = np.split(ids, range(block_ids, len(ids), block_ids))
             yield {
@@ -127,10 +130,11 @@ def _read_segments(spark: SparkSession, folder: str) -> DataFrame:
 def _tokenize(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[_Tokenized]:
-    for batch in batches:
+    for batch in by_text_size(batches, BATCH_TEXT_BYTES):
         lists = encoder.encode(batch["text"].cast(pa.string()))
-        offsets = lists.offsets.to_numpy()
-        ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
+        offsets, end = lists.offsets.to_numpy(), np.array([end_id], np.uint32)
+        documents = np.split(lists.values.to_numpy(), offsets[1:-1])
+        ids = np.concatenate([piece for document in documents for piece in (document, end)])
         yield batch["doc_id"].to_pylist(), np.diff(offsets) + 1, ids
 
 
