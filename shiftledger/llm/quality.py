@@ -43,51 +43,49 @@ class QualityModel:
     def score(self, hashes: Column) -> Column:
         """The mean log ratio of a text's n-grams, in nats; 0 without words."""
         # One text is folded into an array constant far faster than thousands of literals are.
-        ratios = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<int>")
+        ratios = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<bigint>")
         total = F.aggregate(
-            _ngram_buckets(hashes, len(self.log_ratios)),
+            _ngram_hashes(hashes),
             F.lit(0).cast("bigint"),
-            lambda so_far, bucket: so_far + ratios[bucket],
+            lambda so_far, ngram: so_far + ratios[_bucket(ngram, len(self.log_ratios))],
         )
         return total * _RESOLUTION / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
 
+def labelled_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts to fit on, of which those labelled with `quality` 1 and not as `toxic` are trusted."""
+    good = labels.where("quality = 1 AND NOT toxic <=> 1").selectExpr("doc_id", "true AS is_trusted")
+    marked = texts(docs, docs["lang"]).join(store(good.distinct()).lookup, "doc_id", "left")
+    return marked.select("text", "lang", F.lit(True).alias("is_raw"), "is_trusted")
+
+
+def paired_corpora(raw: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Texts to fit on, where the trusted ones are a table of their own."""
+    return raw.selectExpr("text", "lang", "true AS is_raw", "false AS is_trusted").union(
+        trusted.selectExpr("text", "lang", "false", "true")
+    )
+
+
 def fit_quality_model(
-    raw: DataFrame,
-    trusted: DataFrame,
-    n_buckets: int = N_BUCKETS,
-    pseudo_count: float = PSEUDO_COUNT,
-    stratum: str | None = "lang",
+    corpus: DataFrame, n_buckets: int = N_BUCKETS, pseudo_count: float = PSEUDO_COUNT
 ) -> QualityModel:
-    """Count all n-grams of both tables. A task shuffles one row per stratum and bucket.
+    """Count all n-grams in one pass. A task shuffles one row per language and bucket.
 
-    The raw counts of each value of the column `stratum` are scaled to its trusted total, so that a
-    language isn't judged by how much of it was labelled. Both sides then get `pseudo_count`, which
+    The raw counts of each language are scaled to its trusted total, so that a language isn't judged
+    by how much of it was labelled; null is a language too. Both sides then get `pseudo_count`, which
     keeps a bucket with little evidence near 0. Without trusted words, every ratio is 0.
     """
-
-    def ngrams(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        return docs.select(
-            F.xxhash64(stratum or F.lit(0)).alias("stratum"),
-            F.explode(_text_buckets(text_of(docs), n_buckets)).alias("bucket"),
-            F.lit(is_trusted).alias("is_trusted"),
-        )
-
-    both = ngrams(raw, False).union(ngrams(trusted, True))
-    tallies = F.expr("count_if(is_trusted) AS trusted"), F.expr("count_if(NOT is_trusted) AS raw")
-    counts = store(both.groupBy("stratum", "bucket").agg(*tallies)).rows
-    scales = counts.groupBy("stratum").agg(F.expr("try_divide(sum(trusted), sum(raw)) AS scale"))
+    ngram = F.explode(let(hashes_of(words_of(text_of(corpus))), _ngram_hashes)).alias("ngram")
+    ngrams = corpus.withColumn("lang", F.xxhash64("lang")).select("*", ngram)
+    tallies = F.expr("count_if(is_trusted) AS trusted"), F.expr("count_if(is_raw) AS raw")
+    bucket = _bucket(F.col("ngram"), n_buckets).alias("bucket")
+    counts = store(ngrams.groupBy("lang", bucket).agg(*tallies)).rows
+    scales = counts.groupBy("lang").agg(F.expr("try_divide(sum(trusted), sum(raw)) AS scale"))
     expected = F.expr("double(sum(CAST(coalesce(raw * scale, trusted) AS decimal(28,6))))")
     ratio = F.log((F.sum("trusted") + pseudo_count) / (expected + pseudo_count))
-    buckets = counts.join(store(scales).lookup, "stratum").groupBy("bucket")
+    buckets = counts.join(store(scales).lookup, "lang").groupBy("bucket")
     ratios = dict(buckets.agg(F.rint(ratio / _RESOLUTION).cast("int")).collect())
-    return QualityModel(tuple(ratios.get(bucket, 0) for bucket in range(n_buckets)))
-
-
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents with a label of `quality` 1 that doesn't call them `toxic`."""
-    good = store(labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))
-    return docs.join(good.lookup, "doc_id", "left_semi")
+    return QualityModel(tuple(ratios.get(number, 0) for number in range(n_buckets)))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -101,7 +99,7 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     def judge(words: Column, hashes: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word)),
             "n_symbols": count_symbols(F.col("text")),
             "n_dup_lines": count_duplicate_lines(F.col("text")),
             "n_repeat_words": count_repeated_words(words, hashes, REPEAT_WINDOW),
@@ -138,15 +136,14 @@ def _with_words(text: Column, body: Callable[[Column, Column], Column]) -> Colum
     return let(words_of(text), lambda words: let(hashes_of(words), lambda h: body(words, h)))
 
 
-def _text_buckets(text: Column, n_buckets: int) -> Column:
-    return let(hashes_of(words_of(text)), lambda hashes: _ngram_buckets(hashes, n_buckets))
-
-
-def _ngram_buckets(hashes: Column, n_buckets: int) -> Column:
-    """The bucket of every word and of every pair of neighbouring words, with their case kept."""
+def _ngram_hashes(hashes: Column) -> Column:
+    """A hash of every word and of every pair of neighbouring words, with their case kept."""
     pairs = F.transform(
-        F.slice(hashes, 2, F.size(hashes)), lambda second, i: F.xxhash64(hashes[i], second)
-    )
-    return F.transform(
-        F.concat(hashes, pairs), lambda ngram: F.pmod(ngram, F.lit(n_buckets)).cast("int")
+        F.slice(hashes, 2, F.size(hashes)),
+        lambda second, i: second.bitwiseXOR(F.shiftrightunsigned(hashes[i], 32)),
     )
+    return F.concat(hashes, pairs)
+
+
+def _bucket(ngram: Column, n_buckets: int) -> Column:
+    return F.pmod(ngram, F.lit(n_buckets)).cast("int")

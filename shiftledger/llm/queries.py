@@ -16,7 +16,7 @@ from shiftledger.llm.identifiers import KINDS
 from shiftledger.llm.language_model import score_documents
 from shiftledger.llm.mixing import mix_sources, source_rates
 from shiftledger.llm.near_duplicates import near_duplicate_groups
-from shiftledger.llm.quality import fit_quality_model, judge_quality, trusted_documents
+from shiftledger.llm.quality import fit_quality_model, judge_quality, labelled_corpus
 from shiftledger.llm.repeated_passages import drop_repeated_passages
 from shiftledger.llm.sanitising import sanitise
 from shiftledger.llm.token_files import read_token_digests, write_token_files
@@ -134,5 +134,5 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's measures and verdict, with the well-labelled documents as trusted text."""
     docs = read_table(spark, source, "documents")
-    trusted = trusted_documents(docs, read_table(spark, source, "labels"))
-    return judge_quality(docs, fit_quality_model(docs, trusted))
+    corpus = labelled_corpus(docs, read_table(spark, source, "labels"))
+    return judge_quality(docs, fit_quality_model(corpus))

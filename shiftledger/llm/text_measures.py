@@ -1,5 +1,7 @@
 """Column expressions that measure a text, each in time about linear in its length."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,13 @@ def count_repeated_words(words: Column, hashes: Column, width: int) -> Column:
 
     Windows with distinct hashes are distinct, so only the texts with equal ones need sorting.
     """
+
+    def window_hash(last: Column, i: Column) -> Column:
+        earlier = (F.shiftleft(hashes[i + k], 3 * k + 1) for k in range(width - 1))
+        return reduce(lambda so_far, shifted: so_far.bitwiseXOR(shifted), earlier, last)
+
     starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashed = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, width)))
+    hashed = F.transform(F.slice(hashes, width, F.size(hashes)), window_hash)
     windows = F.transform(
         starts,
         lambda start: F.struct(

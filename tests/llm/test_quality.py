@@ -13,7 +13,8 @@ from shiftledger.llm.quality import (
     drop_low_quality,
     fit_quality_model,
     judge_quality,
-    trusted_documents,
+    labelled_corpus,
+    paired_corpora,
 )
 from tests.llm.corpora import bag, documents, odd_rows, prose, words
 
@@ -31,12 +32,9 @@ def plain_measures(text):
 
 
 def plain_buckets(text, n_buckets):
-    def chained(first, second):
-        seed = xxh64_intdigest(first.to_bytes(8, "little"), 42)
-        return xxh64_intdigest(second.to_bytes(8, "little"), seed)
-
     hashes = [xxh64_intdigest(word.encode(), 42) for word in words(text)]
-    return [value % n_buckets for value in [*hashes, *(chained(*two) for two in pairwise(hashes))]]
+    pairs = [second ^ first >> 32 for first, second in pairwise(hashes)]
+    return [value % n_buckets for value in hashes + pairs]
 
 
 def spam(seed):
@@ -49,7 +47,7 @@ def test_measures_equal_plain_counting(spark):
     texts += ["a " * 5, "a " * 6, "a b " * 9, "x\n \n \nx\nx \n\nx", "<b>#1 & 100%</b> | *$ 😀"]
     rows = [*enumerate(texts), *odd_rows()]
     docs = documents(spark, rows)
-    judged = judge_quality(docs, fit_quality_model(docs, docs.limit(0)))
+    judged = judge_quality(docs, fit_quality_model(paired_corpora(docs, docs.limit(0))))
     measures = [(doc_id, *plain_measures(text)) for doc_id, text in rows]
     assert bag(judged) == Counter((*row, not row[-1], 0.0) for row in measures)
 
@@ -61,7 +59,9 @@ def test_scores_are_mean_log_likelihood_ratios(either_plan):
     labels = either_plan.createDataFrame(
         [*labels, (60, None, 0), (61, 1, 1)], "doc_id bigint, quality int, toxic int"
     )
-    model = fit_quality_model(docs, trusted_documents(docs, labels), 4096)
+    model = fit_quality_model(labelled_corpus(docs, labels), 4096)
+    separate = paired_corpora(docs, docs.where("doc_id < 50 AND doc_id % 5 > 0"))
+    assert fit_quality_model(separate, 4096) == model
 
     raw = Counter(bucket for _, text in rows for bucket in plain_buckets(text, 4096))
     trusted = Counter(b for i, text in rows[:50] if i % 5 for b in plain_buckets(text, 4096))
@@ -80,7 +80,7 @@ def test_scores_are_mean_log_likelihood_ratios(either_plan):
 
 def test_held_out_labels_are_predicted(spark, samples):
     docs, labels = (read_table(spark, f"{samples}/sf0.01", name) for name in ("documents", "labels"))
-    model = fit_quality_model(docs, trusted_documents(docs, labels.where("doc_id % 2 = 0")))
+    model = fit_quality_model(labelled_corpus(docs, labels.where("doc_id % 2 = 0")))
     judged = judge_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = judged.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
     shares = dict(kept.collect())
@@ -90,4 +90,4 @@ def test_held_out_labels_are_predicted(spark, samples):
 
 def test_no_documents(spark):
     docs = documents(spark, [])
-    assert judge_quality(docs, fit_quality_model(docs, docs)).collect() == []
+    assert judge_quality(docs, fit_quality_model(paired_corpora(docs, docs))).collect() == []
