@@ -11,7 +11,7 @@ from shiftledger.llm.corpus import read_table, store
 from shiftledger.llm.decontamination import drop_contaminated, find_leaks
 from shiftledger.llm.mixing import mix_sources, source_rates
 from shiftledger.llm.near_duplicates import drop_near_duplicates
-from shiftledger.llm.quality import drop_low_quality, fit_quality_model, trusted_documents
+from shiftledger.llm.quality import drop_low_quality, fit_quality_model, labelled_corpus
 from shiftledger.llm.queries import END_ID, tokenizer_file
 from shiftledger.llm.token_files import read_token_digests, write_token_files
 from shiftledger.sources.scratch import new_folder
@@ -19,8 +19,8 @@ from shiftledger.sources.scratch import new_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, too repetitive, or unlike the documents labelled as good."""
-    trusted = trusted_documents(docs, read_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, fit_quality_model(docs, trusted))
+    corpus = labelled_corpus(docs, read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, fit_quality_model(corpus))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
