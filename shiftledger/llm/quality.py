@@ -7,18 +7,17 @@ multinomial over the buckets, and a document's score is its mean log-likelihood
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.corpus import let, store, text_of, texts
+from shiftledger.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, store, text_of, texts
 from shiftledger.llm.text_measures import (
     count_duplicate_lines,
-    count_repeated_words,
     count_symbols,
-    hashes_of,
+    with_next,
+    with_repeated_words,
     words_of,
 )
 
@@ -40,16 +39,11 @@ class QualityModel:
 
     log_ratios: tuple[int, ...]
 
-    def score(self, hashes: Column) -> Column:
-        """The mean log ratio of a text's n-grams, in nats; 0 without words."""
+    def log_ratio(self, ngram: Column) -> Column:
+        """The ratio for the hash of an n-gram; 0 for null."""
         # One text is folded into an array constant far faster than thousands of literals are.
         ratios = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<bigint>")
-        total = F.aggregate(
-            _ngram_hashes(hashes),
-            F.lit(0).cast("bigint"),
-            lambda so_far, ngram: so_far + ratios[_bucket(ngram, len(self.log_ratios))],
-        )
-        return total * _RESOLUTION / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
+        return F.coalesce(ratios[_bucket(ngram, len(self.log_ratios))], F.lit(0))
 
 
 def labelled_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -69,25 +63,39 @@ def paired_corpora(raw: DataFrame, trusted: DataFrame) -> DataFrame:
 def fit_quality_model(
     corpus: DataFrame, n_buckets: int = N_BUCKETS, pseudo_count: float = PSEUDO_COUNT
 ) -> QualityModel:
-    """Count all n-grams in one pass. A task shuffles one row per language and bucket.
+    """Count all n-grams of a labelled or paired corpus. A task shuffles one row per bucket.
 
-    The raw counts of each language are scaled to its trusted total, so that a language isn't judged
-    by how much of it was labelled; null is a language too. Both sides then get `pseudo_count`, which
-    keeps a bucket with little evidence near 0. Without trusted words, every ratio is 0.
+    Raw text is weighted to the language mix of the trusted text, so that a language isn't judged by
+    how much of it was labelled; null is a language too. The raw counts are scaled to the trusted
+    total before both get `pseudo_count`, which keeps a bucket with little evidence near 0. Without
+    trusted words, every ratio is 0.
     """
-    ngram = F.explode(let(hashes_of(words_of(text_of(corpus))), _ngram_hashes)).alias("ngram")
-    ngrams = corpus.withColumn("lang", F.xxhash64("lang")).select("*", ngram)
-    tallies = F.expr("count_if(is_trusted) AS trusted"), F.expr("count_if(is_raw) AS raw")
+    texts_by_lang = corpus.withColumn("lang", F.xxhash64("lang"))
+    ngrams = (
+        texts_by_lang.join(_language_weights(texts_by_lang), "lang")
+        .select("is_raw", "is_trusted", "weight", words_of(text_of(corpus)).alias("words"))
+        .select("is_raw", "is_trusted", "weight", with_next(F.col("words")))
+        .select("*", F.stack(F.lit(2), *_ngram_hashes()).alias("ngram"))
+        .where("ngram IS NOT NULL")
+    )
+    tallies = F.expr("count_if(is_trusted) AS trusted"), F.expr("sum(IF(is_raw, weight, 0)) AS raw")
     bucket = _bucket(F.col("ngram"), n_buckets).alias("bucket")
-    counts = store(ngrams.groupBy("lang", bucket).agg(*tallies)).rows
-    scales = counts.groupBy("lang").agg(F.expr("try_divide(sum(trusted), sum(raw)) AS scale"))
-    expected = F.expr("double(sum(CAST(coalesce(raw * scale, trusted) AS decimal(28,6))))")
-    ratio = F.log((F.sum("trusted") + pseudo_count) / (expected + pseudo_count))
-    buckets = counts.join(store(scales).lookup, "lang").groupBy("bucket")
-    ratios = dict(buckets.agg(F.rint(ratio / _RESOLUTION).cast("int")).collect())
+    counts = store(ngrams.groupBy(bucket).agg(*tallies)).rows
+    scale = counts.selectExpr("try_divide(sum(trusted), double(sum(raw * 1.0)))").first()[0] or 0
+    ratio = F.log((F.col("trusted") + pseudo_count) / (F.col("raw") * scale + pseudo_count))
+    ratios = dict(counts.select("bucket", F.rint(ratio / _RESOLUTION).cast("int")).collect())
     return QualityModel(tuple(ratios.get(number, 0) for number in range(n_buckets)))
 
 
+def _language_weights(corpus: DataFrame) -> DataFrame:
+    """Per language, a whole `weight` in proportion to its trusted over its raw bytes."""
+    trusted, raw = (f"sum(IF({side}, octet_length(text), 0))" for side in ("is_trusted", "is_raw"))
+    shares = store(corpus.groupBy("lang").agg(F.expr(f"try_divide({trusted}, {raw}) AS share")))
+    highest = shares.rows.agg(F.max("share")).first()[0] or 1
+    weight = F.coalesce(F.ceil(F.col("share") / highest / _RESOLUTION), F.lit(0))
+    return shares.lookup.select("lang", weight.alias("weight"))
+
+
 def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Per document: `doc_id`, its measures, `base_failed`, `kept` and the model's `score`.
 
@@ -95,54 +103,64 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_S
     20% of its words in repeated 5-word windows. Any other is kept if it scores `min_score` or more.
     Every row is judged by its own text alone, so equal texts get equal verdicts.
     """
-
-    def judge(words: Column, hashes: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.aggregate(words, F.lit(0), lambda total, word: total + F.length(word)),
-            "n_symbols": count_symbols(F.col("text")),
-            "n_dup_lines": count_duplicate_lines(F.col("text")),
-            "n_repeat_words": count_repeated_words(words, hashes, REPEAT_WINDOW),
-        }
-        fields = [count.cast("bigint").alias(name) for name, count in counts.items()]
-        return F.array(F.struct(*fields, model.score(hashes).alias("score")))
-
-    measured = texts(docs).select("doc_id", F.inline(_with_words(F.col("text"), judge)))
-    failed = _fails_base_rules(F.col("n_words"), F.col("n_repeat_words"))
-    kept = ~failed & (F.col("score") >= min_score)
-    return measured.select(
-        *measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "score"
-    )
+    return _judge(docs, model, min_score).drop("text_hash")
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-
-    def is_kept(words: Column, hashes: Column) -> Column:
-        n_repeated = count_repeated_words(words, hashes, REPEAT_WINDOW)
-        return ~_fails_base_rules(F.size(words), n_repeated) & (model.score(hashes) >= min_score)
-
-    return docs.where(_with_words(text_of(docs), is_kept))
+    rejected = _judge(docs, model, min_score).where("NOT kept").select(*DOCUMENT_KEY)
+    return join_findings(docs, store(rejected).lookup, "left_anti")
 
 
-def _fails_base_rules(n_words: Column, n_repeated: Column) -> Column:
-    n_words, n_repeated = n_words.cast("bigint"), n_repeated.cast("bigint")
-    return (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
+def _judge(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
+    """Sum over rows of words, since Spark compiles that but interprets loops over arrays.
 
-
-def _with_words(text: Column, body: Callable[[Column, Column], Column]) -> Column:
-    return let(words_of(text), lambda words: let(hashes_of(words), lambda h: body(words, h)))
+    A document's words stay in its task, which shuffles a single row for it.
+    """
+    split = keyed_texts(docs).select(
+        *DOCUMENT_KEY,
+        count_symbols(F.col("text")).cast("bigint").alias("n_symbols"),
+        count_duplicate_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
+        words_of(F.col("text")).alias("words"),
+    )
+    measured = with_repeated_words(split, REPEAT_WINDOW).withColumn(
+        "n_words", F.size("words").cast("bigint")
+    )
+    keys = measured.drop("words").columns
+    unigram, bigram = map(model.log_ratio, _ngram_hashes())
+    sums = (
+        measured.select(*keys, with_next(F.col("words")))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(F.isnull("next")).alias("n_copies"),
+            F.sum(F.length("word")).alias("chars"),
+            F.sum(unigram + bigram).alias("ratio"),
+        )
+    )
+    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words)
+    score = F.expr("ratio div n_copies") * _RESOLUTION / F.greatest(2 * n_words - 1, F.lit(1))
+    return sums.withColumn("copy", F.expr("explode(sequence(1, n_copies))")).select(
+        *DOCUMENT_KEY,
+        "n_words",
+        F.expr("coalesce(chars div n_copies, 0) AS word_chars"),
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & (score >= min_score)).alias("kept"),
+        score.alias("score"),
+    )
 
 
-def _ngram_hashes(hashes: Column) -> Column:
-    """A hash of every word and of every pair of neighbouring words, with their case kept."""
-    pairs = F.transform(
-        F.slice(hashes, 2, F.size(hashes)),
-        lambda second, i: second.bitwiseXOR(F.shiftrightunsigned(hashes[i], 32)),
+def _ngram_hashes() -> tuple[Column, Column]:
+    """The hash of `word`, and of its pair with `next` if there is one. Case is kept."""
+    return (
+        F.when(F.isnotnull("word"), F.xxhash64("word")),
+        F.when(F.isnotnull("next"), F.xxhash64("word", "next")),
     )
-    return F.concat(hashes, pairs)
 
 
 def _bucket(ngram: Column, n_buckets: int) -> Column:

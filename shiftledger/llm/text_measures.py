@@ -1,13 +1,12 @@
 """Column expressions that measure a text, each in time about linear in its length."""
 
-from functools import reduce
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.corpus import let
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is just the space and the control characters 9 to 13.
+WORD = r"\S+"
 SYMBOL = "[#*$%&|<>]"
 
 
@@ -16,9 +15,9 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def hashes_of(words: Column) -> Column:
-    """A 64-bit hash per word."""
-    return F.transform(words, lambda word: F.xxhash64(word))
+def with_next(words: Column) -> Column:
+    """Rows of each `word` and the `next` one, which is null at the end. No words give two nulls."""
+    return F.inline_outer(F.arrays_zip(words, _from(words, 2))).alias("word", "next")
 
 
 def count_symbols(text: Column) -> Column:
@@ -32,37 +31,50 @@ def count_duplicate_lines(text: Column) -> Column:
     return let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled)))
 
 
-def count_repeated_words(words: Column, hashes: Column, width: int) -> Column:
-    """The words inside any window of `width` words that the text has more than once.
+def with_repeated_words(rows: DataFrame, width: int) -> DataFrame:
+    """Add `n_repeat_words`: the `words` inside any window of `width` that occurs more than once.
 
-    Windows with distinct hashes are distinct, so only the texts with equal ones need sorting.
+    Windows are compared by 64-bit hashes, and sorted only if some of them are equal. Each step is a
+    column of its own, since Spark compiles no expression that lies inside a loop over an array.
     """
-
-    def window_hash(last: Column, i: Column) -> Column:
-        earlier = (F.shiftleft(hashes[i + k], 3 * k + 1) for k in range(width - 1))
-        return reduce(lambda so_far, shifted: so_far.bitwiseXOR(shifted), earlier, last)
-
-    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
-    hashed = F.transform(F.slice(hashes, width, F.size(hashes)), window_hash)
-    windows = F.transform(
-        starts,
-        lambda start: F.struct(
-            F.concat_ws(" ", F.slice(words, start, width)).alias("words"), start.alias("start")
-        ),
-    )
+    hashes = F.transform("words", lambda word: F.xxhash64(word))
+    n_windows = F.greatest(F.size("words") - width + 1, F.lit(0))
+    windows = F.slice(let(hashes, lambda each: _window_hashes(each, width)), 1, n_windows)
+    numbered = F.arrays_zip("hash", F.sequence(F.lit(1), F.size("hash")).alias("start"))
+    has_repeats = F.size(F.array_distinct("hash")) < F.size("hash")
+    n_repeated = F.coalesce(_covered(_repeated_starts(F.col("in_order")), width), F.lit(0))
     return (
-        F.when(F.size(words) <= width, 0)
-        .when(F.size(F.array_distinct(hashed)) == F.size(words) - width + 1, 0)
-        .otherwise(_covered(let(F.sort_array(windows), _repeated_starts), width))
+        rows.withColumn("hash", windows)
+        .withColumn("in_order", F.when(has_repeats, F.sort_array(numbered)))
+        .select(*rows.columns, n_repeated.cast("bigint").alias("n_repeat_words"))
     )
 
 
+def _window_hashes(hashes: Column, width: int) -> Column:
+    """Per window, the XOR of its words' hashes, each shifted by its place. Built by doubling."""
+
+    def joined(heads: Column, tails: Column, skip: int) -> Column:
+        return F.zip_with(
+            heads, _from(tails, skip + 1), lambda a, b: a.bitwiseXOR(F.shiftleft(b, skip))
+        )
+
+    if width == 1:
+        return hashes
+    if width % 2:
+        return joined(_window_hashes(hashes, width - 1), hashes, width - 1)
+    return let(_window_hashes(hashes, width // 2), lambda half: joined(half, half, width // 2))
+
+
+def _from(values: Column, first: int) -> Column:
+    return F.slice(values, first, F.size(values))
+
+
 def _repeated_starts(windows: Column) -> Column:
     """The ascending starts of those sorted windows that equal a neighbour."""
 
     def is_repeated(window: Column, i: Column) -> Column:
         before, after = F.get(windows, i - 1), F.get(windows, i + 1)
-        return (window["words"] == before["words"]) | (window["words"] == after["words"])
+        return (window["hash"] == before["hash"]) | (window["hash"] == after["hash"])
 
     return F.sort_array(F.filter(windows, is_repeated)["start"])
 

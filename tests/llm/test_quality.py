@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +31,9 @@ def plain_measures(text):
 
 
 def plain_buckets(text, n_buckets):
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in words(text)]
-    pairs = [second ^ first >> 32 for first, second in pairwise(hashes)]
+    found = [word.encode() for word in words(text)]
+    hashes = [xxh64_intdigest(word, 42) for word in found]
+    pairs = [xxh64_intdigest(second, seed) for seed, second in zip(hashes, found[1:])]
     return [value % n_buckets for value in hashes + pairs]
 
 
