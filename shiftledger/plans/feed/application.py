@@ -31,9 +31,8 @@ def apply_request_feed(spark: SparkSession, source: Source, output: Output = Non
     created before it, and is billed at the rate of its turn. Returns each request's verdict, with
     the id of the row that it created, changed or deleted.
 
-    Two things differ from the jobs for single kinds. Every status change is judged at its own turn,
-    so none is superseded. And an assignment with a bad argument is rejected for that argument even
-    if it also overlaps.
+    One thing differs from the jobs for single kinds: every status change is judged at its own turn,
+    so none is superseded. The feed is `write_request`; follow-up requests stay pending.
     """
     run = JobRun.start(spark, "apply_request_feed", source, output)
     db = run.db

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.functions.codes import is_live
+from shiftledger.model import verdicts
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.intervals import flag_overlaps_with, flag_overlaps_within
 from shiftledger.operators.sequences import latest_before
@@ -27,6 +29,11 @@ _PERIOD = ["employee_id", "start_date", "end_date"]
 _Period = tuple[int, int]
 
 
+def is_tested() -> Column:
+    """Whether a new assignment is tested for an overlap, which outranks its broken constraints."""
+    return F.col("verdict").isin(verdicts.ACCEPTED, verdicts.BAD_VALUE, verdicts.UNKNOWN_REFERENCE)
+
+
 def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
     """The `request_id` of each screened new assignment and status change that causes no overlap.
 
@@ -41,7 +48,11 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
         is_live().alias("wants_live"),
     )
     releases = changes.where("NOT wants_live")
-    asked = materialize(union_all([changes, _first_claims(new.where(succeeded()), releases)]))
+    doomed = new.where(is_tested() & ~succeeded()).selectExpr(
+        *_PERIOD, "request_id", "true AS wants_live", "true AS only_asks"
+    )
+    wanted = _first_claims(new.where(succeeded()), releases)
+    asked = materialize(union_all([changes, wanted, doomed]))
     employees = asked.select(_EMPLOYEE).distinct()
     live = join_summary(stored.where(is_live()), employees, _EMPLOYEE, "left_semi")
     events = union_all([asked, live.groupBy(*_PERIOD).count()])
@@ -57,6 +68,7 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
             "assignment_id",
             "was_live",
             "wants_live",
+            "only_asks",
         )
         .repartition("employee_id")
         .sortWithinPartitions("employee_id", F.asc_nulls_first("request_id"))
@@ -94,28 +106,50 @@ def _without_foregone(events: DataFrame, permanent: DataFrame) -> DataFrame:
 
 
 class _Schedule:
-    """One employee's live periods, and the assignments whose status the feed has changed."""
+    """One employee's live periods, and the assignments whose status the feed has changed.
+
+    The starts and the ends of forward periods are kept sorted. Those that overlap a claim are the
+    ones that start by its end, less the ones that end before its start. Reversed periods are rare,
+    and compared one by one.
+    """
 
     def __init__(self) -> None:
-        self.live: Counter[_Period] = Counter()
+        self._live: Counter[_Period] = Counter()
+        self._starts: list[int] = []
+        self._ends: list[int] = []
+        self._reversed: set[_Period] = set()
         self._is_live: dict[int, bool] = {}
 
-    def claim(self, period: _Period) -> bool:
-        """Add a live period unless it overlaps one."""
+    def is_free(self, period: _Period) -> bool:
+        """Whether a period overlaps no live one."""
         start, end = period
-        if any(since <= end and start <= until for since, until in reversed(self.live)):
+        if start <= end and bisect_right(self._starts, end) > bisect_left(self._ends, start):
             return False
-        self.live[period] += 1
-        return True
+        others = self._reversed if start <= end else self._live
+        return not any(since <= end and start <= until for since, until in others)
+
+    def add(self, period: _Period, copies: int = 1) -> None:
+        """Add a live period, whatever it overlaps."""
+        start, end = period
+        if start > end:
+            self._reversed.add(period)
+        elif period not in self._live:
+            insort(self._starts, start)
+            insort(self._ends, end)
+        self._live[period] += copies
+
+    def claim(self, period: _Period) -> bool:
+        """Add a live period unless it overlaps one."""
+        if granted := self.is_free(period):
+            self.add(period)
+        return granted
 
     def release(self, assignment: int, period: _Period, was_live: bool) -> bool:
         """End an assignment; return whether it had been live."""
         live_until_now = self._is_live.get(assignment, was_live)
         self._is_live[assignment] = False
         if live_until_now:
-            self.live[period] -= 1
-            if self.live[period] <= 0:
-                del self.live[period]
+            self._remove(period)
         return live_until_now
 
     def activate(self, assignment: int, period: _Period, was_live: bool) -> bool:
@@ -123,21 +157,35 @@ class _Schedule:
         live_until_now = self.release(assignment, period, was_live)
         granted = self.claim(period)
         if live_until_now and not granted:
-            self.live[period] += 1
+            self.add(period)
         self._is_live[assignment] = granted or live_until_now
         return granted
 
+    def _remove(self, period: _Period) -> None:
+        start, end = period
+        copies = self._live.pop(period, 0)
+        if copies > 1:
+            self._live[period] = copies - 1
+        elif start > end:
+            self._reversed.discard(period)
+        elif copies:
+            del self._starts[bisect_left(self._starts, start)]
+            del self._ends[bisect_left(self._ends, end)]
+
 
 def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, schedule = None, _Schedule()
     for batch in batches:
         granted = []
         for event in zip(*batch.to_pydict().values()):
-            employee, request, start, end, copies, assignment, was_live, wants_live = event
+            employee, request, start, end, copies, assignment, was_live, wants_live, asks = event
             if employee != current:
                 current, schedule = employee, _Schedule()
             if request is None:
-                schedule.live[start, end] = copies
+                schedule.add((start, end), copies)
+            elif asks:
+                if schedule.is_free((start, end)):
+                    granted.append(request)
             elif not wants_live:
                 schedule.release(assignment, (start, end), was_live)
             elif assignment is None:

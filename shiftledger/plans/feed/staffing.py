@@ -4,23 +4,29 @@ A deletion fails if an earlier assignment to its order succeeded, while an assig
 deletion. A status change may name a new assignment, whose id depends on earlier status changes.
 Both circles are settled by repeating a pass until it confirms its own inputs. A request depends
 only on earlier ones, so each pass gets a longer beginning of the feed right; the result is exact.
+
+That holds from any start. So the second pass assumes that new assignments are cancelled in time for
+their successors, which settles a whole chain of assigning and cancelling at once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftledger.functions.codes import is_live
 from shiftledger.model import verdicts
 from shiftledger.model.requests import ASSIGN, BOOK_HOURS, DELETE_ORDER, SET_STATUS
 from shiftledger.model.tables import JOB_ASSIGNMENT, JOB_ORDER
 from shiftledger.operators.gate import succeeded
+from shiftledger.operators.intervals import flag_overlaps_with
 from shiftledger.operators.mutations import count_references
 from shiftledger.plans import requests
 from shiftledger.plans.feed.history import FeedHistory
-from shiftledger.plans.feed.schedules import granted_requests
+from shiftledger.plans.feed.schedules import granted_requests, is_tested
 from shiftledger.plans.staffing.admission import screen_assignments, settle_assignments
 from shiftledger.plans.staffing.status_changes import screen_status_changes
 from shiftledger.plans.timesheets.booking import judge_bookings
@@ -55,6 +61,10 @@ def decide_staffing(run: JobRun, history: FeedHistory) -> Staffing:
         implied = screen(number + 1, outcome.with_deletions(staffing.deletions))
         if all(map(_same_rows, screened, implied)):
             return staffing
+        if number == 1:
+            hope = partial(_hoped_for, run, screened[0], staffing.assignments)
+            outcome = history.with_inserts(JOB_ASSIGNMENT, run.step("steps/hoped_for", hope))
+            number, implied = 2, screen(3, outcome.with_deletions(staffing.deletions))
         number, screened = number + 1, implied
 
 
@@ -79,7 +89,7 @@ def _settle(
     """One pass: decide screened requests, and find the deletions that they leave possible."""
     stored = history.stored[JOB_ASSIGNMENT.name]
     granted = run.step(f"{folder}/granted", lambda: granted_requests(stored, new, changes))
-    settled = settle_assignments(_flag_blocked(new, granted))
+    settled = settle_assignments(_flag_blocked(new, granted, is_tested()))
     assignments = run.step(
         f"{folder}/assignments", lambda: requests.assign_ids(run.db, settled, JOB_ASSIGNMENT)
     )
@@ -87,13 +97,24 @@ def _settle(
     verdict = requests.overruled(
         (verdicts.OVERLAP, "blocked"), (verdicts.APPLIED, f"verdict = '{verdicts.ACCEPTED}'")
     )
-    decided = _flag_blocked(changes, granted).withColumn("verdict", verdict).drop("blocked")
-    return Staffing(assignments, decided, deletions)
+    decided = _flag_blocked(changes, granted, succeeded()).withColumn("verdict", verdict)
+    return Staffing(assignments, decided.drop("blocked"), deletions)
+
+
+def _hoped_for(run: JobRun, new: DataFrame, decided: DataFrame) -> DataFrame:
+    """The new assignments as they would be if each that blocks another were cancelled in time."""
+    live = run.db[JOB_ASSIGNMENT.name].where(is_live())
+    flagged = flag_overlaps_with(new.where(succeeded()), live, ["employee_id"], "meets_stored")
+    accepted = decided.where(succeeded()).selectExpr("request_id", "true AS was_accepted")
+    marked = flagged.join(accepted, "request_id", "left").selectExpr(
+        *new.columns, "meets_stored AND was_accepted IS NULL AS blocked"
+    )
+    return requests.assign_ids(run.db, settle_assignments(marked), JOB_ASSIGNMENT)
 
 
-def _flag_blocked(screened: DataFrame, granted: DataFrame) -> DataFrame:
+def _flag_blocked(screened: DataFrame, granted: DataFrame, was_tested: Column) -> DataFrame:
     marked = screened.join(granted.withColumn("granted", F.lit(True)), "request_id", "left")
-    return marked.withColumn("blocked", succeeded() & F.isnull("granted")).drop("granted")
+    return marked.withColumn("blocked", was_tested & F.isnull("granted")).drop("granted")
 
 
 def _same_rows(one: DataFrame, other: DataFrame) -> bool:

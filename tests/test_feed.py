@@ -7,8 +7,9 @@ from decimal import Decimal
 from shiftledger.functions.images import ORDER_IMAGE, json_name
 from shiftledger.model.tables import CHANGE_LOG, STORED_TABLES
 from shiftledger.plans.feed.application import apply_request_feed
+from shiftledger.plans.staffing.admission import admit_assignments
 from tests.support.exports import EXPORTED, complete, read_rows
-from tests.support.frames import added_rows, table
+from tests.support.frames import added_rows, bag, table
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import OneByOne
 from tests.support.stops import stopped_before
@@ -102,3 +103,23 @@ def test_chain_through_deletions_and_new_ids(spark, export, output):
     assert [verdict for verdict, _ in outcomes.values()] == [verdict for verdict, _ in calls]
     totals = [row["total_net_huf"] for row in added_rows(spark, source, output, "invoice")]
     assert totals == [0, 8, 40, 80]
+
+
+def test_a_feed_of_assignments_equals_their_own_job(spark, export):
+    tables = messy_tables(seed=4)
+    feed = [request for request in tables["write_request"] if request["kind"] == "assign"]
+    source = export(**tables | {"write_request": feed})
+    outcomes = bag(apply_request_feed(spark, source), "request_id", "verdict", "error_code", "row_id")
+    assert outcomes == bag(admit_assignments(spark, source))
+
+
+def test_a_long_chain_of_assigning_and_cancelling_takes_two_passes(spark, export, output):
+    week = {"start_date": date(2025, 3, 3), "end_date": date(2025, 3, 9)}
+    assign = {"kind": "assign", "order_id": 1, "employee_id": 1, **week}
+    backwards = assign | {"start_date": date(2025, 3, 6), "end_date": date(2025, 3, 5)}
+    cancels = ({"kind": "set_status", "assignment_id": i, "status_id": 4} for i in range(1, 201))
+    feed = [call for cancel in cancels for call in (assign, cancel)] + [backwards, assign, backwards]
+    source = export(employee=[{}], job_order=[week], write_request=feed)
+    verdicts = [row.verdict for row in sorted(apply_request_feed(spark, source, output).collect())]
+    assert verdicts == ["accepted", "applied"] * 200 + ["bad_value", "accepted", "overlap"]
+    assert len(list(output.glob("steps/pass_*/granted"))) == 2
