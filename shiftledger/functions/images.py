@@ -81,7 +81,7 @@ class ImageFormat:
         """
         fields = [self.table[name] for name in columns or self.columns]
         members = ", ".join(f"{json_name(column.name)}: string" for column in fields)
-        typed = ", ".join(_typed(column, "_json.objects[0]") for column in fields)
+        typed = ", ".join(_typed(column, "_json.objects[0]", text) for column in fields)
         # The parser stops after one value. Inside a wrapper, trailing text becomes an error.
         wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
         schema = f"objects array<struct<{members}>>, closed boolean, malformed string"
@@ -93,16 +93,25 @@ class ImageFormat:
         parsed = rows.withColumn(
             "_json", F.explode(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))
         )
-        value = F.expr(f"IF({is_object}, struct({typed}), NULL)")
+        # A bracket could close that wrapper, but no text can also fit into one of another shape.
+        member = F.concat(F.lit('{"object":'), text, F.lit(',"closed":true}'))
+        is_closed = F.from_json(member, "closed boolean", _STRICT_JSON)["closed"]
+        stands_alone = ~F.col(text).contains("]") | is_closed
+        value = F.when(F.expr(is_object) & stands_alone, F.expr(f"struct({typed})"))
         return parsed.withColumn(image, value).drop("_json")
 
 
-def _typed(column: Field, texts: str) -> str:
-    """SQL for a field in its own type, from a struct of texts."""
+def _typed(column: Field, texts: str, json: str) -> str:
+    """SQL for a field in its own type, from a struct of texts that were read from `json`."""
     text = f"{texts}.{json_name(column.name)}"
     if column.type == "date":
         # A cast alone would read a bare year or month as its first day.
-        text = f"IF(length({text}) = length('yyyy-MM-dd'), {text}, NULL)"
+        text = rf"IF({text} RLIKE r'^\d\d\d\d-\d\d-\d\d\z', {text}, NULL)"
+    if column.type == "string":
+        # A nested value is read as its JSON, which only its type tells from a text like that.
+        member = f"variant_get(try_parse_json({json}), '$.{json_name(column.name)}')"
+        is_nested = f"left({text}, 1) IN ('{{', '[') AND schema_of_variant({member}) != 'STRING'"
+        text = f"IF({is_nested}, NULL, {text})"
     return f"try_cast({text} AS {column.type}) AS {column.name}"
 
 
