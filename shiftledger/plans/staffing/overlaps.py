@@ -13,7 +13,9 @@ from shiftledger.model.tables import JOB_ASSIGNMENT
 from shiftledger.operators import intervals
 from shiftledger.operators.admission import flag_blocked_claims
 from shiftledger.operators.mutations import update_rows
-from shiftledger.operators.numbering import first_rows
+from shiftledger.operators.numbering import first_rows, rank_within
+from shiftledger.operators.sequences import latest_before
+from shiftledger.operators.skew import join_summary
 from shiftledger.plans import requests
 from shiftledger.plans.staffing.roster import named_employees
 from shiftledger.sources import Changes, Database, JobRun, Output, Source, materialize
@@ -91,9 +93,28 @@ def resolve_overlaps(spark: SparkSession, source: Source, output: Output = None)
     status = cancelled.select("assignment_id", cancel)
     cleaned = update_rows(assignments, JOB_ASSIGNMENT, status).table
     run.commit(Changes(replaced={JOB_ASSIGNMENT.name: cleaned}))
-    return (
-        intervals.overlap_join(cancelled, kept, ["employee_id"])
-        .where("assignment_id_2 < assignment_id_1")
-        .groupBy(F.col("assignment_id_1").alias("assignment_id"), "employee_id")
-        .agg(F.min("assignment_id_2").alias("blocked_by"), F.count("*").alias("blockers"))
+    return _count_blockers(cancelled, kept)
+
+
+def _count_blockers(cancelled: DataFrame, kept: DataFrame) -> DataFrame:
+    """Join to the distinct kept periods, which the calendar bounds, rather than to the kept rows.
+
+    Only a reversed period is kept more than once. Its rows before an id come from a running count.
+    """
+    periods = kept.groupBy(*_PERIOD).agg(
+        F.min("assignment_id").alias("first_id"), F.count("*").alias("copies")
+    )
+    met = intervals.overlap_join(cancelled, periods, ["employee_id"]).selectExpr(
+        "employee_id", "assignment_id_1 AS assignment_id", "first_id_2 AS first_id"
+    )
+    met = met.where("first_id < assignment_id")
+    repeated = materialize(join_summary(kept, periods.where("copies > 1"), _PERIOD, "inner"))
+    blockers = F.count("*")
+    if not repeated.isEmpty():
+        ranks = rank_within(repeated, ["first_id"], ["assignment_id"])
+        ranks = ranks.select("first_id", "assignment_id", "rank")
+        met = latest_before(materialize(met), ranks, ["first_id"], "assignment_id")
+        blockers = F.expr("sum(coalesce(rank, 1))")
+    return met.groupBy("assignment_id", "employee_id").agg(
+        F.min("first_id").alias("blocked_by"), blockers.alias("blockers")
     )
