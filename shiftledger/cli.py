@@ -13,6 +13,7 @@ from datetime import date, datetime
 from typing import Any, get_type_hints
 
 from shiftledger.catalog import JOBS
+from shiftledger.model.context import RUN_DATE, RUN_TIME
 from shiftledger.session import build_session
 from shiftledger.sources import Output
 
@@ -50,10 +51,13 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         types = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            # A forgotten date must not fall back to a fixed one, and bill an old period again.
+            is_clock = parameter.default in (RUN_DATE, RUN_TIME)
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
                 default=parameter.default,
-                help="default: %(default)s",
+                required=is_clock,
+                help="such as %(default)s" if is_clock else "default: %(default)s",
                 **_OPTION_STYLES[types[parameter.name]],
             )
     return parser

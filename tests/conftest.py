@@ -51,6 +51,8 @@ def any_session(request, spark, scattered_session):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample databases sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
