@@ -71,9 +71,11 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None
     found = store(map_texts(keyed_texts(docs, number.alias("rank")), cut, schema)).rows
     order = F.struct("rank", F.isnull("doc_id").alias("lacks_id"), *DOCUMENT_KEY, "start")
     groups = found.groupBy("digest").agg(F.min(order).alias("kept"), F.count("*").alias("count"))
-    repeated = store(groups.where("count > 1").drop("count"))
+    # Repeats are a steady share of a corpus, so they are never broadcast. As a stored table they
+    # join in a way that lets adaptive execution split the occurrences of a very common unit.
+    repeated = store(groups.where("count > 1").drop("count")).rows
     return (
-        found.join(repeated.lookup, "digest")
+        found.join(repeated, "digest")
         .where("NOT (doc_id <=> kept.doc_id AND text_hash = kept.text_hash AND start = kept.start)")
         .selectExpr(
             *DOCUMENT_KEY, "start", "end", "kept.doc_id AS kept_doc_id", "kept.start AS kept_start"
@@ -99,7 +101,7 @@ def drop_repeated_passages(
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
     )
-    marked = join_findings(texts(docs), store(spans).lookup, "left")
+    marked = join_findings(texts(docs), store(spans).rows, "left")
     removed = "removed array<struct<start: int, end: int>>"
     return map_texts(marked, rewrite, f"doc_id bigint, text string, {removed}")
 
