@@ -1,22 +1,25 @@
 """Hours, money and percentages in exact decimals. Halves round away from zero."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shiftledger.model.codes import PAY_MULTIPLIERS
-
 HOURS_TOTAL = "decimal(15,2)"
 WEIGHTED_TOTAL = "decimal(22,5)"
 MONEY_TOTAL = "decimal(31,2)"
 
 
-def weighted_hours() -> Column:
+def weighted_hours(pay_types: Mapping[int, Mapping]) -> Column:
     """A line's hours times the multiplier of its pay type; null for an unknown pay type.
 
-    Eight digits hold every product exactly, and let Spark sum them as plain longs.
+    With the usual multipliers, eight digits hold every product, and Spark sums them as plain longs.
     """
-    cases = " ".join(f"WHEN {pay} THEN {factor}" for pay, factor in PAY_MULTIPLIERS.items())
-    return F.expr(f"CAST(hours * CASE pay_type_id {cases} END AS decimal(8,4))")
+    factors = {key: row["multiplier"] for key, row in pay_types.items()}
+    cases = " ".join(f"WHEN {key} THEN {factor:.3f}" for key, factor in factors.items())
+    is_narrow = all(factor < 10 and factor == round(factor, 2) for factor in factors.values())
+    exact = "decimal(8,4)" if is_narrow else "decimal(11,5)"
+    return F.expr(f"CAST(hours * CASE pay_type_id {cases} END AS {exact})")
 
 
 def total(amount: Column | str, sql_type: str) -> Column:

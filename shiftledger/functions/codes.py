@@ -1,4 +1,4 @@
-"""Tests and labels for code ids. The lists are fixed, so these need no join."""
+"""Tests and labels for status ids. Their lists are fixed, so these need no join."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,12 +13,8 @@ def is_known(code_list: str) -> Column:
 
 def code_of(code_list: str) -> Column:
     """The code for the column `<code_list>_id`; null for an unknown id."""
-    return _label(code_list, codes(code_list))
-
-
-def hungarian_name(code_list: str) -> Column:
-    """The Hungarian label for the column `<code_list>_id`; null for an unknown id."""
-    return _label(code_list, [entry[1] for entry in CODE_LISTS[code_list]])
+    cases = (f"WHEN {code_id} THEN '{code}'" for code_id, code in enumerate(codes(code_list), 1))
+    return F.expr(f"CASE {code_list}_id {' '.join(cases)} END")
 
 
 def is_live(status: str = "assignment_status_id") -> Column:
@@ -29,8 +25,3 @@ def is_live(status: str = "assignment_status_id") -> Column:
 def is_live_or_ended() -> Column:
     """Whether an assignment stands for work that was, is or will be done."""
     return is_live() | F.expr(f"assignment_status_id = {AssignmentStatus.ENDED}")
-
-
-def _label(code_list: str, labels: list[str]) -> Column:
-    cases = " ".join(f"WHEN {code_id} THEN '{label}'" for code_id, label in enumerate(labels, 1))
-    return F.expr(f"CASE {code_list}_id {cases} END")

@@ -1,4 +1,4 @@
-"""The five code lists. Ids count from 1 in the order given."""
+"""The five code lists as they start out. Ids count from 1 in the order given."""
 
 from decimal import Decimal
 from enum import IntEnum
@@ -51,4 +51,5 @@ AssignmentStatus = IntEnum("AssignmentStatus", codes("assignment_status"))
 PayType = IntEnum("PayType", codes("pay_type"))
 JobRole = IntEnum("JobRole", codes("job_role"))
 
-PAY_MULTIPLIERS = {PayType[code]: multiplier for code, _, _, multiplier in CODE_LISTS["pay_type"]}
+# A database can hold its own version of these. The statuses are fixed, as jobs rely on their meaning.
+REVISABLE_LISTS = ("pay_type", "job_role")

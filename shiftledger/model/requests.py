@@ -118,3 +118,10 @@ REQUEST_KINDS = (
     BOOK_HOURS,
     BILL_CLIENT,
 )
+
+# Only follow-up requests are of this kind.
+ADD_INVOICE_LINE = RequestKind(
+    "add_invoice_line",
+    tables.INVOICE_LINE,
+    ("invoice_id", "order_id", "description", "quantity", "unit_price_huf"),
+)

@@ -293,6 +293,23 @@ WRITE_REQUEST = TableSpec(
     ),
 )
 
+# Later calls. `<name>_ref` is the request that was to create the row, in place of `<name>_id`.
+_REFERRED = ("client_company", "order", "assignment", "employee", "person", "timesheet", "invoice")
+FOLLOWUP_REQUEST = TableSpec(
+    "followup_request",
+    "feed",
+    (
+        *WRITE_REQUEST.fields,
+        Field("invoice_id", "bigint", nullable=True),
+        Field("description", "string", nullable=True),
+        Field("quantity", "decimal(16,2)", nullable=True),
+        Field("unit_price_huf", "decimal(16,2)", nullable=True),
+        *(Field(f"{name}_ref", "bigint", nullable=True) for name in _REFERRED),
+    ),
+)
+
+FEEDS = (WRITE_REQUEST, FOLLOWUP_REQUEST)
+
 # The requests that a job has decided. Later jobs skip them, however often they are delivered.
 REQUEST_OUTCOME = TableSpec(
     "request_outcome",
@@ -300,6 +317,4 @@ REQUEST_OUTCOME = TableSpec(
     (Field("request_id", "bigint"), Field("kind", "string"), Field("verdict", "string")),
 )
 
-TABLES = {
-    spec.name: spec for spec in (*CODE_TABLES, *STORED_TABLES, WRITE_REQUEST, REQUEST_OUTCOME)
-}
+TABLES = {spec.name: spec for spec in (*CODE_TABLES, *STORED_TABLES, *FEEDS, REQUEST_OUTCOME)}

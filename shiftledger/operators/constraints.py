@@ -112,7 +112,7 @@ def resolve_references(
     for field in (field for field in spec.foreign_keys if field.name in rows.columns):
         name = field.name
         if field.references in CODE_LISTS:
-            unknown = f"{name} < 1 OR {name} > {len(CODE_LISTS[field.references])}"
+            unknown = f"NOT {db.codes(field.references).is_known_sql()}"
         else:
             rows = db.mark_stored(rows, field.references, f"_stored_{name}")
             unknown = f"{name} IS NOT NULL AND NOT _stored_{name}"

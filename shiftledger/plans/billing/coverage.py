@@ -50,7 +50,7 @@ def unbilled_work(spark: SparkSession, source: Source) -> DataFrame:
         .where("work_date >= start_date AND work_date <= end_date")
     )
     return (
-        work.tally(unbilled, month_start("work_date").alias("month"))
+        work.tally(db, unbilled, month_start("work_date").alias("month"))
         .join(work.order_terms(db), "order_id")
         .groupBy("order_id", year_month("month"), "client_company_id")
         .agg(

@@ -75,7 +75,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
         "ELSE 'total' END"
     )
     amounts = (
-        work.tally(lines)
+        work.tally(db, lines)
         .join(orders, "order_id")
         .groupBy(*levels)
         .agg(work.total_hours().alias("hours"), work.total_net().alias("net"))
@@ -133,7 +133,7 @@ def reprice_at_logged_rate(spark: SparkSession, source: Source) -> DataFrame:
         .where("lowest != hourly_rate_huf OR highest != hourly_rate_huf")
         .select("order_id", "hourly_rate_huf")
     )
-    days = work.tally(counted(db, db["timesheet_line"]), "work_date")
+    days = work.tally(db, counted(db, db["timesheet_line"]), "work_date")
     at_stake = days.join(changed_orders, "order_id", "left_semi")
     return (
         daily_as_of(at_stake, rates, ["order_id"], "work_date", logged=F.max)

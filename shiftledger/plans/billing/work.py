@@ -20,16 +20,17 @@ from shiftledger.sources import Database, materialize
 CLIENT_PERIOD = ["client_company_id", "period_start", "period_end"]
 
 
-def tally(lines: DataFrame, *by: Column | str) -> DataFrame:
+def tally(db: Database, lines: DataFrame, *by: Column | str) -> DataFrame:
     """The `line_count` per order, further grouping and `weighted_hours` of a single line."""
     groups = lines.groupBy("order_id", *by, "hours", "pay_type_id")
     tallied = groups.agg(F.count("*").alias("line_count"))
-    return tallied.withColumn("weighted_hours", weighted_hours()).drop("hours", "pay_type_id")
+    weighted = weighted_hours(db.codes("pay_type").rows)
+    return tallied.withColumn("weighted_hours", weighted).drop("hours", "pay_type_id")
 
 
 def monthly_tally(db: Database, lines: DataFrame) -> DataFrame:
     """The tally of the lines that count, by the first day of their `month`."""
-    return tally(counted(db, lines), month_start("work_date").alias("month"))
+    return tally(db, counted(db, lines), month_start("work_date").alias("month"))
 
 
 def total_hours() -> Column:
@@ -66,9 +67,9 @@ def hours_per_period(db: Database, periods: DataFrame) -> DataFrame:
     )
     spans = distinct.withColumn("first_month", month_start("period_start"))
     hours_in_period = F.expr(
-        "aggregate(days, CAST(0 AS decimal(18,4)), (hours, day) -> "
+        "aggregate(days, CAST(0 AS decimal(18,5)), (hours, day) -> "
         "IF(day.work_date >= period_start AND day.work_date <= period_end, "
-        "CAST(hours + day.hours AS decimal(18,4)), hours))"
+        "CAST(hours + day.hours AS decimal(18,5)), hours))"
     )
     client = ["client_company_id"]
     pairs = join_days_to_periods(months, spans, client, "month", "first_month", "period_end")

@@ -52,7 +52,7 @@ def _hours_added_by_feed(db: Database, timesheets: DataFrame, bookings: DataFram
             "client_company_id",
             "order_id",
             "work_date",
-            weighted_hours().alias("worked_hours"),
+            weighted_hours(db.codes("pay_type").rows).alias("worked_hours"),
             F.col("request_id").alias("counts_from"),
         )
     )

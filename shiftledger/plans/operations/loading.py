@@ -9,8 +9,9 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions.dates import month_start
 from shiftledger.model.codes import CODE_LISTS
-from shiftledger.model.tables import STORED_TABLES, TABLES, WRITE_REQUEST
+from shiftledger.model.tables import FEEDS, STORED_TABLES, TABLES, TIMESHEET_LINE
 from shiftledger.operators.constraints import broken_rules, range_rules, resolve_references
 from shiftledger.operators.unions import row_counts, union_all
 from shiftledger.plans.operations.views import register_views
@@ -51,8 +52,10 @@ def export_database(spark: SparkSession, source: Source, output: Output = None)
 
     def export(name: str) -> DataFrame:
         spec = TABLES[name]
-        rows = undecided(run.db, run.db[name]) if spec is WRITE_REQUEST else run.db[name]
-        return run.write(f"{name}.parquet", rows.orderBy(*spec.sort_by, spec.key))
+        rows = undecided(run.db, run.db[name]) if spec in FEEDS else run.db[name]
+        month = [month_start("work_date")] if spec is TIMESHEET_LINE else []
+        ordered = rows.orderBy(*month, *spec.sort_by, spec.key)
+        return run.write_table(f"{name}.parquet", name, ordered)
 
     written = map_concurrently(spark, export, [name for name in TABLES if name in run.db])
     return row_counts({spec.name: written[spec.name] for spec in STORED_TABLES}, "table_name")
@@ -85,7 +88,7 @@ def _load_table(run: JobRun, name: str) -> DataFrame:
         broken_rules([*checks, *references]).alias(QUARANTINE_REASON),
         outcome.alias("outcome"),
     )
-    return run.write(name, sorted_out.sortWithinPartitions("outcome", *spec.sort_by), "outcome")
+    return run.write_table(name, name, sorted_out, "outcome")
 
 
 def _loaded_folders(run: JobRun, name: str) -> list[str]:

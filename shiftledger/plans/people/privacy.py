@@ -113,7 +113,7 @@ def pseudonymize_persons(
             "data_retention_until": F.lit(run_date + timedelta(SYNTHETIC_RETENTION_DAYS)),
         }
     )
-    run.relocate({"write_request": []})
+    run.relocate({"write_request": [], "followup_request": []})
     run.commit(Changes(replaced={PERSON.name: synthetic}))
     return run.db[PERSON.name].drop("created_at", "modified_at")
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.codes import code_of, hungarian_name, is_known, is_live_or_ended
+from shiftledger.functions.codes import code_of, is_live_or_ended
 from shiftledger.functions.dates import year_month
 from shiftledger.model.codes import AssignmentStatus
 from shiftledger.operators.intervals import free_periods
@@ -41,7 +41,7 @@ def active_assignments(spark: SparkSession, source: Source) -> DataFrame:
     db = Database.open(spark, source)
     sites = db["client_site"].selectExpr("client_site_id", "site_name AS client_site")
     orders = (
-        with_client_name(db, db["job_order"].where(is_known("job_role")))
+        with_client_name(db, db["job_order"].where(db.codes("job_role").is_known()))
         .join(sites, "client_site_id")
         .select("order_id", "order_number", "client_company", "client_site", "job_role_id")
     )
@@ -61,7 +61,7 @@ def active_assignments(spark: SparkSession, source: Source) -> DataFrame:
             "order_number",
             "client_company",
             "client_site",
-            hungarian_name("job_role").alias("job_role_hu"),
+            db.codes("job_role").value("name_hu").alias("job_role_hu"),
         )
     )
 

@@ -19,12 +19,15 @@ def store_lines_by_month(
     """Store the timesheet lines in one folder per work month, and summarize what is stored.
 
     With the output as their source, period reports and billing read only the months they need.
-    Given `months` (yyyy-MM), only those are written again and the others stay untouched.
+    Given `months` (yyyy-MM), only those are written again and the others stay untouched. That
+    is refused until the output holds all months, as later jobs would miss the rest.
     """
     run = JobRun.standing(spark, "store_lines_by_month", source, output)
     spec, month = TIMESHEET_LINE, year_month("work_date")
     by_month = Partitioning(MONTH_PARTITION, month, sort_by=(*spec.sort_by, spec.key))
     stored = LiveTable(run, spec.name, spec.ddl, by_month)
+    if months and not stored.exists:
+        raise ValueError(f"{run.folder} holds no lines yet; store all months first.")
     if months:
         days = [day for name in months for day in days_of_month(name)]
         stored.replace(run.db.lines_worked(min(days), max(days)).where(month.isin(*months)), months)

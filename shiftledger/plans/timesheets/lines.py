@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shiftledger.functions.amounts import weighted_hours
-from shiftledger.functions.codes import is_known
 from shiftledger.sources import Database
 
 
@@ -22,5 +21,5 @@ def counted(db: Database, lines: DataFrame) -> DataFrame:
     A line counts if its timesheet is stored and its pay type known. Neither approval nor the range
     of its hours matters, so that a reversal offsets the booking that it corrects.
     """
-    known = with_header(db, lines.where(is_known("pay_type")))
-    return known.withColumn("weighted_hours", weighted_hours())
+    known = with_header(db, lines.where(db.codes("pay_type").is_known()))
+    return known.withColumn("weighted_hours", weighted_hours(db.codes("pay_type").rows))

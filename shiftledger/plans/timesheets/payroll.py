@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import HOURS_TOTAL, WEIGHTED_TOTAL, total, weighted_hours
-from shiftledger.functions.codes import is_known
 from shiftledger.functions.dates import day_bits, days_before, month_start, year_month
-from shiftledger.model.codes import PAY_MULTIPLIERS, PayType
+from shiftledger.model.codes import PayType
 from shiftledger.model.context import RUN_DATE
 from shiftledger.operators.numbering import top
 from shiftledger.plans.staffing.roster import named_employees
@@ -35,9 +34,9 @@ def top_employees_by_hours(
     db = Database.open(spark, source)
     sheets = (
         db.lines_worked(*days_before(run_date, days))
-        .where(is_known("pay_type"))
+        .where(db.codes("pay_type").is_known())
         .groupBy("timesheet_id")
-        .agg(F.sum("hours").alias("hours"), F.sum(weighted_hours()).alias("weighted_hours"))
+        .agg(F.sum("hours").alias("hours"), _weighted_sum(db))
     )
     employees = (
         with_header(db, sheets, "employee_id")
@@ -53,31 +52,38 @@ def top_employees_by_hours(
 
 
 def payroll_hours_monthly(spark: SparkSession, source: Source) -> DataFrame:
-    """The payroll sheet: monthly hours by pay type, and those still unsubmitted or unapproved."""
+    """The payroll sheet: monthly hours by pay type, and those still unsubmitted or unapproved.
+
+    Hours of added pay types count in all totals, but have no column of their own.
+    """
     db = Database.open(spark, source)
     sheets = (
         db["timesheet_line"]
-        .where(is_known("pay_type"))
+        .where(db.codes("pay_type").is_known())
         .groupBy("timesheet_id", month_start("work_date").alias("month"))
         .agg(
             day_bits("work_date").alias("days"),
             F.sum("hours").alias("hours"),
+            _weighted_sum(db),
             *(_hours_where(f"pay_type_id = {pay}", name) for pay, name in _HOURS_COLUMNS.items()),
         )
     )
-    weighted = " + ".join(f"{_HOURS_COLUMNS[pay]} * {by}" for pay, by in PAY_MULTIPLIERS.items())
     return (
         with_header(db, sheets, "employee_id", "submitted_at", "approved_at")
         .groupBy("employee_id", year_month("month"))
         .agg(
             F.expr("bit_count(bit_or(days)) AS days_worked"),
             *(total(name, HOURS_TOTAL).alias(name) for name in _HOURS_COLUMNS.values()),
-            total(F.expr(weighted), WEIGHTED_TOTAL).alias("weighted_hours"),
+            total("weighted_hours", WEIGHTED_TOTAL).alias("weighted_hours"),
             _hours_where("submitted_at IS NULL", "unsubmitted_hours"),
             _hours_where("submitted_at IS NOT NULL AND approved_at IS NULL", "unapproved_hours"),
         )
     )
 
 
+def _weighted_sum(db: Database) -> Column:
+    return F.sum(weighted_hours(db.codes("pay_type").rows)).alias("weighted_hours")
+
+
 def _hours_where(condition: str, name: str) -> Column:
     return total(F.expr(f"IF({condition}, hours, 0.00)"), HOURS_TOTAL).alias(name)

@@ -19,11 +19,18 @@ def relink_timesheet_lines(spark: SparkSession, source: Source, output: Output =
     run = JobRun.start(spark, "relink_timesheet_lines", source, output)
     outcomes = run.step("outcomes", lambda: _find_links(run.db))
     links = outcomes.where("outcome = 'linked'").drop("outcome", "candidates")
-    repaired = update_rows(run.db[TIMESHEET_LINE.name], TIMESHEET_LINE, links).table
+    repaired = with_links(run.db[TIMESHEET_LINE.name], links)
     run.commit(Changes(replaced={TIMESHEET_LINE.name: repaired}))
     return outcomes
 
 
+def with_links(lines: DataFrame, links: DataFrame) -> DataFrame:
+    """All lines after the repair. Only the unlinked ones are joined; the rest pass unshuffled."""
+    is_linked = F.expr("order_id IS NOT NULL AND assignment_id IS NOT NULL")
+    repaired = update_rows(lines.where(~is_linked), TIMESHEET_LINE, links).table
+    return lines.where(is_linked).unionByName(repaired)
+
+
 def _find_links(db: Database) -> DataFrame:
     unlinked = materialize(unlinked_timesheet_lines(db.spark, db).drop("hours", "pay_type_id"))
     named = db.attach(

@@ -8,15 +8,16 @@ from copy import copy
 from datetime import date
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftledger.model.codes import CODE_LISTS
+from shiftledger.model.codes import CODE_LISTS, REVISABLE_LISTS
 from shiftledger.model.spec import TableSpec
 from shiftledger.model.tables import TABLES, TIMESHEET_LINE
+from shiftledger.operators.skew import SaltedKey
 from shiftledger.sources import files
+from shiftledger.sources.code_list import MAX_CODES, CodeList
 from shiftledger.sources.key_range import KeyRange
 
 MANIFEST = "_tables.json"
@@ -43,6 +44,7 @@ class Database:
         self._extra_rows: dict[str, list[DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
         self._key_ranges: dict[str, KeyRange] = {}
+        self._code_lists: dict[str, CodeList] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, source: Source) -> Database:
@@ -50,7 +52,12 @@ class Database:
         if isinstance(source, Database):
             return source
         root = files.absolute(spark, os.fspath(source))
-        export = {name: [f"{root}/{name}.parquet"] for name in TABLES if name not in CODE_LISTS}
+        paths = {name: f"{root}/{name}.parquet" for name in TABLES}
+        export = {
+            name: [path]
+            for name, path in paths.items()
+            if name not in CODE_LISTS or name in REVISABLE_LISTS and files.exists(spark, path)
+        }
         return cls(spark, files.read_marker(spark, f"{root}/{MANIFEST}") or export)
 
     @property
@@ -66,11 +73,30 @@ class Database:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in CODE_LISTS:
-            return _code_list(self.spark, TABLES[name])
+            return self.codes(name).to_frame(self.spark)
         if name not in self._frames:
-            self._frames[name] = self._read(TABLES[name], self.folders[name])
+            self._frames[name] = self._read(TABLES[name], self.leaves(name))
         return self._frames[name]
 
+    def codes(self, name: str) -> CodeList:
+        """A code list as this database has written it, or else as it starts out."""
+        if name not in self.folders:
+            return CodeList.starting(name)
+        if name not in self._code_lists:
+            rows = self._read(TABLES[name], self.folders[name]).take(MAX_CODES + 1)
+            self._code_lists[name] = CodeList(name, (row.asDict() for row in rows))
+        return self._code_lists[name]
+
+    def leaves(self, name: str) -> list[str]:
+        """A table's paths, with each one that is split by month replaced by its months."""
+        if name != TIMESHEET_LINE.name:
+            return self.folders[name]
+        return [
+            leaf
+            for path in self.folders[name]
+            for leaf in files.matching(self.spark, f"{path}/{MONTH_PARTITION}=*") or [path]
+        ]
+
     def or_empty(self, name: str) -> DataFrame:
         """A table that a job may be the first to write to."""
         return self[name] if name in self else self._read(TABLES[name], [])
@@ -84,7 +110,7 @@ class Database:
                 return True
             return first_day.isoformat()[:7] <= month <= last_day.isoformat()[:7]
 
-        paths = list(filter(may_hold_period, self.folders[TIMESHEET_LINE.name]))
+        paths = list(filter(may_hold_period, self.leaves(TIMESHEET_LINE.name)))
         in_period = f"work_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
         return self._read(TIMESHEET_LINE, paths).where(in_period)
 
@@ -119,6 +145,9 @@ class Database:
         spec = TABLES[name]
         declared = {(column.name, column.type) for column in spec.fields}
         for path in self.folders[name]:
+            # No rows split by month leave a folder without any file to take a schema from.
+            if files.exists(self.spark, f"{path}/_SUCCESS") and files.size(self.spark, path) == 0:
+                continue
             found = {
                 (column, sql_type)
                 for column, sql_type in self.spark.read.parquet(path, mergeSchema=True).dtypes
@@ -136,8 +165,11 @@ class Database:
         return self._key_ranges[name]
 
     def _mark_by_join(self, rows: DataFrame, table: str, flag: str) -> DataFrame:
-        attached = self.attach(rows, table, **{flag: TABLES[table].key})
-        return attached.withColumn(flag, F.isnotnull(flag))
+        """Salted by the rows' first column, their id, since one parent may hold very many."""
+        key = TABLES[table].key
+        parents = self[table].selectExpr(key, f"true AS {flag}")
+        joined = SaltedKey(rows, key, rows.columns[0]).join(rows, parents, "left")
+        return joined.withColumn(flag, F.isnotnull(flag))
 
     def _read(self, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
         columns = [*spec.columns, *(f"{sql} AS {name}" for name, sql in spec.computed.items())]
@@ -156,12 +188,3 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str | Struct
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
-
-
-def _code_list(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    defaults = {column.name: column.default for column in spec.fields}
-    rows = [
-        defaults | dict(zip(spec.columns, (code_id, *entry), strict=False))
-        for code_id, entry in enumerate(CODE_LISTS[spec.name], start=1)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows), spec.ddl)

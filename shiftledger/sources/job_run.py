@@ -11,14 +11,16 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shiftledger.model.tables import TABLES
+from shiftledger.functions.dates import year_month
+from shiftledger.model.tables import TABLES, TIMESHEET_LINE
 from shiftledger.sources import files
 from shiftledger.sources.concurrency import map_concurrently
-from shiftledger.sources.database import MANIFEST, Database, Source, no_rows
+from shiftledger.sources.database import MANIFEST, MONTH_PARTITION, Database, Source, no_rows
 from shiftledger.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
@@ -97,7 +99,9 @@ class JobRun:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | list[str] | None = None
+    ) -> DataFrame:
         """Write an output unless an earlier attempt completed it; return the written rows.
 
         All that this can overwrite is the unfinished output of the very run that it resumes.
@@ -108,6 +112,16 @@ class JobRun:
             writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
+    def write_table(self, name: str, table: str, rows: DataFrame, *splits: str) -> DataFrame:
+        """Like `write`, in a table's file order, and for timesheet lines in a folder per month."""
+        columns = rows.columns
+        if table == TIMESHEET_LINE.name:
+            rows = rows.withColumn(MONTH_PARTITION, year_month("work_date"))
+            splits = (*splits, MONTH_PARTITION)
+        order = (*splits, *TABLES[table].sort_by)
+        ordered = rows.sortWithinPartitions(*order) if order else rows
+        return self.write(name, ordered, list(splits) or None).select(*columns)
+
     def write_all(self, outputs: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write several outputs side by side; return the written rows of each."""
         return map_concurrently(self.spark, lambda name: self.write(name, outputs[name]), outputs)
@@ -132,17 +146,17 @@ class JobRun:
         Appending costs only the new rows: they become one more folder of their table. A run can
         replace each table once and append to it once.
         """
-        outputs = dict(changes.reports)
+        writes = [partial(self.write, name, rows) for name, rows in changes.reports.items()]
         folders = {}
         for table, rows in changes.replaced.items():
-            outputs[table] = _in_file_order(table, rows)
+            writes.append(partial(self.write_table, table, table, _stored_columns(table, rows)))
             folders[table] = [self.path(table)]
         for table, rows in changes.appended.items():
             name = f"{table}_appended"
-            outputs[name] = _in_file_order(table, rows)
+            writes.append(partial(self.write_table, name, table, _stored_columns(table, rows)))
             stored = self.db.folders[table] if table in self.db else []
             folders[table] = [*folders.get(table, stored), self.path(name)]
-        self.write_all(outputs)
+        map_concurrently(self.spark, lambda write: write(), writes)
         self.relocate(folders)
 
     def relocate(self, folders: Mapping[str, Sequence[str]]) -> None:
@@ -157,10 +171,8 @@ class JobRun:
         logger.info("Published the database in %s", self.folder)
 
 
-def _in_file_order(table: str, rows: DataFrame) -> DataFrame:
-    spec = TABLES[table]
-    ordered = rows.select(*spec.columns, *spec.computed)
-    return ordered.sortWithinPartitions(*spec.sort_by) if spec.sort_by else ordered
+def _stored_columns(table: str, rows: DataFrame) -> DataFrame:
+    return rows.select(*TABLES[table].columns, *TABLES[table].computed)
 
 
 def _claim(db: Database, output: Output, owner: Mapping[str, object]) -> str:

@@ -51,7 +51,7 @@ def add_file(folder, table, rows):
 
 def write_export(folder, tables):
     """Write all tables of a database, with the given rows or none."""
-    for table in EXPORTED:
+    for table in {*EXPORTED, *tables}:
         add_file(folder, table, tables.get(table, []))
     return folder
 
