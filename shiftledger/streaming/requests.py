@@ -108,7 +108,7 @@ def stream_order_audit(
         # Once written, a batch's steps stand: on a replay the state may already include them.
         steps = run.step(
             f"steps/batch={batch}",
-            lambda: amendments.amendment_steps(_current_orders(run.db, state, carried), decided),
+            lambda: amendments.amendment_steps(_current_orders(run.db, state, decided), decided),
         )
         audit.append(batch, requests.order_log_entries(steps))
         latest = amendments.final_values(steps).select(*carried, F.lit(batch).alias("batch"))
@@ -139,8 +139,12 @@ def _follow_feed(
     consume(run, requests.of_kind(feed, kind), handle)
 
 
-def _current_orders(db: Database, state: LiveTable, carried: list[str]) -> DataFrame:
-    return update_rows(db[JOB_ORDER.name], JOB_ORDER, state.read().select(*carried)).table
+def _current_orders(db: Database, state: LiveTable, decided: DataFrame) -> DataFrame:
+    """The orders that a batch amends, as they stand. Other buckets of the state aren't read."""
+    amended = decided.where(succeeded()).select("order_id").distinct()
+    latest = state.read(state.partitions_of(amended)).join(amended, "order_id", "left_semi")
+    stored = db[JOB_ORDER.name].join(amended, "order_id", "left_semi")
+    return update_rows(stored, JOB_ORDER, latest.drop("batch")).table
 
 
 def _newest_per_order(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Written tables that follow a stream. Neither arrival order nor batch boundaries affect them."""
+"""Written tables that follow a stream. Neither arrival order nor batch boundaries affect them.
+
+After a job has rewritten the followed table, the next run rebuilds them from all its rows.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ from shiftledger.plans.audit.history import latest_entries
 from shiftledger.plans.billing.revenue import client_months, sum_by_client_month
 from shiftledger.sources import JobRun, Output, Source
 from shiftledger.sources.live_table import LiveTable, Partitioning
-from shiftledger.streaming.batches import by_id, consume, read_stream
+from shiftledger.streaming.batches import by_id, checkpoint_for, consume, read_stream
 
 _BILLABLE_SCHEMA = (
     "client_company string, year_month string, "
@@ -51,7 +54,8 @@ def stream_billable_hours(
         report.merge(client_months(run.db, lines), sum_by_client_month, batch)
 
     needed = ["timesheet_id", "order_id", "work_date", "hours", "pay_type_id"]
-    consume(run, read_stream(run.db, "timesheet_line", files_per_batch).select(*needed), add_lines)
+    lines = read_stream(run.db, "timesheet_line", files_per_batch).select(*needed)
+    consume(run, lines, add_lines, checkpoint_for(run, "timesheet_line", report))
     return report.read()
 
 
@@ -76,8 +80,8 @@ def stream_order_replica(
         )
         replica.merge(changes, _latest_per_key, batch)
 
-    log = read_stream(run.db, "change_log", files_per_batch)
-    consume(run, entries_about(log, ORDER_IMAGE), apply_entries)
+    log = entries_about(read_stream(run.db, "change_log", files_per_batch), ORDER_IMAGE)
+    consume(run, log, apply_entries, checkpoint_for(run, "change_log", replica))
     return replica.read().select(
         "key_value",
         "entries",
@@ -119,7 +123,7 @@ def stream_filled_orders(
         filled.replace(filling.withColumnsRenamed(renamed), touched)
 
     live = read_stream(run.db, "job_assignment", files_per_batch).where(is_live())
-    consume(run, live, add_assignments)
+    consume(run, live, add_assignments, checkpoint_for(run, "job_assignment", earliest, filled))
     return filled.read()
 
 

@@ -87,3 +87,18 @@ def test_a_stream_follows_the_rows_that_jobs_append(spark, messy, tmp_path, outp
     JOBS["book_timesheet_lines"](spark, messy, booked)
     current = bag(JOBS["stream_billable_hours"](spark, booked, output))
     assert current == bag(JOBS["billable_hours_monthly"](spark, booked))
+
+
+@pytest.mark.parametrize(
+    ("job", "rewrite"),
+    [
+        ("stream_billable_hours", "relink_timesheet_lines"),
+        ("stream_filled_orders", "set_assignment_status"),
+        ("stream_order_replica", "export_database"),
+    ],
+)
+def test_rewritten_rows_are_not_counted_again(spark, messy, tmp_path, output, job, rewrite):
+    JOBS[job](spark, messy, output)
+    JOBS[rewrite](spark, messy, tmp_path / "rewritten")
+    afresh = bag(JOBS[job](spark, tmp_path / "rewritten"))
+    assert afresh and bag(JOBS[job](spark, tmp_path / "rewritten", output)) == afresh
