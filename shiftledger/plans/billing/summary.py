@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL
 from shiftledger.functions.dates import timestamp_literal, year_month
 from shiftledger.plans.billing import work
-from shiftledger.sources import JobRun, Output, Source, materialize
+from shiftledger.plans.timesheets.lines import counted
+from shiftledger.sources import JobRun, Output, Source, materialize, scratch_table
 from shiftledger.sources.live_table import LiveTable, Partitioning
 
 _KEY = ["client_company_id", "year_month"]
 _SCHEMA = (
     f"client_company_id bigint, year_month string, line_count bigint, hours {WEIGHTED_TOTAL}, "
-    f"net {MONEY_TOTAL}, booked_until timestamp_ntz, last_line_id bigint"
+    f"net {MONEY_TOTAL}"
 )
+_BLOCK = "shiftright(timesheet_line_id, 6) AS block"
+_BIT = "shiftleft(1L, int(timesheet_line_id & 63))"
 
 
 def merge_late_hours(
@@ -29,7 +33,7 @@ def merge_late_hours(
     """Merge newly booked hours into the stored monthly summary, however long ago they were worked.
 
     An output without a summary first gets one of the lines booked before `first_built_at`. Later
-    runs into the same output merge only what was booked since. Returns the rows that changed.
+    runs into the same output merge only what has arrived since. Returns the rows that changed.
     """
     run = JobRun.standing(spark, "merge_late_hours", source, output)
     summary = BillingSummary(run)
@@ -42,11 +46,12 @@ def merge_late_hours(
 class BillingSummary:
     """The summary in a run's output, with one folder per month.
 
-    Rows record the latest booking time and line id that their merge had seen. A line beyond either
-    mark can't have been merged yet, and any line booked since is beyond the id mark.
+    Each version names a ledger of the lines in it, with one bit per line id. So every line is merged
+    exactly once, whatever its id and booking time, and as soon as its order and timesheet are stored.
     """
 
     def __init__(self, run: JobRun) -> None:
+        self._run = run
         self._db = run.db
         by_month = Partitioning("month", F.col("year_month"), sort_by=("client_company_id",))
         self._table = LiveTable(run, "summary", _SCHEMA, by_month)
@@ -57,21 +62,33 @@ class BillingSummary:
 
     def merge(self, lines: DataFrame) -> DataFrame:
         """Add the lines that the summary hasn't seen; return the touched rows before and after."""
-        seen_until, seen_id = _marks(self.read(), "booked_until", "last_line_id")
-        if seen_id is not None:
-            lines = lines.where(
-                f"created_at > TIMESTAMP_NTZ '{seen_until}' OR timesheet_line_id > {seen_id}"
-            )
-        booked_until, last_id = _marks(lines, "created_at", "timesheet_line_id")
-        additions = materialize(self._summarize(lines))
+        name = f"ledgers/{uuid.uuid4().hex}"
+        ledger = self._run.write(name, self._next_ledger(lines))
+        unmerged = scratch_table(ledger.where("new_bits != 0").select("block", "new_bits"))
+        # Ids mostly ascend, so the lowest new one lets Parquet skip most files.
+        lowest = unmerged.selectExpr("shiftleft(coalesce(min(block), 0), 6)").first()[0]
+        recent = lines.where(F.col("timesheet_line_id") >= lowest).selectExpr("*", _BLOCK)
+        new = recent.join(unmerged, "block").where(f"new_bits & {_BIT} != 0")
+        additions = materialize(self._summarize(new.select(*lines.columns)))
         report = _compare(self.read(), additions)
-        marks = {
-            "booked_until": F.lit(booked_until).cast("timestamp_ntz"),
-            "last_line_id": F.lit(last_id).cast("bigint"),
-        }
-        self._table.merge(additions.withColumns(marks), _add_up)
+        self._table.merge(additions, _add_up, basis=name)
         return report
 
+    def _next_ledger(self, lines: DataFrame) -> DataFrame:
+        """Per block of 64 ids, the `bits` of all lines that count, and the `new_bits` among them."""
+        if self._table.exists and self._table.basis is None:
+            raise ValueError(f"The summary in {self._run.folder} has no ledger; build a new one.")
+        merged = self._run.read(self._table.basis or "ledgers/none", "block bigint, bits bigint")
+        billable = self._db.mark_stored(counted(self._db, lines), "job_order", "has_order")
+        return (
+            billable.where("has_order")
+            .selectExpr(_BLOCK, f"{_BIT} AS bits", "0L AS old_bits")
+            .union(merged.select("block", "bits", "bits"))
+            .groupBy("block")
+            .agg(F.bit_or("bits").alias("bits"), F.bit_or("old_bits").alias("old_bits"))
+            .selectExpr("block", "bits", "bits & ~old_bits AS new_bits")
+        )
+
     def _summarize(self, lines: DataFrame) -> DataFrame:
         return (
             work.monthly_tally(self._db, lines)
@@ -86,14 +103,9 @@ class BillingSummary:
         )
 
 
-def _marks(rows: DataFrame, time: str, line_id: str) -> tuple[str | None, int | None]:
-    return tuple(rows.selectExpr(f"string(max({time}))", f"max({line_id})").first())
-
-
 def _add_up(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("line_count", "hours", "net"))
-    marks = (F.max(name).alias(name) for name in ("booked_until", "last_line_id"))
-    return rows.groupBy(*_KEY).agg(*sums, *marks)
+    return rows.groupBy(*_KEY).agg(*sums)
 
 
 def _compare(summary: DataFrame, additions: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from shiftledger.plans.billing.invoicing import (
     close_billing_cycle,
     fortnight_billing_run,
 )
+from shiftledger.plans.billing.manual_lines import add_invoice_lines
 from shiftledger.plans.billing.revenue import billable_hours_monthly, latest_billable_months
 from shiftledger.plans.billing.summary import merge_late_hours
 from shiftledger.sources import read_current
@@ -116,3 +117,43 @@ def test_late_hours_are_merged_once_and_touch_only_their_month(spark, export, ou
     summary = bag(read_current(spark, output / "summary"), "year_month", "hours")
     assert summary == {("2025-05", 3): 1, ("2025-06", 12): 1}
     assert files_of_may and set(output.glob("summary/*/month=2025-05/*")) == files_of_may
+
+
+def test_a_line_below_all_merged_ids_and_times_is_merged_once(spark, export, output):
+    def line(number, order=1):
+        booked = {"created_at": datetime(2025, 11, number), "hours": 8}
+        return {"timesheet_line_id": number, "order_id": order, **booked}
+
+    source = export(job_order=[{}], timesheet=[{}], timesheet_line=[line(1), line(3), line(4, 2)])
+    merge_late_hours(spark, source, output)
+    add_file(source, "timesheet_line", [line(2)])
+    add_file(source, "job_order", [{"order_id": 2}])
+    merged = merge_late_hours(spark, source, output).collect()
+    assert merged == [(1, "2025-01", "updated", 2, 16, 32, 16, 32)]
+    assert merge_late_hours(spark, source, output).isEmpty()
+
+
+def test_manual_lines_update_totals_unless_those_overflow(spark, export, output):
+    fee = {"kind": "add_invoice_line", "invoice_id": 1, "description": "", "quantity": 1}
+    fee |= {"unit_price_huf": Decimal("0.25")}
+    calls = [
+        fee | {"quantity": Decimal("0.5")},
+        fee | {"quantity": None},
+        fee | {"quantity": 10**13, "unit_price_huf": 10**13, "invoice_id": 9},
+        fee | {"order_id": 5},
+        fee | {"invoice_id": 2, "quantity": 10**9, "unit_price_huf": 10**9},
+    ]
+    calls.append(calls[0] | {"request_id": 1})
+    invoices = [{"total_net_huf": 7}] * 3
+    source = export(invoice=invoices, invoice_line=[{"quantity": 3}], followup_request=calls)
+    assert sorted(add_invoice_lines(spark, source, output).collect()) == [
+        (1, "accepted", 1, 2, Decimal("0.13"), Decimal("3.13")),
+        (2, "missing_value", None, None, None, None),
+        (3, "bad_value", None, None, None, None),
+        (4, "unknown_reference", None, None, None, None),
+        (5, "accepted", 2, 3, 10**18, 7),
+    ]
+    totals = {row["invoice_id"]: row["total_net_huf"] for row in read_rows(output / "invoice")}
+    assert totals == {1: Decimal("3.13"), 2: 7, 3: 7}
+    assert [row["invoice_id"] for row in read_rows(output / "overflowing")] == [2]
+    assert add_invoice_lines(spark, output).isEmpty()
