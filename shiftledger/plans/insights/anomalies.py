@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import HOURS_TOTAL
-from shiftledger.functions.codes import is_known
 from shiftledger.model.codes import PayType
 from shiftledger.operators.numbering import number_rows
-from shiftledger.plans.timesheets.lines import with_header
 from shiftledger.sources import Database, JobRun, Output, Source, materialize
 
 # Aggregates over a timesheet's lines. For each, a high value is the suspicious one.
@@ -18,27 +16,27 @@ _LINE_TRAITS = {
     "premium_pay": f"count_if(pay_type_id != {PayType.NORMAL})",
     "weekend_pay_midweek": f"count_if(pay_type_id = {PayType.WEEKEND} AND weekday(work_date) < 5)",
     "reversals": "count_if(hours <= 0)",
-    # One bit per day tells any 64 consecutive days apart, and a timesheet spans 14.
-    "repeated_days": "count(*) - bit_count(bit_or(shiftleft(1L, pmod(unix_date(work_date), 64))))",
+    "booked_ahead": "max(datediff(work_date, date(created_at)))",
+    "repeated_days": "count(*) - size(collect_set(work_date))",
 }
-_TRAITS = (*_LINE_TRAITS, "days_outside_period")
+_TRAITS = (*_LINE_TRAITS, "days_outside_period", "no_lines")
 
-# Traits are measured in whole units up to this value, which bounds the size of the model.
-_HIGHEST_VALUE = 400
+# Traits are binned by their logarithm, so that the model stays small however large they are.
+_BINS_PER_DOUBLING = 16
 
 
 def score_unusual_timesheets(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
-    """Rank all timesheets with lines by how unusual they are among those of the same job role.
+    """Rank all timesheets by how unusual they are among those of the same job role.
 
-    The model, saved in `model`, is the share of timesheets that reach each value of each trait.
+    The model, saved in `model`, is the share of timesheets that reach each bin of each trait.
     `score` sums the negative logarithms of a timesheet's shares, and `main_reason` names the trait
     that adds most. Shares come from exact counts, so the outliers themselves can't distort them.
     """
     run = JobRun.start(spark, "score_unusual_timesheets", source, output)
     sheets = materialize(_describe_timesheets(run.db))
-    values = (f"least(greatest(bigint({name}), 0), {_HIGHEST_VALUE})" for name in _TRAITS)
+    values = (f"ceil({_BINS_PER_DOUBLING} * log2(1 + greatest({name}, 0)))" for name in _TRAITS)
     traits = sheets.selectExpr("*", f"posexplode(array({', '.join(values)})) AS (trait, value)")
     model = run.write("model", _learn_surprise(traits))
     # The second term is too small to do anything but break ties.
@@ -69,12 +67,13 @@ def _describe_timesheets(db: Database) -> DataFrame:
         )
     )
     outside = F.expr("greatest(datediff(period_start, first_day), datediff(last_day, period_end))")
-    headed = with_header(db, sums, "employee_id", "period_start", "period_end")
-    sheets = headed.withColumn("days_outside_period", outside)
+    headed = db["timesheet"].join(sums, "timesheet_id", "left")
+    no_lines = F.isnull("first_day").cast("int")
+    sheets = headed.withColumns({"days_outside_period": outside, "no_lines": no_lines})
     linked = db.attach(sheets, "job_assignment", assigned_to="order_id").withColumn(
         "order_id", F.coalesce("order_id", "assigned_to")
     )
-    peer_group = F.when(is_known("job_role"), F.col("job_role_id")).otherwise(0)
+    peer_group = F.when(db.codes("job_role").is_known(), F.col("job_role_id")).otherwise(0)
     return db.attach(linked, "job_order", job_role_id="job_role_id").select(
         "timesheet_id", "employee_id", peer_group.alias("peer_group"), *_TRAITS
     )

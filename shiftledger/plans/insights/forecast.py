@@ -1,34 +1,44 @@
-"""Forecasting the demand for hours."""
+"""Forecasting the demand for hours.
+
+Spark reduces all lines to one total per role and week. The calendar bounds that table, so the model
+is fitted on it in memory.
+"""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
+from itertools import product
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import HOURS_TOTAL, or_zero, total_or_zero
-from shiftledger.functions.codes import is_known
+from shiftledger.functions.amounts import HOURS_TOTAL
 from shiftledger.model.tables import TIMESHEET_LINE
 from shiftledger.sources import Database, Source
 
 WEEKS_PER_YEAR = 52
-LEVEL_WEEKS = 8
-# One past year can't tell a season from growth or chance, so its pattern is only half believed.
-SEASON_WEIGHT = 0.5
-MAX_SEASON_RATIO = 2.0
-# As running orders end, a role's share of the hours drifts back to its usual one. This much of the
-# difference is left after each week.
-SHARE_PERSISTENCE = 0.7
-
-# The weeks that each figure sums, counted from 0 at the first forecast week.
-_SPANS = {
-    "last_week": "week = -1",
-    "recent": f"week >= -{LEVEL_WEEKS} AND week < 0",
-    "last_year": f"week >= -{WEEKS_PER_YEAR} AND week < 0",
-    "recent_a_year_ago": f"week >= -{WEEKS_PER_YEAR + LEVEL_WEEKS} AND week < -{WEEKS_PER_YEAR}",
-    "ahead_a_year_ago": f"week = ahead - {WEEKS_PER_YEAR}",
-}
+
+
+class _Settings(NamedTuple):
+    # The share of its weight in the level that a week keeps as it gets one week older.
+    memory: float
+    # How far the long-run growth and the season of earlier years are believed.
+    trend: float
+    season: float
+    # As orders end, a role's share drifts back to its usual one. This much is left after a week.
+    persistence: float
+
+
+_CANDIDATES = [
+    _Settings(*values)
+    for values in product((0.85, 0.6, 0.95), (0, 0.5, 1), (0, 0.5, 1), (0.7, 0.5, 0.9))
+]
+# A short backtest can't single out the best settings, so the best third are averaged.
+_COMBINED = len(_CANDIDATES) // 3
 
 
 def forecast_weekly_hours(
@@ -36,45 +46,65 @@ def forecast_weekly_hours(
 ) -> DataFrame:
     """Forecast each job role's hours for the weeks from a Monday on, beside those booked so far.
 
-    The total over all roles is much steadier than any one role. It is forecast from its recent
-    level and last year's season, then split among the roles. Only earlier work informs it.
+    The total over all roles is much steadier than any one role. It is forecast from the level, trend
+    and season of all earlier weeks, then split among the roles. The settings are those that would
+    have forecast the later half of those weeks best. Only earlier work informs it.
     """
     if first_week.weekday() != 0 or not 1 <= weeks <= WEEKS_PER_YEAR:
         raise ValueError("A forecast starts on a Monday and covers 1 to 52 weeks.")
-    figures = (
-        _weekly_hours(Database.open(spark, source), first_week, weeks)
-        .withColumn("ahead", F.expr(f"explode(sequence(0, {weeks - 1}))"))
-        .groupBy("job_role_id", "ahead")
-        .agg(
-            F.min("week").alias("first_seen"),
-            _hours_in("week = ahead").alias("actual_hours"),
-            *(_hours_in(span).cast("double").alias(name) for name, span in _SPANS.items()),
-        )
-        .where("first_seen < 0")
-    )
-    all_roles = Window.partitionBy("ahead")
-    return figures.select(
-        "job_role_id",
-        F.expr(f"date_add(DATE '{first_week}', 7 * ahead) AS week_start"),
-        "actual_hours",
-        F.round(_expected_total(all_roles) * _expected_share(all_roles), 2).alias("forecast_hours"),
-    )
-
-
-def _expected_total(all_roles: WindowSpec) -> Column:
-    weeks_known = -F.min("first_seen").over(all_roles)
-    level = F.sum("recent").over(all_roles) / F.least(weeks_known, F.lit(LEVEL_WEEKS))
-    level_then = F.sum("recent_a_year_ago").over(all_roles) / LEVEL_WEEKS
-    ratio = F.sum("ahead_a_year_ago").over(all_roles) / level_then
-    has_season = (weeks_known >= WEEKS_PER_YEAR + LEVEL_WEEKS) & (level_then > 0)
-    season = F.when(has_season, F.least(ratio, F.lit(MAX_SEASON_RATIO))).otherwise(1.0)
-    return level * (1 + SEASON_WEIGHT * (season - 1))
-
-
-def _expected_share(all_roles: WindowSpec) -> Column:
-    usual = or_zero(F.try_divide("last_year", F.sum("last_year").over(all_roles)))
-    latest = F.coalesce(F.try_divide("last_week", F.sum("last_week").over(all_roles)), usual)
-    return usual + (latest - usual) * F.pow(SHARE_PERSISTENCE, F.col("ahead") + 1)
+    totals = _weekly_hours(Database.open(spark, source), first_week, weeks).collect()
+    hours = {(week, role): amount for role, week, amount in totals}
+    past = np.array(sorted({week for week, _ in hours if week < 0}))
+    roles = sorted({role for week, role in hours if week < 0})
+    rows = []
+    if roles:
+        history = np.array([[hours.get((week, role), 0) for role in roles] for week in past], float)
+        ranked = sorted(_CANDIDATES, key=lambda settings: _backtest(past, history, weeks, settings))
+        best = [_forecast(past, history, np.arange(weeks), each) for each in ranked[:_COMBINED]]
+        expected = np.mean(best, axis=0).round(2).tolist()
+        rows = [
+            (role, first_week + timedelta(7 * week), hours.get((week, role), Decimal(0)), guess)
+            for week in range(weeks)
+            for role, guess in zip(roles, expected[week])
+        ]
+    schema = f"job_role_id bigint, week_start date, actual_hours {HOURS_TOTAL}"
+    table = pa.table({str(i): [row[i] for row in rows] for i in range(4)})
+    return spark.createDataFrame(table, f"{schema}, forecast_hours double")
+
+
+def _forecast(
+    past: np.ndarray, history: np.ndarray, wanted: np.ndarray, settings: _Settings
+) -> np.ndarray:
+    """Hours by wanted week and role, from those by past week and role."""
+    totals = history.sum(axis=1)
+    slope = np.polyfit(past, np.log(totals), 1)[0] * settings.trend if len(past) > 2 else 0
+    steady = np.log(totals) - slope * past
+
+    def level(until: int) -> float:
+        known = past <= until
+        return np.average(steady[known], weights=settings.memory ** (past[known][-1] - past[known]))
+
+    lags = range(WEEKS_PER_YEAR, past[-1] - past[0], WEEKS_PER_YEAR)
+    swings = [
+        np.interp(wanted - lag, past, steady) - level(past[-1] - lag)
+        for lag in lags
+        if past[-1] - lag in past
+    ]
+    season = settings.season * np.mean(swings, axis=0) if swings else 0
+    total = np.exp(level(past[-1]) + slope * wanted + season)
+    usual, latest = history.sum(axis=0) / totals.sum(), history[-1] / totals[-1]
+    shares = usual + np.outer(settings.persistence ** (wanted - past[-1]), latest - usual)
+    return total[:, None] * shares
+
+
+def _backtest(past: np.ndarray, history: np.ndarray, weeks: int, settings: _Settings) -> float:
+    """The absolute error of forecasts made at each week in the later half of the history."""
+    error = 0.0
+    for known in range(len(past) // 2 + 1, len(past)):
+        ahead = slice(known, known + weeks)
+        guess = _forecast(past[:known], history[:known], past[ahead], settings)
+        error += np.abs(guess - history[ahead]).sum()
+    return error
 
 
 def _weekly_hours(db: Database, first_week: date, weeks: int) -> DataFrame:
@@ -86,11 +116,7 @@ def _weekly_hours(db: Database, first_week: date, weeks: int) -> DataFrame:
     return (
         lines.groupBy("order_id", week)
         .agg(F.sum("hours").alias("hours"))
-        .join(db["job_order"].where(is_known("job_role")), "order_id")
+        .join(db["job_order"].where(db.codes("job_role").is_known()), "order_id")
         .groupBy("job_role_id", "week")
         .agg(F.sum("hours").alias("hours"))
     )
-
-
-def _hours_in(condition: str) -> Column:
-    return total_or_zero(F.expr(f"IF({condition}, hours, NULL)"), HOURS_TOTAL)

@@ -1,7 +1,7 @@
 """Predictions for orders, learned from those that started before a cut-off.
 
-Features are clamped so that a mistyped date or headcount can't throw an estimate far off. Results
-are rounded, since the order in which tasks add up floats may differ between runs.
+Features flatten out smoothly, so that a mistyped date can't throw an estimate far off, and invalid
+values get a flag. Results are rounded, since tasks may add up floats in another order each run.
 """
 
 from __future__ import annotations
@@ -11,11 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftledger.functions.codes import is_known
-from shiftledger.model.codes import JobRole, OrderStatus
+from shiftledger.model.codes import OrderStatus
 from shiftledger.plans.insights.order_model import LINEAR, LOGISTIC, ModelSpec, OrderModel
-from shiftledger.sources import JobRun, Output, Source
-
-_ROLES = tuple(f"job_role_id = {role}" for role in JobRole)
+from shiftledger.sources import Database, JobRun, Output, Source
 
 
 def predict_hourly_rate(
@@ -26,11 +24,11 @@ def predict_hourly_rate(
     The rate is modelled as a product of role, volume discount, inflation, city and client.
     """
     run = JobRun.start(spark, "predict_hourly_rate", source, output, cutoff=cutoff)
-    years = _clamp(f"datediff(start_date, DATE '{cutoff}') / 365", -10, 2)
+    years = _flattened(f"datediff(start_date, DATE '{cutoff}') / 365", 4)
     spec = ModelSpec(
         family=LINEAR,
         label="ln(hourly_rate_huf)",
-        features=(*_ROLES, _log_headcount(), years),
+        features=(*_order_features(run.db), years),
         group_priors={"city": 1.0, "client_company_id": 1.0},
     )
     priced = run.db["job_order"].where("hourly_rate_huf > 0")
@@ -38,7 +36,7 @@ def predict_hourly_rate(
     return _predict_later_orders(run, spec, orders, cutoff).selectExpr(
         "order_id",
         "hourly_rate_huf AS actual_rate",
-        f"{_clamp('round(exp(expected), 2)', 0.01, 1e10)} AS predicted_rate",
+        "least(greatest(round(exp(expected), 2), 0.01), 1e10) AS predicted_rate",
     )
 
 
@@ -51,11 +49,11 @@ def predict_order_cancellation(
     """
     run = JobRun.start(spark, "predict_order_cancellation", source, output, cutoff=cutoff)
     was_cancelled = f"order_status_id = {OrderStatus.CANCELLED}"
-    notice_days = _clamp("datediff(start_date, date(created_at))", 0, 120)
+    notice_days = "datediff(start_date, date(created_at))"
     spec = ModelSpec(
         family=LOGISTIC,
         label=was_cancelled,
-        features=(*_ROLES, _log_headcount(), notice_days),
+        features=(*_order_features(run.db), _flattened(notice_days, 120), f"{notice_days} < 0"),
         group_priors={"client_company_id": 4.0},
     )
     orders = run.db["job_order"].where(is_known("order_status"))
@@ -74,9 +72,12 @@ def _predict_later_orders(
     return model.load_and_predict(orders.where(f"start_date >= DATE '{cutoff}'"))
 
 
-def _log_headcount() -> str:
-    return f"ln({_clamp('headcount_requested', 1, 100)})"
+def _order_features(db: Database) -> list[str]:
+    is_valid = "headcount_requested BETWEEN 1 AND 10000"
+    roles = (f"job_role_id = {role}" for role in db.codes("job_role").rows)
+    return [*roles, f"IF({is_valid}, ln(headcount_requested), 0)", f"NOT ({is_valid})"]
 
 
-def _clamp(value: str, lowest: float, highest: float) -> str:
-    return f"least(greatest({value}, {lowest}), {highest})"
+def _flattened(value: str, scale: float) -> str:
+    """About the value itself within the scale, and still rising beyond it."""
+    return f"{scale} * atan(({value}) / {scale})"

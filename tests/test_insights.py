@@ -168,3 +168,37 @@ def test_planted_faults_head_the_review_list(spark, export):
     assert by_key(ranked).keys() == set(range(1, 301))
     first = ranked.where(f"review_rank <= {len(faults)}").select("timesheet_id", "main_reason")
     assert dict(first.collect()) == {sheet: reason for sheet, (reason, _) in faults.items()}
+
+
+def test_extreme_early_and_empty_timesheets_are_told_apart(spark, export):
+    def line(sheet, day=0, delay=0):
+        worked = date(2014, 1, 6) + timedelta(day)
+        booked = datetime.combine(worked + timedelta(delay), time())
+        return {"timesheet_id": sheet, "work_date": worked, "created_at": booked}
+
+    odd = [line(1, delay=400), line(2, delay=4000), line(3, delay=-300), line(4), line(4, day=64)]
+    usual = [line(sheet, day) for sheet in range(6, 41) for day in (0, 1)]
+    headers = [{"period_start": date(2014, 1, 1), "period_end": date(2014, 6, 1)}] * 40
+    ranked = score_unusual_timesheets(spark, export(timesheet=headers, timesheet_line=odd + usual))
+    assert len(bag(ranked.where("timesheet_id IN (4, 6)"), "score", "main_reason")) == 1
+    assert ranked.where("review_rank <= 4").select("timesheet_id", "main_reason").collect() == [
+        (2, "booking_delay"),
+        (3, "booked_ahead"),
+        (5, "no_lines"),
+        (1, "booking_delay"),
+    ]
+
+
+def test_hours_of_any_age_inform_the_forecast(spark, export):
+    lines = [{"order_id": 1, "work_date": date(2025, 8, 31)}]
+    lines += [{"order_id": 2, "work_date": date(2022, 8, 31)}]
+    source = export(job_order=[{"job_role_id": 1}, {"job_role_id": 2}], timesheet_line=lines)
+    assert all(row.forecast_hours > 0 for row in forecast_weekly_hours(spark, source).collect())
+
+
+def test_large_headcounts_are_priced_apart(spark, samples, export):
+    orders = read_rows(samples / "sf0.001/job_order.parquet")
+    for size in (100, 5000):
+        orders += [{"order_id": -size, "headcount_requested": size, "start_date": date(2026, 1, 1)}]
+    rates = by_key(predict_hourly_rate(spark, export(job_order=orders)))
+    assert rates[-100]["predicted_rate"] != rates[-5000]["predicted_rate"]
