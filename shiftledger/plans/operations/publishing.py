@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -19,9 +20,9 @@ from shiftledger.plans.staffing.overlaps import overlapping_assignments
 from shiftledger.plans.staffing.roster import latest_active_assignments
 from shiftledger.plans.timesheets.controls import unlinked_timesheet_lines
 from shiftledger.plans.timesheets.payroll import top_employees_by_hours
-from shiftledger.sources import JobRun, Output, Source
+from shiftledger.sources import JobRun, Output, Source, files
 from shiftledger.sources.concurrency import map_concurrently
-from shiftledger.sources.live_table import LiveTable
+from shiftledger.sources.live_table import VERSION_MARKER
 
 STANDARD_REPORTS = (
     orders.top_fill_rate,
@@ -74,23 +75,35 @@ def report_pack(
 
 
 def publish_role_extracts(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Publish each audience's datasets as live tables `<audience>/<dataset>`, replacing the last.
+    """Publish each audience's datasets as plain Parquet in `edition_<n>/<audience>/<dataset>`.
 
-    Returns the row count and control total of each. Access is granted on the audiences' folders.
+    Each run writes a new edition with only the current rows, and names it in `_current.json` once it
+    is complete. Access is granted on that edition's audience folders, see `current_edition`, and
+    withdrawn from the one before. Returns the row count and control total of each dataset.
     """
     run = JobRun.standing(spark, "publish_role_extracts", source, output)
-    summaries = map_concurrently(spark, partial(_publish, run), EXTRACTS)
+    taken = (int(path.rpartition("_")[2]) for path in files.matching(spark, run.path("edition_*")))
+    edition = f"edition_{max(taken, default=0) + 1}"
+    summaries = map_concurrently(spark, partial(_publish, run, edition), EXTRACTS)
+    files.write_marker(spark, run.path(VERSION_MARKER), edition)
     return union_all(summaries.values())
 
 
-def _publish(run: JobRun, extract: Extract) -> DataFrame:
+def current_edition(spark: SparkSession, output: str | os.PathLike) -> str:
+    """The folder of the latest complete extracts in an output."""
+    edition = files.read_marker(spark, f"{os.fspath(output)}/{VERSION_MARKER}")
+    if edition is None:
+        raise FileNotFoundError(f"No extracts have been published in {output}.")
+    return f"{os.fspath(output)}/{edition}"
+
+
+def _publish(run: JobRun, edition: str, extract: Extract) -> DataFrame:
     views = {report.__name__: report for report in REPORT_VIEWS}
     name = extract.dataset
     rows = views[name](run.spark, run.db) if name in views else run.db[name]
     control_total = f"sum({extract.control_column})" if extract.control_column else "NULL"
-    published = LiveTable(run, f"{extract.audience}/{name}", rows.schema)
-    published.replace(rows)
-    return published.read().selectExpr(
+    published = run.write(f"{edition}/{extract.audience}/{name}", rows)
+    return published.selectExpr(
         f"'{extract.audience}' AS audience",
         f"'{name}' AS dataset",
         "count(*) AS row_count",

@@ -9,10 +9,14 @@ from shiftledger.catalog import JOBS, plain_sql
 from shiftledger.model.tables import STORED_TABLES
 from shiftledger.plans.operations.controls import RefreshIncomplete, control_runbook
 from shiftledger.plans.operations.loading import export_database, load_database
-from shiftledger.plans.operations.publishing import publish_role_extracts, report_pack
+from shiftledger.plans.operations.publishing import (
+    current_edition,
+    publish_role_extracts,
+    report_pack,
+)
 from shiftledger.plans.operations.views import register_views
 from shiftledger.plans.quality import checks
-from shiftledger.sources import Database, read_current
+from shiftledger.sources import Database
 from shiftledger.sources.database import SchemaMismatch
 from tests.support.exports import read_rows, run_sql
 from tests.support.frames import bag, by_key, table
@@ -82,12 +86,14 @@ def test_a_resumed_report_pack_equals_the_single_reports(spark, messy, output):
 
 def test_extracts_hold_no_contacts_and_replace_earlier_ones(spark, messy, export, output):
     publish_role_extracts(spark, messy, output)
-    assert {path.parent.name for path in output.glob("*/*/")} == {"readonly", "payroll", "finance"}
+    assert {path.name for path in output.glob("*/*/")} == {"readonly", "payroll", "finance"}
     columns = {name for file in output.rglob("*.parquet") for name in pq.read_schema(file).names}
     assert not [name for name in columns if name in ("email", "phone") or name.endswith("hash")]
     republished = publish_role_extracts(spark, export(invoice=[{}]), output)
     assert bag(republished.where("row_count > 0"), "dataset", "row_count") == {("invoice", 1): 1}
-    assert read_current(spark, output / "finance/invoice").count() == 1
+    edition = current_edition(spark, output)
+    assert spark.read.parquet(f"{edition}/finance/invoice").count() == 1
+    assert read_rows(f"{edition}/payroll") == read_rows(f"{edition}/readonly") == []
 
 
 def test_the_runbook_writes_its_findings_and_the_refreshed_orders(spark, messy, output):
@@ -144,3 +150,9 @@ def test_the_command_line_passes_typed_options(spark, messy, output, capsys):
     cli.main(["recent_order_changes", str(messy), "--no-images", "--limit", "1"])
     shown = capsys.readouterr().out
     assert "key_value" in shown and "new_data" not in shown
+
+
+def test_the_command_line_requires_the_date_of_a_run(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["fortnight_billing_run", "anywhere"])
+    assert "required: --issue-date" in capsys.readouterr().err
