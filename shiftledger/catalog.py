@@ -27,6 +27,7 @@ from shiftledger.plans.billing.invoicing import (
     fortnight_billing_run,
     generate_invoices,
 )
+from shiftledger.plans.billing.manual_lines import add_invoice_lines
 from shiftledger.plans.billing.revenue import (
     billable_hours_monthly,
     billing_rounding_gap,
@@ -44,6 +45,7 @@ from shiftledger.plans.insights.estimates import (
 )
 from shiftledger.plans.insights.forecast import forecast_weekly_hours
 from shiftledger.plans.insights.predictions import predict_hourly_rate, predict_order_cancellation
+from shiftledger.plans.operations.code_lists import revise_code_lists
 from shiftledger.plans.operations.controls import control_runbook, table_counts
 from shiftledger.plans.operations.loading import export_database, load_database
 from shiftledger.plans.operations.publishing import publish_role_extracts, report_pack
@@ -69,6 +71,7 @@ from shiftledger.plans.people.privacy import (
     pseudonymize_persons,
     recent_persons_masked,
 )
+from shiftledger.plans.people.records import export_person_records
 from shiftledger.plans.people.registration import (
     onboard_employees,
     register_clients,
@@ -176,6 +179,7 @@ _ALL = (
     billing_rounding_gap,
     reprice_at_logged_rate,
     merge_late_hours,
+    add_invoice_lines,
     # The audit trail of orders
     recent_order_changes,
     recent_changes,
@@ -194,6 +198,7 @@ _ALL = (
     register_clients,
     onboard_employees,
     upsert_persons,
+    export_person_records,
     # Constraint checks
     check_rules,
     check_stored_columns,
@@ -210,6 +215,7 @@ _ALL = (
     report_pack,
     publish_role_extracts,
     sql_client_overview,
+    revise_code_lists,
     # Estimates and learned models
     score_unusual_timesheets,
     approx_workers_per_client,
@@ -233,4 +239,4 @@ JOBS = {job.__name__: job for job in _ALL}
 def plain_sql() -> dict[str, str]:
     """By job name, a DuckDB query that states its result directly, with no regard for scale."""
     sql_files = sorted(Path(__file__).parent.rglob("*.sql"))
-    return {path.stem: path.read_text(encoding="utf-8") for path in sql_files}
+    return {path.stem: path.read_text(encoding="utf-8") for path in sql_files if path.stem in JOBS}
