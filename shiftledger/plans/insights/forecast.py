@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftledger.functions.amounts import HOURS_TOTAL
 from shiftledger.model.tables import TIMESHEET_LINE
@@ -22,6 +23,8 @@ from shiftledger.sources import Database, Source
 
 WEEKS_PER_YEAR = 52
 
+_SCHEMA = f"job_role_id bigint, week_start date, actual_hours {HOURS_TOTAL}, forecast_hours double"
+
 
 class _Settings(NamedTuple):
     # The share of its weight in the level that a week keeps as it gets one week older.
@@ -67,9 +70,9 @@ def forecast_weekly_hours(
             for week in range(weeks)
             for role, guess in zip(roles, expected[week])
         ]
-    schema = f"job_role_id bigint, week_start date, actual_hours {HOURS_TOTAL}"
-    table = pa.table({str(i): [row[i] for row in rows] for i in range(4)})
-    return spark.createDataFrame(table, f"{schema}, forecast_hours double")
+    schema = StructType.fromDDL(_SCHEMA)
+    table = pa.table({name: [row[i] for row in rows] for i, name in enumerate(schema.names)})
+    return spark.createDataFrame(table, schema)
 
 
 def _forecast(
