@@ -35,15 +35,16 @@ _RESOLUTION = 1e-4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Each bucket's log of trusted over raw probability."""
+    """Stored rows of `bucket` and the log `ratio` of its trusted over its raw probability."""
 
-    log_ratios: tuple[int, ...]
+    ratios: DataFrame
+    n_buckets: int
 
-    def log_ratio(self, ngram: Column) -> Column:
-        """The ratio for the hash of an n-gram; 0 for null."""
-        # One text is folded into an array constant far faster than thousands of literals are.
-        ratios = F.split(F.lit(" ".join(map(str, self.log_ratios))), " ").cast("array<bigint>")
-        return F.coalesce(ratios[_bucket(ngram, len(self.log_ratios))], F.lit(0))
+    def attach(self, rows: DataFrame, ngram: Column, name: str) -> DataFrame:
+        """Add the ratio for the hash of an n-gram. The number of buckets bounds the broadcast."""
+        lookup = F.broadcast(self.ratios.withColumnRenamed("ratio", name))
+        placed = rows.withColumn("bucket", _bucket(ngram, self.n_buckets))
+        return placed.join(lookup, "bucket", "left").drop("bucket").fillna(0, [name])
 
 
 def labelled_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def fit_quality_model(
     counts = store(ngrams.groupBy(bucket).agg(*tallies)).rows
     scale = counts.selectExpr("try_divide(sum(trusted), double(sum(raw * 1.0)))").first()[0] or 0
     ratio = F.log((F.col("trusted") + pseudo_count) / (F.col("raw") * scale + pseudo_count))
-    ratios = dict(counts.select("bucket", F.rint(ratio / _RESOLUTION).cast("int")).collect())
-    return QualityModel(tuple(ratios.get(number, 0) for number in range(n_buckets)))
+    whole = F.rint(ratio / _RESOLUTION).cast("bigint").alias("ratio")
+    return QualityModel(counts.select("bucket", whole), n_buckets)
 
 
 def _language_weights(corpus: DataFrame) -> DataFrame:
@@ -129,14 +130,15 @@ def _judge(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
         "n_words", F.size("words").cast("bigint")
     )
     keys = measured.drop("words").columns
-    unigram, bigram = map(model.log_ratio, _ngram_hashes())
+    pairs = measured.select(*keys, with_next(F.col("words")))
+    unigram, bigram = _ngram_hashes()
     sums = (
-        measured.select(*keys, with_next(F.col("words")))
+        model.attach(model.attach(pairs, unigram, "unigram"), bigram, "bigram")
         .groupBy(*keys)
         .agg(
             F.count_if(F.isnull("next")).alias("n_copies"),
             F.sum(F.length("word")).alias("chars"),
-            F.sum(unigram + bigram).alias("ratio"),
+            F.expr("sum(unigram + bigram) AS ratio"),
         )
     )
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")

@@ -43,10 +43,12 @@ def with_repeated_words(rows: DataFrame, width: int) -> DataFrame:
     numbered = F.arrays_zip("hash", F.sequence(F.lit(1), F.size("hash")).alias("start"))
     has_repeats = F.size(F.array_distinct("hash")) < F.size("hash")
     n_repeated = F.coalesce(_covered(_repeated_starts(F.col("in_order")), width), F.lit(0))
+    # Exploding one element keeps the optimizer from copying all steps into a later filter's loops.
+    counted = F.explode(F.array(n_repeated.cast("bigint")))
     return (
         rows.withColumn("hash", windows)
         .withColumn("in_order", F.when(has_repeats, F.sort_array(numbered)))
-        .select(*rows.columns, n_repeated.cast("bigint").alias("n_repeat_words"))
+        .select(*rows.columns, counted.alias("n_repeat_words"))
     )
 
 

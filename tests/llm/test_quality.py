@@ -61,7 +61,7 @@ def test_scores_are_mean_log_likelihood_ratios(either_plan):
     )
     model = fit_quality_model(labelled_corpus(docs, labels), 4096)
     separate = paired_corpora(docs, docs.where("doc_id < 50 AND doc_id % 5 > 0"))
-    assert fit_quality_model(separate, 4096) == model
+    assert bag(fit_quality_model(separate, 4096).ratios) == bag(model.ratios)
 
     raw = Counter(bucket for _, text in rows for bucket in plain_buckets(text, 4096))
     trusted = Counter(b for i, text in rows[:50] if i % 5 for b in plain_buckets(text, 4096))
