@@ -53,6 +53,8 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+            # Otherwise a worker holds on to its peak memory, even while it is idle.
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

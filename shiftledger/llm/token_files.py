@@ -22,7 +22,7 @@ from shiftledger.llm.tokenizing import TextEncoder, encoder_for
 from shiftledger.sources import files
 
 # The larger a batch, the smaller the share of its words that are distinct.
-BATCH_TEXT_BYTES = 20 << 20
+BATCH_TEXT_BYTES = 8 << 20
 
 _SEGMENT = (
     "offset bigint, n_ids bigint,"
