@@ -93,15 +93,14 @@ def term_disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int) -
     """The `disclosure` of each `entity` by each `term`; 0 if every document mentions the entity."""
     pairs = contexts.select("entity", F.explode("terms").alias("term"))
     together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    candidates = store(together.where(F.col("n_both") >= min_documents))
+    candidates = together.where(F.col("n_both") >= min_documents)
     entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
     terms = (
         map_texts(texts(docs), _count_terms, "term string, n_documents bigint")
-        .join(candidates.lookup.select("term"), "term", "left_semi")
         .groupBy("term")
         .agg(F.sum("n_documents").alias("n_term"))
     )
-    counted = join_summary(join_summary(candidates.rows, entities, ["entity"]), terms, ["term"])
+    counted = join_summary(join_summary(candidates, entities, ["entity"]), terms, ["term"])
     information = F.log(docs.count() / F.col("n_entity"))
     # A term that touches an identifier is part of a longer word elsewhere, and is counted too low.
     certainty = F.col("n_both") / F.greatest("n_term", "n_both")
