@@ -48,10 +48,28 @@ class QualityModel:
 
 
 def labelled_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts to fit on, of which those labelled with `quality` 1 and not as `toxic` are trusted."""
-    good = labels.where("quality = 1 AND NOT toxic <=> 1").selectExpr("doc_id", "true AS is_trusted")
-    marked = texts(docs, docs["lang"]).join(store(good.distinct()).lookup, "doc_id", "left")
-    return marked.select("text", "lang", F.lit(True).alias("is_raw"), "is_trusted")
+    """Texts to fit on, of which those labelled with `quality` 1 and not as `toxic` are trusted.
+
+    A text under several ids counts once, or its copies alone would make it look unlike trusted text.
+    """
+    good = labels.where("quality = 1 AND NOT toxic <=> 1").selectExpr("doc_id", "true AS is_good")
+    notable = store(
+        keyed_texts(docs)
+        .join(good, "doc_id", "left")
+        .groupBy("text_hash")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.bool_or("is_good").alias("is_trusted"),
+            F.count("*").alias("n_rows"),
+        )
+        .where("is_trusted OR n_rows > 1")
+    )
+    return (
+        keyed_texts(docs, docs["lang"])
+        .join(notable.lookup, "text_hash", "left")
+        .where("n_rows IS NULL OR doc_id <=> first_id")
+        .select("text", "lang", F.lit(True).alias("is_raw"), "is_trusted")
+    )
 
 
 def paired_corpora(raw: DataFrame, trusted: DataFrame) -> DataFrame:
