@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,13 @@ from shiftledger.catalog import JOBS, plain_sql
 from tests.support.exports import run_sql, write_export
 
 SQL = plain_sql()
+# The columns and types that users of a job's result rely on, as a line per job.
+_DECLARED = Path(__file__).parent / "support" / "result_columns.txt"
+COLUMNS = dict(line.split(": ") for line in _DECLARED.read_text().splitlines())
+
+
+def ddl(dtypes):
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in dtypes)
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "empty"])
@@ -22,7 +30,7 @@ def results(request, spark, scattered_session, samples, messy, tmp_path_factory)
 
     def run(name):
         result = JOBS[name](new_session(), folder)
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     selected = [
         item.callspec.params["name"]
@@ -37,8 +45,15 @@ def results(request, spark, scattered_session, samples, messy, tmp_path_factory)
 @pytest.mark.parametrize("name", SQL)
 def test_job_equals_its_sql(results, messy, name):
     folder, futures = results
-    columns, rows = futures[name].result()
+    dtypes, rows = futures[name].result()
     expected_columns, expected_rows = run_sql(folder, SQL[name])
     assert expected_rows or folder != messy
-    assert columns == expected_columns
+    assert [column for column, _ in dtypes] == expected_columns
+    if name in COLUMNS:
+        assert ddl(dtypes) == COLUMNS[name]
     assert Counter(map(tuple, rows)) == Counter(expected_rows)
+
+
+@pytest.mark.parametrize("name", sorted(COLUMNS.keys() - SQL.keys()))
+def test_job_without_sql_has_its_declared_columns(spark, samples, name):
+    assert ddl(JOBS[name](spark, samples / "sf0.001").dtypes) == COLUMNS[name]
