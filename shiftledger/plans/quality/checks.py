@@ -18,6 +18,7 @@ from shiftledger.operators.skew import join_summary
 from shiftledger.operators.unions import union_all
 from shiftledger.sources import Database, Source
 from shiftledger.sources.concurrency import map_concurrently
+from shiftledger.sources.scratch import scratch_table
 
 _STORED = tuple(spec.name for spec in STORED_TABLES)
 _CHECKED = tuple(spec.name for spec in STORED_TABLES if spec.checks)
@@ -127,8 +128,13 @@ def _repeated_ids(db: Database, name: str) -> DataFrame:
     """
     spec, rows = TABLES[name], db[name]
     extra = F.expr(f"count(*) - bit_count(bit_or(shiftleft(1L, int({spec.key} & 63))))")
-    blocks = rows.groupBy(F.shiftright(spec.key, 6)).agg(extra.alias("extra"))
-    suspect = rows.limit(0) if blocks.where("extra > 0").isEmpty() else rows
+    ids = rows.select(spec.key, F.shiftright(spec.key, 6).alias("block"))
+    blocks = ids.groupBy("block").agg(extra.alias("extra")).where("extra > 0")
+    if blocks.isEmpty():
+        suspect = ids.limit(0)
+    else:
+        # A written table has a known size, so Spark can broadcast the blocks while they are few.
+        suspect = ids.join(scratch_table(blocks), "block", "left_semi")
     return (
         suspect.groupBy(spec.key)
         .count()
