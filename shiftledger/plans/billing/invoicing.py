@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import or_zero
 from shiftledger.functions.dates import days_before
-from shiftledger.functions.document_numbers import INVOICE_PREFIX, document_number, highest_serial
+from shiftledger.functions.document_numbers import INVOICE_PREFIX, document_number
 from shiftledger.model import verdicts
 from shiftledger.model.context import RUN_DATE
 from shiftledger.model.requests import BILL_CLIENT
@@ -208,7 +208,7 @@ def decide_invoices(db: Database, bills: DataFrame, drafts: DataFrame) -> DataFr
         .withColumn("total_net_huf", F.col("total_net_huf").try_cast(INVOICE["total_net_huf"].type))
         .drop("broken_line_rules")
     )
-    last_serial = db.or_empty(INVOICE.name).agg(highest_serial("invoice_number")).first()[0]
+    last_serial = db.last_serial(INVOICE.name, "invoice_number")
     number = document_number(INVOICE_PREFIX, "requested_at", F.col("accepted_rank") + last_serial)
     return requests.assign_ids(db, judged, INVOICE).withColumn("invoice_number", number)
 

@@ -6,8 +6,6 @@ they are tallied first and priced once per tally, which gives exactly the same s
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,12 +49,14 @@ def order_terms(db: Database, *columns: str) -> DataFrame:
 def hours_per_period(db: Database, periods: DataFrame) -> DataFrame:
     """For each distinct client and period, the `worked_hours` of each of its orders with lines.
 
-    Only the days that some period spans are read. An order's hours meet the periods as one row per
-    month, which carries that month's daily sums.
+    Only the months that some period spans are read. An order's hours meet the periods as one row
+    per month, which carries that month's daily sums.
     """
-    distinct = periods.select(*CLIENT_PERIOD).where("period_start <= period_end").distinct()
-    first_day, last_day = distinct.agg(F.min("period_start"), F.max("period_end")).first()
-    lines = db.lines_worked(first_day or date.max, last_day or date.min)
+    valid = periods.select(*CLIENT_PERIOD).where("period_start <= period_end")
+    # One span per starting month is collected, so the calendar bounds their number.
+    by_start = valid.groupBy(month_start("period_start").alias("month"))
+    extents = by_start.agg(F.min("period_start"), F.max("period_end")).drop("month").collect()
+    lines = db.lines_around(extents)
     months = materialize(
         counted(db, lines)
         .groupBy("order_id", "work_date")
@@ -65,7 +65,7 @@ def hours_per_period(db: Database, periods: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("work_date", "hours")).alias("days"))
         .join(db["job_order"].select("order_id", "client_company_id"), "order_id")
     )
-    spans = distinct.withColumn("first_month", month_start("period_start"))
+    spans = valid.distinct().withColumn("first_month", month_start("period_start"))
     hours_in_period = F.expr(
         "aggregate(days, CAST(0 AS decimal(18,5)), (hours, day) -> "
         "IF(day.work_date >= period_start AND day.work_date <= period_end, "

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.codes import code_of
-from shiftledger.functions.document_numbers import ORDER_PREFIX, document_number, highest_serial
+from shiftledger.functions.document_numbers import ORDER_PREFIX, document_number
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.model.codes import OrderStatus
 from shiftledger.model.requests import CREATE_ORDER
-from shiftledger.model.tables import JOB_ORDER
+from shiftledger.model.tables import CHANGE_LOG, JOB_ORDER
 from shiftledger.operators.constraints import judge
 from shiftledger.operators.gate import succeeded
+from shiftledger.operators.mutations import apply_defaults
 from shiftledger.plans import requests
-from shiftledger.sources import Database, JobRun, Output, Source
+from shiftledger.sources import Changes, Database, JobRun, Output, Source
 
 
 def create_orders(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -21,7 +22,7 @@ def create_orders(spark: SparkSession, source: Source, output: Output = None) ->
     decided = decide_new_orders(run.db)
     run.commit(
         requests.insertion(decided, JOB_ORDER)
-        | requests.audit_trail(run.db, creation_entries(decided))
+        | _creation_trail(run.db, decided)
         | requests.record_outcomes(decided)
     )
     return requests.receipts(
@@ -36,14 +37,21 @@ def create_orders(spark: SparkSession, source: Source, output: Output = None) ->
 def decide_new_orders(db: Database) -> DataFrame:
     """Judge the pending requests. Serials continue after the highest stored, so none collide."""
     judged = judge(db, requests.pending(db, CREATE_ORDER), JOB_ORDER)
-    last_serial = db[JOB_ORDER.name].agg(highest_serial("order_number")).first()[0]
+    last_serial = db.last_serial(JOB_ORDER.name, "order_number")
     number = document_number(ORDER_PREFIX, "requested_at", F.col("accepted_rank") + last_serial)
     return requests.assign_ids(db, judged, JOB_ORDER).withColumns(
         {"order_number": number, "order_status_id": F.when(succeeded(), OrderStatus.OPEN)}
     )
 
 
-def creation_entries(decided: DataFrame) -> DataFrame:
-    """The INSERT log entry of each accepted request."""
+def creation_entries(decided: DataFrame, *more: str) -> DataFrame:
+    """The INSERT log entry of each accepted request, with further SQL expressions if given."""
     created = decided.where(succeeded()).withColumn("after", ORDER_IMAGE.of_row())
-    return requests.order_log_entries(created)
+    return requests.order_log_entries(created, *more)
+
+
+def _creation_trail(db: Database, decided: DataFrame) -> Changes:
+    """Append the entries without another sort: each new order has one, so its rank numbers it."""
+    log_id = f"accepted_rank + {db.highest_id(CHANGE_LOG.name)} AS {CHANGE_LOG.key}"
+    entries = apply_defaults(creation_entries(decided, log_id), CHANGE_LOG)
+    return Changes(appended={CHANGE_LOG.name: entries})

@@ -78,14 +78,19 @@ def reject_duplicates(db: Database, judged: DataFrame, spec: TableSpec) -> DataF
     return marked.withColumn("verdict", overruled((verdicts.DUPLICATE, repeats))).drop("is_first")
 
 
-def assign_ids(db: Database, decided: DataFrame, spec: TableSpec) -> DataFrame:
+def assign_ids(
+    db: Database, decided: DataFrame, spec: TableSpec, last_id: int | None = None
+) -> DataFrame:
     """Give accepted requests the table's next ids in call order. The result is materialized.
 
-    Also adds `accepted_rank`, their rank from 1. Both are null for rejected requests.
+    Also adds `accepted_rank`, their rank from 1. Both are null for rejected requests. A caller that
+    knows the table's highest id saves a scan by passing it as `last_id`.
     """
+    if last_id is None:
+        last_id = db.highest_id(spec.name)
     ranked = number_rows(decided, [~succeeded(), "request_id"], "accepted_rank")
     rank = F.when(succeeded(), F.col("accepted_rank"))
-    return ranked.withColumns({"accepted_rank": rank, spec.key: rank + db.highest_id(spec.name)})
+    return ranked.withColumns({"accepted_rank": rank, spec.key: rank + last_id})
 
 
 def inserted_rows(decided: DataFrame, spec: TableSpec) -> DataFrame:
@@ -99,7 +104,7 @@ def insertion(decided: DataFrame, spec: TableSpec) -> Changes:
     return Changes(appended={spec.name: inserted_rows(decided, spec)})
 
 
-def order_log_entries(changes: DataFrame) -> DataFrame:
+def order_log_entries(changes: DataFrame, *more: str) -> DataFrame:
     """A log entry, still without id, for each request with an order's `before` or `after` image."""
     return describe_changes(changes, ORDER_IMAGE).selectExpr(
         "request_id",
@@ -112,6 +117,7 @@ def order_log_entries(changes: DataFrame) -> DataFrame:
         "changed_fields",
         "old_data",
         "new_data",
+        *more,
     )
 
 

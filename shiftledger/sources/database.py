@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftledger.functions.document_numbers import highest_serial
 from shiftledger.model.codes import CODE_LISTS, REVISABLE_LISTS
 from shiftledger.model.spec import TableSpec
 from shiftledger.model.tables import TABLES, TIMESHEET_LINE
@@ -103,12 +104,19 @@ class Database:
 
     def lines_worked(self, first_day: date, last_day: date) -> DataFrame:
         """The timesheet lines of a period. Folders of other months aren't even listed."""
+        return self.lines_around([(first_day, last_day)])
+
+    def lines_around(self, periods: Sequence[tuple[date, date]]) -> DataFrame:
+        """The timesheet lines of several periods, and those between them in the same folders."""
+        months = {(first.isoformat()[:7], last.isoformat()[:7]) for first, last in periods}
+        first_day = min((first for first, _ in periods), default=date.max)
+        last_day = max((last for _, last in periods), default=date.min)
 
         def may_hold_period(path: str) -> bool:
             _, by_month, month = path.rpartition(f"/{MONTH_PARTITION}=")
             if not by_month or "/" in month:
                 return True
-            return first_day.isoformat()[:7] <= month <= last_day.isoformat()[:7]
+            return any(first <= month <= last for first, last in months)
 
         paths = list(filter(may_hold_period, self.leaves(TIMESHEET_LINE.name)))
         in_period = f"work_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
@@ -118,6 +126,14 @@ class Database:
         """The highest primary key of a table; 0 without rows."""
         return self._key_range(name).highest if name in self else 0
 
+    def last_serial(self, name: str, number: str) -> int:
+        """The highest serial in a column of document numbers. Its scan also serves `highest_id`."""
+        if name not in self:
+            return 0
+        measured = KeyRange.measure(self[name], TABLES[name].key, highest_serial(number))
+        self._key_ranges[name], (serial,) = measured
+        return serial
+
     def attach(self, rows: DataFrame, table: str, /, **columns: str) -> DataFrame:
         """Add columns from the row of `table` that each row refers to; null where there is none.
 

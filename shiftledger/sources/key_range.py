@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A broadcast of this many ids takes some tens of megabytes.
@@ -27,8 +27,14 @@ class KeyRange:
     @classmethod
     def of(cls, table: DataFrame, key: str) -> KeyRange:
         """Measure the range with one scan of the key column."""
+        return cls.measure(table, key)[0]
+
+    @classmethod
+    def measure(cls, table: DataFrame, key: str, *more: Column) -> tuple[KeyRange, list]:
+        """The range, and the values of further aggregates from the same scan."""
         extent = f"coalesce(min({key}), 1)", f"coalesce(max({key}), 0)", f"count({key})"
-        return cls(table.select(key), *table.selectExpr(*extent).first())
+        lowest, highest, count, *values = table.agg(*map(F.expr, extent), *more).first()
+        return cls(table.select(key), lowest, highest, count), values
 
     @property
     def gaps(self) -> int:

@@ -76,11 +76,17 @@ def stream_admit_assignments(
     run = JobRun.standing(spark, "stream_admit_assignments", source, output)
     outcomes = BatchLog(run, "outcomes", "request_id bigint, verdict string, error_code int")
     accepted = BatchLog(run, "accepted", JOB_ASSIGNMENT.ddl)
+    # Only the first batch after a start scans all assignments for the highest id.
+    last_id = None
 
     def admit(wanted: DataFrame, batch: int) -> DataFrame:
+        nonlocal last_id
         db = run.db.with_rows(JOB_ASSIGNMENT.name, accepted.read(before=batch))
-        decided = decide_assignments(db, wanted)
-        accepted.append(batch, requests.inserted_rows(decided, JOB_ASSIGNMENT))
+        if last_id is None:
+            last_id = db.highest_id(JOB_ASSIGNMENT.name)
+        decided = decide_assignments(db, wanted, last_id)
+        added = accepted.append(batch, requests.inserted_rows(decided, JOB_ASSIGNMENT))
+        last_id = added.agg(F.greatest(F.max(JOB_ASSIGNMENT.key), F.lit(last_id))).first()[0]
         run.write(f"rejected/batch={batch}", decided.where(~succeeded()))
         return decided
 

@@ -31,3 +31,13 @@ def test_single_months_cannot_be_published_as_the_whole_table(spark, messy, outp
     with pytest.raises(ValueError, match="all months first"):
         JOBS["store_lines_by_month"](spark, messy, output, months=["2025-11"])
     assert "timesheet_line" not in Database.open(spark, output)
+
+
+def test_the_months_between_two_periods_are_not_read(spark, export, output):
+    source = export(timesheet_line=[{"work_date": date(2025, month, 15)} for month in range(1, 7)])
+    JOBS["store_lines_by_month"](spark, source, output)
+    periods = [(date(2025, 1, 1), date(2025, 2, 20)), (date(2025, 6, 1), date(2025, 6, 15))]
+    db = Database.open(spark, output)
+    assert len(db.lines_around(periods).inputFiles()) == 3
+    assert sorted(bag(db.lines_around(periods), "timesheet_line_id")) == [(1,), (2,), (6,)]
+    assert db.lines_around([]).isEmpty()
