@@ -1,0 +1,20 @@
+"""A stream's state is merged bucket by bucket, and a batch leaves other buckets as they are."""
+
+from shiftledger.streaming.batches import BUCKET_IDS
+from shiftledger.streaming.summaries import stream_order_replica
+from tests.support.exports import add_file
+from tests.support.frames import bag
+
+
+def entry(log_id, order_id):
+    about = {"schema_name": "ops", "table_name": "Order", "key_value": f"OrderId={order_id}"}
+    return about | {"change_log_id": log_id, "new_data": f'{{"OrderId":{order_id}}}'}
+
+
+def test_a_batch_rewrites_only_the_bucket_that_it_touches(spark, export, output):
+    source = export(change_log=[entry(1, 1), entry(2, BUCKET_IDS)])
+    before = stream_order_replica(spark, source, output).inputFiles()
+    add_file(source, "change_log", [entry(3, BUCKET_IDS)])
+    replica = stream_order_replica(spark, source, output)
+    assert bag(replica, "last_change_id", "entries") == {(1, 1): 1, (3, 2): 1}
+    assert [path.split("/")[-2] for path in replica.inputFiles() if path in before] == ["bucket=0"]
