@@ -28,27 +28,35 @@ class Units:
     separator: re.Pattern = LINE_BREAK
     # Shorter units repeat by chance, and always stay.
     min_words: int = 15
-    # A passage is often pasted into the middle of a line. To find it there, each sentence also
-    # begins a unit, which takes in further sentences of that line until it has `min_words`.
+    # A passage is often pasted into the middle of a line, or wrapped into short ones. To find it
+    # there, each sentence or line also begins a unit, which runs on until it has `min_words`.
     sentences: bool = True
 
     def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
-        """The start, end and digest of each unit. A whole line includes the break after it."""
+        """The start, end and digest of each unit. Whole lines include the break after them."""
         breaks = [(0, 0), *(found.span() for found in self.separator.finditer(text))]
+        # Each sentence has a span of the text, and a count of the words before it.
+        words, spans, counts, whole_lines = [], [], [0], set()
         for (_, start), (end, after) in pairwise([*breaks, (len(text), len(text))]):
-            cuts = [found.end() for found in _SENTENCE_BREAK.finditer(text, start, end)]
-            cuts = [start, *cuts, end] if self.sentences else [start, end]
-            words, counts = [], [0]
-            for first, last in pairwise(cuts):
+            before = len(words)
+            cuts = (found.end() for found in _SENTENCE_BREAK.finditer(text, start, end))
+            for first, last in pairwise([start, *cuts, end]):
                 words += text[first:last].casefold().split()
-                counts.append(len(words))
-            if len(words) < self.min_words:
-                continue
-            yield start, after, _digest(words)
-            for first, count in enumerate(counts):
-                last = bisect_left(counts, count + self.min_words, first)
-                if last < len(counts) and counts[last] - count < len(words):
-                    yield cuts[first], cuts[last], _digest(words[count : counts[last]])
+                if len(words) > counts[-1]:
+                    spans.append((first, last))
+                    counts.append(len(words))
+            if len(words) - before >= self.min_words:
+                whole_lines.add((before, len(words)))
+                yield start, after, _digest(words[before:])
+        if not self.sentences:
+            return
+        line_starts, after_break = {after for _, after in breaks}, dict(breaks)
+        for (start, _), count in zip(spans, counts):
+            last = bisect_left(counts, count + self.min_words)
+            if last < len(counts) and (count, counts[last]) not in whole_lines:
+                _, end = spans[last - 1]
+                end = after_break.get(end, end) if start in line_starts else end
+                yield start, end, _digest(words[count : counts[last]])
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:

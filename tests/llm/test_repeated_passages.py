@@ -48,6 +48,20 @@ def test_a_passage_inside_a_line_is_found(spark):
         assert text[start:end] == passage.split(". ", 1)[1] + " "
 
 
+def test_a_passage_wrapped_into_short_lines_is_found(spark):
+    parts = prose("wrapped", 60).replace(".", "").split()
+    lines = [" ".join(parts[i : i + 6]) for i in range(0, 60, 6)]
+    rows = [
+        (1, "\n".join(["first", *lines, "one"])),
+        (2, "\n".join(["second", *lines, "two"])),
+        (3, "third\n" + "\n\n \n".join(lines) + "\nthree"),
+        (4, "\n".join(["fourth", *lines[:2], "four"])),
+        (5, "\n\n\n" + "\n\n".join(prose(i, 6) for i in range(9))),
+    ]
+    result = bag(drop_repeated_passages(documents(spark, rows)), "doc_id", "text")
+    assert result == Counter([rows[0], (2, "second\ntwo"), (3, "third\nthree"), *rows[3:]])
+
+
 def test_paragraphs_and_a_rank(spark):
     shared = f"{prose(1, 10)}\n{prose(2, 10)}"
     docs = documents(spark, [(1, f"{shared}\n \nend"), (2, f"top\n\n{shared}"), (None, shared)])
