@@ -86,10 +86,16 @@ def settle_assignments(flagged: DataFrame) -> DataFrame:
     return decided.withColumns({"error_code": error_code(), "assignment_status_id": status})
 
 
-def decide_assignments(db: Database, wanted: DataFrame, last_id: int | None = None) -> DataFrame:
-    """Decide requests one after the other against the database, and give the accepted ones ids."""
+def decide_assignments(
+    db: Database, wanted: DataFrame, last_id: int | None = None, live: DataFrame | None = None
+) -> DataFrame:
+    """Decide requests one after the other against the database, and give the accepted ones ids.
+
+    A caller who knows the highest id and the employees' `live` periods spares the scans for them.
+    """
     screened = materialize(screen_assignments(db, wanted))
-    live = db["job_assignment"].where(is_live())
+    if live is None:
+        live = db["job_assignment"].where(is_live())
     flagged = flag_blocked_claims(screened, "employee_id", "request_id", live, can_hold=succeeded())
     return requests.assign_ids(db, settle_assignments(flagged), JOB_ASSIGNMENT, last_id)
 

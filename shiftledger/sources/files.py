@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
+from hashlib import sha256
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -34,6 +36,17 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def stamp(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest of the names, sizes and times of files or folders, to tell when they have changed."""
+    facts = []
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        summary = file_system.getContentSummary(location)
+        changed_at = file_system.getFileStatus(location).getModificationTime()
+        facts.append((path, summary.getFileCount(), summary.getLength(), changed_at))
+    return sha256(json.dumps(facts).encode()).hexdigest()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that a glob pattern matches."""
     file_system, location = _locate(spark, pattern)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.functions.codes import is_live
 from shiftledger.model import verdicts
 from shiftledger.model.requests import AMEND_ORDER, ASSIGN, BOOK_HOURS, RequestKind
 from shiftledger.model.tables import JOB_ASSIGNMENT, JOB_ORDER, TIMESHEET_LINE
@@ -16,8 +17,8 @@ from shiftledger.operators.mutations import update_rows
 from shiftledger.plans import requests
 from shiftledger.plans.orders import amendments
 from shiftledger.plans.staffing.admission import decide_assignments
-from shiftledger.sources import Database, JobRun, Output, Source, materialize
-from shiftledger.sources.live_table import LiveTable
+from shiftledger.sources import Database, JobRun, Output, Source, files, materialize
+from shiftledger.sources.live_table import KeyedTable
 from shiftledger.streaming.batches import BatchLog, by_id, consume, read_stream
 
 # The name under which a quarantined booking reports each rule, or each family of rules.
@@ -31,6 +32,7 @@ _VIOLATIONS = {
     "unknown:assignment_id": "unknown_assignment",
 }
 
+_BUSY_SCHEMA = "employee_id bigint, start_date date, end_date date"
 _AUDIT_SCHEMA = (
     "request_id bigint, key_value string, action_type string, change_at timestamp_ntz, "
     "change_by string, changed_fields string, old_data string, new_data string"
@@ -71,11 +73,16 @@ def stream_admit_assignments(
 ) -> DataFrame:
     """Sort arriving assignments into `accepted` and `rejected`; returns all verdicts so far.
 
-    The assignments accepted in earlier batches count like stored ones, also after a restart.
+    The assignments accepted in earlier batches count like stored ones, also after a restart. The
+    table `busy_periods` holds both by employee, so that a batch looks only at those whom it names.
+    It is built again whenever the stored assignments have changed.
     """
     run = JobRun.standing(spark, "stream_admit_assignments", source, output)
     outcomes = BatchLog(run, "outcomes", "request_id bigint, verdict string, error_code int")
     accepted = BatchLog(run, "accepted", JOB_ASSIGNMENT.ddl)
+    buckets = by_id(F.col("employee_id"), sort_by=("employee_id",))
+    busy = KeyedTable(run, "busy_periods", _BUSY_SCHEMA, "employee_id", buckets)
+    stored = files.stamp(spark, run.db.folders[JOB_ASSIGNMENT.name])
     # Only the first batch after a start scans all assignments for the highest id.
     last_id = None
 
@@ -84,7 +91,14 @@ def stream_admit_assignments(
         db = run.db.with_rows(JOB_ASSIGNMENT.name, accepted.read(before=batch))
         if last_id is None:
             last_id = db.highest_id(JOB_ASSIGNMENT.name)
-        decided = decide_assignments(db, wanted, last_id)
+        # The table lags by one batch, so that a replayed batch doesn't clash with itself.
+        if busy.basis == stored:
+            latest = accepted.read(since=batch - 1, before=batch)
+            busy.merge(_longest_periods(latest), _longest_periods, batch)
+        else:
+            live = db[JOB_ASSIGNMENT.name].where(is_live())
+            busy.replace(_longest_periods(live), batch=batch, basis=stored)
+        decided = decide_assignments(db, wanted, last_id, busy.rows_of(wanted))
         added = accepted.append(batch, requests.inserted_rows(decided, JOB_ASSIGNMENT))
         last_id = added.agg(F.greatest(F.max(JOB_ASSIGNMENT.key), F.lit(last_id))).first()[0]
         run.write(f"rejected/batch={batch}", decided.where(~succeeded()))
@@ -107,7 +121,7 @@ def stream_order_audit(
     carried = ["order_id", *amendments.AMENDABLE]
     state_schema = ", ".join(f"{name} {JOB_ORDER[name].type}" for name in carried)
     buckets = by_id(F.col("order_id"), sort_by=("order_id",))
-    state = LiveTable(run, "amended_orders", f"{state_schema}, batch bigint", buckets)
+    state = KeyedTable(run, "amended_orders", state_schema, "order_id", buckets)
 
     def log_amendments(wanted: DataFrame, batch: int) -> DataFrame:
         decided = materialize(amendments.decide_amendments(run.db, wanted))
@@ -117,8 +131,7 @@ def stream_order_audit(
             lambda: amendments.amendment_steps(_current_orders(run.db, state, decided), decided),
         )
         audit.append(batch, requests.order_log_entries(steps))
-        latest = amendments.final_values(steps).select(*carried, F.lit(batch).alias("batch"))
-        state.merge(latest, _newest_per_order, batch)
+        state.upsert(amendments.final_values(steps).select(*carried))
         return decided
 
     _follow_feed(run, AMEND_ORDER, log_amendments, outcomes, files_per_batch)
@@ -145,14 +158,14 @@ def _follow_feed(
     consume(run, requests.of_kind(feed, kind), handle)
 
 
-def _current_orders(db: Database, state: LiveTable, decided: DataFrame) -> DataFrame:
+def _current_orders(db: Database, state: KeyedTable, decided: DataFrame) -> DataFrame:
     """The orders that a batch amends, as they stand. Other buckets of the state aren't read."""
     amended = decided.where(succeeded()).select("order_id").distinct()
-    latest = state.read(state.partitions_of(amended)).join(amended, "order_id", "left_semi")
+    latest = state.rows_of(amended)
     stored = db[JOB_ORDER.name].join(amended, "order_id", "left_semi")
-    return update_rows(stored, JOB_ORDER, latest.drop("batch")).table
+    return update_rows(stored, JOB_ORDER, latest).table
 
 
-def _newest_per_order(rows: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*rows.columns), "batch").alias("newest")
-    return rows.groupBy("order_id").agg(newest).select("newest.*")
+def _longest_periods(rows: DataFrame) -> DataFrame:
+    """Of an employee's periods with one start, only the longest matters for an overlap."""
+    return rows.groupBy("employee_id", "start_date").agg(F.max("end_date").alias("end_date"))

@@ -18,7 +18,7 @@ from shiftledger.operators.skew import join_summary
 from shiftledger.plans.audit.history import latest_entries
 from shiftledger.plans.billing.revenue import client_months, sum_by_client_month
 from shiftledger.sources import JobRun, Output, Source
-from shiftledger.sources.live_table import LiveTable, Partitioning
+from shiftledger.sources.live_table import KeyedTable, LiveTable, Partitioning
 from shiftledger.streaming.batches import by_id, checkpoint_for, consume, read_stream
 
 _BILLABLE_SCHEMA = (
@@ -68,7 +68,8 @@ def stream_order_replica(
     """
     run = JobRun.standing(spark, "stream_order_replica", source, output)
     order_id = or_zero(ORDER_IMAGE.key_of("key_value"))
-    replica = LiveTable(run, "replica", _REPLICA_SCHEMA, by_id(order_id, sort_by=("key_value",)))
+    buckets = by_id(order_id, sort_by=("key_value",))
+    replica = KeyedTable(run, "replica", _REPLICA_SCHEMA, "key_value", buckets)
 
     def apply_entries(entries: DataFrame, batch: int) -> None:
         changes = ORDER_IMAGE.parse(latest_entries(entries), "new_data", "image").selectExpr(
@@ -104,8 +105,8 @@ def stream_filled_orders(
     """
     run = JobRun.standing(spark, "stream_filled_orders", source, output)
     buckets = by_id(F.col("order_id"), sort_by=("order_id",))
-    earliest = LiveTable(run, "earliest_assignments", _EARLIEST_SCHEMA, buckets)
-    filled = LiveTable(run, "filled_orders", _FILLED_SCHEMA, buckets)
+    earliest = KeyedTable(run, "earliest_assignments", _EARLIEST_SCHEMA, "order_id", buckets)
+    filled = KeyedTable(run, "filled_orders", _FILLED_SCHEMA, "order_id", buckets)
     open_orders = (
         run.db["job_order"]
         .where(f"order_status_id = {OrderStatus.OPEN} AND headcount_requested >= 1")
@@ -117,10 +118,11 @@ def stream_filled_orders(
         arrivals = assignments.selectExpr(
             "order_id", "assignment_id", "created_at", "1L AS rank", "1L AS assigned_count"
         )
-        touched = earliest.merge(arrivals.join(open_orders, "order_id"), _keep_earliest, batch)
-        filling = earliest.read(touched).where("rank = headcount_requested")
+        earliest.merge(arrivals.join(open_orders, "order_id"), _keep_earliest, batch)
+        filling = earliest.rows_of(arrivals).where("rank = headcount_requested")
         renamed = {"assignment_id": "filling_assignment_id", "created_at": "filled_at"}
-        filled.replace(filling.withColumnsRenamed(renamed), touched)
+        # Counts only grow, so no order ever has to leave this table.
+        filled.upsert(filling.withColumnsRenamed(renamed))
 
     live = read_stream(run.db, "job_assignment", files_per_batch).where(is_live())
     consume(run, live, add_assignments, checkpoint_for(run, "job_assignment", earliest, filled))

@@ -1,0 +1,69 @@
+"""A keyed table equals a dictionary, and a small change writes only the keys that it changes."""
+
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from shiftledger.sources import JobRun, live_table, read_current
+from shiftledger.sources.live_table import KeyedTable
+from shiftledger.streaming.batches import BUCKET_IDS, by_id
+from tests.support.exports import read_rows
+from tests.support.frames import bag
+from tests.support.stops import stopped_before
+
+SCHEMA = "id bigint, value bigint"
+
+
+@pytest.fixture
+def open_table(spark, export, output):
+    run = JobRun.standing(spark, "keyed", export(), output)
+    return lambda: KeyedTable(run, "state", SCHEMA, "id", by_id(F.col("id"), sort_by=("id",)))
+
+
+def add_up(rows):
+    return rows.groupBy("id").agg(F.sum("value").alias("value"))
+
+
+def test_scattered_changes_rewrite_no_bucket_until_they_are_many(spark, open_table, output):
+    everything = spark.range(3 * BUCKET_IDS).selectExpr("id", "id AS value")
+    open_table().upsert(everything, batch=0)
+    buckets = set(open_table().read().inputFiles())
+    keys = [1, BUCKET_IDS + 1, 2 * BUCKET_IDS + 1]
+    open_table().merge(spark.createDataFrame([(key, 5) for key in keys], SCHEMA), add_up, batch=1)
+    assert len(read_rows(output / "state/version_2")) == len(keys)
+    assert buckets < set(open_table().read().inputFiles())
+
+    one_key = open_table().rows_of(spark.range(1, 2))
+    assert bag(one_key) == {(1, 6): 1}
+    assert all("bucket=0" in path for path in buckets & set(one_key.inputFiles()))
+
+    open_table().merge(everything, add_up, batch=2)
+    folded = open_table().read()
+    assert all("/version_4/bucket=" in path for path in folded.inputFiles())
+    assert bag(folded.where("value != 2 * id")) == {(key, 2 * key + 5): 1 for key in keys}
+
+
+@pytest.mark.parametrize("fold_share", [0, 1000])
+def test_upserts_replace_all_rows_of_their_keys(spark, open_table, output, monkeypatch, fold_share):
+    monkeypatch.setattr(live_table, "FOLD_SHARE", fold_share)
+    monkeypatch.setattr(live_table, "MAX_PATCHES", 2)
+    rng, expected = random.Random(0), {}
+    for n_keys in (4, 3, 0, 5, 2, 3):
+        keys = rng.sample(range(-BUCKET_IDS, 3 * BUCKET_IDS, BUCKET_IDS // 2), n_keys)
+        changed = {key: [(key, rng.randrange(99))] * rng.randint(1, 3) for key in keys}
+        open_table().upsert(spark.createDataFrame(sum(changed.values(), []), SCHEMA))
+        expected |= changed
+        assert bag(read_current(spark, output / "state")) == Counter(sum(expected.values(), []))
+    open_table().start_from("another source")
+    assert open_table().read().isEmpty()
+
+
+def test_a_stop_between_patch_and_fold_counts_the_batch_once(spark, open_table):
+    change = spark.createDataFrame([(1, 1)], SCHEMA)
+    open_table().merge(change, add_up, batch=0)
+    with stopped_before("state/version_3"):
+        open_table().merge(change, add_up, batch=1)
+    open_table().merge(change, add_up, batch=1)
+    assert bag(open_table().read()) == {(1, 2): 1}

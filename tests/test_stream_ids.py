@@ -20,3 +20,20 @@ def test_assignment_ids_continue_after_a_refused_batch_and_a_restart(spark, expo
             add_file(source, "write_request", [request | period])
         stream_admit_assignments(spark, source, output, files_per_batch=1)
     assert sorted(row["assignment_id"] - 2**40 for row in read_rows(output / "accepted")) == [1, 2, 3]
+
+
+def test_admission_sees_assignments_that_were_stored_since_its_last_run(spark, export, output):
+    def on(day):
+        period = dict.fromkeys(("start_date", "end_date"), date(2025, 1, day))
+        return {"order_id": 1, "employee_id": 1, **period}
+
+    def assign(request_id, day):
+        return {"request_id": request_id, "kind": "assign", **on(day)}
+
+    order = {"end_date": date(2025, 1, 31)}
+    source = export(employee=[{}], job_order=[order], write_request=[assign(1, 2)])
+    stream_admit_assignments(spark, source, output)
+    add_file(source, "job_assignment", [{"assignment_id": 50, **on(3)}])
+    add_file(source, "write_request", [assign(2, 2), assign(3, 3), assign(4, 4)])
+    result = sorted(stream_admit_assignments(spark, source, output).collect())
+    assert [row.verdict for row in result] == ["accepted", "overlap", "overlap", "accepted"]

@@ -8,7 +8,7 @@ import pytest
 from shiftledger.catalog import JOBS, plain_sql
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.operators.auditing import describe_changes
-from shiftledger.sources import Database
+from shiftledger.sources import Database, live_table
 from shiftledger.streaming.batches import read_stream
 from tests.support.exports import add_file, read_rows, run_sql
 from tests.support.frames import added_rows, bag
@@ -36,7 +36,9 @@ def deliveries(name, rows):
         ("stream_filled_orders", "job_assignment", "filled_orders/version_2"),
     ],
 )
-def test_batches_and_stops_change_nothing(spark, export, output, job, followed, stop):
+def test_batches_and_stops_change_nothing(spark, export, output, monkeypatch, job, followed, stop):
+    # As with a large state, the changes of these batches stay in patches.
+    monkeypatch.setattr(live_table, "FOLD_SHARE", 1000)
     tables = messy_tables(seed=3)
     first, second, third = deliveries(followed, tables[followed])
     source = export(**tables | {followed: first})
