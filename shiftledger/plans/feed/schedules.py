@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from shiftledger.functions.codes import is_live
 from shiftledger.model import verdicts
 from shiftledger.operators.gate import succeeded
-from shiftledger.operators.intervals import flag_overlaps_with, flag_overlaps_within
+from shiftledger.operators.intervals import (
+    flag_overlaps_with,
+    flag_overlaps_within,
+    label_stretches,
+)
 from shiftledger.operators.sequences import latest_before
 from shiftledger.operators.skew import hot_groups, join_summary
 from shiftledger.operators.unions import union_all
@@ -38,7 +42,8 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
     """The `request_id` of each screened new assignment and status change that causes no overlap.
 
     A sweep streams over each employee's events in call order. Events are stored live periods, which
-    have no request; new assignments, which have no id yet; and status changes.
+    have no request; new assignments, which have no id yet; and status changes. If an employee has
+    very many, each stretch of overlapping periods is swept on its own, as none affects another.
     """
     changes = changes.where(succeeded()).select(
         *_PERIOD,
@@ -58,9 +63,13 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
     events = union_all([asked, live.groupBy(*_PERIOD).count()])
     if hot_groups(union_all([asked, stored.where(is_live())]), _EMPLOYEE) is not None:
         events = _without_foregone(events, live.join(releases, "assignment_id", "left_anti"))
+        events = label_stretches(materialize(events), _EMPLOYEE, "stretch")
+    else:
+        events = events.withColumn("stretch", F.lit(None).cast("date"))
     claims = (
         events.selectExpr(
             "employee_id",
+            "unix_date(stretch) AS stretch",
             "request_id",
             "unix_date(start_date) AS first_day",
             "unix_date(end_date) AS last_day",
@@ -70,8 +79,8 @@ def granted_requests(stored: DataFrame, new: DataFrame, changes: DataFrame) -> D
             "wants_live",
             "only_asks",
         )
-        .repartition("employee_id")
-        .sortWithinPartitions("employee_id", F.asc_nulls_first("request_id"))
+        .repartition("employee_id", "stretch")
+        .sortWithinPartitions("employee_id", "stretch", F.asc_nulls_first("request_id"))
         .mapInArrow(_sweep, "request_id bigint")
     )
     return claims.union(releases.select("request_id"))
@@ -178,9 +187,9 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         granted = []
         for event in zip(*batch.to_pydict().values()):
-            employee, request, start, end, copies, assignment, was_live, wants_live, asks = event
-            if employee != current:
-                current, schedule = employee, _Schedule()
+            *stretch, request, start, end, copies, assignment, was_live, wants_live, asks = event
+            if stretch != current:
+                current, schedule = stretch, _Schedule()
             if request is None:
                 schedule.add((start, end), copies)
             elif asks:

@@ -1,0 +1,26 @@
+"""Stretches split a key's periods into groups between which there is no overlap."""
+
+import random
+from datetime import date, timedelta
+from itertools import combinations
+
+from shiftledger.operators.intervals import label_stretches
+
+
+def test_a_stretch_begins_where_no_earlier_period_reaches(any_session):
+    rng, rows = random.Random(0), []
+    for _ in range(300):
+        start = date(2025, 1, 1) + timedelta(rng.randrange(900))
+        rows.append((rng.choice((1, 1, 2)), start, start + timedelta(rng.randint(-3, 6))))
+    periods = any_session.createDataFrame(rows, "key bigint, start_date date, end_date date")
+    labelled = label_stretches(periods, ["key"], "stretch").collect()
+
+    def first_day(key, day):
+        reaching = [min(ends) for other, *ends in rows if other == key and max(ends) >= day]
+        return day if min(reaching) == day else first_day(key, min(reaching))
+
+    expected = [(key, *ends, first_day(key, min(ends))) for key, *ends in rows]
+    assert sorted(map(tuple, labelled)) == sorted(expected)
+    for one, other in combinations(labelled, 2):
+        if one.key == other.key and one.stretch != other.stretch:
+            assert one.start_date > other.end_date or other.start_date > one.end_date
