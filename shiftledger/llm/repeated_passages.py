@@ -1,4 +1,4 @@
-"""Removing passages that the corpus repeats, by hashing lines or paragraphs."""
+"""Removing passages that the corpus repeats, by hashing lines, sentences and runs of words."""
 
 from __future__ import annotations
 
@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shiftledger.llm.batches import Columns, as_columns, map_texts
+from shiftledger.llm.batches import Columns, as_columns, by_text_size, map_partitions, map_texts
 from shiftledger.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, store, texts
+from shiftledger.llm.word_runs import WordRuns
+from shiftledger.operators.unions import union_all
 
 LINE_BREAK = re.compile(r"\n")
 PARAGRAPH_BREAK = re.compile(r"\n\s*\n")
 _SENTENCE_BREAK = re.compile(r"[.!?]\s+")
+_OCCURRENCE = "doc_id bigint, text_hash bigint, rank double, start int, end int, digest binary"
+# Runs of words take many times the memory of their text.
+_BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -30,10 +35,14 @@ class Units:
     min_words: int = 15
     # A passage is often pasted into the middle of a line, or wrapped into short ones. To find it
     # there, each sentence or line also begins a unit, which runs on until it has `min_words`.
+    # Without this, only whole lines or paragraphs are compared.
     sentences: bool = True
+    # Along with sentences, every run of this many words is a unit, whatever its punctuation. So a
+    # repeated passage of this length or more goes from its first word to its last.
+    run_words: int = 51
 
     def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
-        """The start, end and digest of each unit. Whole lines include the break after them."""
+        """The start, end and digest of each unit between breaks. Whole lines include their break."""
         breaks = [(0, 0), *(found.span() for found in self.separator.finditer(text))]
         # Each sentence has a span of the text, and a count of the words before it.
         words, spans, counts, whole_lines = [], [], [0], set()
@@ -64,21 +73,78 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None
 
     `kept_doc_id` and `kept_start` tell where the earliest is. Occurrences are ordered by `rank`, a
     number such as a crawl time, then by id, text hash and position, with nulls last. Rows that are
-    equal in id and text count as one document of their best rank.
+    equal in id and text count as one document of their best rank. Neighbouring runs of words that
+    repeat together may come as one unit.
     """
 
-    def cut(batch: pa.RecordBatch) -> Columns:
-        numbered = enumerate(batch["text"].to_pylist())
-        found = ((row, *unit) for row, text in numbered for unit in units.of(text))
-        columns = as_columns(("row", "start", "end", "digest"), found)
-        rows = pa.array(columns["row"], pa.int32())
-        return {**columns, **{name: batch[name].take(rows) for name in (*DOCUMENT_KEY, "rank")}}
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            contents = batch["text"].to_pylist()
+            found = [(row, *unit) for row, text in enumerate(contents) for unit in units.of(text)]
+            columns = as_columns(("row", "start", "end", "digest"), found)
+            yield _with_documents(batch, {**columns, "anchor": [None] * len(found)})
+            if units.sentences:
+                yield _with_documents(batch, WordRuns(contents, units.run_words).bundles())
 
     number = F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf")))
-    schema = "doc_id bigint, text_hash bigint, rank double, start int, end int, digest binary"
-    found = store(map_texts(keyed_texts(docs, number.alias("rank")), cut, schema)).rows
-    order = F.struct("rank", F.isnull("doc_id").alias("lacks_id"), *DOCUMENT_KEY, "start")
-    groups = found.groupBy("digest").agg(F.min(order).alias("kept"), F.count("*").alias("count"))
+    ranked = keyed_texts(docs, number.alias("rank"))
+    found = store(map_partitions(ranked, cut, f"{_OCCURRENCE}, anchor bigint")).rows
+    if not units.sentences:
+        return _all_but_earliest(found)
+    bundles = found.where("anchor IS NOT NULL")
+    runs = store(_single_runs(docs, bundles, units.run_words)).rows
+    # Each kind is settled on its own, so that their shuffles needn't be on disk at once.
+    kinds = (found.where("anchor IS NULL"), bundles, runs)
+    return union_all(store(_all_but_earliest(kind)).rows for kind in kinds)
+
+
+def _single_runs(docs: DataFrame, bundles: DataFrame, run_words: int) -> DataFrame:
+    """The runs that may repeat although their bundle doesn't, as at the ends of a passage.
+
+    Equal runs have equal anchors, so an anchor whose bundles are all alike needs no closer look.
+    Nor does any but the earliest of equal bundles, since the others go whole.
+    """
+
+    def unbundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in by_text_size(batches, _BATCH_BYTES):
+            contents, spans = batch["text"].to_pylist(), batch["spans"].flatten()
+            rows = batch["spans"].value_parent_indices().to_numpy()
+            starts, ends = (spans.field(name).to_numpy() for name in ("start", "end"))
+            pieces = [contents[row][start:end] for row, start, end in zip(rows, starts, ends)]
+            runs = WordRuns(pieces, run_words).each()
+            yield {
+                **{name: batch[name].take(rows[runs["row"]]) for name in DOCUMENT_KEY},
+                **{name: runs[name] + starts[runs["row"]] for name in ("start", "end")},
+                "rank": spans.field("rank").take(runs["row"]),
+                "digest": runs["digest"],
+            }
+
+    differ = F.expr("min(xxhash64(digest)) < max(xxhash64(digest)) AS differ")
+    anchors = store(bundles.groupBy("anchor").agg(differ).where("differ").select("anchor"))
+    spans = (
+        bundles.join(anchors.rows, "anchor")
+        .groupBy("digest")
+        .agg(_earliest("end").alias("first"))
+        .select("first.*")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list(F.struct("rank", "start", "end")).alias("spans"))
+    )
+    marked = join_findings(keyed_texts(docs), store(spans).rows, "inner")
+    return map_partitions(marked, unbundle, _OCCURRENCE)
+
+
+def _with_documents(batch: pa.RecordBatch, columns: Columns) -> Columns:
+    rows = pa.array(columns["row"], pa.int32())
+    return {**columns, **{name: batch[name].take(rows) for name in (*DOCUMENT_KEY, "rank")}}
+
+
+def _earliest(*more: str) -> Column:
+    lacks_id = F.isnull("doc_id").alias("lacks_id")
+    return F.min(F.struct("rank", lacks_id, *DOCUMENT_KEY, "start", *more))
+
+
+def _all_but_earliest(found: DataFrame) -> DataFrame:
+    groups = found.groupBy("digest").agg(_earliest().alias("kept"), F.count("*").alias("count"))
     # Repeats are a steady share of a corpus, so they are never broadcast. As a stored table they
     # join in a way that lets adaptive execution split the occurrences of a very common unit.
     repeated = store(groups.where("count > 1").drop("count")).rows
@@ -97,7 +163,8 @@ def drop_repeated_passages(
     """Per document: `doc_id`, its `text` without repeated units, and the spans `removed`.
 
     Spans are code points of the original text, without their end, merged where they touch. Repeats
-    within a document go as well. A null text becomes an empty one.
+    within a document go as well, so a long loop of the same words keeps only its first turn. A null
+    text becomes an empty one.
     """
 
     def rewrite(batch: pa.RecordBatch) -> Columns:

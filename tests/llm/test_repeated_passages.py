@@ -1,5 +1,7 @@
 """Of each repeated unit the earliest stays, and the spans refer to the original texts."""
 
+import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -45,7 +47,37 @@ def test_a_passage_inside_a_line_is_found(spark):
     assert result[1].removed == result[4].removed == []
     for doc_id, text in rows[1:3]:
         [(start, end)] = result[doc_id].removed
-        assert text[start:end] == passage.split(". ", 1)[1] + " "
+        assert text[start:end] == passage + " "
+
+
+def test_runs_of_words_go_as_in_a_search_of_every_run(either_plan):
+    rng = random.Random(0)
+    source = prose("source", 900).replace(".", "").replace("si", "ß").split()
+
+    def piece():
+        first = rng.randrange(len(source))
+        own = [f"😀{rng.random()}" for _ in range(rng.randrange(4))]
+        found = own + source[first : first + rng.choice([30, 50, 51, 52, 76, 140])]
+        return rng.choice([str, str.upper])(rng.choice([" ", "\t ", "\u00a0"]).join(found))
+
+    texts = [" ".join(piece() for _ in range(rng.randint(1, 3))) for _ in range(60)]
+    texts += [texts[5], "tick tock " * 80, ""]
+    for n_words in (50, 51):
+        passage = " ".join(f"w{n_words}x{i}" for i in range(n_words))
+        texts += [f"a {passage} b {passage} c", passage]
+
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        found, gone = text.casefold().split(), set()
+        for first in range(len(found) - 50):
+            run = tuple(found[first : first + 51])
+            gone.update(range(first, first + 51) if run in seen else ())
+            seen.add(run)
+        spaced = re.findall(r"\S+\s*", text)
+        expected[doc_id] = "".join(word for at, word in enumerate(spaced) if at not in gone)
+
+    docs = documents(either_plan, list(enumerate(texts))[::-1])
+    assert dict(drop_repeated_passages(docs).select("doc_id", "text").collect()) == expected
 
 
 def test_a_passage_wrapped_into_short_lines_is_found(spark):
@@ -72,7 +104,9 @@ def test_paragraphs_and_a_rank(spark):
     }
 
 
-def test_odd_rows_stay_whole(spark):
+def test_odd_rows_lose_only_their_repeats(spark):
+    changed = {None: "", "echo " * 3000: "echo "}
     for rows in ([], odd_rows()):
         result = drop_repeated_passages(documents(spark, rows))
-        assert bag(result, "doc_id", "text") == Counter((i, text or "") for i, text in rows)
+        expected = Counter((i, changed.get(text, text)) for i, text in rows)
+        assert bag(result, "doc_id", "text") == expected
