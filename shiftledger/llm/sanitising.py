@@ -3,14 +3,13 @@
 The measure is that of Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
 sanitization" (2016). An entity c carries the information -log p(c), and a term t gives away
 log(p(c, t) / (p(c) p(t))) of it. Their ratio is the term's disclosure, which is 1 if the term occurs
-only beside that entity. The probabilities are shares of the documents of the whole corpus.
+only in documents that mention the entity. The probabilities are shares of all documents.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -37,8 +36,6 @@ class Policy:
     broader: Mapping[str, str] = field(default_factory=dict)
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    # A term occurs with an entity if it is among this many terms before or after a mention.
-    context_terms: int = 25
     # A term and an entity that meet in fewer documents are taken to meet by chance.
     min_documents: int = 2
 
@@ -47,7 +44,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Per document: `doc_id`, the sanitised `text`, and the `spans` of the original that changed.
 
     Identifiers and protected terms become their kind in brackets. A term that discloses an entity
-    mentioned near it is changed throughout that document: `removed`, or `generalised` to the nearest
+    is changed throughout each document that mentions it: `removed`, or `generalised` to the nearest
     broader term that is safe, else to [term] or [number]. Documents that mention no entity stay as
     they are. Spans are listed by kind, then start, and those of different kinds may overlap. A null
     text becomes an empty one, and repeated rows each count as a document.
@@ -59,11 +56,11 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         return {"doc_id": batch["doc_id"], **as_columns(("text", "spans"), rows)}
 
     contexts = store(mention_contexts(docs, policy)).rows
-    measured = term_disclosures(docs, contexts, policy.min_documents)
+    pairs = store(_pairs(docs, contexts, policy.min_documents, policy.generalise_from)).rows
+    measured = _disclosures(pairs, policy.min_documents)
     risky = store(measured.where(F.col("disclosure") >= policy.generalise_from))
     worst = (
-        contexts.select(*DOCUMENT_KEY, "entity", F.explode("terms").alias("term"))
-        .join(risky.lookup, ["entity", "term"])
+        pairs.join(risky.lookup, ["entity", "term"])
         .groupBy(*DOCUMENT_KEY, "term")
         .agg(F.max("disclosure").alias("disclosure"))
         .groupBy(*DOCUMENT_KEY)
@@ -75,36 +72,70 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def mention_contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per document and mentioned `entity`, which is kept only as a hash: the `terms` near it."""
+    """Per document with mentions: its `entities`, kept only as hashes, and all its other `terms`."""
 
     def gather(batch: pa.RecordBatch) -> Columns:
-        rows = (
-            (doc["doc_id"], doc["text_hash"], xxh3_128_digest(name.encode()), sorted(terms))
-            for doc in batch.to_pylist()
-            for name, terms in _contexts(doc["text"], policy).items()
-        )
-        return as_columns((*DOCUMENT_KEY, "entity", "terms"), rows)
-
-    schema = "doc_id bigint, text_hash bigint, entity binary, terms array<string>"
+        rows = []
+        for doc in batch.to_pylist():
+            mentions, terms = _read(doc["text"], policy)
+            if names := {entity_name(doc["text"], mention) for mention in mentions}:
+                entities = sorted(xxh3_128_digest(name.encode()) for name in names)
+                distinct = sorted({term[0].lower() for term in terms})
+                rows.append((doc["doc_id"], doc["text_hash"], entities, distinct))
+        return as_columns((*DOCUMENT_KEY, "entities", "terms"), rows)
+
+    schema = "doc_id bigint, text_hash bigint, entities array<binary>, terms array<string>"
     return map_texts(keyed_texts(docs), gather, schema)
 
 
 def term_disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int) -> DataFrame:
     """The `disclosure` of each `entity` by each `term`; 0 if every document mentions the entity."""
-    pairs = contexts.select("entity", F.explode("terms").alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    candidates = together.where(F.col("n_both") >= min_documents)
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity"))
+    return _disclosures(_pairs(docs, contexts, min_documents, float("-inf")), min_documents)
+
+
+def _pairs(docs: DataFrame, contexts: DataFrame, min_documents: int, threshold: float) -> DataFrame:
+    """Each document's pairs of `entity` and `term`, less those that can't reach the threshold.
+
+    A pair meets at most in all documents of its entity. That rules out rare entities, and terms in
+    more than n_entity * exp((1 - threshold) * information) documents, before any pair is formed.
+    """
+    mentioned = contexts.select(*DOCUMENT_KEY, F.explode("entities").alias("entity"))
+    information = F.log(docs.count() / F.col("n_entity"))
+    # Rounded up with room to spare, so that no rounding error loses a pair.
+    most = F.col("n_entity") * F.pow(F.exp(information), 1 - threshold) + 1
+    entities = (
+        mentioned.groupBy("entity")
+        .agg(F.count("*").alias("n_entity"))
+        .where(F.col("n_entity") >= min_documents)
+        .withColumns({"information": information, "max_n_term": F.nanvl(most, F.col("n_entity"))})
+    )
+    copies = mentioned.groupBy(*DOCUMENT_KEY, "entity").agg(F.count("*").alias("n_copies"))
+    mentions = store(join_summary(copies, entities, ["entity"], "inner")).rows
+    limits = mentions.groupBy(*DOCUMENT_KEY).agg(F.max("max_n_term").alias("max_n_term"))
+    held = (
+        join_summary(contexts.drop("entities"), limits, DOCUMENT_KEY, "inner")
+        .dropDuplicates(list(DOCUMENT_KEY))
+        .select(*DOCUMENT_KEY, "max_n_term", F.explode("terms").alias("term"))
+    )
     terms = (
         map_texts(texts(docs), _count_terms, "term string, n_documents bigint")
         .groupBy("term")
         .agg(F.sum("n_documents").alias("n_term"))
     )
-    counted = join_summary(join_summary(candidates, entities, ["entity"]), terms, ["term"])
-    information = F.log(docs.count() / F.col("n_entity"))
+    is_rare = "n_term IS NULL OR n_term <= max_n_term"
+    rare = join_summary(held, terms, ["term"]).where(is_rare).drop("max_n_term")
+    return join_summary(rare, mentions, DOCUMENT_KEY, "inner").where(is_rare).drop("max_n_term")
+
+
+def _disclosures(pairs: DataFrame, min_documents: int) -> DataFrame:
+    counted = (
+        pairs.groupBy("entity", "term", "information", "n_term")
+        .agg(F.sum("n_copies").alias("n_both"))
+        .where(F.col("n_both") >= min_documents)
+    )
     # A term that touches an identifier is part of a longer word elsewhere, and is counted too low.
     certainty = F.col("n_both") / F.greatest("n_term", "n_both")
-    disclosure = F.coalesce(1 + F.try_divide(F.log(certainty), information), F.lit(0.0))
+    disclosure = F.coalesce(1 + F.try_divide(F.log(certainty), F.col("information")), F.lit(0.0))
     return counted.select("entity", "term", disclosure.alias("disclosure"))
 
 
@@ -131,16 +162,6 @@ def _read(text: str, policy: Policy) -> tuple[list[Span], list[re.Match]]:
     return mentions, terms
 
 
-def _contexts(text: str, policy: Policy) -> dict[str, set[str]]:
-    mentions, terms = _read(text, policy)
-    contexts = defaultdict(set)
-    for mention in mentions:
-        at = bisect(terms, mention.start, key=re.Match.start)
-        near = terms[max(at - policy.context_terms, 0) : at + policy.context_terms]
-        contexts[entity_name(text, mention)].update(term[0].lower() for term in near)
-    return contexts
-
-
 def _sanitise_text(text: str, risks: Mapping[str, float], policy: Policy) -> tuple[str, list[Span]]:
     mentions, terms = _read(text, policy)
     generalised, removed = {}, {}

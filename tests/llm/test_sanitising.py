@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -82,6 +83,34 @@ def test_disclosing_terms_are_removed_or_generalised(either_plan):
     assert all((result[i].text, result[i].spans) == (text, []) for i, text in [rows[3], *rows[5:]])
 
 
+def test_terms_disclose_at_any_distance_from_the_mention(either_plan):
+    filler = "the end " * 40
+    far = [(60, f"ann@example.invalid {filler}beekeeper")]
+    far += [(None, f"falconer {filler}bob@example.invalid")] * 2
+    result = sanitise(documents(either_plan, town_corpus() + far))
+    assert bag(result.where("doc_id IS NULL OR doc_id = 60"), "text") == {
+        (f"[email] {filler}",): 1,
+        (f" {filler}[email]",): 2,
+    }
+
+
+def test_changed_terms_are_those_of_counting_every_pair(spark):
+    mails = [{f"a{i % 40}@x.invalid", f"b{i % 7}@x.invalid"} if i < 70 else set() for i in range(150)]
+    terms = [set(re.findall(r"\w+", prose(i, 120))) for i in range(150)]
+    counts = Counter(name for names in mails + terms for name in names)
+    both = Counter((mail, term) for some, own in zip(mails, terms) for mail in some for term in own)
+    risky = {
+        (mail, term)
+        for (mail, term), n in both.items()
+        if n >= 2 and 1 + math.log(n / counts[term]) / math.log(150 / counts[mail]) >= 0.8
+    }
+    assert risky
+    rows = [(i, " ".join([*mails[i], prose(i, 120)])) for i in range(150)]
+    for i, _, spans in sanitise(documents(spark, rows)).collect():
+        changed = {rows[i][1][start:end] for kind, start, end in spans if kind != "email"}
+        assert changed == {term for mail, term in risky if mail in mails[i] and term in terms[i]}
+
+
 def test_listed_terms_are_protected_too(spark):
     rows = [(i, f"the Gloompox needs zorbamol{'' if i < 3 else i}") for i in range(4)]
     rows += [(4, "the zorbamol"), *((i, "the cat needs food") for i in range(5, 60))]
