@@ -70,7 +70,10 @@ class BenchmarkIndex:
             self._tables[length] = [_block_table(members, prints, mask) for mask in self._blocks]
 
     def search(self, texts: pa.StringArray) -> Iterator[Match]:
-        """Every window that is within the radius of an item and reaches the similarity."""
+        """Every window that is within the radius of an item and reaches the similarity.
+
+        A text that is shorter than an item is compared with it whole, as one window.
+        """
         shingles, offsets = _shingle_hashes(texts, self._shingle_words)
         weights, known_at = self._weigh(shingles)
         for length in self._tables:
@@ -87,6 +90,26 @@ class BenchmarkIndex:
                         row = int(np.searchsorted(offsets, span.start, "right")) - 1
                         first_word = int(span.start - offsets[row])
                         yield Match(row, item, first_word, n_words, distance, similarity)
+        yield from self._short_matches(shingles, offsets, weights, known_at)
+
+    def _short_matches(
+        self, shingles: np.ndarray, offsets: np.ndarray, weights: np.ndarray, known_at: np.ndarray
+    ) -> Iterator[Match]:
+        """Whole texts against longer items. None is more similar than its share of known shingles."""
+        firsts = offsets[:-1]
+        lengths = np.maximum(np.diff(offsets) - self._shingle_words + 1, 0)
+        n_known = np.searchsorted(known_at, firsts + lengths) - np.searchsorted(known_at, firsts)
+        needed = np.maximum(self._min_similarity * lengths - 1e-9, 1)
+        for row in np.flatnonzero(n_known >= needed).tolist():
+            length = int(lengths[row])
+            n_words = length + self._shingle_words - 1
+            span = slice(firsts[row], firsts[row] + length)
+            prints = window_fingerprints(shingles, weights, firsts[row : row + 1], length)
+            for longer in (other for other in self._tables if other > length):
+                for _, item, distance in self._within_radius(prints, longer):
+                    similarity = self._similarity(shingles[span], weights[span], item)
+                    if similarity >= self._min_similarity:
+                        yield Match(row, item, 0, n_words, distance, similarity)
 
     def _sieve_slots(self, shingles: np.ndarray) -> np.ndarray:
         return shingles.view(np.int64) & (len(self._sieve) - 1)

@@ -43,7 +43,8 @@ def find_leaks(
     Gives the document key, `item_id`, `first_word`, `n_words`, the Hamming `distance` and the exact
     `similarity`. Words are lower-cased runs of letters and digits, so case, punctuation and line
     breaks hide nothing. An item with fewer words than a shingle, or a null one, proves no leak and
-    matches nothing. Repeated rows on either side each get their matches.
+    matches nothing. A document that is shorter than an item is compared with it whole. Repeated
+    rows on either side each get their matches.
 
     The benchmark has `item_id` and `text`. It is broadcast in shards of about `shard_bytes`, each
     with its own pass over the documents, which are never shuffled.

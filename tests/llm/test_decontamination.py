@@ -42,7 +42,7 @@ def brute_force(texts, items, threshold):
 
     for row, text in enumerate(map(shingles, texts)):
         for number, item in enumerate(wanted):
-            for start in range(len(text) - len(item) + 1) if set(text) & set(item) else ():
+            for start in range(max(len(text) - len(item), 0) + 1) if set(text) & set(item) else ():
                 window, own = Counter(text[start : start + len(item)]), Counter(item)
                 similarity = weight(window & own) / weight(window | own)
                 if similarity >= threshold:
@@ -65,6 +65,7 @@ def test_window_fingerprints_are_weighted_majorities():
 def test_the_index_finds_all_similar_windows_within_the_radius():
     texts = [f"{prose(i, 9)} {altered(item, 7 * i)} {prose(-i, 9)}" for i, item in enumerate(ITEMS)]
     texts += [ITEMS[3], "", ITEMS[8][:90], ITEMS[8][90:], f"{ITEMS[0]} {ITEMS[0]}"]
+    texts += [" ".join(item.split()[i % 3 : -1]) for i, item in enumerate(ITEMS)]
 
     def search(radius, threshold):
         return sorted(BenchmarkIndex(pa.array(ITEMS), 5, radius, threshold).search(pa.array(texts)))
@@ -101,6 +102,14 @@ def test_leaks_are_reported_and_dropped(either_plan):
     assert bag(drop_contaminated(docs, leaks)) == bag(documents(either_plan, clean))
 
 
+def test_a_document_shorter_than_an_item_is_compared_whole(spark):
+    item = [f"word{i}" for i in range(59)]
+    docs = documents(spark, [(1, " ".join(item[:-1])), (2, " ".join(item[:47]))])
+    leaks = find_leaks(docs, benchmark(spark, [" ".join(item)]))
+    assert bag(leaks, "doc_id", "first_word", "n_words", "similarity") == {(1, 0, 58, 54 / 55): 1}
+    assert bag(drop_contaminated(docs, leaks), "doc_id") == {(2,): 1}
+
+
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
 def test_an_empty_table_gives_no_leaks(spark, empty):
     docs = documents(spark, [] if empty == "documents" else [(1, ITEMS[0]), (2, None)])
