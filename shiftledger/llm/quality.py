@@ -88,6 +88,10 @@ def fit_quality_model(
     how much of it was labelled; null is a language too. The raw counts are scaled to the trusted
     total before both get `pseudo_count`, which keeps a bucket with little evidence near 0. Without
     trusted words, every ratio is 0.
+
+    A language without trusted text counts with the mean weight. N-grams peculiar to it are then
+    only raw, so its documents score low and, once those n-grams are frequent, are rejected whether
+    they are junk or not. To keep a language, give it some trusted text.
     """
     texts_by_lang = corpus.withColumn("lang", F.xxhash64("lang"))
     ngrams = (
@@ -107,11 +111,17 @@ def fit_quality_model(
 
 
 def _language_weights(corpus: DataFrame) -> DataFrame:
-    """Per language, a whole `weight` in proportion to its trusted over its raw bytes."""
-    trusted, raw = (f"sum(IF({side}, octet_length(text), 0))" for side in ("is_trusted", "is_raw"))
-    shares = store(corpus.groupBy("lang").agg(F.expr(f"try_divide({trusted}, {raw}) AS share")))
-    highest = shares.rows.agg(F.max("share")).first()[0] or 1
-    weight = F.coalesce(F.ceil(F.col("share") / highest / _RESOLUTION), F.lit(0))
+    """Per language, a whole `weight` in proportion to its trusted over its raw bytes.
+
+    A language without trusted bytes takes that share from the corpus as a whole.
+    """
+    sizes = (
+        F.expr(f"sum(IF(is_{side}, octet_length(text), 0)) AS {side}") for side in ("trusted", "raw")
+    )
+    shares = store(corpus.groupBy("lang").agg(*sizes))
+    own = F.expr("try_divide(nullif(trusted, 0), raw)")
+    highest, mean = shares.rows.agg(F.max(own), F.expr("try_divide(sum(trusted), sum(raw))")).first()
+    weight = F.ceil(F.coalesce(own, F.lit(mean or 1)) / (highest or mean or 1) / _RESOLUTION)
     return shares.lookup.select("lang", weight.alias("weight"))
 
 

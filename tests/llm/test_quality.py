@@ -78,6 +78,18 @@ def test_scores_are_mean_log_likelihood_ratios(either_plan):
     assert bag(drop_low_quality(docs, model)) == bag(docs.where("doc_id % 5 > 0"))
 
 
+@pytest.mark.parametrize("lang", ["other", None])
+def test_a_language_without_trusted_text_is_judged_by_that_of_the_others(spark, lang):
+    # Made up for the test: prose like the trusted one, junk, and prose in words of its own.
+    foreign = [" ".join(f"q{word}" for word in prose(i).split()) for i in range(20)]
+    unlabelled = [*map(prose, range(60, 70)), *map(spam, range(20)), *foreign]
+    rows = [(i, prose(i), "main") for i in range(60)]
+    rows += [(i, text, lang) for i, text in enumerate(unlabelled, 60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = fit_quality_model(paired_corpora(docs, docs.where("doc_id < 40")))
+    assert {row.doc_id for row in judge_quality(docs, model).collect() if row.kept} == set(range(70))
+
+
 def test_held_out_labels_are_predicted(spark, samples):
     docs, labels = (read_table(spark, f"{samples}/sf0.01", name) for name in ("documents", "labels"))
     model = fit_quality_model(labelled_corpus(docs, labels.where("doc_id % 2 = 0")))
