@@ -33,16 +33,40 @@ class Match(NamedTuple):
     similarity: float
 
 
+class Holders(NamedTuple):
+    """How many items of a benchmark have shingles, and how many hold each of some shingles."""
+
+    n_items: int
+    shingles: np.ndarray
+    counts: np.ndarray
+
+
+def count_holders(items: pa.StringArray, shingle_words: int) -> Holders:
+    """The holders of every shingle of these items, in the order of the shingles' hashes."""
+    shingles, offsets = _shingle_hashes(items, shingle_words)
+    lengths = np.maximum(np.diff(offsets) - shingle_words + 1, 0)
+    distinct = (np.unique(shingles[first : first + n]) for first, n in zip(offsets, lengths))
+    once_per_item = np.concatenate([shingles[:0], *distinct])
+    return Holders(int(np.count_nonzero(lengths)), *np.unique(once_per_item, return_counts=True))
+
+
 class BenchmarkIndex:
     """Finds the windows of texts that have an item's length and nearly its shingles.
 
     A shingle weighs less the more items hold it, so that stock phrases prove little. The bits of a
     fingerprint are dealt to `radius // 2 + 1` blocks, of which one must differ in at most one bit if
     all differ in at most `radius`. An item is listed under each such value of each block.
+
+    If the items are a shard, `whole` counts the shingles that several items of the benchmark hold.
     """
 
     def __init__(
-        self, items: pa.StringArray, shingle_words: int, radius: int, min_similarity: float
+        self,
+        items: pa.StringArray,
+        shingle_words: int,
+        radius: int,
+        min_similarity: float,
+        whole: Holders | None = None,
     ) -> None:
         self._shingle_words = shingle_words
         self._radius = radius
@@ -52,10 +76,14 @@ class BenchmarkIndex:
         shingles, offsets = _shingle_hashes(items, shingle_words)
         lengths = np.maximum(np.diff(offsets) - shingle_words + 1, 0)
         self._shingles = [shingles[first : first + n] for first, n in zip(offsets, lengths)]
-        once_per_item = np.concatenate([shingles[:0], *map(np.unique, self._shingles)])
-        self._known, n_holders = np.unique(once_per_item, return_counts=True)
-        self._known_weights = _weight(np.count_nonzero(lengths) / n_holders)
-        self._top_weight = _weight(np.count_nonzero(lengths))
+        own = count_holders(items, shingle_words)
+        whole = whole or own
+        # The light shingles of other shards count as known, so that all unknown ones weigh most.
+        self._known = np.union1d(own.shingles, whole.shingles)
+        self._top_weight = _weight(whole.n_items)
+        self._known_weights = np.full(len(self._known), self._top_weight)
+        counted = np.searchsorted(self._known, whole.shingles)
+        self._known_weights[counted] = _weight(whole.n_items / whole.counts)
         self._sieve = np.zeros(1 << (_SIEVE_SLOTS_PER_SHINGLE * len(self._known)).bit_length(), bool)
         self._sieve[self._sieve_slots(self._known)] = True
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from math import ceil
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.batches import Columns, as_columns, map_texts
-from shiftledger.llm.benchmark_index import BenchmarkIndex, Match
+from shiftledger.llm.benchmark_index import BenchmarkIndex, Holders, Match, count_holders
 from shiftledger.llm.corpus import (
     DOCUMENT_KEY,
     join_findings,
@@ -47,16 +48,18 @@ def find_leaks(
     rows on either side each get their matches.
 
     The benchmark has `item_id` and `text`. It is broadcast in shards of about `shard_bytes`, each
-    with its own pass over the documents, which are never shuffled.
+    with its own pass over the documents, which are never shuffled. Shingles are weighted over the
+    whole benchmark, so the matches don't depend on the number of shards.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), text_of(benchmark).alias("text"))
     n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0]
     n_shards = ceil((n_bytes or 1) / shard_bytes)
+    whole = _shared_shingles(items, shingle_words) if n_shards > 1 else None
 
     def leaks_of(shard: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64(*items), F.lit(n_shards)) == shard).toArrow()
         item_texts = chosen["text"].combine_chunks()
-        index = BenchmarkIndex(item_texts, shingle_words, radius, min_similarity)
+        index = BenchmarkIndex(item_texts, shingle_words, radius, min_similarity, whole)
         shared = docs.sparkSession.sparkContext.broadcast((index, chosen["item_id"].to_pylist()))
         schema = f"doc_id bigint, text_hash bigint, {_MATCH}"
         return map_texts(keyed_texts(docs), lambda batch: _best(batch, *shared.value), schema)
@@ -86,6 +89,22 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_findings(docs, leaking.lookup, "left_anti")
 
 
+def _shared_shingles(items: DataFrame, shingle_words: int) -> Holders:
+    """The shingles of two or more items. Any other has the top weight, and needn't be listed."""
+
+    def count(batch: pa.RecordBatch) -> Columns:
+        n_items, shingles, counts = count_holders(batch["text"], shingle_words)
+        # The row without a shingle counts the items themselves.
+        return {"shingle": [None, *shingles.view(np.int64).tolist()], "n": np.append(n_items, counts)}
+
+    counted = map_texts(items, count, "shingle bigint, n bigint")
+    sums = counted.groupBy("shingle").agg(F.sum("n").alias("n"))
+    table = sums.where("shingle IS NULL OR n > 1").toArrow()
+    [n_items] = table.filter(table["shingle"].is_null())["n"].to_pylist()
+    shared = table.drop_null()
+    return Holders(n_items, shared["shingle"].to_numpy().view(np.uint64), shared["n"].to_numpy())
+
+
 def _best(batch: pa.RecordBatch, index: BenchmarkIndex, item_ids: list[int]) -> Columns:
     def rank(match: Match) -> tuple[float, int]:
         return -match.similarity, match.first_word

@@ -110,6 +110,14 @@ def test_a_document_shorter_than_an_item_is_compared_whole(spark):
     assert bag(drop_contaminated(docs, leaks), "doc_id") == {(2,): 1}
 
 
+def test_matches_do_not_depend_on_the_number_of_shards(spark):
+    rows = [(i, f"{STOCK_PHRASE} {altered(item, 3 * i)}") for i, item in enumerate(ITEMS)]
+    docs, items = documents(spark, rows), benchmark(spark)
+    whole = bag(find_leaks(docs, items))
+    assert any(similarity < 1 for *_, similarity in whole)
+    assert bag(find_leaks(docs, items, shard_bytes=2000)) == whole
+
+
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
 def test_an_empty_table_gives_no_leaks(spark, empty):
     docs = documents(spark, [] if empty == "documents" else [(1, ITEMS[0]), (2, None)])
