@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from shiftledger.llm.common_lines import drop_common_lines
 from shiftledger.llm.corpus import read_table
 from shiftledger.llm.decontamination import contamination_report, find_leaks
+from shiftledger.llm.embedding_duplicates import embedding_groups
 from shiftledger.llm.identifiers import KINDS
 from shiftledger.llm.language_model import score_documents
 from shiftledger.llm.mixing import mix_sources, source_rates
 from shiftledger.llm.near_duplicates import near_duplicate_groups
 from shiftledger.llm.quality import fit_quality_model, judge_quality, labelled_corpus
 from shiftledger.llm.repeated_passages import drop_repeated_passages
+from shiftledger.llm.resampling import draw_by_importance, fit_importance
 from shiftledger.llm.sanitising import sanitise
 from shiftledger.llm.token_files import read_token_digests, write_token_files
 from shiftledger.llm.url_filter import Rule
@@ -136,3 +138,15 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     docs = read_table(spark, source, "documents")
     corpus = labelled_corpus(docs, read_table(spark, source, "labels"))
     return judge_quality(docs, fit_quality_model(corpus))
+
+
+def importance_sample(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's weight and score, and its rank in the tenth drawn to resemble the benchmark."""
+    docs = read_table(spark, source, "documents")
+    draw = draw_by_importance(docs, fit_importance(docs, read_table(spark, source, "benchmark")))
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Each vector's number of near duplicates and its group, with the recall that the audit found."""
+    return embedding_groups(read_table(spark, source, "embeddings"))
