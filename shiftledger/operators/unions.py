@@ -11,6 +11,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that only one of two sets of distinct rows has."""
+    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").drop("count")
+
+
 def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per frame, with its name in the column `label` and its `row_count`."""
     return union_all(
