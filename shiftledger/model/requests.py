@@ -125,3 +125,24 @@ ADD_INVOICE_LINE = RequestKind(
     tables.INVOICE_LINE,
     ("invoice_id", "order_id", "description", "quantity", "unit_price_huf"),
 )
+
+FEED_KINDS = (*REQUEST_KINDS, ADD_INVOICE_LINE)
+
+# By argument, the kind of call that hands out such an id for later calls to refer to.
+CREATORS = {
+    "client_company_id": REGISTER_CLIENT,
+    "person_id": SAVE_PERSON,
+    "employee_id": ONBOARD,
+    "order_id": CREATE_ORDER,
+    "assignment_id": ASSIGN,
+    "timesheet_id": SUBMIT_TIMESHEET,
+    "invoice_id": BILL_CLIENT,
+}
+
+# What a broken reference stands for: an argument that is given, but names no row.
+NOWHERE = -(2**63)
+
+
+def ref_column(argument: str) -> str:
+    """The column that names a creating call in place of an id: order_ref for order_id."""
+    return argument.removesuffix("_id") + "_ref"

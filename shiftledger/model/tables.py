@@ -310,11 +310,17 @@ FOLLOWUP_REQUEST = TableSpec(
 
 FEEDS = (WRITE_REQUEST, FOLLOWUP_REQUEST)
 
-# The requests that a job has decided. Later jobs skip them, however often they are delivered.
+# The requests that a job has decided. Later jobs skip them, however often they are delivered, and
+# resolve a reference to one by the id that it created.
 REQUEST_OUTCOME = TableSpec(
     "request_outcome",
     "audit",
-    (Field("request_id", "bigint"), Field("kind", "string"), Field("verdict", "string")),
+    (
+        Field("request_id", "bigint"),
+        Field("kind", "string"),
+        Field("verdict", "string"),
+        Field("created_id", "bigint", nullable=True),
+    ),
 )
 
 TABLES = {spec.name: spec for spec in (*CODE_TABLES, *STORED_TABLES, *FEEDS, REQUEST_OUTCOME)}

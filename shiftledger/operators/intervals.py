@@ -61,26 +61,6 @@ def flag_overlaps_within(rows: DataFrame, keys: Sequence[str], flag: str) -> Dat
     return join_summary(rows, flags, period)
 
 
-def label_stretches(rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Add `label`: the first day of the chain of its key's overlapping periods that a row is in.
-
-    Rows with different labels never overlap. A reversed period counts as the days between its ends.
-    The window sees one row per distinct first day, so the calendar bounds it.
-    """
-    first_days = [*keys, "_first_day"]
-    placed = rows.withColumn("_first_day", F.least("start_date", "end_date"))
-    in_order = Window.partitionBy(*keys).orderBy("_first_day")
-    reached = F.max("_last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    labels = (
-        placed.groupBy(*first_days)
-        .agg(F.max(F.greatest("start_date", "end_date")).alias("_last_day"))
-        .withColumn("_continues", reached >= F.col("_first_day"))
-        .withColumn(label, F.max(F.expr("IF(_continues, NULL, _first_day)")).over(in_order))
-        .select(*first_days, label)
-    )
-    return join_summary(placed, labels, first_days).drop("_first_day")
-
-
 def join_days_to_periods(
     days: DataFrame,
     periods: DataFrame,

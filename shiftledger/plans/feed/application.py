@@ -1,120 +1,142 @@
-"""Writing the effects of a decided feed."""
+"""Writing the effects of the decided feeds."""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.model import tables, verdicts
-from shiftledger.model.requests import ENVELOPE, REQUEST_KINDS
+from shiftledger.model.requests import AMEND_ORDER, ASSIGN, DELETE_ORDER, FEED_KINDS
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.mutations import update_rows
 from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
+from shiftledger.plans.feed.billing import billing_changes
 from shiftledger.plans.feed.decisions import Decisions, decide_feed
-from shiftledger.plans.orders.amendments import amendment_steps, final_values
-from shiftledger.plans.orders.deletion import deletion_entries
-from shiftledger.plans.orders.intake import creation_entries
+from shiftledger.plans.feed.orders import order_effects
+from shiftledger.plans.feed.references import both_feeds, one_per_request
 from shiftledger.plans.people.registration import merge_persons
 from shiftledger.plans.staffing.admission import error_code
-from shiftledger.sources import Changes, Database, JobRun, Output, Source, materialize
-from shiftledger.sources.concurrency import map_concurrently
+from shiftledger.sources import Changes, Database, JobRun, Output, Source
+from shiftledger.sources.concurrency import side_by_side
+
+# By step, the table whose row a successful call affects, and whether later calls can refer to it.
+_AFFECTED = {
+    "clients": (tables.CLIENT_COMPANY, True),
+    "new_persons": (tables.PERSON, True),
+    "person_updates": (tables.PERSON, False),
+    "employees": (tables.EMPLOYEE, True),
+    "orders": (tables.JOB_ORDER, True),
+    "amendments": (tables.JOB_ORDER, False),
+    "deletes": (tables.JOB_ORDER, False),
+    "assignments": (tables.JOB_ASSIGNMENT, True),
+    "status_changes": (tables.JOB_ASSIGNMENT, False),
+    "timesheets": (tables.TIMESHEET, True),
+    "bookings": (tables.TIMESHEET_LINE, False),
+    "bills": (tables.INVOICE, True),
+    "added_lines": (tables.INVOICE_LINE, False),
+}
 
 
 def apply_request_feed(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Apply all pending requests, of every kind, with the result of making the calls in order.
+    """Apply all pending requests of both feeds, with the result of making the calls in order.
 
     A request sees the effects of all earlier ones and none of the later ones: it can use an order
-    created before it, and is billed at the rate of its turn. Returns each request's verdict, with
-    the id of the row that it created, changed or deleted.
+    created before it, and is billed at the rate of its turn. It can name a new row by the request
+    that created it, even one that an earlier job decided. Every status change is judged at its own
+    turn, so none is superseded.
 
-    One thing differs from the jobs for single kinds: every status change is judged at its own turn,
-    so none is superseded. The feed is `write_request`; follow-up requests stay pending.
+    Returns each request's verdict, with the id of the row that it created, changed or deleted.
     """
     run = JobRun.start(spark, "apply_request_feed", source, output)
     db = run.db
-    decisions = decide_feed(run)
-    parts = map_concurrently(
+    measure_keys = (partial(db.highest_id, spec.name) for spec in tables.STORED_TABLES)
+    calls, *_ = side_by_side(spark, partial(_stage_calls, run), *measure_keys)
+    decisions = decide_feed(run, calls)
+    effects = _registration_changes, _order_changes, _staffing_changes
+    (billed, added_lines), *parts = side_by_side(
         spark,
-        lambda effects: effects(db, decisions),
-        [_registration_changes, _order_changes, _work_changes],
+        partial(billing_changes, db, decisions.invoicing, decisions.calls["added_lines"]),
+        *(partial(changes, db, decisions) for changes in effects),
     )
-    outcomes = run.write("outcomes", _outcomes(db, decisions))
-    arguments = requests.hide_identifiers(db["write_request"]).drop("kind")
-    rejected = outcomes.where(~succeeded()).join(arguments, "request_id").distinct()
-    record = Changes(appended={"request_outcome": outcomes}, reports={"rejected": rejected})
-    run.commit(reduce(or_, parts.values(), record))
-    return outcomes
-
-
-def _outcomes(db: Database, decisions: Decisions) -> DataFrame:
-    registered, staffing = decisions.registrations, decisions.staffing
-    known = F.col("kind").isin([kind.name for kind in REQUEST_KINDS])
-    unknown = requests.undecided(db, db["write_request"].where(~known).select(*ENVELOPE))
-    affected_rows = (
-        (registered.clients, "client_company_id"),
-        (registered.new_persons, "person_id"),
-        (registered.person_updates, "person_id"),
-        (registered.employees, "employee_id"),
-        (registered.orders, "order_id"),
-        (registered.timesheets, "timesheet_id"),
-        (decisions.amendments, "order_id"),
-        (decisions.delete_requests, "order_id"),
-        (staffing.assignments, "assignment_id"),
-        (staffing.status_changes, "assignment_id"),
-        (decisions.bookings, "timesheet_line_id"),
-        (decisions.invoices.decided, "invoice_id"),
-        (unknown.withColumn("verdict", F.lit(verdicts.UNKNOWN_KIND)), "NULL"),
+    outcomes = run.write("outcomes", _outcomes(calls, decisions.calls | {"added_lines": added_lines}))
+    refusals = outcomes.where(~succeeded()).select("request_id", "verdict", "error_code")
+    record = Changes(
+        appended={tables.REQUEST_OUTCOME.name: outcomes},
+        reports={"rejected": refusals.join(calls, "request_id")},
     )
-    outcomes = union_all(
-        rows.selectExpr("request_id", "kind", "verdict", f"{key} AS row_id")
-        for rows, key in affected_rows
+    run.commit(reduce(or_, parts, billed | record))
+    return outcomes.drop("created_id")
+
+
+def _stage_calls(run: JobRun) -> DataFrame:
+    """Write each pending call once, sorted by kind so that a step reads only its own."""
+    calls = one_per_request(requests.hide_identifiers(both_feeds(run.db.or_empty)))
+    pending = calls.join(run.db.or_empty(tables.REQUEST_OUTCOME.name), "request_id", "left_anti")
+    return run.write("steps/calls", pending.sortWithinPartitions("kind", "request_id"))
+
+
+def _outcomes(calls: DataFrame, decided: dict[str, DataFrame]) -> DataFrame:
+    """The verdicts in the feed's own terms, which are the same for calls of every kind."""
+    known = F.col("kind").isin([kind.name for kind in FEED_KINDS])
+    unknown = calls.where(~known).selectExpr(
+        "request_id", "kind", f"'{verdicts.UNKNOWN_KIND}' AS verdict"
+    )
+    judged = (
+        decided[step].selectExpr(
+            "request_id", "kind", "verdict", f"{spec.key} AS row_id", f"{is_new} AS is_new"
+        )
+        for step, (spec, is_new) in _AFFECTED.items()
     )
-    return outcomes.withColumns(
-        {"row_id": F.when(succeeded(), F.col("row_id")), "error_code": error_code()}
+    amends, lacks_row = f"kind = '{AMEND_ORDER.name}'", f"verdict = '{verdicts.NOT_FOUND}'"
+    verdict = requests.overruled(
+        (verdicts.ACCEPTED, f"verdict IN {verdicts.SUCCESSFUL}"),
+        (verdicts.MISSING_VALUE, f"{amends} AND row_id IS NULL"),
+        (verdicts.UNKNOWN_REFERENCE, f"{lacks_row} AND kind != '{DELETE_ORDER.name}'"),
+        (verdicts.BAD_VALUE, amends),
+    )
+    return union_all([*judged, unknown]).select(
+        "request_id",
+        "kind",
+        verdict.alias("verdict"),
+        F.when(succeeded(), F.col("row_id")).alias("row_id"),
+        F.when(F.col("kind") == ASSIGN.name, error_code()).alias("error_code"),
+        F.when(succeeded() & F.col("is_new"), F.col("row_id")).alias("created_id"),
     )
 
 
 def _registration_changes(db: Database, decisions: Decisions) -> Changes:
-    """The person table after the feed, and the new clients, employees and timesheets."""
-    new = decisions.registrations
-    persons = merge_persons(db[tables.PERSON.name], new.new_persons, new.person_updates)
+    """The person table after the feeds, and the new clients, employees and timesheets."""
+    calls = decisions.calls
+    persons = merge_persons(db[tables.PERSON.name], calls["new_persons"], calls["person_updates"])
     return (
         Changes(replaced={tables.PERSON.name: persons})
-        | requests.insertion(new.clients, tables.CLIENT_COMPANY)
-        | requests.insertion(new.employees, tables.EMPLOYEE)
-        | requests.insertion(new.timesheets, tables.TIMESHEET)
+        | requests.insertion(calls["clients"], tables.CLIENT_COMPANY)
+        | requests.insertion(calls["employees"], tables.EMPLOYEE)
+        | requests.insertion(calls["timesheets"], tables.TIMESHEET)
     )
 
 
 def _order_changes(db: Database, decisions: Decisions) -> Changes:
-    """The order table after the feed, and one log entry per successful request about an order."""
-    orders = decisions.history[tables.JOB_ORDER.name]
-    steps = materialize(amendment_steps(orders, decisions.amendments))
-    amended = update_rows(orders, tables.JOB_ORDER, final_values(steps).drop("amendments")).table
-    entries = (
-        creation_entries(decisions.registrations.orders)
-        .unionByName(requests.order_log_entries(steps))
-        .unionByName(deletion_entries(decisions.delete_requests, amended))
-    )
-    remaining = amended.join(decisions.staffing.deletions, "order_id", "left_anti")
-    return Changes(replaced={tables.JOB_ORDER.name: remaining}) | requests.audit_trail(db, entries)
+    """The order table after the feeds, and one log entry per successful request about an order."""
+    calls = decisions.calls
+    effects = order_effects(db, calls["orders"], calls["amendments"], calls["deletes"])
+    trail = requests.audit_trail(db, requests.order_log_entries(effects.changes))
+    return Changes(replaced={tables.JOB_ORDER.name: effects.table}) | trail
 
 
-def _work_changes(db: Database, decisions: Decisions) -> Changes:
-    """The assignment table after the feed, and the new bookings and invoices."""
+def _staffing_changes(db: Database, decisions: Decisions) -> Changes:
+    """The assignment table after the feeds, and the new bookings."""
+    spec, calls = tables.JOB_ASSIGNMENT, decisions.calls
     statuses = (
-        decisions.staffing.status_changes.where(succeeded())
+        calls["status_changes"]
+        .where(succeeded())
         .groupBy("assignment_id")
         .agg(F.max_by("assignment_status_id", "request_id").alias("assignment_status_id"))
     )
-    spec = tables.JOB_ASSIGNMENT
-    assignments = update_rows(decisions.history[spec.name], spec, statuses).table
-    return (
-        Changes(replaced={spec.name: assignments})
-        | requests.insertion(decisions.bookings, tables.TIMESHEET_LINE)
-        | decisions.invoices.changes(db)
-    )
+    everyone = db[spec.name].unionByName(requests.inserted_rows(calls["assignments"], spec))
+    assignments = Changes(replaced={spec.name: update_rows(everyone, spec, statuses).table})
+    return assignments | requests.insertion(calls["bookings"], tables.TIMESHEET_LINE)

@@ -3,56 +3,108 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import weighted_hours
-from shiftledger.model import tables
+from shiftledger.functions.amounts import or_zero, weighted_hours
+from shiftledger.model.requests import ADD_INVOICE_LINE
+from shiftledger.model.tables import INVOICE, INVOICE_LINE, JOB_ORDER
+from shiftledger.operators.constraints import judge
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.intervals import join_days_to_periods
+from shiftledger.operators.mutations import apply_defaults, update_rows
+from shiftledger.operators.numbering import number_rows
+from shiftledger.operators.sequences import TotalBefore, scan_groups
+from shiftledger.operators.skew import join_summary
+from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
-from shiftledger.plans.billing import invoicing, work
+from shiftledger.plans.billing import work
+from shiftledger.plans.billing.invoicing import Invoicing, draft_lines
 from shiftledger.plans.feed.history import FeedHistory
-from shiftledger.sources import Database, materialize
+from shiftledger.sources import Changes, Database, materialize
 
 
-def draft_lines_in_turn(
-    history: FeedHistory,
-    bills: DataFrame,
-    orders: DataFrame,
-    timesheets: DataFrame,
-    bookings: DataFrame,
-) -> DataFrame:
-    """Each bill's lines from the hours that count at its turn, at the rates of its turn.
+class FeedBilling:
+    """The screened bills of a feed, with its decided requests for new orders and timesheets."""
 
-    `orders`, `timesheets` and `bookings` are the feed's decided requests for new rows.
+    def __init__(
+        self, stored: Database, bills: DataFrame, orders: DataFrame, timesheets: DataFrame
+    ) -> None:
+        self._db = stored.with_rows(JOB_ORDER.name, requests.inserted_rows(orders, JOB_ORDER))
+        self._billable = bills.where(succeeded()).select("request_id", *work.CLIENT_PERIOD)
+        self._opened = timesheets.where(succeeded()).select("timesheet_id", "request_id")
+
+    def stored_hours(self) -> DataFrame:
+        """Per bill and order, the `worked_hours` that count before the feed begins."""
+        hours = work.hours_per_period(self._db, self._billable)
+        per_bill = hours.join(self._billable, work.CLIENT_PERIOD)
+        return per_bill.select("request_id", "order_id", "worked_hours")
+
+    def draft_lines(self, history: FeedHistory, stored: DataFrame, bookings: DataFrame) -> DataFrame:
+        """Each bill's lines from the hours that count at its turn, at the rates of its turn."""
+        period = "work_date", "period_start", "period_end"
+        added = self._added_hours(bookings)
+        later = join_days_to_periods(added, self._billable, ["client_company_id"], *period)
+        worked = (
+            union_all([stored, later.where("counts_from < request_id")])
+            .groupBy("request_id", "order_id")
+            .agg(F.sum("worked_hours").alias("worked_hours"))
+        )
+        return draft_lines(history, materialize(worked))
+
+    def _added_hours(self, bookings: DataFrame) -> DataFrame:
+        """New bookings, and stored orphans that start to count when their timesheet gets its id."""
+        db = self._db
+        orphans = db["timesheet_line"].where(f"timesheet_id > {db.highest_id('timesheet')}")
+        return (
+            union_all([bookings.where(succeeded()), orphans.join(self._opened, "timesheet_id")])
+            .join(db[JOB_ORDER.name].select("order_id", "client_company_id"), "order_id")
+            .select(
+                "client_company_id",
+                "order_id",
+                "work_date",
+                weighted_hours(db.codes("pay_type").rows).alias("worked_hours"),
+                F.col("request_id").alias("counts_from"),
+            )
+        )
+
+
+def judge_added_lines(history: FeedHistory, invoices: DataFrame) -> DataFrame:
+    """Add the verdict to each hand-entered line, given the decided requests for invoices."""
+    billed = history.with_inserts(INVOICE, invoices)
+    return judge(billed, billed.calls(ADD_INVOICE_LINE), INVOICE_LINE)
+
+
+def billing_changes(
+    db: Database, invoicing: Invoicing, added_lines: DataFrame
+) -> tuple[Changes, DataFrame]:
+    """All new lines in call order, and the invoices with the totals that the last call leaves.
+
+    Also gives the judged hand-entered lines with the ids that they get among the billed ones.
     """
-    new_orders = requests.inserted_rows(orders, tables.JOB_ORDER)
-    db = history.stored.with_rows(tables.JOB_ORDER.name, new_orders)
-    billable = bills.where(succeeded()).select("request_id", *work.CLIENT_PERIOD)
-    from_the_start = work.hours_per_period(db, billable).join(billable, work.CLIENT_PERIOD)
-    later = _hours_added_by_feed(db, timesheets, bookings)
-    in_time = join_days_to_periods(
-        later, billable, ["client_company_id"], "work_date", "period_start", "period_end"
-    ).where("counts_from < request_id")
-    worked = (
-        from_the_start.unionByName(in_time, allowMissingColumns=True)
-        .groupBy("request_id", "order_id")
-        .agg(F.sum("worked_hours").alias("worked_hours"))
+    net = {name: F.expr(sql) for name, sql in INVOICE_LINE.computed.items()}
+    added, billed = added_lines.where(succeeded()).withColumns(net), invoicing.accepted_lines()
+    columns = ["request_id", *INVOICE_LINE.columns[1:]]
+    new_lines = billed.select(*columns).union(added.select(*columns))
+    first_id = db.highest_id(INVOICE_LINE.name) + 1
+    numbered = number_rows(new_lines, ["request_id", "order_id"], INVOICE_LINE.key, first_id)
+    headers = db[INVOICE.name].unionByName(requests.inserted_rows(invoicing.decided, INVOICE))
+    totals = _last_totals(union_all([db[INVOICE_LINE.name], billed]), added)
+    changes = Changes(
+        appended={INVOICE_LINE.name: apply_defaults(numbered, INVOICE_LINE)},
+        replaced={INVOICE.name: update_rows(headers, INVOICE, totals).table},
     )
-    return invoicing.draft_lines(history, materialize(worked))
+    ids = numbered.select("request_id", INVOICE_LINE.key)
+    return changes, added_lines.join(ids, "request_id", "left")
 
 
-def _hours_added_by_feed(db: Database, timesheets: DataFrame, bookings: DataFrame) -> DataFrame:
-    """New bookings, and stored orphans that start to count when their timesheet's id is issued."""
-    opened = timesheets.where(succeeded()).select("timesheet_id", "request_id")
-    orphans = db["timesheet_line"].where(f"timesheet_id > {db.highest_id('timesheet')}")
+def _last_totals(earlier: DataFrame, added: DataFrame) -> DataFrame:
+    """Each added line sets its invoice's total to the sum of the lines so far, if that fits."""
+    sums = earlier.groupBy("invoice_id").agg(F.sum("line_net_huf").alias("earlier"))
+    amounts = added.select("invoice_id", "request_id", "line_net_huf")
+    running = scan_groups(amounts, ["invoice_id"], "request_id", before=TotalBefore("line_net_huf"))
+    total = or_zero("earlier") + F.col("before") + F.col("line_net_huf")
     return (
-        bookings.where(succeeded())
-        .unionByName(orphans.join(opened, "timesheet_id"), allowMissingColumns=True)
-        .join(db["job_order"].select("order_id", "client_company_id"), "order_id")
-        .select(
-            "client_company_id",
-            "order_id",
-            "work_date",
-            weighted_hours(db.codes("pay_type").rows).alias("worked_hours"),
-            F.col("request_id").alias("counts_from"),
-        )
+        join_summary(running, sums, ["invoice_id"])
+        .withColumn("total_net_huf", total.try_cast(INVOICE["total_net_huf"].type))
+        .where("total_net_huf IS NOT NULL")
+        .groupBy("invoice_id")
+        .agg(F.max_by("total_net_huf", "request_id").alias("total_net_huf"))
     )

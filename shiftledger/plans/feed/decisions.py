@@ -1,98 +1,149 @@
-"""Deciding every request of a mixed feed, kind by kind rather than call by call.
+"""Deciding every call of the feeds, level by level rather than one by one.
 
-Each kind is decided after those that it depends on, by the same code as in its own job.
+A call depends on the calls that create the rows it names, whether by reference or by id. Each such
+argument is created by one kind of call, so the graph of calls folds into a small graph of steps. Its
+topological levels are decided in turn, by the same code as in the jobs for single kinds, and each
+hands its new ids on to the next. However long the feeds are, the number of levels stays the same.
+
+Deletions close a circle: a later call on the order fails, but any earlier use blocks the deletion.
+The kinds in that circle are only screened by level, and settled afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from graphlib import TopologicalSorter
+from itertools import count
 
 from pyspark.sql import DataFrame
 
-from shiftledger.model import tables
-from shiftledger.model.requests import AMEND_ORDER, BILL_CLIENT
+from shiftledger.model import requests as kinds
+from shiftledger.model import tables, verdicts
+from shiftledger.operators.gate import succeeded
+from shiftledger.operators.unions import differing_rows
 from shiftledger.plans import requests
 from shiftledger.plans.billing.invoicing import Invoicing, decide_invoices, screen_bills
-from shiftledger.plans.feed.billing import draft_lines_in_turn
+from shiftledger.plans.feed.billing import FeedBilling, judge_added_lines
 from shiftledger.plans.feed.history import FeedHistory
-from shiftledger.plans.feed.staffing import Staffing, decide_staffing, judge_deletions
+from shiftledger.plans.feed.orders import deletion_candidates, judge_deletions, unused, void_after
+from shiftledger.plans.feed.references import referred_keys
+from shiftledger.plans.feed.staffing import Staffing, StaffingPasses
 from shiftledger.plans.orders.amendments import decide_amendments
 from shiftledger.plans.orders.intake import decide_new_orders
 from shiftledger.plans.people import registration
+from shiftledger.plans.staffing.admission import screen_assignments
 from shiftledger.plans.timesheets.booking import decide_bookings, decide_timesheets
 from shiftledger.sources import JobRun
+from shiftledger.sources.concurrency import side_by_side
 
 
-@dataclass(frozen=True)
-class Registrations:
-    """The decided requests that no deletion, amendment or assignment can affect."""
+@dataclass(frozen=True, eq=False)
+class Step:
+    """How calls of one kind are judged, and whether the accepted ones get new ids."""
+
+    name: str
+    kind: kinds.RequestKind
+    decide: Callable[[FeedHistory, DataFrame], DataFrame]
+    creates: bool = False
+
+    def take(self, history: FeedHistory) -> DataFrame:
+        """The calls with their verdicts."""
+        return self.decide(history, history.calls(self.kind))
+
 
-    clients: DataFrame
-    new_persons: DataFrame
-    person_updates: DataFrame
-    employees: DataFrame
-    orders: DataFrame
-    timesheets: DataFrame
+STEPS = (
+    Step("clients", kinds.REGISTER_CLIENT, registration.decide_clients, creates=True),
+    Step("new_persons", kinds.SAVE_PERSON, registration.decide_new_persons, creates=True),
+    Step("person_updates", kinds.SAVE_PERSON, registration.decide_person_updates),
+    Step("employees", kinds.ONBOARD, registration.decide_employees, creates=True),
+    Step("orders", kinds.CREATE_ORDER, decide_new_orders, creates=True),
+    Step("timesheets", kinds.SUBMIT_TIMESHEET, decide_timesheets, creates=True),
+    # This accepts amendments after a deletion. They are void, but no call can see them either.
+    Step("amendments", kinds.AMEND_ORDER, decide_amendments),
+    Step("bills", kinds.BILL_CLIENT, screen_bills),
+)
 
 
 @dataclass(frozen=True)
 class Decisions:
-    """All decided requests, and the history that they make."""
+    """All decided calls, by the name of their step, and the history that they make."""
 
     history: FeedHistory
-    registrations: Registrations
-    staffing: Staffing
-    amendments: DataFrame
-    delete_requests: DataFrame
-    bookings: DataFrame
-    invoices: Invoicing
-
-
-def decide_feed(run: JobRun) -> Decisions:
-    """Decide the pending requests. Each step is written to `steps`, and a rerun builds on those."""
-    history, new = _decide_registrations(run)
-    amend = requests.pending(run.db, AMEND_ORDER)
-    # This includes amendments after a deletion. They are void, but no request can see them either.
-    valid = run.step("steps/valid_amendments", lambda: decide_amendments(history, amend))
-    amended = history.with_amendments(valid)
-    staffing = decide_staffing(run, amended)
-    staffed = amended.with_inserts(tables.JOB_ASSIGNMENT, staffing.assignments)
-    final = staffed.with_deletions(staffing.deletions)
-    amendments, deletes, bookings, bills = run.steps(
-        "steps",
-        amendments=lambda: decide_amendments(final, amend),
-        deletes=lambda: judge_deletions(final, staffing.deletions),
-        bookings=lambda: decide_bookings(final),
-        bills=lambda: screen_bills(final, requests.pending(run.db, BILL_CLIENT)),
-    )
-    drafts = run.step(
-        "steps/invoice_lines",
-        lambda: draft_lines_in_turn(final, bills, new.orders, new.timesheets, bookings),
-    )
-    headers = run.step("steps/invoices", lambda: decide_invoices(run.db, bills, drafts))
-    invoices = Invoicing(headers, drafts)
-    return Decisions(final, new, staffing, amendments, deletes, bookings, invoices)
+    calls: dict[str, DataFrame]
+    invoicing: Invoicing
 
 
-def _decide_registrations(run: JobRun) -> tuple[FeedHistory, Registrations]:
-    clients, persons = run.steps(
-        "steps",
-        clients=lambda: registration.decide_clients(run.db),
-        new_persons=lambda: registration.decide_new_persons(run.db),
+def levels() -> Iterator[tuple[Step, ...]]:
+    """The steps in groups, each of which needs only the ids that earlier groups hand out."""
+    creators = {step.kind.table.key: step for step in STEPS if step.creates}
+    sorter = TopologicalSorter(
+        {step: {creators[key] for key in referred_keys(step.kind)} - {step} for step in STEPS}
     )
-    registered = (
-        FeedHistory(run.db)
-        .with_inserts(tables.CLIENT_COMPANY, clients)
-        .with_inserts(tables.PERSON, persons)
-    )
-    updates, employees, orders = run.steps(
+    sorter.prepare()
+    while level := sorter.get_ready():
+        yield level
+        sorter.done(*level)
+
+
+def decide_feed(run: JobRun, calls: DataFrame) -> Decisions:
+    """Decide distinct calls. Each step is written to `steps`, and a rerun builds on those."""
+    history, decided = FeedHistory(run.db, calls), {}
+    for level in levels():
+        taken = run.steps("steps", **{step.name: partial(step.take, history) for step in level})
+        for step, rows in zip(level, taken):
+            decided[step.name] = rows
+            history = history.with_inserts(step.kind.table, rows) if step.creates else history
+    return _settle_circle(run, history.with_amendments(decided["amendments"]), decided)
+
+
+def _settle_circle(run: JobRun, history: FeedHistory, decided: dict[str, DataFrame]) -> Decisions:
+    """Decide staffing, then bookings, then invoices and the lines added to them.
+
+    An added line blocks the deletion of its order only if its invoice exists. So the first attempt
+    supposes that no screened bill fails. If one does and that frees an order, another follows.
+    """
+    bills = decided["bills"]
+    billing = FeedBilling(run.db, bills, decided["orders"], decided["timesheets"])
+    numbered_bills = partial(requests.assign_ids, history, bills, tables.INVOICE)
+    screened, changes, candidates, lines = run.steps(
         "steps",
-        person_updates=lambda: registration.decide_person_updates(registered),
-        employees=lambda: registration.decide_employees(registered),
-        orders=lambda: decide_new_orders(registered),
+        screened_assignments=lambda: screen_assignments(history, history.calls(kinds.ASSIGN)),
+        status_changes=lambda: history.calls(kinds.SET_STATUS),
+        deletion_candidates=lambda: deletion_candidates(history),
+        supposed_lines=lambda: judge_added_lines(history, numbered_bills()),
     )
-    hired = registered.with_inserts(tables.EMPLOYEE, employees)
-    timesheets = run.step("steps/timesheets", lambda: decide_timesheets(hired))
-    ordered = hired.with_inserts(tables.JOB_ORDER, orders)
-    history = ordered.with_inserts(tables.TIMESHEET, timesheets)
-    return history, Registrations(clients, persons, updates, employees, orders, timesheets)
+    deletable = unused(candidates, lines.where(succeeded()))
+
+    def staff() -> tuple[StaffingPasses, Staffing]:
+        passes = StaffingPasses(run, history, screened, changes, candidates)
+        return passes, passes.settle(deletable)
+
+    read_hours = partial(run.step, "steps/stored_hours", billing.stored_hours)
+    (passes, staffing), stored_hours = side_by_side(run.spark, staff, read_hours)
+    for attempt in count(1):
+        folder = f"steps/billing_{attempt}"
+        staffed = history.with_inserts(tables.JOB_ASSIGNMENT, staffing.assignments)
+        final = staffed.with_deletions(staffing.deletions)
+        book = Step("bookings", kinds.BOOK_HOURS, decide_bookings)
+        bookings = run.step(f"{folder}/bookings", partial(book.take, final))
+        draft = partial(billing.draft_lines, history, stored_hours, bookings)
+        drafts = run.step(f"{folder}/drafts", draft)
+        invoices = run.step(f"{folder}/invoices", partial(decide_invoices, history, bills, drafts))
+        lines = run.step(f"{folder}/added_lines", partial(judge_added_lines, history, invoices))
+        supposed, deletable = deletable, unused(candidates, lines.where(succeeded()))
+        if differing_rows(supposed, deletable).isEmpty():
+            break
+        staffing = passes.settle(deletable)
+    void = partial(void_after, staffing.deletions)
+    settled = {
+        "amendments": void(decided["amendments"], verdicts.NOT_FOUND),
+        "deletes": judge_deletions(history, staffing.deletions),
+        "assignments": staffing.assignments,
+        "status_changes": staffing.status_changes,
+        "bookings": bookings,
+        "bills": invoices,
+        "added_lines": void(lines, verdicts.UNKNOWN_REFERENCE, only_if=succeeded()),
+    }
+    return Decisions(final, decided | settled, Invoicing(invoices, drafts))

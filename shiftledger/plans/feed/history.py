@@ -6,33 +6,56 @@ from collections.abc import Mapping
 from copy import copy
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shiftledger.model.requests import CREATORS, RequestKind
 from shiftledger.model.spec import TableSpec
-from shiftledger.model.tables import JOB_ORDER, TABLES
+from shiftledger.model.tables import JOB_ORDER, REQUEST_OUTCOME, TABLES
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.sequences import latest_before
+from shiftledger.plans.feed.references import referred_keys, resolve, with_references
 from shiftledger.plans.orders.amendments import AMENDABLE
-from shiftledger.plans.requests import inserted_rows
 from shiftledger.sources import Database
 
 
 class FeedHistory(Database):
-    """A database whose rows know the request that created, amended or deleted them.
+    """A stored database, and the requests that create, amend and delete its rows.
 
-    Tables hold every row that exists at any point. `attach` shows each request only what was there
-    at its turn, which lets the usual deciders judge all requests of one kind at once.
+    `attach` and `mark_stored` show each request only what was there at its turn, which lets the
+    usual deciders judge all requests of one kind at once. The tables themselves stay as stored.
     """
 
-    def __init__(self, stored: Database) -> None:
+    def __init__(self, stored: Database, calls: DataFrame, outcomes: DataFrame | None = None) -> None:
+        """`outcomes` are those of the calls before these; by default the database's own."""
         super().__init__(stored.spark, stored.folders)
         self.stored = stored
+        self._calls = calls
+        self._outcomes = stored.or_empty(REQUEST_OUTCOME.name) if outcomes is None else outcomes
         self._inserts: dict[str, DataFrame] = {}
         self._amendments: DataFrame | None = None
         self._deletions: DataFrame | None = None
 
+    def calls(self, kind: RequestKind) -> DataFrame:
+        """The calls of a kind, with each reference resolved by the ids handed out so far."""
+        rows = with_references(self._calls, kind)
+        for key in referred_keys(kind):
+            receipts = self._earlier_receipts(key)
+            if (table := CREATORS[key].table.name) in self._inserts:
+                receipts = receipts.union(self._inserts[table].select("request_id", key))
+            rows = resolve(rows, key, receipts)
+        return rows
+
+    def highest_id(self, name: str) -> int:
+        """The highest id before these calls. That of a created and deleted order isn't reused."""
+        highest = self.stored.highest_id(name)
+        if name != JOB_ORDER.name:
+            return highest
+        receipts = self._earlier_receipts(JOB_ORDER.key)
+        return receipts.agg(F.greatest(F.max("created_id"), F.lit(highest))).first()[0]
+
     def with_inserts(self, spec: TableSpec, decided: DataFrame) -> FeedHistory:
         """This history with the rows that decided requests add to a table."""
-        history = self.with_rows(spec.name, inserted_rows(decided, spec))
+        history = copy(self)
         history._inserts = {**self._inserts, spec.name: decided.where(succeeded())}
         return history
 
@@ -74,6 +97,10 @@ class FeedHistory(Database):
         in_time = f"({exists}) IS TRUE AND (_deleted_by < request_id) IS NOT TRUE AS {flag}"
         return self._with_deleted_by(marked, table).selectExpr(*rows.columns, in_time)
 
+    def _earlier_receipts(self, key: str) -> DataFrame:
+        creations = self._outcomes.where(f"kind = '{CREATORS[key].name}' AND created_id IS NOT NULL")
+        return creations.select("request_id", "created_id")
+
     def _lifetimes(self, table: str, columns: list[str]) -> DataFrame:
         rows = self.stored[table].selectExpr(*columns, "bigint(NULL) AS _created_by")
         if table in self._inserts:

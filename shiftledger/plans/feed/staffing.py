@@ -1,37 +1,46 @@
-"""The requests of a feed that depend on each other in a circle.
+"""The assignments and status changes of a feed, and the deletions that are bound up with them.
 
-A deletion fails if an earlier assignment to its order succeeded, while an assignment fails after a
-deletion. A status change may name a new assignment, whose id depends on earlier status changes.
-Both circles are settled by repeating a pass until it confirms its own inputs. A request depends
-only on earlier ones, so each pass gets a longer beginning of the feed right; the result is exact.
+Most calls are fixed: what they ask of a schedule is known before any is decided, even if they refer
+to an assignment by its request. Two sorts are contingent on earlier verdicts:
 
-That holds from any start. So the second pass assumes that new assignments are cancelled in time for
-their successors, which settles a whole chain of assigning and cancelling at once.
+- A request for an assignment after an attempt to delete its order stands only if that was blocked.
+- A status change that names a new assignment by its id depends on how many were accepted before.
+
+The first pass decides the fixed calls. Each further pass decides again only the employees whose
+contingent calls have changed, until the verdicts confirm those calls. A call depends only on earlier
+ones, so each pass gets a longer beginning of the feed right, and the result is exact.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.functions.codes import is_live
+from shiftledger.functions.codes import is_known, is_live
 from shiftledger.model import verdicts
-from shiftledger.model.requests import ASSIGN, BOOK_HOURS, DELETE_ORDER, SET_STATUS
-from shiftledger.model.tables import JOB_ASSIGNMENT, JOB_ORDER
+from shiftledger.model.codes import AssignmentStatus
+from shiftledger.model.requests import BOOK_HOURS, SET_STATUS
+from shiftledger.model.tables import JOB_ASSIGNMENT, TIMESHEET_LINE
+from shiftledger.operators.constraints import judge
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.intervals import flag_overlaps_with
-from shiftledger.operators.mutations import count_references
-from shiftledger.plans import requests
+from shiftledger.operators.numbering import number_rows
+from shiftledger.operators.schedules import EMPLOYEE, busy_periods, creates, decide_in_turn
+from shiftledger.operators.skew import join_summary
+from shiftledger.operators.unions import differing_rows, union_all
 from shiftledger.plans.feed.history import FeedHistory
-from shiftledger.plans.feed.schedules import granted_requests, is_tested
-from shiftledger.plans.staffing.admission import screen_assignments, settle_assignments
-from shiftledger.plans.staffing.status_changes import screen_status_changes
-from shiftledger.plans.timesheets.booking import judge_bookings
+from shiftledger.plans.feed.orders import unused, void_after, with_deadline
+from shiftledger.plans.staffing import calls
 from shiftledger.sources import JobRun
 
+# After these passes, a hopeful guess may replace the plain one. A wrong guess costs a few passes.
+_HOPEFUL_PASSES = (1, 4, 16, 64, 256)
+
 
 @dataclass(frozen=True)
 class Staffing:
@@ -42,116 +51,148 @@ class Staffing:
     deletions: DataFrame
 
 
-def decide_staffing(run: JobRun, history: FeedHistory) -> Staffing:
-    """Decide the pending assignments, status changes and deletions."""
-    assign, set_status = requests.pending(run.db, ASSIGN), requests.pending(run.db, SET_STATUS)
-    candidates = run.step("steps/deletion_candidates", lambda: _deletion_candidates(history))
-
-    def screen(number: int, assumed: FeedHistory) -> list[DataFrame]:
-        return run.steps(
-            f"steps/pass_{number}",
-            new=lambda: screen_assignments(assumed, assign),
-            changes=lambda: screen_status_changes(assumed, set_status),
+class StaffingPasses:
+    """The passes over one feed, each of which is written as steps of its run."""
+
+    def __init__(
+        self,
+        run: JobRun,
+        history: FeedHistory,
+        screened: DataFrame,
+        changes: DataFrame,
+        candidates: DataFrame,
+    ) -> None:
+        """Make the first pass over screened assignments and status changes."""
+        self._run, self._history, self._screened = run, history, screened
+        self._last_id = history.highest_id(JOB_ASSIGNMENT.name)
+        self._by_new_id = changes.where(f"assignment_id > {self._last_id}")
+        creations = with_deadline(calls.creation_calls(screened, "order_id"), candidates)
+        self._late = creations.where("deadline < request_id").drop("deadline")
+        self._fixed, self._busy, self._bookings = run.steps(
+            "steps/staffing",
+            fixed_calls=lambda: _fixed_calls(history, creations, changes),
+            busy_periods=lambda: _contested_periods(history, creations, changes),
+            early_bookings=lambda: _early_bookings(history, candidates),
+        )
+        self._checks, self._passes = count(1), 0
+        self._contingent = self._fixed.limit(0)
+        self._record_pass(lambda: decide_in_turn(self._fixed, self._busy))
+
+    def settle(self, candidates: DataFrame) -> Staffing:
+        """Go on until all is decided, given the candidates for deletion that nothing else blocks."""
+        while True:
+            folder = f"steps/staffing/check_{next(self._checks)}"
+            deletions = unused(candidates, self._uses())
+            implied = partial(self._contingent_calls, deletions, self._accepted)
+            contingent = self._run.step(f"{folder}/implied", implied)
+            changed = differing_rows(self._contingent, contingent)
+            (since,) = changed.agg(F.min("request_id")).first()
+            if since is None:
+                return self._conclude(folder, deletions)
+            if self._passes in _HOPEFUL_PASSES and self._lags_behind_callers(contingent):
+                hoped = partial(self._hoped_calls, deletions, changed, since)
+                contingent = self._run.step(f"{folder}/hoped", hoped)
+            self._record_pass(partial(self._decide_again, contingent))
+            self._contingent = contingent
+
+    def _record_pass(self, decide: Callable[[], DataFrame]) -> None:
+        self._passes += 1
+        self._decided = self._run.step(f"steps/staffing/pass_{self._passes}", decide)
+        self._accepted = self._numbered(self._decided.where(creates() & succeeded()))
+
+    def _decide_again(self, contingent: DataFrame) -> DataFrame:
+        unsettled = differing_rows(self._contingent, contingent).select(EMPLOYEE).distinct()
+        their_calls = self._run.write(
+            f"steps/staffing/unsettled_{self._passes}",
+            join_summary(self._fixed.unionByName(contingent), unsettled, EMPLOYEE, "left_semi"),
+        )
+        decided = decide_in_turn(their_calls, self._busy.join(unsettled, EMPLOYEE, "left_semi"))
+        return join_summary(self._decided, unsettled, EMPLOYEE, "left_anti").unionByName(decided)
+
+    def _numbered(self, creations: DataFrame) -> DataFrame:
+        narrow = creations.select(*calls.TARGET, "order_id")
+        return number_rows(narrow, ["assignment"], "assignment_id", first=self._last_id + 1)
+
+    def _uses(self) -> DataFrame:
+        """The accepted assignments, and the early bookings whose assignment exists at their turn."""
+        ids = self._accepted.select("assignment_id", "assignment")
+        refs = self._accepted.selectExpr("assignment AS assignment_ref", "assignment")
+        on_new = (self._bookings.join(names, names.columns[0]) for names in (ids, refs))
+        return union_all(
+            [
+                self._accepted.selectExpr("order_id", "assignment AS request_id"),
+                self._bookings.where("is_stored OR assignment_id IS NULL"),
+                *(bookings.where("assignment < request_id") for bookings in on_new),
+            ]
         )
 
-    number, screened = 1, screen(1, history.with_deletions(candidates))
-    while True:
-        staffing = _settle(run, f"steps/pass_{number}", history, candidates, *screened)
-        outcome = history.with_inserts(JOB_ASSIGNMENT, staffing.assignments)
-        implied = screen(number + 1, outcome.with_deletions(staffing.deletions))
-        if all(map(_same_rows, screened, implied)):
-            return staffing
-        if number == 1:
-            hope = partial(_hoped_for, run, screened[0], staffing.assignments)
-            outcome = history.with_inserts(JOB_ASSIGNMENT, run.step("steps/hoped_for", hope))
-            number, implied = 2, screen(3, outcome.with_deletions(staffing.deletions))
-        number, screened = number + 1, implied
-
-
-def judge_deletions(history: FeedHistory, deletions: DataFrame) -> DataFrame:
-    """Add the verdict to each pending request to delete an order, given those that succeed."""
-    verdict = requests.first_verdict(
-        (verdicts.NOT_FOUND, "NOT found"), (verdicts.DELETED, "deletes"), otherwise=verdicts.BLOCKED
-    )
-    successes = deletions.selectExpr("request_id", "true AS deletes")
-    marked = _delete_requests(history).join(successes, "request_id", "left")
-    return marked.withColumn("verdict", verdict).drop("found", "deletes")
-
-
-def _settle(
-    run: JobRun,
-    folder: str,
-    history: FeedHistory,
-    candidates: DataFrame,
-    new: DataFrame,
-    changes: DataFrame,
-) -> Staffing:
-    """One pass: decide screened requests, and find the deletions that they leave possible."""
-    stored = history.stored[JOB_ASSIGNMENT.name]
-    granted = run.step(f"{folder}/granted", lambda: granted_requests(stored, new, changes))
-    settled = settle_assignments(_flag_blocked(new, granted, is_tested()))
-    assignments = run.step(
-        f"{folder}/assignments", lambda: requests.assign_ids(run.db, settled, JOB_ASSIGNMENT)
-    )
-    deletions = run.step(f"{folder}/deletions", lambda: _unused(history, candidates, assignments))
-    verdict = requests.overruled(
-        (verdicts.OVERLAP, "blocked"), (verdicts.APPLIED, f"verdict = '{verdicts.ACCEPTED}'")
-    )
-    decided = _flag_blocked(changes, granted, succeeded()).withColumn("verdict", verdict)
-    return Staffing(assignments, decided.drop("blocked"), deletions)
-
-
-def _hoped_for(run: JobRun, new: DataFrame, decided: DataFrame) -> DataFrame:
-    """The new assignments as they would be if each that blocks another were cancelled in time."""
-    live = run.db[JOB_ASSIGNMENT.name].where(is_live())
-    flagged = flag_overlaps_with(new.where(succeeded()), live, ["employee_id"], "meets_stored")
-    accepted = decided.where(succeeded()).selectExpr("request_id", "true AS was_accepted")
-    marked = flagged.join(accepted, "request_id", "left").selectExpr(
-        *new.columns, "meets_stored AND was_accepted IS NULL AS blocked"
-    )
-    return requests.assign_ids(run.db, settle_assignments(marked), JOB_ASSIGNMENT)
-
-
-def _flag_blocked(screened: DataFrame, granted: DataFrame, was_tested: Column) -> DataFrame:
-    marked = screened.join(granted.withColumn("granted", F.lit(True)), "request_id", "left")
-    return marked.withColumn("blocked", was_tested & F.isnull("granted")).drop("granted")
-
-
-def _same_rows(one: DataFrame, other: DataFrame) -> bool:
-    """Whether two sets of distinct rows are equal."""
-    return one.unionByName(other).groupBy(*one.columns).count().where("count = 1").isEmpty()
-
+    def _contingent_calls(self, deletions: DataFrame, accepted: DataFrame) -> DataFrame:
+        names = accepted.select("assignment_id", "assignment", "is_new")
+        named = self._by_new_id.join(names, "assignment_id")
+        changes = calls.change_calls(named, accepted.select(*calls.TARGET))
+        return union_all([self._late.join(deletions, "order_id", "left_anti"), changes])
+
+    def _lags_behind_callers(self, contingent: DataFrame) -> bool:
+        """Whether callers release ids that haven't been issued by then, though they could be."""
+        reach = self._last_id + self._screened.where(succeeded()).count()
+        releases = self._by_new_id.where(is_known("assignment_status") & ~is_live())
+        in_reach = releases.where(f"assignment_id <= {reach}")
+        return not in_reach.join(contingent, "request_id", "left_anti").isEmpty()
+
+    def _hoped_calls(self, deletions: DataFrame, changed: DataFrame, since: int) -> DataFrame:
+        """The contingent calls if the unsettled employees always cancel in time for their next claim.
+
+        That settles a whole chain of assigning and cancelling by id at once, not link by link.
+        """
+        claims = self._fixed.where(creates() & succeeded() & (F.col("request_id") > since))
+        theirs = join_summary(claims, changed.select(EMPLOYEE).distinct(), EMPLOYEE, "left_semi")
+        free = flag_overlaps_with(theirs, self._busy, EMPLOYEE, "is_taken").where("NOT is_taken")
+        hoped = union_all([self._accepted, free]).select(*calls.TARGET, "order_id").distinct()
+        return self._contingent_calls(deletions, self._numbered(hoped))
+
+    def _conclude(self, folder: str, deletions: DataFrame) -> Staffing:
+        final = self._decided.selectExpr("request_id", "verdict AS final_verdict")
+        ids = self._accepted.selectExpr("assignment AS request_id", "assignment_id")
+        new = void_after(deletions, self._screened, verdicts.UNKNOWN_ORDER)
+        planned = new.withColumn("assignment_status_id", F.lit(AssignmentStatus.PLANNED))
+
+        def decided(screened: DataFrame) -> DataFrame:
+            verdict = F.coalesce("final_verdict", "verdict")
+            joined = screened.join(final, "request_id", "left")
+            return joined.withColumn("verdict", verdict).drop("final_verdict")
+
+        assignments, deleted = self._run.steps(
+            folder,
+            assignments=lambda: decided(planned).join(ids, "request_id", "left"),
+            deletions=lambda: deletions,
+        )
+        changes = self._history.with_inserts(JOB_ASSIGNMENT, assignments).calls(SET_STATUS)
+        screened = changes.withColumn("verdict", calls.verdict_without_target())
+        return Staffing(assignments, decided(screened), deleted)
 
-def _delete_requests(history: FeedHistory) -> DataFrame:
-    return history.mark_stored(requests.pending(history, DELETE_ORDER), JOB_ORDER.name, "found")
 
+def _fixed_calls(history: FeedHistory, creations: DataFrame, changes: DataFrame) -> DataFrame:
+    targets = calls.stored_targets(history.stored).union(calls.possible_targets(creations))
+    in_time = creations.where("deadline IS NULL OR request_id < deadline").drop("deadline")
+    return union_all([in_time, calls.change_calls(calls.with_names(changes), targets)])
 
-def _deletion_candidates(history: FeedHistory) -> DataFrame:
-    """The first request to delete each existing order that no stored row refers to.
 
-    References never go away, so if that request is blocked, all later ones are too.
-    """
-    return (
-        _delete_requests(history)
-        .where("found")
-        .groupBy("order_id")
-        .agg(F.min("request_id").alias("request_id"))
-        .join(count_references(history.stored, JOB_ORDER), "order_id", "left_anti")
-    )
+def _contested_periods(history: FeedHistory, creations: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored busy periods of the employees whom the feed assigns, or whose status it changes."""
+    stored = history.stored[JOB_ASSIGNMENT.name]
+    changed = stored.join(changes.select("assignment_id").distinct(), "assignment_id", "left_semi")
+    employees = creations.select(EMPLOYEE).union(changed.select(EMPLOYEE)).distinct()
+    return busy_periods(stored).join(employees, EMPLOYEE, "left_semi")
 
 
-def _unused(history: FeedHistory, candidates: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The candidates that come before every accepted assignment and booking on their order.
+def _early_bookings(history: FeedHistory, candidates: DataFrame) -> DataFrame:
+    """The bookings that block a deletion, provided that any assignment which they name exists.
 
     A booking that takes its order from an assignment can be ignored, as that came before it.
     """
-    deadlines = candidates.selectExpr("order_id", "request_id AS deadline")
-
-    def in_time(uses: DataFrame) -> DataFrame:
-        return uses.join(deadlines, "order_id").where("request_id < deadline")
-
-    staffed = history.with_inserts(JOB_ASSIGNMENT, assignments)
-    bookings = judge_bookings(staffed, in_time(requests.pending(history, BOOK_HOURS)))
-    uses = in_time(assignments).unionByName(bookings, allowMissingColumns=True)
-    used = uses.where(succeeded()).select("order_id").distinct()
-    return candidates.join(used, "order_id", "left_anti")
+    early = with_deadline(history.calls(BOOK_HOURS), candidates).where("request_id < deadline")
+    judged = judge(history, early.withColumnRenamed("assignment_id", "named_id"), TIMESHEET_LINE)
+    valid = judged.where(succeeded()).selectExpr(
+        "request_id", "order_id", "assignment_ref", "named_id AS assignment_id"
+    )
+    return history.stored.mark_stored(valid, JOB_ASSIGNMENT.name, "is_stored")

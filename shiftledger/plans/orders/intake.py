@@ -19,7 +19,7 @@ from shiftledger.sources import Changes, Database, JobRun, Output, Source
 def create_orders(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Validate, number, open and audit the requested orders; one row per request."""
     run = JobRun.start(spark, "create_orders", source, output)
-    decided = decide_new_orders(run.db)
+    decided = decide_new_orders(run.db, requests.pending(run.db, CREATE_ORDER))
     run.commit(
         requests.insertion(decided, JOB_ORDER)
         | _creation_trail(run.db, decided)
@@ -34,12 +34,16 @@ def create_orders(spark: SparkSession, source: Source, output: Output = None) ->
     )
 
 
-def decide_new_orders(db: Database) -> DataFrame:
-    """Judge the pending requests. Serials continue after the highest stored, so none collide."""
-    judged = judge(db, requests.pending(db, CREATE_ORDER), JOB_ORDER)
-    last_serial = db.last_serial(JOB_ORDER.name, "order_number")
+def decide_new_orders(db: Database, wanted: DataFrame, unstored: int = 0) -> DataFrame:
+    """Judge requests for orders. Serials continue after the highest stored, so none collide.
+
+    `unstored` is the number of ids and serials that were handed out since the table was stored.
+    """
+    judged = judge(db, wanted, JOB_ORDER)
+    last_serial = db.last_serial(JOB_ORDER.name, "order_number") + unstored
+    last_id = db.highest_id(JOB_ORDER.name) + unstored
     number = document_number(ORDER_PREFIX, "requested_at", F.col("accepted_rank") + last_serial)
-    return requests.assign_ids(db, judged, JOB_ORDER).withColumns(
+    return requests.assign_ids(db, judged, JOB_ORDER, last_id).withColumns(
         {"order_number": number, "order_status_id": F.when(succeeded(), OrderStatus.OPEN)}
     )
 

@@ -21,7 +21,7 @@ _EDITABLE = tuple(name for name in SAVE_PERSON.arguments if name != PERSON.key)
 def register_clients(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Register client companies under names that are exactly unique; one row per request."""
     run = JobRun.start(spark, "register_clients", source, output)
-    decided = decide_clients(run.db)
+    decided = decide_clients(run.db, requests.pending(run.db, REGISTER_CLIENT))
     run.commit(requests.insertion(decided, CLIENT_COMPANY) | requests.record_outcomes(decided))
     return requests.receipts(
         decided,
@@ -32,9 +32,8 @@ def register_clients(spark: SparkSession, source: Source, output: Output = None)
     )
 
 
-def decide_clients(db: Database) -> DataFrame:
-    """Judge the pending registrations and give the accepted ones ids."""
-    wanted = requests.pending(db, REGISTER_CLIENT)
+def decide_clients(db: Database, wanted: DataFrame) -> DataFrame:
+    """Judge registrations and give the accepted ones ids."""
     hashed = wanted.withColumnRenamed("identifier_hash", "tax_number_hash")
     judged = judge(db, hashed, CLIENT_COMPANY)
     unique = requests.reject_duplicates(db, judged, CLIENT_COMPANY)
@@ -44,7 +43,7 @@ def decide_clients(db: Database) -> DataFrame:
 def onboard_employees(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Turn registered persons into active employees, at most one each; one row per request."""
     run = JobRun.start(spark, "onboard_employees", source, output)
-    decided = decide_employees(run.db)
+    decided = decide_employees(run.db, requests.pending(run.db, ONBOARD))
     run.commit(requests.insertion(decided, EMPLOYEE) | requests.record_outcomes(decided))
     return requests.receipts(
         decided,
@@ -55,9 +54,8 @@ def onboard_employees(spark: SparkSession, source: Source, output: Output = None
     )
 
 
-def decide_employees(db: Database) -> DataFrame:
-    """Judge the pending onboardings and give the accepted ones ids."""
-    wanted = requests.pending(db, ONBOARD)
+def decide_employees(db: Database, wanted: DataFrame) -> DataFrame:
+    """Judge onboardings and give the accepted ones ids."""
     hashed = wanted.withColumnRenamed("identifier_hash", "government_id_hash")
     judged = judge(db, hashed, EMPLOYEE).withColumns(
         {
@@ -74,24 +72,26 @@ def upsert_persons(spark: SparkSession, source: Source, output: Output = None) -
     In an update a null argument leaves its column alone, and the latest call wins.
     """
     run = JobRun.start(spark, "upsert_persons", source, output)
-    inserts, updates = decide_new_persons(run.db), materialize(decide_person_updates(run.db))
+    saves = requests.pending(run.db, SAVE_PERSON)
+    inserts = decide_new_persons(run.db, saves)
+    updates = materialize(decide_person_updates(run.db, saves))
     merged = merge_persons(run.db[PERSON.name], inserts, updates)
     decided = inserts.unionByName(updates, allowMissingColumns=True)
     run.commit(Changes(replaced={PERSON.name: merged}) | requests.record_outcomes(decided))
     return merged
 
 
-def decide_new_persons(db: Database) -> DataFrame:
-    """Judge the pending requests that name no person, and give the accepted ones ids."""
+def decide_new_persons(db: Database, saves: DataFrame) -> DataFrame:
+    """Judge the requests that name no person, and give the accepted ones ids."""
     consent = F.coalesce("consent_to_contact", F.lit(PERSON["consent_to_contact"].default))
-    wanted = requests.pending(db, SAVE_PERSON).where("person_id IS NULL").drop("person_id")
+    wanted = saves.where("person_id IS NULL").drop("person_id")
     judged = judge(db, wanted.withColumn("consent_to_contact", consent), PERSON)
     return requests.assign_ids(db, judged, PERSON)
 
 
-def decide_person_updates(db: Database) -> DataFrame:
-    """Judge the pending requests that name a person."""
-    wanted = requests.pending(db, SAVE_PERSON).where("person_id IS NOT NULL")
+def decide_person_updates(db: Database, saves: DataFrame) -> DataFrame:
+    """Judge the requests that name a person."""
+    wanted = saves.where("person_id IS NOT NULL")
     known = db.mark_stored(judge(db, wanted, PERSON, partial=True), PERSON.name, "stored")
     verdict = requests.overruled((verdicts.NOT_FOUND, "NOT stored"))
     return known.withColumn("verdict", verdict).drop("stored")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.functions.privacy import identifier_hash
 from shiftledger.model import verdicts
-from shiftledger.model.requests import ENVELOPE, RequestKind
+from shiftledger.model.requests import CREATORS, ENVELOPE, RequestKind
 from shiftledger.model.spec import Stamp, TableSpec
 from shiftledger.model.tables import CHANGE_LOG, REQUEST_OUTCOME
 from shiftledger.operators.auditing import describe_changes
@@ -24,14 +24,15 @@ from shiftledger.operators.numbering import number_rows
 from shiftledger.sources import Changes, Database
 
 
-def of_kind(feed: DataFrame, kind: RequestKind) -> DataFrame:
+def of_kind(feed: DataFrame, kind: RequestKind, *more: str) -> DataFrame:
     """A feed's requests of one kind, with arguments named after the columns that they fill.
 
     A raw identifier is replaced by `identifier_hash` here, before it can reach a shuffle or a file.
     """
-    requests = feed.where(f"kind = '{kind.name}'").selectExpr(*ENVELOPE, *kind.arguments)
-    if "raw_identifier" in kind.arguments:
-        requests = hide_identifiers(requests)
+    if "raw_identifier" in kind.arguments and "raw_identifier" in feed.columns:
+        feed = hide_identifiers(feed)
+    arguments = ("identifier_hash" if name == "raw_identifier" else name for name in kind.arguments)
+    requests = feed.where(f"kind = '{kind.name}'").selectExpr(*ENVELOPE, *arguments, *more)
     return requests.withColumnsRenamed(dict(kind.renamed))
 
 
@@ -128,8 +129,9 @@ def audit_trail(db: Database, entries: DataFrame) -> Changes:
 
 def record_outcomes(decided: DataFrame) -> Changes:
     """Mark all requests as decided, and report the rejected ones with their arguments."""
+    outcomes = decided.withColumn("created_id", _created_id(decided.columns))
     return Changes(
-        appended={REQUEST_OUTCOME.name: decided}, reports={"rejected": decided.where(~succeeded())}
+        appended={REQUEST_OUTCOME.name: outcomes}, reports={"rejected": decided.where(~succeeded())}
     )
 
 
@@ -142,6 +144,16 @@ def receipts(decided: DataFrame, **results: Column | str) -> DataFrame:
     return decided.select("request_id", "verdict", *shown)
 
 
+def _created_id(columns: list[str]) -> Column:
+    """The id from `assign_ids` by which later calls may refer to a request's new row."""
+    keys = [key for key in CREATORS if key in columns] if "accepted_rank" in columns else []
+    ids = (
+        F.expr(f"IF(kind = '{CREATORS[key].name}' AND accepted_rank IS NOT NULL, {key}, NULL)")
+        for key in keys
+    )
+    return F.coalesce(*ids, F.lit(None).cast("bigint"))
+
+
 def _matching_verdict(cases: Iterable[tuple[str, str]]) -> Column:
     branches = " ".join(f"WHEN {condition} THEN '{verdict}'" for verdict, condition in cases)
     return F.expr(f"CASE {branches} END")

@@ -16,15 +16,15 @@ from shiftledger.sources import Database, JobRun, Output, Source, materialize
 def submit_timesheets(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Open the requested timesheets, submitted unless a draft is asked for; one row per request."""
     run = JobRun.start(spark, "submit_timesheets", source, output)
-    decided = decide_timesheets(run.db)
+    decided = decide_timesheets(run.db, requests.pending(run.db, SUBMIT_TIMESHEET))
     run.commit(requests.insertion(decided, TIMESHEET) | requests.record_outcomes(decided))
     shown = ["timesheet_id", "employee_id", "period_start", "period_end", "submitted_at"]
     return requests.receipts(decided, **{name: name for name in shown})
 
 
-def decide_timesheets(db: Database) -> DataFrame:
-    """Judge the pending requests for timesheets and give the accepted ones ids."""
-    judged = judge(db, requests.pending(db, SUBMIT_TIMESHEET), TIMESHEET)
+def decide_timesheets(db: Database, wanted: DataFrame) -> DataFrame:
+    """Judge requests for timesheets and give the accepted ones ids."""
+    judged = judge(db, wanted, TIMESHEET)
     submitted_at = F.expr("IF(coalesce(submit, true), requested_at, NULL)")
     return requests.assign_ids(db, judged, TIMESHEET).withColumn("submitted_at", submitted_at)
 
@@ -43,22 +43,17 @@ def book_timesheet_lines(spark: SparkSession, source: Source, output: Output = N
     )
 
 
-def decide_bookings(db: Database) -> DataFrame:
-    """Judge the pending bookings and give the accepted ones ids."""
-    judged = judge_bookings(db, requests.pending(db, BOOK_HOURS))
-    return requests.assign_ids(db, judged, TIMESHEET_LINE)
-
-
-def judge_bookings(db: Database, wanted: DataFrame) -> DataFrame:
-    """Fill in missing orders from the named assignments, and add each booking's verdict."""
+def decide_bookings(db: Database, wanted: DataFrame) -> DataFrame:
+    """Fill in missing orders from the assignments, judge the bookings and give the accepted ids."""
     known = db.attach(wanted, "job_assignment", assigned_to="order_id")
     linked = known.withColumn("order_id", F.coalesce("order_id", "assigned_to"))
-    return judge(db, linked.drop("assigned_to"), TIMESHEET_LINE)
+    judged = judge(db, linked.drop("assigned_to"), TIMESHEET_LINE)
+    return requests.assign_ids(db, judged, TIMESHEET_LINE)
 
 
 def stage_bookings(run: JobRun) -> DataFrame:
     """Stage the accepted bookings and the rejects; return the decided requests."""
-    decided = decide_bookings(run.db)
+    decided = decide_bookings(run.db, requests.pending(run.db, BOOK_HOURS))
     run.stage(requests.insertion(decided, TIMESHEET_LINE) | requests.record_outcomes(decided))
     return decided
 

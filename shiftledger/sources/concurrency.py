@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -23,3 +23,8 @@ def map_concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
         return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Like `map_concurrently`, for actions without arguments; returns their results in order."""
+    return list(map_concurrently(spark, lambda action: action(), actions).values())

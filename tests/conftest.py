@@ -9,7 +9,7 @@ import pytest
 from shiftledger.operators.skew import GROUP_LIMIT_SETTING
 from shiftledger.session import build_session
 from tests.support.exports import write_export
-from tests.support.messy import messy_tables
+from tests.support.messy import messy_tables, with_followups
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +58,7 @@ def samples():
 
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+    return write_export(tmp_path_factory.mktemp("messy"), with_followups(messy_tables(seed=1), seed=1))
 
 
 @pytest.fixture

@@ -39,13 +39,17 @@ def complete(table, rows):
     return [filler | {spec.key: number} | row for number, row in enumerate(rows, start=1)]
 
 
+def _as_table(table, rows):
+    schema = pa.schema([(f.name, _type_of(f)[0]) for f in TABLES[table].fields])
+    return pa.Table.from_pylist(complete(table, rows), schema)
+
+
 def add_file(folder, table, rows):
     """Add one more file to a table of an export, and return its path."""
-    schema = pa.schema([(f.name, _type_of(f)[0]) for f in TABLES[table].fields])
     parts = Path(folder) / f"{table}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
     path = parts / f"part-{len(list(parts.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(complete(table, rows), schema), path)
+    pq.write_table(_as_table(table, rows), path)
     return path
 
 
@@ -68,5 +72,8 @@ def run_sql(folder, sql):
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        followups = Path(folder) / "followup_request.parquet"
+        rows = pq.read_table(followups) if followups.exists() else _as_table("followup_request", [])
+        connection.register("followup_request", rows)
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()

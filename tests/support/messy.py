@@ -11,8 +11,8 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from shiftledger.functions.images import ORDER_IMAGE, json_name
-from shiftledger.model.requests import REQUEST_KINDS
-from shiftledger.model.tables import REQUEST_ARGUMENTS, STORED_TABLES
+from shiftledger.model.requests import CREATORS, FEED_KINDS, REQUEST_KINDS, ref_column
+from shiftledger.model.tables import FOLLOWUP_REQUEST, STORED_TABLES
 from tests.support.exports import complete
 
 SIZES = {
@@ -66,6 +66,7 @@ _TOO_LARGE = {
     "hours": Decimal("-1000"),
     "hourly_rate_huf": Decimal(10**10),
     "notes": "n" * 401,
+    "description": "d" * 201,
     "company_name": "c" * 200 + " ",
     "given_name": "g" * 81,
     "email": "e" * 255,
@@ -76,6 +77,7 @@ _OPTIONAL = {
     "save_person": ("person_id", "given_name", "email", "phone", "consent_to_contact"),
     "book_hours": ("order_id", "assignment_id"),
     "bill_client": ("issue_date", "due_days"),
+    "add_invoice_line": ("order_id",),
     "submit_timesheet": ("submit",),
 }
 _PERIOD_STARTS = {"end_date": "start_date", "period_end": "period_start", "due_date": "issue_date"}
@@ -101,6 +103,32 @@ def messy_tables(seed, requests=900):
     return tables | {"write_request": complete("write_request", feed)}
 
 
+def with_followups(tables, seed, requests=600):
+    """The tables with a second feed, whose ids fall between those of the first and sometimes on them.
+
+    Its references mostly name a recent call of the right kind, and otherwise any call or none.
+    """
+    draw = _Draw(seed)
+    first = {row["request_id"]: row for row in tables["write_request"]}
+    numbers = range(len(first) - requests // 2, len(first) + requests // 2)
+    feed = [draw.request(number, FEED_KINDS) for number in numbers]
+    for row in feed:
+        row["request_id"] += not draw.rarely(0.02)
+    calls = sorted([*first.values(), *feed], key=lambda row: row["request_id"])
+    for row in feed:
+        earlier = [call for call in calls if call["request_id"] < row["request_id"]]
+        for key, creator in CREATORS.items():
+            recent = [call for call in earlier if call["kind"] == creator.name][-8:]
+            if draw.rarely(0.5 if key in row else 0.05):
+                named = draw.choice(calls if draw.rarely(0.15) or not recent else recent)
+                row[ref_column(key)] = draw.choice([*[named["request_id"]] * 30, row["request_id"], 5])
+                if draw.rarely(0.7):
+                    row.pop(key, None)
+    feed += draw.sample(feed, requests // 20)
+    draw.shuffle(feed)
+    return tables | {"followup_request": complete("followup_request", feed)}
+
+
 class _Draw(random.Random):
     def rarely(self, share=0.08):
         return self.random() < share
@@ -167,9 +195,9 @@ class _Draw(random.Random):
         damaged = [None, None, text[:60], text + "}", text + text, f"[{text}]", "", "null", "{}"]
         return self.choice([*damaged, "{'OrderId': 1}"]) if self.rarely(0.2) else text
 
-    def request(self, number):
-        shares = [KIND_WEIGHTS.get(kind.name, 1) for kind in REQUEST_KINDS]
-        (kind,) = self.choices(REQUEST_KINDS, shares)
+    def request(self, number, kinds=REQUEST_KINDS):
+        shares = [KIND_WEIGHTS.get(kind.name, 1) for kind in kinds]
+        (kind,) = self.choices(kinds, shares)
         row = {
             "request_id": 2**33 + 3 * number,
             "requested_at": datetime(2025, 12, 1) + timedelta(minutes=self.randrange(5000)),
@@ -181,5 +209,5 @@ class _Draw(random.Random):
             if name in _TOO_LARGE and self.rarely(0.04):
                 row[name] = _TOO_LARGE[name]
             elif not self.rarely(0.45 if name in _OPTIONAL.get(kind.name, ()) else 0.03):
-                row[name] = self.value(name, REQUEST_ARGUMENTS[name], row, 1.25)
+                row[name] = self.value(name, FOLLOWUP_REQUEST[name].type, row, 1.25)
         return row

@@ -12,6 +12,7 @@ from tests.support.frames import overlap
 MULTIPLIERS = {1: Decimal(1), 2: Decimal("1.25"), 3: Decimal("1.5"), 4: Decimal(2)}
 CODES = (1, 2, 3, 4)
 LIVE = (1, 2)
+NOWHERE = -(10**30)
 CONTACT_LIMITS = {"given_name": 80, "family_name": 80, "email": 254, "phone": 30}
 
 
@@ -58,24 +59,35 @@ class OneByOne:
         }
         self.last_ids = {name: max(rows, default=0) for name, rows in self.tables.items()}
         self.order_changes = []
+        self.created = {}
 
-    def apply_feed(self):
+    def calls(self, *kinds):
+        """The requests of both feeds in order, of all kinds or of the given ones."""
+        feeds = (self.tables.get(name, {}) for name in ("followup_request", "write_request"))
+        calls = {n: r for feed in feeds for n, r in feed.items() if not kinds or r["kind"] in kinds}
+        return [calls[number] for number in sorted(calls)]
+
+    def apply_feed(self, *kinds):
         """Each request's verdict and affected row, by request id."""
-        outcomes = {}
-        for number, request in sorted(self.tables["write_request"].items()):
-            try:
-                refuse_if(not hasattr(self, request["kind"]), "unknown_kind")
-                success = {"set_status": "applied", "delete_order": "deleted"}.get(request["kind"])
-                outcomes[number] = success or "accepted", getattr(self, request["kind"])(request)
-            except Refused as refusal:
-                outcomes[number] = str(refusal), None
-        return outcomes
+        return {request["request_id"]: self.call(request) for request in self.calls(*kinds)}
+
+    def call(self, request):
+        """One request's verdict and affected row."""
+        refs = {name: ref for name, ref in request.items() if name.endswith("_ref") and ref is not None}
+        for name, ref in refs.items():
+            key = name.replace("_ref", "_id")
+            request = request | {key: self.created.get((key, ref), NOWHERE)}
+        try:
+            refuse_if(not hasattr(self, request["kind"]), "unknown_kind")
+            return "accepted", getattr(self, request["kind"])(request)
+        except Refused as refusal:
+            return str(refusal), None
 
     def insert(self, table, request, /, **values):
         spec = TABLES[table]
         key = self.last_ids[table] = self.last_ids[table] + 1
         values |= dict.fromkeys(["created_at", "modified_at"], request["requested_at"])
-        values[spec.key] = key
+        values[spec.key] = self.created[spec.key, request["request_id"]] = key
         self.tables[table][key] = {name: values.get(name) for name in spec.columns}
         return key
 
@@ -104,7 +116,7 @@ class OneByOne:
         if request["person_id"] is None:
             needs(request, "given_name", "family_name")
         else:
-            self.find("person", request["person_id"], "not_found")
+            self.find("person", request["person_id"])
         for name, limit in CONTACT_LIMITS.items():
             refuse_if(len(values.get(name, "")) > limit, "bad_value")
         if request["person_id"] is None:
@@ -136,11 +148,11 @@ class OneByOne:
         return key
 
     def amend_order(self, request):
-        order = self.find("job_order", request["order_id"], "not_found")
+        order = self.find("job_order", needs(request, "order_id")["order_id"])
         values = given(request, "headcount_requested", "end_date", "hourly_rate_huf", "notes")
         check_order_values(values | {"start_date": order["start_date"]})
         if request["status_id"] is not None:
-            refuse_if(request["status_id"] not in CODES, "unknown_reference")
+            refuse_if(request["status_id"] not in CODES, "bad_value")
             values["order_status_id"] = request["status_id"]
         self.order_changes.append((request, dict(order), order | values))
         order.update(values, modified_at=request["requested_at"])
@@ -236,3 +248,21 @@ class OneByOne:
         for line in lines:
             self.insert("invoice_line", request, invoice_id=key, **line)
         return key
+
+    def add_invoice_line(self, request):
+        values = needs(request, "invoice_id", "description", "quantity", "unit_price_huf")
+        refuse_if(not 0 < values["quantity"] < 10**10, "bad_value")
+        refuse_if(not 0 <= values["unit_price_huf"] < 10**10, "bad_value")
+        refuse_if(len(values["description"]) > 200, "bad_value")
+        invoice = self.find("invoice", values["invoice_id"])
+        if request["order_id"] is not None:
+            self.find("job_order", request["order_id"])
+        key = self.insert("invoice_line", request, order_id=request["order_id"], **values)
+        total = sum(
+            cents(line["quantity"] * Decimal(line["unit_price_huf"]))
+            for line in self.tables["invoice_line"].values()
+            if line["invoice_id"] == values["invoice_id"]
+        )
+        if abs(total) < 10**12:
+            invoice["total_net_huf"] = total
+        return key

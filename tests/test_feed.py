@@ -7,14 +7,20 @@ from decimal import Decimal
 from shiftledger.functions.images import ORDER_IMAGE, json_name
 from shiftledger.model.tables import CHANGE_LOG, STORED_TABLES
 from shiftledger.plans.feed.application import apply_request_feed
+from shiftledger.plans.feed.decisions import levels
+from shiftledger.plans.orders.intake import create_orders
 from shiftledger.plans.staffing.admission import admit_assignments
-from tests.support.exports import EXPORTED, complete, read_rows
+from tests.support.exports import EXPORTED, add_file, complete, read_rows
 from tests.support.frames import added_rows, bag, table
-from tests.support.messy import messy_tables
+from tests.support.messy import messy_tables, with_followups
 from tests.support.one_by_one import OneByOne
 from tests.support.stops import stopped_before
 
 GENERATED_TEXT = {"order_number", "invoice_number", "description", "line_net_huf"}
+WEEK = {"start_date": date(2025, 3, 3), "end_date": date(2025, 3, 9)}
+ORDER = {"kind": "create_order", "client_site_id": 1, "job_role_id": 1, "headcount_requested": 1, **WEEK}
+FEE = {"kind": "add_invoice_line", "description": "fee", "quantity": Decimal(1), "unit_price_huf": 50}
+HOURS = {"kind": "book_hours", "work_date": date(2025, 3, 4), "hours": 8, "pay_type_id": 1}
 
 
 def comparable(rows):
@@ -37,7 +43,7 @@ def logged_image(text):
 
 
 def assert_equals_one_by_one(spark, tables, source, output, result):
-    for order in tables["job_order"] + tables["write_request"]:
+    for order in tables["job_order"] + tables["write_request"] + tables.get("followup_request", []):
         if order["hourly_rate_huf"] is not None:
             order["hourly_rate_huf"] = order["hourly_rate_huf"].quantize(Decimal("0.01"))
     model = OneByOne(tables)
@@ -59,9 +65,9 @@ def assert_equals_one_by_one(spark, tables, source, output, result):
 
 
 def test_messy_feed_with_a_stop(scattered_session, export, output):
-    spark, tables = scattered_session(), messy_tables(seed=2, requests=1500)
+    spark, tables = scattered_session(), with_followups(messy_tables(seed=2, requests=1500), seed=2)
     source = export(**tables)
-    with stopped_before("steps/invoices"):
+    with stopped_before("steps/billing_1/invoices"):
         apply_request_feed(spark, source, output)
     result = apply_request_feed(spark, source, output)
     assert_equals_one_by_one(spark, tables, source, output, result)
@@ -71,12 +77,12 @@ def test_chain_through_deletions_and_new_ids(spark, export, output):
     week = {"start_date": date(2025, 3, 3), "end_date": date(2025, 3, 9)}
     booking = {"timesheet_id": 1, "work_date": date(2025, 3, 4), "hours": 8, "pay_type_id": 1}
     calls = [
-        ("deleted", {"kind": "delete_order", "order_id": 1}),
+        ("accepted", {"kind": "delete_order", "order_id": 1}),
         ("unknown_order", {"kind": "assign", "order_id": 1, "employee_id": 1, **week}),
         ("accepted", {"kind": "assign", "order_id": 2, "employee_id": 1, **week}),
         ("blocked", {"kind": "delete_order", "order_id": 2}),
         ("overlap", {"kind": "assign", "order_id": 3, "employee_id": 1, **week}),
-        ("applied", {"kind": "set_status", "assignment_id": 1, "status_id": 4}),
+        ("accepted", {"kind": "set_status", "assignment_id": 1, "status_id": 4}),
         ("accepted", {"kind": "assign", "order_id": 3, "employee_id": 1, **week}),
         ("blocked", {"kind": "delete_order", "order_id": 3}),
         ("overlap", {"kind": "set_status", "assignment_id": 1, "status_id": 2}),
@@ -121,5 +127,85 @@ def test_a_long_chain_of_assigning_and_cancelling_takes_two_passes(spark, export
     feed = [call for cancel in cancels for call in (assign, cancel)] + [backwards, assign, backwards]
     source = export(employee=[{}], job_order=[week], write_request=feed)
     verdicts = [row.verdict for row in sorted(apply_request_feed(spark, source, output).collect())]
-    assert verdicts == ["accepted", "applied"] * 200 + ["bad_value", "accepted", "overlap"]
-    assert len(list(output.glob("steps/pass_*/granted"))) == 2
+    assert verdicts == ["accepted"] * 400 + ["bad_value", "accepted", "overlap"]
+    assert len(list(output.glob("steps/staffing/pass_*"))) == 2
+
+
+def database(**rows):
+    return {name: complete(name, rows.get(name, [])) for name in [*EXPORTED, "followup_request"]}
+
+
+def test_the_sample_feeds(spark, samples, output):
+    source = samples / "sf0.001"
+    tables = {name: read_rows(source / f"{name}.parquet") for name in database()}
+    result = apply_request_feed(spark, source, output)
+    assert_equals_one_by_one(spark, tables, source, output, result)
+    codes = {(row.kind, row.error_code) for row in result.where("error_code IS NOT NULL").collect()}
+    assert codes <= {("assign", 50001), ("assign", 50002), ("assign", 50003)}
+    assert "raw_identifier" not in read_rows(output / "steps/calls")[0]
+
+
+def test_levels_follow_the_references():
+    assert [sorted(step.name for step in level) for level in levels()] == [
+        ["clients", "new_persons"],
+        ["bills", "employees", "orders", "person_updates"],
+        ["amendments", "timesheets"],
+    ]
+
+
+def test_every_reference_from_a_new_client_to_a_fee(spark, export, output):
+    fortune = FEE | {"quantity": Decimal(10**6), "unit_price_huf": 10**6}
+    calls = [
+        ("accepted", {"kind": "register_client", "company_name": "Made-up Kft"}),
+        ("accepted", ORDER | {"client_company_ref": 1, "hourly_rate_huf": Decimal(100)}),
+        ("accepted", {"kind": "save_person", "given_name": "Made", "family_name": "Up"}),
+        ("accepted", {"kind": "onboard", "person_ref": 3, **WEEK}),
+        ("accepted", {"kind": "assign", "order_ref": 2, "employee_ref": 4, **WEEK}),
+        ("accepted", {"kind": "submit_timesheet", "employee_ref": 4, **WEEK}),
+        ("accepted", HOURS | {"timesheet_ref": 6, "assignment_ref": 5, "assignment_id": 99}),
+        ("accepted", {"kind": "bill_client", "client_company_ref": 1, **WEEK}),
+        ("accepted", FEE | {"invoice_ref": 8}),
+        ("accepted", fortune | {"invoice_ref": 8}),
+        ("accepted", {"kind": "save_person", "person_ref": 3, "given_name": "Remade"}),
+        ("unknown_reference", {"kind": "save_person", "person_ref": 11, "given_name": "Update"}),
+        ("unknown_reference", FEE | {"invoice_ref": 2, "invoice_id": 1}),
+        ("unknown_reference", {"kind": "amend_order", "order_ref": 15, "notes": "too early"}),
+        ("accepted", ORDER | {"client_company_id": 1, "hourly_rate_huf": Decimal(1)}),
+        # This bill fails only by its hours, so its fee can't keep the order from being deleted.
+        ("bad_value", {"kind": "bill_client", "client_company_id": 1, **WEEK}),
+        ("unknown_reference", FEE | {"invoice_ref": 16, "order_ref": 15}),
+        ("accepted", {"kind": "delete_order", "order_ref": 15}),
+        ("unknown_order", {"kind": "assign", "order_ref": 15, "employee_ref": 4, **WEEK}),
+        ("accepted", ORDER | {"client_company_id": 1, "hourly_rate_huf": Decimal(1)}),
+        ("accepted", FEE | {"invoice_ref": 8, "order_ref": 20}),
+        ("blocked", {"kind": "delete_order", "order_ref": 20}),
+    ]
+    tables = database(
+        client_company=[{}],
+        client_site=[{}],
+        job_order=[{"hourly_rate_huf": Decimal(-1)}],
+        timesheet=[{}],
+        timesheet_line=[{"order_id": 1, "work_date": HOURS["work_date"]}],
+        followup_request=[call for _, call in calls],
+    )
+    source = export(**tables)
+    result = apply_request_feed(spark, source, output)
+    outcomes = assert_equals_one_by_one(spark, tables, source, output, result)
+    assert [verdict for verdict, _ in outcomes.values()] == [verdict for verdict, _ in calls]
+    assert table(spark, output, "invoice")[1]["total_net_huf"] == 850
+
+
+def test_a_later_run_resolves_references_and_redoes_only_unsettled_calls(spark, export, tmp_path):
+    order = ORDER | {"client_company_id": 1, "hourly_rate_huf": Decimal(1)}
+    people = [{"person_id": number} for number in range(40)]
+    source = export(client_company=[{}], client_site=[{}], employee=people, write_request=[order])
+    create_orders(spark, source, tmp_path / "opened")
+    assign = {"kind": "assign", "order_ref": 1, **WEEK}
+    feed = [assign | {"employee_id": 1 + number // 2} for number in range(80)]
+    feed += [{"kind": "set_status", "assignment_id": 7, "status_id": 4}, assign | {"employee_id": 7}]
+    add_file(source, "followup_request", [c | {"request_id": n} for n, c in enumerate(feed, 2)])
+    result = apply_request_feed(spark, tmp_path / "opened", tmp_path / "staffed")
+    verdicts = [row.verdict for row in sorted(result.collect())]
+    assert verdicts == ["accepted", "overlap"] * 40 + ["accepted", "accepted"]
+    (redone,) = tmp_path.glob("staffed/steps/staffing/unsettled_*")
+    assert [row["employee_id"] for row in read_rows(redone)] == [7] * 4
