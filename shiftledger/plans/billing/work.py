@@ -53,12 +53,8 @@ def hours_per_period(db: Database, periods: DataFrame) -> DataFrame:
     per month, which carries that month's daily sums.
     """
     valid = periods.select(*CLIENT_PERIOD).where("period_start <= period_end")
-    # One span per starting month is collected, so the calendar bounds their number.
-    by_start = valid.groupBy(month_start("period_start").alias("month"))
-    extents = by_start.agg(F.min("period_start"), F.max("period_end")).drop("month").collect()
-    lines = db.lines_around(extents)
     months = materialize(
-        counted(db, lines)
+        counted(db, db.lines_around(valid))
         .groupBy("order_id", "work_date")
         .agg(F.sum("weighted_hours").alias("hours"))
         .groupBy("order_id", month_start("work_date").alias("month"))

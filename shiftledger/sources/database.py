@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+import posixpath
+from collections.abc import Iterable, Mapping, Sequence
 from copy import copy
 from datetime import date
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftledger.functions.dates import month_start, year_month
 from shiftledger.functions.document_numbers import highest_serial
 from shiftledger.model.codes import CODE_LISTS, REVISABLE_LISTS
 from shiftledger.model.spec import TableSpec
@@ -79,6 +82,11 @@ class Database:
             self._frames[name] = self._read(TABLES[name], self.leaves(name))
         return self._frames[name]
 
+    def stamp(self, *names: str) -> str:
+        """A digest of some tables' files, to tell when any of them has changed."""
+        paths = (path for name in names for path in self.folders.get(name, ()))
+        return files.stamp(self.spark, paths)
+
     def codes(self, name: str) -> CodeList:
         """A code list as this database has written it, or else as it starts out."""
         if name not in self.folders:
@@ -104,23 +112,26 @@ class Database:
 
     def lines_worked(self, first_day: date, last_day: date) -> DataFrame:
         """The timesheet lines of a period. Folders of other months aren't even listed."""
-        return self.lines_around([(first_day, last_day)])
-
-    def lines_around(self, periods: Sequence[tuple[date, date]]) -> DataFrame:
-        """The timesheet lines of several periods, and those between them in the same folders."""
-        months = {(first.isoformat()[:7], last.isoformat()[:7]) for first, last in periods}
-        first_day = min((first for first, _ in periods), default=date.max)
-        last_day = max((last for _, last in periods), default=date.min)
+        first, last = first_day.isoformat()[:7], last_day.isoformat()[:7]
+        leaves = self.leaves(TIMESHEET_LINE.name)
+        paths = [path for path in leaves if first <= (_month_of(path) or first) <= last]
+        return self._read(TIMESHEET_LINE, paths).where(_is_worked(first_day, last_day))
 
-        def may_hold_period(path: str) -> bool:
-            _, by_month, month = path.rpartition(f"/{MONTH_PARTITION}=")
-            if not by_month or "/" in month:
-                return True
-            return any(first <= month <= last for first, last in months)
+    def lines_around(self, periods: DataFrame) -> DataFrame:
+        """The lines of all periods from `period_start` to `period_end`, and some between them.
 
-        paths = list(filter(may_hold_period, self.leaves(TIMESHEET_LINE.name)))
-        in_period = f"work_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
-        return self._read(TIMESHEET_LINE, paths).where(in_period)
+        Lines that are stored by month are joined to the periods' months, so that Spark prunes the
+        other folders as the query runs. The calendar bounds those months, which are broadcast.
+        """
+        spans = periods.where("period_start <= period_end")
+        first_day, last_day = spans.agg(F.min("period_start"), F.max("period_end")).first()
+        leaves = self.leaves(TIMESHEET_LINE.name)
+        lines = self._read(TIMESHEET_LINE, [path for path in leaves if not _month_of(path)])
+        if by_month := self._read_months(filter(_month_of, leaves)):
+            months = F.broadcast(_months_of(spans))
+            wanted = reduce(DataFrame.union, by_month).join(months, MONTH_PARTITION, "left_semi")
+            lines = lines.unionByName(wanted.drop(MONTH_PARTITION))
+        return lines.where(_is_worked(first_day or date.max, last_day or date.min))
 
     def highest_id(self, name: str) -> int:
         """The highest primary key of a table; 0 without rows."""
@@ -187,6 +198,14 @@ class Database:
         joined = SaltedKey(rows, key, rows.columns[0]).join(rows, parents, "left")
         return joined.withColumn(flag, F.isnotnull(flag))
 
+    def _read_months(self, folders: Iterable[str]) -> list[DataFrame]:
+        """Folders of lines with their month as a partition column, in one scan per parent folder."""
+        schema = f"{TIMESHEET_LINE.ddl}, {MONTH_PARTITION} string"
+        return [
+            self.spark.read.schema(schema).option("basePath", parent).parquet(*months)
+            for parent, months in groupby(sorted(folders), posixpath.dirname)
+        ]
+
     def _read(self, spec: TableSpec, paths: Sequence[str]) -> DataFrame:
         columns = [*spec.columns, *(f"{sql} AS {name}" for name, sql in spec.computed.items())]
         parts = [read_folders(self.spark, paths, spec.ddl), *self._extra_rows.get(spec.name, ())]
@@ -204,3 +223,22 @@ def read_folders(spark: SparkSession, paths: Sequence[str], schema: str | Struct
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _month_of(path: str) -> str | None:
+    """The month whose lines a folder holds; None if it isn't one of a split by month."""
+    label, _, month = posixpath.basename(path).partition("=")
+    return month if label == MONTH_PARTITION else None
+
+
+def _months_of(periods: DataFrame) -> DataFrame:
+    """The months that periods touch. Only the longest period from each month is spelled out."""
+    reach = periods.groupBy(month_start("period_start").alias("first")).agg(
+        F.max("period_end").alias("last")
+    )
+    months = reach.selectExpr("explode(sequence(first, last, INTERVAL 1 MONTH)) AS month")
+    return months.select(year_month("month")).distinct()
+
+
+def _is_worked(first_day: date, last_day: date) -> str:
+    return f"work_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'"

@@ -28,7 +28,7 @@ logger = logging.getLogger(__name__)
 OWNER_MARKER = "_run.json"
 
 # Resuming relies on a `_SUCCESS` file in each finished output, whatever the cluster's defaults.
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
@@ -80,10 +80,15 @@ class JobRun:
         return cls(db, _claim(db, output, owner))
 
     @classmethod
-    def standing(cls, spark: SparkSession, job: str, source: Source, output: Output) -> JobRun:
-        """Begin a run of a job that keeps one output folder current as its source changes."""
+    def standing(
+        cls, spark: SparkSession, job: str, source: Source, output: Output, **fixed: int | str
+    ) -> JobRun:
+        """Begin a run of a job that keeps one output folder current as its source changes.
+
+        The folder is refused unless its earlier runs had the same `fixed` values.
+        """
         db = Database.open(spark, source)
-        return cls(db, _claim(db, output, {"job": job}))
+        return cls(db, _claim(db, output, {"job": job, **fixed}))
 
     def path(self, name: str) -> str:
         """Where the output of that name lies."""
@@ -100,7 +105,11 @@ class JobRun:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: str | list[str] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | list[str] | None = None,
+        options: Mapping[str, object] | None = None,
     ) -> DataFrame:
         """Write an output unless an earlier attempt completed it; return the written rows.
 
@@ -108,7 +117,7 @@ class JobRun:
         """
         if not self.is_written(name):
             logger.info("Writing %s", self.path(name))
-            writer = rows.write.options(**_WRITE_OPTIONS)
+            writer = rows.write.options(**WRITE_OPTIONS, **options or {})
             writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 

@@ -8,6 +8,7 @@ from shiftledger.catalog import JOBS
 from shiftledger.plans.timesheets.relinking import with_links
 from shiftledger.sources import Database
 from tests.support.frames import bag
+from tests.support.scans import executed_plan, scan_metric
 
 
 def test_a_fortnight_reads_only_its_month_after_each_kind_of_write(spark, samples, tmp_path):
@@ -33,11 +34,23 @@ def test_single_months_cannot_be_published_as_the_whole_table(spark, messy, outp
     assert "timesheet_line" not in Database.open(spark, output)
 
 
-def test_the_months_between_two_periods_are_not_read(spark, export, output):
-    source = export(timesheet_line=[{"work_date": date(2025, month, 15)} for month in range(1, 7)])
-    JOBS["store_lines_by_month"](spark, source, output)
-    periods = [(date(2025, 1, 1), date(2025, 2, 20)), (date(2025, 6, 1), date(2025, 6, 15))]
-    db = Database.open(spark, output)
-    assert len(db.lines_around(periods).inputFiles()) == 3
-    assert sorted(bag(db.lines_around(periods), "timesheet_line_id")) == [(1,), (2,), (6,)]
-    assert db.lines_around([]).isEmpty()
+def test_a_join_prunes_the_months_between_two_periods(any_session, export, tmp_path):
+    days = [date(2025, month, 15) for month in range(1, 7)]
+    booking = {"kind": "book_hours", "timesheet_id": 1, "hours": 1, "pay_type_id": 1}
+    feed = [booking | {"work_date": day} for day in days[1:3]]
+    source = export(timesheet=[{}], timesheet_line=[{"work_date": d} for d in days], write_request=feed)
+    for job in ("store_lines_by_month", "book_timesheet_lines"):
+        JOBS[job](any_session, source, source := tmp_path / job)
+    spans = [(date(2025, 1, 1), date(2025, 2, 20)), (date(2025, 6, 1), date.max), (days[3], days[2])]
+    periods = any_session.createDataFrame(spans, "period_start date, period_end date")
+    db = Database.open(any_session, source)
+    lines = db.lines_around(periods)
+    assert sorted(row.timesheet_line_id for row in lines.collect()) == [1, 2, 6, 7]
+    assert "dynamicpruningexpression(year_month" in executed_plan(lines)
+    assert scan_metric(lines, "numFiles") == 4
+    assert db.lines_around(periods.limit(0)).isEmpty()
+
+
+def test_invoices_are_the_same_from_lines_stored_by_month(spark, messy, output):
+    JOBS["store_lines_by_month"](spark, messy, output)
+    assert bag(JOBS["generate_invoices"](spark, output)) == bag(JOBS["generate_invoices"](spark, messy))
