@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL
 from shiftledger.functions.dates import timestamp_literal, year_month
+from shiftledger.operators.unions import union_all
 from shiftledger.plans.billing import work
 from shiftledger.plans.timesheets.lines import counted
 from shiftledger.sources import JobRun, Output, Source, materialize, scratch_table
 from shiftledger.sources.live_table import LiveTable, Partitioning
 
 _KEY = ["client_company_id", "year_month"]
+_SUMS = ("line_count", "hours", "net")
 _SCHEMA = (
     f"client_company_id bigint, year_month string, line_count bigint, hours {WEIGHTED_TOTAL}, "
     f"net {MONEY_TOTAL}"
@@ -33,7 +35,8 @@ def merge_late_hours(
     """Merge newly booked hours into the stored monthly summary, however long ago they were worked.
 
     An output without a summary first gets one of the lines booked before `first_built_at`. Later
-    runs into the same output merge only what has arrived since. Returns the rows that changed.
+    runs into the same output merge only what has arrived since, and restate the clients whose rates
+    or multipliers have changed. Returns the rows that changed.
     """
     run = JobRun.standing(spark, "merge_late_hours", source, output)
     summary = BillingSummary(run)
@@ -48,6 +51,7 @@ class BillingSummary:
 
     Each version names a ledger of the lines in it, with one bit per line id. So every line is merged
     exactly once, whatever its id and booking time, and as soon as its order and timesheet are stored.
+    Beside the ledger lie the terms at which those lines were priced.
     """
 
     def __init__(self, run: JobRun) -> None:
@@ -69,11 +73,43 @@ class BillingSummary:
         lowest = unmerged.selectExpr("shiftleft(coalesce(min(block), 0), 6)").first()[0]
         recent = lines.where(F.col("timesheet_line_id") >= lowest).selectExpr("*", _BLOCK)
         new = recent.join(unmerged, "block").where(f"new_bits & {_BIT} != 0")
-        additions = materialize(self._summarize(new.select(*lines.columns)))
+        additions = self._summarize(new.select(*lines.columns))
+        repriced = self._repriced_clients(self._run.write(f"{name}_terms", self._terms()))
+        if repriced is not None:
+            others = additions.join(repriced, "client_company_id", "left_anti")
+            additions = others.unionByName(self._restatement(lines, repriced))
+        additions = materialize(additions)
         report = _compare(self.read(), additions)
-        self._table.merge(additions, _add_up, basis=name)
+        self._table.merge(additions, lambda rows: _add_up(rows).where("line_count > 0"), basis=name)
         return report
 
+    def _terms(self) -> DataFrame:
+        pay_types = self._db.codes("pay_type").rows
+        multipliers = ",".join(f"{key}:{row['multiplier']:.3f}" for key, row in pay_types.items())
+        return work.order_terms(self._db).withColumn("multipliers", F.lit(multipliers))
+
+    def _repriced_clients(self, terms: DataFrame) -> DataFrame | None:
+        """The clients that have or had an order whose terms aren't the summary's; None if none."""
+        if not self._table.exists:
+            return None
+        name = f"{self._table.basis}_terms"
+        if self._run.is_written(name):
+            outdated = self._run.read(name, terms.schema).join(terms, terms.columns, "left_anti")
+            affected = outdated.unionByName(terms.join(outdated, "order_id", "left_semi"))
+        else:
+            affected = union_all([self.read(), terms])
+        clients = scratch_table(affected.select("client_company_id").distinct())
+        return None if clients.isEmpty() else clients
+
+    def _restatement(self, lines: DataFrame, clients: DataFrame) -> DataFrame:
+        """What the stored rows of some clients lack to equal the sums of all their lines."""
+        orders = self._db["job_order"].join(clients, "client_company_id", "left_semi")
+        afresh = self._summarize(lines.join(orders, "order_id", "left_semi"))
+        stored = self.read().join(clients, "client_company_id", "left_semi")
+        reversed_rows = stored.withColumns({name: -F.col(name) for name in _SUMS})
+        differs = " OR ".join(f"{name} != 0" for name in _SUMS)
+        return _add_up(afresh.unionByName(reversed_rows)).where(differs)
+
     def _next_ledger(self, lines: DataFrame) -> DataFrame:
         """Per block of 64 ids, the `bits` of all lines that count, and the `new_bits` among them."""
         if self._table.exists and self._table.basis is None:
@@ -104,7 +140,7 @@ class BillingSummary:
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("line_count", "hours", "net"))
+    sums = (F.sum(name).alias(name) for name in _SUMS)
     return rows.groupBy(*_KEY).agg(*sums)
 
 

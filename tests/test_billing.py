@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.catalog import JOBS
 from shiftledger.plans.billing.invoices import recompute_invoice_totals, reconcile_invoices
 from shiftledger.plans.billing.invoicing import (
     UnbalancedInvoice,
@@ -133,6 +134,18 @@ def test_a_line_below_all_merged_ids_and_times_is_merged_once(spark, export, out
     assert merge_late_hours(spark, source, output).isEmpty()
 
 
+def test_the_summary_equals_a_rebuild_after_rates_and_multipliers_change(spark, messy, tmp_path):
+    source, standing = messy, tmp_path / "standing"
+    merge_late_hours(spark, source, standing)
+    for job in ("amend_orders", "revise_code_lists"):
+        JOBS[job](spark, source, source := tmp_path / job)
+        assert not merge_late_hours(spark, source, standing).where("net_after != net_before").isEmpty()
+        merge_late_hours(spark, source, afresh := tmp_path / f"after_{job}", datetime(2000, 1, 1))
+        summaries = (bag(read_current(spark, folder / "summary")) for folder in (standing, afresh))
+        assert next(summaries) == next(summaries)
+    assert merge_late_hours(spark, source, standing).isEmpty()
+
+
 def test_manual_lines_update_totals_unless_those_overflow(spark, export, output):
     fee = {"kind": "add_invoice_line", "invoice_id": 1, "description": "", "quantity": 1}
     fee |= {"unit_price_huf": Decimal("0.25")}
