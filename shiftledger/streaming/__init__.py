@@ -1,4 +1,4 @@
-"""Jobs that follow a table as a stream, with the same logic as their batch forms.
+"""Jobs that follow tables as streams, with the same logic as their batch forms.
 
 Each call takes in what has arrived since the last call with the same output folder. The business
 accepts back-dated rows without limit, so there are no watermarks and no row is ever too late.

@@ -17,9 +17,9 @@ from shiftledger.operators.mutations import update_rows
 from shiftledger.plans import requests
 from shiftledger.plans.orders import amendments
 from shiftledger.plans.staffing.admission import decide_assignments
-from shiftledger.sources import Database, JobRun, Output, Source, files, materialize
-from shiftledger.sources.live_table import KeyedTable
-from shiftledger.streaming.batches import BatchLog, by_id, consume, read_stream
+from shiftledger.sources import Database, JobRun, Output, Source, materialize
+from shiftledger.streaming.batches import FIRST_CHECKPOINT, consume, read_stream
+from shiftledger.streaming.logs import BatchLog, KeyedLog
 
 # The name under which a quarantined booking reports each rule, or each family of rules.
 _VIOLATIONS = {
@@ -32,7 +32,6 @@ _VIOLATIONS = {
     "unknown:assignment_id": "unknown_assignment",
 }
 
-_BUSY_SCHEMA = "employee_id bigint, start_date date, end_date date"
 _AUDIT_SCHEMA = (
     "request_id bigint, key_value string, action_type string, change_at timestamp_ntz, "
     "change_by string, changed_fields string, old_data string, new_data string"
@@ -74,31 +73,25 @@ def stream_admit_assignments(
     """Sort arriving assignments into `accepted` and `rejected`; returns all verdicts so far.
 
     The assignments accepted in earlier batches count like stored ones, also after a restart. The
-    table `busy_periods` holds both by employee, so that a batch looks only at those whom it names.
-    It is built again whenever the stored assignments have changed.
+    stored ones are reduced to `busy_periods` once, and again whenever they have changed.
     """
     run = JobRun.standing(spark, "stream_admit_assignments", source, output)
     outcomes = BatchLog(run, "outcomes", "request_id bigint, verdict string, error_code int")
     accepted = BatchLog(run, "accepted", JOB_ASSIGNMENT.ddl)
-    buckets = by_id(F.col("employee_id"), sort_by=("employee_id",))
-    busy = KeyedTable(run, "busy_periods", _BUSY_SCHEMA, "employee_id", buckets)
-    stored = files.stamp(spark, run.db.folders[JOB_ASSIGNMENT.name])
+    stored = run.step(
+        f"busy_periods/{run.db.stamp(JOB_ASSIGNMENT.name)}",
+        lambda: _longest_periods(run.db[JOB_ASSIGNMENT.name].where(is_live())),
+    )
     # Only the first batch after a start scans all assignments for the highest id.
     last_id = None
 
     def admit(wanted: DataFrame, batch: int) -> DataFrame:
         nonlocal last_id
-        db = run.db.with_rows(JOB_ASSIGNMENT.name, accepted.read(before=batch))
+        earlier = accepted.read(before=batch)
         if last_id is None:
-            last_id = db.highest_id(JOB_ASSIGNMENT.name)
-        # The table lags by one batch, so that a replayed batch doesn't clash with itself.
-        if busy.basis == stored:
-            latest = accepted.read(since=batch - 1, before=batch)
-            busy.merge(_longest_periods(latest), _longest_periods, batch)
-        else:
-            live = db[JOB_ASSIGNMENT.name].where(is_live())
-            busy.replace(_longest_periods(live), batch=batch, basis=stored)
-        decided = decide_assignments(db, wanted, last_id, busy.rows_of(wanted))
+            last_id = run.db.with_rows(JOB_ASSIGNMENT.name, earlier).highest_id(JOB_ASSIGNMENT.name)
+        busy = stored.unionByName(earlier.select(*stored.columns))
+        decided = decide_assignments(run.db, wanted, last_id, busy)
         added = accepted.append(batch, requests.inserted_rows(decided, JOB_ASSIGNMENT))
         last_id = added.agg(F.greatest(F.max(JOB_ASSIGNMENT.key), F.lit(last_id))).first()[0]
         run.write(f"rejected/batch={batch}", decided.where(~succeeded()))
@@ -113,25 +106,22 @@ def stream_order_audit(
 ) -> DataFrame:
     """Append an entry with both images to `audit` for each valid amendment; returns all so far.
 
-    The table `amended_orders` carries each order's latest values from batch to batch.
+    The log `amended_orders` carries each order's latest values from batch to batch.
     """
     run = JobRun.standing(spark, "stream_order_audit", source, output)
     outcomes = BatchLog(run, "outcomes", "request_id bigint, verdict string")
     audit = BatchLog(run, "audit", _AUDIT_SCHEMA)
     carried = ["order_id", *amendments.AMENDABLE]
     state_schema = ", ".join(f"{name} {JOB_ORDER[name].type}" for name in carried)
-    buckets = by_id(F.col("order_id"), sort_by=("order_id",))
-    state = KeyedTable(run, "amended_orders", state_schema, "order_id", buckets)
+    state = KeyedLog(run, "amended_orders", state_schema, "order_id", FIRST_CHECKPOINT)
 
     def log_amendments(wanted: DataFrame, batch: int) -> DataFrame:
         decided = materialize(amendments.decide_amendments(run.db, wanted))
-        # Once written, a batch's steps stand: on a replay the state may already include them.
-        steps = run.step(
-            f"steps/batch={batch}",
-            lambda: amendments.amendment_steps(_current_orders(run.db, state, decided), decided),
-        )
+        amended = decided.where(succeeded()).select("order_id").distinct()
+        orders = _current_orders(run.db, amended, state.latest(before=batch, of=amended))
+        steps = run.step(f"steps/batch={batch}", lambda: amendments.amendment_steps(orders, decided))
         audit.append(batch, requests.order_log_entries(steps))
-        state.upsert(amendments.final_values(steps).select(*carried))
+        state.upsert(batch, amendments.final_values(steps).select(*carried))
         return decided
 
     _follow_feed(run, AMEND_ORDER, log_amendments, outcomes, files_per_batch)
@@ -158,10 +148,8 @@ def _follow_feed(
     consume(run, requests.of_kind(feed, kind), handle)
 
 
-def _current_orders(db: Database, state: KeyedTable, decided: DataFrame) -> DataFrame:
-    """The orders that a batch amends, as they stand. Other buckets of the state aren't read."""
-    amended = decided.where(succeeded()).select("order_id").distinct()
-    latest = state.rows_of(amended)
+def _current_orders(db: Database, amended: DataFrame, latest: DataFrame) -> DataFrame:
+    """The orders that a batch amends, with the values that earlier batches have given them."""
     stored = db[JOB_ORDER.name].join(amended, "order_id", "left_semi")
     return update_rows(stored, JOB_ORDER, latest).table
 

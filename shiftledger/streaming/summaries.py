@@ -1,6 +1,7 @@
 """Written tables that follow a stream. Neither arrival order nor batch boundaries affect them.
 
-After a job has rewritten the followed table, the next run rebuilds them from all its rows.
+After a job has rewritten the followed table, or changed one that its rows are joined to, the next
+run rebuilds them from all rows.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL, or_zero
+from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL
 from shiftledger.functions.codes import is_live
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.model.codes import OrderStatus
@@ -17,9 +18,10 @@ from shiftledger.operators.numbering import rank_within
 from shiftledger.operators.skew import join_summary
 from shiftledger.plans.audit.history import latest_entries
 from shiftledger.plans.billing.revenue import client_months, sum_by_client_month
-from shiftledger.sources import JobRun, Output, Source
-from shiftledger.sources.live_table import KeyedTable, LiveTable, Partitioning
-from shiftledger.streaming.batches import by_id, checkpoint_for, consume, read_stream
+from shiftledger.sources import JobRun, Output, Source, materialize
+from shiftledger.sources.live_table import LiveTable, Partitioning
+from shiftledger.streaming.batches import checkpoint_for, consume, read_stream
+from shiftledger.streaming.logs import KeyedLog
 
 _BILLABLE_SCHEMA = (
     "client_company string, year_month string, "
@@ -55,7 +57,10 @@ def stream_billable_hours(
 
     needed = ["timesheet_id", "order_id", "work_date", "hours", "pay_type_id"]
     lines = read_stream(run.db, "timesheet_line", files_per_batch).select(*needed)
-    consume(run, lines, add_lines, checkpoint_for(run, "timesheet_line", report))
+    priced_by = ("pay_type", "job_order", "client_company", "timesheet")
+    checkpoint = checkpoint_for(run, "timesheet_line", priced_by)
+    report.start_from(checkpoint)
+    consume(run, lines, add_lines, checkpoint)
     return report.read()
 
 
@@ -67,23 +72,24 @@ def stream_order_replica(
     A deleted order stays as a marked row, so that an older entry arriving late can't revive it.
     """
     run = JobRun.standing(spark, "stream_order_replica", source, output)
-    order_id = or_zero(ORDER_IMAGE.key_of("key_value"))
-    buckets = by_id(order_id, sort_by=("key_value",))
-    replica = KeyedTable(run, "replica", _REPLICA_SCHEMA, "key_value", buckets)
+    checkpoint = checkpoint_for(run, "change_log")
+    replica = KeyedLog(run, "replica", _REPLICA_SCHEMA, "key_value", checkpoint)
 
     def apply_entries(entries: DataFrame, batch: int) -> None:
-        changes = ORDER_IMAGE.parse(latest_entries(entries), "new_data", "image").selectExpr(
+        parsed = materialize(ORDER_IMAGE.parse(latest_entries(entries), "new_data", "image"))
+        changes = parsed.selectExpr(
             "key_value",
             "entries",
             "change_log_id AS last_change_id",
             "new_data IS NULL AS is_deleted",
             "image.*",
         )
-        replica.merge(changes, _latest_per_key, batch)
+        current = replica.latest(before=batch, of=changes)
+        replica.upsert(batch, _latest_per_key(current.unionByName(changes)))
 
     log = entries_about(read_stream(run.db, "change_log", files_per_batch), ORDER_IMAGE)
-    consume(run, log, apply_entries, checkpoint_for(run, "change_log", replica))
-    return replica.read().select(
+    consume(run, log, apply_entries, checkpoint)
+    return replica.latest().select(
         "key_value",
         "entries",
         "last_change_id",
@@ -104,9 +110,9 @@ def stream_filled_orders(
     arrival can push one of them out, but can never bring a forgotten one back in.
     """
     run = JobRun.standing(spark, "stream_filled_orders", source, output)
-    buckets = by_id(F.col("order_id"), sort_by=("order_id",))
-    earliest = KeyedTable(run, "earliest_assignments", _EARLIEST_SCHEMA, "order_id", buckets)
-    filled = KeyedTable(run, "filled_orders", _FILLED_SCHEMA, "order_id", buckets)
+    checkpoint = checkpoint_for(run, "job_assignment", joined=["job_order"])
+    earliest = KeyedLog(run, "earliest_assignments", _EARLIEST_SCHEMA, "order_id", checkpoint)
+    filled = KeyedLog(run, "filled_orders", _FILLED_SCHEMA, "order_id", checkpoint)
     open_orders = (
         run.db["job_order"]
         .where(f"order_status_id = {OrderStatus.OPEN} AND headcount_requested >= 1")
@@ -118,15 +124,17 @@ def stream_filled_orders(
         arrivals = assignments.selectExpr(
             "order_id", "assignment_id", "created_at", "1L AS rank", "1L AS assigned_count"
         )
-        earliest.merge(arrivals.join(open_orders, "order_id"), _keep_earliest, batch)
-        filling = earliest.rows_of(arrivals).where("rank = headcount_requested")
+        wanted = materialize(arrivals.join(open_orders, "order_id"))
+        current = earliest.latest(before=batch, of=wanted)
+        earliest.upsert(batch, _keep_earliest(current.unionByName(wanted)))
+        filling = earliest.latest(before=batch + 1, of=wanted).where("rank = headcount_requested")
         renamed = {"assignment_id": "filling_assignment_id", "created_at": "filled_at"}
         # Counts only grow, so no order ever has to leave this table.
-        filled.upsert(filling.withColumnsRenamed(renamed))
+        filled.upsert(batch, filling.withColumnsRenamed(renamed))
 
     live = read_stream(run.db, "job_assignment", files_per_batch).where(is_live())
-    consume(run, live, add_assignments, checkpoint_for(run, "job_assignment", earliest, filled))
-    return filled.read()
+    consume(run, live, add_assignments, checkpoint)
+    return filled.latest()
 
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stopping a job in the middle."""
 
 from contextlib import contextmanager
+from fnmatch import fnmatch
 from unittest.mock import patch
 
 import pytest
@@ -15,7 +16,7 @@ def stopped_before(name):
 
     def failing(write):
         def attempt(owner, path, *args, **kwargs):
-            if path.endswith(f"/{name}"):
+            if fnmatch(path, f"*/{name}"):
                 raise OSError("stopped by the test")
             write(owner, path, *args, **kwargs)
 

@@ -8,7 +8,7 @@ import pytest
 from shiftledger.catalog import JOBS, plain_sql
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.operators.auditing import describe_changes
-from shiftledger.sources import Database, live_table
+from shiftledger.sources import Database
 from shiftledger.streaming.batches import read_stream
 from tests.support.exports import add_file, read_rows, run_sql
 from tests.support.frames import added_rows, bag
@@ -32,13 +32,11 @@ def deliveries(name, rows):
         ("stream_admit_assignments", "write_request", "outcomes/batch=1"),
         ("stream_order_audit", "write_request", "outcomes/batch=1"),
         ("stream_billable_hours", "timesheet_line", "billable_hours/version_2"),
-        ("stream_order_replica", "change_log", "replica/version_2"),
-        ("stream_filled_orders", "job_assignment", "filled_orders/version_2"),
+        ("stream_order_replica", "change_log", "replica/*/batch=1"),
+        ("stream_filled_orders", "job_assignment", "filled_orders/*/batch=1"),
     ],
 )
-def test_batches_and_stops_change_nothing(spark, export, output, monkeypatch, job, followed, stop):
-    # As with a large state, the changes of these batches stay in patches.
-    monkeypatch.setattr(live_table, "FOLD_SHARE", 1000)
+def test_batches_and_stops_change_nothing(spark, export, output, job, followed, stop):
     tables = messy_tables(seed=3)
     first, second, third = deliveries(followed, tables[followed])
     source = export(**tables | {followed: first})
@@ -97,9 +95,12 @@ def test_a_stream_follows_the_rows_that_jobs_append(spark, messy, tmp_path, outp
         ("stream_billable_hours", "relink_timesheet_lines"),
         ("stream_filled_orders", "set_assignment_status"),
         ("stream_order_replica", "export_database"),
+        ("stream_billable_hours", "revise_code_lists"),
+        ("stream_billable_hours", "amend_orders"),
+        ("stream_filled_orders", "amend_orders"),
     ],
 )
-def test_rewritten_rows_are_not_counted_again(spark, messy, tmp_path, output, job, rewrite):
+def test_a_summary_equals_a_rebuild_after_a_rewrite(spark, messy, tmp_path, output, job, rewrite):
     JOBS[job](spark, messy, output)
     JOBS[rewrite](spark, messy, tmp_path / "rewritten")
     afresh = bag(JOBS[job](spark, tmp_path / "rewritten"))
