@@ -25,6 +25,7 @@ def _or_none(parse: Callable[[str], Any]) -> Callable[[str], Any]:
 _OPTION_STYLES = {
     bool: {"action": BooleanOptionalAction},
     int: {"type": int},
+    float: {"type": float},
     str: {"type": str},
     date: {"type": date.fromisoformat},
     datetime: {"type": datetime.fromisoformat},
