@@ -64,16 +64,22 @@ class SaltedKey:
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    summary: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hashed: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join rows to an aggregate with one row per key. Null keys match each other.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     an aggregate on the join key does not. Joining on the key's hash as well restores that shuffle.
+    Texts that a collation makes equal hash differently, so `hashed` must then name the other keys.
     """
     renamed = [f"_summary_{key}" for key in keys]
     same_key = [f"{key} <=> {other}" for key, other in zip(keys, renamed)]
-    same_hash = f"xxhash64({', '.join(keys)}) = xxhash64({', '.join(renamed)})"
+    own, theirs = (", ".join(prefix + key for key in hashed or keys) for prefix in ("", "_summary_"))
+    same_hash = f"xxhash64({own}) = xxhash64({theirs})"
     condition = F.expr(" AND ".join([same_hash, *same_key]))
     lookup = summary.withColumnsRenamed(dict(zip(keys, renamed)))
     return rows.join(lookup, condition, how).drop(*renamed)

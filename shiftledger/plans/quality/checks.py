@@ -14,8 +14,8 @@ from shiftledger.model.spec import TableSpec
 from shiftledger.model.tables import STORED_TABLES, TABLES, WRITE_REQUEST
 from shiftledger.operators import constraints
 from shiftledger.operators.constraints import Rule
-from shiftledger.operators.skew import join_summary
 from shiftledger.operators.unions import union_all
+from shiftledger.plans.quality.text_keys import business_keys, shared_keys
 from shiftledger.sources import Database, Source
 from shiftledger.sources.concurrency import map_concurrently
 from shiftledger.sources.scratch import scratch_table
@@ -67,19 +67,21 @@ def check_unique_keys(
     source: Source,
     tables: Sequence[str] = (*_STORED, WRITE_REQUEST.name),
     exact: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Each row whose primary or business key another row holds too.
 
-    Text compares without regard to case and trailing spaces, unless `exact`.
+    Text compares in lower case and without trailing spaces, unless `exact`. A Spark `collation`
+    replaces both ways. Under UNICODE_CI_RTRIM, a composed accent also equals its decomposed form.
     """
     db = Database.open(spark, source)
-    specs = [TABLES[name] for name in tables]
-    business_keys = [
-        _key_values(db[spec.name], spec, key, exact) for spec in specs for key in spec.unique
-    ]
+    if collation or exact:
+        comparable = F.collate("text", collation or "UTF8_BINARY")
+    else:
+        comparable = F.collate(F.lower("text"), "UTF8_BINARY_RTRIM")
     found = list(map_concurrently(spark, partial(_repeated_ids, db), tables).values())
-    if business_keys:
-        found.append(_shared_values(union_all(business_keys)))
+    if keyed := [TABLES[name] for name in tables if TABLES[name].unique]:
+        found.append(shared_keys(business_keys(db, keyed), comparable))
     return union_all(found)
 
 
@@ -147,23 +149,3 @@ def _repeated_ids(db: Database, name: str) -> DataFrame:
             f"bigint({spec.key}) AS first_row_id",
         )
     )
-
-
-def _key_values(rows: DataFrame, spec: TableSpec, key: Sequence[str], exact: bool) -> DataFrame:
-    parts = (f"string({name})" if exact else f"lower(rtrim(string({name})))" for name in key)
-    return rows.selectExpr(
-        f"'{spec.name}' AS table_name",
-        f"'{','.join(key)}' AS rule",
-        f"bigint({spec.key}) AS row_id",
-        f"array({', '.join(parts)}) AS value",
-    )
-
-
-def _shared_values(keys: DataFrame) -> DataFrame:
-    group = ["table_name", "rule", "value"]
-    shared = (
-        keys.groupBy(*group)
-        .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_row_id"))
-        .where("copies > 1")
-    )
-    return join_summary(keys, shared, group, "inner").drop("value").distinct()
