@@ -48,7 +48,9 @@ from shiftledger.plans.insights.predictions import predict_hourly_rate, predict_
 from shiftledger.plans.operations.code_lists import revise_code_lists
 from shiftledger.plans.operations.controls import control_runbook, table_counts
 from shiftledger.plans.operations.loading import export_database, load_database
+from shiftledger.plans.operations.lookups import serve_key_lookups, timesheet_totals
 from shiftledger.plans.operations.publishing import publish_role_extracts, report_pack
+from shiftledger.plans.operations.release import release_database
 from shiftledger.plans.operations.views import sql_client_overview
 from shiftledger.plans.orders.amendments import amend_orders
 from shiftledger.plans.orders.deletion import delete_orders
@@ -84,6 +86,7 @@ from shiftledger.plans.quality.checks import (
     check_stored_columns,
     check_unique_keys,
 )
+from shiftledger.plans.quality.text_keys import collation_conflicts
 from shiftledger.plans.staffing.admission import admit_assignments, staffing_cycle
 from shiftledger.plans.staffing.overlaps import (
     assignment_overlap_guard,
@@ -112,6 +115,9 @@ from shiftledger.plans.timesheets.controls import (
 from shiftledger.plans.timesheets.layout import store_lines_by_month
 from shiftledger.plans.timesheets.payroll import payroll_hours_monthly, top_employees_by_hours
 from shiftledger.plans.timesheets.relinking import relink_timesheet_lines
+from shiftledger.streaming.assignments import stream_assignment_lifecycle
+from shiftledger.streaming.bookings import stream_match_bookings
+from shiftledger.streaming.orders import stream_order_lifecycle
 from shiftledger.streaming.requests import (
     stream_admit_assignments,
     stream_order_audit,
@@ -205,6 +211,7 @@ _ALL = (
     check_request_columns,
     check_foreign_keys,
     check_unique_keys,
+    collation_conflicts,
     # Requests of all kinds in call order
     apply_request_feed,
     # Loading, controlling and publishing the database
@@ -216,6 +223,9 @@ _ALL = (
     publish_role_extracts,
     sql_client_overview,
     revise_code_lists,
+    release_database,
+    serve_key_lookups,
+    timesheet_totals,
     # Estimates and learned models
     score_unusual_timesheets,
     approx_workers_per_client,
@@ -228,6 +238,9 @@ _ALL = (
     stream_validate_bookings,
     stream_admit_assignments,
     stream_order_audit,
+    stream_assignment_lifecycle,
+    stream_match_bookings,
+    stream_order_lifecycle,
     stream_billable_hours,
     stream_order_replica,
     stream_filled_orders,
