@@ -1,78 +1,108 @@
-"""Finding and removing documents that hold a benchmark item, verbatim or nearly so."""
+"""Finding and removing documents that hold a benchmark item, verbatim or lightly edited.
+
+One pass over the corpus fingerprints its item-sized windows. A join on blocks of those fingerprints
+finds every item within the Hamming radius, and the exact similarity of weighted shingles verifies
+each. The items never pass through the driver, and are broadcast only while they are measured small.
+"""
 
 from __future__ import annotations
 
-from math import ceil
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.batches import Columns, as_columns, map_texts
-from shiftledger.llm.benchmark_index import BenchmarkIndex, Holders, Match, count_holders
-from shiftledger.llm.corpus import (
-    DOCUMENT_KEY,
-    join_findings,
-    keyed_texts,
-    store,
-    text_of,
-    texts,
-)
-from shiftledger.operators.unions import union_all
-
-SHINGLE_WORDS = 5
-MIN_SIMILARITY = 0.8
-# At the least similarity, fingerprints differ in 10 bits on average, and 99% in at most this many.
-RADIUS = 17
-# An index takes about ten times the bytes of its items.
-SHARD_TEXT_BYTES = 8 << 20
-
-_MATCH = "item_id bigint, first_word bigint, n_words int, distance int, similarity double"
-
-
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    shingle_words: int = SHINGLE_WORDS,
-    min_similarity: float = MIN_SIMILARITY,
-    radius: int = RADIUS,
-    shard_bytes: int = SHARD_TEXT_BYTES,
-) -> DataFrame:
-    """Per document and item that it holds, the first of the most similar windows.
+from shiftledger.llm.batches import Columns, as_columns, map_partitions, map_texts, run_starts
+from shiftledger.llm.benchmark_profile import MAX_RARITY, BenchmarkProfile, hashed_words, shingles_of
+from shiftledger.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, store, text_of, texts
+from shiftledger.llm.simhash import ALL_BITS, deal_bits
+
+logger = logging.getLogger(__name__)
+
+# A fuller sieve lets more windows through, and never loses one.
+MAX_SIEVE_BITS = 1 << 27
+_SIEVE_BITS_PER_SHINGLE = 64
+# A passage holds the windows that start within this many consecutive words.
+_PASSAGE_STARTS = 256
+
+
+@dataclass(frozen=True)
+class Matching:
+    """What counts as a leak. Items of fewer than `min_words` would match text by chance.
+
+    The defaults let an item of 15 words keep its similarity when one word is changed. Fingerprints
+    are taken of single words, which such an edit moves least, so that a small radius suffices.
+    """
+
+    shingle_words: int = 3
+    min_similarity: float = 0.6
+    radius: int = 11
+    min_words: int = 4
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.shingle_words <= self.min_words or not 0 <= self.radius < 64:
+            raise ValueError("An item needs a whole shingle, and the radius must be below 64.")
+
+    @property
+    def blocks(self) -> list[int]:
+        """Masks of fingerprint bits. Within the radius, some block differs in at most two bits."""
+        return deal_bits(ALL_BITS, max(4, self.radius // 3 + 1))
+
+    def flips(self, block: int) -> list[int]:
+        """Every way for a block to differ by no more than its share of the radius."""
+        bits = deal_bits(block, block.bit_count())
+        most = self.radius // len(self.blocks)
+        return [sum(some) for count in range(most + 1) for some in combinations(bits, count)]
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Per document and `item_id` that it holds, the first of the most similar windows.
 
     Gives the document key, `item_id`, `first_word`, `n_words`, the Hamming `distance` and the exact
     `similarity`. Words are lower-cased runs of letters and digits, so case, punctuation and line
-    breaks hide nothing. An item with fewer words than a shingle, or a null one, proves no leak and
-    matches nothing. A document that is shorter than an item is compared with it whole. Repeated
-    rows on either side each get their matches.
+    breaks hide nothing. A word or shingle weighs less the more items hold it, so that stock phrases
+    prove little. A document that is shorter than an item is compared with it whole. Repeated rows on
+    either side share one result.
 
-    The benchmark has `item_id` and `text`. It is broadcast in shards of about `shard_bytes`, each
-    with its own pass over the documents, which are never shuffled. Shingles are weighted over the
-    whole benchmark, so the matches don't depend on the number of shards.
+    The benchmark has `item_id` and `text`. Its `unsearched_items` match nothing, and are logged.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_of(benchmark).alias("text"))
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 8)).first()[0]
-    n_shards = ceil((n_bytes or 1) / shard_bytes)
-    whole = _shared_shingles(items, shingle_words) if n_shards > 1 else None
+    worded = store(_worded_items(benchmark, matching.shingle_words)).rows
+    lengths = dict(worded.groupBy("item_words").count().collect())
+    searched = {length: count for length, count in lengths.items() if length >= matching.min_words}
+    if n_short := sum(lengths.values()) - sum(searched.values()):
+        logger.warning("%d benchmark items are too short to be searched for", n_short)
+    items = worded.where(F.col("item_words") >= matching.min_words)
+    profile = docs.sparkSession.sparkContext.broadcast(_profile(items, searched, matching))
+    printed = store(_fingerprinted(items, profile).withColumn("item", F.monotonically_increasing_id()))
+    passages = store(_passages(docs, profile).withColumn("passage", F.monotonically_increasing_id()))
+    candidates = (
+        _within_radius(passages.rows, printed.rows, matching)
+        .join(passages.rows.drop("windows"), "passage")
+        .join(printed.lookup.selectExpr("item", "item_id", "words AS wanted"), "item")
+    )
+    verified = _verified(candidates, profile).where(F.col("similarity") >= matching.min_similarity)
+    window = ["first_word", "n_words", "distance", "similarity"]
+    best = F.min(F.struct(-F.col("similarity"), *window)).alias("best")
+    found = verified.groupBy(*DOCUMENT_KEY, "item_id").agg(best)
+    return found.select(*DOCUMENT_KEY, "item_id", *(f"best.{name}" for name in window))
 
-    def leaks_of(shard: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64(*items), F.lit(n_shards)) == shard).toArrow()
-        item_texts = chosen["text"].combine_chunks()
-        index = BenchmarkIndex(item_texts, shingle_words, radius, min_similarity, whole)
-        shared = docs.sparkSession.sparkContext.broadcast((index, chosen["item_id"].to_pylist()))
-        schema = f"doc_id bigint, text_hash bigint, {_MATCH}"
-        return map_texts(keyed_texts(docs), lambda batch: _best(batch, *shared.value), schema)
 
-    return union_all(map(leaks_of, range(n_shards)))
+def unsearched_items(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """The `item_id` and `item_words` of the items that are too short, null and empty ones too."""
+    worded = _worded_items(benchmark, matching.shingle_words).select("item_id", "item_words")
+    return worded.where(F.col("item_words") < matching.min_words)
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Per document: `doc_id`, whether it is `contaminated`, by `n_items`, and its closest match."""
     closest = F.min(F.struct(-F.col("similarity"), "item_id", "first_word", "similarity"))
-    found = leaks.groupBy(*DOCUMENT_KEY).agg(
-        F.size(F.collect_set(F.struct("item_id"))).alias("n_items"), closest.alias("closest")
-    )
+    found = leaks.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("n_items"), closest.alias("closest"))
     return join_findings(texts(docs), store(found).lookup, "left").selectExpr(
         "doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -89,30 +119,151 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return join_findings(docs, leaking.lookup, "left_anti")
 
 
-def _shared_shingles(items: DataFrame, shingle_words: int) -> Holders:
-    """The shingles of two or more items. Any other has the top weight, and needn't be listed."""
+def _worded_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    def split(batch: pa.RecordBatch) -> Columns:
+        words, offsets = hashed_words(batch["text"])
+        items = np.split(words, offsets[1:-1])
+        return {
+            "item_id": batch["item_id"],
+            "item_words": np.diff(offsets),
+            "words": [item.view(np.int64) for item in items],
+            "shingles": [shingles_of(item, shingle_words).view(np.int64) for item in items],
+        }
+
+    items = benchmark.select(F.col("item_id").cast("bigint"), text_of(benchmark).alias("text"))
+    schema = "item_id bigint, item_words bigint, words array<bigint>, shingles array<bigint>"
+    return map_texts(items, split, schema)
+
+
+def _profile(items: DataFrame, lengths: dict[int, int], matching: Matching) -> BenchmarkProfile:
+    """Fewer than `MAX_RARITY` times the words and shingles of an average item can be common."""
+    n_items, n_words = sum(lengths.values()), sum(length * n for length, n in lengths.items())
+    held = items.select(F.explode(F.array_union("words", "shingles")).alias("hash"))
+    common = held.groupBy("hash").count().where(F.col("count") > max(1, n_items / MAX_RARITY))
+    hashes, holders = _arrays(common)
+    order = np.argsort(hashes.view(np.uint64))
+
+    n_bits = min(64 << (_SIEVE_BITS_PER_SHINGLE * n_words // 64).bit_length(), MAX_SIEVE_BITS)
+    slots = items.selectExpr(f"explode(transform(shingles, hash -> hash & {n_bits - 1})) AS slot")
+    bits = F.expr("bit_or(shiftleft(1L, int(slot & 63)))")
+    places, values = _arrays(slots.groupBy(F.shiftright("slot", 6)).agg(bits))
+    sieve = np.zeros(n_bits // 64, "<i8")
+    sieve[places] = values
+    return BenchmarkProfile(
+        matching.shingle_words,
+        matching.min_similarity,
+        n_items,
+        item_lengths=np.array(sorted(lengths), np.int64),
+        common=hashes.view(np.uint64)[order],
+        holders=holders[order],
+        sieve=sieve.view(np.uint8),
+    )
+
+
+def _fingerprinted(items: DataFrame, profile: Broadcast) -> DataFrame:
+    def fingerprint(batch: pa.RecordBatch) -> Columns:
+        prints = [profile.value.fingerprint(_unsigned(words)) for words in batch["words"]]
+        columns = dict(zip(batch.column_names, batch.columns))
+        return {**columns, "fingerprint": np.concatenate(prints).view(np.int64)}
+
+    schema = "item_id bigint, item_words bigint, words array<bigint>, fingerprint bigint"
+    return map_partitions(items.drop("shingles"), lambda batches: map(fingerprint, batches), schema)
+
+
+def _passages(docs: DataFrame, profile: Broadcast) -> DataFrame:
+    """The stretches of text that may hold a leak, with their words and fingerprinted windows."""
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        words, offsets = hashed_words(batch["text"])
+        nothing = [offsets[:0], offsets[:0], words[:0]]
+        parts = zip(nothing, *profile.value.windows(words, offsets))
+        starts, lengths, prints = map(np.concatenate, parts)
+        order = np.argsort(starts, kind="stable")
+        starts, lengths, prints = starts[order], lengths[order], prints[order].view(np.int64)
+        rows = np.searchsorted(offsets, starts, "right") - 1
+        is_first = run_starts(rows, (starts - offsets[rows]) // _PASSAGE_STARTS)
+        firsts, begins = np.flatnonzero(is_first), starts[is_first]
+        ends = np.maximum.reduceat(np.minimum(starts + lengths, offsets[rows + 1]), firsts)
+        windows = pa.StructArray.from_arrays(
+            [starts - begins[np.cumsum(is_first) - 1], lengths, prints],
+            ["start", "item_words", "fingerprint"],
+        )
+        bounds = np.append(firsts, len(starts)).astype(np.int32)
+        return {
+            **{name: batch[name].take(rows[firsts]) for name in DOCUMENT_KEY},
+            "first_word": begins - offsets[rows[firsts]],
+            "words": [words[begin:end].view(np.int64) for begin, end in zip(begins, ends)],
+            "windows": pa.ListArray.from_arrays(bounds, windows),
+        }
+
+    schema = (
+        "doc_id bigint, text_hash bigint, first_word bigint, words array<bigint>,"
+        " windows array<struct<start: bigint, item_words: bigint, fingerprint: bigint>>"
+    )
+    return map_texts(keyed_texts(docs), cut, schema)
+
+
+def _within_radius(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Per `passage` and `item`, the `start` and `distance` of all its windows `near` that item.
+
+    An item is listed under every value that one of its blocks can take within the radius.
+    """
+
+    def key(block: int, flip: Column | int = 0) -> Column:
+        value = F.col("fingerprint").bitwiseAND(_signed(block)).bitwiseXOR(flip)
+        return F.xxhash64("item_words", F.lit(_signed(block)), value)
+
+    def keys_near(block: int) -> Column:
+        flips = ", ".join(f"{_signed(flip)}L" for flip in matching.flips(block))
+        return F.transform(F.expr(f"array({flips})"), lambda flip: key(block, flip))
+
+    listed = items.select(
+        "item",
+        F.col("item_words").alias("length"),
+        F.col("fingerprint").alias("item_print"),
+        F.explode(F.concat(*map(keys_near, matching.blocks))).alias("key"),
+    )
+    probes = passages.select("passage", F.inline("windows")).withColumn(
+        "key", F.stack(F.lit(len(matching.blocks)), *map(key, matching.blocks))
+    )
+    return (
+        probes.join(store(listed).lookup, "key")
+        .withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))
+        .where(f"item_words = length AND distance <= {matching.radius}")
+        .groupBy("passage", "item")
+        .agg(F.sort_array(F.collect_set(F.struct("start", "distance"))).alias("near"))
+    )
+
+
+def _verified(candidates: DataFrame, profile: Broadcast) -> DataFrame:
+    """The first of each candidate's most similar windows."""
+
+    def best_window(first_word: int, passage: np.ndarray, item: np.ndarray, near: list) -> tuple:
+        similarities = list(profile.value.similarities(passage, (w["start"] for w in near), item))
+        start, distance = near[np.argmax(similarities)].values()
+        return first_word + start, min(len(item), len(passage)), distance, max(similarities)
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            words = (map(_unsigned, batch[name]) for name in ("words", "wanted"))
+            best = map(best_window, batch["first_word"].to_pylist(), *words, batch["near"].to_pylist())
+            keys = {name: batch[name] for name in (*DOCUMENT_KEY, "item_id")}
+            yield {**keys, **as_columns(("first_word", "n_words", "distance", "similarity"), best)}
+
+    schema = (
+        "doc_id bigint, text_hash bigint, item_id bigint,"
+        " first_word bigint, n_words int, distance int, similarity double"
+    )
+    return map_partitions(candidates, verify, schema)
+
 
-    def count(batch: pa.RecordBatch) -> Columns:
-        n_items, shingles, counts = count_holders(batch["text"], shingle_words)
-        # The row without a shingle counts the items themselves.
-        return {"shingle": [None, *shingles.view(np.int64).tolist()], "n": np.append(n_items, counts)}
+def _arrays(rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.toArrow().columns]
 
-    counted = map_texts(items, count, "shingle bigint, n bigint")
-    sums = counted.groupBy("shingle").agg(F.sum("n").alias("n"))
-    table = sums.where("shingle IS NULL OR n > 1").toArrow()
-    [n_items] = table.filter(table["shingle"].is_null())["n"].to_pylist()
-    shared = table.drop_null()
-    return Holders(n_items, shared["shingle"].to_numpy().view(np.uint64), shared["n"].to_numpy())
 
+def _unsigned(hashes: pa.ListScalar) -> np.ndarray:
+    return hashes.values.to_numpy().view(np.uint64)
 
-def _best(batch: pa.RecordBatch, index: BenchmarkIndex, item_ids: list[int]) -> Columns:
-    def rank(match: Match) -> tuple[float, int]:
-        return -match.similarity, match.first_word
 
-    best: dict[tuple[int, int], Match] = {}
-    for match in index.search(batch["text"]):
-        best[match.row, match.item] = min(best.get((match.row, match.item), match), match, key=rank)
-    columns = as_columns(Match._fields, best.values())
-    rows = pa.array(columns["row"], pa.int32())
-    keys = {name: batch[name].take(rows) for name in DOCUMENT_KEY}
-    return {**keys, **columns, "item_id": [item_ids[item] for item in columns["item"]]}
+def _signed(bits: int) -> int:
+    return bits - (bits >> 63 << 64)

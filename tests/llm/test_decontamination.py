@@ -5,12 +5,13 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from shiftledger.llm.benchmark_index import BenchmarkIndex
+from shiftledger.llm import decontamination, queries
+from shiftledger.llm.corpus import read_table
 from shiftledger.llm.decontamination import (
-    RADIUS,
+    Matching,
     contamination_report,
     drop_contaminated,
     find_leaks,
@@ -28,25 +29,35 @@ def altered(text, at):
     return " ".join(parts)
 
 
-def brute_force(texts, items, threshold):
-    def shingles(text):
-        found = re.findall(r"[^\W_]+", text.lower())
-        return [tuple(found[i : i + 5]) for i in range(len(found) - 4)]
+def brute_force(texts, items, matching):
+    """Every window that is similar enough to an item, with the distance of their fingerprints."""
 
-    wanted = [shingles(item) for item in items]
-    holders = Counter(shingle for item in wanted for shingle in set(item))
+    def split(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def shingles(found):
+        return Counter(zip(*(found[skip:] for skip in range(matching.shingle_words))))
+
+    wanted = list(map(split, items))
+    holders = Counter(feature for item in wanted for feature in {*item, *shingles(item)})
 
     def weight(counts):
-        rarities = {shingle: len(items) / max(holders[shingle], 1) for shingle in counts}
-        return sum(n * round(4 * math.log2(1 + rarities[s])) for s, n in counts.items())
+        rarities = {feature: len(items) / max(holders[feature], 1) for feature in counts}
+        return sum(n * round(4 * math.log2(1 + rarities[f])) for f, n in counts.items())
 
-    for row, text in enumerate(map(shingles, texts)):
+    def fingerprint(found):
+        votes = [(xxh3_64_intdigest(word.encode()), weight({word: 1})) for word in found]
+        return np.array([sum(w if h >> bit & 1 else -w for h, w in votes) > 0 for bit in range(64)])
+
+    for row, text in enumerate(map(split, texts)):
         for number, item in enumerate(wanted):
-            for start in range(max(len(text) - len(item), 0) + 1) if set(text) & set(item) else ():
-                window, own = Counter(text[start : start + len(item)]), Counter(item)
-                similarity = weight(window & own) / weight(window | own)
-                if similarity >= threshold:
-                    yield row, number, start, similarity
+            own = shingles(item)
+            for start in range(max(len(text) - len(item), 0) + 1) if shingles(text) & own else ():
+                window = text[start : start + len(item)]
+                similarity = weight(shingles(window) & own) / weight(shingles(window) | own)
+                if similarity >= matching.min_similarity:
+                    distance = int((fingerprint(window) != fingerprint(item)).sum())
+                    yield row, number, start, len(window), distance, similarity
 
 
 def test_window_fingerprints_are_weighted_majorities():
@@ -62,20 +73,43 @@ def test_window_fingerprints_are_weighted_majorities():
     assert window_fingerprints(hashes, weights, starts, 7).tolist() == list(map(plain, starts))
 
 
-def test_the_index_finds_all_similar_windows_within_the_radius():
-    texts = [f"{prose(i, 9)} {altered(item, 7 * i)} {prose(-i, 9)}" for i, item in enumerate(ITEMS)]
+@pytest.mark.parametrize("matching", [Matching(), Matching(radius=0), Matching(5, 0.5, 17, 5)])
+def test_the_join_finds_all_similar_windows_within_the_radius(spark, matching):
+    texts = [f"{prose(i, 250)} {altered(item, 7 * i)} {prose(-i, 9)}" for i, item in enumerate(ITEMS)]
     texts += [ITEMS[3], "", ITEMS[8][:90], ITEMS[8][90:], f"{ITEMS[0]} {ITEMS[0]}"]
     texts += [" ".join(item.split()[i % 3 : -1]) for i, item in enumerate(ITEMS)]
+    near = (match for match in brute_force(texts, ITEMS, matching) if match[4] <= matching.radius)
+    best = {match[:2]: match for match in sorted(near, key=lambda match: (match[5], -match[2]))}
+    items = spark.createDataFrame(list(enumerate(ITEMS)), "item_id bigint, text string")
+    leaks = find_leaks(documents(spark, list(enumerate(texts))), items, matching)
+    assert bag(leaks.drop("text_hash")) == Counter(best.values())
+
+
+def test_the_blocks_make_under_one_percent_of_random_fingerprints_candidates():
+    matching = Matching()
+    assert sum(len(matching.flips(block)) / 2 ** block.bit_count() for block in matching.blocks) < 0.01
+
+
+def test_nine_in_ten_sample_items_are_found_after_any_edit_of_one_word(spark, samples):
+    items = read_table(spark, f"{samples}/sf0.1", "benchmark")
+    rows = []
+    for item_id, text in items.collect():
+        parts = text.split()
+        before, (word, *after) = parts[: len(parts) // 2], parts[len(parts) // 2 :]
+        for edit, middle in enumerate((["changed"], [], ["inserted", word])):
+            rows.append((3 * item_id + edit, " ".join([prose(edit), *before, *middle, *after, prose(9)])))
+    leaks = find_leaks(documents(spark, rows), items).where("doc_id div 3 = item_id")
+    found = bag(leaks.selectExpr("doc_id % 3"))
+    assert len(found) == 3 and min(found.values()) >= 0.9 * len(rows) / 3
 
-    def search(radius, threshold):
-        return sorted(BenchmarkIndex(pa.array(ITEMS), 5, radius, threshold).search(pa.array(texts)))
 
-    unlimited = search(64, 0.5)
-    found = [(match.row, match.item, match.first_word, match.similarity) for match in unlimited]
-    assert found == sorted(brute_force(texts, ITEMS, 0.5))
-    for radius in (0, 5, 12, RADIUS):
-        assert search(radius, 0.5) == [match for match in unlimited if match.distance <= radius]
-    assert {match[:2] for match in search(RADIUS, 0.8)} == {match[:2] for match in search(64, 0.8)}
+def test_a_short_item_is_matched_or_else_counted(spark, tmp_path, caplog):
+    rows = [(1, f"{prose(1)} Four made-up words! {prose(2)}"), (2, "made up words and one more")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    benchmark(spark, ["four made up words"]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    report = queries.benchmark_leaks(spark, str(tmp_path))
+    assert bag(report, "doc_id", "item_id", "n_unsearched_items") == {(1, 0, 3): 1, (2, None, 3): 1}
+    assert "3 benchmark items are too short" in caplog.text
 
 
 def benchmark(spark, items=ITEMS):
@@ -93,7 +127,7 @@ def test_leaks_are_reported_and_dropped(either_plan):
     ]
     clean = [(5, f"{STOCK_PHRASE} {prose(5)}"), (6, ITEMS[22][:300]), (1, prose(1)), *odd_rows()]
     docs = documents(either_plan, leaking + clean)
-    leaks = find_leaks(docs, benchmark(either_plan), shard_bytes=4000)
+    leaks = find_leaks(docs, benchmark(either_plan))
 
     report = contamination_report(docs, leaks).collect()
     found = {row.doc_id: row[2:5] for row in report if row.contaminated}
@@ -105,17 +139,22 @@ def test_leaks_are_reported_and_dropped(either_plan):
 def test_a_document_shorter_than_an_item_is_compared_whole(spark):
     item = [f"word{i}" for i in range(59)]
     docs = documents(spark, [(1, " ".join(item[:-1])), (2, " ".join(item[:47]))])
-    leaks = find_leaks(docs, benchmark(spark, [" ".join(item)]))
+    leaks = find_leaks(docs, benchmark(spark, [" ".join(item)]), Matching(5, 0.8, 17, 5))
     assert bag(leaks, "doc_id", "first_word", "n_words", "similarity") == {(1, 0, 58, 54 / 55): 1}
     assert bag(drop_contaminated(docs, leaks), "doc_id") == {(2,): 1}
 
 
-def test_matches_do_not_depend_on_the_number_of_shards(spark):
+def test_a_large_benchmark_gives_the_same_matches_in_one_pass(spark, shuffling, monkeypatch):
     rows = [(i, f"{STOCK_PHRASE} {altered(item, 3 * i)}") for i, item in enumerate(ITEMS)]
-    docs, items = documents(spark, rows), benchmark(spark)
-    whole = bag(find_leaks(docs, items))
+    whole = bag(find_leaks(documents(spark, rows), benchmark(spark)))
     assert any(similarity < 1 for *_, similarity in whole)
-    assert bag(find_leaks(docs, items, shard_bytes=2000)) == whole
+    # As with very many items, nothing is broadcast and the sieve is full.
+    monkeypatch.setattr(decontamination, "MAX_SIEVE_BITS", 64)
+    n_read = shuffling.sparkContext.accumulator(0)
+    counted = shuffling.sparkContext.parallelize(rows, 3).map(lambda row: n_read.add(1) or row)
+    docs = shuffling.createDataFrame(counted, "doc_id bigint, text string")
+    assert bag(find_leaks(docs, benchmark(shuffling))) == whole
+    assert n_read.value == len(rows)
 
 
 @pytest.mark.parametrize("empty", ["documents", "benchmark"])
