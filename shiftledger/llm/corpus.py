@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftledger.operators.skew import SaltedKey
 from shiftledger.sources import files
 from shiftledger.sources.scratch import new_folder
 
@@ -57,12 +58,28 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def tidy_session(spark: SparkSession) -> SparkSession:
+    """A session like this one, but which frees the shuffle files of each action when that ends."""
+    tidy = spark.newSession()
+    inherited = tidy.conf.getAll
+    for name, value in spark.conf.getAll.items():
+        if inherited.get(name) != value:
+            tidy.conf.set(name, value)
+    tidy.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return tidy
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows in the shared folder, where they outlive executors and have a measured size."""
 
     rows: DataFrame
     n_bytes: int
+    folder: str
+
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The same rows for use in another session."""
+        return spark.read.schema(self.rows.schema).parquet(self.folder)
 
     @property
     def is_small(self) -> bool:
@@ -80,4 +97,25 @@ def store(rows: DataFrame) -> Stored:
     spark = rows.sparkSession
     folder = new_folder(spark, "corpus")
     rows.write.parquet(folder)
-    return Stored(spark.read.schema(rows.schema).parquet(folder), files.size(spark, folder))
+    return Stored(spark.read.schema(rows.schema).parquet(folder), files.size(spark, folder), folder)
+
+
+def distinct_texts(docs: DataFrame, *more: str) -> DataFrame:
+    """Each `text` once, with its `text_hash` and the least value of any further columns.
+
+    Only the texts that are repeated are brought together, each of them once per task.
+    """
+    rows = keyed_texts(docs, *(docs[name] for name in more))
+    repeated = store(rows.groupBy("text_hash").count().where("count > 1"))
+    marked = join_by_text(rows, repeated, "left")
+    copies = marked.where("count > 1").groupBy("text_hash", "text")
+    once = copies.agg(F.max("count"), *(F.min(name).alias(name) for name in more))
+    columns = ["text_hash", "text", *more]
+    return marked.where("count IS NULL").select(*columns).union(once.select(*columns))
+
+
+def join_by_text(rows: DataFrame, facts: Stored, how: str) -> DataFrame:
+    """Join `keyed_texts` to one row per `text_hash`. A text with very many copies is spread out."""
+    if facts.is_small:
+        return rows.join(facts.lookup, "text_hash", how)
+    return SaltedKey(rows, "text_hash", "doc_id").join(rows, facts.rows, how)

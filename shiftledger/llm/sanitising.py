@@ -1,10 +1,4 @@
-"""Masking personal data, together with the terms from which a reader could infer it again.
-
-The measure is that of Sánchez and Batet, "C-sanitized: a privacy model for document redaction and
-sanitization" (2016). An entity c carries the information -log p(c), and a term t gives away
-log(p(c, t) / (p(c) p(t))) of it. Their ratio is the term's disclosure, which is 1 if the term occurs
-only in documents that mention the entity. The probabilities are shares of all documents.
-"""
+"""Masking personal data, together with the terms from which a reader could infer it again."""
 
 from __future__ import annotations
 
@@ -19,10 +13,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shiftledger.llm.batches import Columns, as_columns, map_texts
-from shiftledger.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, store, texts
+from shiftledger.llm.corpus import distinct_texts, join_by_text, keyed_texts, store
+from shiftledger.llm.disclosure import Disclosures, measure_disclosures
 from shiftledger.llm.identifiers import Span, entity_name, find_identifiers
 from shiftledger.operators.skew import join_summary
 
+# A generalised term keeps at most this many of its characters.
+MAX_STEM = 4
+
 _TERM = re.compile(r"\w+")
 
 
@@ -36,7 +34,7 @@ class Policy:
     broader: Mapping[str, str] = field(default_factory=dict)
     generalise_from: float = 0.8
     remove_from: float = 0.95
-    # A term and an entity that meet in fewer documents are taken to meet by chance.
+    # A term and an entity that meet in fewer distinct texts are taken to meet by chance.
     min_documents: int = 2
 
 
@@ -45,34 +43,29 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     Identifiers and protected terms become their kind in brackets. A term that discloses an entity
     is changed throughout each document that mentions it: `removed`, or `generalised` to the nearest
-    broader term that is safe, else to [term] or [number]. Documents that mention no entity stay as
+    broader term that is safe. Where the policy has none, that is a beginning which the corpus shows
+    to be safe, such as elm*, or else [term] or [number]. Documents that mention no entity stay as
     they are. Spans are listed by kind, then start, and those of different kinds may overlap. A null
-    text becomes an empty one, and repeated rows each count as a document.
+    text becomes an empty one. Copies and repeated rows are all sanitised, but are no evidence: each
+    distinct text counts once.
     """
 
     def rewrite(batch: pa.RecordBatch) -> Columns:
-        pairs = zip(batch["text"].to_pylist(), batch["disclosures"].to_pylist())
-        rows = (_sanitise_text(text, dict(terms or ()), policy) for text, terms in pairs)
+        pairs = zip(batch["text"].to_pylist(), batch["risks"].to_pylist())
+        rows = (_sanitise_text(text, dict(risks or ()), policy) for text, risks in pairs)
         return {"doc_id": batch["doc_id"], **as_columns(("text", "spans"), rows)}
 
-    contexts = store(mention_contexts(docs, policy)).rows
-    pairs = store(_pairs(docs, contexts, policy.min_documents, policy.generalise_from)).rows
-    measured = _disclosures(pairs, policy.min_documents)
-    risky = store(measured.where(F.col("disclosure") >= policy.generalise_from))
-    worst = (
-        pairs.join(risky.lookup, ["entity", "term"])
-        .groupBy(*DOCUMENT_KEY, "term")
-        .agg(F.max("disclosure").alias("disclosure"))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("map_from_entries(collect_list(struct(term, disclosure))) AS disclosures"))
-    )
-    marked = join_findings(texts(docs), store(worst).lookup, "left")
+    disclosures, terms = corpus_disclosures(docs, policy)
+    risks = _with_stems(store(disclosures.worst_per_text()).rows, terms, policy)
+    by_term = F.expr("map_from_entries(collect_list(struct(term, struct(disclosure, stem))))")
+    per_text = store(risks.groupBy("text_hash").agg(by_term.alias("risks")))
+    marked = join_by_text(keyed_texts(docs), per_text, "left")
     spans = "spans array<struct<kind: string, start: int, end: int>>"
     return map_texts(marked, rewrite, f"doc_id bigint, text string, {spans}")
 
 
-def mention_contexts(docs: DataFrame, policy: Policy) -> DataFrame:
-    """Per document with mentions: its `entities`, kept only as hashes, and all its other `terms`."""
+def mention_contexts(distinct: DataFrame, policy: Policy) -> DataFrame:
+    """Per distinct text with mentions: its `entities`, only as hashes, and all its other `terms`."""
 
     def gather(batch: pa.RecordBatch) -> Columns:
         rows = []
@@ -80,67 +73,52 @@ def mention_contexts(docs: DataFrame, policy: Policy) -> DataFrame:
             mentions, terms = _read(doc["text"], policy)
             if names := {entity_name(doc["text"], mention) for mention in mentions}:
                 entities = sorted(xxh3_128_digest(name.encode()) for name in names)
-                distinct = sorted({term[0].lower() for term in terms})
-                rows.append((doc["doc_id"], doc["text_hash"], entities, distinct))
-        return as_columns((*DOCUMENT_KEY, "entities", "terms"), rows)
+                rows.append((doc["text_hash"], entities, sorted({t[0].lower() for t in terms})))
+        return as_columns(("text_hash", "entities", "terms"), rows)
 
-    schema = "doc_id bigint, text_hash bigint, entities array<binary>, terms array<string>"
-    return map_texts(keyed_texts(docs), gather, schema)
+    schema = "text_hash bigint, entities array<binary>, terms array<string>"
+    return map_texts(distinct, gather, schema)
 
 
-def term_disclosures(docs: DataFrame, contexts: DataFrame, min_documents: int) -> DataFrame:
-    """The `disclosure` of each `entity` by each `term`; 0 if every document mentions the entity."""
-    return _disclosures(_pairs(docs, contexts, min_documents, float("-inf")), min_documents)
+def corpus_disclosures(docs: DataFrame, policy: Policy) -> tuple[Disclosures, DataFrame]:
+    """The disclosures that a policy acts on, and the `n_term` texts of each `term` in several."""
+    distinct = distinct_texts(docs)
+    terms = store(
+        map_texts(distinct.select("text"), _count_terms, "term string, n_documents bigint")
+        .groupBy("term")
+        .agg(F.sum("n_documents").alias("n_term"))
+        .where("n_term > 1 OR term IS NULL")
+    ).rows
+    n_texts = terms.where("term IS NULL").agg(F.sum("n_term")).first()[0] or 0
+    contexts = store(mention_contexts(distinct, policy)).rows
+    limits = policy.min_documents, policy.generalise_from
+    return measure_disclosures(contexts, terms, n_texts, *limits), terms
 
 
-def _pairs(docs: DataFrame, contexts: DataFrame, min_documents: int, threshold: float) -> DataFrame:
-    """Each document's pairs of `entity` and `term`, less those that can't reach the threshold.
+def _with_stems(risks: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """Add `stem`: a term's longest beginning that so many texts share that it discloses nothing.
 
-    A pair meets at most in all documents of its entity. That rules out rare entities, and terms in
-    more than n_entity * exp((1 - threshold) * information) documents, before any pair is formed.
+    At least as many texts have a word with some beginning as have its commonest such word.
     """
-    mentioned = contexts.select(*DOCUMENT_KEY, F.explode("entities").alias("entity"))
-    information = F.log(docs.count() / F.col("n_entity"))
-    # Rounded up with room to spare, so that no rounding error loses a pair.
-    most = F.col("n_entity") * F.pow(F.exp(information), 1 - threshold) + 1
-    entities = (
-        mentioned.groupBy("entity")
-        .agg(F.count("*").alias("n_entity"))
-        .where(F.col("n_entity") >= min_documents)
-        .withColumns({"information": information, "max_n_term": F.nanvl(most, F.col("n_entity"))})
-    )
-    copies = mentioned.groupBy(*DOCUMENT_KEY, "entity").agg(F.count("*").alias("n_copies"))
-    mentions = store(join_summary(copies, entities, ["entity"], "inner")).rows
-    limits = mentions.groupBy(*DOCUMENT_KEY).agg(F.max("max_n_term").alias("max_n_term"))
-    held = (
-        join_summary(contexts.drop("entities"), limits, DOCUMENT_KEY, "inner")
-        .dropDuplicates(list(DOCUMENT_KEY))
-        .select(*DOCUMENT_KEY, "max_n_term", F.explode("terms").alias("term"))
+    beginnings = F.expr(
+        f"explode(transform(sequence(1, least(length(term), {MAX_STEM})), n -> left(term, n)))"
     )
-    terms = (
-        map_texts(texts(docs), _count_terms, "term string, n_documents bigint")
-        .groupBy("term")
-        .agg(F.sum("n_documents").alias("n_term"))
-    )
-    is_rare = "n_term IS NULL OR n_term <= max_n_term"
-    rare = join_summary(held, terms, ["term"]).where(is_rare).drop("max_n_term")
-    return join_summary(rare, mentions, DOCUMENT_KEY, "inner").where(is_rare).drop("max_n_term")
-
-
-def _disclosures(pairs: DataFrame, min_documents: int) -> DataFrame:
-    counted = (
-        pairs.groupBy("entity", "term", "information", "n_term")
-        .agg(F.sum("n_copies").alias("n_both"))
-        .where(F.col("n_both") >= min_documents)
+    to_generalise = risks.where(F.col("disclosure") < policy.remove_from)
+    (least_needed,) = to_generalise.agg(F.min("max_n_term")).first()
+    frequent = terms.where(F.col("n_term") > least_needed).withColumn("stem", beginnings)
+    shares = frequent.groupBy("stem").agg(F.max("n_term").alias("n_stem"))
+    stems = (
+        join_summary(to_generalise.withColumn("stem", beginnings), shares, ["stem"], "inner")
+        .where("n_stem > max_n_term AND stem != term")
+        .groupBy("text_hash", "term")
+        .agg(F.max("stem").alias("stem"))
     )
-    # A term that touches an identifier is part of a longer word elsewhere, and is counted too low.
-    certainty = F.col("n_both") / F.greatest("n_term", "n_both")
-    disclosure = F.coalesce(1 + F.try_divide(F.log(certainty), F.col("information")), F.lit(0.0))
-    return counted.select("entity", "term", disclosure.alias("disclosure"))
+    return risks.join(stems, ["text_hash", "term"], "left")
 
 
 def _count_terms(batch: pa.RecordBatch) -> Columns:
-    counts: Counter[str] = Counter()
+    """The row without a term counts the texts themselves."""
+    counts: Counter[str | None] = Counter({None: len(batch)})
     for text in batch["text"].to_pylist():
         counts.update(set(map(str.lower, _TERM.findall(text))))
     return {"term": list(counts), "n_documents": list(counts.values())}
@@ -162,12 +140,12 @@ def _read(text: str, policy: Policy) -> tuple[list[Span], list[re.Match]]:
     return mentions, terms
 
 
-def _sanitise_text(text: str, risks: Mapping[str, float], policy: Policy) -> tuple[str, list[Span]]:
+def _sanitise_text(text: str, risks: Mapping[str, dict], policy: Policy) -> tuple[str, list[Span]]:
     mentions, terms = _read(text, policy)
     generalised, removed = {}, {}
     for found in terms if risks else ():
         term = found[0].lower()
-        if term in risks and risks[term] >= policy.remove_from:
+        if term in risks and risks[term]["disclosure"] >= policy.remove_from:
             removed[Span("removed", *found.span())] = ""
         elif term in risks:
             generalised[Span("generalised", *found.span())] = _generalise(term, risks, policy)
@@ -180,12 +158,14 @@ def _sanitise_text(text: str, risks: Mapping[str, float], policy: Policy) -> tup
     return "".join([*pieces, text[position:]]), list(changes)
 
 
-def _generalise(term: str, risks: Collection[str], policy: Policy) -> str:
+def _generalise(term: str, risks: Mapping[str, dict], policy: Policy) -> str:
     tried = [term]
     while (broader := policy.broader.get(tried[-1])) and broader not in tried:
         if broader not in risks and broader not in policy.protected_terms:
             return broader
         tried.append(broader)
+    if stem := risks[term]["stem"]:
+        return f"{stem}*"
     return "[number]" if term.isdigit() else "[term]"
 
 

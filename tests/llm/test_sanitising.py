@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shiftledger.llm import queries
+from shiftledger.llm import disclosure, queries
 from shiftledger.llm.identifiers import find_identifiers
-from shiftledger.llm.sanitising import Policy, mention_contexts, sanitise, term_disclosures
+from shiftledger.llm.sanitising import Policy, corpus_disclosures, sanitise
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 PATTERNS = {
@@ -65,7 +65,7 @@ def town_corpus():
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     docs = documents(spark, town_corpus())
-    measured = term_disclosures(docs, mention_contexts(docs, Policy()), 2)
+    measured = corpus_disclosures(docs, Policy(generalise_from=-math.inf))[0].by_entity_and_term()
     expected = {
         term: math.log((3 / 60) / (3 / 60 * n_term / 60)) / -math.log(3 / 60)
         for term, n_term in {"beekeeper": 3, "elmford": 4, "of": 58, "the": 60}.items()
@@ -86,7 +86,7 @@ def test_disclosing_terms_are_removed_or_generalised(either_plan):
 def test_terms_disclose_at_any_distance_from_the_mention(either_plan):
     filler = "the end " * 40
     far = [(60, f"ann@example.invalid {filler}beekeeper")]
-    far += [(None, f"falconer {filler}bob@example.invalid")] * 2
+    far += [(None, f"{job} {filler}bob@example.invalid") for job in ("falconer", "Falconer")]
     result = sanitise(documents(either_plan, town_corpus() + far))
     assert bag(result.where("doc_id IS NULL OR doc_id = 60"), "text") == {
         (f"[email] {filler}",): 1,
@@ -94,7 +94,30 @@ def test_terms_disclose_at_any_distance_from_the_mention(either_plan):
     }
 
 
-def test_changed_terms_are_those_of_counting_every_pair(spark):
+def test_copying_documents_changes_no_span(either_plan):
+    rows = town_corpus()
+    copies = [rows[0], rows[4], *((100 + i, rows[i % 5][1]) for i in range(200))]
+    before, after = (sanitise(documents(either_plan, table)) for table in (rows, rows + copies))
+    assert {repr(row[1:]) for row in after.collect()} == {repr(row[1:]) for row in before.collect()}
+
+
+def test_the_corpus_supplies_a_safe_beginning_where_the_policy_has_no_broader_term(spark):
+    rows = town_corpus() + [(100 + i, f"an elmwood table{i}") for i in range(9)]
+    (first,) = sanitise(documents(spark, rows)).where("doc_id = 0").collect()
+    assert first.text == "the  [email] of elm* wrote0"
+
+
+def test_two_long_contact_lists_make_a_few_pairs(spark):
+    lines = [f"name{i} person{i}@example.invalid" for i in range(20_000)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(lines[1:])), *((i, prose(i)) for i in range(3, 30))]
+    docs = documents(spark, rows)
+    assert corpus_disclosures(docs, Policy())[0].pairs.count() == 2
+    (first,) = sanitise(docs).where("doc_id = 1").collect()
+    assert first.text == "name0" + "\n".join([" [email]"] * len(lines))
+
+
+def test_changed_terms_are_those_of_counting_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(disclosure, "TILE_CLASSES", 1)
     mails = [{f"a{i % 40}@x.invalid", f"b{i % 7}@x.invalid"} if i < 70 else set() for i in range(150)]
     terms = [set(re.findall(r"\w+", prose(i, 120))) for i in range(150)]
     counts = Counter(name for names in mails + terms for name in names)
@@ -112,8 +135,8 @@ def test_changed_terms_are_those_of_counting_every_pair(spark):
 
 
 def test_listed_terms_are_protected_too(spark):
-    rows = [(i, f"the Gloompox needs zorbamol{'' if i < 3 else i}") for i in range(4)]
-    rows += [(4, "the zorbamol"), *((i, "the cat needs food") for i in range(5, 60))]
+    rows = [(i, f"the Gloompox needs zorbamol{'!' * i if i < 3 else i}") for i in range(4)]
+    rows += [(4, "the zorbamol"), *((i, f"the cat needs food{i}") for i in range(5, 60))]
     policy = Policy({"gloompox"}, broader={"zorbamol": "zorbamol"})
     texts = dict(sanitise(documents(spark, rows), policy).select("doc_id", "text").collect())
     assert (texts[0], texts[3]) == ("the [protected] needs [term]", "the [protected] needs zorbamol3")
@@ -134,5 +157,5 @@ def test_the_query_lists_overlapping_spans_in_code_points(spark, tmp_path):
     listed = "email:19:43,ip:19:27,card:3:16,phone:2:16"
     digest = hashlib.sha256(listed.encode()).hexdigest()
     assert queries.personal_data(spark, str(tmp_path)).collect() == [
-        (1, 1, 1, 1, 1, digest, listed, 0, 0)
+        (1, 1, 1, 1, 1, digest, listed, 0, 0, "😀 [phone] x [email] 1.2.3.999")
     ]
