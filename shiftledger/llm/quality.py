@@ -12,7 +12,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftledger.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, store, text_of, texts
+from shiftledger.llm.corpus import (
+    DOCUMENT_KEY,
+    distinct_texts,
+    join_findings,
+    keyed_texts,
+    store,
+    text_of,
+)
 from shiftledger.llm.text_measures import (
     count_duplicate_lines,
     count_symbols,
@@ -35,9 +42,13 @@ _RESOLUTION = 1e-4
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Stored rows of `bucket` and the log `ratio` of its trusted over its raw probability."""
+    """Stored rows of `bucket` and the log `ratio` of its trusted over its raw probability.
+
+    `languages` tells for the hash of each `lang` whether it `is_modelled`, by having trusted text.
+    """
 
     ratios: DataFrame
+    languages: DataFrame
     n_buckets: int
 
     def attach(self, rows: DataFrame, ngram: Column, name: str) -> DataFrame:
@@ -50,26 +61,14 @@ class QualityModel:
 def labelled_corpus(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts to fit on, of which those labelled with `quality` 1 and not as `toxic` are trusted.
 
-    A text under several ids counts once, or its copies alone would make it look unlike trusted text.
+    A text counts once, under several ids or in repeated rows, or its copies alone would make it look
+    unlike trusted text. It is trusted if any of its copies is.
     """
-    good = labels.where("quality = 1 AND NOT toxic <=> 1").selectExpr("doc_id", "true AS is_good")
-    notable = store(
-        keyed_texts(docs)
-        .join(good, "doc_id", "left")
-        .groupBy("text_hash")
-        .agg(
-            F.min("doc_id").alias("first_id"),
-            F.bool_or("is_good").alias("is_trusted"),
-            F.count("*").alias("n_rows"),
-        )
-        .where("is_trusted OR n_rows > 1")
-    )
-    return (
-        keyed_texts(docs, docs["lang"])
-        .join(notable.lookup, "text_hash", "left")
-        .where("n_rows IS NULL OR doc_id <=> first_id")
-        .select("text", "lang", F.lit(True).alias("is_raw"), "is_trusted")
-    )
+    good = labels.where("quality = 1 AND NOT toxic <=> 1")
+    trusted = keyed_texts(docs).join(good, "doc_id", "left_semi").select("text_hash").distinct()
+    marks = store(trusted.withColumn("is_trusted", F.lit(True)))
+    marked = distinct_texts(docs, "lang").join(marks.lookup, "text_hash", "left")
+    return marked.select("text", "lang", F.lit(True).alias("is_raw"), "is_trusted")
 
 
 def paired_corpora(raw: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -90,12 +89,12 @@ def fit_quality_model(
     trusted words, every ratio is 0.
 
     A language without trusted text counts with the mean weight. N-grams peculiar to it are then
-    only raw, so its documents score low and, once those n-grams are frequent, are rejected whether
-    they are junk or not. To keep a language, give it some trusted text.
+    only raw, so its scores can't tell junk from prose, and the model gives no verdict on it.
     """
     texts_by_lang = corpus.withColumn("lang", F.xxhash64("lang"))
+    languages = _language_weights(texts_by_lang)
     ngrams = (
-        texts_by_lang.join(_language_weights(texts_by_lang), "lang")
+        texts_by_lang.join(languages, "lang")
         .select("is_raw", "is_trusted", "weight", words_of(text_of(corpus)).alias("words"))
         .select("is_raw", "is_trusted", "weight", with_next(F.col("words")))
         .select("*", F.stack(F.lit(2), *_ngram_hashes()).alias("ngram"))
@@ -107,7 +106,7 @@ def fit_quality_model(
     scale = counts.selectExpr("try_divide(sum(trusted), double(sum(raw * 1.0)))").first()[0] or 0
     ratio = F.log((F.col("trusted") + pseudo_count) / (F.col("raw") * scale + pseudo_count))
     whole = F.rint(ratio / _RESOLUTION).cast("bigint").alias("ratio")
-    return QualityModel(counts.select("bucket", whole), n_buckets)
+    return QualityModel(counts.select("bucket", whole), languages.drop("weight"), n_buckets)
 
 
 def _language_weights(corpus: DataFrame) -> DataFrame:
@@ -122,15 +121,16 @@ def _language_weights(corpus: DataFrame) -> DataFrame:
     own = F.expr("try_divide(nullif(trusted, 0), raw)")
     highest, mean = shares.rows.agg(F.max(own), F.expr("try_divide(sum(trusted), sum(raw))")).first()
     weight = F.ceil(F.coalesce(own, F.lit(mean or 1)) / (highest or mean or 1) / _RESOLUTION)
-    return shares.lookup.select("lang", weight.alias("weight"))
+    return shares.lookup.select("lang", weight.alias("weight"), F.expr("trusted > 0 AS is_modelled"))
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """Per document: `doc_id`, its measures, `base_failed`, `kept` and the model's `score`.
+    """Per document: `doc_id`, its measures, `base_failed`, `kept`, `score` and `is_modelled`.
 
     A document fails the base rules with under 10 words, as a null or empty one does, or with over
     20% of its words in repeated 5-word windows. Any other is kept if it scores `min_score` or more.
-    Every row is judged by its own text alone, so equal texts get equal verdicts.
+    In a language without trusted text it isn't modelled, and the base rules alone decide. Every row
+    is judged by its own `text` and `lang`, so equal rows get equal verdicts.
     """
     return _judge(docs, model, min_score).drop("text_hash")
 
@@ -148,8 +148,10 @@ def _judge(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
 
     A document's words stay in its task, which shuffles a single row for it.
     """
-    split = keyed_texts(docs).select(
+    keyed = keyed_texts(docs, F.xxhash64(docs["lang"]).alias("lang"))
+    split = keyed.join(model.languages, "lang", "left").select(
         *DOCUMENT_KEY,
+        F.expr("is_modelled IS TRUE AS is_modelled"),
         count_symbols(F.col("text")).cast("bigint").alias("n_symbols"),
         count_duplicate_lines(F.col("text")).cast("bigint").alias("n_dup_lines"),
         words_of(F.col("text")).alias("words"),
@@ -180,8 +182,9 @@ def _judge(docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
-        (~failed & (score >= min_score)).alias("kept"),
+        (~failed & ((score >= min_score) | ~F.col("is_modelled"))).alias("kept"),
         score.alias("score"),
+        "is_modelled",
     )
 
 

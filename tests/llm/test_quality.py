@@ -49,7 +49,7 @@ def test_measures_equal_plain_counting(spark):
     docs = documents(spark, rows)
     judged = judge_quality(docs, fit_quality_model(paired_corpora(docs, docs.limit(0))))
     measures = [(doc_id, *plain_measures(text)) for doc_id, text in rows]
-    assert bag(judged) == Counter((*row, not row[-1], 0.0) for row in measures)
+    assert bag(judged) == Counter((*row, not row[-1], 0.0, False) for row in measures)
 
 
 def test_scores_are_mean_log_likelihood_ratios(either_plan):
@@ -79,15 +79,26 @@ def test_scores_are_mean_log_likelihood_ratios(either_plan):
 
 
 @pytest.mark.parametrize("lang", ["other", None])
-def test_a_language_without_trusted_text_is_judged_by_that_of_the_others(spark, lang):
+def test_a_language_without_trusted_text_is_flagged_and_left_to_the_base_rules(spark, lang):
     # Made up for the test: prose like the trusted one, junk, and prose in words of its own.
     foreign = [" ".join(f"q{word}" for word in prose(i).split()) for i in range(20)]
     unlabelled = [*map(prose, range(60, 70)), *map(spam, range(20)), *foreign]
     rows = [(i, prose(i), "main") for i in range(60)]
     rows += [(i, text, lang) for i, text in enumerate(unlabelled, 60)]
+    rows += [(110, "too short", lang), (111, spam(0), "main")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     model = fit_quality_model(paired_corpora(docs, docs.where("doc_id < 40")))
-    assert {row.doc_id for row in judge_quality(docs, model).collect() if row.kept} == set(range(70))
+    judged = judge_quality(docs, model).collect()
+    assert {row.doc_id for row in judged if row.kept} == set(range(110))
+    assert {row.doc_id for row in judged if not row.is_modelled} == set(range(60, 111))
+    assert {row.doc_id for row in judged if row.score < -0.1} - {110} == {*range(70, 110), 111}
+
+
+def test_copies_and_repeated_rows_are_fitted_once(either_plan):
+    rows = [(1, prose(1)), (2, prose(2)), *[(3, prose(3))] * 300, *((i, prose(2)) for i in range(4, 99))]
+    labels = either_plan.createDataFrame([(50, 1, 0)] * 2, "doc_id bigint, quality int, toxic int")
+    corpus = bag(labelled_corpus(documents(either_plan, rows), labels), "text", "is_trusted")
+    assert corpus == {(prose(1), None): 1, (prose(2), True): 1, (prose(3), None): 1}
 
 
 def test_held_out_labels_are_predicted(spark, samples):
