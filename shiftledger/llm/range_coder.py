@@ -20,10 +20,11 @@ import numpy as np
 
 MAX_BLOCK_IDS = 1 << 20
 LANE_IDS = 256
+RECOUNT_EVERY = 64
 
-_MAGIC = b"IDR1"
-# Magic, number of ids, CRC-32 of the ids, bytes of the bitmap.
-_HEADER = struct.Struct("<4sIII")
+_MAGIC = b"IDR2"
+# Magic, number of ids, CRC-32 of the ids, bytes of the bitmap, steps between recounts.
+_HEADER = struct.Struct("<4sIIIH")
 _CHECKSUM = struct.Struct("<I")
 
 # A range below this takes in another word. It leaves each order at least one unit per count.
@@ -31,8 +32,8 @@ _LEAST_RANGE = 1 << 31
 _FIRST_RANGE = 1 << 32
 _LOW_WORD = (1 << 32) - 1
 _SYMBOL_BITS = 20
-# The steps at which the counts take in all that has been coded so far.
-_RECOUNT_STEPS = (0, 3, 8, 28, 104)
+# Further recounts while the model knows little, when they cost least and gain most.
+_EARLY_RECOUNTS = (3, 8, 24)
 _REWEIGH_EVERY = 16
 _FIRST_DOUBT, _MOST_DOUBT = 16, 1 << 12
 
@@ -41,17 +42,24 @@ class CorruptBlockError(ValueError):
     """A block doesn't match its checksums."""
 
 
-def encode_block(ids: np.ndarray) -> bytes:
-    """Compress 1 to `MAX_BLOCK_IDS` token ids into a block that needs no other to be read."""
+def encode_block(ids: np.ndarray, recount_every: int = RECOUNT_EVERY) -> bytes:
+    """Compress 1 to `MAX_BLOCK_IDS` token ids into a block that needs no other to be read.
+
+    Up to the block's end, the counts take in all that has been coded after each `recount_every` ids
+    of a lane. Every recount sorts those ids, so a smaller number trades time for size.
+    """
+    if not 0 < recount_every <= LANE_IDS:
+        raise ValueError(f"Recounts come every 1 to {LANE_IDS} ids, not {recount_every}.")
     if not 0 < len(ids) <= MAX_BLOCK_IDS:
         raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids, not {len(ids)}.")
     in_use = np.bincount(ids) > 0
     lanes, steps = _shape(len(ids))
     symbols = np.zeros(lanes * steps, np.int64)
     symbols[: len(ids)] = (np.cumsum(in_use) - 1).take(ids)
-    words = _encode_lanes(symbols.reshape(lanes, steps).T, int(in_use.sum()))
+    words = _encode_lanes(symbols.reshape(lanes, steps).T, int(in_use.sum()), recount_every)
     bitmap = zlib.compress(np.packbits(in_use))
-    body = _HEADER.pack(_MAGIC, len(ids), ids_crc32(ids), len(bitmap)) + bitmap + words.tobytes()
+    header = _HEADER.pack(_MAGIC, len(ids), ids_crc32(ids), len(bitmap), recount_every)
+    body = header + bitmap + words.tobytes()
     return body + _CHECKSUM.pack(zlib.crc32(body))
 
 
@@ -60,11 +68,11 @@ def decode_block(block: bytes) -> np.ndarray:
     body, checksum = block[: -_CHECKSUM.size], block[-_CHECKSUM.size :]
     if not body.startswith(_MAGIC) or checksum != _CHECKSUM.pack(zlib.crc32(body)):
         raise CorruptBlockError("The bytes of a token block don't match their checksum.")
-    _, n_ids, expected_crc, bitmap_bytes = _HEADER.unpack_from(body)
+    _, n_ids, expected_crc, bitmap_bytes, recount_every = _HEADER.unpack_from(body)
     bitmap = zlib.decompress(body[_HEADER.size : _HEADER.size + bitmap_bytes])
     alphabet = np.flatnonzero(np.unpackbits(np.frombuffer(bitmap, np.uint8))).astype(np.uint32)
     words = np.frombuffer(body, "<u4", offset=_HEADER.size + bitmap_bytes)
-    symbols = _decode_lanes(words.astype(np.int64), *_shape(n_ids), len(alphabet))
+    symbols = _decode_lanes(words.astype(np.int64), *_shape(n_ids), len(alphabet), recount_every)
     ids = alphabet.take(symbols).T.ravel()[:n_ids]
     if ids_crc32(ids) != expected_crc:
         raise CorruptBlockError("The ids of a token block don't match their checksum.")
@@ -81,14 +89,14 @@ def _shape(n_ids: int) -> tuple[int, int]:
     return lanes, -(-n_ids // lanes)
 
 
-def _encode_lanes(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
+def _encode_lanes(symbols: np.ndarray, n_symbols: int, recount_every: int) -> np.ndarray:
     """Narrow the ranges forwards, then find backwards the codes that lead the decoder there.
 
     A symbol owns one interval per order, and the three together become the next range. Working
     backwards is what allows that, and it leaves no carries to propagate.
     """
     steps, lanes = symbols.shape
-    model = _Model(steps, lanes, n_symbols)
+    model = _Model(steps, lanes, n_symbols, recount_every)
     width = np.full(lanes, _FIRST_RANGE)
     trail = []
     for row in symbols:
@@ -107,8 +115,10 @@ def _encode_lanes(symbols: np.ndarray, n_symbols: int) -> np.ndarray:
     return np.concatenate([code, *reversed(words)]).astype("<u4")
 
 
-def _decode_lanes(words: np.ndarray, lanes: int, steps: int, n_symbols: int) -> np.ndarray:
-    model = _Model(steps, lanes, n_symbols)
+def _decode_lanes(
+    words: np.ndarray, lanes: int, steps: int, n_symbols: int, recount_every: int
+) -> np.ndarray:
+    model = _Model(steps, lanes, n_symbols, recount_every)
     width = np.full(lanes, _FIRST_RANGE)
     code, words = words[:lanes].copy(), words[lanes:]
     for _ in range(steps):
@@ -132,8 +142,9 @@ class _Model:
     the occurrences of a symbol in it are a shorter run, which is the next context one order up.
     """
 
-    def __init__(self, steps: int, lanes: int, n_symbols: int) -> None:
+    def __init__(self, steps: int, lanes: int, n_symbols: int, recount_every: int) -> None:
         self._n_symbols = n_symbols
+        self._recount_steps = {*_EARLY_RECOUNTS, *range(0, steps, recount_every)}
         self._step = 0
         self._lanes = np.arange(lanes)
         self._history = np.zeros((steps, lanes), np.int64)
@@ -149,7 +160,7 @@ class _Model:
 
     def divide(self, width: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Share the ranges among the orders: the width of one count, and where each order begins."""
-        if self._step in _RECOUNT_STEPS:
+        if self._step in self._recount_steps:
             self._recount()
         units, bases = np.empty_like(self._totals), np.zeros_like(self._totals)
         # Doubles divide faster than integers, round alike on all machines, and leave ample slack.

@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.batches import Columns, by_text_size, map_partitions, offsets_of
 from shiftledger.llm.corpus import texts
-from shiftledger.llm.range_coder import MAX_BLOCK_IDS, decode_block, encode_block, ids_crc32
+from shiftledger.llm.range_coder import (
+    MAX_BLOCK_IDS,
+    RECOUNT_EVERY,
+    decode_block,
+    encode_block,
+    ids_crc32,
+)
 from shiftledger.llm.tokenizing import TextEncoder, encoder_for
 from shiftledger.sources import files
 
@@ -39,13 +45,15 @@ def write_token_files(
     end_id: int,
     sort_by_id: bool = True,
     block_ids: int = MAX_BLOCK_IDS,
+    recount_every: int = RECOUNT_EVERY,
 ) -> None:
     """Tokenize every document, append `end_id` to each, and write the ids to a new folder.
 
     Documents go in ascending id order, with null ids last and ties in the order of a hash of their
     text. Without `sort_by_id` they stay in the order they come in, which keeps a shuffle. A null or
     empty text gives just the end id, a long one spans several blocks, and repeated rows are all
-    written. The tokenizer file is read once, by the calling process.
+    written. The tokenizer file is read once, by the calling process. A smaller `recount_every` lets
+    the coder adapt sooner, which gives smaller files in more time.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
@@ -60,7 +68,7 @@ def write_token_files(
                 "n_ids": [len(ids)],
                 "doc_ids": [doc_ids],
                 "lengths": [lengths],
-                "blocks": [[encode_block(piece) for piece in pieces]],
+                "blocks": [[encode_block(piece, recount_every) for piece in pieces]],
             }
             offset += len(ids)
 

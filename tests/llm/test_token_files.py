@@ -45,6 +45,14 @@ def test_extreme_full_blocks_survive_a_round_trip(kind):
     assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
+def test_the_counts_adapt_up_to_the_end_of_a_block():
+    lanes = np.random.default_rng(0).integers(0, 64, (200, 256))
+    lanes[:, 150:] = 64
+    blocks = [encode_block(lanes.ravel(), recount_every) for recount_every in (256, 64, 5, 1)]
+    assert all(np.array_equal(decode_block(block), lanes.ravel()) for block in blocks)
+    assert len(blocks[0]) > 1.2 * len(blocks[1]) > 1.2 * len(blocks[2])
+
+
 def test_each_order_of_context_pays_off():
     rng = np.random.default_rng(0)
     free = rng.integers(0, 16, (60_000, 3))
