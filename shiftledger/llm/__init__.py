@@ -1,11 +1,12 @@
 """Preparing a text corpus for training language models.
 
-The operators read the columns `doc_id` and `text`, and share these rules:
+The operators on pages and on embeddings state their own rules. Those on documents read the columns
+`doc_id` and `text`, mixing also `source` and quality also `lang`. They share these rules:
 
 - A null text counts as an empty one, and texts of any length are processed whole.
 - Every input row is a document. Ids are carried along and may be null or repeated. Where ids rank
   documents, a null id loses against any other.
-- Rows that are equal in id and text get equal results.
+- Rows that are equal in id and text get equal results, but for their ranks in a draw.
 - Other columns are never read unless a parameter names them, so their names can't clash.
 - An empty table gives an empty result with the usual columns.
 """

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from shiftledger.llm.common_lines import drop_common_lines
 from shiftledger.llm.corpus import read_table
-from shiftledger.llm.decontamination import contamination_report, find_leaks
+from shiftledger.llm.decontamination import contamination_report, find_leaks, unsearched_items
 from shiftledger.llm.embedding_duplicates import embedding_groups
 from shiftledger.llm.identifiers import KINDS
+from shiftledger.llm.junk_pages import junk_urls
 from shiftledger.llm.language_model import score_documents
 from shiftledger.llm.mixing import mix_sources, source_rates
 from shiftledger.llm.near_duplicates import near_duplicate_groups
@@ -22,7 +23,8 @@ from shiftledger.llm.repeated_passages import drop_repeated_passages
 from shiftledger.llm.resampling import draw_by_importance, fit_importance
 from shiftledger.llm.sanitising import sanitise
 from shiftledger.llm.token_files import read_token_digests, write_token_files
-from shiftledger.llm.url_filter import Rule
+from shiftledger.llm.url_filter import Rule, judge_urls
+from shiftledger.sources.files import exists
 from shiftledger.sources.scratch import new_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -78,7 +80,7 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's identifiers by kind, and all spans that sanitising it changes."""
+    """Each document's identifiers by kind, all spans that sanitising changes, and the new text."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -97,13 +99,15 @@ def personal_data(spark: SparkSession, source: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         count("generalised"),
         count("removed"),
+        "text",
     )
 
 
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each document holds benchmark items, and which of them most closely."""
-    docs = read_table(spark, source, "documents")
-    return contamination_report(docs, find_leaks(docs, read_table(spark, source, "benchmark")))
+    """Whether each document holds benchmark items, which most closely, and how many are too short."""
+    docs, benchmark = read_table(spark, source, "documents"), read_table(spark, source, "benchmark")
+    report = contamination_report(docs, find_leaks(docs, benchmark))
+    return report.withColumn("n_unsearched_items", F.lit(unsearched_items(benchmark).count()))
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -133,6 +137,18 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, source: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Judge every page by the rules, else by a table with each `url` to block.
+
+    By default that is the corpus's table `blocklist`, or without one the URLs that served only junk.
+    """
+    pages = read_table(spark, source, "pages")
+    if blocklist is None:
+        is_curated = exists(spark, f"{source}/blocklist.parquet")
+        blocklist = read_table(spark, source, "blocklist") if is_curated else junk_urls(pages)
+    return judge_urls(pages, blocklist, URL_RULES)
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's measures and verdict, with the well-labelled documents as trusted text."""
     docs = read_table(spark, source, "documents")

@@ -59,7 +59,8 @@ def judge_urls(
     The longest fitting rule decides, and of equally long ones a blocking one. Without any, a page is
     blocked if its `canonical_url` is that of a `url` in the blocklist; `bloom_hit` and `is_listed`
     show the two steps of that test. A URL that is null or lacks "://" has an empty host and path,
-    and is allowed. Repeated pages each get a row, and repeats in the list don't matter.
+    and is allowed. Repeated pages each get a row, and repeats in the list don't matter. No other
+    column is read. Without pages there are no rows, and an empty list blocks nothing.
     """
     url = F.coalesce(pages["url"], F.lit(""))
     parsed = pages.select(

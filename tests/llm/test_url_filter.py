@@ -1,11 +1,17 @@
 """Rules and the blocklist. All addresses are made up for the test."""
 
+import re
+from collections import Counter, defaultdict
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shiftledger.llm.bloom import mark_listed
-from shiftledger.llm.queries import URL_RULES
+from shiftledger.llm.junk_pages import junk_urls
+from shiftledger.llm.queries import URL_RULES, url_verdicts
 from shiftledger.llm.url_filter import Rule, canonical_url, judge_urls
-from tests.llm.corpora import bag
+from tests.llm.corpora import bag, lower, prose, words
 
 
 def pages(spark, urls):
@@ -73,3 +79,57 @@ def test_the_join_removes_the_filters_false_positives(spark):
 
     assert false_positives(16) < 150
     assert false_positives(2) > 20_000
+
+
+def plain_page(url):
+    parts = urlsplit(url)
+    host = re.sub(r"^(www|m)\.", "", parts.hostname)
+    kept = sorted(p for p in parts.query.split("&") if p and not p.startswith(("utm_", "ref=")))
+    return host, parts.path.rstrip("/"), *kept
+
+
+def is_junk(html):
+    for tag in ("head", "script", "style", "nav", "footer"):
+        html = re.sub(rf"(?s)<{tag}\b.*?</{tag}>", " ", html)
+    text = re.sub(r"(?s)<!--.*?-->|<[^<>]*>", " ", html)
+    found, n_symbols = words(text), sum(map(text.count, "#*$%&|<>"))
+    return len(found) < 40 or 2 * n_symbols > len(found) or len(set(found)) ** 2 < 4 * len(found)
+
+
+def test_every_sample_page_gets_the_verdict_of_brute_force(spark, samples):
+    crawl, captures = pq.read_table(samples / "sf0.1" / "pages.parquet").to_pylist(), defaultdict(list)
+    for page in crawl:
+        captures[plain_page(page["url"])].append(is_junk(page["html"]))
+    expected, by_list = Counter(), defaultdict(set)
+    for page in crawl:
+        host, path = lower(urlsplit(page["url"]).netloc), urlsplit(page["url"]).path
+        fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        if rule := max(fitting, key=lambda rule: len(rule.name), default=None):
+            expected[page["page_id"], host, path, rule.name, rule.verdict] += 1
+        else:
+            verdict = "block" if all(captures[plain_page(page["url"])]) else "allow"
+            expected[page["page_id"], host, path, None, verdict] += 1
+            by_list[host].add(verdict)
+    judged = url_verdicts(spark, f"{samples}/sf0.1")
+    assert bag(judged, "page_id", "host", "path", "rule", "verdict") == expected
+    assert {"allow", "block"} in by_list.values()
+
+
+def test_only_urls_with_nothing_but_junk_are_listed_unless_a_table_lists_others(spark, tmp_path):
+    good = f"<p>{prose(1, 30_000)}</p>"
+    crawl = [
+        ("http://a.example/good", good),
+        ("https://www.a.example/good/", "<p>Not found</p>"),
+        ("http://a.example/null", None),
+        *[("http://a.example/stuffed", "buy cheap " * 500)] * 2,
+        ("http://a.example/unclosed", "<script>" * 50_000 + good),
+        (None, ""),
+    ]
+    rows = [(page_id, *page, "extra") for page_id, page in enumerate(crawl)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    assert bag(junk_urls(table)) == {(url,): 1 for url, _ in crawl[2:-1]}
+    assert junk_urls(table.limit(0)).isEmpty()
+    table.write.parquet(str(tmp_path / "pages.parquet"))
+    table.where("page_id = 0").select("url").write.parquet(str(tmp_path / "blocklist.parquet"))
+    blocked = url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert bag(blocked, "page_id") == {(0,): 1, (1,): 1}
