@@ -8,33 +8,56 @@ counts: every training document is deleted from the counts in turn, and predicte
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftledger.llm.batches import Columns
-from shiftledger.llm.ngram_counts import (
-    CHUNK_TEXT_BYTES,
-    Chunk,
-    CountedCorpus,
-    count_ngrams,
-    shuffle_files_released,
-)
+from shiftledger.llm.corpus import tidy_session
+from shiftledger.llm.ngram_counts import CHUNK_TEXT_BYTES, Chunk, CountedCorpus, count_ngrams
+
+logger = logging.getLogger(__name__)
 
 # Up to this order, the table that the weights are fitted on has a few million rows at the most.
 MAX_ORDER = 3
-MAX_ITERATIONS = 200
-TOLERANCE = 1e-4
+MAX_RESOLUTION = 16
 
 _BUCKETS = 32
-# For fitting, an estimate is rounded to a power of two. The last of these exponents stands for 0.
-_EXPONENTS = 64
+_OCTAVES = 64
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How the weights are fitted. Scores always use exact estimates.
+
+    For the fit, estimates are rounded to `resolution` steps per power of two, and the table of them
+    grows with its cube. It ends when no weight moves by `tolerance`, or warns at `max_iterations`.
+    """
+
+    resolution: int = 1
+    tolerance: float = 1e-4
+    max_iterations: int = 5000
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.resolution <= MAX_RESOLUTION or self.max_iterations < 1:
+            raise ValueError(f"A fit needs an iteration, and a resolution of 1 to {MAX_RESOLUTION}.")
+
+    @property
+    def n_steps(self) -> int:
+        """The number of rounded estimates, of which the last stands for 0."""
+        return _OCTAVES * self.resolution
 
 
 def score_documents(
-    docs: DataFrame, is_training: Column, order: int = 3, chunk_bytes: int = CHUNK_TEXT_BYTES
+    docs: DataFrame,
+    is_training: Column,
+    order: int = 3,
+    chunk_bytes: int = CHUNK_TEXT_BYTES,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Learn from the documents where `is_training` holds, and score all of them.
 
@@ -46,7 +69,7 @@ def score_documents(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be 1 to {MAX_ORDER}, not {order}.")
     corpus = count_ngrams(docs, is_training, order, chunk_bytes)
-    weights = fit_weights(corpus)
+    weights = fit_weights(corpus, fitting)
     n_documents, n_tokens, n_types = corpus.n_documents, corpus.n_tokens, corpus.n_types
 
     def score(chunk: Chunk, counts_by_order: Iterator[np.ndarray]) -> Columns:
@@ -71,18 +94,18 @@ def score_documents(
         "doc_id bigint, is_training boolean, n_tokens bigint, n_known bigint, train_tokens bigint,"
         " base_score double, score double"
     )
-    return corpus.map_chunks(score, schema)
+    return corpus.map_chunks(docs.sparkSession, score, schema)
 
 
-def fit_weights(corpus: CountedCorpus) -> np.ndarray:
+def fit_weights(corpus: CountedCorpus, fitting: Fitting = Fitting()) -> np.ndarray:
     """The weight of each order and bucket. It is 0 for unseen contexts, and never reaches 1."""
-    cells, sizes = _held_out_cells(corpus)
-    digits = np.unravel_index(cells, (_BUCKETS, _EXPONENTS) * corpus.order)
-    buckets = digits[::2]
-    estimates = [np.where(power < _EXPONENTS - 1, 0.5**power, 0) for power in digits[1::2]]
+    cells, sizes = _held_out_cells(corpus, fitting)
+    digits = np.unravel_index(cells, (_BUCKETS, fitting.n_steps) * corpus.order)
+    rounded = np.append(0.5 ** (np.arange(fitting.n_steps - 1) / fitting.resolution), 0)
+    buckets, estimates = digits[::2], [rounded[steps] for steps in digits[1::2]]
     weights = np.full((corpus.order, _BUCKETS), 0.5)
     weights[:, 0] = 0
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(fitting.max_iterations):
         before = weights.copy()
         mixed, shares = 1 / (corpus.n_types + 1), []
         for by_bucket, bucket, estimate in zip(weights, buckets, estimates):
@@ -95,12 +118,13 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
             credit, offered = (np.bincount(bucket, n, _BUCKETS) for n in (left * share, left))
             by_bucket[1:] = (credit[1:] + 0.5) / (offered[1:] + 1)
             left = left * (1 - share)
-        if np.abs(weights - before).max() < TOLERANCE:
-            break
+        if (change := np.abs(weights - before).max()) < fitting.tolerance:
+            return weights
+    logger.warning("The weights haven't converged: one still moved by %.2g", change)
     return weights
 
 
-def _held_out_cells(corpus: CountedCorpus) -> tuple[np.ndarray, np.ndarray]:
+def _held_out_cells(corpus: CountedCorpus, fitting: Fitting) -> tuple[np.ndarray, np.ndarray]:
     """All training tokens, tallied by the bucket and the rounded held-out estimate of each order."""
     n_documents, n_tokens = corpus.n_documents, corpus.n_tokens
 
@@ -108,16 +132,16 @@ def _held_out_cells(corpus: CountedCorpus) -> tuple[np.ndarray, np.ndarray]:
         contexts = np.repeat(n_tokens - chunk.lengths * chunk.is_training, chunk.lengths)
         cells = np.zeros(len(contexts), np.int64)
         for counts in counts_by_order:
-            _, exponents = np.frexp(_estimate(counts, contexts) * np.sqrt(0.5))
-            exponents = np.where(counts > 0, -exponents, _EXPONENTS - 1)
-            cells = (cells * _BUCKETS + _bucket(contexts)) * _EXPONENTS + exponents
+            octaves = -np.log2(_estimate(np.maximum(counts, 1), contexts))
+            steps = np.where(counts > 0, np.rint(octaves * fitting.resolution), fitting.n_steps - 1)
+            cells = (cells * _BUCKETS + _bucket(contexts)) * fitting.n_steps + steps.astype(np.int64)
             contexts = chunk.previous(counts, n_documents - 1)
         in_training = np.repeat(chunk.is_training, chunk.lengths)
         return dict(zip(("cell", "size"), np.unique(cells[in_training], return_counts=True)))
 
-    with shuffle_files_released(corpus.chunks.sparkSession):
-        tallies = corpus.map_chunks(tally, "cell bigint, size bigint", without_own=True)
-        table = tallies.groupBy("cell").agg(F.sum("size").alias("size")).toArrow().sort_by("cell")
+    spark = tidy_session(corpus.chunks.rows.sparkSession)
+    tallies = corpus.map_chunks(spark, tally, "cell bigint, size bigint", without_own=True)
+    table = tallies.groupBy("cell").agg(F.sum("size").alias("size")).toArrow().sort_by("cell")
     return table["cell"].to_numpy(), table["size"].to_numpy()
 
 

@@ -1,16 +1,15 @@
 """Exact corpus counts for the n-grams at every token, with no table of all n-grams in one place.
 
-The corpus is tokenized once, into chunks of about a million tokens. For each order, a chunk sends
-its distinct n-gram hashes with their counts to shards by hash range, and each shard answers with the
-totals in the same order. So even the commonest n-gram costs one entry per chunk, answers need no
-keys, and nothing is pruned. Two n-grams count as one only if their 64-bit hashes collide.
+The corpus is tokenized once, into chunks of about a million tokens. For each order, the chunks
+exchange the counts of their distinct n-gram hashes. So even the commonest n-gram costs one entry per
+chunk, and nothing is pruned. Two n-grams count as one only if their 64-bit hashes collide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -29,20 +28,17 @@ from shiftledger.llm.batches import (
     offsets_of,
     run_starts,
 )
-from shiftledger.llm.corpus import store, texts
+from shiftledger.llm.corpus import Stored, store, texts, tidy_session
+from shiftledger.llm.count_exchange import exchange_counts, totals_of
 from shiftledger.llm.words import extended, split_words
-from shiftledger.operators.skew import shuffle_partitions
 from shiftledger.operators.unions import union_all
 
 CHUNK_TEXT_BYTES = 6 << 20
 SHARD_TOKENS = 1 << 20
+CHUNKS_PER_TASK = 2
 
 # Neither of these texts can be a word.
 _START, _END = xxh3_64_intdigest(b" "), xxh3_64_intdigest(b"")
-# A count takes one byte. This value there stands for the next of a list of larger counts.
-_LARGE = 255
-_COUNTS = "chunk bigint, shard bigint, small binary, large binary"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Chunk:
@@ -81,15 +77,21 @@ class Chunk:
 class CountedCorpus:
     """Stored chunks with the answers to them. The three sizes are those of the training part."""
 
-    chunks: DataFrame
-    answers: DataFrame
-    order: int
+    chunks: Stored
+    answers: list[Stored]
+    n_chunks: int
     n_documents: int
     n_tokens: int
     n_types: int
 
+    @property
+    def order(self) -> int:
+        """The length of the longest n-grams."""
+        return len(self.answers)
+
     def map_chunks(
         self,
+        spark: SparkSession,
         function: Callable[[Chunk, Iterator[np.ndarray]], Columns],
         schema: str,
         without_own: bool = False,
@@ -104,14 +106,19 @@ class CountedCorpus:
             chunk = Chunk(stored.to_pylist()[0])
             return function(chunk, (_spread(chunk, answers, n, without_own) for n in orders))
 
-        return map_groups([self.chunks, self.answers], ["chunk"], run, schema)
+        answers = union_all(
+            stored.rows_in(spark).selectExpr("*", f"{n} AS n").withColumnRenamed("asker", "chunk")
+            for n, stored in zip(orders, self.answers)
+        )
+        n_tasks = self.n_chunks // CHUNKS_PER_TASK + 1
+        sides = [rows.repartition(n_tasks, "chunk") for rows in (self.chunks.rows_in(spark), answers)]
+        return map_groups(sides, ["chunk"], run, schema)
 
 
 def count_ngrams(
     docs: DataFrame, is_training: Column, order: int, chunk_bytes: int = CHUNK_TEXT_BYTES
 ) -> CountedCorpus:
     """Count the n-grams up to `order` of the training documents, for use in all documents."""
-    spark = docs.sparkSession
     flagged = texts(docs, F.coalesce(is_training, F.lit(False)).alias("is_training"))
     schema = (
         "doc_ids array<bigint>, is_training array<boolean>, lengths array<bigint>, codes binary,"
@@ -120,25 +127,17 @@ def count_ngrams(
     tokenized = map_partitions(
         flagged, lambda batches: map(_tokenize, by_text_size(batches, chunk_bytes)), schema
     )
-    chunks = store(tokenized.withColumn("chunk", F.monotonically_increasing_id())).rows
-    sums = chunks.groupBy().sum("n_all_tokens", "n_documents", "n_tokens").first()
-    n_all_tokens, n_documents, n_tokens = (value or 0 for value in sums)
-    n_shards = max(ceil(n_all_tokens / SHARD_TOKENS), 2 * shuffle_partitions(spark))
-    with shuffle_files_released(spark):
-        answers = union_all([_exchange(chunks, n, n_shards) for n in range(1, order + 1)])
-    n_types = answers.where("n = 1").agg(F.sum("n_types")).first()[0] or 0
-    return CountedCorpus(chunks, answers, order, n_documents, n_tokens, n_types)
-
-
-@contextmanager
-def shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action when it ends, so that they don't add up."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    chunks = store(tokenized.withColumn("chunk", F.monotonically_increasing_id()))
+    sums = chunks.rows.agg(F.count("*"), *map(F.sum, ("n_all_tokens", "n_documents", "n_tokens")))
+    n_chunks, n_all_tokens, n_documents, n_tokens = (value or 0 for value in sums.first())
+    askers = chunks.rows_in(tidy_session(docs.sparkSession))
+    n_shards = max(ceil(n_all_tokens / SHARD_TOKENS), 1)
+    answers = [
+        exchange_counts(askers, partial(_distinct_ngrams, order=n), n_shards)
+        for n in range(1, order + 1)
+    ]
+    n_types = answers[0].rows.agg(F.sum("n_types")).first()[0] or 0
+    return CountedCorpus(chunks, answers, n_chunks, n_documents, n_tokens, n_types)
 
 
 def _tokenize(batch: pa.RecordBatch) -> Columns:
@@ -158,48 +157,20 @@ def _tokenize(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _exchange(chunks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """Per chunk and shard, the totals of the chunk's distinct n-grams of one order."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for row in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-            chunk = Chunk(row)
-            hashes, positions = chunk.sorted_ngrams(order)
-            firsts = np.flatnonzero(run_starts(hashes))
-            in_training = np.repeat(chunk.is_training, chunk.lengths).take(positions)
-            counts = np.diff(offsets_of(in_training).take(firsts), append=in_training.sum())
-            hashes = hashes.take(firsts)
-            shards = ((hashes >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-            bounds = np.append(np.flatnonzero(run_starts(shards)), len(shards))
-            yield {
-                "chunk": np.full(len(bounds) - 1, row["chunk"]),
-                "shard": shards[bounds[:-1]],
-                "hashes": _pack(hashes, bounds, "<u8"),
-                **_pack_counts(counts, bounds),
-            }
-
-    questions = map_partitions(chunks, ask, f"{_COUNTS}, hashes binary")
-    answers = map_groups([questions], ["shard"], _answer, f"{_COUNTS}, n_types bigint")
-    return store(answers).rows.withColumn("n", F.lit(order))
-
-
-def _answer(questions: pa.Table) -> Columns:
-    """Total each hash's counts. The first answer also tells how many hashes have a count."""
-    codes = pa.array(_unpack(questions["hashes"], "<u8")).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(codes, _unpack_counts(questions)).astype(np.int64)
-    bounds = offsets_of(pc.binary_length(questions["small"]).to_numpy())
-    return {
-        "chunk": questions["chunk"],
-        "shard": questions["shard"],
-        "n_types": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
-        **_pack_counts(totals.take(codes), bounds),
-    }
+def _distinct_ngrams(row: dict, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of a chunk's n-grams of one order, and their counts in its training part."""
+    chunk = Chunk(row)
+    hashes, positions = chunk.sorted_ngrams(order)
+    firsts = np.flatnonzero(run_starts(hashes))
+    in_training = np.repeat(chunk.is_training, chunk.lengths).take(positions)
+    counts = np.diff(offsets_of(in_training).take(firsts), append=in_training.sum())
+    return hashes.take(firsts), counts
 
 
 def _spread(chunk: Chunk, answers: pa.Table, order: int, without_own: bool) -> np.ndarray:
     """Hand the totals of a chunk's distinct n-grams out to its tokens."""
     hashes, positions = chunk.sorted_ngrams(order)
-    totals = _unpack_counts(answers.filter(pc.equal(answers["n"], order)).sort_by("shard"))
+    totals = totals_of(answers.filter(pc.equal(answers["n"], order)))
     counts = totals.take(np.cumsum(run_starts(hashes)) - 1)
     if without_own:
         docs = np.repeat(np.arange(len(chunk.lengths), dtype=np.int32), chunk.lengths)[positions]
@@ -208,28 +179,3 @@ def _spread(chunk: Chunk, answers: pa.Table, order: int, without_own: bool) -> n
     in_place = np.empty_like(counts)
     in_place[positions] = counts
     return in_place
-
-
-def _pack_counts(counts: np.ndarray, bounds: np.ndarray) -> Columns:
-    large_at = np.flatnonzero(counts >= _LARGE)
-    return {
-        "small": _pack(np.minimum(counts, _LARGE), bounds, "u1"),
-        "large": _pack(counts[large_at], np.searchsorted(large_at, bounds), "<i8"),
-    }
-
-
-def _unpack_counts(rows: pa.Table) -> np.ndarray:
-    counts = _unpack(rows["small"], "u1").astype(np.int64)
-    counts[counts == _LARGE] = _unpack(rows["large"], "<i8")
-    return counts
-
-
-def _pack(values: np.ndarray, bounds: np.ndarray, kind: str) -> pa.BinaryArray:
-    """The values from each bound to the next as one binary value."""
-    offsets = (bounds * np.dtype(kind).itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(kind))]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def _unpack(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_numpy()), kind)

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.llm import queries
-from shiftledger.llm.language_model import fit_weights, score_documents
+from shiftledger.llm import count_exchange, ngram_counts, queries
+from shiftledger.llm.language_model import Fitting, fit_weights, score_documents
 from shiftledger.llm.ngram_counts import count_ngrams
 from tests.llm.corpora import documents, lower, odd_rows, words
 
@@ -111,6 +111,25 @@ def test_held_out_documents_are_predicted_but_teach_nothing(spark, tmp_path):
     assert training_only == [row for row in scored if not row.held_out]
 
 
+def test_relayed_counts_give_the_same_scores_with_few_rows_per_chunk(spark, monkeypatch):
+    docs, settings = documents(spark, [(i, chained(i)) for i in range(150)]), spark.conf.getAll
+    direct = sorted(score_documents(docs, F.col("doc_id") > 9, 2, chunk_bytes=1500).collect())
+    monkeypatch.setattr(ngram_counts, "SHARD_TOKENS", 700)
+    monkeypatch.setattr(count_exchange, "FAN_OUT", 3)
+    assert sorted(score_documents(docs, F.col("doc_id") > 9, 2, chunk_bytes=1500).collect()) == direct
+    counted = count_ngrams(docs, F.lit(True), 1, chunk_bytes=1500)
+    assert counted.answers[0].rows.count() <= 3 * counted.n_chunks
+    assert spark.conf.getAll == settings
+
+
+def test_a_finer_fit_changes_little_and_an_unfinished_one_warns(spark, caplog):
+    counted = count_ngrams(documents(spark, [(i, chained(i)) for i in range(120)]), F.lit(True), 3)
+    assert fit_weights(counted, Fitting(resolution=16)) == pytest.approx(fit_weights(counted), abs=0.1)
+    assert "converged" not in caplog.text
+    fit_weights(counted, Fitting(max_iterations=2))
+    assert "haven't converged" in caplog.text
+
+
 def test_no_documents_and_no_training(spark):
     assert score_documents(documents(spark, []), F.lit(True)).collect() == []
     untrained = score_documents(documents(spark, [(1, "a b")]), F.lit(False), order=2)
