@@ -79,8 +79,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         logger.warning("%d benchmark items are too short to be searched for", n_short)
     items = worded.where(F.col("item_words") >= matching.min_words)
     profile = docs.sparkSession.sparkContext.broadcast(_profile(items, searched, matching))
-    printed = store(_fingerprinted(items, profile).withColumn("item", F.monotonically_increasing_id()))
-    passages = store(_passages(docs, profile).withColumn("passage", F.monotonically_increasing_id()))
+    number = F.monotonically_increasing_id()
+    printed = store(_fingerprinted(items, profile).withColumn("item", number))
+    passages = store(_passages(docs, profile).withColumn("passage", number))
     candidates = (
         _within_radius(passages.rows, printed.rows, matching)
         .join(passages.rows.drop("windows"), "passage")
@@ -246,7 +247,8 @@ def _verified(candidates: DataFrame, profile: Broadcast) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             words = (map(_unsigned, batch[name]) for name in ("words", "wanted"))
-            best = map(best_window, batch["first_word"].to_pylist(), *words, batch["near"].to_pylist())
+            first_words, near = batch["first_word"].to_pylist(), batch["near"].to_pylist()
+            best = map(best_window, first_words, *words, near)
             keys = {name: batch[name] for name in (*DOCUMENT_KEY, "item_id")}
             yield {**keys, **as_columns(("first_word", "n_words", "distance", "similarity"), best)}
 

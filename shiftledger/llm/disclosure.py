@@ -82,8 +82,9 @@ def measure_disclosures(
     # A term that touches an identifier is part of a longer word elsewhere, and is counted too low.
     certainty = F.col("n_both") / F.greatest("n_term", "n_both")
     disclosure = F.coalesce(1 + F.try_divide(F.log(certainty), F.col("information")), F.lit(0.0))
-    measured = counted.where((F.col("n_both") >= min_texts) & (disclosure >= threshold))
-    return Disclosures(mentions, held, pairs, measured.select(*_CLASSES, disclosure.alias("disclosure")))
+    telling = counted.where((F.col("n_both") >= min_texts) & (disclosure >= threshold))
+    measured = telling.select(*_CLASSES, disclosure.alias("disclosure"))
+    return Disclosures(mentions, held, pairs, measured)
 
 
 def _classed_terms(
@@ -109,13 +110,13 @@ def _meeting_classes(mentions: DataFrame, held: DataFrame) -> DataFrame:
     entities = mentions.select("text_hash", "entity_class", "information", "max_n_term").distinct()
     terms = held.select("text_hash", "term_class", "n_term").distinct()
     tiles = entities.groupBy("text_hash").agg(F.ceil(F.count("*") / TILE_CLASSES).alias("tile"))
-    sides = (entities, "pmod(xxhash64(entity_class), tile)"), (terms, "explode(sequence(0, tile - 1))")
+    one_tile, every_tile = "pmod(xxhash64(entity_class), tile)", "explode(sequence(0, tile - 1))"
     # Few rows can yield very many pairs, so their partitions must not be merged by size.
     dealt, copied = (
         rows.join(tiles, "text_hash")
         .withColumn("tile", F.expr(tile))
         .repartition(shuffle_partitions(rows.sparkSession), "text_hash", "tile")
-        for rows, tile in sides
+        for rows, tile in ((entities, one_tile), (terms, every_tile))
     )
     return dealt.join(copied, ["text_hash", "tile"]).where("n_term <= max_n_term").drop("tile")
 

@@ -118,9 +118,10 @@ class _Tiling:
         across, n_tiles = self.n_row_blocks, self.n_anchor_blocks * self.n_row_blocks
         line = f"pmod(xxhash64(anchor), {self.n_anchor_blocks}) * {across}"
         column = f"pmod(xxhash64(row), {across})"
+        along, down = f"{line}, {line} + {across - 1}", f"{column}, {n_tiles - 1}, {across}"
         sides = (
-            anchors.selectExpr("*", f"explode(sequence({line}, {line} + {across - 1})) AS tile"),
-            self.rows.selectExpr("*", f"explode(sequence({column}, {n_tiles - 1}, {across})) AS tile"),
+            anchors.selectExpr("*", f"explode(sequence({along})) AS tile"),
+            self.rows.selectExpr("*", f"explode(sequence({down})) AS tile"),
         )
         # Few bytes make much work here, so partitions must not be merged by their size.
         combined = map_groups(
@@ -130,7 +131,8 @@ class _Tiling:
             "anchor bigint, anchor_id bigint, slot bigint, score bigint, vec_id bigint",
         )
         best_first = Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "vec_id")
-        return combined.withColumn("place", F.row_number().over(best_first)).where(f"place <= {count}")
+        placed = combined.withColumn("place", F.row_number().over(best_first))
+        return placed.where(f"place <= {count}")
 
 
 def _usable(vectors: DataFrame, scale: int, number: str) -> DataFrame:

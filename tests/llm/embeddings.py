@@ -13,7 +13,8 @@ _MORE_CLASHING_NAMES = ("node", "digest", "cells", "core", "anchor", "tile", "sl
 def embeddings(spark, rows):
     """Rows of id, vector and label as a table that also has columns of clashing names."""
     extra = (f"'extra' AS `{name}`" for name in (*CLASHING_NAMES, *_MORE_CLASHING_NAMES))
-    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), SCHEMA).selectExpr("*", *extra)
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(rows, 3), SCHEMA)
+    return frame.selectExpr("*", *extra)
 
 
 def broken_rows(first_id=9000):

@@ -87,7 +87,8 @@ def test_the_join_finds_all_similar_windows_within_the_radius(spark, matching):
 
 def test_the_blocks_make_under_one_percent_of_random_fingerprints_candidates():
     matching = Matching()
-    assert sum(len(matching.flips(block)) / 2 ** block.bit_count() for block in matching.blocks) < 0.01
+    shares = (len(matching.flips(block)) / 2 ** block.bit_count() for block in matching.blocks)
+    assert sum(shares) < 0.01
 
 
 def test_nine_in_ten_sample_items_are_found_after_any_edit_of_one_word(spark, samples):
@@ -97,7 +98,8 @@ def test_nine_in_ten_sample_items_are_found_after_any_edit_of_one_word(spark, sa
         parts = text.split()
         before, (word, *after) = parts[: len(parts) // 2], parts[len(parts) // 2 :]
         for edit, middle in enumerate((["changed"], [], ["inserted", word])):
-            rows.append((3 * item_id + edit, " ".join([prose(edit), *before, *middle, *after, prose(9)])))
+            leak = " ".join([prose(edit), *before, *middle, *after, prose(9)])
+            rows.append((3 * item_id + edit, leak))
     leaks = find_leaks(documents(spark, rows), items).where("doc_id div 3 = item_id")
     found = bag(leaks.selectExpr("doc_id % 3"))
     assert len(found) == 3 and min(found.values()) >= 0.9 * len(rows) / 3

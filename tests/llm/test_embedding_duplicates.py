@@ -32,6 +32,11 @@ def at_cosine(seed, points, cosine):
     return cosine * points + np.sqrt(1 - cosine**2) * aside
 
 
+def around(seed, hub, count, cosine):
+    """That many points at exactly that cosine to a single one."""
+    return at_cosine(seed, hub.repeat(count, axis=0), cosine)
+
+
 def as_rows(*matrices):
     vectors = np.vstack(matrices).astype(np.float32).tolist()
     return [(vec_id, vector, vec_id % 3) for vec_id, vector in enumerate(vectors)]
@@ -65,7 +70,7 @@ def test_no_chosen_neighbour_covers_a_later_one():
 
 
 def test_a_search_from_the_medoids_finds_ranges_far_larger_than_its_beam():
-    crowd = at_cosine(1, scattered(2, 1).repeat(300, axis=0), 0.99)
+    crowd = around(1, scattered(2, 1), 300, 0.99)
     points = np.vstack([crowd, scattered(3, 900)])
     adjacency = build_adjacency(points, degree=16)
     graph = FlatGraph(points, np.nonzero(adjacency != NO_EDGE)[0], adjacency[adjacency != NO_EDGE])
@@ -76,7 +81,7 @@ def test_a_search_from_the_medoids_finds_ranges_far_larger_than_its_beam():
 
 
 def test_several_codebooks_give_the_nearest_cells_and_a_crowd_gets_a_core():
-    sample = np.vstack([scattered(5, 2000), at_cosine(6, scattered(7, 1).repeat(1000, axis=0), 0.995)])
+    sample = np.vstack([scattered(5, 2000), around(6, scattered(7, 1), 1000, 0.995)])
     clustering = Clustering.fit(sample, n_cells=900, min_cosine=0.95, core_share=0.1)
     evens, odds = clustering.codebooks
     centroids = np.zeros((len(evens), len(odds), 32))
@@ -91,11 +96,12 @@ def test_groups_equal_brute_force(either_plan):
     angles = np.linspace(0, 3, 12)
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), [(0, 0), (0, 30)])
     hub = scattered(9, 1)
-    crowd, fringe = at_cosine(10, hub.repeat(400, axis=0), 0.996), at_cosine(11, hub.repeat(9, 0), 0.954)
+    crowd, fringe = around(10, hub, 400, 0.996), around(11, hub, 9, 0.954)
     near_misses = at_cosine(12, lone[:20], 0.9501), at_cosine(13, lone[20:40], 0.94995)
     rows = as_rows(lone, chain, crowd, fringe, *near_misses, lone[40:50], 1e30 * lone[45:55])
-    rows += [*broken_rows(), (-1, [0.0] * 32, 0), (-2, [-0.0] * 32, 0), (-3, [], 0), (-4, [1e-40], None)]
-    rows += [rows[60], (None, rows[61][1], 0), *[(None, [0.0, 0.0, 1.0], 0)] * 2, (62, rows[63][1], 0)]
+    rows += [(-1, [0.0] * 32, 0), (-2, [-0.0] * 32, 0), (-3, [], 0), (-4, [1e-40], None)]
+    rows += [rows[60], (None, rows[61][1], 0), (62, rows[63][1], 0)]
+    rows += [*broken_rows(), *[(None, [0.0, 0.0, 1.0], 0)] * 2]
     groups = embedding_groups(embeddings(either_plan, rows), settings=GraphSettings(shard_size=128))
     assert bag(groups, *RESULT) == brute_force(rows)
 

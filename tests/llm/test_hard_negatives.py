@@ -23,7 +23,7 @@ def brute_force(anchors, rows, mining):
     for anchor_id, anchor, own_label in usable(anchors):
         scored = [(sum(x * y for x, y in zip(anchor, v)), i, label) for i, v, label in candidates]
         scored.sort(key=lambda row: (-row[0], row[1]))
-        positives = [(score, i) for score, i, label in scored if label == own_label and i != anchor_id]
+        positives = [row[:2] for row in scored if row[2] == own_label and row[1] != anchor_id]
         for best, positive_id in positives[: mining.n_positives]:
             low, high = mining.lowest_percent * best, mining.highest_percent * best
             within = [row for row in scored if row[2] != own_label and low <= 100 * row[0] <= high]

@@ -95,7 +95,8 @@ def test_a_language_without_trusted_text_is_flagged_and_left_to_the_base_rules(s
 
 
 def test_copies_and_repeated_rows_are_fitted_once(either_plan):
-    rows = [(1, prose(1)), (2, prose(2)), *[(3, prose(3))] * 300, *((i, prose(2)) for i in range(4, 99))]
+    rows = [(1, prose(1)), (2, prose(2)), *[(3, prose(3))] * 300]
+    rows += [(i, prose(2)) for i in range(4, 99)]
     labels = either_plan.createDataFrame([(50, 1, 0)] * 2, "doc_id bigint, quality int, toxic int")
     corpus = bag(labelled_corpus(documents(either_plan, rows), labels), "text", "is_trusted")
     assert corpus == {(prose(1), None): 1, (prose(2), True): 1, (prose(3), None): 1}

@@ -97,13 +97,15 @@ def is_junk(html):
 
 
 def test_every_sample_page_gets_the_verdict_of_brute_force(spark, samples):
-    crawl, captures = pq.read_table(samples / "sf0.1" / "pages.parquet").to_pylist(), defaultdict(list)
+    crawl = pq.read_table(samples / "sf0.1" / "pages.parquet").to_pylist()
+    captures = defaultdict(list)
     for page in crawl:
         captures[plain_page(page["url"])].append(is_junk(page["html"]))
     expected, by_list = Counter(), defaultdict(set)
     for page in crawl:
         host, path = lower(urlsplit(page["url"]).netloc), urlsplit(page["url"]).path
-        fitting = [r for r in URL_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        on_host = (rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}"))
+        fitting = [rule for rule in on_host if path.startswith(rule.path)]
         if rule := max(fitting, key=lambda rule: len(rule.name), default=None):
             expected[page["page_id"], host, path, rule.name, rule.verdict] += 1
         else:
