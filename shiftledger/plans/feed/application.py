@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +15,11 @@ from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
 from shiftledger.plans.feed.billing import billing_changes
 from shiftledger.plans.feed.decisions import Decisions, decide_feed
-from shiftledger.plans.feed.orders import order_effects
 from shiftledger.plans.feed.references import both_feeds, one_per_request
 from shiftledger.plans.people.registration import merge_persons
 from shiftledger.plans.staffing.admission import error_code
 from shiftledger.sources import Changes, Database, JobRun, Output, Source
-from shiftledger.sources.concurrency import side_by_side
+from shiftledger.sources.concurrency import map_concurrently, side_by_side
 
 # By step, the table whose row a successful call affects, and whether later calls can refer to it.
 _AFFECTED = {
@@ -53,25 +51,37 @@ def apply_request_feed(spark: SparkSession, source: Source, output: Output = Non
     """
     run = JobRun.start(spark, "apply_request_feed", source, output)
     db = run.db
-    measure_keys = (partial(db.highest_id, spec.name) for spec in tables.STORED_TABLES)
-    calls, *_ = side_by_side(spark, partial(_stage_calls, run), *measure_keys)
+    calls, _ = side_by_side(spark, partial(_stage_calls, run), partial(_measure_keys, db))
     decisions = decide_feed(run, calls)
-    effects = _registration_changes, _order_changes, _staffing_changes
-    (billed, added_lines), *parts = side_by_side(
+    decided = decisions.calls
+    bookings, (billed, added_lines), _ = side_by_side(
         spark,
-        partial(billing_changes, db, decisions.invoicing, decisions.calls["added_lines"]),
-        *(partial(changes, db, decisions) for changes in effects),
+        partial(requests.assign_ids, db, decided["bookings"], tables.TIMESHEET_LINE),
+        partial(billing_changes, db, decisions.invoicing, decided["added_lines"]),
+        lambda: run.stage(_parent_changes(db, decisions)),
     )
-    outcomes = run.write("outcomes", _outcomes(calls, decisions.calls | {"added_lines": added_lines}))
-    refusals = outcomes.where(~succeeded()).select("request_id", "verdict", "error_code")
-    record = Changes(
-        appended={tables.REQUEST_OUTCOME.name: outcomes},
-        reports={"rejected": refusals.join(calls, "request_id")},
+    numbered = decided | {"bookings": bookings, "added_lines": added_lines}
+    outcomes, _ = side_by_side(
+        spark,
+        lambda: run.write("outcomes", _outcomes(calls, numbered)),
+        lambda: run.stage(billed | requests.insertion(bookings, tables.TIMESHEET_LINE)),
     )
-    run.commit(reduce(or_, parts, billed | record))
+    refusals = outcomes.where(~succeeded()).select("request_id", "verdict", "error_code")
+    rejected = refusals.join(calls, "request_id")
+    run.commit(Changes({tables.REQUEST_OUTCOME.name: outcomes}, reports={"rejected": rejected}))
     return outcomes.drop("created_id")
 
 
+def _measure_keys(db: Database) -> None:
+    """Have the database find its highest ids and serials all at once, so that no step waits."""
+    numbers = {tables.JOB_ORDER.name: "order_number", tables.INVOICE.name: "invoice_number"}
+
+    def measure(name: str) -> int:
+        return db.last_serial(name, numbers[name]) if name in numbers else db.highest_id(name)
+
+    map_concurrently(db.spark, measure, [spec.name for spec in tables.STORED_TABLES])
+
+
 def _stage_calls(run: JobRun) -> DataFrame:
     """Write each pending call once, sorted by kind so that a step reads only its own."""
     calls = one_per_request(requests.hide_identifiers(both_feeds(run.db.or_empty)))
@@ -108,35 +118,25 @@ def _outcomes(calls: DataFrame, decided: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _registration_changes(db: Database, decisions: Decisions) -> Changes:
-    """The person table after the feeds, and the new clients, employees and timesheets."""
-    calls = decisions.calls
-    persons = merge_persons(db[tables.PERSON.name], calls["new_persons"], calls["person_updates"])
+def _parent_changes(db: Database, decisions: Decisions) -> Changes:
+    """What the feeds do to every table but the invoices and the two tables of lines."""
+    calls, orders = decisions.calls, decisions.orders
+    replaced = {
+        tables.PERSON.name: merge_persons(db["person"], calls["new_persons"], calls["person_updates"]),
+        tables.JOB_ORDER.name: orders.table,
+        tables.JOB_ASSIGNMENT.name: _assignments(db, calls["assignments"], calls["status_changes"]),
+    }
+    trail = requests.order_log_entries(orders.changes, tables.CHANGE_LOG.key)
     return (
-        Changes(replaced={tables.PERSON.name: persons})
+        Changes(appended={tables.CHANGE_LOG.name: trail}, replaced=replaced)
         | requests.insertion(calls["clients"], tables.CLIENT_COMPANY)
         | requests.insertion(calls["employees"], tables.EMPLOYEE)
         | requests.insertion(calls["timesheets"], tables.TIMESHEET)
     )
 
 
-def _order_changes(db: Database, decisions: Decisions) -> Changes:
-    """The order table after the feeds, and one log entry per successful request about an order."""
-    calls = decisions.calls
-    effects = order_effects(db, calls["orders"], calls["amendments"], calls["deletes"])
-    trail = requests.audit_trail(db, requests.order_log_entries(effects.changes))
-    return Changes(replaced={tables.JOB_ORDER.name: effects.table}) | trail
-
-
-def _staffing_changes(db: Database, decisions: Decisions) -> Changes:
-    """The assignment table after the feeds, and the new bookings."""
-    spec, calls = tables.JOB_ASSIGNMENT, decisions.calls
-    statuses = (
-        calls["status_changes"]
-        .where(succeeded())
-        .groupBy("assignment_id")
-        .agg(F.max_by("assignment_status_id", "request_id").alias("assignment_status_id"))
-    )
-    everyone = db[spec.name].unionByName(requests.inserted_rows(calls["assignments"], spec))
-    assignments = Changes(replaced={spec.name: update_rows(everyone, spec, statuses).table})
-    return assignments | requests.insertion(calls["bookings"], tables.TIMESHEET_LINE)
+def _assignments(db: Database, new: DataFrame, changes: DataFrame) -> DataFrame:
+    spec, status = tables.JOB_ASSIGNMENT, "assignment_status_id"
+    last = changes.where(succeeded()).groupBy(spec.key).agg(F.max_by(status, "request_id"))
+    everyone = db[spec.name].unionByName(requests.inserted_rows(new, spec))
+    return update_rows(everyone, spec, last.toDF(spec.key, status)).table

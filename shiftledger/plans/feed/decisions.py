@@ -27,14 +27,20 @@ from shiftledger.plans import requests
 from shiftledger.plans.billing.invoicing import Invoicing, decide_invoices, screen_bills
 from shiftledger.plans.feed.billing import FeedBilling, judge_added_lines
 from shiftledger.plans.feed.history import FeedHistory
-from shiftledger.plans.feed.orders import deletion_candidates, judge_deletions, unused, void_after
+from shiftledger.plans.feed.orders import (
+    OrderEffects,
+    deletion_candidates,
+    order_effects,
+    unused,
+    void_after,
+)
 from shiftledger.plans.feed.references import referred_keys
 from shiftledger.plans.feed.staffing import Staffing, StaffingPasses
 from shiftledger.plans.orders.amendments import decide_amendments
 from shiftledger.plans.orders.intake import decide_new_orders
 from shiftledger.plans.people import registration
 from shiftledger.plans.staffing.admission import screen_assignments
-from shiftledger.plans.timesheets.booking import decide_bookings, decide_timesheets
+from shiftledger.plans.timesheets.booking import decide_timesheets, judge_bookings
 from shiftledger.sources import JobRun
 from shiftledger.sources.concurrency import side_by_side
 
@@ -64,14 +70,15 @@ STEPS = (
     Step("amendments", kinds.AMEND_ORDER, decide_amendments),
     Step("bills", kinds.BILL_CLIENT, screen_bills),
 )
+_BOOKINGS = Step("bookings", kinds.BOOK_HOURS, judge_bookings)
 
 
 @dataclass(frozen=True)
 class Decisions:
-    """All decided calls, by the name of their step, and the history that they make."""
+    """All decided calls, by the name of their step. Lines, which no call names, have no ids yet."""
 
-    history: FeedHistory
     calls: dict[str, DataFrame]
+    orders: OrderEffects
     invoicing: Invoicing
 
 
@@ -121,29 +128,36 @@ def _settle_circle(run: JobRun, history: FeedHistory, decided: dict[str, DataFra
         return passes, passes.settle(deletable)
 
     read_hours = partial(run.step, "steps/stored_hours", billing.stored_hours)
-    (passes, staffing), stored_hours = side_by_side(run.spark, staff, read_hours)
-    for attempt in count(1):
-        folder = f"steps/billing_{attempt}"
+    (passes, staffing), hours = side_by_side(run.spark, staff, read_hours)
+    last_log_id = history.highest_id(tables.CHANGE_LOG.name)
+
+    def bill(folder: str) -> tuple[DataFrame, Invoicing, DataFrame]:
         staffed = history.with_inserts(tables.JOB_ASSIGNMENT, staffing.assignments)
-        final = staffed.with_deletions(staffing.deletions)
-        book = Step("bookings", kinds.BOOK_HOURS, decide_bookings)
-        bookings = run.step(f"{folder}/bookings", partial(book.take, final))
-        draft = partial(billing.draft_lines, history, stored_hours, bookings)
-        drafts = run.step(f"{folder}/drafts", draft)
+        book = partial(_BOOKINGS.take, staffed.with_deletions(staffing.deletions))
+        bookings = run.step(f"{folder}/bookings", book)
+        drafts = run.step(f"{folder}/drafts", partial(billing.draft_lines, history, hours, bookings))
         invoices = run.step(f"{folder}/invoices", partial(decide_invoices, history, bills, drafts))
-        lines = run.step(f"{folder}/added_lines", partial(judge_added_lines, history, invoices))
+        added = run.step(f"{folder}/added_lines", partial(judge_added_lines, history, invoices))
+        return bookings, Invoicing(invoices, drafts), added
+
+    apply_to_orders = partial(order_effects, history, decided["orders"], decided["amendments"])
+    for attempt in count(1):
+        (bookings, invoicing, lines), orders = side_by_side(
+            run.spark,
+            partial(bill, f"steps/billing_{attempt}"),
+            partial(apply_to_orders, staffing.deletions, last_log_id),
+        )
         supposed, deletable = deletable, unused(candidates, lines.where(succeeded()))
         if differing_rows(supposed, deletable).isEmpty():
             break
         staffing = passes.settle(deletable)
-    void = partial(void_after, staffing.deletions)
     settled = {
-        "amendments": void(decided["amendments"], verdicts.NOT_FOUND),
-        "deletes": judge_deletions(history, staffing.deletions),
+        "amendments": orders.amendments,
+        "deletes": orders.deletes,
         "assignments": staffing.assignments,
         "status_changes": staffing.status_changes,
         "bookings": bookings,
-        "bills": invoices,
-        "added_lines": void(lines, verdicts.UNKNOWN_REFERENCE, only_if=succeeded()),
+        "bills": invoicing.decided,
+        "added_lines": void_after(staffing.deletions, lines, verdicts.UNKNOWN_REFERENCE, succeeded()),
     }
-    return Decisions(final, decided | settled, Invoicing(invoices, drafts))
+    return Decisions(decided | settled, orders, invoicing)

@@ -53,6 +53,10 @@ class FeedHistory(Database):
         receipts = self._earlier_receipts(JOB_ORDER.key)
         return receipts.agg(F.greatest(F.max("created_id"), F.lit(highest))).first()[0]
 
+    def last_serial(self, name: str, number: str) -> int:
+        """The highest serial before these calls."""
+        return self.stored.last_serial(name, number)
+
     def with_inserts(self, spec: TableSpec, decided: DataFrame) -> FeedHistory:
         """This history with the rows that decided requests add to a table."""
         history = copy(self)

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.model import verdicts
 from shiftledger.model.requests import DELETE_ORDER
-from shiftledger.model.tables import JOB_ORDER
+from shiftledger.model.tables import CHANGE_LOG, JOB_ORDER
 from shiftledger.operators.gate import succeeded
 from shiftledger.operators.mutations import count_references, update_rows
+from shiftledger.operators.numbering import number_rows
 from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
 from shiftledger.plans.feed.history import FeedHistory
 from shiftledger.plans.orders.amendments import amendment_steps, final_values
-from shiftledger.sources import Database, materialize
+from shiftledger.sources import materialize, scratch_table
+from shiftledger.sources.concurrency import side_by_side
 
 _CALL = ["order_id", "request_id", "requested_at", "requested_by"]
 
@@ -49,17 +51,6 @@ def unused(candidates: DataFrame, uses: DataFrame) -> DataFrame:
     return marked.where("first_use IS NULL OR request_id < first_use").drop("first_use")
 
 
-def judge_deletions(history: FeedHistory, deletions: DataFrame) -> DataFrame:
-    """Add the verdict to each request to delete an order, given those that succeed."""
-    verdict = requests.first_verdict(
-        (verdicts.NOT_FOUND, "NOT found OR deadline < request_id"),
-        (verdicts.DELETED, "deadline = request_id"),
-        otherwise=verdicts.BLOCKED,
-    )
-    marked = with_deadline(_delete_requests(history), deletions)
-    return marked.withColumn("verdict", verdict).drop("found", "deadline")
-
-
 def void_after(
     deletions: DataFrame, judged: DataFrame, verdict: str, only_if: Column | bool = True
 ) -> DataFrame:
@@ -70,25 +61,47 @@ def void_after(
 
 @dataclass(frozen=True)
 class OrderEffects:
-    """The order table after decided calls, and each success with the images `before` and `after`."""
+    """Decided calls, the order table after them, and each success with its two images."""
 
+    amendments: DataFrame
+    deletes: DataFrame
     table: DataFrame
     changes: DataFrame
 
 
 def order_effects(
-    db: Database, created: DataFrame, amendments: DataFrame, deletes: DataFrame
+    history: FeedHistory, created: DataFrame, judged: DataFrame, deletions: DataFrame, last_id: int
 ) -> OrderEffects:
-    """Apply the decided calls of all three kinds to the stored orders."""
-    orders = db[JOB_ORDER.name].unionByName(requests.inserted_rows(created, JOB_ORDER))
-    gone = deletes.where(succeeded()).select(*_CALL)
-    steps = materialize(amendment_steps(orders, amendments))
+    """Apply decided creations, judged amendments and the deletions that succeed to the orders.
+
+    Each change has the structs `before` and `after`, and a `change_log_id` that follows `last_id`.
+    """
+    amendments = void_after(deletions, judged, verdicts.NOT_FOUND)
+    orders = history.stored[JOB_ORDER.name].unionByName(requests.inserted_rows(created, JOB_ORDER))
+    steps, deletes = side_by_side(
+        history.spark,
+        lambda: materialize(amendment_steps(orders, amendments)),
+        lambda: scratch_table(_judge_deletions(history, deletions)),
+    )
     amended = update_rows(orders, JOB_ORDER, final_values(steps).drop("amendments")).table
     typed = ORDER_IMAGE.of_row().cast(steps.schema["after"].dataType)
     inserts = created.where(succeeded()).select(*_CALL, typed.alias("after"))
+    gone = deletes.where(succeeded()).select(*_CALL)
     last_images = amended.select("order_id", ORDER_IMAGE.of_row().alias("before"))
     changes = union_all([steps, inserts, gone.join(last_images, "order_id")])
-    return OrderEffects(amended.join(gone, "order_id", "left_anti"), changes)
+    numbered = number_rows(changes, ["request_id"], CHANGE_LOG.key, first=last_id + 1)
+    return OrderEffects(amendments, deletes, amended.join(gone, "order_id", "left_anti"), numbered)
+
+
+def _judge_deletions(history: FeedHistory, deletions: DataFrame) -> DataFrame:
+    """Add the verdict to each request to delete an order, given those that succeed."""
+    verdict = requests.first_verdict(
+        (verdicts.NOT_FOUND, "NOT found OR deadline < request_id"),
+        (verdicts.DELETED, "deadline = request_id"),
+        otherwise=verdicts.BLOCKED,
+    )
+    marked = with_deadline(_delete_requests(history), deletions)
+    return marked.withColumn("verdict", verdict).drop("found", "deadline")
 
 
 def _delete_requests(history: FeedHistory) -> DataFrame:

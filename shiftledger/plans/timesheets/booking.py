@@ -43,17 +43,17 @@ def book_timesheet_lines(spark: SparkSession, source: Source, output: Output = N
     )
 
 
-def decide_bookings(db: Database, wanted: DataFrame) -> DataFrame:
-    """Fill in missing orders from the assignments, judge the bookings and give the accepted ids."""
+def judge_bookings(db: Database, wanted: DataFrame) -> DataFrame:
+    """Fill in missing orders from the named assignments, and add each booking's verdict."""
     known = db.attach(wanted, "job_assignment", assigned_to="order_id")
     linked = known.withColumn("order_id", F.coalesce("order_id", "assigned_to"))
-    judged = judge(db, linked.drop("assigned_to"), TIMESHEET_LINE)
-    return requests.assign_ids(db, judged, TIMESHEET_LINE)
+    return judge(db, linked.drop("assigned_to"), TIMESHEET_LINE)
 
 
 def stage_bookings(run: JobRun) -> DataFrame:
     """Stage the accepted bookings and the rejects; return the decided requests."""
-    decided = decide_bookings(run.db, requests.pending(run.db, BOOK_HOURS))
+    judged = judge_bookings(run.db, requests.pending(run.db, BOOK_HOURS))
+    decided = requests.assign_ids(run.db, judged, TIMESHEET_LINE)
     run.stage(requests.insertion(decided, TIMESHEET_LINE) | requests.record_outcomes(decided))
     return decided
 

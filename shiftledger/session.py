@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The larger jobs have more stages than the default cache has room for.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes its whole plan to the listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -48,6 +48,7 @@ class Database:
         self._extra_rows: dict[str, list[DataFrame]] = {}
         self._frames: dict[str, DataFrame] = {}
         self._key_ranges: dict[str, KeyRange] = {}
+        self._serials: dict[str, int] = {}
         self._code_lists: dict[str, CodeList] = {}
 
     @classmethod
@@ -141,9 +142,10 @@ class Database:
         """The highest serial in a column of document numbers. Its scan also serves `highest_id`."""
         if name not in self:
             return 0
-        measured = KeyRange.measure(self[name], TABLES[name].key, highest_serial(number))
-        self._key_ranges[name], (serial,) = measured
-        return serial
+        if name not in self._serials:
+            measured = KeyRange.measure(self[name], TABLES[name].key, highest_serial(number))
+            self._key_ranges[name], (self._serials[name],) = measured
+        return self._serials[name]
 
     def attach(self, rows: DataFrame, table: str, /, **columns: str) -> DataFrame:
         """Add columns from the row of `table` that each row refers to; null where there is none.
@@ -165,6 +167,7 @@ class Database:
         extended._extra_rows = {**self._extra_rows, name: [*self._extra_rows.get(name, ()), rows]}
         extended._frames = {n: frame for n, frame in self._frames.items() if n != name}
         extended._key_ranges = {n: ids for n, ids in self._key_ranges.items() if n != name}
+        extended._serials = {n: serial for n, serial in self._serials.items() if n != name}
         return extended
 
     def require_declared_schema(self, name: str) -> None:

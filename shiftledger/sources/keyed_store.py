@@ -134,9 +134,9 @@ class KeyedStore:
             # Each bucket becomes one file, unless it is so large that several tasks share it.
             placed = rows.withColumn("_bucket", F.pmod(F.hash(TIMESHEET.key), F.lit(self._buckets)))
             writer = placed.hint("rebalance", "_bucket").select(*spec.columns).write
-            writer.bucketBy(self._buckets, TIMESHEET.key).sortBy(*order, spec.key).saveAsTable(
-                self._name(table), "parquet", "overwrite", path=run.path(table), **WRITE_OPTIONS, **options
-            )
+            bucketed = writer.bucketBy(self._buckets, TIMESHEET.key).sortBy(*order, spec.key)
+            located = bucketed.options(path=run.path(table), **WRITE_OPTIONS, **options)
+            located.saveAsTable(self._name(table), format="parquet", mode="overwrite")
         else:
             # The primary key comes last, so that a range sort can split any hot value.
             run.write(table, rows.orderBy(*order, spec.key).select(*spec.columns), options=options)

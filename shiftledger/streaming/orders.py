@@ -13,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.functions.images import ORDER_IMAGE
-from shiftledger.model import verdicts
 from shiftledger.model.requests import AMEND_ORDER, CREATE_ORDER, DELETE_ORDER
 from shiftledger.model.tables import CHANGE_LOG, JOB_ORDER, REQUEST_OUTCOME
 from shiftledger.operators.gate import succeeded
-from shiftledger.operators.numbering import number_rows
 from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
-from shiftledger.plans.feed import orders
 from shiftledger.plans.feed.history import FeedHistory
+from shiftledger.plans.feed.orders import deletion_candidates, order_effects
 from shiftledger.plans.orders.amendments import AMENDABLE, decide_amendments
 from shiftledger.plans.orders.intake import decide_new_orders
 from shiftledger.sources import Database, JobRun, Output, Source
@@ -88,14 +86,12 @@ def _decide(
     valid, deletions = run.steps(
         folder,
         amendments=lambda: decide_amendments(history, history.calls(AMEND_ORDER)),
-        deletions=lambda: orders.deletion_candidates(history),
+        deletions=lambda: deletion_candidates(history),
     )
-    amendments = orders.void_after(deletions, valid, verdicts.NOT_FOUND)
-    deletes = run.step(f"{folder}/deletes", lambda: orders.judge_deletions(history, deletions))
-    images = orders.order_effects(current, created, amendments, deletes).changes
-    first_id = db.highest_id(CHANGE_LOG.name) + n_changes + 1
-    decided = union_all([created.withColumn("created_id", F.col("order_id")), amendments, deletes])
-    return decided, number_rows(images, ["request_id"], CHANGE_LOG.key, first_id)
+    last_id = db.highest_id(CHANGE_LOG.name) + n_changes
+    effects = order_effects(history, created, valid, deletions, last_id)
+    receipts = created.withColumn("created_id", F.col("order_id"))
+    return union_all([receipts, effects.amendments, effects.deletes]), effects.changes
 
 
 def _named_orders(history: FeedHistory, changes: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def samples():
 
 @pytest.fixture(scope="session")
 def messy(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("messy"), with_followups(messy_tables(seed=1), seed=1))
+    tables = with_followups(messy_tables(seed=1), seed=1)
+    return write_export(tmp_path_factory.mktemp("messy"), tables)
 
 
 @pytest.fixture

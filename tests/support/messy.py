@@ -121,7 +121,8 @@ def with_followups(tables, seed, requests=600):
             recent = [call for call in earlier if call["kind"] == creator.name][-8:]
             if draw.rarely(0.5 if key in row else 0.05):
                 named = draw.choice(calls if draw.rarely(0.15) or not recent else recent)
-                row[ref_column(key)] = draw.choice([*[named["request_id"]] * 30, row["request_id"], 5])
+                refs = [*[named["request_id"]] * 30, row["request_id"], 5]
+                row[ref_column(key)] = draw.choice(refs)
                 if draw.rarely(0.7):
                     row.pop(key, None)
     feed += draw.sample(feed, requests // 20)

@@ -73,7 +73,7 @@ class OneByOne:
 
     def call(self, request):
         """One request's verdict and affected row."""
-        refs = {name: ref for name, ref in request.items() if name.endswith("_ref") and ref is not None}
+        refs = given(request, *(name for name in request if name.endswith("_ref")))
         for name, ref in refs.items():
             key = name.replace("_ref", "_id")
             request = request | {key: self.created.get((key, ref), NOWHERE)}

@@ -139,7 +139,8 @@ def test_the_summary_equals_a_rebuild_after_rates_and_multipliers_change(spark,
     merge_late_hours(spark, source, standing)
     for job in ("amend_orders", "revise_code_lists"):
         JOBS[job](spark, source, source := tmp_path / job)
-        assert not merge_late_hours(spark, source, standing).where("net_after != net_before").isEmpty()
+        restated = merge_late_hours(spark, source, standing)
+        assert not restated.where("net_after != net_before").isEmpty()
         merge_late_hours(spark, source, afresh := tmp_path / f"after_{job}", datetime(2000, 1, 1))
         summaries = (bag(read_current(spark, folder / "summary")) for folder in (standing, afresh))
         assert next(summaries) == next(summaries)

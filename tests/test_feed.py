@@ -18,7 +18,8 @@ from tests.support.stops import stopped_before
 
 GENERATED_TEXT = {"order_number", "invoice_number", "description", "line_net_huf"}
 WEEK = {"start_date": date(2025, 3, 3), "end_date": date(2025, 3, 9)}
-ORDER = {"kind": "create_order", "client_site_id": 1, "job_role_id": 1, "headcount_requested": 1, **WEEK}
+ORDER = {"kind": "create_order", "client_site_id": 1, "job_role_id": 1, "headcount_requested": 1}
+ORDER |= WEEK
 FEE = {"kind": "add_invoice_line", "description": "fee", "quantity": Decimal(1), "unit_price_huf": 50}
 HOURS = {"kind": "book_hours", "work_date": date(2025, 3, 4), "hours": 8, "pay_type_id": 1}
 

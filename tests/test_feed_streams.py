@@ -39,8 +39,9 @@ def deliver(source, tables, since, until):
 
 def forget_last_commit(checkpoint):
     """Leave a checkpoint as a stop does that comes just after the sink has taken a batch."""
-    last = max(int(path.name) for path in (checkpoint / "commits").glob("[0-9]*") if path.name.isdigit())
-    for path in (checkpoint / "commits").iterdir():
+    commits = list((checkpoint / "commits").iterdir())
+    last = max(int(path.name) for path in commits if path.name.isdigit())
+    for path in commits:
         if path.name.lstrip(".").partition(".")[0] == str(last):
             path.unlink()
 

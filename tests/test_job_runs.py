@@ -97,5 +97,9 @@ def test_a_cluster_must_name_its_shared_folder():
 @pytest.mark.parametrize("job", sorted(JOBS.keys() - plain_sql().keys()))
 def test_jobs_without_sql_cope_with_an_empty_database(spark, export, job):
     result = JOBS[job](spark, export())
-    counted = {"report_pack": "row_count", "check_stored_columns": "rows_checked"}
+    counted = {
+        "report_pack": "row_count",
+        "check_stored_columns": "rows_checked",
+        "release_database": "rows_written",
+    }
     assert (result.where(f"{counted[job]} > 0") if job in counted else result).isEmpty()

@@ -38,7 +38,8 @@ def test_a_join_prunes_the_months_between_two_periods(any_session, export, tmp_p
     days = [date(2025, month, 15) for month in range(1, 7)]
     booking = {"kind": "book_hours", "timesheet_id": 1, "hours": 1, "pay_type_id": 1}
     feed = [booking | {"work_date": day} for day in days[1:3]]
-    source = export(timesheet=[{}], timesheet_line=[{"work_date": d} for d in days], write_request=feed)
+    stored = [{"work_date": day} for day in days]
+    source = export(timesheet=[{}], timesheet_line=stored, write_request=feed)
     for job in ("store_lines_by_month", "book_timesheet_lines"):
         JOBS[job](any_session, source, source := tmp_path / job)
     spans = [(date(2025, 1, 1), date(2025, 2, 20)), (date(2025, 6, 1), date.max), (days[3], days[2])]
@@ -53,4 +54,5 @@ def test_a_join_prunes_the_months_between_two_periods(any_session, export, tmp_p
 
 def test_invoices_are_the_same_from_lines_stored_by_month(spark, messy, output):
     JOBS["store_lines_by_month"](spark, messy, output)
-    assert bag(JOBS["generate_invoices"](spark, output)) == bag(JOBS["generate_invoices"](spark, messy))
+    generate_invoices = JOBS["generate_invoices"]
+    assert bag(generate_invoices(spark, output)) == bag(generate_invoices(spark, messy))

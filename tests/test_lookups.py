@@ -1,4 +1,4 @@
-"""Lookups find exactly the rows with a value and read few others, and lines join without a shuffle."""
+"""Lookups find the rows with a value and read few others, and lines join without a shuffle."""
 
 import random
 from collections import Counter
@@ -37,12 +37,13 @@ def tables():
         period = {"period_start": start, "period_end": start + timedelta(13)}
         return {key: value(key) for key in layout.lookup_keys} | period
 
-    return {name: complete(name, [row(kept) for _ in range(N_ROWS)]) for name, kept in LAYOUTS.items()}
+    return {name: complete(name, [row(LAYOUTS[name]) for _ in range(N_ROWS)]) for name in LAYOUTS}
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tables, tmp_path_factory):
-    source, output = write_export(tmp_path_factory.mktemp("keys"), tables), tmp_path_factory.mktemp("it's")
+    source = write_export(tmp_path_factory.mktemp("keys"), tables)
+    output = tmp_path_factory.mktemp("it's")
     with stopped_before("job_assignment"):
         serve_key_lookups(spark, source, output, group_rows=200)
     serve_key_lookups(spark, source, output, group_rows=200)
@@ -91,7 +92,7 @@ def test_every_chunk_of_a_key_has_a_bloom_filter_or_a_dictionary(folder):
     assert all(map(any, chunks)) and any(has_filter for has_filter, _ in chunks)
 
 
-@pytest.mark.parametrize(("table", "key"), [("timesheet", "employee_id"), ("invoice", "client_company_id")])
+@pytest.mark.parametrize(("table", "key"), [key for key in LOOKUPS if LAYOUTS[key[0]].has_period])
 def test_a_period_narrows_the_lookup_of_a_hot_value(spark, tables, folder, table, key):
     store, day = KeyedStore.open(spark, folder), date(2025, 5, 5)
     found, unnarrowed = store.lookup(table, key, 1, period=(day, day)), store.lookup(table, key, 1)

@@ -19,8 +19,9 @@ def failing_rows(source):
     for spec in STORED_TABLES:
         tests = {f"check:{check.name}": f"NOT ({check.predicate})" for check in spec.checks}
         for key in spec.foreign_keys:
-            codes = f"FROM range(1, {len(CODE_LISTS.get(key.references, ())) + 1})"
-            parents = codes if key.references in CODE_LISTS else f"SELECT {key.name} FROM {key.references}"
+            parents = f"SELECT {key.name} FROM {key.references}"
+            if key.references in CODE_LISTS:
+                parents = f"FROM range(1, {len(CODE_LISTS[key.references]) + 1})"
             tests[f"unknown:{key.name}"] = f"{key.name} NOT IN ({parents})"
         counts = "".join(f", count(*) FILTER ({test})" for test in tests.values())
         ((n_rows, *failing),) = run_sql(source, f"SELECT count(*){counts} FROM {spec.name}")[1]
@@ -40,7 +41,7 @@ def test_one_scan_writes_and_counts(spark, output):
 def test_a_failed_gate_counts_every_rule_and_publishes_nothing(scattered_session, messy, output):
     spark = scattered_session()
     report = release_database(spark, messy, output)
-    counts = bag(report.where("rows_failing > 0"), "table_name", "rule", "rows_written", "rows_failing")
+    counts = bag(report.where("rows_failing > 0").drop("passed", "published"))
     assert set(counts) == set(failing_rows(messy))
     assert set(bag(report, "passed", "published")) == {(True, False), (False, False)}
     assert not any(spec.name in Database.open(spark, output) for spec in STORED_TABLES)
@@ -52,7 +53,7 @@ def test_a_passed_gate_publishes_every_row_even_after_a_stop(spark, messy, outpu
     with stopped_before("staged/invoice"):
         release_database(spark, messy, output, max_bad_share=0.5)
     report = release_database(spark, messy, output, max_bad_share=0.5, strict=True)
-    counts = bag(report.where("rows_failing > 0"), "table_name", "rule", "rows_written", "rows_failing")
+    counts = bag(report.where("rows_failing > 0").drop("passed", "published"))
     assert set(counts) == set(failing_rows(messy))
     for spec in STORED_TABLES:
         assert table(spark, output, spec.name) == table(spark, messy, spec.name)
