@@ -54,10 +54,10 @@ def _settle(questions: DataFrame, n_ranges: int, n_bundles: int) -> Stored:
     """Answer questions about that many hash ranges, with the askers dealt out to bundles."""
     n_nodes = n_ranges * n_bundles
     node = F.col("shard") * n_bundles + F.pmod(F.xxhash64("asker"), F.lit(n_bundles))
-    placed = questions.withColumn("node", node)
+    placed = questions.withColumn("node", node.cast("int"))
 
     def per_node(function: Callable[..., Columns], schema: str, *tables: DataFrame) -> DataFrame:
-        sized = [table.repartition(n_nodes, "node") for table in tables]
+        sized = [table.repartitionById(n_nodes, "node") for table in tables]
         return map_groups(sized, ["node"], function, schema)
 
     if n_bundles == 1:
@@ -65,7 +65,8 @@ def _settle(questions: DataFrame, n_ranges: int, n_bundles: int) -> Stored:
     fan_out, kept = min(n_bundles, FAN_OUT), store(placed).rows
     onward = per_node(lambda asked: _relay(asked, n_ranges * fan_out), _QUESTIONS, kept)
     replies = _settle(onward, n_ranges * fan_out, ceil(n_bundles / fan_out)).rows
-    return store(per_node(_hand_back, _ANSWERS, kept, replies.withColumnRenamed("asker", "node")))
+    addressed = replies.withColumn("node", F.col("asker").cast("int"))
+    return store(per_node(_hand_back, _ANSWERS, kept, addressed))
 
 
 def _questions(asker: int, hashes: np.ndarray, counts: np.ndarray, n_ranges: int) -> Columns:

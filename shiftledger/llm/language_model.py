@@ -139,7 +139,7 @@ def _held_out_cells(corpus: CountedCorpus, fitting: Fitting) -> tuple[np.ndarray
         in_training = np.repeat(chunk.is_training, chunk.lengths)
         return dict(zip(("cell", "size"), np.unique(cells[in_training], return_counts=True)))
 
-    spark = tidy_session(corpus.chunks.rows.sparkSession)
+    spark = tidy_session(corpus.chunks.stored.rows.sparkSession)
     tallies = corpus.map_chunks(spark, tally, "cell bigint, size bigint", without_own=True)
     table = tallies.groupBy("cell").agg(F.sum("size").alias("size")).toArrow().sort_by("cell")
     return table["cell"].to_numpy(), table["size"].to_numpy()

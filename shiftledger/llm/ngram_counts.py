@@ -73,13 +73,28 @@ class Chunk:
         return hashes.take(rest), positions.take(rest)
 
 
+@dataclass(frozen=True)
+class Chunks:
+    """Stored chunks, and how many of them each `part` of the input gave."""
+
+    stored: Stored
+    part_sizes: list[int]
+
+    def __len__(self) -> int:
+        return sum(self.part_sizes)
+
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The chunks with a gapless number, `chunk`, by which they can be dealt out evenly."""
+        starts = ", ".join(map(str, offsets_of(self.part_sizes)))
+        return self.stored.rows_in(spark).selectExpr("*", f"array({starts})[part] + place AS chunk")
+
+
 @dataclass(frozen=True)
 class CountedCorpus:
     """Stored chunks with the answers to them. The three sizes are those of the training part."""
 
-    chunks: Stored
+    chunks: Chunks
     answers: list[Stored]
-    n_chunks: int
     n_documents: int
     n_tokens: int
     n_types: int
@@ -107,11 +122,11 @@ class CountedCorpus:
             return function(chunk, (_spread(chunk, answers, n, without_own) for n in orders))
 
         answers = union_all(
-            stored.rows_in(spark).selectExpr("*", f"{n} AS n").withColumnRenamed("asker", "chunk")
+            stored.rows_in(spark).selectExpr("*", f"{n} AS n", "int(asker) AS chunk")
             for n, stored in zip(orders, self.answers)
         )
-        n_tasks = self.n_chunks // CHUNKS_PER_TASK + 1
-        sides = [rows.repartition(n_tasks, "chunk") for rows in (self.chunks.rows_in(spark), answers)]
+        chunks, n_tasks = self.chunks.rows_in(spark), len(self.chunks) // CHUNKS_PER_TASK + 1
+        sides = [rows.repartitionById(n_tasks, "chunk") for rows in (chunks, answers)]
         return map_groups(sides, ["chunk"], run, schema)
 
 
@@ -127,9 +142,15 @@ def count_ngrams(
     tokenized = map_partitions(
         flagged, lambda batches: map(_tokenize, by_text_size(batches, chunk_bytes)), schema
     )
-    chunks = store(tokenized.withColumn("chunk", F.monotonically_increasing_id()))
-    sums = chunks.rows.agg(F.count("*"), *map(F.sum, ("n_all_tokens", "n_documents", "n_tokens")))
-    n_chunks, n_all_tokens, n_documents, n_tokens = (value or 0 for value in sums.first())
+    place = f"int(monotonically_increasing_id() % {2**31}) AS place"
+    stored = store(tokenized.selectExpr("*", "spark_partition_id() AS part", place))
+    sums = map(F.sum, ("n_all_tokens", "n_documents", "n_tokens"))
+    parts = stored.rows.groupBy("part").agg(F.count("*"), *sums).collect()
+    sizes = np.zeros((max((part for part, *_ in parts), default=0) + 1, 4), np.int64)
+    for part, *figures in parts:
+        sizes[part] = figures
+    chunks = Chunks(stored, sizes[:, 0].tolist())
+    _, n_all_tokens, n_documents, n_tokens = sizes.sum(axis=0).tolist()
     askers = chunks.rows_in(tidy_session(docs.sparkSession))
     n_shards = max(ceil(n_all_tokens / SHARD_TOKENS), 1)
     answers = [
@@ -137,7 +158,7 @@ def count_ngrams(
         for n in range(1, order + 1)
     ]
     n_types = answers[0].rows.agg(F.sum("n_types")).first()[0] or 0
-    return CountedCorpus(chunks, answers, n_chunks, n_documents, n_tokens, n_types)
+    return CountedCorpus(chunks, answers, n_documents, n_tokens, n_types)
 
 
 def _tokenize(batch: pa.RecordBatch) -> Columns:

@@ -118,13 +118,14 @@ def test_relayed_counts_give_the_same_scores_with_few_rows_per_chunk(spark, monk
     monkeypatch.setattr(count_exchange, "FAN_OUT", 3)
     assert sorted(score_documents(docs, F.col("doc_id") > 9, 2, chunk_bytes=1500).collect()) == direct
     counted = count_ngrams(docs, F.lit(True), 1, chunk_bytes=1500)
-    assert counted.answers[0].rows.count() <= 3 * counted.n_chunks
+    assert counted.answers[0].rows.count() <= 3 * len(counted.chunks)
     assert spark.conf.getAll == settings
 
 
 def test_a_finer_fit_changes_little_and_an_unfinished_one_warns(spark, caplog):
     counted = count_ngrams(documents(spark, [(i, chained(i)) for i in range(120)]), F.lit(True), 3)
-    assert fit_weights(counted, Fitting(resolution=16)) == pytest.approx(fit_weights(counted), abs=0.1)
+    finer = fit_weights(counted, Fitting(resolution=16))
+    assert finer == pytest.approx(fit_weights(counted), abs=0.1)
     assert "converged" not in caplog.text
     fit_weights(counted, Fitting(max_iterations=2))
     assert "haven't converged" in caplog.text
