@@ -1,7 +1,7 @@
 """Written tables that follow a stream. Neither arrival order nor batch boundaries affect them.
 
-After a job has rewritten the followed table, or changed one that its rows are joined to, the next
-run rebuilds them from all rows.
+After a job has rewritten the followed table, the next run rebuilds them from all rows. A change to a
+table that those rows are joined to restates the billing report, and rebuilds the filled orders.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.functions.amounts import MONEY_TOTAL, WEIGHTED_TOTAL
 from shiftledger.functions.codes import is_live
 from shiftledger.functions.images import ORDER_IMAGE
 from shiftledger.model.codes import OrderStatus
@@ -17,16 +16,11 @@ from shiftledger.operators.auditing import entries_about
 from shiftledger.operators.numbering import rank_within
 from shiftledger.operators.skew import join_summary
 from shiftledger.plans.audit.history import latest_entries
-from shiftledger.plans.billing.revenue import client_months, sum_by_client_month
 from shiftledger.sources import JobRun, Output, Source, materialize
-from shiftledger.sources.live_table import LiveTable, Partitioning
 from shiftledger.streaming.batches import checkpoint_for, consume, read_stream
+from shiftledger.streaming.billable_report import LINE_COLUMNS, BillableReport
 from shiftledger.streaming.logs import KeyedLog
 
-_BILLABLE_SCHEMA = (
-    "client_company string, year_month string, "
-    f"billable_hours {WEIGHTED_TOTAL}, net_huf {MONEY_TOTAL}"
-)
 _REPLICA_SCHEMA = (
     "key_value string, entries bigint, last_change_id bigint, is_deleted boolean, "
     + ", ".join(f"{field.name} {field.type}" for field in ORDER_IMAGE.fields)
@@ -46,21 +40,14 @@ def stream_billable_hours(
 ) -> DataFrame:
     """Keep the monthly billing report in `billable_hours` current as timesheet lines arrive.
 
-    A batch writes only the months in which its lines were worked.
+    A batch writes only the months in which its lines were worked. After a change of rates, client
+    names or multipliers, or once a missing timesheet has come, the next run restates just the
+    months concerned, and reads no line a second time.
     """
     run = JobRun.standing(spark, "stream_billable_hours", source, output)
-    by_month = Partitioning("month", F.col("year_month"), sort_by=("client_company",))
-    report = LiveTable(run, "billable_hours", _BILLABLE_SCHEMA, by_month)
-
-    def add_lines(lines: DataFrame, batch: int) -> None:
-        report.merge(client_months(run.db, lines), sum_by_client_month, batch)
-
-    needed = ["timesheet_id", "order_id", "work_date", "hours", "pay_type_id"]
-    lines = read_stream(run.db, "timesheet_line", files_per_batch).select(*needed)
-    priced_by = ("pay_type", "job_order", "client_company", "timesheet")
-    checkpoint = checkpoint_for(run, "timesheet_line", priced_by)
-    report.start_from(checkpoint)
-    consume(run, lines, add_lines, checkpoint)
+    lines = read_stream(run.db, "timesheet_line", files_per_batch).select(*LINE_COLUMNS)
+    report = BillableReport(run)
+    consume(run, lines, report.add, report.checkpoint)
     return report.read()
 
 
