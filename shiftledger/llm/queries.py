@@ -134,6 +134,7 @@ def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed_chars",
         "removed",
         "text",
+        "removed_kinds",
     )
 
 

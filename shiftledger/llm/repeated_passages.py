@@ -20,6 +20,9 @@ from shiftledger.operators.unions import union_all
 
 LINE_BREAK = re.compile(r"\n")
 PARAGRAPH_BREAK = re.compile(r"\n\s*\n")
+# The kinds of unit: all between two separators, a run of sentences, and a run of words.
+KINDS = ("whole", "sentences", "words")
+_WHOLE, _SENTENCES, _WORDS = range(len(KINDS))
 _SENTENCE_BREAK = re.compile(r"[.!?]\s+")
 _OCCURRENCE = "doc_id bigint, text_hash bigint, rank double, start int, end int, digest binary"
 # Runs of words take many times the memory of their text.
@@ -41,8 +44,8 @@ class Units:
     # repeated passage of this length or more goes from its first word to its last.
     run_words: int = 51
 
-    def of(self, text: str) -> Iterator[tuple[int, int, bytes]]:
-        """The start, end and digest of each unit between breaks. Whole lines include their break."""
+    def of(self, text: str) -> Iterator[tuple[int, int, bytes, int]]:
+        """The start, end, digest and kind of each unit between breaks. A line includes its break."""
         breaks = [(0, 0), *(found.span() for found in self.separator.finditer(text))]
         # Each sentence has a span of the text, and a count of the words before it.
         words, spans, counts, whole_lines = [], [], [0], set()
@@ -56,7 +59,7 @@ class Units:
                     counts.append(len(words))
             if len(words) - before >= self.min_words:
                 whole_lines.add((before, len(words)))
-                yield start, after, _digest(words[before:])
+                yield start, after, _digest(words[before:]), _WHOLE
         if not self.sentences:
             return
         line_starts, after_break = {after for _, after in breaks}, dict(breaks)
@@ -65,37 +68,40 @@ class Units:
             if last < len(counts) and (count, counts[last]) not in whole_lines:
                 _, end = spans[last - 1]
                 end = after_break.get(end, end) if start in line_starts else end
-                yield start, end, _digest(words[count : counts[last]])
+                yield start, end, _digest(words[count : counts[last]]), _SENTENCES
 
 
 def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
-    """Every occurrence of a unit but the earliest: its document key, `start` and `end`.
+    """Every occurrence of a unit but the earliest: its document key, `start`, `end` and `kind`.
 
-    `kept_doc_id` and `kept_start` tell where the earliest is. Occurrences are ordered by `rank`, a
-    number such as a crawl time, then by id, text hash and position, with nulls last. Rows that are
-    equal in id and text count as one document of their best rank. Neighbouring runs of words that
-    repeat together may come as one unit.
+    The kind is an index into `KINDS`. `kept_doc_id` and `kept_start` tell where the earliest is.
+    Occurrences are ordered by `rank`, a number such as a crawl time, then by id, text hash and
+    position, with nulls last. Rows that are equal in id and text count as one document of their best
+    rank. Neighbouring runs of words that repeat together may come as one unit.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in by_text_size(batches, _BATCH_BYTES):
             contents = batch["text"].to_pylist()
             found = [(row, *unit) for row, text in enumerate(contents) for unit in units.of(text)]
-            columns = as_columns(("row", "start", "end", "digest"), found)
+            columns = as_columns(("row", "start", "end", "digest", "kind"), found)
             yield _with_documents(batch, {**columns, "anchor": [None] * len(found)})
             if units.sentences:
-                yield _with_documents(batch, WordRuns(contents, units.run_words).bundles())
+                bundled = WordRuns(contents, units.run_words).bundles()
+                yield _with_documents(batch, {**bundled, "kind": [_WORDS] * len(bundled["row"])})
 
     number = F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf")))
     ranked = keyed_texts(docs, number.alias("rank"))
-    found = store(map_partitions(ranked, cut, f"{_OCCURRENCE}, anchor bigint")).rows
+    found = store(map_partitions(ranked, cut, f"{_OCCURRENCE}, kind tinyint, anchor bigint")).rows
     if not units.sentences:
         return _all_but_earliest(found)
     bundles = found.where("anchor IS NOT NULL")
     runs = store(_single_runs(docs, bundles, units.run_words)).rows
-    # Each kind is settled on its own, so that their shuffles needn't be on disk at once.
-    kinds = (found.where("anchor IS NULL"), bundles, runs)
-    return union_all(store(_all_but_earliest(kind)).rows for kind in kinds)
+    # As a constant, the kind of the many runs stays out of their shuffles.
+    of_words = (rows.withColumn("kind", F.lit(_WORDS).cast("tinyint")) for rows in (bundles, runs))
+    # Each part is settled on its own, so that their shuffles needn't be on disk at once.
+    parts = (found.where("anchor IS NULL"), *of_words)
+    return union_all(store(_all_but_earliest(part)).rows for part in parts)
 
 
 def _single_runs(docs: DataFrame, bundles: DataFrame, run_words: int) -> DataFrame:
@@ -152,7 +158,12 @@ def _all_but_earliest(found: DataFrame) -> DataFrame:
         found.join(repeated, "digest")
         .where("NOT (doc_id <=> kept.doc_id AND text_hash = kept.text_hash AND start = kept.start)")
         .selectExpr(
-            *DOCUMENT_KEY, "start", "end", "kept.doc_id AS kept_doc_id", "kept.start AS kept_start"
+            *DOCUMENT_KEY,
+            "start",
+            "end",
+            "kind",
+            "kept.doc_id AS kept_doc_id",
+            "kept.start AS kept_start",
         )
     )
 
@@ -162,22 +173,22 @@ def drop_repeated_passages(
 ) -> DataFrame:
     """Per document: `doc_id`, its `text` without repeated units, and the spans `removed`.
 
-    Spans are code points of the original text, without their end, merged where they touch. Repeats
-    within a document go as well, so a long loop of the same words keeps only its first turn. A null
-    text becomes an empty one.
+    Spans are code points of the original text, without their end, merged where they touch. For each
+    span, `removed_kinds` names the `KINDS` of repeated unit in it. Repeats within a document go as
+    well, so a long loop of the same words keeps only its first turn. A null text becomes empty.
     """
 
     def rewrite(batch: pa.RecordBatch) -> Columns:
         rows = map(_without_spans, batch["text"].to_pylist(), batch["spans"].to_pylist())
-        return {"doc_id": batch["doc_id"], **as_columns(("text", "removed"), rows)}
+        return {"doc_id": batch["doc_id"], **as_columns(("text", "removed", "removed_kinds"), rows)}
 
     spans = (
         repeated_units(docs, units, rank)
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("spans"))
+        .agg(F.sort_array(F.collect_set(F.array("start", "end", "kind"))).alias("spans"))
     )
     marked = join_findings(texts(docs), store(spans).rows, "left")
-    removed = "removed array<struct<start: int, end: int>>"
+    removed = "removed array<struct<start: int, end: int>>, removed_kinds array<array<string>>"
     return map_texts(marked, rewrite, f"doc_id bigint, text string, {removed}")
 
 
@@ -185,12 +196,18 @@ def _digest(words: list[str]) -> bytes:
     return xxh3_128_digest(" ".join(words).encode())
 
 
-def _without_spans(text: str, spans: list[list[int]] | None) -> tuple[str, list[tuple[int, int]]]:
+def _without_spans(
+    text: str, spans: list[list[int]] | None
+) -> tuple[str, list[tuple[int, int]], list[list[str]]]:
     merged: list[tuple[int, int]] = []
-    for start, end in spans or ():
+    kinds: list[set[int]] = []
+    for start, end, kind in spans or ():
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(end, merged[-1][1])
+            kinds[-1].add(kind)
         else:
             merged.append((start, end))
+            kinds.append({kind})
     gaps = pairwise([(0, 0), *merged, (len(text), len(text))])
-    return "".join(text[start:end] for (_, start), (end, _) in gaps), merged
+    rest = "".join(text[start:end] for (_, start), (end, _) in gaps)
+    return rest, merged, [[KINDS[kind] for kind in sorted(found)] for found in kinds]

@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shiftledger.llm.repeated_passages import (
+    KINDS,
     PARAGRAPH_BREAK,
     Units,
     drop_repeated_passages,
@@ -34,7 +35,8 @@ def test_lines_go_as_in_one_pass_over_all_documents(either_plan):
     docs = documents(either_plan, rows[::-1])
     result = drop_repeated_passages(docs, Units(min_words=6, sentences=False)).collect()
     assert Counter(row[:2] for row in result) == expected
-    for doc_id, text, removed in result:
+    for doc_id, text, removed, kinds in result:
+        assert kinds == [["whole"]] * len(removed)
         gone = {at for start, end in removed for at in range(start, end)}
         assert text == "".join(char for at, char in enumerate(rows[doc_id][1]) if at not in gone)
 
@@ -94,13 +96,28 @@ def test_a_passage_wrapped_into_short_lines_is_found(spark):
     assert result == Counter([rows[0], (2, "second\ntwo"), (3, "third\nthree"), *rows[3:]])
 
 
+def test_each_span_names_the_kinds_of_unit_that_removed_it(spark):
+    line, sentence, run, long_line = (
+        " ".join(f"{name}{i}" for i in range(n_words))
+        for name, n_words in (("line", 20), ("sentence", 20), ("run", 60), ("long", 60))
+    )
+    rows = [
+        (i, f"{line}\na{i}. {sentence}. b{i} {run} c{i}\n{long_line}\nd{i}") for i in (1, 2)
+    ]
+    result = drop_repeated_passages(documents(spark, rows)).select("doc_id", "removed_kinds")
+    assert dict(result.collect()) == {
+        1: [],
+        2: [["whole"], ["sentences"], ["words"], ["whole", "words"]],
+    }
+
+
 def test_paragraphs_and_a_rank(spark):
     shared = f"{prose(1, 10)}\n{prose(2, 10)}"
     docs = documents(spark, [(1, f"{shared}\n \nend"), (2, f"top\n\n{shared}"), (None, shared)])
     found = repeated_units(docs, Units(PARAGRAPH_BREAK, sentences=False), rank=-F.col("doc_id"))
     assert bag(found.drop("text_hash")) == {
-        (1, 0, len(shared) + 3, 2, 5): 1,
-        (None, 0, len(shared), 2, 5): 1,
+        (1, 0, len(shared) + 3, KINDS.index("whole"), 2, 5): 1,
+        (None, 0, len(shared), KINDS.index("whole"), 2, 5): 1,
     }
 
 
