@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftledger.operators.skew import SaltedKey
 from shiftledger.sources import files
+from shiftledger.sources.database import no_rows
 from shiftledger.sources.scratch import new_folder
 
 BROADCAST_LIMIT_SETTING = "spark.shiftledger.maxBroadcastBytes"
@@ -69,6 +70,11 @@ def tidy_session(spark: SparkSession) -> SparkSession:
     return tidy
 
 
+def in_tidy_session(rows: DataFrame) -> DataFrame:
+    """The same rows in a `tidy_session`. A union belongs to the session of its first part."""
+    return no_rows(tidy_session(rows.sparkSession), rows.schema).union(rows)
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows in the shared folder, where they outlive executors and have a measured size."""

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shiftledger.llm.batches import Columns, as_columns, by_text_size, map_partitions, map_texts
-from shiftledger.llm.corpus import DOCUMENT_KEY, join_findings, keyed_texts, store, texts
+from shiftledger.llm.corpus import (
+    DOCUMENT_KEY,
+    in_tidy_session,
+    join_findings,
+    keyed_texts,
+    store,
+    texts,
+)
 from shiftledger.llm.word_runs import WordRuns
 from shiftledger.operators.unions import union_all
 
@@ -91,17 +98,16 @@ def repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None
                 yield _with_documents(batch, {**bundled, "kind": [_WORDS] * len(bundled["row"])})
 
     number = F.coalesce((F.lit(0) if rank is None else rank).cast("double"), F.lit(float("inf")))
-    ranked = keyed_texts(docs, number.alias("rank"))
+    ranked = in_tidy_session(keyed_texts(docs, number.alias("rank")))
     found = store(map_partitions(ranked, cut, f"{_OCCURRENCE}, kind tinyint, anchor bigint")).rows
-    if not units.sentences:
-        return _all_but_earliest(found)
-    bundles = found.where("anchor IS NOT NULL")
-    runs = store(_single_runs(docs, bundles, units.run_words)).rows
-    # As a constant, the kind of the many runs stays out of their shuffles.
-    of_words = (rows.withColumn("kind", F.lit(_WORDS).cast("tinyint")) for rows in (bundles, runs))
+    parts = [found.where("anchor IS NULL")]
+    if units.sentences:
+        bundles = found.where("anchor IS NOT NULL")
+        runs = store(_single_runs(ranked, bundles, units.run_words)).rows
+        # As a constant, the kind of the many runs stays out of their shuffles.
+        parts += [rows.withColumn("kind", F.lit(_WORDS).cast("tinyint")) for rows in (bundles, runs)]
     # Each part is settled on its own, so that their shuffles needn't be on disk at once.
-    parts = (found.where("anchor IS NULL"), *of_words)
-    return union_all(store(_all_but_earliest(part)).rows for part in parts)
+    return union_all(store(_all_but_earliest(part)).rows_in(docs.sparkSession) for part in parts)
 
 
 def _single_runs(docs: DataFrame, bundles: DataFrame, run_words: int) -> DataFrame:
@@ -183,11 +189,11 @@ def drop_repeated_passages(
         return {"doc_id": batch["doc_id"], **as_columns(("text", "removed", "removed_kinds"), rows)}
 
     spans = (
-        repeated_units(docs, units, rank)
+        in_tidy_session(repeated_units(docs, units, rank))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set(F.array("start", "end", "kind"))).alias("spans"))
     )
-    marked = join_findings(texts(docs), store(spans).rows, "left")
+    marked = join_findings(texts(docs), store(spans).rows_in(docs.sparkSession), "left")
     removed = "removed array<struct<start: int, end: int>>, removed_kinds array<array<string>>"
     return map_texts(marked, rewrite, f"doc_id bigint, text string, {removed}")
 
