@@ -84,6 +84,17 @@ def embedding_groups(
     raise LowRecall(f"The audit found a recall of {recall:.3f}, short of {min_recall}.")
 
 
+def keep_one_per_group(rows: DataFrame, groups: DataFrame, id_column: str = "vec_id") -> DataFrame:
+    """Vectors, or the documents that they embed, without those that `embedding_groups` doesn't keep.
+
+    All columns stay. A row that has no vector or no id stays too, as nothing names it a duplicate.
+    Rows that share an id stay together, if any vector of that id is kept.
+    """
+    verdicts = groups.groupBy("vec_id").agg(F.bool_or("kept").alias("kept"))
+    dropped = store(verdicts.where("NOT kept").select("vec_id")).lookup
+    return rows.join(dropped, rows[id_column] == dropped["vec_id"], "left_anti")
+
+
 @dataclass(frozen=True)
 class _Space:
     """The rows that can be linked, roughly how many distinct vectors they have, and how long."""

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shiftledger.llm import embedding_duplicates, queries
-from shiftledger.llm.embedding_duplicates import LowRecall, embedding_groups
+from shiftledger.llm.embedding_duplicates import LowRecall, embedding_groups, keep_one_per_group
 from shiftledger.llm.flat_graph import ALPHA, NO_EDGE, FlatGraph, build_adjacency
 from shiftledger.llm.graph_links import GraphSettings
 from shiftledger.llm.vector_cells import NO_CORE, Clustering
@@ -128,3 +128,13 @@ def test_the_query_covers_the_whole_table(spark, samples):
     stored = pq.read_table(samples / "sf0.01" / "embeddings.parquet").to_pylist()
     expected = brute_force([tuple(row.values()) for row in stored])
     assert bag(queries.embedding_duplicates(spark, f"{samples}/sf0.01"), *RESULT) == expected
+
+
+def test_one_document_of_each_group_stays_with_all_its_columns(spark):
+    points = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (3, [2.0, 0.0]), (4, None)]
+    groups = embedding_groups(spark.createDataFrame(points, "vec_id long, embedding array<double>"))
+    rows = [(doc_id, "own", "columns") for doc_id in (1, 1, 2, 3, 4, 5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, vec_id string, kept string")
+    result = keep_one_per_group(docs, groups, "doc_id").orderBy(docs["doc_id"].asc_nulls_last())
+    assert result.collect() == [row for row in rows if row[0] != 2]
+    assert keep_one_per_group(docs.limit(0), groups, "doc_id").isEmpty()
