@@ -55,10 +55,17 @@ def map_partitions(
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
             # Otherwise a worker holds on to its peak memory, even while it is idle.
             pa.default_memory_pool().release_unused()
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give freed memory back. Arrow and numpy each keep a heap that the other can't draw on."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:

@@ -54,8 +54,8 @@ def encode_block(ids: np.ndarray, recount_every: int = RECOUNT_EVERY) -> bytes:
         raise ValueError(f"A block holds 1 to {MAX_BLOCK_IDS} ids, not {len(ids)}.")
     in_use = np.bincount(ids) > 0
     lanes, steps = _shape(len(ids))
-    symbols = np.zeros(lanes * steps, np.int64)
-    symbols[: len(ids)] = (np.cumsum(in_use) - 1).take(ids)
+    symbols = np.zeros(lanes * steps, np.int32)
+    symbols[: len(ids)] = (np.cumsum(in_use, dtype=np.int32) - 1)[ids]
     words = _encode_lanes(symbols.reshape(lanes, steps).T, int(in_use.sum()), recount_every)
     bitmap = zlib.compress(np.packbits(in_use))
     header = _HEADER.pack(_MAGIC, len(ids), ids_crc32(ids), len(bitmap), recount_every)
@@ -105,13 +105,13 @@ def _encode_lanes(symbols: np.ndarray, n_symbols: int, recount_every: int) -> np
         width = ends[2]
         hungry = np.flatnonzero(width < _LEAST_RANGE)
         width[hungry] <<= 32
-        trail.append((shifts, ends, hungry))
+        trail.append((shifts, ends[:2].copy(), hungry))
     code = np.zeros(lanes, np.int64)
     words = []
     for shifts, ends, hungry in reversed(trail):
         words.append(code[hungry] & _LOW_WORD)
         code[hungry] >>= 32
-        code += shifts.take(model.cells(code, ends[0], ends[1]))
+        code += shifts.take(model.cells(code, *ends))
     return np.concatenate([code, *reversed(words)]).astype("<u4")
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftledger.llm.batches import Columns, by_text_size, map_partitions, offsets_of
+from shiftledger.llm.batches import Columns, by_text_size, map_partitions, offsets_of, release_memory
 from shiftledger.llm.corpus import texts
 from shiftledger.llm.range_coder import (
     MAX_BLOCK_IDS,
@@ -138,12 +138,19 @@ def _read_segments(spark: SparkSession, folder: str) -> DataFrame:
 def _tokenize(
     batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int
 ) -> Iterator[_Tokenized]:
+    """Tokenizing and coding take turns, and neither holds its working memory while the other runs."""
     for batch in by_text_size(batches, BATCH_TEXT_BYTES):
-        lists = encoder.encode(batch["text"].cast(pa.string()))
-        offsets, end = lists.offsets.to_numpy(), np.array([end_id], np.uint32)
-        documents = np.split(lists.values.to_numpy(), offsets[1:-1])
-        ids = np.concatenate([piece for document in documents for piece in (document, end)])
-        yield batch["doc_id"].to_pylist(), np.diff(offsets) + 1, ids
+        release_memory()
+        lengths, ids = _with_end_ids(encoder.encode(batch["text"].cast(pa.string())), end_id)
+        release_memory()
+        yield batch["doc_id"].to_pylist(), lengths, ids
+
+
+def _with_end_ids(lists: pa.ListArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    offsets, end = lists.offsets.to_numpy(), np.array([end_id], np.uint32)
+    documents = np.split(lists.values.to_numpy(), offsets[1:-1])
+    ids = np.concatenate([piece for document in documents for piece in (document, end)])
+    return np.diff(offsets) + 1, ids
 
 
 def _segments(batches: Iterable[_Tokenized], block_ids: int) -> Iterator[_Tokenized]:

@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, normalizers
 
+from shiftledger.llm.batches import release_memory
+
 MAX_REMEMBERED_PIECES = 1_500_000
 
 # The settings of a lower-casing word tokenizer, under which no token spans white space.
@@ -82,17 +84,20 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """One list of ids per text."""
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
+        # Each step builds a hash table of several times the text, which is given back before the next.
+        words, bounds = _coded_words(texts)
+        release_memory()
         pieces = pa.concat_arrays(_letters_and_marks(words.dictionary)).dictionary_encode()
+        release_memory()
         in_word_order = pieces.indices.to_numpy().reshape(2, -1).T.ravel()
         ids = self._recall(pieces.dictionary).take(in_word_order)
         ids = _joined(ids, np.arange(0, len(ids) + 1, 2)).take(words.indices)
-        return _joined(ids, split.offsets)
+        return _joined(ids, bounds)
 
     def _recall(self, pieces: pa.StringArray) -> pa.ListArray:
         """The ids of distinct pieces. A full memory keeps the pieces that came first."""
         wanted_at = pc.index_in(self._pieces, pieces)
+        release_memory()
         places = np.full(len(pieces), -1)
         places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
         new = np.flatnonzero(places < 0)
@@ -113,6 +118,12 @@ class WordEncoder(TextEncoder):
         )
 
 
+def _coded_words(texts: pa.StringArray) -> tuple[pa.DictionaryArray, pa.Array]:
+    """All words in a row, with each spelling held once, and where the texts begin among them."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.values.dictionary_encode(), split.offsets
+
+
 def _letters_and_marks(words: pa.StringArray) -> list[pa.StringArray]:
     """Two pieces per word. A word that isn't plain stays whole, and its second piece is empty."""
     is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
