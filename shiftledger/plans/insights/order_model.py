@@ -75,7 +75,7 @@ class OrderModel:
         if not self._run.is_written("model/regression/data"):
             regression.write().overwrite().save(self._regression_path)
 
-        scored = regression.transform(examples).withColumn("score", spec.family.score())
+        scored = self._with_score(examples)
         for group, prior in spec.group_priors.items():
             step = F.expr(f"sum(label - expected) / (sum({spec.family.variance}) + {prior})")
             effects = self._with_expected(scored).groupBy(group).agg(step.alias("effect"))
@@ -84,9 +84,7 @@ class OrderModel:
 
     def load_and_predict(self, rows: DataFrame) -> DataFrame:
         """Add `expected`, the saved model's estimate of each row's label."""
-        family = self._spec.family
-        regression = family.model.load(self._regression_path)
-        scored = regression.transform(self._with_features(rows)).withColumn("score", family.score())
+        scored = self._with_score(self._with_features(rows))
         for group in self._spec.group_priors:
             effects = self._run.spark.read.parquet(self._run.path(f"model/effects/{group}"))
             scored = _add_effects(scored, effects, group)
@@ -96,6 +94,16 @@ class OrderModel:
         values = ", ".join(f"double({feature})" for feature in self._spec.features)
         return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
 
+    def _with_score(self, examples: DataFrame) -> DataFrame:
+        """Add the saved regression's `score`.
+
+        A freshly fitted one holds the session in its training summary, so it can't always be sent
+        to tasks.
+        """
+        family = self._spec.family
+        regression = family.model.load(self._regression_path)
+        return regression.transform(examples).withColumn("score", family.score())
+
     def _with_expected(self, scored: DataFrame) -> DataFrame:
         return scored.withColumn("expected", F.expr(self._spec.family.mean))
 

@@ -6,6 +6,8 @@ from datetime import date, datetime, time, timedelta
 from statistics import mean
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from shiftledger.plans.insights import estimates
 from shiftledger.plans.insights.anomalies import score_unusual_timesheets
@@ -121,6 +123,13 @@ def test_a_single_past_order_is_history_enough(spark, export, predict):
     assert 0 <= row[2] <= 1
 
 
+def test_cancellations_are_learned_in_a_session_that_has_observed_metrics(spark, export):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    orders = [{}, {"order_status_id": 4}, {"start_date": date(2026, 1, 1)}]
+    (row,) = predict_order_cancellation(spark, export(job_order=orders)).collect()
+    assert row == (3, False, 0.5)
+
+
 def test_the_forecast_beats_the_weekly_average(spark, samples):
     _, averages = run_sql(
         samples / "sf0.1",
