@@ -19,6 +19,7 @@ from shiftledger.plans.feed.references import both_feeds, one_per_request
 from shiftledger.plans.people.registration import merge_persons
 from shiftledger.plans.staffing.admission import error_code
 from shiftledger.sources import Changes, Database, JobRun, Output, Source
+from shiftledger.sources.broadcasts import small_broadcasts
 from shiftledger.sources.concurrency import map_concurrently, side_by_side
 
 # By step, the table whose row a successful call affects, and whether later calls can refer to it.
@@ -50,7 +51,12 @@ def apply_request_feed(spark: SparkSession, source: Source, output: Output = Non
     Returns each request's verdict, with the id of the row that it created, changed or deleted.
     """
     run = JobRun.start(spark, "apply_request_feed", source, output)
-    db = run.db
+    with small_broadcasts(run.spark):
+        return _apply(run)
+
+
+def _apply(run: JobRun) -> DataFrame:
+    spark, db = run.spark, run.db
     calls, _ = side_by_side(spark, partial(_stage_calls, run), partial(_measure_keys, db))
     decisions = decide_feed(run, calls)
     decided = decisions.calls

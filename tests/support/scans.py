@@ -1,4 +1,9 @@
-"""What the file scans of a collected DataFrame have really read."""
+"""What the file scans of a collected DataFrame have really read, and the plans of writes."""
+
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 
 def executed_plan(rows):
@@ -20,3 +25,24 @@ def scan_metric(rows, name):
         return sum(total(node.children().apply(i)) for i in range(node.children().size()))
 
     return total(rows._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def stored_frames(spark):
+    """Gather the DataFrames that the enclosed job writes or checkpoints."""
+    frames, frame_type = [], type(spark.range(0))
+
+    def noting(store):
+        def noted(owner, *args, **kwargs):
+            frames.append(owner if isinstance(owner, frame_type) else owner._df)
+            # Planning now keeps the plan that the job's own settings give.
+            executed_plan(frames[-1])
+            return store(owner, *args, **kwargs)
+
+        return noted
+
+    with (
+        patch.object(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet)),
+        patch.object(frame_type, "checkpoint", noting(frame_type.checkpoint)),
+    ):
+        yield frames
