@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftledger.model.tables import TABLES
-from shiftledger.sources import Database, JobRun, Output, Source, scratch_table
+from shiftledger.operators.unions import union_all
+from shiftledger.sources import Database, JobRun, Output, Source
 
 _JSON = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss"}
 
@@ -16,16 +17,17 @@ def export_person_records(spark: SparkSession, source: Source, output: Output =
     unmasked and in id order. `records` is sorted by person, so a filter on `person_id` reads one file.
     """
     run = JobRun.start(spark, "export_person_records", source, output)
-    # Sorting samples its input first, which must not build all documents a second time.
-    return run.step("records", lambda: scratch_table(_documents(run.db)).orderBy("person_id"))
+    return run.write("records", _documents(run.db), options={"compression": "zstd"})
 
 
 def _documents(db: Database) -> DataFrame:
-    sheets = _nest(db["timesheet"], db["timesheet_line"], "timesheet_line", "timesheet")
+    """JSON is far larger than the rows, so it is made last, by the task that writes it."""
+    owners = db["employee"].select("employee_id", "person_id").distinct()
+    headers = db["timesheet"].join(owners, "employee_id")
+    sheets = _nest(headers, db["timesheet_line"], "timesheet_line", "timesheet")
     employees = db["employee"].withColumn("government_id_hash", F.lower(F.hex("government_id_hash")))
     employees = _nest(employees, db["job_assignment"], "job_assignment", "employee")
-    employees = _nest(employees, sheets, "timesheet", "employee")
-    persons = _nest(db["person"], employees, "employee", "person")
+    persons = _gather(db["person"], employees, sheets)
     all_sheets = F.flatten("employee.timesheet")
     return persons.select(
         "person_id",
@@ -37,6 +39,35 @@ def _documents(db: Database) -> DataFrame:
     )
 
 
+def _gather(persons: DataFrame, employees: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The persons in id order, each with the list `employee`, and each of those with `timesheet`.
+
+    One shuffle by ranges of `person_id` both brings a person's rows together and orders the files.
+    """
+    parts = {
+        "person": (persons, persons.columns),
+        "employee": (employees, employees.columns),
+        "timesheet": (sheets, sheets.drop("person_id").columns),
+    }
+    packed = union_all(
+        rows.select("person_id", F.struct(*columns).alias(name))
+        for name, (rows, columns) in parts.items()
+    )
+
+    def with_sheets(employee: Column) -> Column:
+        own = F.filter("timesheet", lambda sheet: sheet["employee_id"] == employee["employee_id"])
+        return employee.withField("timesheet", own)
+
+    return (
+        packed.where("person_id IS NOT NULL OR person IS NOT NULL")
+        .repartitionByRange("person_id")
+        .groupBy("person_id")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in parts))
+        .select(F.inline("person"), F.transform("employee", with_sheets).alias("employee"))
+        .sortWithinPartitions("person_id")
+    )
+
+
 def _nest(parents: DataFrame, children: DataFrame, name: str, parent_table: str) -> DataFrame:
     """Add each parent's children as a list, which is sorted since their id is their first column."""
     key = TABLES[parent_table].key

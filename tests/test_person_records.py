@@ -7,6 +7,7 @@ from decimal import Decimal
 from shiftledger.model.tables import TABLES
 from shiftledger.plans.people.records import export_person_records
 from tests.support.exports import read_rows
+from tests.support.scans import stored_frames
 
 CHILDREN = {
     "person": ["employee"],
@@ -45,3 +46,22 @@ def test_documents_equal_a_plain_walk_over_the_tables(any_session, messy):
             len(sheets),
             sum(len(sheet["timesheet_line"]) for sheet in sheets),
         )
+
+
+def test_documents_are_written_once_and_in_person_order(scattered_session, messy, output):
+    spark = scattered_session()
+    with stored_frames(spark) as frames:
+        export_person_records(spark, messy, output)
+    assert len(frames) == 1
+    parts = sorted(output.glob("records/*.parquet"))
+    written = [row["person_id"] for part in parts for row in read_rows(part)]
+    assert len(parts) > 1
+    assert written == sorted(row["person_id"] for row in read_rows(messy / "person.parquet"))
+
+
+def test_each_employment_of_a_person_keeps_its_own_timesheets(spark, export):
+    sheets = [{"employee_id": number} for number in (2, 1, 2, 9)]
+    source = export(person=[{}], employee=[{}, {}, {}], timesheet=sheets)
+    (record,) = export_person_records(spark, source).collect()
+    lists = (employee["timesheet"] for employee in json.loads(record.document)["employee"])
+    assert [[sheet["timesheet_id"] for sheet in own] for own in lists] == [[2], [1, 3], []]
