@@ -16,6 +16,9 @@ from shiftledger.plans.timesheets.lines import counted
 from shiftledger.sources import JobRun, Output, Source, materialize, scratch_table
 from shiftledger.sources.live_table import LiveTable, Partitioning
 
+# A broadcast of this many blocks of a ledger takes some tens of megabytes.
+MAX_BROADCAST_BLOCKS = 500_000
+
 _KEY = ["client_company_id", "year_month"]
 _SUMS = ("line_count", "hours", "net")
 _SCHEMA = (
@@ -68,12 +71,8 @@ class BillingSummary:
         """Add the lines that the summary hasn't seen; return the touched rows before and after."""
         name = f"ledgers/{uuid.uuid4().hex}"
         ledger = self._run.write(name, self._next_ledger(lines))
-        unmerged = scratch_table(ledger.where("new_bits != 0").select("block", "new_bits"))
-        # Ids mostly ascend, so the lowest new one lets Parquet skip most files.
-        lowest = unmerged.selectExpr("shiftleft(coalesce(min(block), 0), 6)").first()[0]
-        recent = lines.where(F.col("timesheet_line_id") >= lowest).selectExpr("*", _BLOCK)
-        new = recent.join(unmerged, "block").where(f"new_bits & {_BIT} != 0")
-        additions = self._summarize(new.select(*lines.columns))
+        # To a first summary every line is new, so none has to meet the ledger.
+        additions = self._summarize(_new_lines(lines, ledger) if self._table.exists else lines)
         repriced = self._repriced_clients(self._run.write(f"{name}_terms", self._terms()))
         if repriced is not None:
             others = additions.join(repriced, "client_company_id", "left_anti")
@@ -139,6 +138,16 @@ class BillingSummary:
         )
 
 
+def _new_lines(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The lines that a ledger marks as new, picked where they lie unless it marks very many."""
+    unmerged = scratch_table(ledger.where("new_bits != 0").select("block", "new_bits"))
+    lowest, count = unmerged.selectExpr("shiftleft(coalesce(min(block), 0), 6)", "count(*)").first()
+    blocks = F.broadcast(unmerged) if count <= MAX_BROADCAST_BLOCKS else unmerged
+    # Ids mostly ascend, so the lowest new one lets Parquet skip most files.
+    recent = lines.where(F.col("timesheet_line_id") >= lowest).selectExpr("*", _BLOCK)
+    return recent.join(blocks, "block").where(f"new_bits & {_BIT} != 0").select(*lines.columns)
+
+
 def _add_up(rows: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in _SUMS)
     return rows.groupBy(*_KEY).agg(*sums)

@@ -24,6 +24,7 @@ from tests.support.exports import add_file, read_rows
 from tests.support.frames import added_rows, bag, by_key
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import OneByOne, Refused
+from tests.support.scans import executed_plan, stored_frames
 from tests.support.stops import stopped_before
 
 
@@ -134,6 +135,21 @@ def test_a_line_below_all_merged_ids_and_times_is_merged_once(spark, export, out
     assert merge_late_hours(spark, source, output).isEmpty()
 
 
+@pytest.mark.parametrize("few_blocks", [True, False])
+def test_only_late_lines_meet_the_ledger(scattered_session, export, monkeypatch, few_blocks):
+    if not few_blocks:
+        monkeypatch.setattr("shiftledger.plans.billing.summary.MAX_BROADCAST_BLOCKS", 0)
+    spark = scattered_session()
+    lines = [{"order_id": 1, "created_at": datetime(2025, month, 2)} for month in (11, 5, 6)]
+    source = export(job_order=[{}], timesheet=[{}], timesheet_line=lines)
+    with stored_frames(spark) as frames:
+        merged = merge_late_hours(spark, source).collect()
+    assert merged == [(1, "2025-01", "updated", 1, 2, 3, 2, 3)]
+    by_block = re.compile(r"(\w+Join).*\nLeft keys \[1\]: \[block#")
+    joins = [found[1] for rows in frames if (found := by_block.search(executed_plan(rows)))]
+    assert joins == ["BroadcastHashJoin" if few_blocks else "SortMergeJoin"]
+
+
 def test_the_summary_equals_a_rebuild_after_rates_and_multipliers_change(spark, messy, tmp_path):
     source, standing = messy, tmp_path / "standing"
     merge_late_hours(spark, source, standing)
