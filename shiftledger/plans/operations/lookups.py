@@ -7,11 +7,21 @@ from shiftledger.functions.amounts import HOURS_TOTAL, total_or_zero
 from shiftledger.model.tables import TABLES, TIMESHEET, TIMESHEET_LINE
 from shiftledger.operators.unions import union_all
 from shiftledger.sources import Database, JobRun, Output, Source, files
-from shiftledger.sources.keyed_store import GROUP_ROWS, LAYOUT_MARKER, LAYOUTS, KeyedStore
+from shiftledger.sources.keyed_store import (
+    BUCKET_ROWS,
+    GROUP_ROWS,
+    LAYOUT_MARKER,
+    LAYOUTS,
+    KeyedStore,
+)
 
 
 def serve_key_lookups(
-    spark: SparkSession, source: Source, output: Output = None, group_rows: int = GROUP_ROWS
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    group_rows: int = GROUP_ROWS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Write eight tables for lookups by any of twelve keys, such as assignments by employee.
 
@@ -19,8 +29,9 @@ def serve_key_lookups(
     the row groups, of up to `group_rows` each, that hold the value. The output is also a database for
     other jobs. Returns what a lookup of each value that occurs finds in the written data.
     """
-    run = JobRun.start(spark, "serve_key_lookups", source, output, group_rows=group_rows)
-    store = KeyedStore.write(run, list(LAYOUTS), group_rows)
+    sizes = {"group_rows": group_rows, "bucket_rows": bucket_rows}
+    run = JobRun.start(spark, "serve_key_lookups", source, output, **sizes)
+    store = KeyedStore.write(run, list(LAYOUTS), **sizes)
     return union_all(
         _value_summary(store[table], table, key)
         for table, layout in LAYOUTS.items()
@@ -28,17 +39,20 @@ def serve_key_lookups(
     )
 
 
-def timesheet_totals(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+def timesheet_totals(
+    spark: SparkSession, source: Source, output: Output = None, bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
     """Each timesheet as its approver needs it: its lines, their hours, and those outside its period.
 
     With the output of `serve_key_lookups`, or of this job, as the source, nothing is shuffled or
-    written. From any other source, the two tables are first bucketed into the output folder.
+    written. From any other source, the two tables are first bucketed into the output folder, with
+    about `bucket_rows` headers and lines to a bucket.
     """
     if not isinstance(source, Database) and files.exists(spark, f"{source}/{LAYOUT_MARKER}"):
         store = KeyedStore.open(spark, source)
     else:
-        run = JobRun.start(spark, "timesheet_totals", source, output)
-        store = KeyedStore.write(run, [TIMESHEET.name, TIMESHEET_LINE.name])
+        run = JobRun.start(spark, "timesheet_totals", source, output, bucket_rows=bucket_rows)
+        store = KeyedStore.write(run, [TIMESHEET.name, TIMESHEET_LINE.name], bucket_rows=bucket_rows)
     header = [TIMESHEET.key, "employee_id", "period_start", "period_end"]
     lines = store.timesheets_with_lines("left")
     return lines.groupBy(*header).agg(

@@ -25,7 +25,8 @@ from shiftledger.sources.job_run import WRITE_OPTIONS, JobRun
 
 LAYOUT_MARKER = "_layout.json"
 GROUP_ROWS = 100_000
-BUCKET_BYTES = 256 << 20
+# One task sorts a whole bucket to join it, so rows set its size, however well they compress.
+BUCKET_ROWS = 1_000_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 
 
@@ -79,11 +80,17 @@ class KeyedStore:
         return cls(spark, root, **described)
 
     @classmethod
-    def write(cls, run: JobRun, tables: Sequence[str], group_rows: int = GROUP_ROWS) -> KeyedStore:
+    def write(
+        cls,
+        run: JobRun,
+        tables: Sequence[str],
+        group_rows: int = GROUP_ROWS,
+        bucket_rows: int = BUCKET_ROWS,
+    ) -> KeyedStore:
         """Write every row of some tables unchanged, and publish the run's output as a database."""
         spark = run.spark
-        line_bytes = sum(files.size(spark, path) for path in run.db.folders[TIMESHEET_LINE.name])
-        buckets = min(max(MIN_BUCKETS, math.ceil(line_bytes / BUCKET_BYTES)), MAX_BUCKETS)
+        n_rows = sum(run.db[table].count() for table in tables if LAYOUTS[table].is_bucketed)
+        buckets = min(max(MIN_BUCKETS, math.ceil(n_rows / bucket_rows)), MAX_BUCKETS)
         store = cls(spark, run.folder, tables, buckets)
         unwritten = [table for table in tables if not run.is_written(table)]
         map_concurrently(spark, lambda table: store._write(run, table, group_rows), unwritten)

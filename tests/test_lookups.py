@@ -116,3 +116,12 @@ def test_lines_join_their_timesheets_without_an_exchange(scattered_session, tabl
         header["timesheet_id"]: counts[header["timesheet_id"]] for header in tables["timesheet"]
     }
     assert "SortMergeJoin" in executed_plan(totals) and "Exchange" not in executed_plan(totals)
+
+
+def test_buckets_follow_the_rows_however_well_they_compress(spark, export, output):
+    lines = [{"timesheet_id": number} for number in range(1, 1001)] * 3
+    source = export(timesheet=[{}] * 1000, timesheet_line=lines)
+    totals = timesheet_totals(spark, source, output, bucket_rows=200)
+    assert bag(totals, "line_count", "total_hours") == {(3, 3): 1000}
+    parts = output.glob("timesheet_line/*.parquet")
+    assert len({part.name.rpartition("_")[2] for part in parts}) == 20
