@@ -55,7 +55,7 @@ def export_database(spark: SparkSession, source: Source, output: Output = None)
         rows = undecided(run.db, run.db[name]) if spec in FEEDS else run.db[name]
         month = [month_start("work_date")] if spec is TIMESHEET_LINE else []
         ordered = rows.orderBy(*month, *spec.sort_by, spec.key)
-        return run.write_table(f"{name}.parquet", name, ordered)
+        return run.write_table(f"{name}.parquet", name, ordered, is_spread=True)
 
     written = map_concurrently(spark, export, [name for name in TABLES if name in run.db])
     return row_counts({spec.name: written[spec.name] for spec in STORED_TABLES}, "table_name")

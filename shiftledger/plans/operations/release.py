@@ -12,6 +12,7 @@ from shiftledger.operators.constraints import resolve_references, row_rules
 from shiftledger.operators.measured_write import Measurement, measure, write_measured
 from shiftledger.sources import JobRun, Output, Source
 from shiftledger.sources.concurrency import map_concurrently
+from shiftledger.sources.job_run import spread_for_writing
 
 
 class GateFailed(RuntimeError):
@@ -69,5 +70,7 @@ def _stage(run: JobRun, table: str) -> Measurement:
     if run.is_written(name):
         return measure(flagged, rules)
     return write_measured(
-        flagged, rules, lambda rows: run.write_table(name, table, rows.select(*stored.columns))
+        spread_for_writing(table, flagged),
+        rules,
+        lambda rows: run.write_table(name, table, rows.select(*stored.columns), is_spread=True),
     )

@@ -56,3 +56,14 @@ def test_invoices_are_the_same_from_lines_stored_by_month(spark, messy, output):
     JOBS["store_lines_by_month"](spark, messy, output)
     generate_invoices = JOBS["generate_invoices"]
     assert bag(generate_invoices(spark, output)) == bag(generate_invoices(spark, messy))
+
+
+def test_the_lines_of_one_split_are_sorted_by_several_tasks(scattered_session, export, output):
+    lines = [{"work_date": date(2025, month, 1)} for month in range(1, 13)] * 10
+    source = export(person=[{}], employee=[{}], timesheet=[{}], timesheet_line=lines)
+    spark = scattered_session()
+    JOBS["load_database"](spark, source, output)
+    parts = list(output.glob("timesheet_line/outcome=loaded/*/*.parquet"))
+    tasks = {part.name.split("-")[1] for part in parts}
+    assert len(tasks) > 1 and len(parts) == 12
+    assert Database.open(spark, output)["timesheet_line"].count() == len(lines)
