@@ -18,7 +18,7 @@ from shiftledger.plans import requests
 from shiftledger.plans.billing import work
 from shiftledger.plans.billing.invoicing import Invoicing, draft_lines
 from shiftledger.plans.feed.history import FeedHistory
-from shiftledger.sources import Changes, Database, materialize
+from shiftledger.sources import Changes, Database, materialize, scratch_table
 
 
 class FeedBilling:
@@ -40,7 +40,7 @@ class FeedBilling:
     def draft_lines(self, history: FeedHistory, stored: DataFrame, bookings: DataFrame) -> DataFrame:
         """Each bill's lines from the hours that count at its turn, at the rates of its turn."""
         period = "work_date", "period_start", "period_end"
-        added = self._added_hours(bookings)
+        added = scratch_table(self._added_hours(bookings))
         later = join_days_to_periods(added, self._billable, ["client_company_id"], *period)
         worked = (
             union_all([stored, later.where("counts_from < request_id")])

@@ -66,14 +66,16 @@ class StaffingPasses:
         self._run, self._history, self._screened = run, history, screened
         self._last_id = history.highest_id(JOB_ASSIGNMENT.name)
         self._by_new_id = changes.where(f"assignment_id > {self._last_id}")
-        creations = with_deadline(calls.creation_calls(screened, "order_id"), candidates)
+        claims = calls.creation_calls(screened, "order_id")
+        creations = with_deadline(claims, candidates)
         self._late = creations.where("deadline < request_id").drop("deadline")
-        self._fixed, self._busy, self._bookings = run.steps(
+        self._fixed, self._bookings = run.steps(
             "steps/staffing",
             fixed_calls=lambda: _fixed_calls(history, creations, changes),
-            busy_periods=lambda: _contested_periods(history, creations, changes),
             early_bookings=lambda: _early_bookings(history, candidates),
         )
+        contested = partial(_contested_periods, history, claims, self._fixed)
+        self._busy = run.step("steps/staffing/busy_periods", contested)
         self._checks, self._passes = count(1), 0
         self._contingent = self._fixed.limit(0)
         self._record_pass(lambda: decide_in_turn(self._fixed, self._busy))
@@ -82,7 +84,7 @@ class StaffingPasses:
         """Go on until all is decided, given the candidates for deletion that nothing else blocks."""
         while True:
             folder = f"steps/staffing/check_{next(self._checks)}"
-            deletions = unused(candidates, self._uses())
+            deletions = self._run.write(f"{folder}/deletions", unused(candidates, self._uses()))
             implied = partial(self._contingent_calls, deletions, self._accepted)
             contingent = self._run.step(f"{folder}/implied", implied)
             changed = differing_rows(self._contingent, contingent)
@@ -161,14 +163,12 @@ class StaffingPasses:
             joined = screened.join(final, "request_id", "left")
             return joined.withColumn("verdict", verdict).drop("final_verdict")
 
-        assignments, deleted = self._run.steps(
-            folder,
-            assignments=lambda: decided(planned).join(ids, "request_id", "left"),
-            deletions=lambda: deletions,
-        )
+        numbered = decided(planned).join(ids, "request_id", "left")
+        assignments = self._run.write(f"{folder}/assignments", numbered)
         changes = self._history.with_inserts(JOB_ASSIGNMENT, assignments).calls(SET_STATUS)
         screened = changes.withColumn("verdict", calls.verdict_without_target())
-        return Staffing(assignments, decided(screened), deleted)
+        status_changes = self._run.write(f"{folder}/status_changes", decided(screened))
+        return Staffing(assignments, status_changes, deletions)
 
 
 def _fixed_calls(history: FeedHistory, creations: DataFrame, changes: DataFrame) -> DataFrame:
@@ -177,11 +177,10 @@ def _fixed_calls(history: FeedHistory, creations: DataFrame, changes: DataFrame)
     return union_all([in_time, calls.change_calls(calls.with_names(changes), targets)])
 
 
-def _contested_periods(history: FeedHistory, creations: DataFrame, changes: DataFrame) -> DataFrame:
+def _contested_periods(history: FeedHistory, creations: DataFrame, fixed: DataFrame) -> DataFrame:
     """The stored busy periods of the employees whom the feed assigns, or whose status it changes."""
     stored = history.stored[JOB_ASSIGNMENT.name]
-    changed = stored.join(changes.select("assignment_id").distinct(), "assignment_id", "left_semi")
-    employees = creations.select(EMPLOYEE).union(changed.select(EMPLOYEE)).distinct()
+    employees = creations.select(EMPLOYEE).union(fixed.select(EMPLOYEE)).distinct()
     return busy_periods(stored).join(employees, EMPLOYEE, "left_semi")
 
 

@@ -19,7 +19,7 @@ from shiftledger.operators.gate import succeeded
 from shiftledger.operators.unions import union_all
 from shiftledger.plans import requests
 from shiftledger.plans.feed.history import FeedHistory
-from shiftledger.plans.feed.orders import deletion_candidates, order_effects
+from shiftledger.plans.feed.orders import delete_requests, deletion_candidates, order_effects
 from shiftledger.plans.orders.amendments import AMENDABLE, decide_amendments
 from shiftledger.plans.orders.intake import decide_new_orders
 from shiftledger.sources import Database, JobRun, Output, Source
@@ -83,13 +83,14 @@ def _decide(
     named = {JOB_ORDER.name: [run.path(f"{folder}/named_orders")]}
     current = Database(run.spark, db.folders | named)
     history = FeedHistory(current, arrivals, outcomes).with_inserts(JOB_ORDER, created)
+    deletes = delete_requests(history)
     valid, deletions = run.steps(
         folder,
         amendments=lambda: decide_amendments(history, history.calls(AMEND_ORDER)),
-        deletions=lambda: deletion_candidates(history),
+        deletions=lambda: deletion_candidates(history, deletes),
     )
     last_id = db.highest_id(CHANGE_LOG.name) + n_changes
-    effects = order_effects(history, created, valid, deletions, last_id)
+    effects = order_effects(history, created, valid, deletes, deletions, last_id)
     receipts = created.withColumn("created_id", F.col("order_id"))
     return union_all([receipts, effects.amendments, effects.deletes]), effects.changes
 

@@ -14,6 +14,7 @@ from tests.support.exports import EXPORTED, add_file, complete, read_rows
 from tests.support.frames import added_rows, bag, table
 from tests.support.messy import messy_tables, with_followups
 from tests.support.one_by_one import OneByOne
+from tests.support.scans import executed_plan, scan_metric, stored_frames
 from tests.support.stops import stopped_before
 
 GENERATED_TEXT = {"order_number", "invoice_number", "description", "line_net_huf"}
@@ -210,3 +211,34 @@ def test_a_later_run_resolves_references_and_redoes_only_unsettled_calls(spark,
     assert verdicts == ["accepted", "overlap"] * 40 + ["accepted", "accepted"]
     (redone,) = tmp_path.glob("staffed/steps/staffing/unsettled_*")
     assert [row["employee_id"] for row in read_rows(redone)] == [7] * 4
+
+
+def test_a_step_reads_only_its_calls_and_joins_are_not_repeated(spark, export, output):
+    change = {"kind": "set_status", "assignment_id": 1, "status_id": 4}
+    bill = {"kind": "bill_client", "client_company_id": 1, **WEEK}
+    others = [HOURS, {"kind": "submit_timesheet"}, {"kind": "delete_order", "order_id": 1}] * 10
+    source = export(client_company=[{}], job_assignment=[{}], write_request=[change, bill, *others])
+    with stored_frames(spark) as frames:
+        apply_request_feed(spark, source, output)
+
+    def reading(*texts):
+        return [rows for rows in frames if all(text in executed_plan(rows) for text in texts)]
+
+    changes = reading("steps/calls]", "= set_status)")[0]
+    assert len(changes.collect()) == scan_metric(changes, "numOutputRows") == 1
+    assert len(reading("steps/calls]", "= delete_order)]")) == 1
+    assert len(reading("timesheet_line.parquet", "GreaterThan(timesheet_id")) == 1
+    assert len(reading("early_bookings]")) == len(list(output.glob("steps/staffing/check_*")))
+
+
+def test_odd_kinds_and_repeated_calls_come_out_as_given(spark, export, output):
+    kinds = ["", " ", "ASSIGN", "assign ", "a/b=c", "__HIVE_DEFAULT_PARTITION__", "k" * 300]
+    feed = [{"request_id": n, "kind": kind} for n, kind in enumerate([*kinds, "assign", None])]
+    source = export(write_request=[*feed, *feed, {"request_id": None, "kind": "other"}])
+    expected = [(n, kind, "unknown_kind") for n, kind in enumerate(kinds)]
+    expected.append((len(kinds), "assign", "unknown_order"))
+    result = bag(apply_request_feed(spark, source, output), "request_id", "kind", "verdict")
+    assert result == dict.fromkeys([*expected, (None, "other", "unknown_kind")], 1)
+    rejected = read_rows(output / "rejected")
+    assert sorted((row["request_id"], row["kind"], row["verdict"]) for row in rejected) == expected
+    assert "unknown_kind" not in rejected[0]
