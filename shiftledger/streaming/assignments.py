stream_assignment_lifecycle: cut the pandas overhead per employee

Symptom: Python took 9.2 of the stream's 13.5 CPU seconds to decide 25,811 calls.
Evidence: Spark converts every column to pandas anew for each employee. With eleven columns and about a dozen events each, that cost far more than the decisions. The calls were also joined back for columns that they already had.
Fix: Hand the state function three columns, with the numbers in one array, and drop that join. The state's key and layout are unchanged.
Effect: at 1 GB of input CPU 1264 -> 750 s, shuffle 0.61 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 168 -> 126 MB; at 6 GB of input CPU 5462 -> 2672 s, shuffle 4.68 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.94 GB, longest task 31 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1242 -> 912 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.93 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 168 -> 126 MB.

@@ -38,6 +38,7 @@ _ACCEPTED_SCHEMA = (
     "assignment bigint, is_new boolean, order_id bigint, employee_id bigint, "
     "start_date date, end_date date, old_status_id smallint, new_status_id smallint"
 )
+_CALL = ["request_id", "kind", "requested_at", "requested_by"]
 _DECISION = ["request_id", "verdict", "old_status_id"]
 
 
@@ -77,13 +78,12 @@ def _decide(run: JobRun, batch: int, arrivals: DataFrame, earlier: DataFrame) ->
     numbered = decide_by_state(waiting).withColumn("batch", F.lit(batch))
     by_state = sink_to_files(run, numbered, "decisions", "batch").where(f"batch = {batch}")
     decisions = by_state.select(*_DECISION).union(events.where("is_decided").select(*_DECISION))
-    unscheduled = screened.selectExpr("request_id", "verdict AS refusal").union(
-        changes.select("request_id", calls.verdict_without_target())
+    unscheduled = screened.selectExpr(*_CALL, "verdict AS refusal").union(
+        changes.select(*_CALL, calls.verdict_without_target())
     )
     scheduled = events.drop("verdict", "old_status_id").join(decisions, "request_id")
     return scratch_table(
-        arrivals.select("request_id", "kind", "requested_at", "requested_by")
-        .join(unscheduled, "request_id")
+        unscheduled.where("request_id IS NOT NULL")
         .join(scheduled, "request_id", "left")
         .withColumn("verdict", F.coalesce("verdict", "refusal"))
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -20,8 +21,10 @@ from shiftledger.operators.schedules import Schedule
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _STATE_SCHEMA = "first_days array<int>, last_days array<int>, copies array<bigint>"
-_DECISION_COLUMNS = ["request_id", "verdict", "old_status_id"]
+_DECISION_COLUMNS = pd.Index(["request_id", "verdict", "old_status_id"])
 _DECISION_SCHEMA = "request_id bigint, verdict string, old_status_id smallint"
+# Stands for a null status, since no smallint has this value.
+_NO_STATUS = 2**15
 
 
 def decide_by_state(events: DataFrame) -> DataFrame:
@@ -30,20 +33,20 @@ def decide_by_state(events: DataFrame) -> DataFrame:
     An event with `copies` is no call, but adds that many of its period before its batch's calls.
     A task holds one employee's events of one batch in memory, so the caller must bound those.
     """
-    # pandas would turn a bigint column with a null into inexact floats.
-    plain = events.selectExpr(
-        "employee_id",
-        "copies IS NULL AS is_call",
-        "coalesce(request_id, 0) AS request_id",
-        "unix_date(start_date) AS first_day",
-        "unix_date(end_date) AS last_day",
-        "coalesce(copies, 0) AS copies",
-        "coalesce(assignment, 0) AS assignment",
-        "coalesce(is_new, false) AS is_new",
-        "verdict",
-        "old_status_id",
-        "coalesce(new_status_id, 0) AS new_status_id",
+    # Spark converts each column to pandas anew for each employee, which costs far more than the
+    # decisions. So the numbers share a column. A null among them would make all inexact floats.
+    numbers = (
+        "int(copies IS NULL)",
+        "coalesce(request_id, 0)",
+        "unix_date(start_date)",
+        "unix_date(end_date)",
+        "coalesce(copies, 0)",
+        "coalesce(assignment, 0)",
+        "int(coalesce(is_new, false))",
+        f"coalesce(old_status_id, {_NO_STATUS})",
+        "coalesce(new_status_id, 0)",
     )
+    plain = events.selectExpr("employee_id", f"array({', '.join(numbers)}) AS numbers", "verdict")
     return plain.groupBy("employee_id").applyInPandasWithState(
         _advance, _DECISION_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -53,11 +56,14 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     schedule, decisions = Schedule(), []
     for first_day, last_day, copies in zip(*state.get) if state.exists else ():
         schedule.add((first_day, last_day), copies)
-    events = (event for chunk in chunks for event in chunk.to_numpy(object).tolist())
-    for _, is_call, request, first_day, last_day, copies, *call in sorted(events, key=_turn):
+    rows = (row for chunk in chunks for row in chunk.to_numpy(object).tolist())
+    events = ([*numbers.tolist(), verdict] for _, numbers, verdict in rows)
+    for is_call, request, first_day, last_day, copies, *call in sorted(events, key=_turn):
         if is_call:
-            arguments = (None if pd.isna(value) else value for value in call)
-            decisions.append((request, *schedule.decide((first_day, last_day), request, *arguments)))
+            assignment, is_new, old_status, new_status, verdict = call
+            old_status = None if old_status == _NO_STATUS else old_status
+            arguments = request, assignment, bool(is_new), verdict, old_status, new_status
+            decisions.append((request, *schedule.decide((first_day, last_day), *arguments)))
         else:
             schedule.add((first_day, last_day), copies)
     if schedule.copies:
@@ -65,8 +71,8 @@ def _advance(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     elif state.exists:
         state.remove()
     if decisions:
-        yield pd.DataFrame(decisions, columns=_DECISION_COLUMNS, dtype=object)
+        yield pd.DataFrame(np.array(decisions, object), columns=_DECISION_COLUMNS, dtype=object)
 
 
 def _turn(event: list) -> list:
-    return event[1:3]
+    return event[:2]

@@ -1,6 +1,7 @@
 """The streams over both feeds equal the calls made one by one, across deliveries and stops."""
 
 import json
+import re
 from collections import Counter
 from datetime import date
 
@@ -12,12 +13,15 @@ from shiftledger.operators.auditing import describe_changes
 from shiftledger.sources.job_run import OutputInUse
 from shiftledger.sources.live_table import read_current
 from shiftledger.streaming.assignments import stream_assignment_lifecycle
+from shiftledger.streaming.batches import stream_files
 from shiftledger.streaming.bookings import stream_match_bookings
 from shiftledger.streaming.orders import stream_order_lifecycle
+from shiftledger.streaming.schedule_state import decide_by_state
 from tests.support.exports import add_file, read_rows, run_sql
 from tests.support.frames import bag
 from tests.support.messy import messy_tables, with_followups
 from tests.support.one_by_one import OneByOne
+from tests.support.scans import executed_plan, stored_frames
 from tests.support.stops import stopped_before
 
 FEEDS = ("write_request", "followup_request")
@@ -99,6 +103,38 @@ def test_a_streamed_cancellation_frees_its_days_across_a_restart(spark, export,
         stream_assignment_lifecycle(spark, source, output)
 
 
+def test_odd_calls_are_decided_from_few_columns_and_joins(spark, export, output):
+    assign = {"kind": "assign", "order_id": 1, "employee_id": 1, **WEEK}
+    change = {"kind": "set_status", "status_id": 4}
+    calls = [
+        (assign | {"employee_id": None}, ("missing_value", None, None, None)),
+        (assign | {"end_date": None}, ("missing_value", None, None, None)),
+        (change | {"assignment_id": 1, "status_id": 2}, ("accepted", 1, 0, 2)),
+        (assign, ("overlap", None, None, None)),
+        (change | {"assignment_ref": 4}, ("unknown_reference", None, None, None)),
+        (change | {"assignment_id": 2}, ("accepted", 1, -1, 4)),
+        (change | {"assignment_id": 3}, ("accepted", None, 1, 4)),
+        (change | {"assignment_id": 4}, ("accepted", 2, 3, 4)),
+        (change, ("missing_value", None, None, None)),
+    ]
+    feed = [call | {"request_id": number} for number, (call, _) in enumerate(calls, 1)]
+    stored = [WEEK | {"assignment_status_id": status} for status in (0, -1)]
+    stored.append({"employee_id": None})
+    stored.append({"employee_id": 2, "assignment_status_id": 3, "end_date": None})
+    feed += [*feed, assign | {"request_id": None, "employee_id": 3}]
+    source = export(employee=[{}], job_order=[WEEK], job_assignment=stored, followup_request=feed)
+    with stored_frames(spark) as frames:
+        result = stream_assignment_lifecycle(spark, source, output)
+    assert [tuple(row)[2:] for row in sorted(result.collect())] == [outcome for _, outcome in calls]
+
+    folder = str(output / "events/batch=0")
+    decisions = decide_by_state(stream_files(spark, [folder], spark.read.parquet(folder).schema))
+    plan = decisions._jdf.queryExecution().analyzed().toString()
+    assert re.search(r"_advance\((.*?)\)", plan)[1].count("#") == 3
+    (decided,) = (plan for plan in map(executed_plan, frames) if "/decisions]" in plan)
+    assert decided.count("calls/batch=0]") == 1
+
+
 def test_bookings_meet_their_headers_whichever_comes_first(scattered_session, tables, export, output):
     spark, source = scattered_session(), export(**tables | dict.fromkeys(FEEDS, []))
     # The first feed comes in a batch of its own, between two overlapping halves of the second.
