@@ -46,6 +46,8 @@ def merge_late_hours(
     lines = run.db["timesheet_line"]
     if summary.read().isEmpty():
         summary.merge(lines.where(F.col("created_at") < timestamp_literal(first_built_at)))
+        is_late = F.col("created_at") >= timestamp_literal(first_built_at)
+        return summary.merge(lines, may_be_new=is_late | F.isnull("created_at"))
     return summary.merge(lines)
 
 
@@ -62,15 +64,20 @@ class BillingSummary:
         self._db = run.db
         by_month = Partitioning("month", F.col("year_month"), sort_by=("client_company_id",))
         self._table = LiveTable(run, "summary", _SCHEMA, by_month)
+        self._opening_basis = self._table.basis
 
     def read(self) -> DataFrame:
         """The stored rows."""
         return self._table.read()
 
-    def merge(self, lines: DataFrame) -> DataFrame:
-        """Add the lines that the summary hasn't seen; return the touched rows before and after."""
+    def merge(self, lines: DataFrame, may_be_new: Column | None = None) -> DataFrame:
+        """Add the lines that the summary hasn't seen; return the touched rows before and after.
+
+        With `may_be_new`, only those lines enter the ledger; all others must be merged already.
+        """
         name = f"ledgers/{uuid.uuid4().hex}"
-        ledger = self._run.write(name, self._next_ledger(lines))
+        candidates = lines if may_be_new is None else lines.where(may_be_new)
+        ledger = self._run.write(name, self._next_ledger(candidates))
         # To a first summary every line is new, so none has to meet the ledger.
         additions = self._summarize(_new_lines(lines, ledger) if self._table.exists else lines)
         repriced = self._repriced_clients(self._run.write(f"{name}_terms", self._terms()))
@@ -79,9 +86,13 @@ class BillingSummary:
             additions = others.unionByName(self._restatement(lines, repriced))
         additions = materialize(additions)
         report = _compare(self.read(), additions)
-        self._table.merge(additions, lambda rows: _add_up(rows).where("line_count > 0"), basis=name)
+        self._table.merge(additions, self._combine, basis=name)
         return report
 
+    def _combine(self, rows: DataFrame) -> DataFrame:
+        # Without stored rows there is one row per client and month already.
+        return _add_up(rows).where("line_count > 0") if self._table.exists else rows
+
     def _terms(self) -> DataFrame:
         pay_types = self._db.codes("pay_type").rows
         multipliers = ",".join(f"{key}:{row['multiplier']:.3f}" for key, row in pay_types.items())
@@ -91,6 +102,10 @@ class BillingSummary:
         """The clients that have or had an order whose terms aren't the summary's; None if none."""
         if not self._table.exists:
             return None
+        # Terms that this run wrote are current. Only those with a null never match themselves.
+        has_null = " OR ".join(f"{name} IS NULL" for name in terms.columns)
+        if self._table.basis != self._opening_basis and terms.where(has_null).isEmpty():
+            return None
         name = f"{self._table.basis}_terms"
         if self._run.is_written(name):
             outdated = self._run.read(name, terms.schema).join(terms, terms.columns, "left_anti")
@@ -125,14 +140,16 @@ class BillingSummary:
         )
 
     def _summarize(self, lines: DataFrame) -> DataFrame:
+        hours = work.total_hours() + F.sum("whole_hours")
+        net = work.total_net() + F.expr("sum(whole_hours * hourly_rate_huf)")
         return (
-            work.monthly_tally(self._db, lines)
+            work.monthly_tally(self._db, lines, pool_whole_hours=True)
             .join(work.order_terms(self._db), "order_id")
             .groupBy("client_company_id", "month")
             .agg(
                 F.sum("line_count").alias("line_count"),
-                work.total_hours().alias("hours"),
-                work.total_net().alias("net"),
+                hours.cast(WEIGHTED_TOTAL).alias("hours"),
+                net.cast(MONEY_TOTAL).alias("net"),
             )
             .select("client_company_id", year_month("month"), "line_count", "hours", "net")
         )

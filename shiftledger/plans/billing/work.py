@@ -18,17 +18,32 @@ from shiftledger.sources import Database, materialize
 CLIENT_PERIOD = ["client_company_id", "period_start", "period_end"]
 
 
-def tally(db: Database, lines: DataFrame, *by: Column | str) -> DataFrame:
-    """The `line_count` per order, further grouping and `weighted_hours` of a single line."""
+def tally(
+    db: Database, lines: DataFrame, *by: Column | str, pool_whole_hours: bool = False
+) -> DataFrame:
+    """The `line_count` per order, further grouping and `weighted_hours` of a single line.
+
+    With `pool_whole_hours`, `weighted_hours` is only the fraction of an hour, and the caller must
+    add the group's `whole_hours`. That takes fewer rows and is as exact: a rate has two places, so
+    whole hours never change how an amount is rounded.
+    """
+    weighted = weighted_hours(db.codes("pay_type").rows)
+    if pool_whole_hours:
+        # The cast cuts towards zero, so both parts of a negative amount are negative.
+        split = lines.withColumn("hours", weighted).withColumn("whole", F.col("hours").cast("int"))
+        fraction = F.expr("CAST(hours - whole AS decimal(5,5))").alias("weighted_hours")
+        return split.groupBy("order_id", *by, fraction).agg(
+            F.count("*").alias("line_count"), F.sum("whole").alias("whole_hours")
+        )
     groups = lines.groupBy("order_id", *by, "hours", "pay_type_id")
     tallied = groups.agg(F.count("*").alias("line_count"))
-    weighted = weighted_hours(db.codes("pay_type").rows)
     return tallied.withColumn("weighted_hours", weighted).drop("hours", "pay_type_id")
 
 
-def monthly_tally(db: Database, lines: DataFrame) -> DataFrame:
+def monthly_tally(db: Database, lines: DataFrame, pool_whole_hours: bool = False) -> DataFrame:
     """The tally of the lines that count, by the first day of their `month`."""
-    return tally(db, counted(db, lines), month_start("work_date").alias("month"))
+    month = month_start("work_date").alias("month")
+    return tally(db, counted(db, lines), month, pool_whole_hours=pool_whole_hours)
 
 
 def total_hours() -> Column:

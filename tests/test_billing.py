@@ -4,12 +4,14 @@ import re
 from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from shiftledger.catalog import JOBS
+from shiftledger.catalog import JOBS, plain_sql
+from shiftledger.plans.billing import work
 from shiftledger.plans.billing.invoices import recompute_invoice_totals, reconcile_invoices
 from shiftledger.plans.billing.invoicing import (
     UnbalancedInvoice,
@@ -19,8 +21,8 @@ from shiftledger.plans.billing.invoicing import (
 from shiftledger.plans.billing.manual_lines import add_invoice_lines
 from shiftledger.plans.billing.revenue import billable_hours_monthly, latest_billable_months
 from shiftledger.plans.billing.summary import merge_late_hours
-from shiftledger.sources import read_current
-from tests.support.exports import add_file, read_rows
+from shiftledger.sources import Database, read_current
+from tests.support.exports import add_file, read_rows, run_sql
 from tests.support.frames import added_rows, bag, by_key
 from tests.support.messy import messy_tables
 from tests.support.one_by_one import OneByOne, Refused
@@ -150,6 +152,42 @@ def test_only_late_lines_meet_the_ledger(scattered_session, export, monkeypatch,
     assert joins == ["BroadcastHashJoin" if few_blocks else "SortMergeJoin"]
 
 
+def test_pooled_hours_round_per_line_and_a_first_run_repeats_no_work(spark, export):
+    rates = [Decimal(rate) for rate in ("0.01", "-33.35", "4999.99", "9999999999.99")]
+    hours = [Decimal(h) for h in ("0", "0.5", "7.5", "-0.5", "-7.5", "0.01", "8.33", "-999.99")]
+    lines = [
+        {"order_id": order, "hours": h, "pay_type_id": pay, "created_at": datetime(2025, month, 1)}
+        for order, h, pay, month in product(range(1, 5), hours, range(1, 5), (10, 11))
+    ]
+    orders = [{"client_company_id": n, "hourly_rate_huf": rate} for n, rate in enumerate(rates)]
+    source = export(job_order=orders, timesheet=[{}], timesheet_line=lines)
+    with stored_frames(spark) as frames:
+        merged = sorted(merge_late_hours(spark, source).collect())
+    assert merged == sorted(run_sql(source, plain_sql()["merge_late_hours"])[1])
+
+    plans = [executed_plan(rows) for rows in frames]
+    assert not any("LeftAnti" in plan for plan in plans)
+    _, late_ledger = (plan for plan in plans if "old_bits" in plan)
+    assert "(created_at,2025-11-01" in late_ledger
+    shifts = [{"hours": Decimal(n) / 2} for n in range(1, 25)]
+    db = Database.open(spark, export(timesheet=[{}], timesheet_line=shifts))
+    assert work.monthly_tally(db, db["timesheet_line"], pool_whole_hours=True).count() == 2
+
+
+def test_late_hours_with_nulls_and_repeated_ids(spark, export):
+    late = {"order_id": 1, "hours": Decimal("2.5"), "created_at": datetime(2025, 11, 2)}
+    lines = [{"order_id": 1}, late, late | {"timesheet_line_id": 2}, late | {"created_at": None}]
+    lines += [late | {name: None} for name in ("hours", "order_id", "timesheet_id", "pay_type_id")]
+    lines += [{"order_id": 2}, late | {"order_id": 3}]
+    orders = [{}, {"client_company_id": 2}, {"client_company_id": 2, "hourly_rate_huf": None}]
+    source = export(job_order=orders, timesheet=[{}], timesheet_line=lines)
+    assert sorted(merge_late_hours(spark, source).collect()) == [
+        (1, "2025-01", "updated", 4, 1, 8.5, 1, 8.5),
+        (2, "2025-01", "updated", 1, 1, 3.5, 1, 1),
+    ]
+    assert merge_late_hours(spark, export()).isEmpty()
+
+
 def test_the_summary_equals_a_rebuild_after_rates_and_multipliers_change(spark, messy, tmp_path):
     source, standing = messy, tmp_path / "standing"
     merge_late_hours(spark, source, standing)
